@@ -1,0 +1,78 @@
+"""Folders of delivered files, and the archives (one file per row) that they are kept in."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.storage import materialize, new_folder, qualify
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a qualified folder, for use inside a Python task."""
+    local = re.fullmatch(r"file:/*(/.*)", folder)
+    if local:
+        return fs.LocalFileSystem(), local[1]
+    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", folder))
+
+
+def _write_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    system, path = open_folder(folder)
+    system.create_dir(path)
+    for batch in batches:
+        for name, content in zip(batch["file_name"], batch["content"]):
+            # Spark skips hidden files, so a task that dies midway leaves no half file in view.
+            draft = f"{path}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(draft) as stream:
+                stream.write(content.as_buffer())
+            system.move(draft, f"{path}/{name.as_py()}")
+        yield batch.drop_columns("content")
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's binary `content` to `<folder>/<file_name>`; return the other columns."""
+    writer = partial(_write_batches, folder=qualify(files.sparkSession, folder))
+    return materialize(files.mapInArrow(writer, files.drop("content").schema), "listing")
+
+
+def unpack(archive: DataFrame, folder: str) -> DataFrame:
+    """Restore an archive's files as `<file_id>_<name>`; return its rows without `content`."""
+    original = F.regexp_replace(F.substring_index("file_path", "/", -1), r"[^\w.-]", "_")
+    name = F.concat_ws("_", "file_id", F.right(original, F.lit(100)))
+    return write_files(archive.withColumn("file_name", name), folder)
+
+
+def unpacked_id(file_path: Column) -> Column:
+    """The `file_id` in the path of a file that `unpack` restored."""
+    return F.substring_index(F.substring_index(file_path, "/", -1), "_", 1).cast("bigint")
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """One (file_id, file_path, content) row per file; the id is a hash of the path."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(
+        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_path"), "content"
+    )
+
+
+def restored_files(archive: DataFrame) -> DataFrame:
+    """Restore an archive to a working folder and read it as files, under its own ids and paths.
+
+    This takes archived deliveries down the same road as newly landed ones.
+    """
+    spark = archive.sparkSession
+    folder = new_folder(spark, "landing")
+    listing = unpack(archive.withColumn("empty", F.length("content") == 0), folder)
+    # Spark's file scans pass over empty files, but those must be reported as well.
+    empty = listing.where("empty").withColumn("content", F.lit(b"")).select(*archive.columns)
+    if listing.isEmpty():
+        return empty
+    contents = read_files(spark, folder).select(
+        unpacked_id(F.col("file_path")).alias("file_id"), "content"
+    )
+    return contents.join(listing, "file_id").select(*archive.columns).unionByName(empty)
