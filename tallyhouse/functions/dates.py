@@ -59,6 +59,11 @@ def utc_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def utc_of_instant(instant: Column) -> Column:
+    """The zoneless UTC time of an instant; a plain cast would give the session's local time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), utc_literal("1970-01-01"))
+
+
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 of a zoneless UTC time."""
     seconds = (time - utc_literal("1970-01-01")).cast("decimal(20,6)")

@@ -1,5 +1,10 @@
 """Expressions over JSON documents."""
 
+import re
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +32,12 @@ def document_field(document: Column, path: str, schema: str) -> Column:
 def number_text(value: Column) -> Column:
     """The JSON text of a variant. A string keeps its quotes, so only numbers cast to numbers."""
     return F.to_json(value)
+
+
+def may_mention(body: Column, texts: Iterable[str]) -> Column:
+    """False only for JSON text that cannot hold any of `texts`; far cheaper than parsing it.
+
+    Plain letters, digits and spaces are either written as they are or as an ASCII escape.
+    """
+    plainest = [max(re.findall("[A-Za-z0-9 ]*", text), key=len) for text in texts]
+    return reduce(or_, [*map(body.contains, plainest), body.rlike(r"\\u00[2-7]")])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import matches
 
 READING_TYPE = "decimal(38,10)"
+_READING_LIMIT = 1e28
 
 WHOLE_NUMBER = r"[+-]?\d+"
 PLAIN_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
@@ -38,16 +39,16 @@ def missing_to_zero(number: Column) -> Column:
     return F.coalesce(nan_to_null(number), F.lit(0.0))
 
 
+def storable_or_null(number: Column) -> Column:
+    """Null for the doubles that `to_reading` makes null, without the cost of converting them."""
+    return F.when(F.abs(number) < _READING_LIMIT, number)
+
+
 def to_reading(number: Column) -> Column:
     """The stored form of a measured value: ten decimal places, null if it does not fit."""
     return number.try_cast(READING_TYPE)
 
 
-def round_half_away(number: Column, places: int = 0) -> Column:
-    """Round a double on its decimal digits, so 1.005 gives 1.01; null unless it is finite."""
-    return F.round(finite_or_null(number), places)
-
-
 def reading_difference(later: Column, earlier: Column) -> Column:
     """`later - earlier` as a double, free of the noise of binary subtraction.
 

@@ -1,24 +1,26 @@
 """Loading checked rows: one write fills a dataset's tables and its quarantine together."""
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import quoted
 from tallyhouse.functions.text import as_identifier
-from tallyhouse.operators.checks import require_key
-from tallyhouse.operators.columns import quoted, stack
-from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.rejects import REJECTION
+from tallyhouse.operators.checks import ConstraintViolation
+from tallyhouse.operators.columns import stack
+from tallyhouse.operators.rejects import REJECTION, REJECTION_FIELDS
+from tallyhouse.sinks.versions import Version
 from tallyhouse.sinks.warehouse import EXTERNAL, QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
 
 # Country matching may leave this flag on the rows; it is counted but not published.
 MATCHED = "matched"
-_TABLE = "table"
+_TABLE = "target_table"
 _REJECTED = "rejected"
 
 
@@ -40,6 +42,10 @@ class Target:
     optional: tuple[str, ...] = ()
     check: Callable[[DataFrame], None] | None = None
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.namespace}.{self.name}"
+
     @property
     def tables(self) -> list[str]:
         return [f"{self.name}_{value}" for value in self.expected] if self.split_by else [self.name]
@@ -55,100 +61,96 @@ class Target:
         suffix = F.when(value.isin(*self.expected), value).otherwise(as_identifier(value))
         return F.concat_ws("_", F.lit(self.name), suffix)
 
-
-@dataclass(frozen=True)
-class LoadedTable:
-    name: str
-    row_count: int
-    matched_rows: int | None
-
-    @property
-    def status(self) -> str:
-        return "ok" if self.row_count else "failed"
+    def split(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """The expected tables as they would be stored, without storing them."""
+        if not self.split_by:
+            return {self.name: rows}
+        parts = (rows.where(F.col(self.split_by) == value) for value in self.expected)
+        return {
+            table: part.withColumnsRenamed(self.renames.get(table, {}))
+            for table, part in zip(self.tables, parts)
+        }
 
 
 def load_tables(
     warehouse: Warehouse,
     target: Target,
     checked: DataFrame,
-    key_order: Collection[str] | None = None,
-    only: Collection[str] | None = None,
-) -> list[LoadedTable]:
+    key: str | None = None,
+    keep: Collection[str] = (),
+) -> dict[str, Version]:
     """Replace the target's tables, and `quarantine.<name>` if the rows carry rejections.
 
-    With `key_order`, each table gets a verified `id` from 1, in the order of those columns and
-    then of all others, so the same input always gives the same ids. `only` limits which tables
-    are published. Counts come from reading the written files back; an empty table is published
-    but reported as a failed load.
+    The written files are read back before anything is published. That gives each table's notes:
+    its `row_count`, its `matched_rows` and its `status`, which is 'failed' for an empty table.
+    `key` names a whole-number column that must be a primary key of each table. The tables in
+    `keep` stay as they are. Returns the published versions by table.
     """
-    columns = [name for name in checked.columns if name not in (REJECTION, MATCHED)]
     table = target.table_of_row()
     if REJECTION in checked.columns:
         table = F.when(F.col(REJECTION).isNull(), table).otherwise(_REJECTED)
     routed = checked.withColumn(_TABLE, table)
-    if key_order is not None:
-        order = dict.fromkeys([*key_order, *columns])
-        routed = number_rows(routed, [*map(F.asc_nulls_last, order)], within=[_TABLE])
-        columns.append("id")
-
-    staged = warehouse.stage(f"{target.namespace}.{target.name}", routed, [_TABLE])
-    stored = warehouse.scan(staged)
-    if key_order is not None:
-        require_key(stored, [_TABLE, "id"])
-    tallies = _tally(stored, target)
-
-    versions, loaded = {}, []
-    for name in dict.fromkeys([*target.tables, *sorted(tallies)]):
-        if name == _REJECTED or (only is not None and name in target.tables and name not in only):
-            continue
-        tally, renames = tallies.get(name, {}), target.renames.get(name, {})
-        shown = [c for c in columns if c not in target.optional or tally.get(f"has_{c}")]
-        result = LoadedTable(name, tally.get("row_count", 0), tally.get("matched_rows"))
-        versions[name] = staged.partition(
-            name,
-            {renames.get(column, column): quoted(column) for column in shown},
-            row_count=result.row_count,
-            matched_rows=result.matched_rows,
-            status=result.status,
-        )
+    staged = warehouse.stage(target.full_name, routed, [_TABLE])
+    tallies = _tally(warehouse.scan(staged), target, key)
+
+    names = [name for name in [*target.tables, *tallies] if name not in (_REJECTED, *keep)]
+    versions = {name: _table_version(staged, target, name, tallies[name]) for name in names}
+    for name, version in versions.items():
+        if key and tallies[name]["keys"] != tallies[name]["row_count"]:
+            raise ConstraintViolation(f"{key} is not a primary key of {name}")
         if target.check:
-            target.check(warehouse.scan(versions[name]))
-        loaded.append(result)
+            target.check(warehouse.scan(version))
 
     if REJECTION in checked.columns:
-        count = tallies.get(_REJECTED, {}).get("row_count", 0)
-        details = {part: f"{REJECTION}.{part}" for part in checked.schema[REJECTION].dataType.names}
-        quarantine = f"{QUARANTINE}.{target.name}"
-        warehouse.publish(quarantine, staged.partition(_REJECTED, details, row_count=count))
-        log.info("%s: %d rejected files or rows", quarantine, count)
-    for result in loaded:
-        warehouse.publish(f"{target.namespace}.{result.name}", versions[result.name])
-        _report(result)
-    return loaded
-
-
-def load_and_read(warehouse: Warehouse, target: Target, checked: DataFrame, **options) -> DataFrame:
-    """Like `load_tables`, but return all published rows under the dataset's common names."""
-    frames = []
-    for table in load_tables(warehouse, target, checked, **options):
-        common = {own: name for name, own in target.renames.get(table.name, {}).items()}
-        frames.append(warehouse.read(f"{target.namespace}.{table.name}").withColumnsRenamed(common))
-    return stack([checked.drop(REJECTION, MATCHED).limit(0), *frames] if target.optional else frames)
+        details = {part: f"{REJECTION}.{part}" for part in REJECTION_FIELDS}
+        quarantined = staged.as_table(_REJECTED, details, row_count=tallies[_REJECTED]["row_count"])
+        _publish(warehouse, f"{QUARANTINE}.{target.name}", quarantined)
+    for name, version in versions.items():
+        _publish(warehouse, f"{target.namespace}.{name}", version)
+    return versions
 
 
-def _tally(stored: DataFrame, target: Target) -> dict[str, dict]:
-    """The figures of each written table, from one scan of a few narrow columns."""
-    figures = [F.count("*").alias("row_count")]
-    figures += [(F.count(column) > 0).alias(f"has_{column}") for column in target.optional]
-    if MATCHED in stored.columns:
-        figures.append(F.count_if(MATCHED).alias("matched_rows"))
-    return {row[_TABLE]: row.asDict() for row in stored.groupBy(_TABLE).agg(*figures).collect()}
+def load_and_read(
+    warehouse: Warehouse, target: Target, checked: DataFrame, key: str | None = None
+) -> DataFrame:
+    """Like `load_tables`, but return all published rows under the dataset's common names."""
+    frames = [checked.drop(REJECTION, MATCHED).limit(0)] if target.optional else []
+    for table, version in load_tables(warehouse, target, checked, key).items():
+        common = {own: name for name, own in target.renames.get(table, {}).items()}
+        frames.append(warehouse.scan(version).withColumnsRenamed(common))
+    return stack(frames)
 
 
-def _report(table: LoadedTable) -> None:
-    if not table.row_count:
-        log.error("%s: load failed, the table is empty", table.name)
-    elif table.matched_rows is None:
-        log.info("%s: %d rows", table.name, table.row_count)
+def _tally(stored: DataFrame, target: Target, key: str | None) -> dict[str, Counter]:
+    """One set of counts per written table, from a single scan of a few narrow columns."""
+    counts = {"row_count": F.count("*")}
+    counts |= {f"{column}_values": F.count(column) for column in target.optional}
+    if MATCHED in stored.columns:
+        counts["matched_rows"] = F.count_if(MATCHED)
+    if key:
+        # Distinct keys are counted in bitmaps, so only one bit per row is shuffled.
+        distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
+        counts["keys"] = F.least(distinct, F.count(key))
+        by_range = stored.groupBy(_TABLE, F.bitmap_bucket_number(key))
+        stored = by_range.agg(*[count.alias(name) for name, count in counts.items()])
+        counts = {name: F.sum(name) for name in counts}
+    tables = stored.groupBy(_TABLE).agg(F.array(*counts.values())).collect()
+    return defaultdict(Counter, {name: Counter(dict(zip(counts, found))) for name, found in tables})
+
+
+def _table_version(staged: Version, target: Target, name: str, tally: Counter) -> Version:
+    unused = [column for column in target.optional if not tally[f"{column}_values"]]
+    shown = [c for c in staged.columns if c not in (REJECTION, MATCHED, _TABLE, *unused)]
+    notes = {"row_count": tally["row_count"], "status": "ok" if tally["row_count"] else "failed"}
+    if MATCHED in staged.columns:
+        notes["matched_rows"] = tally["matched_rows"]
+    renames = target.renames.get(name, {})
+    return staged.as_table(name, {renames.get(c, c): quoted(c) for c in shown}, **notes)
+
+
+def _publish(warehouse: Warehouse, name: str, version: Version) -> None:
+    warehouse.publish(name, version)
+    if version.notes.get("status") == "failed":
+        log.error("%s: load failed, the table is empty", name)
     else:
-        log.info("%s: %d rows, %d matched a country", table.name, table.row_count, table.matched_rows)
+        log.info("%s: %s", name, version.notes)

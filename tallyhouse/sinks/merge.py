@@ -1,73 +1,87 @@
-"""Upserts into warehouse tables that rewrite only the slices a batch touches."""
+"""Warehouse tables that take changes batch by batch and rewrite only the slices touched."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import first_per_key
 from tallyhouse.sinks.warehouse import Warehouse
 
-SLICE = "slice"
 SLICES_SETTING = "spark.tallyhouse.slices"
+_SLICE = "slice"
+_BATCH = "batch"
 
 
-def slice_count(warehouse: Warehouse, name: str) -> int:
-    """The number of slices of a table. It is taken from the session once, at creation."""
-    current = warehouse.current(name)
-    if current:
-        return current.notes["slices"]
-    default = warehouse.spark.sparkContext.defaultParallelism
-    return int(warehouse.spark.conf.get(SLICES_SETTING, str(default)))
+def configured_slices(spark: SparkSession) -> int:
+    """How many parts new incremental tables and stream states get: one per core unless set."""
+    return int(spark.conf.get(SLICES_SETTING, str(spark.sparkContext.defaultParallelism)))
 
 
-def sliced(warehouse: Warehouse, name: str, rows: DataFrame, neighbourhood: Column) -> DataFrame:
-    """Add the `slice` of table `name` that each row belongs to.
+def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Add rows to a table with one partition per batch; a replayed batch replaces itself."""
+    numbered = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+    warehouse.replace_partitions(name, numbered, [_BATCH], hidden=[_BATCH], emptied=[batch_id])
 
-    `neighbourhood` is a whole number computed from the key alone. Rows that tend to arrive
-    together should share it, so that a batch touches few slices.
-    """
-    number = F.pmod(F.coalesce(neighbourhood, F.lit(0)), F.lit(slice_count(warehouse, name)))
-    return rows.withColumn(SLICE, number.cast("int"))
-
-
-def touched_slices(rows: DataFrame) -> list[int]:
-    """The distinct slices of `sliced` rows; there are at most `slice_count`."""
-    return [row[SLICE] for row in rows.select(SLICE).distinct().collect()]
-
-
-def replace_slices(
-    warehouse: Warehouse, name: str, rows: DataFrame, touched: Sequence[int] = ()
-) -> None:
-    """Replace the slices that `sliced` rows fall in, and empty any other `touched` ones."""
-    # Rebalancing gives a small slice one file and splits a large one between tasks.
-    balanced = rows.hint("rebalance", F.col(SLICE))
-    warehouse.replace_partitions(
-        name, balanced, [SLICE], also=touched, slices=slice_count(warehouse, name)
-    )
-
-
-def upsert(
-    warehouse: Warehouse,
-    name: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    neighbourhood: Column,
-) -> None:
-    """Merge a batch into a table that holds the first row of each key in `order`.
-
-    The stored row competes with the batch's rows on equal terms. So a late, older row never
-    wins, replaying a batch changes nothing, and the order of batches does not matter.
-    """
-    rows = sliced(warehouse, name, batch, neighbourhood)
-    if warehouse.current(name):
-        touched = touched_slices(rows)
-        if not touched:
-            return
-        rows = warehouse.read(name, touched).unionByName(rows)
-    replace_slices(warehouse, name, first_per_key(rows, keys, order))
 
+class SlicedTable:
+    """A table cut into a fixed number of slices, which is chosen when it is first written.
+
+    `neighbourhood` is a whole number computed from a row's key. Rows that tend to arrive together
+    should share it, so that a batch touches few slices.
+    """
 
-def read_merged(warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.read(name).drop(SLICE)
+    def __init__(
+        self, warehouse: Warehouse, name: str, neighbourhood: Column, slices: int | None = None
+    ):
+        self._warehouse = warehouse
+        self._name = name
+        if current := warehouse.current(name):
+            slices = current.notes["slices"]
+        self.slices = slices or configured_slices(warehouse.spark)
+        self._slice = F.pmod(F.coalesce(neighbourhood, F.lit(0)), self.slices).cast("int")
+
+    def read(self, slices: Sequence[int] | None = None) -> DataFrame:
+        return self._warehouse.read(self._name, slices)
+
+    def exists(self) -> bool:
+        return self._warehouse.current(self._name) is not None
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The slices that rows fall in: never more numbers than the table has slices."""
+        return [number for (number,) in rows.select(self._slice).distinct().collect()]
+
+    def replace(self, rows: DataFrame, slices: Sequence[int] = (), **notes: Any) -> None:
+        """Replace the slices that `rows` fall in, and empty the others among `slices`."""
+        # Rebalancing gives a small slice one file and splits a large one between tasks.
+        balanced = rows.withColumn(_SLICE, self._slice).hint("rebalance", F.col(_SLICE))
+        self._warehouse.replace_partitions(
+            self._name, balanced, [_SLICE], [_SLICE], slices, slices=self.slices, **notes
+        )
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
+        """Merge a batch into a table that holds the first row of each key in `order`.
+
+        The stored row competes with the batch's rows on equal terms. So a late, older row never
+        wins, replaying a batch changes nothing, and the order of batches does not matter.
+        """
+        if not self.exists():
+            self.replace(first_per_key(batch, keys, order))
+        elif touched := self.touched_by(batch):
+            self.replace(first_per_key(self.read(touched).unionByName(batch), keys, order))
+
+    def accumulate(self, changes: DataFrame, count: str, batch_id: int) -> list[int]:
+        """Add signed counts, keyed by all other columns, and return the slices they fall in.
+
+        A key whose count returns to zero is removed. The batch id is published together with the
+        rows, so a batch that is delivered again after a failure is not added twice.
+        """
+        touched = self.touched_by(changes)
+        if current := self._warehouse.current(self._name):
+            if current.notes["batch_id"] >= batch_id:
+                return touched
+            changes = self.read(touched).unionByName(changes)
+        totals = changes.groupBy(*changes.drop(count).columns).agg(F.sum(count).alias(count))
+        self.replace(totals.where(F.col(count) != 0), touched, batch_id=batch_id)
+        return touched

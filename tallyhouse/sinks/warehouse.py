@@ -1,20 +1,20 @@
 """Parquet tables and SQL views that are replaced all at once or not at all.
 
 Every write goes to a new folder. Only when it is complete and checked does a small record make
-it the table's current version, and the table's catalog view is pointed at it. A failed write is
-therefore never visible, a table may be rebuilt from itself, and no file is ever overwritten.
+it the table's current version. A failed write is therefore never visible, a table may be rebuilt
+from itself, and no file is ever overwritten or deleted.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from threading import RLock
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, replace
 from typing import Any, Self
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.columns import quoted
+from tallyhouse.functions.sql import quoted
+from tallyhouse.sinks.catalog import Catalog
+from tallyhouse.sinks.versions import Version, partition_values
 from tallyhouse.storage import Journal, glob, new_folder, qualify, unique_name
 
 EXTERNAL = "external_data"
@@ -25,47 +25,6 @@ QUARANTINE = "quarantine"
 STATE = "state"
 
 
-def sql_text(text: str) -> str:
-    """A string literal for Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-@dataclass(frozen=True)
-class Version:
-    """The files that make up a table at one time.
-
-    `folders` lie under `base` and are named `write=<id>`, followed by one level per partition
-    column. `columns` maps each visible column to its expression over the stored `schema`.
-    """
-
-    base: str
-    folders: list[str]
-    schema: dict[str, Any]
-    partition_by: list[str]
-    columns: dict[str, str]
-    notes: dict[str, Any] = field(default_factory=dict)
-    label: str = field(default_factory=unique_name)
-
-    def partition(self, value: str, columns: Mapping[str, str], **notes: Any) -> Self:
-        """One partition of a staged write, as a table of its own."""
-        stored = [f for f in self.schema["fields"] if f["name"] not in self.partition_by]
-        return replace(
-            self,
-            folders=[folder for folder in self.folders if _partition_values(folder) == [value]],
-            schema={**self.schema, "fields": stored},
-            partition_by=[],
-            columns=dict(columns),
-            notes=notes,
-        )
-
-    def select_list(self) -> list[str]:
-        return [f"{expression} AS {quoted(name)}" for name, expression in self.columns.items()]
-
-
-def _partition_values(folder: str) -> list[str]:
-    return [unquote(level.partition("=")[2]) for level in folder.split("/")[1:]]
-
-
 class Warehouse:
     """Tables and views named `namespace.name`, under one root folder.
 
@@ -76,10 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
         self.root = qualify(spark, root)
-        self._catalog_prefix = catalog_prefix
-        self._catalog_lock = RLock()
-        self._databases: set[str] = set()
-        self._registered: dict[str, str] = {}
+        self.catalog = Catalog(spark, self.root, catalog_prefix)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -89,8 +45,17 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
-        """Write rows to a new folder that no table shows yet."""
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        hidden: Collection[str] = (),
+    ) -> Version:
+        """Write rows to a new folder that no table shows yet.
+
+        The `hidden` ones among the partition columns only name folders and are not shown.
+        """
         base, write = self.path(name), f"write={unique_name()}"
         rows.write.partitionBy(*partition_by).parquet(f"{base}/{write}")
         levels = "".join(f"/{column}=*" for column in partition_by)
@@ -100,7 +65,7 @@ class Warehouse:
             folders=[folder[folder.index(write) :] for folder in written],
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=list(partition_by),
-            columns={column: quoted(column) for column in rows.columns},
+            columns={column: quoted(column) for column in rows.columns if column not in hidden},
         )
 
     def scan(self, version: Version) -> DataFrame:
@@ -108,50 +73,51 @@ class Warehouse:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         if version.folders:
             reader = reader.option("basePath", base)
-        rows = reader.parquet(*[f"{base}/{folder}" for folder in version.folders])
+        top_level = {"/".join(folder.split("/")[:2]) for folder in version.folders}
+        rows = reader.parquet(*[f"{base}/{folder}" for folder in sorted(top_level)])
         return rows.selectExpr(*version.select_list())
 
     def publish(self, name: str, version: Version) -> None:
         """Make a staged version the current one."""
-        journal = self._journal(name)
-        previous = journal.latest()
-        journal.append({"table": asdict(version)})
+        previous = self.current(name)
+        self._journal(name).append({"table": asdict(version)})
         if not name.startswith(f"{STATE}."):
-            self._register_table(name, version)
-            if previous and "table" in previous:
-                retired = self._backing_table(name, previous["table"]["label"])
-                self.spark.sql(f"DROP TABLE IF EXISTS {retired}")
+            self.catalog.show_table(name, version, self.path(version.base))
+            if previous:
+                self.catalog.retire(name, previous)
 
     def replace(
-        self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        hidden: Collection[str] = (),
     ) -> DataFrame:
-        """Replace a whole table and return it. `check` may veto the written rows by raising."""
-        version = replace(self.stage(name, rows), notes=notes)
-        stored = self.scan(version)
-        if check:
-            check(stored)
+        """Replace a whole table and return it as stored."""
+        version = self.stage(name, rows, partition_by, hidden)
         self.publish(name, version)
-        return stored
+        return self.scan(version)
 
     def replace_partitions(
         self,
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str],
-        also: Collection[Any] = (),
+        hidden: Collection[str] = (),
+        emptied: Collection[Any] = (),
         **notes: Any,
     ) -> None:
-        """Replace the top-level partitions found in `rows` or listed in `also`; keep the rest."""
-        version = self.stage(name, rows, partition_by)
-        replaced = {_partition_values(folder)[0] for folder in version.folders} | {*map(str, also)}
-        current = self.current(name)
-        before = current.folders if current else []
-        kept = [folder for folder in before if _partition_values(folder)[0] not in replaced]
-        self.publish(name, replace(version, folders=kept + version.folders, notes=notes))
+        """Replace the top-level partitions found in `rows` or listed in `emptied`, and no other."""
+        version = self.stage(name, rows, partition_by, hidden)
+        folders = set(version.folders)
+        if current := self.current(name):
+            replaced = [*emptied, *(partition_values(folder)[0] for folder in folders)]
+            folders |= set(current.folders) - set(current.only(replaced).folders)
+        self.publish(name, replace(version, folders=sorted(folders), notes=notes))
 
     def current(self, name: str) -> Version | None:
         """The published version of a table, if there is one."""
-        record = self._journal(name).latest() or {}
+        record = self._journal(name).latest()
         return Version(**record["table"]) if "table" in record else None
 
     def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
@@ -159,23 +125,19 @@ class Warehouse:
         version = self.current(name)
         if version is None:
             return self.spark.table(self.register(name))
-        if partitions is not None:
-            wanted = {*map(str, partitions)}
-            folders = [f for f in version.folders if _partition_values(f)[0] in wanted]
-            version = replace(version, folders=folders)
-        return self.scan(version)
+        return self.scan(version if partitions is None else version.only(partitions))
 
     def create_view(self, name: str, query: str, relations: Sequence[str]) -> DataFrame:
         """Create or replace a view. `query` names each of `relations` as `{its_bare_name}`."""
         view = {"query": query, "relations": list(relations), "label": unique_name()}
         self._register_view(name, **view)
         self._journal(name).append({"view": view})
-        return self.spark.table(self.catalog_name(name))
+        return self.spark.table(self.catalog.name_of(name))
 
     def drop_view(self, name: str) -> None:
-        if "view" in (self._journal(name).latest() or {}):
+        if "view" in self._journal(name).latest():
             self._journal(name).append({})
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(name)}")
+            self.catalog.drop_view(name)
 
     def names(self) -> list[str]:
         """All published tables and views."""
@@ -190,69 +152,21 @@ class Warehouse:
         writes = glob(self.spark, f"{self.root}/*/*/write=*")
         return [path for path in writes if path.rpartition("/")[2] not in used]
 
-    def database(self, namespace: str) -> str:
-        """The catalog database of a namespace, created if it is missing."""
-        database = quoted(self._catalog_prefix + namespace)
-        with self._catalog_lock:
-            if database not in self._databases:
-                location = sql_text(self.path(namespace))
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-                self._databases.add(database)
-        return database
-
-    def catalog_name(self, name: str) -> str:
-        namespace, bare_name = name.split(".")
-        return f"{self.database(namespace)}.{quoted(bare_name)}"
-
     def register(self, name: str) -> str:
         """Show a table or view in this session's catalog, which may be new; return its name."""
         record = self._journal(name).latest()
         if not record:
             raise LookupError(f"{name} has not been published in {self.root}")
         if "table" in record:
-            self._register_table(name, Version(**record["table"]))
+            version = Version(**record["table"])
+            self.catalog.show_table(name, version, self.path(version.base))
         else:
             self._register_view(name, **record["view"])
-        return self.catalog_name(name)
-
-    def _journal(self, name: str) -> Journal:
-        return Journal(self.spark, f"{self.path(name)}/versions")
-
-    def _backing_table(self, name: str, label: str) -> str:
-        return self.catalog_name(f"{name}__{label}")
-
-    def _register_table(self, name: str, version: Version) -> None:
-        """Declare the version as an external table, then switch the public view over to it."""
-        if self._registered.get(name) == version.label:
-            return
-        backing, base = self._backing_table(name, version.label), self.path(version.base)
-        plain = version.folders and not version.partition_by
-        location = f"{base}/{version.folders[0] if plain else 'no_files'}"
-        levels = [quoted(column) for column in version.partition_by]
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {backing} ({StructType.fromJson(version.schema).toDDL()})"
-            f" USING parquet LOCATION {sql_text(location)}"
-            + (f" PARTITIONED BY ({', '.join(levels)})" if levels else "")
-        )
-        if levels and version.folders:
-            partitions = []
-            for folder in version.folders:
-                values = map(sql_text, _partition_values(folder))
-                spec = ", ".join(f"{level} = {value}" for level, value in zip(levels, values))
-                partitions.append(f"PARTITION ({spec}) LOCATION {sql_text(f'{base}/{folder}')}")
-            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(partitions)}")
-        query = f"SELECT {', '.join(version.select_list())} FROM {backing}"
-        self._switch_view(name, query if version.folders else f"{query} LIMIT 0", version.label)
+        return self.catalog.name_of(name)
 
     def _register_view(self, name: str, query: str, relations: Sequence[str], label: str) -> None:
         names = {relation.split(".")[1]: self.register(relation) for relation in relations}
-        if self._registered.get(name) != label:
-            self._switch_view(name, query.format(**names), label)
+        self.catalog.show_view(name, query.format(**names), label)
 
-    def _switch_view(self, name: str, query: str, label: str) -> None:
-        # CREATE OR REPLACE drops the view first; ALTER leaves no moment without it.
-        view = self.catalog_name(name)
-        with self._catalog_lock:
-            verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
-            self.spark.sql(f"{verb} VIEW {view} AS {query}")
-            self._registered[name] = label
+    def _journal(self, name: str) -> Journal:
+        return Journal(self.spark, f"{self.path(name)}/versions")

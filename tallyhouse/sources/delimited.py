@@ -1,70 +1,102 @@
-"""CSV with one record per line: from files, or from a column that holds whole exports."""
+"""CSV with a header and one record per line: as loose files, or packed one file per row."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.dates import parse_utc_time
 from tallyhouse.functions.numbers import parse_as
-from tallyhouse.operators.columns import evaluated_once, quoted
+from tallyhouse.functions.sql import quoted
+from tallyhouse.operators.columns import evaluated_once
 from tallyhouse.operators.rejects import rejection
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_MISFIT = "_misfit"
+_OPTIONS = {
+    "escape": '"',
+    "columnNameOfCorruptRecord": _MISFIT,
+    # A parser that skips unused columns cannot tell how many there were.
+    "columnPruning": "false",
+}
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def read_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """One (file_path, fields, line) row per record of the CSV files at `path`.
+def _text_schema(header: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in (*header, _MISFIT))
+
+
+def _fields(record: Column, header: Sequence[str]) -> Column:
+    return F.when(record[_MISFIT].isNull(), F.array(*[record[name] for name in header]))
+
+
+def read_csv_files(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """One (file_id, file_path, line, fields) row per record of the CSV files at `path`.
 
     Large files are split between tasks. A record that does not have the header's number of
     fields has null `fields` and keeps its raw `line`.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*header, "_line")])
-    records = spark.read.options(
-        header=True,
-        escape='"',
-        columnNameOfCorruptRecord="_line",
-        # A parser that skips unused columns cannot tell how many there were.
-        columnPruning=False,
-    ).csv(path, schema)
-    fields = F.array(*[F.col(quoted(name)) for name in header])
+    records = spark.read.options(header=True, **_OPTIONS).csv(path, _text_schema(header))
     return records.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.when(F.col("_line").isNull(), fields).alias("fields"),
-        F.col("_line").alias("line"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        "_metadata.file_path",
+        F.col(_MISFIT).alias("line"),
+        _fields(F.struct(*map(quoted, records.columns)), header).alias("fields"),
+    )
+
+
+def _split_off_header(files: DataFrame) -> DataFrame:
+    """Replace `csv_text` by its `header_line` and its other non-empty `lines`."""
+    lines = evaluated_once(F.array_remove(F.split("csv_text", r"\r?\n"), ""))
+    body = F.slice("lines", 2, F.array_size("lines"))
+    split = files.withColumn("lines", lines).drop("csv_text")
+    return split.withColumns({"header_line": F.get("lines", 0), "lines": body})
+
+
+def read_packed_csv(files: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Like `read_csv_files` for rows that hold a whole file in `csv_text`; adds a `record_no`."""
+    record = evaluated_once(F.from_csv("line", _text_schema(header), _OPTIONS))
+    return (
+        _split_off_header(files)
+        .select("*", F.posexplode("lines").alias("record_no", "line"))
+        .withColumn("_record", record)
+        .withColumn("fields", _fields(F.col("_record"), header))
+        .drop("header_line", "lines", "_record")
     )
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, however many; quoted ones may hold commas and doubled quotes."""
+    """The fields of one CSV line, however many; Spark's own parser must be told their number."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)
 
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"), 1)
     return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, ","))
 
 
-def split_exports(exports: DataFrame, text: str = "csv_text") -> DataFrame:
-    """Replace the text of each export by its `header` fields and its remaining `lines`."""
-    lines = evaluated_once(F.array_remove(F.split(text, r"\r?\n"), ""))
-    return (
-        exports.withColumn("lines", lines)
-        .drop(text)
-        .withColumn("header", split_fields(F.get("lines", 0)))
-        .withColumn("lines", F.slice("lines", 2, F.array_size("lines")))
-    )
-
+def untyped_records(files: DataFrame, blank_record: bool = False) -> DataFrame:
+    """Replace `csv_text` by one row per record, with the file's column `names` and its `texts`.
 
-def export_records(exports: DataFrame, text: str = "csv_text") -> DataFrame:
-    """Replace the text of each export by one (record_no, line, fields) row per record."""
+    Names are lower-cased, and an empty one is 'unnamed'. Where a record does not have as many
+    fields as the header, `texts` is null. `blank_record` adds an all-empty record to each file,
+    so that one without records still shows its columns.
+    """
+    names = F.transform(
+        split_fields(F.col("header_line")),
+        lambda name: F.when(name == "", "unnamed").otherwise(F.lower(name)),
+    )
+    lines = F.col("lines")
+    if blank_record:
+        lines = F.array_append(lines, F.repeat(F.lit(","), F.size("names") - 1))
     return (
-        split_exports(exports, text)
-        .select("*", F.posexplode("lines").alias("record_no", "line"))
-        .drop("header", "lines")
-        .withColumn("fields", split_fields(F.col("line")))
+        _split_off_header(files)
+        .withColumn("names", names)
+        .withColumn("line", F.explode(lines))
+        .drop("header_line", "lines")
+        .withColumn("texts", evaluated_once(split_fields(F.col("line"))))
+        .withColumn("texts", F.when(F.size("texts") == F.size("names"), F.col("texts")))
     )
 
 
@@ -83,8 +115,7 @@ def typed_records(records: DataFrame, schema: StructType, skipped_fields: int =
     """
     texts = {f.name: F.get("fields", index) for index, f in enumerate(schema, skipped_fields)}
     values = F.struct(*[_parse(texts[field.name], field).alias(field.name) for field in schema])
-    width = skipped_fields + len(schema)
-    reason = F.when(~F.array_size("fields").eqNullSafe(width), "wrong number of fields")
+    reason = F.when(F.col("fields").isNull(), "wrong number of fields")
     for name, text in texts.items():
         reason = reason.when((text != "") & F.col("_values")[name].isNull(), f"invalid {name}")
     return records.withColumn("_values", evaluated_once(values)).select(

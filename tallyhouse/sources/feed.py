@@ -7,7 +7,6 @@ from tallyhouse.functions.dates import parse_year
 from tallyhouse.functions.documents import document_field, number_text, parse_document
 from tallyhouse.functions.numbers import to_reading
 from tallyhouse.operators.columns import evaluated_once
-from tallyhouse.operators.latest import first_per_key
 from tallyhouse.operators.rejects import rejection
 
 OBSERVATIONS_SCHEMA = """array<struct<
@@ -110,12 +109,3 @@ def paging_audit(responses: DataFrame) -> DataFrame:
             "complete",
         )
     )
-
-
-def newest_complete_pages(responses: DataFrame) -> DataFrame:
-    """For each indicator, the opened pages of its newest complete download, each page once."""
-    complete = paging_audit(responses).where("complete").select(*DOWNLOAD, "pages_expected")
-    newest = first_per_key(complete, ["indicator_id"], [F.desc("fetch_id")])
-    pages = open_envelopes(responses.join(newest, list(DOWNLOAD)))
-    announced = pages.where(F.col("page").between(1, F.col("pages_expected")))
-    return first_per_key(announced, ["indicator_id", "page"], [F.desc("response_id")])

@@ -145,7 +145,7 @@ def _page_rows(content: bytes, wanted: list[int] | None, decoder: Decoder) -> li
     except (ValueError, LookupError, TypeError, zlib.error) as error:
         problem = f"unreadable report: {error}"
         return [(page_no, "unreadable", problem, None) for page_no in wanted or [None]]
-    absent = [(n, "no_page", f"no page {n}", None) for n in wanted or () if n not in pages]
+    absent = [(n, "no_page", f"absent page: {n}", None) for n in wanted or () if n not in pages]
     return [(page_no, "ok", None, fragments) for page_no, fragments in pages.items()] + absent
 
 

@@ -1,6 +1,6 @@
 """A paged indicator service as a source. Executors make the requests; Spark reads the bodies."""
 
-import posixpath
+import re
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,12 +10,12 @@ from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.feed import observation_fields, open_envelopes
-from tallyhouse.sources.files import open_folder
 from tallyhouse.storage import materialize
 
 
@@ -32,6 +32,9 @@ class Service:
     attempts: int = 3
     timeout_seconds: float = 60.0
 
+    def address(self, indicator_id: str, page: int) -> str:
+        return self.template.format(indicator_id=quote(indicator_id, safe=""), page=page)
+
 
 @dataclass(frozen=True)
 class Download:
@@ -41,19 +44,25 @@ class Download:
     failures: DataFrame
 
 
+def locate_file(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind an address, for use inside a Python task."""
+    if local := re.fullmatch(r"(?:file:/*)?(/.*)", address):
+        return fs.LocalFileSystem(), local[1]
+    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", address).replace("%", "%25"))
+
+
 def _get(address: str, timeout_seconds: float) -> bytes:
     if address.startswith(("http://", "https://")):
         with urlopen(address, timeout=timeout_seconds) as response:
             return response.read()
-    folder, name = posixpath.split(address)
-    system, path = open_folder(folder)
-    with system.open_input_stream(f"{path}/{name}") as stream:
+    system, path = locate_file(address)
+    with system.open_input_stream(path) as stream:
         return stream.read()
 
 
 def _answer(service: Service, indicator_id: str, page: int) -> tuple[str | None, str | None]:
     """(body, error) for one page; errors that may pass are retried with growing pauses."""
-    address = service.template.format(indicator_id=quote(indicator_id, safe=""), page=page)
+    address = service.address(indicator_id, page)
     for attempt in range(1, service.attempts + 1):
         try:
             return _get(address, service.timeout_seconds).decode("utf-8-sig", "replace"), None

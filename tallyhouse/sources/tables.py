@@ -4,8 +4,12 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.columns import conform
 from tallyhouse.operators.countries import CountryCodes, country_dimension
+from tallyhouse.sources.landing import LOOSE_READERS
+from tallyhouse.storage import exists
 
 Reader = Callable[[SparkSession], DataFrame]
 
@@ -47,7 +51,13 @@ SCHEMAS = {
 
 
 class Inputs:
-    """Raw inputs by name: `<folder>/<name>.parquet`, unless `readers` has another way to one."""
+    """Raw inputs by name, from one folder.
+
+    An input is either the Parquet table `<name>.parquet`, which for deliveries packs one whole
+    file into each row, or a folder `<name>/` of loose files: laid out as `sources.landing`
+    describes, or as CSV with a header for the plain tables. `readers` can bring single inputs in
+    from elsewhere.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, readers: Mapping[str, Reader] | None = None
@@ -60,17 +70,29 @@ class Inputs:
         if name in self._readers:
             return self._readers[name](self.spark)
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+        folder = self.loose_folder(name)
+        if not folder:
+            return reader.parquet(f"{self._folder}/{name}.parquet")
+        if name not in LOOSE_READERS:
+            return reader.csv(folder, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+        return conform(LOOSE_READERS[name](self.spark, folder), StructType.fromDDL(SCHEMAS[name]))
+
+    def loose_folder(self, name: str) -> str | None:
+        """The folder of an input that comes as loose files; None if it comes as a table."""
+        folder = f"{self._folder}/{name}"
+        if name in self._readers or name not in SCHEMAS or exists(self.spark, f"{folder}.parquet"):
+            return None
+        return folder if exists(self.spark, folder) else None
 
-    def payloads(self, name: str) -> DataFrame:
-        """An input whose rows are whole files or responses, spread over all cores.
+    def files(self, name: str) -> DataFrame:
+        """An input whose rows are whole files, responses or blocks, spread over all cores.
 
         Spark splits a scan by bytes, but a few compressed megabytes of these are seconds of
-        decoding. An input that already has enough partitions is not shuffled.
+        decoding. An input that already has a file per core is not shuffled.
         """
         rows = self[name]
         cores = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() >= cores:
+        if len(rows.inputFiles()) >= cores:
             return rows
         return rows.repartition(cores, rows.columns[0])
 

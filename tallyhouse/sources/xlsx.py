@@ -9,7 +9,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql import literal, quoted
+from tallyhouse.operators.columns import evaluated_once
+
 # `kinds` has one letter per column: how the cell is stored, or a space if there is none.
 TEXT, NUMBER, BOOLEAN = "t", "n", "b"
 _KIND_OF_TYPE = {None: NUMBER, "n": NUMBER, "b": BOOLEAN}
@@ -25,6 +28,7 @@ _KIND_OF_TYPE = {None: NUMBER, "n": NUMBER, "b": BOOLEAN}
 _ROW_FIELDS = "headers array<string>, problem string, row_no int, texts array<string>, kinds string"
 _TEXTS = pa.list_(pa.string())
 _ROWS_PER_BATCH = 5_000
+_ESCAPED_CHARACTER = re.compile("_x00([0-9A-F]{2})_")
 _DECODING_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
@@ -61,7 +65,7 @@ def _rich_text(item: ElementTree.Element) -> str:
     plain = len(item) == 1 and item[0].tag.endswith("}t")
     pieces = item if plain else [*item.findall("{*}t"), *item.findall("{*}r/{*}t")]
     text = "".join(piece.text or "" for piece in pieces)
-    return re.sub("_x00([0-9A-F]{2})_", lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
+    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
 
 
 def _column_number(address: str) -> int:
@@ -144,50 +148,62 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     return workbooks.mapInArrow(_decode_batches, StructType(fields))
 
 
-def named_cells(workbooks: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows below the header, and one per problem file, with a (kind, text) cell per name.
+def _cell(position: str, as_type: str) -> str:
+    """SQL for the cell of a sheet row at a one-based position."""
+    kind, text = f"substr(kinds, {position}, 1)", f"get(texts, {position} - 1)"
+    if as_type == "double":
+        return f"if({kind} = '{NUMBER}', try_cast({text} AS double), NULL)"
+    return f"if({kind} = '{BOOLEAN}', upper(string(try_cast({text} AS boolean))), {text})"
 
-    Columns are found by header, so their order in a file does not matter; of two with the same
-    header the first counts.
-    """
 
-    def cell(name: str) -> Column:
-        position = F.nullif(F.array_position("headers", name), F.lit(0)).cast("int")
-        return F.struct(
-            F.substr("kinds", position, F.lit(1)).alias("kind"),
-            F.get("texts", position - 1).alias("text"),
-        )
+def _below_header(rows: DataFrame) -> DataFrame:
+    return rows.where((F.col("row_no") > 1) | F.col("problem").isNotNull())
 
-    rows = sheet_rows(workbooks).where((F.col("row_no") > 1) | F.col("problem").isNotNull())
-    cells = evaluated_once(F.struct(*[cell(name).alias(name) for name in names]))
-    carried = [*workbooks.drop("content").columns, "problem", "row_no"]
-    return rows.select(*carried, cells.alias("cells")).select(*carried, "cells.*")
 
+def bind_columns(rows: DataFrame, texts: Sequence[str], numbers: Mapping[str, str]) -> DataFrame:
+    """From `sheet_rows`: the rows below the header, and one per problem file, with named columns.
 
-def cell_number(cell: Column) -> Column:
-    """The value of a cell that is stored as a number."""
-    return F.when(cell["kind"] == NUMBER, cell["text"].try_cast("double"))
+    Each of `texts` becomes a column with the cell under that header as a spreadsheet shows it.
+    `numbers` maps further columns to their headers; they are null unless the cell is stored as a
+    number. The order of a file's columns does not matter, and of equal headers the first counts.
+    """
+    wanted = [(name, name, "string") for name in texts]
+    wanted += [(name, header, "double") for name, header in numbers.items()]
+    positions = ", ".join(f"int(array_position(headers, {literal(h)}))" for _, h, _ in wanted)
+    cells = [
+        f"{_cell(f'_positions[{index}]', as_type)} AS {quoted(name)}"
+        for index, (name, _, as_type) in enumerate(wanted)
+    ]
+    return (
+        _below_header(rows)
+        .withColumn("_positions", evaluated_once(F.expr(f"array({positions})")))
+        .selectExpr("* EXCEPT (headers, texts, kinds, _positions)", *cells)
+    )
 
 
-def cell_text(cell: Column) -> Column:
-    """Any cell as text, booleans the way a spreadsheet shows them."""
-    truth = F.when(cell["text"].try_cast("boolean"), "TRUE").otherwise("FALSE")
-    return F.when(cell["kind"] == BOOLEAN, truth).otherwise(cell["text"])
+def untyped_records(rows: DataFrame) -> DataFrame:
+    """Like `bind_columns`, for unknown headers: each row has its column `names` and `texts`."""
+    shown = F.expr(f"transform(headers, (header, index) -> {_cell('index + 1', 'string')})")
+    records = _below_header(rows).withColumn("texts", shown)
+    return records.withColumnRenamed("headers", "names").drop("kinds")
 
 
 def typed_cells(rows: DataFrame) -> DataFrame:
-    """From `sheet_rows`: one typed row per cell below the header, and one per problem file."""
+    """From `sheet_rows`: one row per cell below the header, with its value under its own type."""
     text, kind = F.col("text"), F.substr("kinds", F.col("index") + 1, F.lit(1))
-    cells = rows.select("*", F.posexplode_outer("texts").alias("index", "text"))
-    wanted = ((F.col("row_no") > 1) & text.isNotNull()) | F.col("problem").isNotNull()
+    type_name = F.when(kind == TEXT, "text").when(kind == NUMBER, "number").otherwise("boolean")
     described = {
         "col_no": F.col("index") + 1,
         "header": F.get("headers", "index"),
-        "cell_type": F.when(kind == TEXT, "text").when(kind == NUMBER, "number").otherwise("boolean"),
+        "cell_type": type_name,
         "text_value": F.when(kind == TEXT, text),
         "number_value": F.when(kind == NUMBER, text.try_cast("double")),
         "bool_value": F.when(kind == BOOLEAN, text.try_cast("boolean")),
     }
-    return cells.where(wanted).withColumns(described).drop(
-        "headers", "texts", "kinds", "index", "text"
+    return (
+        rows.where(F.col("row_no") > 1)
+        .select("*", F.posexplode("texts").alias("index", "text"))
+        .where(text.isNotNull())
+        .withColumns(described)
+        .drop("problem", "headers", "texts", "kinds", "index", "text")
     )

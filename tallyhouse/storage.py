@@ -1,8 +1,11 @@
 """Working folders on the cluster's shared file system, and small durable records in it."""
 
 import json
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -11,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def runs_locally(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not runs_locally(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
@@ -52,8 +55,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's file system and path, so that every storage that Spark can write to works."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -63,6 +76,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match `pattern`, in name order."""
     system, location = _locate(spark, pattern)
@@ -76,35 +94,32 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self._system, self._folder = _locate(spark, folder)
 
     def append(self, record: dict[str, Any]) -> None:
-        system, draft = _locate(self._spark, f"{self._folder}/{unique_name()}.draft")
-        stream = system.create(draft, False)
+        draft = self._folder.suffix(f"/{unique_name()}.draft")
+        stream = self._system.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        _, final = _locate(self._spark, self._path(self._last_number() + 1))
-        if not system.rename(draft, final):
+        last = self._last_file()
+        number = int(last.getName().removesuffix(".json")) + 1 if last else 1
+        final = self._folder.suffix(f"/{number:012d}.json")
+        if not self._system.rename(draft, final):
             raise OSError(f"could not add {final.toString()}; is another writer active?")
 
-    def latest(self) -> dict[str, Any] | None:
-        number = self._last_number()
-        if not number:
-            return None
-        system, location = _locate(self._spark, self._path(number))
-        stream = system.open(location)
+    def latest(self) -> dict[str, Any]:
+        """The newest record; empty if there is none."""
+        last = self._last_file()
+        if not last:
+            return {}
+        stream = self._system.open(last)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:012d}.json"
-
-    def _last_number(self) -> int:
-        system, pattern = _locate(self._spark, f"{self._folder}/*.json")
-        found = system.globStatus(pattern)
-        return int(found[len(found) - 1].getPath().getName().split(".")[0]) if found else 0
+    def _last_file(self) -> Any:
+        found = self._system.globStatus(self._folder.suffix("/*.json"))
+        return found[-1].getPath() if found else None
