@@ -7,17 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from tallyhouse.functions.sql import literal_list, quoted
+
 Step = Callable[[DataFrame], DataFrame]
 
 # How spreadsheets and data frames write a missing value as text. "NA" is a country code.
 MISSING_TEXTS = ("", "NaN")
 
 
-def quoted(name: str) -> str:
-    """A column name made safe for `F.col` and SQL, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def drop_by_position(rows: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Drop the columns at zero-based positions, failing if the frame is too narrow."""
     absent = [position for position in positions if not 0 <= position < len(rows.columns)]
@@ -34,22 +31,18 @@ def drop_by_name(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.drop(*names)
 
 
-def is_missing_marker(field: StructField, texts: Sequence[str] = MISSING_TEXTS) -> Column:
-    """Whether a column holds a stand-in for null: NaN, or one of `texts`."""
-    value = F.col(quoted(field.name))
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return F.isnan(value)
-    if isinstance(field.dataType, StringType):
-        return value.isin(*texts)
-    return F.lit(False)
+def missing_to_null(rows: DataFrame, texts: Sequence[str] = MISSING_TEXTS) -> DataFrame:
+    """Turn the stand-ins for null, NaN and `texts`, into null in every column."""
 
+    def cleaned(field: StructField) -> str:
+        name = quoted(field.name)
+        if isinstance(field.dataType, DoubleType | FloatType):
+            return f"if(isnan({name}), NULL, {name}) AS {name}"
+        if isinstance(field.dataType, StringType) and texts:
+            return f"if({name} IN {literal_list(texts)}, NULL, {name}) AS {name}"
+        return name
 
-def missing_to_null(rows: DataFrame, texts: Sequence[str] = MISSING_TEXTS) -> DataFrame:
-    """Turn the stand-ins for null into null, in every column."""
-    return rows.select(
-        F.when(~is_missing_marker(field, texts), F.col(quoted(field.name))).alias(field.name)
-        for field in rows.schema
-    )
+    return rows.selectExpr(*map(cleaned, rows.schema))
 
 
 def conform(rows: DataFrame, schema: StructType, *, by_position: bool = False) -> DataFrame:
@@ -63,10 +56,8 @@ def conform(rows: DataFrame, schema: StructType, *, by_position: bool = False) -
             raise ValueError(f"expected {len(schema)} columns, found {len(rows.columns)}")
         rows = rows.toDF(*schema.names)
     found = {name.lower(): F.col(quoted(name)) for name in rows.columns}
-    return rows.select(
-        found.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in schema
-    )
+    bound = [found.get(field.name.lower(), F.lit(None)).cast(field.dataType) for field in schema]
+    return rows.select(*bound).toDF(*schema.names)
 
 
 def apply_steps(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
@@ -84,6 +75,11 @@ def stack_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(rows.select(F.lit(label).alias(tag), "*") for label, rows in frames.items())
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its name, for `select` and `agg`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def evaluated_once(expression: Column) -> Column:
     """Select a costly expression so that filters on it cannot make Spark compute it again.
 

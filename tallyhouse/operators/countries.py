@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import title_case
+from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import broadcast_if_small
 
 Match = Literal["alias", "name"]
@@ -31,7 +32,7 @@ class CountryCodes:
     def __init__(self, dimension: DataFrame, aliases: DataFrame):
         self.dimension = dimension
         self.aliases = aliases
-        self._spellings: dict[Match, DataFrame] = {}
+        self._sized: dict[Match, DataFrame] = {}
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -41,26 +42,22 @@ class CountryCodes:
         )
 
     def spellings(self, by: Match = "alias") -> DataFrame:
-        """One (spelling, country_code) row per spelling, broadcast if it is small enough.
-
-        Of conflicting codes the least wins, and any code beats none.
-        """
-        if by not in self._spellings:
-            known = (self.lookup if by == "alias" else self.dimension).where(F.col(by).isNotNull())
-            codes = known.groupBy(F.col(by).alias("spelling")).agg(
-                F.min("iso3").alias("country_code")
-            )
-            self._spellings[by] = broadcast_if_small(codes)
-        return self._spellings[by]
+        """One (spelling, country_code) row per spelling. Of conflicting codes the least wins."""
+        known = (self.lookup if by == "alias" else self.dimension).where(F.col(by).isNotNull())
+        return known.groupBy(F.col(by).alias("spelling")).agg(F.min("iso3").alias("country_code"))
 
     def attach(
         self, rows: DataFrame, column: str, by: Match = "alias", matched: str | None = None
     ) -> DataFrame:
         """Append `country_code` for the names in `column`; no row is added or lost.
 
-        `matched` names an extra flag for known spellings, some of which have no code.
+        `matched` names an extra flag for known spellings, some of which have no code. The rows
+        are not shuffled as long as the two lists are small enough to broadcast.
         """
-        coded = rows.join(self.spellings(by), F.col(column) == F.col("spelling"), "left")
+        if by not in self._sized:
+            both_lists = stack([self.dimension, self.aliases])
+            self._sized[by] = broadcast_if_small(self.spellings(by), bound=both_lists)
+        coded = rows.join(self._sized[by], F.col(column) == F.col("spelling"), "left")
         if matched:
             coded = coded.withColumn(matched, F.col("spelling").isNotNull())
         return coded.drop("spelling")

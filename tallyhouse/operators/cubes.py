@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_iso_date
-from tallyhouse.functions.numbers import to_reading
+from tallyhouse.functions.numbers import storable_or_null
 from tallyhouse.operators.rejects import as_record, rejection
 
+Dimensions = Mapping[str, Sequence[str]]
+
 # Each stored dimension, with the names that exports use for it.
 DIMENSIONS = {
     "country": ("country", "location"),
@@ -20,13 +22,15 @@ DIMENSIONS = {
 
 def _level(names: Sequence[str]) -> Column:
     """The zero-based header level of the first dimension with one of `names`, or -1."""
-    named = F.transform("dims", lambda dim: F.lower(dim).isin(*names))
-    return (F.array_position(named, True) - 1).cast("int")
+    is_named = F.transform("dims", lambda dim: F.lower(dim).isin(*names))
+    return (F.array_position(is_named, True) - 1).cast("int")
+
+
+def _cell(date_no: Column) -> Column:
+    return storable_or_null(F.get(F.get("cells", date_no), F.col("series_no")))
 
 
-def series_of(
-    blocks: DataFrame, dimensions: Mapping[str, Sequence[str]] = DIMENSIONS
-) -> DataFrame:
+def series_of(blocks: DataFrame, dimensions: Dimensions = DIMENSIONS) -> DataFrame:
     """One row per series: its `series_no` in the block, and its labels bound by dimension name."""
     levels = {f"_{name}_level": _level(names) for name, names in dimensions.items()}
     return (
@@ -37,43 +41,37 @@ def series_of(
     )
 
 
-def series_values() -> Column:
-    """For a row of `series_of`: the series' column of the block, one value per date."""
-    return F.transform("date_labels", lambda _, date_no: _cell(date_no))
+def transpose_blocks(blocks: DataFrame, dimensions: Dimensions = DIMENSIONS) -> DataFrame:
+    """Like `series_of`, with the series' own `values`, one per date label, instead of `cells`."""
+    values = F.transform("date_labels", lambda _, date_no: _cell(date_no))
+    return series_of(blocks, dimensions).withColumn("values", values).drop("cells")
 
 
-def _cell(date_no: Column) -> Column:
-    return F.get(F.get("cells", date_no), F.col("series_no"))
-
-
-def unpivot_blocks(
-    blocks: DataFrame, dimensions: Mapping[str, Sequence[str]] = DIMENSIONS
-) -> DataFrame:
+def unpivot_blocks(blocks: DataFrame, dimensions: Dimensions = DIMENSIONS) -> DataFrame:
     """Checked rows, one per series and date; missing cells stay and malformed dates are rejected.
 
+    `value` is still a double, which is cheaper to compare and shuffle than the stored decimal.
     Date labels are parsed once per block. Series are exploded before dates, so a filter on
     country or indicator discards a series before any of its cells is touched.
     """
-    periods = F.transform(
-        "date_labels",
-        lambda label: F.struct(label.alias("label"), parse_iso_date(label).alias("date")),
-    )
-    series = series_of(blocks.withColumn("periods", periods), dimensions)
-    malformed = F.col("period.label").isNotNull() & F.col("period.date").isNull()
+    dated = blocks.withColumn("dates", F.transform("date_labels", parse_iso_date))
+    label = F.get("date_labels", "date_no")
+    malformed = F.col("date").isNull() & label.isNotNull()
     return (
-        series.select("*", F.posexplode("periods").alias("date_no", "period"))
-        .withColumn("cell", _cell(F.col("date_no")))
+        series_of(dated, dimensions)
+        .select("*", F.posexplode("dates").alias("date_no", "date"))
+        .withColumn("value", _cell(F.col("date_no")))
         .select(
             "block_id",
             "dataset",
             *dimensions,
-            "period.date",
-            to_reading(F.col("cell")).alias("value"),
+            "date",
+            "value",
             "exported_at",
             rejection(
                 F.when(malformed, "malformed date"),
                 F.col("block_id"),
-                as_record(*dimensions, "period.label", "cell"),
+                as_record(*dimensions, label.alias("date"), "value"),
             ),
         )
     )

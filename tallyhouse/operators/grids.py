@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def grid_extent(grid: Column) -> dict[str, Column]:
+def measure_grid(grid: Column) -> dict[str, Column]:
     """The row count, the longest row and the number of shorter rows of an array of rows."""
     lengths = F.transform(grid, lambda cells: F.coalesce(F.array_size(cells), F.lit(0)))
     width = F.array_max(F.concat(lengths, F.array(F.lit(0))))
@@ -38,7 +38,7 @@ def name_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def rectangular_cells(grids: DataFrame, grid: str = "grid") -> DataFrame:
     """One (row_no, column_name, cell) row per position, short rows padded with nulls."""
-    sized = grids.withColumn("_width", grid_extent(F.col(grid))["width"])
+    sized = grids.withColumn("_width", measure_grid(F.col(grid))["width"])
     positions = F.explode(F.when(F.col("_width") > 0, F.sequence(F.lit(1), "_width")))
     return (
         grid_rows(sized, grid)

@@ -5,18 +5,51 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SALTS = 1024
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Measure a lookup and mark it for broadcast only if its rows, as JSON, fit the limit.
 
-    A larger one comes back unmarked and is joined by shuffle, where adaptive execution splits
+    `bound` is measured instead if given: a frame that is at least as large and cheaper to compute.
+    A larger lookup comes back unmarked and is joined by shuffle, where adaptive execution splits
     the skewed partitions.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit_bytes else rows
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+    measured = rows if bound is None else bound
+    (size,) = measured.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return F.broadcast(rows) if (size or 0) <= limit else rows
+
+
+def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The values of `key` that more than `limit` rows have, with their `row_count`."""
+    counted = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    return counted.where(F.col("row_count") > limit)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: Column, rows_per_share: int
+) -> DataFrame:
+    """An inner join in which no task gets much more than `rows_per_share` left rows of one key.
+
+    Adaptive execution judges skew by the size of the input, which says little about a key that is
+    frequent on both sides. Such a key's left rows are cut into shares by the hash of `spread_by`,
+    and its right rows are sent to every share.
+    """
+    crowded = crowded_keys(left, key, rows_per_share)
+    if crowded.isEmpty():
+        return left.join(right, key)
+    crowded = broadcast_if_small(crowded.withColumnRenamed("row_count", "_crowd"))
+    shares = F.ceil(F.coalesce("_crowd", F.lit(1)) / rows_per_share)
+
+    def with_share(rows: DataFrame, share: Column) -> DataFrame:
+        return rows.join(crowded, key, "left").withColumn("_share", share).drop("_crowd")
+
+    cut = with_share(left, F.pmod(F.xxhash64(spread_by), shares))
+    copied = with_share(right, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return cut.hint("merge").join(copied, [key, "_share"]).drop("_share")
 
 
 def with_group_totals(
@@ -30,10 +63,10 @@ def with_group_totals(
     `totals` maps each new column to (aggregate, input); the aggregate must be able to merge its
     own partial results, as sum, min and max do. A group is cut into salted shares by the hash
     of `spread_by`. Only the partial results of the shares meet in one place, and each share is
-    joined back on its own. Null keys form groups like any other.
+    joined back on its own. Null keys form groups like any other. `rows` is read twice.
     """
     salted = rows.withColumns(
-        {"_group": F.struct(*keys), "_salt": F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))}
+        {"_group": F.struct(*keys), "_salt": F.pmod(F.xxhash64(*spread_by), SALTS)}
     )
     shares = salted.groupBy("_group", "_salt").agg(
         *[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
@@ -45,21 +78,18 @@ def with_group_totals(
     return salted.join(merged, ["_group", "_salt"]).drop("_group", "_salt")
 
 
-def validity_periods(timeline: DataFrame, key: str, start: str) -> DataFrame:
-    """Add `valid_until`, the key's next `start`, to a frame with one row per key and period."""
-    following = F.lead(start).over(Window.partitionBy(key).orderBy(start))
-    return timeline.withColumn("valid_until", following)
-
-
-def join_as_of(facts: DataFrame, periods: DataFrame, key: str, at: str, start: str) -> DataFrame:
-    """Attach to each fact the row of `validity_periods` that was in force `at` its time.
+def join_as_of(facts: DataFrame, timeline: DataFrame, key: str, at: str, start: str) -> DataFrame:
+    """Attach to each fact the timeline row of its key with the greatest `start` not after `at`.
 
-    A key's periods do not overlap, so no fact is repeated; one without a period gets nulls.
+    The timeline has one row per key and start. It is turned into periods that do not overlap, so
+    the facts are neither sorted nor repeated; a fact without a period gets nulls.
     """
+    periods = timeline.withColumn(
+        "_end", F.lead(start).over(Window.partitionBy(key).orderBy(start))
+    ).withColumnRenamed(key, "_key")
     in_force = (
-        (F.col(key) == F.col("_period_key"))
+        (F.col(key) == F.col("_key"))
         & (F.col(at) >= F.col(start))
-        & (F.col("valid_until").isNull() | (F.col(at) < F.col("valid_until")))
+        & (F.col("_end").isNull() | (F.col(at) < F.col("_end")))
     )
-    joined = facts.join(periods.withColumnRenamed(key, "_period_key"), in_force, "left")
-    return joined.drop("_period_key", "valid_until")
+    return facts.join(broadcast_if_small(periods), in_force, "left").drop("_key", "_end")

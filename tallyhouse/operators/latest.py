@@ -1,4 +1,4 @@
-"""Picking the winning rows of each key."""
+"""Picking the winning rows of each key. Null keys form groups like any other."""
 
 from collections.abc import Sequence
 
@@ -11,9 +11,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in column `position`.
 
-    Null keys form groups like any other. Spark applies the limit in every map task before the
-    shuffle (a partial WindowGroupLimit), so even a key with a third of all rows sends only
-    `count` rows per task.
+    Spark applies the limit in every map task before the shuffle (a partial WindowGroupLimit), so
+    even a key with a third of all rows sends only `count` rows per task.
     """
     ranked = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(position, ranked).where(F.col(position) <= count)
@@ -24,7 +23,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def at_group_max(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """All rows that hold their group's greatest non-null `column`, ties included."""
-    greatest = rows.groupBy(*keys).agg(F.max(column).alias(column))
-    return rows.join(greatest, [*keys, column], "left_semi").select(*rows.columns)
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each key with its greatest combination of `columns`, compared left to right, null lowest.
+
+    This is a plain aggregate, and cheaper than `first_per_key` when the order is the whole row.
+    """
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_winner"))
+    return winners.select(*keys, "_winner.*")

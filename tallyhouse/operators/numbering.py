@@ -1,4 +1,4 @@
-"""Dense row numbers over a global order, without a single-task window."""
+"""Row ids and global order, without a window over all rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,11 @@ from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.storage import new_folder
 
 
+def with_unique_id(rows: DataFrame, name: str = "id") -> DataFrame:
+    """Add an id that is unique but has gaps. It costs no shuffle and is fixed once written."""
+    return rows.withColumn(name, F.monotonically_increasing_id() + 1)
+
+
 def write_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> DataFrame:
     """Write Parquet files that, read in name order, hold the rows in `order`; return them.
 
@@ -37,12 +42,12 @@ def number_sorted_files(stored: DataFrame, name: str, within: Sequence[str] = ()
     )
     runs = placed.groupBy("_run").agg(F.count("*").alias("size"), F.min("_index").alias("first"))
     task = F.regexp_extract("_run._file", r"^part-(\d+)", 1).cast("int")
-    so_far = Window.partitionBy(*[F.col("_run")[column] for column in within]).orderBy(
-        task, "_run._file"
-    )
+    group = F.col("_run").withField("_file", F.lit(""))
+    so_far = Window.partitionBy(group).orderBy(task, "_run._file")
     shift = F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1
-    numbered = placed.join(broadcast_if_small(runs.select("_run", shift.alias("_shift"))), "_run")
-    return numbered.select(*stored.columns, (F.col("_index") + F.col("_shift")).alias(name))
+    shifts = broadcast_if_small(runs.select("_run", shift.alias("_shift")), bound=runs)
+    number = (F.col("_index") + F.col("_shift")).alias(name)
+    return placed.join(shifts, "_run").select(*stored.columns, number)
 
 
 def number_rows(

@@ -1,80 +1,126 @@
-"""Learning what columns hold: their types when all is text, and their gaps and variety."""
+"""Learning what columns hold: their types when all is text, and their gaps and variety.
+
+Untyped records are rows with two arrays of equal length: the column `names` and their `texts`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tallyhouse.functions.numbers import TYPE_PATTERNS, parse_as
-from tallyhouse.operators.columns import is_missing_marker, quoted
+from tallyhouse.functions.sql import quoted
+from tallyhouse.operators.columns import MISSING_TEXTS
 from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.storage import materialize
 
+# More differently named columns than this mean that the files have no header row.
+MAX_COLUMNS = 2_000
+
 # One bit per candidate type, narrowest first.
-_TYPE_BITS = {data_type: 1 << place for place, data_type in enumerate(TYPE_PATTERNS)}
+_BITS = {data_type: 1 << place for place, data_type in enumerate(TYPE_PATTERNS)}
+
+
+def _fields(records: DataFrame) -> DataFrame:
+    named = records.select("*", F.posexplode("names").alias("position", "column_name"))
+    return named.withColumn("text", F.get("texts", "position"))
+
+
+def _fitting_types() -> Column:
+    """An aggregate over `_fields`: the bits of the types that fit all non-empty texts."""
+    text = F.col("text")
+    bits = (
+        F.when(parse_as(text, "bigint").isNotNull(), _BITS["bigint"] | _BITS["double"])
+        .when(parse_as(text, "double").isNotNull(), _BITS["double"])
+        .when(parse_as(text, "boolean").isNotNull(), _BITS["boolean"])
+        .otherwise(0)
+    )
+    return F.bit_and(F.when(text != "", bits))
 
 
 def _narrowest(fitting: Column) -> Column:
-    candidates = [F.when(fitting.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
+    candidates = [F.when(fitting.bitwiseAND(bit) > 0, name) for name, bit in _BITS.items()]
     return F.coalesce(*candidates, F.lit("string"))
 
 
-def infer_column_types(fields: DataFrame, place: Sequence[str]) -> DataFrame:
-    """From one (column_name, text) row per field: each column's type at each `place`, and overall.
+def infer_column_types(records: DataFrame, file_column: str) -> DataFrame:
+    """From untyped records: the type of each column in each file, and in all files together.
 
     `data_type` is the narrowest of bigint, double, boolean and string that fits all `value_count`
-    non-empty texts; `merged_type` is the same over all places.
+    non-empty texts of the file; `merged_type` is the same over all files.
     """
-    text = F.col("text")
-    fits = sum(parse_as(text, name).isNotNull().cast("int") * bit for name, bit in _TYPE_BITS.items())
-    columns = fields.groupBy(*place, "column_name").agg(
-        F.count_if(text != "").alias("value_count"),
-        F.bit_and(F.when(text != "", fits)).alias("fitting"),
+    place = [file_column, "position", "column_name"]
+    columns = (
+        _fields(records)
+        .groupBy(*place)
+        .agg(F.count_if(F.col("text") != "").alias("value_count"), _fitting_types().alias("own"))
     )
-    overall = {"fitting_all": (F.bit_and, F.col("fitting"))}
+    overall = {"overall": (F.bit_and, F.col("own"))}
     return with_group_totals(materialize(columns, "types"), ["column_name"], overall, place).select(
         *place,
-        "column_name",
         "value_count",
-        _narrowest(F.col("fitting")).alias("data_type"),
-        _narrowest(F.col("fitting_all")).alias("merged_type"),
+        _narrowest(F.col("own")).alias("data_type"),
+        _narrowest(F.col("overall")).alias("merged_type"),
+    )
+
+
+def with_inferred_columns(records: DataFrame) -> DataFrame:
+    """Replace the arrays of untyped records by one typed column per name that any record has.
+
+    Empty texts and the columns that a record lacks are null. `records` is read twice.
+    """
+    columns = (
+        _fields(records)
+        .where(F.col("column_name").isNotNull())
+        .groupBy("column_name")
+        .agg(F.min("position").alias("position"), _narrowest(_fitting_types()).alias("data_type"))
+        .orderBy("position", "column_name")
+        .take(MAX_COLUMNS + 1)
     )
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"found more than {MAX_COLUMNS} column names; do the files have headers?")
+
+    def typed(name: str, data_type: str) -> Column:
+        position = (F.array_position("names", name) - 1).cast("int")
+        return F.nullif(F.get("texts", position), F.lit("")).cast(data_type).alias(name)
+
+    carried = records.drop("names", "texts").columns
+    if taken := [name for name, _, _ in columns if name in carried]:
+        raise ValueError(f"the files use the reserved column names {taken}")
+    return records.select(*carried, *[typed(name, data_type) for name, _, data_type in columns])
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its nulls, missing markers, exact distinct values and longest text.
 
-    The table is read once and turned into (column, value) pairs, which are counted before the
+    The table is read once and turned into (column, text) pairs, which are counted before the
     shuffle, so a value that fills a whole column costs one row per task.
     """
-    is_text = [field.dataType.typeName() == "string" for field in rows.schema]
-    cells = []
-    for field in rows.schema:
-        value = F.col(quoted(field.name))
+
+    def as_text(field: StructField) -> str:
         # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-        value = value + 0.0 if field.dataType.typeName() in ("double", "float") else value
-        cells.append(
-            F.struct(value.cast("string").alias("text"), is_missing_marker(field).alias("marker"))
-        )
-    values = (
-        rows.select(F.posexplode(F.array(*cells)).alias("index", "cell"))
-        .groupBy("index", "cell.text", "cell.marker")
-        .agg(F.count("*").alias("times"))
-    )
-    every_column = rows.sparkSession.range(len(cells), numPartitions=1).select(
-        F.col("id").cast("int").alias("index"), F.lit(0).alias("times")
+        is_float = isinstance(field.dataType, DoubleType | FloatType)
+        return f"string({quoted(field.name)}{' + 0' if is_float else ''})"
+
+    cells = ", ".join(map(as_text, rows.schema))
+    values = rows.selectExpr(f"posexplode(array({cells})) AS (index, text)").groupBy("index", "text")
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr(
+        "int(id) AS index", "NULL AS text", "0 AS count"
     )
-    times, present = F.col("times"), F.col("text").isNotNull()
+    is_text = F.lit([isinstance(field.dataType, StringType) for field in rows.schema])
+    text, count = F.col("text"), F.col("count")
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        values.count()
+        .unionByName(every_column)
         .groupBy("index")
         .agg(
             F.get(F.lit(rows.columns), "index").alias("column_name"),
-            F.sum(times).alias("row_count"),
-            F.sum(F.when(present, 0).otherwise(times)).alias("null_rows"),
-            F.sum(F.when(F.col("marker"), times).otherwise(0)).alias("marker_rows"),
-            F.count_if(present & ~F.col("marker")).alias("distinct_values"),
-            F.when(F.get(F.lit(is_text), "index"), F.max(F.length("text"))).alias("max_length"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(text.isNull(), count).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(text.isin(*MISSING_TEXTS), count).otherwise(0)).alias("marker_rows"),
+            F.count_if(~text.isin(*MISSING_TEXTS)).alias("distinct_values"),
+            F.when(F.get(is_text, "index"), F.max(F.length(text))).alias("max_length"),
         )
         .drop("index")
     )

@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REJECTION = "rejection"
+REJECTION_FIELDS = ("origin", "reason", "record")
 
 
-def rejection(reason: Column, origin: Column, record: Column | None = None) -> Column:
+def rejection(reason: Column, origin: Column, record: Column) -> Column:
     """The `rejection` column: null where `reason` is, else why, from where and what."""
-    details = F.struct(
-        origin.cast("string").alias("origin"),
-        reason.alias("reason"),
-        (F.lit(None) if record is None else record).cast("string").alias("record"),
-    )
+    parts = (origin.cast("string"), reason, record)
+    details = F.struct(*[part.alias(name) for part, name in zip(parts, REJECTION_FIELDS)])
     return F.when(reason.isNotNull(), details).alias(REJECTION)
 
 
