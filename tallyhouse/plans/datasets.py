@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import date_from_parts, date_from_year, parse_year
-from tallyhouse.functions.numbers import PLAIN_DECIMAL
+from tallyhouse.functions.numbers import PLAIN_DECIMAL, to_reading
 from tallyhouse.functions.text import matches
 from tallyhouse.operators.checks import MaxLength, NotNull, require_key, require_rules
 from tallyhouse.operators.columns import (
@@ -26,11 +26,12 @@ from tallyhouse.operators.rankings import BANNER_LINES, RANKING_COLUMNS, ranking
 from tallyhouse.operators.rejects import as_record, rejection
 from tallyhouse.sinks.loading import Target
 from tallyhouse.sinks.warehouse import INTERNAL, SETTINGS
-from tallyhouse.sources.delimited import typed_records
+from tallyhouse.sources.delimited import read_csv_files, read_packed_csv, typed_records
 from tallyhouse.sources.feed import yearly_observations
 from tallyhouse.sources.pdf import report_pages
 from tallyhouse.sources.sheets import SheetLayout
-from tallyhouse.sources.xlsx import TEXT, cell_number, cell_text, named_cells
+from tallyhouse.sources.tables import Inputs
+from tallyhouse.sources.xlsx import bind_columns, sheet_rows
 
 # Countries
 
@@ -69,12 +70,20 @@ QUAKE_SCHEMA = (
     .add("place", "string")
 )
 # The exports open with an unnamed row index.
-QUAKE_HEADER = ("", *QUAKE_SCHEMA.names)
+QUAKE_HEADER = ("row_index", *QUAKE_SCHEMA.names)
 
 
-def checked_quakes(records: DataFrame) -> DataFrame:
-    """Typed earthquakes, without the row index, from the CSV records of `sources.delimited`."""
-    return typed_records(records, QUAKE_SCHEMA, skipped_fields=1)
+def checked_packed_quakes(files: DataFrame) -> DataFrame:
+    """Typed earthquakes from rows of whole exports, with their `record_no` in the export."""
+    return typed_records(read_packed_csv(files, QUAKE_HEADER), QUAKE_SCHEMA, skipped_fields=1)
+
+
+def checked_quakes(inputs: Inputs) -> DataFrame:
+    """Typed earthquakes with their `file_id`. Loose exports are split between tasks if large."""
+    if folder := inputs.loose_folder("quake_files"):
+        records = read_csv_files(inputs.spark, folder, QUAKE_HEADER)
+        return typed_records(records, QUAKE_SCHEMA, skipped_fields=1)
+    return checked_packed_quakes(inputs.files("quake_files")).drop("landed_at", "record_no")
 
 
 # Incidents
@@ -82,7 +91,7 @@ def checked_quakes(records: DataFrame) -> DataFrame:
 INCIDENTS = Target("incidents")
 
 # The sheet's id, approximate date and end date, which are dropped by their zero-based position.
-UNUSED_POSITIONS = (0, 4, 6)
+UNUSED_POSITIONS = {0: "eventid", 4: "approxdate", 6: "resolution"}
 # The numeric codes that no report uses, in the order of the sheet.
 UNUSED_CODES = """
     extended alternative attacktype2 attacktype3 targtype2 targsubtype2 natlty2 targtype3
@@ -113,7 +122,7 @@ def _impossible_date() -> Column:
 
 
 INCIDENT_STEPS: tuple[Step, ...] = (
-    partial(drop_by_position, positions=UNUSED_POSITIONS),
+    partial(drop_by_position, positions=tuple(UNUSED_POSITIONS)),
     missing_to_null,
     add_event_date,
     partial(drop_by_name, names=(*DATE_PARTS, *UNUSED_CODES)),
@@ -122,21 +131,19 @@ INCIDENT_STEPS: tuple[Step, ...] = (
 
 def checked_incidents(sheet: DataFrame, steps: Sequence[Step] = INCIDENT_STEPS) -> DataFrame:
     """The unpacked incident sheet after its clean-up steps; impossible dates are rejected."""
-    found = tuple(sheet.columns[p] for p in UNUSED_POSITIONS if p < len(sheet.columns))
-    if found != ("eventid", "approxdate", "resolution"):
+    found = {place: name for place, name in enumerate(sheet.columns) if place in UNUSED_POSITIONS}
+    if found != UNUSED_POSITIONS:
         raise ValueError(f"the columns to drop by position have moved or gone: found {found}")
     judged = sheet.select("*", rejection(_impossible_date(), F.col("eventid"), as_record("*")))
     return apply_steps(judged, steps)
 
 
 def checked_incident_workbooks(workbooks: DataFrame) -> DataFrame:
-    """The incidents in workbooks, cleaned like the unpacked sheet."""
-    names = [*INCIDENT_COLUMNS, *DATE_PARTS]
-    cells = named_cells(workbooks.select("file_id", "file_path", "content"), names)
-    typed = cells.withColumns(
-        {n: (cell_number if n in INCIDENT_NUMBERS else cell_text)(F.col(n)) for n in names}
-    )
-    return apply_steps(typed, [missing_to_null, add_event_date]).select(
+    """The rows of the incident workbooks, cleaned like the unpacked sheet."""
+    files = workbooks.where(F.col("dataset") == INCIDENTS.name).drop("dataset")
+    texts = [name for name in INCIDENT_COLUMNS if name not in INCIDENT_NUMBERS]
+    rows = bind_columns(sheet_rows(files), texts, {name: name for name in INCIDENT_NUMBERS})
+    return apply_steps(rows, [missing_to_null, add_event_date]).select(
         "file_id",
         "row_no",
         *INCIDENT_COLUMNS,
@@ -144,14 +151,16 @@ def checked_incident_workbooks(workbooks: DataFrame) -> DataFrame:
         rejection(
             F.coalesce("problem", _impossible_date()),
             F.col("file_path"),
-            as_record("row_no", *names),
+            as_record("row_no", *DATE_PARTS),
         ),
     )
 
 
 # Yearly statistics
 
-STATISTICS = Target("stats", split_by="dataset", expected=("homicide", "violent_crime", "corruption"))
+STATISTICS = Target(
+    "stats", split_by="dataset", expected=("homicide", "violent_crime", "corruption")
+)
 
 STATISTICS_COLUMNS = (
     "iso3_code",
@@ -168,10 +177,6 @@ STATISTICS_COLUMNS = (
 STATISTICS_KEY = ("dataset", *STATISTICS_COLUMNS[1:-1])
 
 
-def incident_workbooks(workbooks: DataFrame) -> DataFrame:
-    return workbooks.where(F.col("dataset") == INCIDENTS.name)
-
-
 def statistics_workbooks(workbooks: DataFrame) -> DataFrame:
     return workbooks.where(F.col("dataset").isin(*STATISTICS.expected))
 
@@ -183,30 +188,27 @@ def dated_statistics(figures: DataFrame) -> DataFrame:
 
 def checked_statistics_workbooks(workbooks: DataFrame) -> DataFrame:
     """The figures in workbooks. Years such as '2015/16' and values such as '..' are rejected."""
-    year_cell, value_cell = F.col("year"), F.col("value")
-    year_number = cell_number(year_cell)
-    year = parse_year(
-        F.when(year_cell["kind"] == TEXT, year_cell["text"]).when(
-            year_number % 1 == 0, year_number.try_cast("int").cast("string")
-        )
-    )
-    written_out = (value_cell["kind"] == TEXT) & matches(value_cell["text"], PLAIN_DECIMAL)
-    value = F.when(written_out, value_cell["text"].try_cast("double")).otherwise(
-        cell_number(value_cell)
+    rows = bind_columns(
+        sheet_rows(statistics_workbooks(workbooks)),
+        STATISTICS_COLUMNS,
+        {"year_number": "year", "value_number": "value"},
     )
-    reason = F.when((year_cell["text"] != "") & year.isNull(), "invalid year").when(
-        (value_cell["text"] != "") & value.isNull(), "invalid value"
+    year_text, value_text, year_number = F.col("year"), F.col("value"), F.col("year_number")
+    digits = F.when(year_number % 1 == 0, year_number.try_cast("int").cast("string"))
+    year = parse_year(F.coalesce(digits, year_text))
+    written_out = F.when(matches(value_text, PLAIN_DECIMAL), value_text.try_cast("double"))
+    value = F.coalesce("value_number", written_out)
+    reason = F.when((year_text != "") & year.isNull(), "invalid year").when(
+        (value_text != "") & value.isNull(), "invalid value"
     )
-    texts = {name: cell_text(F.col(name)).alias(name) for name in STATISTICS_COLUMNS}
-    typed = {**texts, "year": year.alias("year"), "value": value.alias("value")}
-    return named_cells(workbooks, STATISTICS_COLUMNS).select(
+    typed = {"year": year.alias("year"), "value": value.alias("value")}
+    record = as_record("row_no", *STATISTICS_COLUMNS)
+    return rows.select(
         "file_id",
         "row_no",
         "dataset",
-        *typed.values(),
-        rejection(
-            F.coalesce("problem", reason), F.col("file_path"), as_record("row_no", *texts.values())
-        ),
+        *[typed.get(name, name) for name in STATISTICS_COLUMNS],
+        rejection(F.coalesce("problem", reason), F.col("file_path"), record),
     )
 
 
@@ -278,7 +280,8 @@ CUBES = Target(
 
 
 def checked_cubes(blocks: DataFrame) -> DataFrame:
-    return unpivot_blocks(blocks).drop("exported_at")
+    readings = unpivot_blocks(blocks).drop("exported_at")
+    return readings.withColumn("value", to_reading(F.col("value")))
 
 
 # Project spreadsheets

@@ -7,7 +7,7 @@ coded one in a single write. The number of matched rows is logged and kept in ea
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import stack
+from tallyhouse.operators.columns import named, stack
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans import datasets
 from tallyhouse.sinks.loading import MATCHED, load_and_read
@@ -42,7 +42,7 @@ def enrich_cubes(
 ) -> DataFrame:
     """Store the long series tables with the code of their country, matched by exact alias."""
     inputs = Inputs(spark, data_dir)
-    readings = datasets.checked_cubes(inputs.payloads("cube_blocks"))
+    readings = datasets.checked_cubes(inputs.files("cube_blocks"))
     coded = inputs.codes.attach(readings, "country", matched=MATCHED)
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.CUBES, coded)
 
@@ -52,7 +52,7 @@ def enrich_feed_by_name(
 ) -> DataFrame:
     """Store the indicator feed with country codes, matched by canonical name and not by alias."""
     inputs = Inputs(spark, data_dir)
-    observations = datasets.checked_feed(inputs.payloads("feed_responses"))
+    observations = datasets.checked_feed(inputs.files("feed_responses"))
     coded = inputs.codes.attach(observations, "country", by="name", matched=MATCHED)
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.FEED, coded)
 
@@ -67,7 +67,7 @@ def country_name_usage(inputs: Inputs) -> DataFrame:
         "incidents": incidents.withColumnRenamed("country_txt", "country"),
         "rankings": datasets.checked_page_rankings(inputs["report_pages"]),
         "cubes": datasets.checked_cubes(inputs["cube_blocks"]),
-        "feed": datasets.checked_feed(inputs.payloads("feed_responses")),
+        "feed": datasets.checked_feed(inputs.files("feed_responses")),
     }
     counted = {
         source: accepted(rows)
@@ -86,18 +86,11 @@ def enrich_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [table for target in CODED_TARGETS for table in target.tables]
     every_table = spark.range(1).select(F.explode(F.lit(tables)).alias("table_name"))
     usage = country_name_usage(Inputs(spark, data_dir)).where(F.col("table_name").isin(tables))
-    counted = {
-        "total_rows": F.lit(True),
-        "updated_rows": F.col(MATCHED),
-        "coded_rows": F.col("country_code").isNotNull(),
+    rows = F.col("row_count")
+    counts = {
+        "total_rows": F.sum(rows),
+        "updated_rows": F.sum(F.when(F.col(MATCHED), rows).otherwise(0)),
+        "coded_rows": F.sum(F.when(F.col("country_code").isNotNull(), rows).otherwise(0)),
     }
-    return (
-        stack([usage, every_table.withColumn("row_count", F.lit(0))])
-        .groupBy("table_name")
-        .agg(
-            *[
-                F.sum(F.when(counts, F.col("row_count")).otherwise(0)).alias(name)
-                for name, counts in counted.items()
-            ]
-        )
-    )
+    padded = stack([usage, every_table.withColumn("row_count", F.lit(0))])
+    return padded.groupBy("table_name").agg(*named(counts))

@@ -1,21 +1,38 @@
 """Jobs that load one dataset each.
 
 Every load replaces the dataset's tables, puts what it rejects into `quarantine.<dataset>` with a
-reason, and returns the stored rows.
+reason, reads the tables back and returns their rows. An empty table is reported as a failed load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.countries import country_dimension
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.profiling import with_inferred_columns
+from tallyhouse.operators.rejects import rejection
 from tallyhouse.plans import datasets
-from tallyhouse.sinks.loading import load_and_read, load_tables
+from tallyhouse.sinks.loading import Target, load_and_read, load_tables
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.delimited import read_csv
-from tallyhouse.sources.files import restored_files, unpack, unpacked_id
+from tallyhouse.sources import delimited, xlsx
 from tallyhouse.sources.sheets import sheet_table
 from tallyhouse.sources.tables import Inputs
-from tallyhouse.storage import new_folder
+from tallyhouse.storage import materialize
+
+# The order in which the yearly statistics are numbered. It covers every column, so that rows
+# that are left tied are identical.
+STATISTICS_ORDER = (
+    "received_at",
+    "country",
+    "indicator",
+    "dimension",
+    "category",
+    "sex",
+    "year",
+    "measurement",
+    "iso3_code",
+    "value",
+)
 
 
 def seed_countries(
@@ -28,20 +45,11 @@ def seed_countries(
     return dimension
 
 
-def restored_quake_records(inputs: Inputs) -> DataFrame:
-    """Restore the archived earthquake exports to a working folder and read them as CSV files."""
-    folder = new_folder(inputs.spark, "landing")
-    content = F.col("csv_text").cast("binary").alias("content")
-    unpack(inputs["quake_files"].select("file_id", "file_path", content), folder)
-    records = read_csv(inputs.spark, folder, datasets.QUAKE_HEADER)
-    return records.select(unpacked_id(F.col("file_path")).alias("file_id"), "*")
-
-
 def load_event_csv(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the earthquake CSV exports: typed, without their index column, with times in UTC."""
-    quakes = datasets.checked_quakes(restored_quake_records(Inputs(spark, data_dir)))
+    quakes = datasets.checked_quakes(Inputs(spark, data_dir))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.EARTHQUAKES, quakes)
 
 
@@ -57,8 +65,7 @@ def load_incident_workbooks(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the incidents that were delivered as XLSX files."""
-    files = restored_files(datasets.incident_workbooks(Inputs(spark, data_dir)["workbooks"]))
-    incidents = datasets.checked_incident_workbooks(files)
+    incidents = datasets.checked_incident_workbooks(Inputs(spark, data_dir).files("workbooks"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.INCIDENTS, incidents)
 
 
@@ -66,8 +73,7 @@ def load_yearly_stats(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the yearly crime statistics from XLSX files, into one table per dataset."""
-    files = restored_files(datasets.statistics_workbooks(Inputs(spark, data_dir)["workbooks"]))
-    figures = datasets.checked_statistics_workbooks(files)
+    figures = datasets.checked_statistics_workbooks(Inputs(spark, data_dir).files("workbooks"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.STATISTICS, figures)
 
 
@@ -75,8 +81,7 @@ def load_ranking_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the country rankings on the listed pages of PDF reports, into one table per edition."""
-    files = restored_files(Inputs(spark, data_dir)["report_files"])
-    rankings = datasets.checked_report_rankings(files)
+    rankings = datasets.checked_report_rankings(Inputs(spark, data_dir).files("report_files"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.RANKINGS, rankings)
 
 
@@ -84,7 +89,7 @@ def load_indicator_feed(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the indicator service's JSON responses as one table of metric, country and year."""
-    observations = datasets.checked_feed(Inputs(spark, data_dir).payloads("feed_responses"))
+    observations = datasets.checked_feed(Inputs(spark, data_dir).files("feed_responses"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.FEED, observations)
 
 
@@ -92,7 +97,7 @@ def load_series_cube(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the wide series exports as long tables, each with its dataset's own dimensions."""
-    readings = datasets.checked_cubes(Inputs(spark, data_dir).payloads("cube_blocks"))
+    readings = datasets.checked_cubes(Inputs(spark, data_dir).files("cube_blocks"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.CUBES, readings)
 
 
@@ -110,3 +115,46 @@ def load_asset_sheets(
     """Load the asset lists of online spreadsheets into an all-text table."""
     assets = sheet_table(Inputs(spark, data_dir)["sheet_payloads"], datasets.ASSET_LAYOUT)
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.PROJECT_ASSETS, assets)
+
+
+def load_untyped_csv(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    table: str = "csv_exports",
+) -> DataFrame:
+    """Load CSV exports that have no declared schema, with the types that fit all of them.
+
+    Columns are bound by header. Records with the wrong number of fields are rejected.
+    """
+    records = delimited.untyped_records(Inputs(spark, data_dir).files("quake_files"))
+    reason = F.when(F.col("texts").isNull(), "wrong number of fields")
+    checked = records.select(
+        "file_id", "names", "texts", rejection(reason, F.col("file_path"), F.col("line"))
+    )
+    typed = with_inferred_columns(checked)
+    return load_and_read(warehouse or Warehouse.scratch(spark), Target(table), typed)
+
+
+def load_untyped_workbooks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = "sheet"
+) -> DataFrame:
+    """Load workbooks that have no declared schema, with the types that fit all of them.
+
+    Every column that a header names is kept, in one table per dataset.
+    """
+    records = xlsx.untyped_records(xlsx.sheet_rows(Inputs(spark, data_dir).files("workbooks")))
+    problem = rejection(F.col("problem"), F.col("file_path"), F.col("dataset"))
+    checked = records.select("file_id", "row_no", "dataset", "names", "texts", problem)
+    typed = with_inferred_columns(materialize(checked, "sheet_rows"))
+    target = Target(table, split_by="dataset", optional=tuple(typed.drop(*checked.columns).columns))
+    return load_and_read(warehouse or Warehouse.scratch(spark), target, typed)
+
+
+def surrogate_key(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store each statistics dataset with a verified `id` from 1, the same in every run."""
+    order = [F.asc_nulls_last(name) for name in STATISTICS_ORDER]
+    keyed = number_rows(Inputs(spark, data_dir)["crime_stats"], order, "id", within=["dataset"])
+    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.STATISTICS, keyed, "id")

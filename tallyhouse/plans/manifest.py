@@ -1,96 +1,84 @@
 """The manifest: every dataset of the warehouse, where it comes from and what is done to it."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.columns import stack
 from tallyhouse.operators.countries import Match, country_dimension
 from tallyhouse.plans import datasets
-from tallyhouse.plans.views import View, standard_views
+from tallyhouse.plans.views import GULF_STATES, View, standard_views
 from tallyhouse.sinks.loading import Target
-from tallyhouse.sources.delimited import export_records
-from tallyhouse.sources.sheets import sheet_table
+from tallyhouse.sources.sheets import SheetLayout, sheet_table
 from tallyhouse.sources.tables import Inputs
-from tallyhouse.storage import materialize
+
+Source = Callable[[Inputs], DataFrame]
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """One load of a refresh.
+    """One load of a refresh: the rows of all `sources` go into the `target`.
 
     `country` names the column to find a `country_code` for, in the way that `match` says.
-    `key_order` asks for an `id` and names the columns that lead its order. The tables are stored
-    in that order too, so leading with the country lets the marts skip most of their files.
+    A `keyed` dataset gets a verified unique `id`.
     """
 
     target: Target
-    read: Callable[[Inputs], DataFrame]
+    sources: Sequence[Source]
     country: str | None = None
     match: Match = "alias"
-    key_order: tuple[str, ...] | None = None
-
-
-def _earthquakes(inputs: Inputs) -> DataFrame:
-    records = export_records(inputs.payloads("quake_files").drop("landed_at"))
-    return datasets.checked_quakes(records).drop("record_no")
+    keyed: bool = False
 
 
-# Sorting rows for their ids reads them twice, so what Python decodes is stored in between.
-
+@dataclass(frozen=True)
+class Manifest:
+    """What a refresh builds, in this order: the small `lists`, the `datasets`, the `views`."""
 
-def _incidents(inputs: Inputs) -> DataFrame:
-    files = datasets.incident_workbooks(inputs.payloads("workbooks"))
-    decoded = materialize(datasets.checked_incident_workbooks(files), "decoded")
-    return stack([datasets.checked_incidents(inputs["incidents"]), decoded])
+    lists: Sequence[Dataset]
+    datasets: Sequence[Dataset]
+    views: Sequence[View]
 
 
-def _statistics(inputs: Inputs) -> DataFrame:
-    files = datasets.statistics_workbooks(inputs.payloads("workbooks"))
-    decoded = materialize(datasets.checked_statistics_workbooks(files), "decoded")
-    return stack([datasets.dated_statistics(inputs["crime_stats"]), decoded])
+def from_table(name: str, clean: Callable[[DataFrame], DataFrame] | None = None) -> Source:
+    return lambda inputs: clean(inputs[name]) if clean else inputs[name]
 
 
-def _rankings(inputs: Inputs) -> DataFrame:
-    return materialize(datasets.checked_report_rankings(inputs.payloads("report_files")), "decoded")
+def from_files(name: str, decode: Callable[[DataFrame], DataFrame]) -> Source:
+    return lambda inputs: decode(inputs.files(name))
 
 
-STANDARD_DATASETS = (
-    Dataset(datasets.COUNTRIES, lambda inputs: country_dimension(inputs["countries"])),
-    Dataset(datasets.COUNTRY_ALIASES, lambda inputs: inputs["country_aliases"], key_order=()),
-    Dataset(datasets.MART_INDICATORS, lambda inputs: inputs["mart_indicators"]),
-    Dataset(datasets.EARTHQUAKES, _earthquakes),
-    Dataset(datasets.INCIDENTS, _incidents, "country_txt", key_order=("country_txt", "eventdate")),
-    Dataset(datasets.STATISTICS, _statistics, key_order=("country", "indicator", "year")),
-    Dataset(datasets.RANKINGS, _rankings, "country", key_order=("file_id", "page_no", "line_no")),
-    Dataset(
-        datasets.FEED,
-        lambda inputs: datasets.checked_feed(inputs.payloads("feed_responses")),
-        "country",
-        match="name",
-        key_order=("country", "metric", "year"),
-    ),
-    Dataset(
-        datasets.CUBES,
-        lambda inputs: datasets.checked_cubes(inputs.payloads("cube_blocks")),
-        "country",
-        key_order=("country", "indicator", "date"),
-    ),
-    Dataset(
-        datasets.ACRONYMS,
-        lambda inputs: sheet_table(inputs["sheet_payloads"], datasets.ACRONYM_LAYOUT),
-    ),
-    Dataset(
-        datasets.PROJECT_ASSETS,
-        lambda inputs: sheet_table(inputs["sheet_payloads"], datasets.ASSET_LAYOUT),
-    ),
-)
+def from_sheets(layout: SheetLayout) -> Source:
+    return lambda inputs: sheet_table(inputs["sheet_payloads"], layout)
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """What a refresh builds. The country tables must come before the datasets that are coded."""
+def standard_manifest(states: Sequence[str] = GULF_STATES, unpacked: bool = True) -> Manifest:
+    """All datasets, and the views for a region of `states`.
 
-    datasets: tuple[Dataset, ...] = STANDARD_DATASETS
-    views: tuple[View, ...] = field(default_factory=standard_views)
+    Incidents and yearly statistics come as workbooks and, if `unpacked`, also as ready tables.
+    """
+    incidents = [from_files("workbooks", datasets.checked_incident_workbooks)]
+    statistics = [from_files("workbooks", datasets.checked_statistics_workbooks)]
+    if unpacked:
+        incidents.insert(0, from_table("incidents", datasets.checked_incidents))
+        statistics.insert(0, from_table("crime_stats", datasets.dated_statistics))
+    rankings = [from_files("report_files", datasets.checked_report_rankings)]
+    feed = [from_files("feed_responses", datasets.checked_feed)]
+    cubes = [from_files("cube_blocks", datasets.checked_cubes)]
+    return Manifest(
+        lists=(
+            Dataset(datasets.COUNTRIES, [from_table("countries", country_dimension)]),
+            Dataset(datasets.COUNTRY_ALIASES, [from_table("country_aliases")], keyed=True),
+            Dataset(datasets.MART_INDICATORS, [from_table("mart_indicators")]),
+        ),
+        datasets=(
+            Dataset(datasets.INCIDENTS, incidents, country="country_txt", keyed=True),
+            Dataset(datasets.CUBES, cubes, country="country", keyed=True),
+            Dataset(datasets.FEED, feed, country="country", match="name", keyed=True),
+            Dataset(datasets.RANKINGS, rankings, country="country", keyed=True),
+            Dataset(datasets.STATISTICS, statistics, keyed=True),
+            Dataset(datasets.EARTHQUAKES, [datasets.checked_quakes]),
+            Dataset(datasets.ACRONYMS, [from_sheets(datasets.ACRONYM_LAYOUT)]),
+            Dataset(datasets.PROJECT_ASSETS, [from_sheets(datasets.ASSET_LAYOUT)]),
+        ),
+        views=standard_views(states),
+    )

@@ -1,55 +1,61 @@
-"""Jobs that publish one reporting view each and return it.
+"""Jobs that create or replace one reporting view each and return it.
 
-Given a `warehouse`, they publish over the tables that it already holds. Without one they first
-store the region's part of those tables in a scratch warehouse, which is all that a mart can show.
+Given a `warehouse`, the view is published over its tables and lasts. Without one it is a view of
+the session over the stored inputs, which loads and codes just the rows that it shows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.countries import country_dimension
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans import datasets, views
-from tallyhouse.sinks.loading import load_tables
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
 
 
-def in_region(rows: DataFrame, country: str = "country") -> DataFrame:
-    return rows.where(F.col(country).isin(*views.GULF_STATES))
+def _incidents(inputs: Inputs) -> DataFrame:
+    incidents = accepted(datasets.checked_incidents(inputs["incidents"]))
+    return inputs.codes.attach(incidents, "country_txt")
+
 
+def _cubes(inputs: Inputs) -> DataFrame:
+    return inputs.codes.attach(accepted(datasets.checked_cubes(inputs["cube_blocks"])), "country")
 
-def _with_chosen_indicators(inputs: Inputs) -> Warehouse:
-    warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.replace(*datasets.MART_INDICATORS.full_names, inputs["mart_indicators"])
-    return warehouse
 
+def _feed(inputs: Inputs) -> DataFrame:
+    observations = accepted(datasets.checked_feed(inputs.files("feed_responses")))
+    return inputs.codes.attach(observations, "country", by="name")
 
-def _with_regional_cubes(inputs: Inputs) -> Warehouse:
-    warehouse = _with_chosen_indicators(inputs)
-    readings = in_region(accepted(datasets.checked_cubes(inputs["cube_blocks"])))
-    load_tables(warehouse, datasets.CUBES, inputs.codes.attach(readings, "country"))
-    return warehouse
 
+# The rows that each dataset of the warehouse would hold.
+_UNLOADED: dict[str, Callable[[Inputs], DataFrame]] = {
+    datasets.COUNTRIES.name: lambda inputs: inputs.codes.dimension,
+    datasets.COUNTRY_ALIASES.name: lambda inputs: inputs.codes.aliases,
+    datasets.MART_INDICATORS.name: lambda inputs: inputs["mart_indicators"],
+    datasets.STATISTICS.name: lambda inputs: datasets.dated_statistics(inputs["crime_stats"]),
+    datasets.INCIDENTS.name: _incidents,
+    datasets.CUBES.name: _cubes,
+    datasets.FEED.name: _feed,
+}
 
-def _with_regional_feed(inputs: Inputs) -> Warehouse:
-    warehouse = _with_chosen_indicators(inputs)
-    observations = in_region(accepted(datasets.checked_feed(inputs.payloads("feed_responses"))))
-    load_tables(warehouse, datasets.FEED, inputs.codes.attach(observations, "country", by="name"))
-    return warehouse
+
+def _publish(view: views.View, inputs: Inputs, warehouse: Warehouse | None) -> DataFrame:
+    if warehouse:
+        return view.publish(warehouse)
+    return view.publish_in_session(*[_UNLOADED[source.name](inputs) for source in view.sources])
 
 
 def country_lookup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish every country with all its spellings, keeping the unmatched rows of both lists."""
-    if warehouse is None:
-        inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-        warehouse.replace(*datasets.COUNTRIES.full_names, country_dimension(inputs["countries"]))
-        warehouse.replace(*datasets.COUNTRY_ALIASES.full_names, inputs["country_aliases"])
     view = views.lookup_view()
-    warehouse.drop_view(view.full_name)
-    return view.publish(warehouse)
+    if warehouse:
+        warehouse.drop_view(view.full_name)
+    else:
+        spark.catalog.dropTempView(view.name)
+    return _publish(view, Inputs(spark, data_dir), warehouse)
 
 
 def indicator_history(
@@ -59,7 +65,7 @@ def indicator_history(
 
     Where measures, frequencies or exports disagree about a date, the largest value is shown.
     """
-    return views.history_view().publish(warehouse or _with_regional_cubes(Inputs(spark, data_dir)))
+    return _publish(views.history_view(), Inputs(spark, data_dir), warehouse)
 
 
 def indicator_latest(
@@ -69,37 +75,35 @@ def indicator_latest(
 
     Missing cells are removed first, so they never hide an older reading.
     """
-    return views.latest_view().publish(warehouse or _with_regional_cubes(Inputs(spark, data_dir)))
+    return _publish(views.latest_view(), Inputs(spark, data_dir), warehouse)
+
+
+def indicator_scorecard(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the indicator history with the region's states side by side, and their mean."""
+    return _publish(views.scorecard_view(), Inputs(spark, data_dir), warehouse)
 
 
 def incident_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the region's incidents under the column names that reports use."""
-    if warehouse is None:
-        inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-        regional = datasets.checked_incidents(in_region(inputs["incidents"], "country_txt"))
-        coded = inputs.codes.attach(accepted(regional), "country_txt")
-        load_tables(warehouse, datasets.INCIDENTS, coded)
-    return views.incident_view().publish(warehouse)
+    return _publish(views.incident_view(), Inputs(spark, data_dir), warehouse)
 
 
 def crime_stats_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the region's yearly statistics as one view, rounded and tagged by dataset."""
-    if warehouse is None:
-        warehouse = Warehouse.scratch(spark)
-        regional = in_region(Inputs(spark, data_dir)["crime_stats"])
-        load_tables(warehouse, datasets.STATISTICS, datasets.dated_statistics(regional))
-    return views.statistics_view().publish(warehouse)
+    return _publish(views.statistics_view(), Inputs(spark, data_dir), warehouse)
 
 
 def metric_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the region's chosen feed metrics to two places, without missing or zero values."""
-    return views.metric_view().publish(warehouse or _with_regional_feed(Inputs(spark, data_dir)))
+    return _publish(views.metric_view(), Inputs(spark, data_dir), warehouse)
 
 
 def metric_latest_year(
@@ -109,5 +113,4 @@ def metric_latest_year(
 
     The year is picked before missing values are considered, so a metric may show only zeros.
     """
-    view = views.metric_latest_year_view()
-    return view.publish(warehouse or _with_regional_feed(Inputs(spark, data_dir)))
+    return _publish(views.metric_latest_year_view(), Inputs(spark, data_dir), warehouse)

@@ -5,15 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import evaluated_once
-from tallyhouse.operators.grids import grid_extent as extent_of
-from tallyhouse.operators.grids import rectangular_cells
+from tallyhouse.operators.columns import named
+from tallyhouse.operators.cubes import DIMENSIONS, transpose_blocks
+from tallyhouse.operators.grids import measure_grid, rectangular_cells
+from tallyhouse.operators.layouts import find_ranking_tables
 from tallyhouse.operators.profiling import infer_column_types
-from tallyhouse.operators.rejects import rejection
 from tallyhouse.plans import datasets
 from tallyhouse.sinks.warehouse import QUARANTINE, Warehouse
-from tallyhouse.sources.delimited import split_exports, split_fields
-from tallyhouse.sources.files import restored_files
+from tallyhouse.sources.delimited import untyped_records
 from tallyhouse.sources.pdf import report_pages
 from tallyhouse.sources.sheets import open_payloads
 from tallyhouse.sources.tables import Inputs
@@ -25,31 +24,30 @@ log = logging.getLogger(__name__)
 
 def _report_problem_files(warehouse: Warehouse, name: str, decoded: DataFrame) -> None:
     problems = decoded.where(F.col("problem").isNotNull())
-    listed = problems.select(F.col("file_path").alias("origin"), F.col("problem").alias("reason"))
-    example = warehouse.replace(f"{QUARANTINE}.{name}", listed.distinct()).first()
-    if example:
+    listed = problems.selectExpr("file_path AS origin", "problem AS reason").distinct()
+    if example := warehouse.replace(f"{QUARANTINE}.{name}", listed).first():
         log.warning("%s.%s lists unusable files, such as %s (%s)", QUARANTINE, name, *example)
 
 
 def xlsx_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Every cell below the header of each workbook's first worksheet, with its stored type.
+    """Read every cell below the header of each workbook's first worksheet, with its stored type.
 
     Files that cannot be read are listed by path in `quarantine.workbooks`.
     """
-    files = restored_files(Inputs(spark, data_dir)["workbooks"].drop("dataset"))
-    cells = materialize(typed_cells(sheet_rows(files)), "cells")
-    _report_problem_files(warehouse or Warehouse.scratch(spark), "workbooks", cells)
-    return cells.where(F.col("problem").isNull()).drop("file_path", "problem")
+    files = Inputs(spark, data_dir).files("workbooks").drop("dataset")
+    rows = materialize(sheet_rows(files), "sheet_rows")
+    _report_problem_files(warehouse or Warehouse.scratch(spark), "workbooks", rows)
+    return typed_cells(rows).drop("file_path")
 
 
 def pdf_page_scan(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The text of each listed page of the PDF reports, or the reason why there is none.
+    """Extract the text of each listed page of the PDF reports, or say why there is none.
 
     Files that cannot be read are listed by path in `quarantine.report_files`.
     """
-    files = restored_files(Inputs(spark, data_dir)["report_files"].drop("edition"))
+    files = Inputs(spark, data_dir).files("report_files").drop("edition")
     pages = materialize(report_pages(files), "pages")
     unreadable = pages.where(F.col("status") == "unreadable")
     _report_problem_files(warehouse or Warehouse.scratch(spark), "report_files", unreadable)
@@ -57,54 +55,56 @@ def pdf_page_scan(
     return listed.select("file_id", "page_no", "status", "page_text")
 
 
+def report_layout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ranking tables on all pages of the PDF reports, whatever their layout.
+
+    No page list or banner height is needed. One row per table entry, with its page's title.
+    """
+    files = Inputs(spark, data_dir).files("report_files").drop("file_path")
+    pages = report_pages(files.withColumn("table_pages", F.lit(None).cast("array<int>")))
+    return find_ranking_tables(pages.drop("status", "problem"), ["file_id", "page_no"])
+
+
 def text_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking lines of extracted pages, multi-word countries included, and why others fail."""
+    """Parse the ranking lines of extracted pages, multi-word countries included; flag the rest."""
     pages = Inputs(spark, data_dir)["report_pages"].select("report_id", "page_no", "page_text")
     return datasets.extracted_ranking_lines(pages)
 
 
+def series_cube_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the wide series exports as one row per series, with its dates and values as arrays."""
+    series = transpose_blocks(Inputs(spark, data_dir).files("cube_blocks"))
+    return series.select("block_id", "series_no", "dataset", *DIMENSIONS, "date_labels", "values")
+
+
 def sheet_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spreadsheet range as a rectangle of cells with numbered columns."""
-    grids = open_payloads(Inputs(spark, data_dir)["sheet_payloads"])
+    """Read every spreadsheet range as a rectangle of cells with numbered columns."""
+    grids = open_payloads(Inputs(spark, data_dir).files("sheet_payloads"))
     sheet = F.substring_index("range_name", "!", 1).alias("sheet")
     return rectangular_cells(grids.select("payload_id", sheet, "grid"))
 
 
 def grid_extent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every spreadsheet range, to spot empty, broken and overly wide ones."""
+    """Measure every spreadsheet range, to spot empty, broken and overly wide ones."""
     grid = F.col("grid")
     status = F.when(grid.isNull(), "invalid").when(F.size(grid) == 0, "empty").otherwise("ok")
     return open_payloads(Inputs(spark, data_dir)["sheet_payloads"]).select(
-        "payload_id",
-        "range_name",
-        status.alias("status"),
-        *[figure.alias(name) for name, figure in extent_of(grid).items()],
+        "payload_id", "range_name", status.alias("status"), *named(measure_grid(grid))
     )
 
 
 def schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column in each CSV export, and the type that fits it in all exports."""
-    names = F.transform("header", lambda name: F.when(name == "", "unnamed").otherwise(F.lower(name)))
-    exports = split_exports(Inputs(spark, data_dir).payloads("quake_files"))
-    # An all-blank record is added to every export, so that one without records keeps its columns.
-    blank = F.repeat(F.lit(","), F.size("header") - 1)
-    fields = (
-        exports.select("file_id", names.alias("names"), F.array_append("lines", blank).alias("lines"))
-        .select("file_id", "names", F.explode("lines").alias("line"))
-        .withColumn("fields", evaluated_once(split_fields(F.col("line"))))
-        .where(F.size("fields") == F.size("names"))
-        .select("file_id", "names", F.posexplode("fields").alias("position", "text"))
-        .select("file_id", "position", F.get("names", "position").alias("column_name"), "text")
-    )
-    return infer_column_types(fields, ["file_id", "position"])
+    """Infer the type of each column in each CSV export, and the type that fits all exports."""
+    files = Inputs(spark, data_dir).files("quake_files")
+    return infer_column_types(untyped_records(files, blank_record=True), "file_id")
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each statistics workbook has its columns, against where the schema declares them.
+    """Compare where each statistics workbook has its columns with where the schema declares them.
 
     Anything but 'ok' marks a file that binding by position would load wrongly.
     """
-    workbooks = datasets.statistics_workbooks(Inputs(spark, data_dir).payloads("workbooks"))
+    workbooks = datasets.statistics_workbooks(Inputs(spark, data_dir).files("workbooks"))
     headers = sheet_rows(workbooks).where(F.col("problem").isNull()).select("file_id", "headers")
     declared = F.lit(list(datasets.STATISTICS_COLUMNS))
     declared_at, found_at = (

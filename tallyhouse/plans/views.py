@@ -1,14 +1,16 @@
 """The reporting views, as Spark SQL over the stored tables so that any SQL client can use them."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.sql import literal_list, quoted
 from tallyhouse.operators.countries import LOOKUP_QUERY
 from tallyhouse.plans import datasets
 from tallyhouse.sinks.loading import Target
-from tallyhouse.sinks.warehouse import EXTERNAL, Warehouse, sql_text
+from tallyhouse.sinks.warehouse import EXTERNAL, Warehouse
 
 # The region that the marts report on. Names are compared as the sources spell them.
 GULF_STATES = ("Bahrain", "Kuwait", "Oman", "Qatar", "Saudi Arabia", "United Arab Emirates")
@@ -53,11 +55,24 @@ class View:
         return f"{EXTERNAL}.{self.name}"
 
     def publish(self, warehouse: Warehouse) -> DataFrame:
+        """Create or replace the view over the warehouse's tables, for all sessions."""
         return warehouse.create_view(self.full_name, self.query, self.relations)
 
+    def over(self, *rows: DataFrame) -> DataFrame:
+        """The view's rows, given one frame for each of its sources."""
+        tables = {}
+        for source, frame in zip(self.sources, rows, strict=True):
+            tables |= source.split(frame)
+        return rows[0].sparkSession.sql(self.query, **tables)
+
+    def publish_in_session(self, *rows: DataFrame) -> DataFrame:
+        """Create or replace the view over the given frames, for their session only."""
+        self.over(*rows).createOrReplaceTempView(self.name)
+        return rows[0].sparkSession.table(self.name)
+
 
 def _listed(states: Sequence[str]) -> str:
-    return "(" + ", ".join(map(sql_text, states)).replace("{", "{{").replace("}", "}}") + ")"
+    return literal_list(states).replace("{", "{{").replace("}", "}}")
 
 
 def _chosen_readings(states: Sequence[str]) -> str:
@@ -65,9 +80,10 @@ def _chosen_readings(states: Sequence[str]) -> str:
     branches = []
     for table in datasets.CUBES.tables:
         own = datasets.CUBES.renames.get(table, {})
+        country, indicator = (own.get(name, name) for name in ("country", "indicator"))
         branches.append(
-            f"SELECT dataset AS table_name, country_code, {own.get('country', 'country')} AS country,"
-            f" {own.get('indicator', 'indicator')} AS variable, date, value FROM {{{table}}}"
+            f"SELECT dataset AS table_name, country_code, {country} AS country,"
+            f" {indicator} AS variable, date, value FROM {{{table}}}"
         )
     return f"""
         ({" UNION ALL ".join(branches)}) reading
@@ -116,9 +132,25 @@ def latest_view(states: Sequence[str] = GULF_STATES) -> View:
     return View("indicator_latest", (datasets.CUBES, datasets.MART_INDICATORS), query)
 
 
+def scorecard_view(states: Sequence[str] = GULF_STATES) -> View:
+    history = history_view(states)
+    cells = ", ".join(
+        f"max(value) FILTER (WHERE country IN {_listed([state])})"
+        f" AS {quoted(re.sub(r'\W+', '_', state.lower()))}"
+        for state in states
+    )
+    query = f"""
+        SELECT table_name, variable, date, {cells},
+               int(count(*)) AS states, avg(value) AS region_mean
+        FROM ({history.query})
+        GROUP BY table_name, variable, date
+    """
+    return View("indicator_scorecard", history.sources, query)
+
+
 def incident_view(states: Sequence[str] = GULF_STATES) -> View:
-    columns = (f"{STORED_INCIDENT_NAMES.get(name, name)} AS {name}" for name in INCIDENT_MART_COLUMNS)
-    query = f"SELECT {', '.join(columns)} FROM {{incidents}} WHERE country_txt IN {_listed(states)}"
+    columns = ", ".join(f"{STORED_INCIDENT_NAMES.get(c, c)} AS {c}" for c in INCIDENT_MART_COLUMNS)
+    query = f"SELECT {columns} FROM {{incidents}} WHERE country_txt IN {_listed(states)}"
     return View("incident_mart", (datasets.INCIDENTS,), query)
 
 
