@@ -43,7 +43,9 @@ def maintain_monthly_totals(
         "killed",
         "wounded",
     )
-    changes = signed_changes(rows, "eventid", "version").selectExpr(
+    # A version without a month counts nowhere, but must still displace the one before it.
+    changes = signed_changes(rows, "eventid", "version").where("month IS NOT NULL")
+    changes = changes.selectExpr(
         "country_code", "date(month) AS month", "killed", "wounded", "change AS incidents"
     )
     month_number = F.year("month") * 12 + F.month("month")
