@@ -19,6 +19,7 @@ from tallyhouse.plans.refresh import warehouse_refresh
 from tallyhouse.plans.views import GULF_STATES
 from tallyhouse.session import build_session
 from tallyhouse.sinks.database import Database
+from tallyhouse.sinks.merge import compact
 from tallyhouse.sinks.scripts import run_warehouse_script
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.service import Service
@@ -81,6 +82,10 @@ def _script(spark: SparkSession, args: argparse.Namespace) -> None:
     run_warehouse_script(Warehouse(spark, args.warehouse), args.file)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact(Warehouse(spark, args.warehouse), args.table)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     schema, make_writer = STREAMS[args.table]
     rows = runner.arrivals(spark, args.landing, schema)
@@ -128,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--output", help="a new folder for the result; by default it is shown")
 
     command(_script, "run a SQL file against the warehouse", data=False).add_argument("file")
+    command(_compact, "combine the small files of a merged table", data=False).add_argument("table")
 
     sub = command(_stream, "bring a table up to date with the files that have landed")
     sub.add_argument("table", choices=STREAMS)

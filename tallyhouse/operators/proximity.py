@@ -7,7 +7,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 from itertools import count
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +48,8 @@ def nearby_pairs(
     reach = chord_km(radius_km) * 1.001
     side = TILE_WIDTH * reach
     point = F.struct(*points.columns)
-    tile = F.struct(*same, *[f"tile_{axis}" for axis in AXES]).alias("tile")
+    # One number sorts far faster than its parts. Tiles that share it are told apart after the join.
+    tile = F.xxhash64(*same, *[f"tile_{axis}" for axis in AXES]).alias("tile")
     at_home = points.withColumns({f"tile_{axis}": F.floor(F.col(axis) / side) for axis in AXES})
     visiting = points
     for axis in AXES:
@@ -56,7 +59,7 @@ def nearby_pairs(
     hosts, visitors = at_home.select(tile, point.alias("a")), visiting.select(tile, point.alias("b"))
     return (
         salted_join(hosts, visitors, "tile", a[id_column], points_per_share)
-        .where(a[id_column] < b[id_column])
+        .where(reduce(and_, [a[name] == b[name] for name in same], a[id_column] < b[id_column]))
         .select(a, b, great_circle_km(a, b).alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )

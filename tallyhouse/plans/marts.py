@@ -7,16 +7,19 @@ the session over the stored inputs, which loads and codes just the rows that it
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans import datasets, views
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
+from tallyhouse.storage import materialize
 
 
 def _incidents(inputs: Inputs) -> DataFrame:
-    incidents = accepted(datasets.checked_incidents(inputs["incidents"]))
-    return inputs.codes.attach(incidents, "country_txt")
+    # Spark cannot push the view's own filter through the cleaning of the names.
+    regional = inputs["incidents"].where(F.col("country_txt").isin(*views.GULF_STATES))
+    return inputs.codes.attach(accepted(datasets.checked_incidents(regional)), "country_txt")
 
 
 def _cubes(inputs: Inputs) -> DataFrame:
@@ -113,4 +116,9 @@ def metric_latest_year(
 
     The year is picked before missing values are considered, so a metric may show only zeros.
     """
-    return _publish(views.metric_latest_year_view(), Inputs(spark, data_dir), warehouse)
+    view, inputs = views.metric_latest_year_view(), Inputs(spark, data_dir)
+    if warehouse:
+        return view.publish(warehouse)
+    # This view reads the feed twice, so the region's part of it is parsed once and stored.
+    regional = materialize(_feed(inputs).where(F.col("country").isin(*views.GULF_STATES)), "feed")
+    return view.publish_in_session(regional, inputs["mart_indicators"])

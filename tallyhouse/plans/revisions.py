@@ -12,7 +12,7 @@ from tallyhouse.operators.latest import greatest_per_key
 from tallyhouse.operators.timelines import value_versions, value_versions_in_stretches
 from tallyhouse.plans import current
 from tallyhouse.plans.datasets import STATISTICS_KEY
-from tallyhouse.sinks.merge import SlicedTable
+from tallyhouse.sinks.merge import upsert
 from tallyhouse.sinks.warehouse import EXTERNAL, Warehouse
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import cached, materialize
@@ -26,8 +26,6 @@ INCIDENT_SUMMARY = """
     summary related_id
 """.split()
 
-# Ids are handed out in sequence, so this many neighbours share a slice of the stored table.
-IDS_PER_NEIGHBOURHOOD = 4_096
 # The history of a series that was exported more often than this is worked out hour by hour.
 EXPORTS_PER_TASK = 100_000
 _HOUR_MICROS = 3_600_000_000
@@ -35,21 +33,15 @@ _HOUR_MICROS = 3_600_000_000
 
 def merge_incidents(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Merge raw incident rows into the table that holds each incident's last received row."""
-    neighbourhood = F.expr(f"eventid div {IDS_PER_NEIGHBOURHOOD}")
-    table = SlicedTable(warehouse, CURRENT_INCIDENTS, neighbourhood)
-    table.upsert(delivery, ["eventid"], [F.desc("received_at")])
+    upsert(warehouse, CURRENT_INCIDENTS, delivery, ["eventid"], ["received_at"])
 
 
 def merge_feed(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Merge feed responses into the table that holds the newest value of each observation.
-
-    A fetch covers one metric, so the table is sliced by metric.
-    """
-    keys, precedence = current.OBSERVATION, current.OBSERVATION_PRECEDENCE
-    newest = greatest_per_key(current.keyed_observations(responses), keys, precedence)
-    with cached(newest.select(*keys, "value", "fetched_at", "response_id")) as batch:
-        table = SlicedTable(warehouse, CURRENT_FEED, F.xxhash64("metric"))
-        table.upsert(batch, keys, [F.desc_nulls_last(name) for name in precedence])
+    """Merge feed responses into the table that holds the newest value of each observation."""
+    keys = current.OBSERVATION
+    parsed = current.keyed_observations(responses).select(*keys, "value", "fetched_at", "response_id")
+    with cached(parsed):
+        upsert(warehouse, CURRENT_FEED, parsed, keys, current.OBSERVATION_PRECEDENCE)
 
 
 def incident_upsert(

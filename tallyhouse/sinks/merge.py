@@ -1,87 +1,101 @@
-"""Warehouse tables that take changes batch by batch and rewrite only the slices touched."""
+"""Changing warehouse tables batch by batch. Every way is safe to repeat after a failure."""
 
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.latest import first_per_key
+from tallyhouse.sinks.versions import Version
 from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.storage import materialize
 
-SLICES_SETTING = "spark.tallyhouse.slices"
-_SLICE = "slice"
+# A merged table is made of parts: folders that each hold what one task of one write produced.
+_PART = "part"
+_TASKS_PER_WRITE = 2**32
 _BATCH = "batch"
 
+SMALL_PART_ROWS = 100_000
 
-def configured_slices(spark: SparkSession) -> int:
-    """How many parts new incremental tables and stream states get: one per core unless set."""
-    return int(spark.conf.get(SLICES_SETTING, str(spark.sparkContext.defaultParallelism)))
 
+def _write_parts(
+    warehouse: Warehouse, name: str, rows: DataFrame, after: Version | None, gone: Sequence[int]
+) -> None:
+    write_no = after.notes["write_no"] + 1 if after else 0
+    part = F.spark_partition_id().cast("bigint") + write_no * _TASKS_PER_WRITE
+    parts = rows.withColumn(_PART, part)
+    warehouse.replace_partitions(name, parts, [_PART], [_PART], gone, write_no=write_no)
 
-def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Add rows to a table with one partition per batch; a replayed batch replaces itself."""
+
+def _part_numbers(rows: DataFrame) -> list[int]:
+    """The parts that rows lie in: a subset of the folders that the table's version lists."""
+    return [number for (number,) in rows.select(_PART).distinct().collect()]
+
+
+def upsert(
+    warehouse: Warehouse, name: str, batch: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+) -> None:
+    """Merge a batch into a table that holds each key's row of the greatest `precedence`.
+
+    Keys must not be null; in the precedence columns null is lowest. A late, older row never wins,
+    replaying a batch changes nothing, and the order of batches does not matter.
+
+    Winners are decided on the key and precedence columns alone. Only the parts that lose a row
+    are then rewritten, and their other rows are copied across without a shuffle.
+    """
+    newest = first_per_key(batch, keys, [F.desc_nulls_last(column) for column in precedence])
+    current = warehouse.current(name)
+    if current is None:
+        _write_parts(warehouse, name, newest, None, [])
+        return
+
+    claim = F.struct(*precedence)
+    stored = warehouse.scan(current.showing(_PART)).select(*keys, claim.alias("_held"), _PART)
+    contests = stored.join(newest.select(*keys, claim.alias("_offered")), list(keys))
+    stored_loses = (F.col("_offered") > F.col("_held")).alias("_stored")
+    losers = materialize(contests.select(*keys, stored_loses, _PART), "losers")
+    touched = _part_numbers(losers.where("_stored"))
+
+    old = warehouse.scan(current.only(touched)).withColumn("_stored", F.lit(True))
+    both = old.unionByName(newest.withColumn("_stored", F.lit(False)))
+    kept = both.join(broadcast_if_small(losers), [*keys, "_stored"], "left_anti")
+    _write_parts(warehouse, name, kept.select(*batch.columns), current, touched)
+
+
+def compact(warehouse: Warehouse, name: str, min_rows: int = SMALL_PART_ROWS) -> None:
+    """Combine the small parts that many small upserts leave behind."""
+    current = warehouse.current(name)
+    sizes = warehouse.scan(current.showing(_PART)).groupBy(_PART).count()
+    small = _part_numbers(sizes.where(F.col("count") < min_rows))
+    if len(small) > 1:
+        rows = warehouse.scan(current.only(small)).hint("rebalance")
+        _write_parts(warehouse, name, rows, current, small)
+
+
+def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add rows to a table as one partition, which a replayed batch replaces; return them."""
     numbered = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
     warehouse.replace_partitions(name, numbered, [_BATCH], hidden=[_BATCH], emptied=[batch_id])
+    return warehouse.read(name, [batch_id])
 
 
-class SlicedTable:
-    """A table cut into a fixed number of slices, which is chosen when it is first written.
+def fold_batch(
+    warehouse: Warehouse,
+    name: str,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    batch_id: int,
+) -> None:
+    """Replace a summary table by the `combine` of its rows and a batch's changes.
 
-    `neighbourhood` is a whole number computed from a row's key. Rows that tend to arrive together
-    should share it, so that a batch touches few slices.
+    This is for tables whose size does not grow with the input. The batch id is published together
+    with the rows, so a batch that is delivered again is not counted twice.
     """
-
-    def __init__(
-        self, warehouse: Warehouse, name: str, neighbourhood: Column, slices: int | None = None
-    ):
-        self._warehouse = warehouse
-        self._name = name
-        if current := warehouse.current(name):
-            slices = current.notes["slices"]
-        self.slices = slices or configured_slices(warehouse.spark)
-        self._slice = F.pmod(F.coalesce(neighbourhood, F.lit(0)), self.slices).cast("int")
-
-    def read(self, slices: Sequence[int] | None = None) -> DataFrame:
-        return self._warehouse.read(self._name, slices)
-
-    def exists(self) -> bool:
-        return self._warehouse.current(self._name) is not None
-
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        """The slices that rows fall in: never more numbers than the table has slices."""
-        return [number for (number,) in rows.select(self._slice).distinct().collect()]
-
-    def replace(self, rows: DataFrame, slices: Sequence[int] = (), **notes: Any) -> None:
-        """Replace the slices that `rows` fall in, and empty the others among `slices`."""
-        # Rebalancing gives a small slice one file and splits a large one between tasks.
-        balanced = rows.withColumn(_SLICE, self._slice).hint("rebalance", F.col(_SLICE))
-        self._warehouse.replace_partitions(
-            self._name, balanced, [_SLICE], [_SLICE], slices, slices=self.slices, **notes
-        )
-
-    def upsert(self, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
-        """Merge a batch into a table that holds the first row of each key in `order`.
-
-        The stored row competes with the batch's rows on equal terms. So a late, older row never
-        wins, replaying a batch changes nothing, and the order of batches does not matter.
-        """
-        if not self.exists():
-            self.replace(first_per_key(batch, keys, order))
-        elif touched := self.touched_by(batch):
-            self.replace(first_per_key(self.read(touched).unionByName(batch), keys, order))
-
-    def accumulate(self, changes: DataFrame, count: str, batch_id: int) -> list[int]:
-        """Add signed counts, keyed by all other columns, and return the slices they fall in.
-
-        A key whose count returns to zero is removed. The batch id is published together with the
-        rows, so a batch that is delivered again after a failure is not added twice.
-        """
-        touched = self.touched_by(changes)
-        if current := self._warehouse.current(self._name):
-            if current.notes["batch_id"] >= batch_id:
-                return touched
-            changes = self.read(touched).unionByName(changes)
-        totals = changes.groupBy(*changes.drop(count).columns).agg(F.sum(count).alias(count))
-        self.replace(totals.where(F.col(count) != 0), touched, batch_id=batch_id)
-        return touched
+    current = warehouse.current(name)
+    if current and current.notes["batch_id"] >= batch_id:
+        # A stream only saves its state for a batch that was read to the end.
+        changes.write.format("noop").mode("append").save()
+        return
+    both = warehouse.scan(current).unionByName(changes) if current else changes
+    warehouse.replace(name, combine(both), batch_id=batch_id)

@@ -36,6 +36,10 @@ class Version:
         wanted = set(map(str, partitions))
         return replace(self, folders=[f for f in self.folders if partition_values(f)[0] in wanted])
 
+    def showing(self, hidden: str) -> Self:
+        """The table with one of its hidden partition columns in view."""
+        return replace(self, columns={**self.columns, hidden: quoted(hidden)})
+
     def as_table(self, partition: str, columns: Mapping[str, str], **notes: Any) -> Self:
         """One partition of a staged write, as a table of its own."""
         stored = [f for f in self.schema["fields"] if f["name"] not in self.partition_by]

@@ -92,9 +92,10 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         hidden: Collection[str] = (),
+        **notes: Any,
     ) -> DataFrame:
         """Replace a whole table and return it as stored."""
-        version = self.stage(name, rows, partition_by, hidden)
+        version = replace(self.stage(name, rows, partition_by, hidden), notes=notes)
         self.publish(name, version)
         return self.scan(version)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_of_instant
 
-_FILE = "path string, modificationTime timestamp, content binary"
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BLOCK = (
     "dims array<string>, headers array<array<string>>, date_labels array<string>,"
     " cells array<array<double>>"

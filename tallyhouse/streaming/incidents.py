@@ -9,8 +9,9 @@ from tallyhouse.operators.countries import CountryCodes
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.timelines import spells
 from tallyhouse.plans.current import is_known, with_casualties
-from tallyhouse.sinks.merge import SlicedTable, append_batch
+from tallyhouse.sinks.merge import append_batch, fold_batch
 from tallyhouse.sinks.warehouse import EXTERNAL, STATE, Warehouse
+from tallyhouse.storage import cached
 from tallyhouse.streaming.corrections import signed_changes
 from tallyhouse.streaming.runner import each_batch
 
@@ -26,6 +27,11 @@ _CASUALTY_TALLY = f"{STATE}.incident_monthly"
 _SIGHTINGS = f"{STATE}.incident_waves"
 
 
+def _tally(rows: DataFrame) -> DataFrame:
+    alike = rows.groupBy("country_code", "month", "killed", "wounded")
+    return alike.agg(F.sum("incidents").alias("incidents")).where("incidents != 0")
+
+
 def maintain_monthly_totals(
     incidents: DataFrame, warehouse: Warehouse, codes: CountryCodes
 ) -> DataStreamWriter:
@@ -48,15 +54,12 @@ def maintain_monthly_totals(
     changes = changes.selectExpr(
         "country_code", "date(month) AS month", "killed", "wounded", "change AS incidents"
     )
-    month_number = F.year("month") * 12 + F.month("month")
-    tally = SlicedTable(warehouse, _CASUALTY_TALLY, month_number)
-    totals = SlicedTable(warehouse, MONTHLY_TOTALS, month_number, tally.slices)
     sums = [F.sum(F.col(name) * F.col("incidents")).alias(name) for name in ("killed", "wounded")]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = tally.accumulate(batch, "incidents", batch_id)
-        months = tally.read(touched).groupBy("country_code", "month")
-        totals.replace(months.agg(F.sum("incidents").alias("incidents"), *sums), touched)
+        fold_batch(warehouse, _CASUALTY_TALLY, batch, _tally, batch_id)
+        months = warehouse.read(_CASUALTY_TALLY).groupBy("country_code", "month")
+        warehouse.replace(MONTHLY_TOTALS, months.agg(F.sum("incidents").alias("incidents"), *sums))
 
     return each_batch(changes, warehouse, MONTHLY_TOTALS, store)
 
@@ -75,8 +78,7 @@ def _reopened(waves: DataFrame, fresh: DataFrame, quiet_days: int) -> DataFrame:
     earliest = fresh.groupBy("gname").agg(F.min("date").alias("earliest"))
     in_reach = F.datediff("earliest", "last_date") <= quiet_days
     since = F.min(F.least("earliest", F.when(in_reach, F.col("first_date")))).alias("since")
-    reopened = earliest.join(waves, "gname", "left").groupBy("gname").agg(since)
-    return broadcast_if_small(reopened, bound=earliest)
+    return earliest.join(waves, "gname", "left").groupBy("gname").agg(since)
 
 
 def maintain_waves(
@@ -90,19 +92,18 @@ def maintain_waves(
     """
     date = calendar_date(F.col("iyear"), F.col("imonth"), F.col("iday")).alias("date")
     sightings = incidents.where(is_known("gname")).select("gname", date, "eventid").dropna()
-    waves = SlicedTable(warehouse, WAVES, F.xxhash64("gname"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, _SIGHTINGS, batch.distinct(), batch_id)
+        fresh = append_batch(warehouse, _SIGHTINGS, batch, batch_id)
         history = warehouse.read(_SIGHTINGS)
-        if not waves.exists():
-            waves.replace(waves_of(history, quiet_days))
+        if not warehouse.current(WAVES):
+            warehouse.replace(WAVES, waves_of(history, quiet_days))
             return
-        touched = waves.touched_by(batch)
-        stored = waves.read(touched)
-        reopened = _reopened(stored, batch, quiet_days)
-        closed = stored.join(reopened, "gname", "left").where("(last_date >= since) IS NOT TRUE")
-        recounted = waves_of(history.join(reopened, "gname").where("date >= since"), quiet_days)
-        waves.replace(closed.drop("since").unionByName(recounted), touched)
+        waves = warehouse.read(WAVES)
+        with cached(_reopened(waves, fresh, quiet_days)) as groups:
+            reopened = broadcast_if_small(groups)
+            closed = waves.join(reopened, "gname", "left").where("(last_date >= since) IS NOT TRUE")
+            recounted = waves_of(history.join(reopened, "gname").where("date >= since"), quiet_days)
+            warehouse.replace(WAVES, closed.drop("since").unionByName(recounted))
 
     return each_batch(sightings, warehouse, WAVES, store)

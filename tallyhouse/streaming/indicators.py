@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.countries import CountryCodes
+from tallyhouse.operators.latest import first_per_key
 from tallyhouse.operators.rejects import accepted
-from tallyhouse.plans.datasets import checked_cubes
-from tallyhouse.plans.views import GULF_STATES, latest_view
-from tallyhouse.sinks.merge import SlicedTable
+from tallyhouse.plans.datasets import CUBES, checked_cubes
+from tallyhouse.plans.views import GULF_STATES
+from tallyhouse.sinks.merge import fold_batch
 from tallyhouse.sinks.warehouse import EXTERNAL, Warehouse
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.runner import each_batch
@@ -20,6 +21,11 @@ SCHEMA = SCHEMAS["cube_blocks"]
 LATEST_READINGS = f"{EXTERNAL}.latest_readings"
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    order = [F.desc_nulls_first("date"), F.desc("value")]
+    return first_per_key(rows, ["table_name", "country", "variable"], order)
+
+
 def maintain_latest_readings(
     blocks: DataFrame,
     warehouse: Warehouse,
@@ -29,14 +35,21 @@ def maintain_latest_readings(
 ) -> DataStreamWriter:
     """Keep the rows of the `indicator_latest` view in a table, without rereading old exports.
 
-    The view's own query runs as a streaming aggregate, and emits the series that a batch touches.
+    The readings of each batch compete with the stored ones, so the table is all the state there is.
     """
-    readings = codes.attach(accepted(checked_cubes(blocks)), "country")
-    latest = latest_view(states).over(readings, mart_indicators)
-    table = SlicedTable(warehouse, LATEST_READINGS, F.xxhash64("table_name"))
-    newest_first = [F.desc_nulls_first("date"), F.desc("value")]
-
-    def store(changed_series: DataFrame, _: int) -> None:
-        table.upsert(changed_series, ["table_name", "country", "variable"], newest_first)
 
-    return each_batch(latest, warehouse, LATEST_READINGS, store)
+    def store(readings: DataFrame, batch_id: int) -> None:
+        chosen = readings.join(mart_indicators, ["dataset", "indicator"], "left_semi")
+        offered = chosen.selectExpr(
+            "dataset AS table_name",
+            "country_code",
+            "country",
+            "indicator AS variable",
+            "date",
+            "double(round(value)) AS value",
+        )
+        fold_batch(warehouse, LATEST_READINGS, offered, _newest, batch_id)
+
+    wanted = F.col("dataset").isin(*CUBES.expected) & F.col("country").isin(*states)
+    regional = accepted(checked_cubes(blocks)).where(wanted).where("value IS NOT NULL")
+    return each_batch(codes.attach(regional, "country"), warehouse, LATEST_READINGS, store)

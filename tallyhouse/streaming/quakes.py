@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.columns import stack
 from tallyhouse.operators.rejects import accepted, rejected
 from tallyhouse.plans.current import QUAKE_PRECEDENCE
 from tallyhouse.plans.datasets import checked_packed_quakes
-from tallyhouse.sinks.merge import SlicedTable, append_batch
+from tallyhouse.sinks.merge import append_batch, fold_batch, upsert
 from tallyhouse.sinks.warehouse import EXTERNAL, QUARANTINE, Warehouse
 from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.storage import cached
 from tallyhouse.streaming.runner import each_batch
 
 SCHEMA = SCHEMAS["quake_files"]
@@ -19,50 +19,52 @@ CATALOGUE = f"{EXTERNAL}.quake_catalogue"
 REJECTED_RECORDS = f"{QUARANTINE}.quake_catalogue"
 DAILY_TOTALS = f"{EXTERNAL}.quake_daily"
 
-_SALTS = 64
-
 
 def maintain_catalogue(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the last sent record of each earthquake, and quarantine the records that are invalid."""
-    # Codes are handed out in sequence, so those that differ only at the end share a slice.
-    neighbourhood = F.expr("xxhash64(left(event_code, length(event_code) - 3))")
-    catalogue = SlicedTable(warehouse, CATALOGUE, neighbourhood)
 
     def store(checked: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, REJECTED_RECORDS, rejected(checked).hint("rebalance"), batch_id)
-        records = accepted(checked).where("event_code IS NOT NULL")
-        catalogue.upsert(records, ["event_code"], [F.desc(name) for name in QUAKE_PRECEDENCE])
+        with cached(checked):
+            append_batch(warehouse, REJECTED_RECORDS, rejected(checked), batch_id)
+            records = accepted(checked).where("event_code IS NOT NULL")
+            upsert(warehouse, CATALOGUE, records, ["event_code"], QUAKE_PRECEDENCE)
 
     return each_batch(checked_packed_quakes(files), warehouse, CATALOGUE, store)
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day").agg(
+        F.max("records").alias("records"),
+        F.sum("quakes").alias("quakes"),
+        F.max("max_magnitude").alias("max_magnitude"),
+        F.max("late_records").alias("late_records"),
+    )
+
+
 def maintain_daily_totals(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each UTC day's records, distinct earthquakes, peak magnitude and late records.
 
     A record is late if its file landed more than 24 hours after the earthquake.
+
+    A stream cannot count distinct values. So every record is aggregated twice: under its day,
+    which gives the running figures, and under its earthquake, which adds one to the day's
+    `quakes` in the batch that first sees it.
     """
-    records = (
+    changes = (
         accepted(checked_packed_quakes(files))
         .where("datetime IS NOT NULL AND event_code IS NOT NULL")
-        .withColumn("day", F.col("datetime").cast("date"))
-    )
-    # A stream cannot count distinct values, so each earthquake's first record is passed in a second
-    # time to be counted. Repeats are dropped in salted shares first, in case one floods a batch.
-    salt = F.pmod(F.xxhash64("file_id", "record_no"), _SALTS).alias("salt")
-    firsts = records.select("day", "event_code", salt).distinct().drop("salt").distinct()
-    totals = (
-        stack([records, firsts.selectExpr("day", "true AS first")])
-        .groupBy("day")
+        .withColumn("quake", F.explode(F.array("event_code", F.lit(None))))
+        .groupBy(F.col("datetime").cast("date").alias("day"), "quake")
         .agg(
-            F.count("datetime").alias("records"),
-            F.count("first").alias("quakes"),
+            F.count("*").alias("records"),
+            F.expr("bigint(quake IS NOT NULL AND min(now()) = max(now())) AS quakes"),
             F.max("magnitude").alias("max_magnitude"),
             F.expr("count_if(landed_at > datetime + INTERVAL 24 HOURS) AS late_records"),
         )
+        .drop("quake")
     )
-    table = SlicedTable(warehouse, DAILY_TOTALS, F.unix_date("day"))
 
-    def store(changed_days: DataFrame, _: int) -> None:
-        table.upsert(changed_days, ["day"], [F.desc("records")])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        fold_batch(warehouse, DAILY_TOTALS, batch, _by_day, batch_id)
 
-    return each_batch(totals, warehouse, DAILY_TOTALS, store)
+    return each_batch(changes, warehouse, DAILY_TOTALS, store)

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sinks.merge import configured_slices
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.storage import cached
 
 BYTES_PER_BATCH = 64 * 1024**3
+# How many partitions the state of a new stream gets, for good: one per core unless this is set.
+STATE_PARTITIONS_SETTING = "spark.tallyhouse.statePartitions"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,12 +31,7 @@ def each_batch(
     Progress is saved beside `table`. After a failure `store` gets the same batch and id again, so
     it must be safe to repeat.
     """
-
-    def store_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            store(batch, batch_id)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_cached)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
     return writer.option("checkpointLocation", f"{warehouse.path(table)}/progress")
 
 
@@ -45,8 +40,9 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
     A query copies the session's settings as it starts, so they are only changed for that moment.
     """
+    cores = str(spark.sparkContext.defaultParallelism)
     settings = {
-        "spark.sql.shuffle.partitions": str(configured_slices(spark)),
+        "spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, cores),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

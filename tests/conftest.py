@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.session import build_session
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.storage import unique_name
+from tests.edge_rows import with_edge_rows
 from tests.helpers import connect
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
@@ -51,8 +52,8 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session", params=TABLE_SETS.split(","))
-def data_dir(request) -> str:
-    return str(DATA_ROOT / request.param)
+def data_dir(request, tmp_path_factory) -> str:
+    return with_edge_rows(DATA_ROOT / request.param, tmp_path_factory.mktemp("tables"))
 
 
 @pytest.fixture(scope="session")

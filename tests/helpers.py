@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,3 +106,9 @@ def groups_by_search(links: Iterable[Sequence]) -> list[list]:
             one += other
             group.update(dict.fromkeys(other, one))
     return groups_of((member, id(members)) for member, members in group.items())
+
+
+def failing_rows(rows: DataFrame) -> DataFrame:
+    """The rows, but their last column cannot be computed."""
+    name, data_type = rows.dtypes[-1]
+    return rows.withColumn(name, F.raise_error("failing on purpose").cast(data_type))
