@@ -114,7 +114,7 @@ def load_and_read(
     warehouse: Warehouse, target: Target, checked: DataFrame, key: str | None = None
 ) -> DataFrame:
     """Like `load_tables`, but return all published rows under the dataset's common names."""
-    frames = [checked.drop(REJECTION, MATCHED).limit(0)] if target.optional else []
+    frames = [checked.drop(REJECTION, MATCHED).limit(0)]
     for table, version in load_tables(warehouse, target, checked, key).items():
         common = {own: name for name, own in target.renames.get(table, {}).items()}
         frames.append(warehouse.scan(version).withColumnsRenamed(common))
