@@ -1,11 +1,11 @@
 """Finding series that report the same figures, without comparing every series with every other.
 
-The input has one `value` per `series`, `place` and `period`.
+The input has one `value` per `series`, `place` and `period`, and each series' `provider`.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join
@@ -23,7 +23,7 @@ _FINGERPRINTS_PER_SHARE = 1_000
 
 
 def _fingerprints(values: DataFrame) -> DataFrame:
-    """(series, fingerprint): the rough values of a series in two places in one period.
+    """One `fingerprint` for the rough values of a series in two places in one period.
 
     One value is shared by chance too often. Places are paired off in an order that is drawn anew
     for each period but is the same for all series, so series that overlap share many pairs.
@@ -37,25 +37,25 @@ def _fingerprints(values: DataFrame) -> DataFrame:
         .withColumn("neighbours", neighbours)
         .withColumn("neighbour", F.explode("neighbours"))
         .where("neighbour IS NOT NULL")
-        .select("series", F.xxhash64("period", mark, "neighbour").alias("fingerprint"))
+        .select("series", "provider", F.xxhash64("period", mark, "neighbour").alias("fingerprint"))
     )
 
 
-def agreeing_series(values: DataFrame, comparable: Column) -> DataFrame:
-    """(a, b, points, places, agreement) for `comparable` series a and b whose values agree.
+def agreeing_series(values: DataFrame) -> DataFrame:
+    """(a, b, points, places, agreement) for series of different providers whose values agree.
 
     Series that share a fingerprint are compared on all the places and periods that they have in
     common; `agreement` is the share of those `points` at which they agree. The more points two
     equal series share, the less likely they are to be missed. `values` is read several times.
     """
     prints = materialize(_fingerprints(values), "fingerprints")
-    left, right = prints.toDF("a", "fingerprint"), prints.toDF("b", "fingerprint")
-    met = salted_join(left, right, "fingerprint", F.col("a"), _FINGERPRINTS_PER_SHARE)
+    left, right = (prints.toDF(side, f"provider_{side}", "fingerprint") for side in "ab")
+    met = salted_join(left, right, ["fingerprint"], _FINGERPRINTS_PER_SHARE)
     values = values.select("series", "place", "period", "value")
     one, other = F.col("value_a"), F.col("value_b")
     agrees = F.abs(one - other) <= TOLERANCE * F.greatest(F.abs(one), F.abs(other))
     return (
-        met.where(comparable)
+        met.where("provider_a < provider_b")
         .select("a", "b")
         .distinct()
         .join(values.toDF("a", "place", "period", "value_a"), "a")

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.storage import materialize
 
 # A task joins up this many Arrow batches of links at a time, whatever the size of its partition.
@@ -61,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and each node joins its neighbouring piece with the least random lot. The merged nodes form a
     smaller graph for the next pass, so the passes grow with the logarithm of the longest chain
     and get cheaper as they go. A node with a huge number of links is split between tasks.
-    `links` may be read twice.
+    `links` may be read several times.
     """
     passes = []
     for seed in count():
@@ -70,7 +71,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if leaders.where("disputed").isEmpty():
             break
         for end in ("a", "b"):
-            links = links.join(passes[-1].toDF(end, f"leader_{end}"), end)
+            links = lookup_join(links, passes[-1].toDF(end, f"leader_{end}"), [end])
         merged = links.where("leader_a != leader_b").selectExpr(
             "least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b"
         )
@@ -78,8 +79,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = passes.pop().toDF("node", "component")
     for earlier in reversed(passes):
-        followed = earlier.join(components.toDF("leader", "component"), "leader", "left")
-        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
+        followed = lookup_join(earlier, components.toDF("leader", "component"), ["leader"], "left")
+        labelled = followed.selectExpr("node", "coalesce(component, leader) AS component")
+        components = materialize(labelled, "components")
     return components
 
 

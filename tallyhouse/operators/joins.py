@@ -4,52 +4,77 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
+
+from tallyhouse.functions.sql import quoted
+from tallyhouse.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+ROWS_PER_SHARE_SETTING = "spark.tallyhouse.rowsPerShare"
+ROWS_PER_SHARE = 100_000
 SALTS = 1024
 
+_FIXED_WIDTH = NumericType | BooleanType | DateType | TimestampNTZType
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows as they would lie in memory, and compare that with the limit."""
+    varying = [quoted(f.name) for f in rows.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
+    widths = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
+    row_bytes = " + ".join([f"{8 * len(rows.columns) + 8}L", *widths])
+    (size,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES))
+    return size <= int(limit)
+
 
 def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataFrame:
-    """Measure a lookup and mark it for broadcast only if its rows, as JSON, fit the limit.
+    """Mark rows for broadcast only if they fit; larger ones are left to be joined by shuffle.
 
     `bound` is measured instead if given: a frame that is at least as large and cheaper to compute.
-    A larger lookup comes back unmarked and is joined by shuffle, where adaptive execution splits
-    the skewed partitions.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
-    measured = rows if bound is None else bound
-    (size,) = measured.selectExpr("sum(octet_length(to_json(struct(*))))").first()
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows if bound is None else bound) else rows
 
 
-def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """The values of `key` that more than `limit` rows have, with their `row_count`."""
-    counted = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that more than `limit` rows have, with their `row_count`."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
     return counted.where(F.col("row_count") > limit)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: Column, rows_per_share: int
+    left: DataFrame, right: DataFrame, keys: list[str], rows_per_share: int, how: str = "inner"
 ) -> DataFrame:
-    """An inner join in which no task gets much more than `rows_per_share` left rows of one key.
+    """An inner or left join in which a task gets about `rows_per_share` left rows of a key at most.
 
-    Adaptive execution judges skew by the size of the input, which says little about a key that is
-    frequent on both sides. Such a key's left rows are cut into shares by the hash of `spread_by`,
-    and its right rows are sent to every share.
+    The left rows of a more frequent key are cut into shares by the hash of their other columns,
+    and its right rows are sent to every share. Adaptive execution is no substitute: it judges by
+    bytes, which say little about a key that is frequent on both sides, and it leaves a join alone
+    if the next step relies on its partitioning. `left` is read twice.
     """
-    crowded = crowded_keys(left, key, rows_per_share)
+    crowded = materialize(crowded_keys(left, keys, rows_per_share), "crowded_keys")
     if crowded.isEmpty():
-        return left.join(right, key)
+        return left.join(right, keys, how)
     crowded = broadcast_if_small(crowded.withColumnRenamed("row_count", "_crowd"))
     shares = F.ceil(F.coalesce("_crowd", F.lit(1)) / rows_per_share)
 
     def with_share(rows: DataFrame, share: Column) -> DataFrame:
-        return rows.join(crowded, key, "left").withColumn("_share", share).drop("_crowd")
+        return rows.join(crowded, keys, "left").withColumn("_share", share).drop("_crowd")
 
-    cut = with_share(left, F.pmod(F.xxhash64(spread_by), shares))
+    cut = with_share(left, F.pmod(F.xxhash64(*left.columns), shares))
     copied = with_share(right, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return cut.hint("merge").join(copied, [key, "_share"]).drop("_share")
+    return cut.hint("merge").join(copied, [*keys, "_share"], how).drop("_share")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key: by broadcast if that fits, else salted.
+
+    Both sides may be read twice, so they should be stored rather than costly to compute.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    rows_per_share = rows.sparkSession.conf.get(ROWS_PER_SHARE_SETTING, str(ROWS_PER_SHARE))
+    return salted_join(rows, lookup, keys, int(rows_per_share), how)
 
 
 def with_group_totals(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.geo import AXES, chord_km, great_circle_km
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.storage import materialize
 
 # Joins meet in tiles this many times the search distance across. Wider tiles mean fewer copies
@@ -58,13 +58,19 @@ def nearby_pairs(
     a, b = F.col("a"), F.col("b")
     hosts, visitors = at_home.select(tile, point.alias("a")), visiting.select(tile, point.alias("b"))
     return (
-        salted_join(hosts, visitors, "tile", a[id_column], points_per_share)
+        salted_join(hosts, visitors, ["tile"], points_per_share)
         .where(reduce(and_, [a[name] == b[name] for name in same], a[id_column] < b[id_column]))
         .select(a, b, great_circle_km(a, b).alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )
 
 
+def _points_of(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The points that lie in either cell of some judged pair."""
+    cells = pairs.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
+    return lookup_join(points, cells, ["cell"], "left_semi")
+
+
 @dataclass(frozen=True)
 class _Grid:
     """Cells in space and time. At depth 0 they are so small that all points of one are linked."""
@@ -117,13 +123,11 @@ class _Grid:
 
     def confirm(self, judged: DataFrame, points: DataFrame) -> DataFrame:
         """The `link` of each judged pair that is linked as a whole or by two of its points."""
-        placed = points.select("cell", F.struct(*_SPACE_AND_TIME))
+        open_pairs = judged.where("verdict = 'compare'")
+        placed = _points_of(open_pairs, points).select("cell", F.struct(*_SPACE_AND_TIME))
         close = (F.col("cell_b") == F.col("cell")) & self.within("abs(p.{0} - q.{0})")
-        compared = (
-            judged.where("verdict = 'compare'")
-            .join(placed.toDF("cell_a", "p"), "cell_a")
-            .join(placed.toDF("cell", "q"), close, "left_semi")
-        )
+        one_side = open_pairs.join(placed.toDF("cell_a", "p"), "cell_a")
+        compared = one_side.join(placed.toDF("cell", "q"), close, "left_semi")
         return judged.where("verdict = 'linked'").select("link").union(compared.select("link"))
 
 
@@ -138,9 +142,8 @@ def _cell_links(points: DataFrame, grid: _Grid, comparisons: int) -> DataFrame:
         undecided = judged.where("verdict = 'split'").join(found[-1], "link", "left_anti")
         if undecided.isEmpty():
             break
-        parents = undecided.select(F.explode(F.array("cell_a", "cell_b")).alias("cell"))
         finer = {"parent": F.col("cell"), "cell": grid.cell(depth)}
-        points = materialize(points.join(parents, "cell", "left_semi").withColumns(finer), "points")
+        points = materialize(_points_of(undecided, points).withColumns(finer), "points")
         parts = grid.boxes(points, "parent")
         pairs = undecided.join(parts.toDF("cell_a", "a"), "cell_a")
         pairs = pairs.join(parts.toDF("cell_b", "b"), "cell_b")
@@ -163,5 +166,6 @@ def linked_groups(
     grid = _Grid(chord_km(radius_km), window // timedelta(microseconds=1))
     points = materialize(points.withColumn("cell", grid.cell(0)), "points")
     links = _cell_links(points.select("cell", *_SPACE_AND_TIME), grid, comparisons)
-    grouped = points.join(connected_components(links).toDF("cell", "group"), "cell", "left")
+    groups = connected_components(links).toDF("cell", "group")
+    grouped = lookup_join(points, groups, ["cell"], "left")
     return grouped.withColumn("group", F.coalesce("group", "cell")).drop("cell")

@@ -70,17 +70,26 @@ def value_versions_in_stretches(
     )
 
 
-def spells(rows: DataFrame, key: str, date: str, gap_days: int) -> DataFrame:
-    """Add `first_date`: the start of the row's run of dates at most `gap_days` apart.
+def spells(rows: DataFrame, key: str, member: str, gap_days: int) -> DataFrame:
+    """(key, first_date, last_date, members) for each run of dates at most `gap_days` apart.
 
-    Only a key's distinct dates are sorted, so the calendar bounds what one task gets.
+    `members` is the exact number of distinct members in the run: each counts on those of its dates
+    whose predecessor lies before the run. So a key's rows shrink to counts per date and
+    predecessor before one task sorts them, and the calendar bounds what that task gets.
     """
+    date = F.col("date")
+    by_member = Window.partitionBy(key, member).orderBy(date)
     in_order = Window.partitionBy(key).orderBy(date)
     gap = F.datediff(date, F.lag(date).over(in_order))
-    starts = (
-        rows.select(key, date)
+    counted = F.when(F.col("previous") >= F.col("first_date"), 0).otherwise(F.col("count"))
+    return (
+        rows.select(key, member, date)
         .distinct()
-        .withColumn("first_date", F.when(gap.isNull() | (gap > gap_days), F.col(date)))
+        .withColumn("previous", F.lag(date).over(by_member))
+        .groupBy(key, date, "previous")
+        .count()
+        .withColumn("first_date", F.when(gap.isNull() | (gap > gap_days), date))
         .withColumn("first_date", F.max("first_date").over(in_order))
+        .groupBy(key, "first_date")
+        .agg(F.max(date).alias("last_date"), F.sum(counted).alias("members"))
     )
-    return rows.join(starts, [key, date])

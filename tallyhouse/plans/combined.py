@@ -137,24 +137,23 @@ def indicator_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     national = all_observations(Inputs(spark, data_dir)).where(
         f"country_code IS NOT NULL AND (NOT startswith(source, 'stats_') OR {NATIONAL_FIGURE})"
     )
-    # The median over revisions and periods of a year is not moved by single slips.
-    yearly = national.groupBy(
-        F.struct("source", "indicator", "measure").alias("series"),
-        F.col("country_code").alias("place"),
-        F.year("date").alias("period"),
-    ).agg(F.percentile_approx("value", 0.5, 100).alias("value"))
-    providers = [F.substring_index(f"{side}.source", "_", 1) for side in "ab"]
-    comparable = (providers[0] < providers[1]) & (F.col("a.indicator") != F.col("b.indicator"))
-    overlap = word_overlap(F.col("a.indicator"), F.col("b.indicator"))
-    return agreeing_series(materialize(yearly, "yearly"), comparable).select(
-        *[
-            F.col(f"{side}.{part}").alias(f"{part}_{side}")
-            for side in "ab"
-            for part in ("source", "indicator", "measure")
-        ],
+    labels = ("source", "indicator", "measure")
+    yearly = (
+        national.groupBy(*labels, F.col("country_code").alias("place"), F.year("date").alias("period"))
+        # The median over a year's revisions and periods is not moved by single slips.
+        .agg(F.percentile_approx("value", 0.5, 100).alias("value"))
+        .withColumn("series", F.xxhash64(*labels))
+        .withColumn("provider", F.substring_index("source", "_", 1))
+    )
+    yearly = materialize(yearly, "yearly")
+    pairs, names = agreeing_series(yearly), yearly.select("series", *labels).distinct()
+    for side in "ab":
+        pairs = pairs.join(names.toDF(side, *[f"{label}_{side}" for label in labels]), side)
+    return pairs.where("indicator_a != indicator_b").select(
+        *[f"{label}_{side}" for side in "ab" for label in labels],
         "points",
         F.col("places").alias("countries"),
         "agreement",
-        overlap.alias("label_overlap"),
+        word_overlap(F.col("indicator_a"), F.col("indicator_b")).alias("label_overlap"),
         F.when(F.col("places") >= 5, "strong").otherwise("weak").alias("evidence"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_from_parts
 from tallyhouse.operators.columns import named
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import broadcast_if_small, join_as_of, with_group_totals
+from tallyhouse.operators.joins import join_as_of, lookup_join, with_group_totals
 from tallyhouse.operators.latest import top_per_key
 from tallyhouse.plans.current import current_incidents, is_known
 from tallyhouse.plans.metrics import country_metrics
@@ -74,8 +74,8 @@ def incident_rolling_year(spark: SparkSession, data_dir: str, days: int = 365) -
         "days_since_previous": F.datediff("eventdate", F.lag("eventdate").over(in_order)),
     }
     daily = dated.groupBy(*day).agg(F.count("*").alias("incidents"), F.sum("killed").alias("killed"))
-    per_day = broadcast_if_small(daily.select(*day, *named(figures)))
-    return dated.join(per_day, day).select("eventid", *day, *figures)
+    per_day = materialize(daily.select(*day, *named(figures)), "days")
+    return lookup_join(dated, per_day, day).select("eventid", *day, *figures)
 
 
 def incident_metric_asof(
@@ -98,7 +98,7 @@ def related_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = current_incidents(Inputs(spark, data_dir)).select("eventid", "related_id", "killed")
     incidents = materialize(incidents, "incidents")
     links = incidents.where("related_id != eventid").selectExpr("eventid AS a", "related_id AS b")
-    links = links.join(incidents.selectExpr("eventid AS b"), "b", "left_semi")
+    links = lookup_join(links, incidents.selectExpr("eventid AS b"), ["b"], "left_semi")
     members = incidents.join(connected_components(links).toDF("eventid", "group"), "eventid", "left")
     totals = {
         "cluster_id": (F.min, F.col("eventid")),

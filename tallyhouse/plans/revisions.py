@@ -82,7 +82,8 @@ def reading_versions(inputs: Inputs, exports_per_task: int = EXPORTS_PER_TASK) -
     exports = greatest_per_key(filled, [*current.READING, "exported_at"], ["block_id", "value"])
     exports = exports.withColumn("value", to_reading(F.col("value")))
     series = F.struct(*current.SERIES).alias("series")
-    busy = crowded_keys(series_of(inputs["cube_blocks"]).select(series), "series", exports_per_task)
+    exported_series = series_of(inputs["cube_blocks"]).select(series)
+    busy = crowded_keys(exported_series, ["series"], exports_per_task)
     if busy.isEmpty():
         return value_versions(exports, current.READING, "exported_at")
 

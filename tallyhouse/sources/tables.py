@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.countries import CountryCodes, country_dimension
 from tallyhouse.sources.landing import LOOSE_READERS
-from tallyhouse.storage import exists
+from tallyhouse.storage import exists, file_count
 
 Reader = Callable[[SparkSession], DataFrame]
 
@@ -72,7 +72,7 @@ class Inputs:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         folder = self.loose_folder(name)
         if not folder:
-            return reader.parquet(f"{self._folder}/{name}.parquet")
+            return reader.parquet(self._table_path(name))
         if name not in LOOSE_READERS:
             return reader.csv(folder, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
         return conform(LOOSE_READERS[name](self.spark, folder), StructType.fromDDL(SCHEMAS[name]))
@@ -80,9 +80,9 @@ class Inputs:
     def loose_folder(self, name: str) -> str | None:
         """The folder of an input that comes as loose files; None if it comes as a table."""
         folder = f"{self._folder}/{name}"
-        if name in self._readers or name not in SCHEMAS or exists(self.spark, f"{folder}.parquet"):
+        if name in self._readers or name not in SCHEMAS or not exists(self.spark, folder):
             return None
-        return folder if exists(self.spark, folder) else None
+        return None if exists(self.spark, self._table_path(name)) else folder
 
     def files(self, name: str) -> DataFrame:
         """An input whose rows are whole files, responses or blocks, spread over all cores.
@@ -90,12 +90,15 @@ class Inputs:
         Spark splits a scan by bytes, but a few compressed megabytes of these are seconds of
         decoding. An input that already has a file per core is not shuffled.
         """
-        rows = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        path = self.loose_folder(name) or self._table_path(name)
+        if name in self._readers or file_count(self.spark, path) >= cores:
             return rows
         return rows.repartition(cores, rows.columns[0])
 
     @cached_property
     def codes(self) -> CountryCodes:
         return CountryCodes(country_dimension(self["countries"]), self["country_aliases"])
+
+    def _table_path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import calendar_date, epoch_micros
 from tallyhouse.operators.countries import CountryCodes
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.timelines import spells
 from tallyhouse.plans.current import is_known, with_casualties
 from tallyhouse.sinks.merge import append_batch, fold_batch
 from tallyhouse.sinks.warehouse import EXTERNAL, STATE, Warehouse
-from tallyhouse.storage import cached
+from tallyhouse.storage import materialize
 from tallyhouse.streaming.corrections import signed_changes
 from tallyhouse.streaming.runner import each_batch
 
@@ -66,11 +66,7 @@ def maintain_monthly_totals(
 
 def waves_of(sightings: DataFrame, quiet_days: int) -> DataFrame:
     """From (gname, date, eventid) rows: each group's runs of activity, with their incidents."""
-    return (
-        spells(sightings, "gname", "date", quiet_days)
-        .groupBy("gname", "first_date")
-        .agg(F.max("date").alias("last_date"), F.count_distinct("eventid").alias("incidents"))
-    )
+    return spells(sightings, "gname", "eventid", quiet_days).withColumnRenamed("members", "incidents")
 
 
 def _reopened(waves: DataFrame, fresh: DataFrame, quiet_days: int) -> DataFrame:
@@ -94,16 +90,15 @@ def maintain_waves(
     sightings = incidents.where(is_known("gname")).select("gname", date, "eventid").dropna()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fresh = append_batch(warehouse, _SIGHTINGS, batch, batch_id)
+        fresh = append_batch(warehouse, _SIGHTINGS, batch.distinct(), batch_id)
         history = warehouse.read(_SIGHTINGS)
         if not warehouse.current(WAVES):
             warehouse.replace(WAVES, waves_of(history, quiet_days))
             return
         waves = warehouse.read(WAVES)
-        with cached(_reopened(waves, fresh, quiet_days)) as groups:
-            reopened = broadcast_if_small(groups)
-            closed = waves.join(reopened, "gname", "left").where("(last_date >= since) IS NOT TRUE")
-            recounted = waves_of(history.join(reopened, "gname").where("date >= since"), quiet_days)
-            warehouse.replace(WAVES, closed.drop("since").unionByName(recounted))
+        reopened = materialize(_reopened(waves, fresh, quiet_days), "reopened")
+        closed = waves.join(reopened, "gname", "left").where("(last_date >= since) IS NOT TRUE")
+        recent = lookup_join(history, reopened, ["gname"]).where("date >= since")
+        warehouse.replace(WAVES, closed.drop("since").unionByName(waves_of(recent, quiet_days)))
 
     return each_batch(sightings, warehouse, WAVES, store)

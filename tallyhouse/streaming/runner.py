@@ -1,6 +1,8 @@
 """Reading a landing folder as a stream, and running a job from its saved progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,7 @@ BYTES_PER_BATCH = 64 * 1024**3
 STATE_PARTITIONS_SETTING = "spark.tallyhouse.statePartitions"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 def arrivals(
@@ -35,6 +38,18 @@ def each_batch(
     return writer.option("checkpointLocation", f"{warehouse.path(table)}/progress")
 
 
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job with its state on disk rather than on the heap, since that state never expires.
 
@@ -46,17 +61,8 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+    with _STARTING, _changed_settings(spark, settings):
         return writer.start()
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

@@ -100,7 +100,7 @@ def test_series_that_agree_are_found_among_unrelated_ones(spark):
     rows += [(f"zeros {n}", *cell, 0.0) for n in range(3) for cell in cells]
     rows += [(f"other {n}", *cell, chance.uniform(-20, 50)) for n in range(30) for cell in cells]
     values = frame(spark, "series string, place string, period int, value double", rows)
-    found = agreeing_series(values, F.col("a") < F.col("b"))
+    found = agreeing_series(values.withColumn("provider", F.col("series")))
     assert_rows(found.select("a", "b", "points"), [("exact", "sparse", 70)])
 
 

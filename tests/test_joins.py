@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
@@ -43,12 +44,21 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     left = spark.range(90).selectExpr("if(id < 60, 0, id) AS key", "id AS a")
     right = left.toDF("key", "b")
-    joined = joins.salted_join(left, right, "key", F.col("a"), rows_per_share=5)
+    joined = joins.salted_join(left, right, ["key"], rows_per_share=5)
     assert_rows(joined, left.join(right, "key").collect())
     tasks = joined.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in tasks if key == 0}) > 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, settings, how):
+    settings(joins.BROADCAST_LIMIT_SETTING, 10)
+    settings(joins.ROWS_PER_SHARE_SETTING, 5)
+    rows = spark.range(90).selectExpr("nullif(if(id < 60, id % 3, id), 2) AS key", "id")
+    lookup = spark.range(1, 70).selectExpr("id AS key", "-id AS found")
+    assert_rows(joins.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
+
+
 def test_group_totals_include_the_null_group(spark):
     rows = spark.range(3000).selectExpr("nullif(id % 3, 0) AS key", "id")
     totals = {"size": (F.sum, F.lit(1)), "top": (F.max, F.col("id"))}
