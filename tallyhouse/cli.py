@@ -50,7 +50,8 @@ def jobs() -> dict[str, Job]:
     """The functions of `tallyhouse.plans` that start from a session and the folder of inputs."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+        module = importlib.import_module(entry.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
                 found[name] = job
     return found

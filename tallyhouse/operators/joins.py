@@ -66,7 +66,9 @@ def salted_join(
     return cut.hint("merge").join(copied, [*keys, "_share"], how).drop("_share")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to a table with one row per key: by broadcast if that fits, else salted.
 
     Both sides may be read twice, so they should be stored rather than costly to compute.

@@ -67,6 +67,7 @@ def find_ranking_tables(pages: DataFrame, page_key: Sequence[str]) -> DataFrame:
     plain = F.translate(strip_marker(F.col("line"), STRAY_MARKER), "−–|", "-- ")
     heading = F.last("heading", ignorenulls=True).over(above)
     cells = F.create_map(*[F.lit(part) for item in _CELLS.items() for part in item])
+    each_entry = F.posexplode(_entries(F.col("line"), F.col("pattern")))
     entries = (
         page_lines(pages, banner_lines=0)
         .withColumn("line", evaluated_once(F.concat_ws(" ", F.lit(""), tokenize(plain))))
@@ -75,7 +76,7 @@ def find_ranking_tables(pages: DataFrame, page_key: Sequence[str]) -> DataFrame:
         .withColumns({"heading": heading, "title": F.trim(F.first("line").over(above))})
         .withColumn("columns", F.coalesce("heading", F.lit(list(HEADINGS))))
         .withColumn("pattern", F.array_join(F.transform("columns", lambda role: cells[role]), ""))
-        .select("*", F.posexplode(_entries(F.col("line"), F.col("pattern"))).alias("place", "entry"))
+        .select("*", each_entry.alias("place", "entry"))
         .withColumn("entries", F.count("*").over(page))
     )
     rank, count = F.translate(_cell("rank"), "=.", "").cast("int"), F.col("entries")

@@ -3,8 +3,6 @@
 Untyped records are rows with two arrays of equal length: the column `names` and their `texts`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
@@ -104,14 +102,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         return f"string({quoted(field.name)}{' + 0' if is_float else ''})"
 
     cells = ", ".join(map(as_text, rows.schema))
-    values = rows.selectExpr(f"posexplode(array({cells})) AS (index, text)").groupBy("index", "text")
+    values = rows.selectExpr(f"posexplode(array({cells})) AS (index, text)")
     every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr(
         "int(id) AS index", "NULL AS text", "0 AS count"
     )
     is_text = F.lit([isinstance(field.dataType, StringType) for field in rows.schema])
     text, count = F.col("text"), F.col("count")
     return (
-        values.count()
+        values.groupBy("index", "text")
+        .count()
         .unionByName(every_column)
         .groupBy("index")
         .agg(

@@ -56,7 +56,8 @@ def nearby_pairs(
         tiles = _tiles_between(f"{axis} - {reach}D", f"{axis} + {reach}D", side)
         visiting = visiting.withColumn(f"tile_{axis}", tiles)
     a, b = F.col("a"), F.col("b")
-    hosts, visitors = at_home.select(tile, point.alias("a")), visiting.select(tile, point.alias("b"))
+    hosts = at_home.select(tile, point.alias("a"))
+    visitors = visiting.select(tile, point.alias("b"))
     return (
         salted_join(hosts, visitors, ["tile"], points_per_share)
         .where(reduce(and_, [a[name] == b[name] for name in same], a[id_column] < b[id_column]))

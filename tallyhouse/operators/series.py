@@ -6,7 +6,7 @@ the calendar then bounds its length, so it is safe to sort each series in one ta
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import reading_difference
@@ -19,8 +19,9 @@ def with_year_change(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `previous_value` from the same day a year earlier, and the `change` since then."""
     same_day = Window.partitionBy(*keys, F.month("date"), F.day("date")).orderBy("date")
     adjacent = F.year(F.lag("date").over(same_day)) == F.year("date") - 1
-    compared = readings.withColumn("previous_value", F.when(adjacent, F.lag("value").over(same_day)))
-    return compared.withColumn("change", reading_difference(F.col("value"), F.col("previous_value")))
+    previous = F.when(adjacent, F.lag("value").over(same_day))
+    change = reading_difference(F.col("value"), F.col("previous_value"))
+    return readings.withColumn("previous_value", previous).withColumn("change", change)
 
 
 def fill_missing_years(readings: DataFrame, keys: Sequence[str]) -> DataFrame:

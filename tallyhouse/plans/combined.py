@@ -49,7 +49,8 @@ def all_observations(inputs: Inputs) -> DataFrame:
     yearly = stack([feed, statistics]).selectExpr("*", "'A' AS frequency", "year AS date")
     stacked = cubes.unionByName(yearly.select(*cubes.columns))
     usable = stacked.where(F.col("date").isNotNull() & finite_or_null(F.col("value")).isNotNull())
-    return inputs.codes.attach(usable, "country").select("source", "country_code", *cubes.columns[1:])
+    coded = inputs.codes.attach(usable, "country")
+    return coded.select("source", "country_code", *cubes.columns[1:])
 
 
 def store_observations(warehouse: Warehouse, observations: DataFrame) -> None:
@@ -139,7 +140,8 @@ def indicator_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     labels = ("source", "indicator", "measure")
     yearly = (
-        national.groupBy(*labels, F.col("country_code").alias("place"), F.year("date").alias("period"))
+        national.withColumns({"place": F.col("country_code"), "period": F.year("date")})
+        .groupBy(*labels, "place", "period")
         # The median over a year's revisions and periods is not moved by single slips.
         .agg(F.percentile_approx("value", 0.5, 100).alias("value"))
         .withColumn("series", F.xxhash64(*labels))

@@ -73,7 +73,9 @@ def incident_rolling_year(spark: SparkSession, data_dir: str, days: int = 365) -
         "prior_killed": F.coalesce(F.sum("killed").over(preceding), F.lit(0.0)),
         "days_since_previous": F.datediff("eventdate", F.lag("eventdate").over(in_order)),
     }
-    daily = dated.groupBy(*day).agg(F.count("*").alias("incidents"), F.sum("killed").alias("killed"))
+    daily = dated.groupBy(*day).agg(
+        F.count("*").alias("incidents"), F.sum("killed").alias("killed")
+    )
     per_day = materialize(daily.select(*day, *named(figures)), "days")
     return lookup_join(dated, per_day, day).select("eventid", *day, *figures)
 
@@ -99,7 +101,8 @@ def related_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = materialize(incidents, "incidents")
     links = incidents.where("related_id != eventid").selectExpr("eventid AS a", "related_id AS b")
     links = lookup_join(links, incidents.selectExpr("eventid AS b"), ["b"], "left_semi")
-    members = incidents.join(connected_components(links).toDF("eventid", "group"), "eventid", "left")
+    groups = connected_components(links).toDF("eventid", "group")
+    members = incidents.join(groups, "eventid", "left")
     totals = {
         "cluster_id": (F.min, F.col("eventid")),
         "cluster_size": (F.sum, F.lit(1)),
@@ -116,7 +119,11 @@ def approx_incident_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     All rows count, corrections included. The row for all years, whose `year` is null, is merged
     from the yearly sketches.
     """
-    counted = {"distinct_incidents": "eventid", "distinct_groups": "gname", "distinct_cities": "city"}
+    counted = {
+        "distinct_incidents": "eventid",
+        "distinct_groups": "gname",
+        "distinct_cities": "city",
+    }
     # Values are hashed first, because a sketch passes over empty text.
     sketches = {
         name: F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)

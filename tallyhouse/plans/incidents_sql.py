@@ -52,7 +52,9 @@ GROUP BY ALL
 
 RELATED_INCIDENT_CLUSTERS = f"""
 WITH RECURSIVE incident AS ({CURRENT_INCIDENTS}),
-stated AS (SELECT eventid, related_id FROM incident WHERE related_id IN (SELECT eventid FROM incident)),
+stated AS (
+    SELECT eventid, related_id FROM incident WHERE related_id IN (SELECT eventid FROM incident)
+),
 links(a, b) AS (FROM stated UNION SELECT related_id, eventid FROM stated),
 reached(eventid, origin) AS (
     SELECT eventid, eventid FROM incident

@@ -131,4 +131,5 @@ def country_peer_clusters(spark: SparkSession, data_dir: str, groups: int = 5) -
     # A window holds one row per country code at most.
     peers = Window.partitionBy("cluster")
     squares = sum(((F.col(name) - F.avg(name).over(peers)) ** 2 for name in shares), F.lit(0.0))
-    return clustered.select("country_code", "incidents", "cluster", F.sqrt(squares).alias("distance"))
+    distance = F.sqrt(squares).alias("distance")
+    return clustered.select("country_code", "incidents", "cluster", distance)

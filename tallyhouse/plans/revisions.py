@@ -38,10 +38,9 @@ def merge_incidents(warehouse: Warehouse, delivery: DataFrame) -> None:
 
 def merge_feed(warehouse: Warehouse, responses: DataFrame) -> None:
     """Merge feed responses into the table that holds the newest value of each observation."""
-    keys = current.OBSERVATION
-    parsed = current.keyed_observations(responses).select(*keys, "value", "fetched_at", "response_id")
-    with cached(parsed):
-        upsert(warehouse, CURRENT_FEED, parsed, keys, current.OBSERVATION_PRECEDENCE)
+    keys, parsed = current.OBSERVATION, current.keyed_observations(responses)
+    with cached(parsed.select(*keys, "value", "fetched_at", "response_id")) as batch:
+        upsert(warehouse, CURRENT_FEED, batch, keys, current.OBSERVATION_PRECEDENCE)
 
 
 def incident_upsert(

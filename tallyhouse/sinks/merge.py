@@ -34,7 +34,11 @@ def _part_numbers(rows: DataFrame) -> list[int]:
 
 
 def upsert(
-    warehouse: Warehouse, name: str, batch: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+    warehouse: Warehouse,
+    name: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
 ) -> None:
     """Merge a batch into a table that holds each key's row of the greatest `precedence`.
 

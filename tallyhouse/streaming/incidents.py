@@ -66,7 +66,8 @@ def maintain_monthly_totals(
 
 def waves_of(sightings: DataFrame, quiet_days: int) -> DataFrame:
     """From (gname, date, eventid) rows: each group's runs of activity, with their incidents."""
-    return spells(sightings, "gname", "eventid", quiet_days).withColumnRenamed("members", "incidents")
+    waves = spells(sightings, "gname", "eventid", quiet_days)
+    return waves.withColumnRenamed("members", "incidents")
 
 
 def _reopened(waves: DataFrame, fresh: DataFrame, quiet_days: int) -> DataFrame:

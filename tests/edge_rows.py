@@ -67,7 +67,11 @@ _BLOCKS = [
 
 
 def _response(paging, *items) -> dict:
-    return {"fetch_id": FIRST_ID, "indicator_id": "A b/%ü", "body": json.dumps([paging, list(items)])}
+    return {
+        "fetch_id": FIRST_ID,
+        "indicator_id": "A b/%ü",
+        "body": json.dumps([paging, list(items)]),
+    }
 
 
 def _observation(date, value) -> dict:
@@ -76,7 +80,9 @@ def _observation(date, value) -> dict:
 
 
 _RESPONSES = [
-    _response({"page": 1, "pages": 1}, *(_observation("2030", v) for v in (-0.005, 1e-12, 3, 1e22))),
+    _response(
+        {"page": 1, "pages": 1}, *(_observation("2030", v) for v in (-0.005, 1e-12, 3, 1e22))
+    ),
     _response({"page": 2, "pages": 2}, *(_observation("0001", v) for v in ("7", True, [1], {}))),
     _response({"page": 0}, None, 5, {"country": "Oman"}, _observation("20200", 1)),
     _response(None, _observation("２０２０", 1), _observation("", 1)),
@@ -105,7 +111,11 @@ EDGE_ROWS = {
     "cube_blocks": _numbered("block_id", _BLOCKS, exported_at=LATE),
     "feed_responses": _numbered("response_id", _RESPONSES, fetched_at=LATE),
     "report_pages": _numbered(
-        "report_id", [{"edition": 2021}, {"edition": 2023}], index_name="", page_no=0, page_text=_PAGE
+        "report_id",
+        [{"edition": 2021}, {"edition": 2023}],
+        index_name="",
+        page_no=0,
+        page_text=_PAGE,
     ),
     "sheet_payloads": _numbered(
         "payload_id",

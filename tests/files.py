@@ -41,7 +41,9 @@ def workbook(rows: Sequence[Sequence], strings: str = "shared") -> bytes:
         text = f"<t>{escape(value)}</t>"
         if strings == "inline":
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
-        pieces = "".join(f"<r><rPr><b/></rPr><t>{escape(p)}</t></r>" for p in (value[:2], value[2:]))
+        pieces = "".join(
+            f"<r><rPr><b/></rPr><t>{escape(p)}</t></r>" for p in (value[:2], value[2:])
+        )
         pool.append(f"<si>{pieces if strings == 'formatted' else text}</si>")
         return f'<c r="{address}" t="s"><v>{len(pool) - 1}</v></c>'
 
@@ -50,7 +52,7 @@ def workbook(rows: Sequence[Sequence], strings: str = "shared") -> bytes:
         cells = "".join(cell(f"{column_letters(n)}{row_no}", value) for n, value in filled)
         return f'<row r="{row_no}">{cells}</row>'
 
-    data = "".join(line(*numbered) for numbered in enumerate(rows, 1))
+    data = f"<sheetData>{''.join(line(*numbered) for numbered in enumerate(rows, 1))}</sheetData>"
     sheets = '<sheets><sheet r:id="worksheet2"/><sheet r:id="worksheet1"/></sheets>'
     parts = {
         "_rels/.rels": _links(officeDocument="xl/workbook.xml"),
@@ -61,7 +63,7 @@ def workbook(rows: Sequence[Sequence], strings: str = "shared") -> bytes:
             sharedStrings="sharedStrings.xml",
         ),
         "xl/worksheets/sheet1.xml": f"<worksheet {_SHEET}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_SHEET}><sheetData>{data}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": f"<worksheet {_SHEET}>{data}</worksheet>",
         "xl/sharedStrings.xml": f"<sst {_SHEET}>{''.join(pool)}</sst>",
     }
     packed = io.BytesIO()
@@ -82,7 +84,9 @@ def read_workbook(file_path: str, content: bytes) -> dict[int, dict[int, object]
         return minidom.parse(book.open(part)).getElementsByTagName(tag) if present else []
 
     def text(element, tag: str) -> str:
-        return "".join(n.data for inner in element.getElementsByTagName(tag) for n in inner.childNodes)
+        return "".join(
+            n.data for inner in element.getElementsByTagName(tag) for n in inner.childNodes
+        )
 
     first = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
@@ -113,7 +117,10 @@ def report(*streams: bytes, deflate: bool = False) -> bytes:
     kids = b" ".join(b"%d 0 R" % (3 + 2 * page) for page in range(len(streams)))
     objects = [b"<< /Type /Catalog /Pages 2 0 R >>", b"<< /Type /Pages /Kids [%b] >>" % kids]
     for stream in streams:
-        data, coding = (zlib.compress(stream), b"/Filter /FlateDecode") if deflate else (stream, b"")
+        data, coding = (zlib.compress(stream), b"/Filter /FlateDecode") if deflate else (
+            stream,
+            b"",
+        )
         objects.append(b"<< /Type /Page /Contents %d 0 R >>" % (len(objects) + 2))
         objects.append(b"<< /Length %d %b >>\nstream\n%b\nendstream" % (len(data), coding, data))
     stored = [b"%d 0 obj\n%b\nendobj\n" % numbered for numbered in enumerate(objects, 1)]

@@ -27,7 +27,9 @@ def folded(name: str) -> str:
 @pytest.fixture(scope="module")
 def suggestions(duck) -> list[tuple]:
     """The suggestions for the sample tables, from comparing every name with every alias."""
-    codes = dict(duck.sql(f"SELECT alias, min(iso3) FROM ({enrichment_sql.LOOKUP}) GROUP BY 1").fetchall())
+    codes = dict(
+        duck.sql(f"SELECT alias, min(iso3) FROM ({enrichment_sql.LOOKUP}) GROUP BY 1").fetchall()
+    )
     used = duck.sql("SELECT country_txt FROM incidents UNION ALL SELECT country FROM crime_stats")
     candidates = {alias: folded(alias) for alias, code in codes.items() if code}
     rows = []
@@ -54,9 +56,10 @@ def test_suggestions_are_the_nearest_aliases(spark, data_dir, suggestions):
 
 def test_recoding_fills_in_the_codes_of_the_accepted_spellings(spark, data_dir, duck, suggestions):
     accepted = {name: code for name, _, _, code, distance in suggestions if distance == 0}
-    stored = duck.sql(
-        f"SELECT country_txt, count(*), country_code FROM ({enrichment_sql.ENRICH_INCIDENTS}) GROUP BY ALL"
-    )
+    stored = duck.sql(f"""
+        SELECT country_txt, count(*), country_code
+        FROM ({enrichment_sql.ENRICH_INCIDENTS}) GROUP BY ALL
+    """)
     expected = [(name, n, code, code or accepted.get(name)) for name, n, code in stored.fetchall()]
     assert_rows(aliases.alias_recode(spark, data_dir), expected)
 
@@ -68,7 +71,9 @@ def test_accepting_again_changes_nothing_and_spares_the_settled_rows(spark, ware
     rows = [("Oman", "SET", 1), ("oman", None, 2), ("oman", None, 2), (None, None, 3)]
     warehouse.replace(countries, spark.sql("SELECT 1 id, 'OM' iso, 'Oman' name, 'OMN' iso3"))
     warehouse.replace(spellings, spark.sql("SELECT 'Gone' canonical_name, 'X' alias_name, 7L id"))
-    warehouse.replace(incidents, frame(spark, "country_txt string, country_code string, n int", rows))
+    warehouse.replace(
+        incidents, frame(spark, "country_txt string, country_code string, n int", rows)
+    )
     suggestion = spark.sql("SELECT 'oman' country, 'Oman' suggested_alias, 'OMN' suggested_code")
 
     files = []

@@ -12,7 +12,9 @@ NAN = float("nan")
 
 
 def test_only_the_exact_markers_become_null(spark):
-    rows = frame(spark, "`a b` string, n double", [("", NAN), ("NaN", 0.0), ("NA", None), (" ", 1.0)])
+    rows = frame(
+        spark, "`a b` string, n double", [("", NAN), ("NaN", 0.0), ("NA", None), (" ", 1.0)]
+    )
     expected = [(None, None), (None, 0.0), ("NA", None), (" ", 1.0)]
     assert_rows(columns.missing_to_null(rows), expected)
 

@@ -55,7 +55,9 @@ def test_fields_survive_being_written_and_split(spark, records):
 
 def test_types_are_inferred_per_file_and_overall(spark, tmp_path):
     texts = ["N,Flag,\n1,true,\n,FALSE,\nx", "n,flag\n9223372036854775808,1", "N"]
-    data_dir = write_inputs(tmp_path, quake_files=[(n, "f", LANDED, t) for n, t in enumerate(texts)])
+    data_dir = write_inputs(
+        tmp_path, quake_files=[(n, "f", LANDED, t) for n, t in enumerate(texts)]
+    )
     expected = [
         (0, 0, "n", 1, "bigint", "double"),
         (0, 1, "flag", 2, "boolean", "string"),

@@ -23,7 +23,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, duck):
         FROM incidents WHERE region_txt IS NOT NULL AND iyear IS NOT NULL
         GROUP BY region_txt, ROLLUP (iyear)
     """).fetchall()
-    found = {row[:3]: row[3:] for row in incidents.approx_incident_distincts(spark, data_dir).collect()}
+    found = {
+        row[:3]: row[3:] for row in incidents.approx_incident_distincts(spark, data_dir).collect()
+    }
     assert len(found) == len(exact)
     for row in exact:
         assert found[row[:3]] == pytest.approx(row[3:], rel=0.05, abs=2)
@@ -34,7 +36,9 @@ def test_quantiles_are_values_within_one_percent_of_their_place(spark, data_dir,
         SELECT dataset, indicator, measure, list(value ORDER BY value)
         FROM ({loads_sql.LOAD_SERIES_CUBE}) WHERE value IS NOT NULL GROUP BY ALL
     """).fetchall()
-    found = {row[:3]: row[3:] for row in series.approx_indicator_quantiles(spark, data_dir).collect()}
+    found = {
+        row[:3]: row[3:] for row in series.approx_indicator_quantiles(spark, data_dir).collect()
+    }
     assert len(found) == len(exact)
     for row in exact:
         values = list(map(float, row[3]))
@@ -46,7 +50,9 @@ def test_quantiles_are_values_within_one_percent_of_their_place(spark, data_dir,
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_attack_types_are_learnt_and_the_saved_model_scores_blank_rows(spark, data_dir, duck, tmp_path):
+def test_attack_types_are_learnt_and_the_saved_model_scores_blank_rows(
+    spark, data_dir, duck, tmp_path
+):
     rows = duck.sql(f"""
         SELECT eventid, attacktype1_txt, attacktype1_txt != 'Unknown' AND iyear < 2018
         FROM ({current_sql.CURRENT_INCIDENTS})
@@ -105,6 +111,7 @@ def test_series_that_agree_are_found_among_unrelated_ones(spark):
 
 
 def test_the_providers_homicide_rates_are_proposed_as_one(spark, data_dir):
-    found = combined.indicator_label_matching(spark, data_dir).where("evidence = 'strong'").collect()
+    proposals = combined.indicator_label_matching(spark, data_dir)
+    found = proposals.where("evidence = 'strong'").collect()
     labels = {label for row in found for label in (row.indicator_a, row.indicator_b)}
     assert labels == {"Homicide rate", "Homicide victims", combined.FEED_HOMICIDE_RATE}

@@ -24,9 +24,19 @@ def responses(*bodies) -> list[tuple]:
 def test_feed_load_keeps_gaps_and_rejects_what_is_unusable(spark, tmp_path, warehouse):
     good = body(("Côte", "2020", 1.005), (None, None, "7"), ("A", "2020", 1e30), ("A", "2020Q3", 1))
     # The broken bodies are made up for the test.
-    broken = [None, "<html>", good[:-1], good + "x", '[{"message": "no"}]', "[{}, null]", "[{}, {}]"]
+    broken = [
+        None,
+        "<html>",
+        good[:-1],
+        good + "x",
+        '[{"message": "no"}]',
+        "[{}, null]",
+        "[{}, {}]",
+    ]
     stored = responses(good, "[null, [null, 5]]", body(), *broken)
-    loaded = loads.load_indicator_feed(spark, write_inputs(tmp_path, feed_responses=stored), warehouse)
+    loaded = loads.load_indicator_feed(
+        spark, write_inputs(tmp_path, feed_responses=stored), warehouse
+    )
     expected = [
         (0, "M", "Côte", date(2020, 1, 1), Decimal("1.005")),
         (0, "M", None, None, None),
@@ -64,7 +74,9 @@ def test_service_scan_follows_all_pages_and_reports_incomplete_ids(spark, tmp_pa
     }
     for name, text in pages.items():
         (tmp_path / f"{name}.json").write_text(text)
-    ids = frame(spark, "indicator_id string", [("A/1",), ("A/1",), ("lost",), ("refused",), ("none",)])
+    ids = frame(
+        spark, "indicator_id string", [("A/1",), ("A/1",), ("lost",), ("refused",), ("none",)]
+    )
     service = Service(f"file://{tmp_path}/{{indicator_id}}_{{page}}.json")
     expected = [
         ("A/1", 1, 1, "M", "a", "2020", 1.0),

@@ -47,12 +47,21 @@ CASES = {
         "double",
         {1.005: Decimal("1.005"), 5e-11: Decimal("1e-10"), 1e28: None, NAN: None, -INF: None},
     ),
-    "storable doubles": (numbers.storable_or_null, "double", {9.9e27: 9.9e27, 1e28: None, NAN: None}),
+    "storable doubles": (
+        numbers.storable_or_null,
+        "double",
+        {9.9e27: 9.9e27, 1e28: None, NAN: None},
+    ),
     "missing as zero": (numbers.missing_to_zero, "double", {NAN: 0.0, None: 0.0, -2.0: -2.0}),
     "ISO dates": (
         dates.parse_iso_date,
         "string",
-        {"2020-02-29": date(2020, 2, 29), "2021-02-29": None, "2020-1-1": None, "2020-01-01 ": None},
+        {
+            "2020-02-29": date(2020, 2, 29),
+            "2021-02-29": None,
+            "2020-1-1": None,
+            "2020-01-01 ": None,
+        },
     ),
     "years": (dates.parse_year, "string", {"2020": date(2020, 1, 1), "2020Q3": None, "0000": None}),
     "partial dates": (
@@ -86,11 +95,21 @@ CASES = {
         "timestamp",
         {datetime(2022, 11, 6, 6, 30, tzinfo=UTC): datetime(2022, 11, 6, 6, 30)},
     ),
-    "epoch": (dates.epoch_micros, "timestamp_ntz", {datetime(1969, 12, 31, 23, 59, 59, 5): -999_995}),
+    "epoch": (
+        dates.epoch_micros,
+        "timestamp_ntz",
+        {datetime(1969, 12, 31, 23, 59, 59, 5): -999_995},
+    ),
     "whole documents": (
         lambda x: documents.document_field(documents.parse_document(x), ".a", "int"),
         "string",
-        {' {"a": 1} ': 1, '{"a": 1} x': None, '{"a": 1},2': None, '{"a": 1': None, "{'a': 1}": None},
+        {
+            ' {"a": 1} ': 1,
+            '{"a": 1} x': None,
+            '{"a": 1},2': None,
+            '{"a": 1': None,
+            "{'a': 1}": None,
+        },
     ),
 }
 

@@ -56,7 +56,9 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, settings, ho
     settings(joins.ROWS_PER_SHARE_SETTING, 5)
     rows = spark.range(90).selectExpr("nullif(if(id < 60, id % 3, id), 2) AS key", "id")
     lookup = spark.range(1, 70).selectExpr("id AS key", "-id AS found")
-    assert_rows(joins.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
+    assert_rows(
+        joins.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect()
+    )
 
 
 def test_group_totals_include_the_null_group(spark):

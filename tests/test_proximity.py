@@ -38,7 +38,9 @@ def as_frame(spark, points):
 @pytest.mark.parametrize("points_per_share", [4, 1000])
 def test_nearby_pairs_equal_those_of_comparing_all(spark, points_per_share):
     points = scattered(400, degrees=0.04, hours=1)
-    distances = {(a[0], b[0]): haversine_km(a, b) for a, b in combinations(points, 2) if a[3] == b[3]}
+    distances = {
+        (a[0], b[0]): haversine_km(a, b) for a, b in combinations(points, 2) if a[3] == b[3]
+    }
     pairs = nearby_pairs(as_frame(spark, points), "id", ["t"], 1.0, points_per_share).collect()
     expected = {pair: distance for pair, distance in distances.items() if distance <= 1}
     assert len(pairs) == len(expected) > 500

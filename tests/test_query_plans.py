@@ -32,12 +32,18 @@ def test_outdated_incident_rows_are_dropped_before_the_shuffle(spark, small_data
     ],
 )
 def test_cleaning_needs_no_shuffle_and_no_python(spark, small_data_dir, clean, table):
-    assert not re.search("Exchange|Python|Arrow", plan_of(clean(Inputs(spark, small_data_dir)[table])))
+    assert not re.search(
+        "Exchange|Python|Arrow", plan_of(clean(Inputs(spark, small_data_dir)[table]))
+    )
 
 
 @pytest.mark.parametrize(
     "job, shuffles",
-    [(revisions.stats_refresh_diff, 1), (series.series_outliers, 2), (series.indicator_forecast, 2)],
+    [
+        (revisions.stats_refresh_diff, 1),
+        (series.series_outliers, 2),
+        (series.indicator_forecast, 2),
+    ],
 )
 def test_windows_and_aggregates_share_their_shuffles(spark, small_data_dir, job, shuffles):
     assert plan_of(job(spark, small_data_dir)).count("ENSURE_REQUIREMENTS") == shuffles

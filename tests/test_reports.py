@@ -76,7 +76,9 @@ def test_drawing_order_escapes_and_compression_do_not_matter(spark, tmp_path, wa
 
 
 def test_load_quarantines_lines_and_absent_pages(spark, tmp_path, warehouse):
-    page = page_stream("a", "b", "1 Banner 2 3", "2 Saudi Arabia 6.5 0.2", "3 Qatar 5.0 0.0GTI", "p 1")
+    page = page_stream(
+        "a", "b", "1 Banner 2 3", "2 Saudi Arabia 6.5 0.2", "3 Qatar 5.0 0.0GTI", "p 1"
+    )
     data_dir = write_inputs(tmp_path, report_files=[(1, "a.pdf", 2023, [0, 9], report(page))])
     loaded = loads.load_ranking_report(spark, data_dir, warehouse)
     assert_rows(loaded, [(1, 2023, 0, 5, 3, "Qatar", 5.0, 0.0)])
@@ -93,7 +95,9 @@ def test_layout_search_follows_headings_and_side_by_side_tables(spark):
         "Contents\n1 Methods 4\n2 Results 9",
         None,
     ]
-    found = find_ranking_tables(frame(spark, "page int, page_text string", enumerate(pages)), ["page"])
+    found = find_ranking_tables(
+        frame(spark, "page int, page_text string", enumerate(pages)), ["page"]
+    )
     expected = [
         (0, 1, False, "Côte d'Or", 7.5, None),
         (0, 2, True, "Oman", 7.25, None),

@@ -73,7 +73,9 @@ EXPORTS = [
 
 def test_catalogue_keeps_the_last_sent_record(stream, warehouse):
     catalogue = stream(quakes.maintain_catalogue, quakes.SCHEMA, quakes.CATALOGUE, EXPORTS)
-    assert_rows(catalogue.select("event_code", "magnitude", "file_id"), [("a", None, 1), ("b", 2.0, 3)])
+    assert_rows(
+        catalogue.select("event_code", "magnitude", "file_id"), [("a", None, 1), ("b", 2.0, 3)]
+    )
     rejects = warehouse.read(quakes.REJECTED_RECORDS).select("origin", "reason")
     assert_rows(rejects, [("3.csv", "invalid magnitude")])
 
@@ -87,7 +89,11 @@ def test_corrections_take_back_what_their_incident_added(stream, codes):
     deliveries = [
         [incident(1, (2020, 1, 5), killed=INF), incident(2, (2020, 1, 0), 5, killed=0.1)],
         [incident(1, (2020, 2, 5), 2, "Qatar", killed=NAN), incident(-3, (1, 3, 1))],
-        [incident(2, (2020, 6, 1), 4), incident(-3, (1, 13, 1), 2), incident(2**62, (1, 1, 1), 1, "?")],
+        [
+            incident(2, (2020, 6, 1), 4),
+            incident(-3, (1, 13, 1), 2),
+            incident(2**62, (1, 1, 1), 1, "?"),
+        ],
     ]
     job, table = incidents.maintain_monthly_totals, incidents.MONTHLY_TOTALS
     expected = [
@@ -101,7 +107,11 @@ def test_corrections_take_back_what_their_incident_added(stream, codes):
 def test_a_late_row_joins_two_waves(stream):
     deliveries = [
         [incident(1, (2020, 1, 1)), incident(1, (2020, 3, 1), 2), incident(9, (2010, 1, 1))],
-        [incident(2, (2020, 4, 1)), incident(3, (2020, 2, 0)), incident(4, (2020, 1, 1), group="H")],
+        [
+            incident(2, (2020, 4, 1)),
+            incident(3, (2020, 2, 0)),
+            incident(4, (2020, 1, 1), group="H"),
+        ],
         [incident(5, (2020, 1, 31)), incident(6, (2020, 1, 1), group="Unknown")],
     ]
     expected = [
@@ -110,7 +120,9 @@ def test_a_late_row_joins_two_waves(stream):
         ("G", date(2020, 4, 1), date(2020, 4, 1), 1),
         ("H", date(2020, 1, 1), date(2020, 1, 1), 1),
     ]
-    assert_rows(stream(incidents.maintain_waves, incidents.SCHEMA, incidents.WAVES, deliveries), expected)
+    assert_rows(
+        stream(incidents.maintain_waves, incidents.SCHEMA, incidents.WAVES, deliveries), expected
+    )
 
 
 def test_older_and_missing_readings_never_displace_the_latest(spark, stream, codes):
@@ -119,7 +131,11 @@ def test_older_and_missing_readings_never_displace_the_latest(spark, stream, cod
         dims, cells = ["country", "indicator"], [[oman, qatar, 1.0]]
         return [(1, "crime", datetime(2023, 1, 1), dims, headers, [label], cells)]
 
-    deliveries = [block("2020-01-01", 2.5, 1.0), block(None, NAN, 0.0), block("2019-01-01", 9.0, 9.0)]
+    deliveries = [
+        block("2020-01-01", 2.5, 1.0),
+        block(None, NAN, 0.0),
+        block("2019-01-01", 9.0, 9.0),
+    ]
     chosen = frame(spark, "dataset string, indicator string", [("crime", "Theft")])
     job, table = indicators.maintain_latest_readings, indicators.LATEST_READINGS
     expected = [

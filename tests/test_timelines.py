@@ -33,11 +33,15 @@ def test_versions_do_not_depend_on_how_the_timeline_is_cut(spark, stretch):
         timeline = [(key, time, chance.choice([1] * 9 + [2])) for time in range(200)]
         starts = [next(run) for _, run in groupby(timeline, lambda row: row[2])]
         ends = [time for _, time, _ in starts[1:]] + [None]
-        expected += [(key, n + 1, value, time, ends[n]) for n, (_, time, value) in enumerate(starts)]
+        expected += [
+            (key, n + 1, value, time, ends[n]) for n, (_, time, value) in enumerate(starts)
+        ]
         rows += timeline
     rows = frame(spark, "key string, time int, value int", rows)
     if stretch:
-        found = timelines.value_versions_in_stretches(rows, ["key"], "time", F.expr(f"time div {stretch}"))
+        found = timelines.value_versions_in_stretches(
+            rows, ["key"], "time", F.expr(f"time div {stretch}")
+        )
     else:
         found = timelines.value_versions(rows, ["key"], "time")
     assert_rows(found, expected)
@@ -83,7 +87,9 @@ def test_forecast_ignores_slips_and_never_sees_the_held_out_reading(spark):
     readings = yearly(spark, true=[*line, 32], false=[*line, -999], short=line[:7])
     forecast = series.trend_forecast(readings, ["key"], min_readings=8)
     last = date(2011, 1, 1)
-    assert_rows(forecast, [("true", 10, last, 32.0, 32.0, 34.0), ("false", 10, last, -999.0, 32.0, 34.0)])
+    assert_rows(
+        forecast, [("true", 10, last, 32.0, 32.0, 34.0), ("false", 10, last, -999.0, 32.0, 34.0)]
+    )
 
 
 def test_forecast_beats_the_series_mean_on_held_out_readings(spark, data_dir, duck):

@@ -43,7 +43,9 @@ def test_replacing_one_source_leaves_the_files_of_the_others(spark, warehouse):
             F.lit(source).alias("source"), F.explode(F.lit(list(years))).alias("date")
         )
 
-    store_observations(warehouse, observations("a/b=c", "2019", "2020").union(observations("x", "2020")))
+    store_observations(
+        warehouse, observations("a/b=c", "2019", "2020").union(observations("x", "2020"))
+    )
     untouched = warehouse.read(OBSERVATIONS, ["x"]).inputFiles()
     store_observations(warehouse, observations("a/b=c", "2021"))
     assert_rows(spark.table(warehouse.register(OBSERVATIONS)), [("a/b=c", "2021"), ("x", "2020")])

@@ -57,7 +57,8 @@ def test_incident_load_gives_the_valid_rows(spark, data_dir, sheets):
     expected = []
     for file, row_no, cells in records(sheets, ["incidents"]):
         for name, value in cells.items():
-            if value in ("", "NaN") or name in datasets.INCIDENT_NUMBERS and type(value) is not float:
+            misfit = name in datasets.INCIDENT_NUMBERS and type(value) is not float
+            if misfit or value in ("", "NaN"):
                 cells[name] = None
         year, month, day = parts = [cells.get(name) for name in ("iyear", "imonth", "iday")]
         try:
@@ -75,7 +76,10 @@ def test_headers_are_compared_with_the_declared_schema(spark, data_dir, sheets):
         found = {name: place for place, name in reversed(headers.items())}
         for name in declared | found if file["dataset"] in STATISTICS else ():
             want, have = declared.get(name), found.get(name)
-            status = "ok" if want == have else "moved" if want and have else "missing" if want else "extra"
+            if want and have:
+                status = "ok" if want == have else "moved"
+            else:
+                status = "missing" if want else "extra"
             expected.append((file["file_id"], name, want, have, status))
     assert_rows(scans.schema_conform(spark, data_dir), expected)
 
@@ -96,7 +100,9 @@ def test_storage_and_column_order_do_not_matter_and_rejects_are_kept(spark, tmp_
     loaded = loads.load_yearly_stats(spark, write_inputs(tmp_path, workbooks=stored), warehouse)
     expected = [(n, 2, " A & B ", None, date(2015, 1, 1), 1.5) for n in range(3)]
     assert_rows(loaded.select("file_id", "row_no", "country", "sex", "year", "value"), expected)
-    bad_rows = [(f"{name}.xlsx", f"invalid {c}") for name in "abc" for c in ("year", "value", "value")]
+    bad_rows = [
+        (f"{name}.xlsx", f"invalid {c}") for name in "abc" for c in ("year", "value", "value")
+    ]
     assert_rows(
         warehouse.read("quarantine.stats").selectExpr("origin", "split_part(reason, ':', 1)"),
         [*bad_rows, ("d.txt", "unsupported file type"), ("e.xlsx", "unreadable workbook")],
