@@ -47,10 +47,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which a task gets about `rows_per_share` left rows of a key at most.
 
-    The left rows of a more frequent key are cut into shares by the hash of their other columns,
-    and its right rows are sent to every share. Adaptive execution is no substitute: it judges by
-    bytes, which say little about a key that is frequent on both sides, and it leaves a join alone
-    if the next step relies on its partitioning. `left` is read twice.
+    The left rows of a more frequent key are hashed into shares, and its right rows are sent to
+    every share. Adaptive execution is no substitute: it judges by bytes, which say little about a
+    key that is frequent on both sides, and it leaves a join alone if the next step relies on its
+    partitioning. `left` is read twice.
     """
     crowded = materialize(crowded_keys(left, keys, rows_per_share), "crowded_keys")
     if crowded.isEmpty():
@@ -61,7 +61,7 @@ def salted_join(
     def with_share(rows: DataFrame, share: Column) -> DataFrame:
         return rows.join(crowded, keys, "left").withColumn("_share", share).drop("_crowd")
 
-    cut = with_share(left, F.pmod(F.xxhash64(*left.columns), shares))
+    cut = with_share(left, F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), shares))
     copied = with_share(right, F.explode(F.sequence(F.lit(0), shares - 1)))
     return cut.hint("merge").join(copied, [*keys, "_share"], how).drop("_share")
 

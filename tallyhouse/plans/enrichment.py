@@ -1,60 +1,70 @@
-"""Jobs that store a dataset with a standard country code on every row.
+"""Jobs that replace a dataset's tables by ones with a standard country code on every row.
 
-The code is joined on in the pass that loads the rows, so the stored table is replaced by the
-coded one in a single write. The number of matched rows is logged and kept in each table's notes.
+If the warehouse does not hold the dataset yet, it is loaded and coded in one pass. The number of
+matched rows is logged and kept in each table's notes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import named, stack
+from tallyhouse.operators.columns import named, stack, stack_tagged
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans import datasets
-from tallyhouse.sinks.loading import MATCHED, load_and_read
+from tallyhouse.plans.manifest import Dataset, from_files, from_table
+from tallyhouse.sinks.loading import MATCHED, load_and_read, read_dataset
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
 
-CODED_TARGETS = (datasets.INCIDENTS, datasets.RANKINGS, datasets.CUBES, datasets.FEED)
+CODED = {
+    "incidents": Dataset(
+        datasets.INCIDENTS, [from_table("incidents", datasets.checked_incidents)], "country_txt"
+    ),
+    "rankings": Dataset(
+        datasets.RANKINGS, [from_table("report_pages", datasets.checked_page_rankings)], "country"
+    ),
+    "cubes": Dataset(
+        datasets.CUBES, [from_files("cube_blocks", datasets.checked_cubes)], "country"
+    ),
+    "feed": Dataset(
+        datasets.FEED, [from_files("feed_responses", datasets.checked_feed)], "country", "name"
+    ),
+}
+
+
+def _store_coded(dataset: Dataset, inputs: Inputs, warehouse: Warehouse | None) -> DataFrame:
+    warehouse = warehouse or Warehouse.scratch(inputs.spark)
+    stored = read_dataset(warehouse, dataset.target)
+    rows = dataset.read(inputs) if stored is None else stored.drop("country_code")
+    coded = inputs.codes.attach(rows, dataset.country, dataset.match, MATCHED)
+    return load_and_read(warehouse, dataset.target, coded)
 
 
 def enrich_incidents(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the incidents with the code of their country, matched by exact alias."""
-    inputs = Inputs(spark, data_dir)
-    incidents = datasets.checked_incidents(inputs["incidents"])
-    coded = inputs.codes.attach(incidents, "country_txt", matched=MATCHED)
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.INCIDENTS, coded)
+    return _store_coded(CODED["incidents"], Inputs(spark, data_dir), warehouse)
 
 
 def enrich_rankings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each edition's ranking lines with the code of their country, matched by exact alias."""
-    inputs = Inputs(spark, data_dir)
-    rankings = datasets.checked_page_rankings(inputs["report_pages"])
-    coded = inputs.codes.attach(rankings, "country", matched=MATCHED)
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.RANKINGS, coded)
+    return _store_coded(CODED["rankings"], Inputs(spark, data_dir), warehouse)
 
 
 def enrich_cubes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the long series tables with the code of their country, matched by exact alias."""
-    inputs = Inputs(spark, data_dir)
-    readings = datasets.checked_cubes(inputs.files("cube_blocks"))
-    coded = inputs.codes.attach(readings, "country", matched=MATCHED)
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.CUBES, coded)
+    return _store_coded(CODED["cubes"], Inputs(spark, data_dir), warehouse)
 
 
 def enrich_feed_by_name(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the indicator feed with country codes, matched by canonical name and not by alias."""
-    inputs = Inputs(spark, data_dir)
-    observations = datasets.checked_feed(inputs.files("feed_responses"))
-    coded = inputs.codes.attach(observations, "country", by="name", matched=MATCHED)
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.FEED, coded)
+    return _store_coded(CODED["feed"], Inputs(spark, data_dir), warehouse)
 
 
 def country_name_usage(inputs: Inputs) -> DataFrame:
@@ -62,28 +72,20 @@ def country_name_usage(inputs: Inputs) -> DataFrame:
 
     The rows are counted per name first, so only distinct names meet the lookup.
     """
-    incidents = datasets.checked_incidents(inputs["incidents"])
-    sources = {
-        "incidents": incidents.withColumnRenamed("country_txt", "country"),
-        "rankings": datasets.checked_page_rankings(inputs["report_pages"]),
-        "cubes": datasets.checked_cubes(inputs["cube_blocks"]),
-        "feed": datasets.checked_feed(inputs.files("feed_responses")),
-    }
-    counted = {
-        source: accepted(rows)
-        .groupBy(target.table_of_row().alias("table_name"), "country")
-        .agg(F.count("*").alias("row_count"))
-        .select(F.lit(source).alias("source"), "*")
-        for (source, rows), target in zip(sources.items(), CODED_TARGETS)
-    }
-    by_name = inputs.codes.attach(counted.pop("feed"), "country", by="name", matched=MATCHED)
-    by_alias = inputs.codes.attach(stack(counted.values()), "country", matched=MATCHED)
-    return by_alias.unionByName(by_name)
+
+    def usage(dataset: Dataset) -> DataFrame:
+        names = accepted(dataset.read(inputs)).groupBy(
+            dataset.target.table_of_row(), dataset.country
+        )
+        counted = names.count().toDF("table_name", "country", "row_count")
+        return inputs.codes.attach(counted, "country", dataset.match, MATCHED)
+
+    return stack_tagged({source: usage(dataset) for source, dataset in CODED.items()}, "source")
 
 
 def enrich_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each coded table, its rows, those with a known country and those with a code."""
-    tables = [table for target in CODED_TARGETS for table in target.tables]
+    tables = [table for dataset in CODED.values() for table in dataset.target.tables]
     every_table = spark.range(1).select(F.explode(F.lit(tables)).alias("table_name"))
     usage = country_name_usage(Inputs(spark, data_dir)).where(F.col("table_name").isin(tables))
     rows = F.col("row_count")

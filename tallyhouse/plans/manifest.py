@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.columns import stack
 from tallyhouse.operators.countries import Match, country_dimension
 from tallyhouse.plans import datasets
 from tallyhouse.plans.views import GULF_STATES, View, standard_views
@@ -29,6 +30,9 @@ class Dataset:
     match: Match = "alias"
     keyed: bool = False
 
+    def read(self, inputs: Inputs) -> DataFrame:
+        return stack(source(inputs) for source in self.sources)
+
 
 @dataclass(frozen=True)
 class Manifest:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.sinks.versions import Version, partition_values
+from tallyhouse.storage import make_folder
 
 
 class Catalog:
@@ -42,8 +43,7 @@ class Catalog:
         if self._shown.get(name) == version.label:
             return
         external = self._external_table(name, version)
-        whole = version.folders and not version.partition_by
-        location = literal(f"{base_path}/{version.folders[0] if whole else 'no_files'}")
+        location = literal(self._location(version, base_path))
         columns = StructType.fromJson(version.schema).toDDL()
         levels = ", ".join(map(quoted, version.partition_by))
         self._spark.sql(
@@ -71,6 +71,13 @@ class Catalog:
     def retire(self, name: str, version: Version) -> None:
         self._spark.sql(f"DROP TABLE IF EXISTS {self._external_table(name, version)}")
 
+    def _location(self, version: Version, base_path: str) -> str:
+        """The version's only folder, or an empty one if it has none or lists its partitions."""
+        if version.folders and not version.partition_by:
+            return f"{base_path}/{version.folders[0]}"
+        make_folder(self._spark, f"{base_path}/no_files")
+        return f"{base_path}/no_files"
+
     def _external_table(self, name: str, version: Version) -> str:
         return self.name_of(f"{name}__{version.label}")
 

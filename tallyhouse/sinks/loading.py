@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -114,17 +114,31 @@ def load_and_read(
     warehouse: Warehouse, target: Target, checked: DataFrame, key: str | None = None
 ) -> DataFrame:
     """Like `load_tables`, but return all published rows under the dataset's common names."""
-    frames = [checked.drop(REJECTION, MATCHED).limit(0)]
-    for table, version in load_tables(warehouse, target, checked, key).items():
+    versions = load_tables(warehouse, target, checked, key)
+    shape = checked.drop(REJECTION, MATCHED).limit(0)
+    return stack([shape, *_with_common_names(warehouse, target, versions)])
+
+
+def read_dataset(warehouse: Warehouse, target: Target) -> DataFrame | None:
+    """The rows of the target's expected tables under its common names, if all are published."""
+    versions = dict(zip(target.tables, map(warehouse.current, target.full_names)))
+    if not all(versions.values()):
+        return None
+    return stack(_with_common_names(warehouse, target, versions))
+
+
+def _with_common_names(
+    warehouse: Warehouse, target: Target, versions: Mapping[str, Version]
+) -> Iterator[DataFrame]:
+    for table, version in versions.items():
         common = {own: name for name, own in target.renames.get(table, {}).items()}
-        frames.append(warehouse.scan(version).withColumnsRenamed(common))
-    return stack(frames)
+        yield warehouse.scan(version).withColumnsRenamed(common)
 
 
 def _tally(stored: DataFrame, target: Target, key: str | None) -> dict[str, Counter]:
     """One set of counts per written table, from a single scan of a few narrow columns."""
     counts = {"row_count": F.count("*")}
-    counts |= {f"{column}_values": F.count(column) for column in target.optional}
+    counts |= {f"{c}_values": F.count(quoted(c)) for c in target.optional if c in stored.columns}
     if MATCHED in stored.columns:
         counts["matched_rows"] = F.count_if(MATCHED)
     if key:

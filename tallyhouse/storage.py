@@ -64,13 +64,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _java(spark: SparkSession, class_name: str) -> Any:
-    return getattr(spark._jvm, class_name)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path, so that every storage that Spark can write to works."""
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -85,6 +81,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def file_count(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getFileCount()
@@ -93,12 +94,7 @@ def file_count(spark: SparkSession, path: str) -> int:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match `pattern`, in name order."""
     system, location = _locate(spark, pattern)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
-    if not paths:
-        return []
-    # One string comes over from the JVM much faster than its paths would one by one.
-    listed = _java(spark, "java.util.Arrays").asList(paths)
-    return _java(spark, "org.apache.hadoop.util.StringUtils").join("\n", listed).split("\n")
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 class Journal:

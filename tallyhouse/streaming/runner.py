@@ -1,12 +1,12 @@
 """Reading a landing folder as a stream, and running a job from its saved progress."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import changed_settings
 from tallyhouse.sinks.warehouse import Warehouse
 
 BYTES_PER_BATCH = 64 * 1024**3
@@ -38,18 +38,6 @@ def each_batch(
     return writer.option("checkpointLocation", f"{warehouse.path(table)}/progress")
 
 
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job with its state on disk rather than on the heap, since that state never expires.
 
@@ -61,7 +49,7 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    with _STARTING, _changed_settings(spark, settings):
+    with _STARTING, changed_settings(spark, settings):
         return writer.start()
 
 

@@ -1,11 +1,12 @@
 """Fixtures: one session, a fresh warehouse, and the sample tables for Spark and for DuckDB."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, changed_settings
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.storage import unique_name
 from tests.edge_rows import with_edge_rows
@@ -32,18 +33,8 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans import loads, marts, scans
+from tallyhouse.plans import enrichment, loads, marts, scans
 from tests.helpers import assert_rows, write_inputs
 
 NAN = float("nan")
@@ -40,6 +40,15 @@ def test_every_cell_is_loaded_or_rejected(spark, blocks_dir, warehouse):
     assert own_columns[2:] == ["location", "variable", "frequency", "date", "value"]
 
 
+def test_stored_tables_are_coded_without_their_source(spark, blocks_dir, tmp_path, warehouse):
+    loads.load_series_cube(spark, blocks_dir, warehouse)
+    write_inputs(tmp_path, cube_blocks=[])
+    coded = enrichment.enrich_cubes(spark, blocks_dir, warehouse).select("country", "country_code")
+    assert_rows(coded, [("Oman", "OMN"), ("Qatar", None), (None, None)] * 2)
+    assert warehouse.current("external_data.cube_burglary").notes["matched_rows"] == 2
+    assert warehouse.read("quarantine.cube").count() == 3
+
+
 def test_a_newer_missing_cell_does_not_hide_a_reading(spark, blocks_dir):
     expected = [
         ("burglary", "OMN", "Oman", "Theft", date(2019, 1, 1), -3.0),
