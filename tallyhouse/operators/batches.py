@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import epoch_micros
+from tallyhouse.functions.dates import utc_literal
 
 
 def arrival_batches(rows: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:
-    """`count` frames of about equal size, oldest first, that together hold every row once."""
-    time = F.coalesce(epoch_micros(F.col(arrived_at)), F.lit(0))
+    """Up to `count` frames of about equal size, oldest first, that together hold every row once."""
+    time = F.col(arrived_at)
     shares = [number / count for number in range(1, count + 1)]
-    (ends,) = rows.agg(F.percentile_approx(time, shares, 100)).first()
-    number = sum(((time > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-    return [rows.where(number == wanted) for wanted in range(count)]
+    (ends,) = rows.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()
+    batches, remaining = [], rows
+    for end in map(utc_literal, (ends or [])[:-1]):
+        batches.append(remaining.where(time <= end))
+        remaining = rows.where(time.isNull() | (time > end))
+    return [*batches, remaining]

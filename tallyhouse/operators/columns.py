@@ -84,6 +84,7 @@ def evaluated_once(expression: Column) -> Column:
     """Select a costly expression so that filters on it cannot make Spark compute it again.
 
     Spark copies a projected expression into every filter that it pushes down, but it does not
-    push filters through a generator.
+    push filters through a generator. A generator also starts a new generated method, which keeps
+    the code for very wide rows small enough for the JVM to compile.
     """
     return F.explode(F.array(expression))

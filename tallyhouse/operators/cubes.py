@@ -26,8 +26,8 @@ def _level(names: Sequence[str]) -> Column:
     return (F.array_position(is_named, True) - 1).cast("int")
 
 
-def _cell(date_no: Column) -> Column:
-    return storable_or_null(F.get(F.get("cells", date_no), F.col("series_no")))
+def _cell(date_no: Column, series_no: Column) -> Column:
+    return storable_or_null(F.get(F.get("cells", date_no), series_no))
 
 
 def series_of(blocks: DataFrame, dimensions: Dimensions = DIMENSIONS) -> DataFrame:
@@ -43,8 +43,12 @@ def series_of(blocks: DataFrame, dimensions: Dimensions = DIMENSIONS) -> DataFra
 
 def transpose_blocks(blocks: DataFrame, dimensions: Dimensions = DIMENSIONS) -> DataFrame:
     """Like `series_of`, with the series' own `values`, one per date label, instead of `cells`."""
-    values = F.transform("date_labels", lambda _, date_no: _cell(date_no))
-    return series_of(blocks, dimensions).withColumn("values", values).drop("cells")
+
+    def column(_: Column, series_no: Column) -> Column:
+        return F.transform("date_labels", lambda _, date_no: _cell(date_no, series_no))
+
+    series = series_of(blocks.withColumn("cells", F.transform("headers", column)), dimensions)
+    return series.withColumn("values", F.get("cells", "series_no")).drop("cells")
 
 
 def unpivot_blocks(blocks: DataFrame, dimensions: Dimensions = DIMENSIONS) -> DataFrame:
@@ -60,7 +64,7 @@ def unpivot_blocks(blocks: DataFrame, dimensions: Dimensions = DIMENSIONS) -> Da
     return (
         series_of(dated, dimensions)
         .select("*", F.posexplode("dates").alias("date_no", "date"))
-        .withColumn("value", _cell(F.col("date_no")))
+        .withColumn("value", _cell(F.col("date_no"), F.col("series_no")))
         .select(
             "block_id",
             "dataset",

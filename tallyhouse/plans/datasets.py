@@ -19,6 +19,7 @@ from tallyhouse.operators.columns import (
     apply_steps,
     drop_by_name,
     drop_by_position,
+    evaluated_once,
     missing_to_null,
 )
 from tallyhouse.operators.cubes import unpivot_blocks
@@ -110,7 +111,8 @@ INCIDENT_NUMBERS = ("latitude", "longitude", "nkill", "nwound", *DATE_PARTS)
 
 
 def add_event_date(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumn("eventdate", date_from_parts(*map(F.col, DATE_PARTS)))
+    eventdate = date_from_parts(*map(F.col, DATE_PARTS))
+    return incidents.withColumn("eventdate", evaluated_once(eventdate))
 
 
 def _impossible_date() -> Column:
@@ -134,8 +136,9 @@ def checked_incidents(sheet: DataFrame, steps: Sequence[Step] = INCIDENT_STEPS)
     found = {place: name for place, name in enumerate(sheet.columns) if place in UNUSED_POSITIONS}
     if found != UNUSED_POSITIONS:
         raise ValueError(f"the columns to drop by position have moved or gone: found {found}")
-    judged = sheet.select("*", rejection(_impossible_date(), F.col("eventid"), as_record("*")))
-    return apply_steps(judged, steps)
+    judged = sheet.withColumn("_reason", evaluated_once(_impossible_date()))
+    verdict = rejection(F.col("_reason"), F.col("eventid"), as_record(F.expr("* EXCEPT (_reason)")))
+    return apply_steps(judged.select("*", verdict).drop("_reason"), steps)
 
 
 def checked_incident_workbooks(workbooks: DataFrame) -> DataFrame:

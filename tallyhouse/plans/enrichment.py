@@ -68,7 +68,7 @@ def enrich_feed_by_name(
 
 
 def country_name_usage(inputs: Inputs) -> DataFrame:
-    """One (source, table_name, country, row_count, country_code, matched) row per name and table.
+    """Each `country` of each source and table, with its `row_count`, its code and the match flag.
 
     The rows are counted per name first, so only distinct names meet the lookup.
     """

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Country names and group names are heavily skewed; splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above this size, and wide sheets generate such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression is slow for tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

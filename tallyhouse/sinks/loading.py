@@ -19,7 +19,7 @@ from tallyhouse.sinks.warehouse import EXTERNAL, QUARANTINE, Warehouse
 log = logging.getLogger(__name__)
 
 # Country matching may leave this flag on the rows; it is counted but not published.
-MATCHED = "matched"
+MATCHED = "country_matched"
 _TABLE = "target_table"
 _REJECTED = "rejected"
 

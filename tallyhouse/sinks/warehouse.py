@@ -56,6 +56,8 @@ class Warehouse:
 
         The `hidden` ones among the partition columns only name folders and are not shown.
         """
+        if "write" in rows.columns:
+            raise ValueError(f"{name} cannot have a column 'write', which names its folders")
         base, write = self.path(name), f"write={unique_name()}"
         rows.write.partitionBy(*partition_by).parquet(f"{base}/{write}")
         levels = "".join(f"/{column}=*" for column in partition_by)

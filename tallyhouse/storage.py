@@ -1,7 +1,6 @@
 """Working folders on the cluster's shared file system, and small durable records in it."""
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,10 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -28,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not runs_in_one_process(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
