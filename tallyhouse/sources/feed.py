@@ -7,7 +7,9 @@ from tallyhouse.functions.dates import parse_year
 from tallyhouse.functions.documents import document_field, number_text, parse_document
 from tallyhouse.functions.numbers import to_reading
 from tallyhouse.operators.columns import evaluated_once
+from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.operators.rejects import rejection
+from tallyhouse.storage import materialize
 
 OBSERVATIONS_SCHEMA = """array<struct<
     indicator: struct<value: string>,
@@ -83,14 +85,11 @@ def paging_audit(responses: DataFrame) -> DataFrame:
             F.max("pages").alias("pages"),
         )
     )
-    # Both branches take the whole tally, so that they share one pass over the bodies.
-    tally = evaluated_once(F.struct("page", "responses", "usable", "pages"))
-    by_page = by_page.select(*DOWNLOAD, tally.alias("tally")).select(*DOWNLOAD, "tally.*")
-    announced = by_page.groupBy(*DOWNLOAD).agg(F.max("pages").alias("pages_expected"))
+    announced = {"pages_expected": (F.max, F.col("pages"))}
     expected = F.col("pages_expected")
     received = F.count_if(F.col("page").between(1, expected))
     return (
-        by_page.join(announced, list(DOWNLOAD))
+        with_group_totals(materialize(by_page, "pages"), DOWNLOAD, announced, ["page"])
         .groupBy(*DOWNLOAD, "pages_expected")
         .agg(
             F.sum("responses").alias("responses"),

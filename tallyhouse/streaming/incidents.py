@@ -81,7 +81,7 @@ def _reopened(waves: DataFrame, fresh: DataFrame, quiet_days: int) -> DataFrame:
 def maintain_waves(
     incidents: DataFrame, warehouse: Warehouse, quiet_days: int = 30
 ) -> DataStreamWriter:
-    """Keep each group's waves of activity, which more than `quiet_days` without any separate.
+    """Keep each group's waves of activity; a pause of more than `quiet_days` ends a wave.
 
     Every row counts under its own group and date. A late one can join two old waves, so the
     sightings are kept, in a table that is only appended to. Waves that ended well before a batch's

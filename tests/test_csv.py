@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import loads, scans
+from tallyhouse.plans import loads, scans, scans_sql
 from tallyhouse.sources.delimited import split_fields
 from tests.helpers import assert_rows, evaluate, stored_rows, write_inputs
 
@@ -69,7 +69,7 @@ def test_types_are_inferred_per_file_and_overall(spark, tmp_path):
     assert_rows(scans.schema_infer(spark, data_dir), expected)
 
 
-def test_untyped_load_keeps_every_field_of_the_full_records(spark, data_dir):
+def test_untyped_load_keeps_every_field_of_the_full_records(spark, data_dir, duck):
     loaded = loads.load_untyped_csv(spark, data_dir)
     readers = {"bigint": int, "double": float, "string": str, "boolean": lambda t: t[0] in "tT"}
     expected = []
@@ -80,4 +80,5 @@ def test_untyped_load_keeps_every_field_of_the_full_records(spark, data_dir):
             typed = [readers[t](texts[c]) if texts.get(c) else None for c, t in loaded.dtypes[1:]]
             expected.append((file["file_id"], *typed))
     assert_rows(loaded, expected)
-    assert {("latitude", "double"), ("stations", "bigint")} <= set(loaded.dtypes)
+    merged = duck.sql(f"SELECT DISTINCT column_name, merged_type FROM ({scans_sql.SCHEMA_INFER})")
+    assert_rows(loaded.dtypes[1:], merged.fetchall())
