@@ -37,10 +37,25 @@ STORED_INCIDENT_NAMES = {
     "number_wounded": "nwound",
 }
 
+# The columns that views may use of the datasets that are stored as several tables.
+_SHARED_COLUMNS = {
+    datasets.CUBES.name: ("dataset", "country_code", "country", "indicator", "date", "value"),
+    datasets.STATISTICS.name: ("dataset", *datasets.STATISTICS_COLUMNS),
+}
+
+
+def _union_of_tables(source: Target) -> str:
+    branches = []
+    for table in source.tables:
+        own = source.renames.get(table, {})
+        columns = ", ".join(f"{own.get(c, c)} AS {c}" for c in _SHARED_COLUMNS[source.name])
+        branches.append(f"SELECT {columns} FROM {{{table}}}")
+    return f"({' UNION ALL '.join(branches)})"
+
 
 @dataclass(frozen=True)
 class View:
-    """A named query in which `{table}` stands for a table of one of its `sources`."""
+    """A named query in which `{name}` stands for all expected tables of one of its `sources`."""
 
     name: str
     sources: tuple[Target, ...]
@@ -56,19 +71,21 @@ class View:
 
     def publish(self, warehouse: Warehouse) -> DataFrame:
         """Create or replace the view over the warehouse's tables, for all sessions."""
-        return warehouse.create_view(self.full_name, self.query, self.relations)
-
-    def over(self, *rows: DataFrame) -> DataFrame:
-        """The view's rows, given one frame for each of its sources."""
-        tables = {}
-        for source, frame in zip(self.sources, rows, strict=True):
-            tables |= source.split(frame)
-        return rows[0].sparkSession.sql(self.query, **tables)
-
-    def publish_in_session(self, *rows: DataFrame) -> DataFrame:
-        """Create or replace the view over the given frames, for their session only."""
-        self.over(*rows).createOrReplaceTempView(self.name)
-        return rows[0].sparkSession.table(self.name)
+        query = self.query
+        for source in self.sources:
+            if source.split_by:
+                query = query.replace(f"{{{source.name}}}", _union_of_tables(source))
+        return warehouse.create_view(self.full_name, query, self.relations)
+
+    def publish_in_session(self, *frames: DataFrame) -> DataFrame:
+        """Create or replace the view over one frame per source, for their session only."""
+        spark, named = frames[0].sparkSession, {}
+        for source, rows in zip(self.sources, frames, strict=True):
+            if source.split_by:
+                rows = rows.where(rows[source.split_by].isin(*source.expected))
+            named[source.name] = rows
+        spark.sql(self.query, **named).createOrReplaceTempView(self.name)
+        return spark.table(self.name)
 
 
 def _listed(states: Sequence[str]) -> str:
@@ -77,16 +94,8 @@ def _listed(states: Sequence[str]) -> str:
 
 def _chosen_readings(states: Sequence[str]) -> str:
     """The region's non-missing readings of the chosen indicators, from all three cubes."""
-    branches = []
-    for table in datasets.CUBES.tables:
-        own = datasets.CUBES.renames.get(table, {})
-        country, indicator = (own.get(name, name) for name in ("country", "indicator"))
-        branches.append(
-            f"SELECT dataset AS table_name, country_code, {country} AS country,"
-            f" {indicator} AS variable, date, value FROM {{{table}}}"
-        )
     return f"""
-        ({" UNION ALL ".join(branches)}) reading
+        (SELECT dataset AS table_name, indicator AS variable, * FROM {{cube}}) reading
         LEFT SEMI JOIN {{mart_indicators}} chosen
             ON chosen.dataset = reading.table_name AND chosen.indicator = reading.variable
         WHERE value IS NOT NULL AND country IN {_listed(states)}
@@ -156,11 +165,10 @@ def incident_view(states: Sequence[str] = GULF_STATES) -> View:
 
 def statistics_view(states: Sequence[str] = GULF_STATES) -> View:
     labels = ", ".join(datasets.STATISTICS_COLUMNS[:-1])
-    tables = " UNION ALL ".join(f"TABLE {{{table}}}" for table in datasets.STATISTICS.tables)
     query = f"""
         SELECT dataset AS table_name, {labels},
                if(abs(value) < double('Infinity'), round(value), NULL) AS value
-        FROM ({tables})
+        FROM {{stats}}
         WHERE country IN {_listed(states)}
     """
     return View("crime_stats_mart", (datasets.STATISTICS,), query)

@@ -61,16 +61,6 @@ class Target:
         suffix = F.when(value.isin(*self.expected), value).otherwise(as_identifier(value))
         return F.concat_ws("_", F.lit(self.name), suffix)
 
-    def split(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """The expected tables as they would be stored, without storing them."""
-        if not self.split_by:
-            return {self.name: rows}
-        parts = (rows.where(F.col(self.split_by) == value) for value in self.expected)
-        return {
-            table: part.withColumnsRenamed(self.renames.get(table, {}))
-            for table, part in zip(self.tables, parts)
-        }
-
 
 def load_tables(
     warehouse: Warehouse,

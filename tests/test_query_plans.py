@@ -16,6 +16,10 @@ def test_the_region_filter_reaches_the_scan_and_codes_are_broadcast(spark, small
     assert "BroadcastHashJoin" in plan and "claimmode" not in plan
 
 
+def test_the_latest_readings_come_from_one_scan_of_the_blocks(spark, small_data_dir):
+    assert plan_of(marts.indicator_latest(spark, small_data_dir)).count("cube_blocks.parquet") == 1
+
+
 def test_outdated_incident_rows_are_dropped_before_the_shuffle(spark, small_data_dir):
     plan = plan_of(current_incidents(Inputs(spark, small_data_dir)).select("gname"))
     assert re.search(r"row_number\(\), 1, Partial", plan)
