@@ -140,6 +140,7 @@ def with_edge_rows(data_dir: Path, folder: Path) -> str:
     """Copy the input tables into `folder`, with the edge rows added."""
     for name in [*SCHEMAS, "incidents"]:
         table = pq.read_table(data_dir / f"{name}.parquet")
+        table = table.cast(pa.schema(field.with_nullable(True) for field in table.schema))
         added = pa.Table.from_pylist(EDGE_ROWS.get(name, []), table.schema)
         pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
     return str(folder)

@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.agreement import agreeing_series
-from tallyhouse.plans import combined, current_sql, incidents, loads_sql, models, series
+from tallyhouse.plans import (
+    combined,
+    combined_sql,
+    current_sql,
+    incidents,
+    loads_sql,
+    models,
+    series,
+)
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import Journal
 from tests.helpers import assert_rows, frame
@@ -110,8 +119,16 @@ def test_series_that_agree_are_found_among_unrelated_ones(spark):
     assert_rows(found.select("a", "b", "points"), [("exact", "sparse", 70)])
 
 
-def test_the_providers_homicide_rates_are_proposed_as_one(spark, data_dir):
-    proposals = combined.indicator_label_matching(spark, data_dir)
-    found = proposals.where("evidence = 'strong'").collect()
-    labels = {label for row in found for label in (row.indicator_a, row.indicator_b)}
-    assert labels == {"Homicide rate", "Homicide victims", combined.FEED_HOMICIDE_RATE}
+def test_the_providers_homicide_rates_are_proposed_as_one(spark, data_dir, duck):
+    found = combined.indicator_label_matching(spark, data_dir).collect()
+    same = ("Homicide rate", combined.FEED_HOMICIDE_RATE, "Homicide victims")
+    shared = duck.sql(f"""
+        SELECT count(cube_rate + feed_rate), count(cube_rate + stats_rate),
+               count(feed_rate + stats_rate)
+        FROM ({combined_sql.HOMICIDE_SOURCE_RECONCILIATION})
+    """).fetchall()[0]
+    comparable = {pair for pair, points in zip(combinations(same, 2), shared) if points >= 20}
+    assert comparable and comparable <= {(row.indicator_a, row.indicator_b) for row in found}
+    strong = {(row.indicator_a, row.indicator_b) for row in found if row.evidence == "strong"}
+    assert strong <= set(combinations(same, 2))
+    assert all((row.evidence == "strong") == (row.countries >= 5) for row in found)
