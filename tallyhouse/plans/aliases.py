@@ -48,7 +48,11 @@ def unmatched_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ambiguous, orphaned and repeated aliases, and the incident rows each affects."""
+    """Find the ambiguous, orphaned and repeated aliases, and the incident rows each affects.
+
+    An ambiguous alias leads to several codes, of which matching takes the least (`chosen_code`). An
+    orphan is filed under a name that the country dimension lacks.
+    """
     inputs = Inputs(spark, data_dir)
     aliases = inputs.codes.lookup.where("alias IS NOT NULL").groupBy("alias")
     conflicts = aliases.agg(
@@ -71,7 +75,11 @@ def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplied_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the codes supplied with the yearly statistics with those their names resolve to."""
+    """Compare the codes supplied with the yearly statistics with those their names resolve to.
+
+    The `verdict` on each pair is 'agree', 'case_only' or 'conflict'; it is 'missing' without a
+    supplied code and 'unresolved' if the name has none.
+    """
     inputs = Inputs(spark, data_dir)
     pairs = inputs["crime_stats"].groupBy("country", "iso3_code").count()
     supplied, resolved = F.col("iso3_code"), F.col("country_code")
@@ -88,7 +96,11 @@ def supplied_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow aliases of aliases from each name in the incidents to the nearest current country."""
+    """Follow aliases of aliases from each name in the incidents to the nearest current country.
+
+    Former names are often filed under another former name, which plain matching cannot see. A name
+    whose chain ends nowhere, or in a loop, gets nulls.
+    """
     inputs = Inputs(spark, data_dir)
     steps = inputs["country_aliases"].select("alias_name", "canonical_name")
     resolved = nearest_targets(steps, inputs.codes.dimension.select("name"))

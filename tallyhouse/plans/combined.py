@@ -63,7 +63,11 @@ def store_observations(warehouse: Warehouse, observations: DataFrame) -> None:
 def unified_observations(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the cubes, the feed and the yearly statistics as one coded long table."""
+    """Store the cubes, the feed and the yearly statistics as one coded long table.
+
+    Only dated, finite values are kept, revisions included. The table lies in folders by source and
+    year, and `store_observations` can replace one source alone.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     store_observations(warehouse, all_observations(Inputs(spark, data_dir)))
     return warehouse.read(OBSERVATIONS)
@@ -80,7 +84,11 @@ def _annual_cube_values(inputs: Inputs, condition: str, name: str) -> DataFrame:
 
 
 def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one row per country and year from the incidents, the feed, the cubes and rankings."""
+    """Build one row per country and year from the incidents, the feed, the cubes and rankings.
+
+    It has the incidents and their deaths, and the means of the current homicide rate, rule-of-law
+    score and risk scores. Any one source is enough for a row.
+    """
     inputs = Inputs(spark, data_dir)
     sources = [
         current.current_incidents(inputs).selectExpr(
@@ -104,7 +112,10 @@ def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def homicide_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the homicide rates that two or three providers report for one country and year."""
+    """Compare the homicide rates that two or three providers report for one country and year.
+
+    Each provider's current figure counts. `spread` is the largest rate minus the smallest.
+    """
     inputs = Inputs(spark, data_dir)
     figures = inputs["crime_stats"].where(f"{STATS_HOMICIDE_RATE} AND {NATIONAL_FIGURE}")
     sources = [

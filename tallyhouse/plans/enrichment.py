@@ -63,7 +63,11 @@ def enrich_cubes(
 def enrich_feed_by_name(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the indicator feed with country codes, matched by canonical name and not by alias."""
+    """Store the indicator feed with country codes, matched by canonical name and not by alias.
+
+    So a spelling that only the alias table knows gets no code; `unmatched_country_names` lists
+    those.
+    """
     return _store_coded(CODED["feed"], Inputs(spark, data_dir), warehouse)
 
 
@@ -84,7 +88,10 @@ def country_name_usage(inputs: Inputs) -> DataFrame:
 
 
 def enrich_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each coded table, its rows, those with a known country and those with a code."""
+    """Count, for each coded table, its rows, those with a known country and those with a code.
+
+    `updated_rows` can exceed `coded_rows`, because some known spellings have no code.
+    """
     tables = [table for dataset in CODED.values() for table in dataset.target.tables]
     every_table = spark.range(1).select(F.explode(F.lit(tables)).alias("table_name"))
     usage = country_name_usage(Inputs(spark, data_dir)).where(F.col("table_name").isin(tables))

@@ -38,7 +38,10 @@ def incident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_top_groups(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Name the most active groups of each country and year, with their share of its incidents."""
+    """Name the most active groups of each country and year, with their share of its incidents.
+
+    Incidents of an unknown group are left out. Ties go to the deadlier group, then by name.
+    """
     inputs = Inputs(spark, data_dir)
     place = ["country_code", "year"]
     attributed = current_incidents(inputs).where(is_known("gname") & F.col("iyear").isNotNull())
@@ -83,7 +86,11 @@ def incident_rolling_year(spark: SparkSession, data_dir: str, days: int = 365) -
 def incident_metric_asof(
     spark: SparkSession, data_dir: str, metric: str = STABILITY_METRIC
 ) -> DataFrame:
-    """Attach to each incident its country's most recent stability estimate as of its year."""
+    """Attach to each incident its country's most recent stability estimate as of its year.
+
+    The estimate may be of any age; `metric_year` says which year it is for. Incidents without one
+    stay.
+    """
     inputs = Inputs(spark, data_dir)
     estimates = country_metrics(inputs, metric).selectExpr(
         "country_code", "year(year) AS metric_year", "double(value) AS stability"
@@ -96,7 +103,11 @@ def incident_metric_asof(
 
 
 def related_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group incidents into campaigns by following their links, in either direction."""
+    """Group incidents into campaigns by following their links, in either direction.
+
+    A campaign is named by its least id. Links to absent incidents connect nothing, and an incident
+    without links is a campaign of one.
+    """
     incidents = current_incidents(Inputs(spark, data_dir)).select("eventid", "related_id", "killed")
     incidents = materialize(incidents, "incidents")
     links = incidents.where("related_id != eventid").selectExpr("eventid AS a", "related_id AS b")

@@ -38,7 +38,11 @@ STATISTICS_ORDER = (
 def seed_countries(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the country dimension, title-cased and verified, and the alias table beside it."""
+    """Store the country dimension, title-cased and verified, and the alias table beside it.
+
+    Nothing is published unless ids are unique, only `iso3` and `numcode` hold nulls, and codes and
+    names keep to their lengths.
+    """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     dimension = load_and_read(warehouse, datasets.COUNTRIES, country_dimension(inputs["countries"]))
     load_tables(warehouse, datasets.COUNTRY_ALIASES, inputs["country_aliases"])
@@ -48,7 +52,11 @@ def seed_countries(
 def load_event_csv(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the earthquake CSV exports: typed, without their index column, with times in UTC."""
+    """Load the earthquake CSV exports: typed, without their index column, with times in UTC.
+
+    A record is rejected if it does not have ten fields, or if one is no value of its column's type.
+    Only empty fields are null: the place NA stays text.
+    """
     quakes = datasets.checked_quakes(Inputs(spark, data_dir))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.EARTHQUAKES, quakes)
 
@@ -56,7 +64,11 @@ def load_event_csv(
 def load_incidents(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the incident sheet: unused columns dropped, blanks made null, the event date built."""
+    """Load the incident sheet: unused columns dropped, blanks made null, the event date built.
+
+    An unknown month or day, written as 0, reads as 1. Rows whose numbers make no calendar date are
+    rejected. Corrections and repeats all stay; `incident_upsert` is the job that merges them.
+    """
     incidents = datasets.checked_incidents(Inputs(spark, data_dir)["incidents"])
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.INCIDENTS, incidents)
 
@@ -64,7 +76,11 @@ def load_incidents(
 def load_incident_workbooks(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the incidents that were delivered as XLSX files."""
+    """Load the incidents that were delivered as XLSX files.
+
+    Columns are found by their headers in the first worksheet, and the rows are cleaned as in
+    `load_incidents`. Each keeps its `file_id` and `row_no`. Unreadable files are rejected by path.
+    """
     incidents = datasets.checked_incident_workbooks(Inputs(spark, data_dir).files("workbooks"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.INCIDENTS, incidents)
 
@@ -72,7 +88,11 @@ def load_incident_workbooks(
 def load_yearly_stats(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the yearly crime statistics from XLSX files, into one table per dataset."""
+    """Load the yearly crime statistics from XLSX files, into one table per dataset.
+
+    Columns are found by their headers, and a year is stored as its 1 January. Unreadable files are
+    rejected, as are rows whose year is not four digits or whose value is not a number.
+    """
     figures = datasets.checked_statistics_workbooks(Inputs(spark, data_dir).files("workbooks"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.STATISTICS, figures)
 
@@ -80,7 +100,12 @@ def load_yearly_stats(
 def load_ranking_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the country rankings on the listed pages of PDF reports, into one table per edition."""
+    """Load the country rankings on the listed pages of PDF reports, into one table per edition.
+
+    Below the banner, a line must be exactly a rank, a one-word country, a score and a change. Other
+    lines, absent pages and unreadable files are rejected; `report_layout_extract` is the lenient
+    way.
+    """
     rankings = datasets.checked_report_rankings(Inputs(spark, data_dir).files("report_files"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.RANKINGS, rankings)
 
@@ -88,7 +113,11 @@ def load_ranking_report(
 def load_indicator_feed(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the indicator service's JSON responses as one table of metric, country and year."""
+    """Load the indicator service's JSON responses as one table of metric, country and year.
+
+    Every page of every fetch counts, so repeats stay. Broken responses and error envelopes are
+    rejected whole, and observations for anything but a year, such as 2020Q3, one by one.
+    """
     observations = datasets.checked_feed(Inputs(spark, data_dir).files("feed_responses"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.FEED, observations)
 
@@ -96,7 +125,11 @@ def load_indicator_feed(
 def load_series_cube(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the wide series exports as long tables, each with its dataset's own dimensions."""
+    """Load the wide series exports as long tables, each with its dataset's own dimensions.
+
+    There is one row per series and date of every export, missing cells included. Values have ten
+    decimal places. Rows whose date is malformed are rejected.
+    """
     readings = datasets.checked_cubes(Inputs(spark, data_dir).files("cube_blocks"))
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.CUBES, readings)
 
@@ -104,7 +137,11 @@ def load_series_cube(
 def load_acronym_sheets(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the glossary ranges of online spreadsheets into an all-text table."""
+    """Load the glossary ranges of online spreadsheets into an all-text table.
+
+    Three banner rows and the margin column are skipped. Blank cells stay empty text, and those
+    beyond a row's end are null. A payload that is not a JSON object is rejected.
+    """
     terms = sheet_table(Inputs(spark, data_dir)["sheet_payloads"], datasets.ACRONYM_LAYOUT)
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.ACRONYMS, terms)
 
@@ -112,7 +149,10 @@ def load_acronym_sheets(
 def load_asset_sheets(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the asset lists of online spreadsheets into an all-text table."""
+    """Load the asset lists of online spreadsheets into an all-text table.
+
+    The rules are those of `load_acronym_sheets`, with one banner row.
+    """
     assets = sheet_table(Inputs(spark, data_dir)["sheet_payloads"], datasets.ASSET_LAYOUT)
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.PROJECT_ASSETS, assets)
 
@@ -154,7 +194,10 @@ def load_untyped_workbooks(
 def surrogate_key(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store each statistics dataset with a verified `id` from 1, the same in every run."""
+    """Store each statistics dataset with a verified `id` from 1, the same in every run.
+
+    Ids follow `STATISTICS_ORDER`, so they do not depend on how the input is ordered or split.
+    """
     order = [F.asc_nulls_last(name) for name in STATISTICS_ORDER]
     keyed = number_rows(Inputs(spark, data_dir)["crime_stats"], order, "id", within=["dataset"])
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.STATISTICS, keyed, "id")

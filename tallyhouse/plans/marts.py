@@ -98,14 +98,20 @@ def incident_mart(
 def crime_stats_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the region's yearly statistics as one view, rounded and tagged by dataset."""
+    """Publish the region's yearly statistics as one view, rounded and tagged by dataset.
+
+    Values are whole numbers, with halves going away from zero. Revisions and missing values stay.
+    """
     return _publish(views.statistics_view(), Inputs(spark, data_dir), warehouse)
 
 
 def metric_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the region's chosen feed metrics to two places, without missing or zero values."""
+    """Publish the region's chosen feed metrics to two places, without missing or zero values.
+
+    Zeros are dropped after rounding, so 0.004 disappears too.
+    """
     return _publish(views.metric_view(), Inputs(spark, data_dir), warehouse)
 
 

@@ -19,7 +19,11 @@ def country_metrics(inputs: Inputs, metric: str | None = None) -> DataFrame:
 
 
 def metric_world_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every country against all others, for each feed metric and year."""
+    """Rank every country against all others, for each feed metric and year.
+
+    The greatest value ranks first and ties share a rank. `percentile` is the share of the other
+    countries that lie below.
+    """
     # A window holds one row per country code at most.
     rising = Window.partitionBy("metric", "year").orderBy("value")
     world = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,7 +66,11 @@ def metric_correlations(spark: SparkSession, data_dir: str, min_points: int = 10
 def ranking_movers(
     spark: SparkSession, data_dir: str, earlier: int = 2022, later: int = 2023
 ) -> DataFrame:
-    """Compare two editions of each index, and check the score change that the later one prints."""
+    """Compare two editions of each index, and check the score change that the later one prints.
+
+    Countries are matched by code, since editions spell them differently. One that is in a single
+    edition keeps its row, without a comparison.
+    """
     inputs = Inputs(spark, data_dir)
     entries = ranking_entries(inputs).where(F.col("edition").isin(earlier, later))
     line = F.struct("report_id", "page_no", "line_no", "gti_rank", "gti_score", "changeinscore_yoy")

@@ -106,7 +106,11 @@ def _best_clustering(profiles: DataFrame, groups: int, variation: float) -> KMea
 
 
 def country_peer_clusters(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
-    """Group the countries by their mix of attack types, with each one's distance from its group."""
+    """Group the countries by their mix of attack types, with each one's distance from its group.
+
+    A country's profile is the share of each known type among its incidents, so size does not
+    matter.
+    """
     inputs = Inputs(spark, data_dir)
     typed = current_incidents(inputs).where(is_known(ATTACK_TYPE))
     coded = inputs.codes.keep_coded(typed, "country_txt")

@@ -25,7 +25,10 @@ COLUMN_RULES = {
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the natural keys of the yearly statistics that are repeated or hold a null."""
+    """List the natural keys of the yearly statistics that are repeated or hold a null.
+
+    The result is empty exactly when that key could serve as the primary key.
+    """
     return key_violations(Inputs(spark, data_dir)["crime_stats"], STATISTICS_KEY)
 
 
@@ -42,7 +45,10 @@ def incident_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every download of an indicator received all the pages that it announced."""
+    """Check that every download of an indicator received all the pages that it announced.
+
+    Unusable responses count as failed; pages that came twice or were not announced, as surplus.
+    """
     return paging_audit(Inputs(spark, data_dir).files("feed_responses"))
 
 

@@ -71,7 +71,11 @@ def feed_revision_merge(
 
 
 def cube_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the overlapping series exports to one current reading per series and date."""
+    """Reduce the overlapping series exports to one current reading per series and date.
+
+    The latest export wins, then the highest block, then the largest value. A missing cell never
+    erases an older reading.
+    """
     return current.current_readings(Inputs(spark, data_dir))
 
 
@@ -97,7 +101,11 @@ def reading_versions(inputs: Inputs, exports_per_task: int = EXPORTS_PER_TASK) -
 def cube_revision_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store every published version of each series reading, with the period it was current in."""
+    """Store every published version of each series reading, with the period it was current in.
+
+    An unchanged re-export adds no version, but a return to an earlier value does. The current
+    version has no `valid_to`.
+    """
     versions = reading_versions(Inputs(spark, data_dir))
     return (warehouse or Warehouse.scratch(spark)).replace(CUBE_HISTORY, versions)
 

@@ -66,7 +66,11 @@ def report_layout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the ranking lines of extracted pages, multi-word countries included; flag the rest."""
+    """Parse the ranking lines of extracted pages, multi-word countries included; flag the rest.
+
+    Every non-blank line below the banner gets a `status`: 'ok', 'multi_word', 'short' or
+    'not_numeric'. A page that was delivered twice counts once.
+    """
     pages = Inputs(spark, data_dir)["report_pages"].select("report_id", "page_no", "page_text")
     return datasets.extracted_ranking_lines(pages)
 
@@ -78,7 +82,10 @@ def series_cube_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every spreadsheet range as a rectangle of cells with numbered columns."""
+    """Read every spreadsheet range as a rectangle of cells with numbered columns.
+
+    A range is as wide as its longest row. Shorter rows are padded with nulls.
+    """
     grids = open_payloads(Inputs(spark, data_dir).files("sheet_payloads"))
     sheet = F.substring_index("range_name", "!", 1).alias("sheet")
     return rectangular_cells(grids.select("payload_id", sheet, "grid"))
@@ -94,7 +101,10 @@ def grid_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of each column in each CSV export, and the type that fits all exports."""
+    """Infer the type of each column in each CSV export, and the type that fits all exports.
+
+    Where the two differ, some other export holds a value that forces a wider type.
+    """
     files = Inputs(spark, data_dir).files("quake_files")
     return infer_column_types(untyped_records(files, blank_record=True), "file_id")
 

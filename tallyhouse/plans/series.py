@@ -51,7 +51,11 @@ def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_outliers(
     spark: SparkSession, data_dir: str, factor: int = 6, min_readings: int = 8
 ) -> DataFrame:
-    """Flag the readings that lie far from their series' median, such as slips and false zeros."""
+    """Flag the readings that lie far from their series' median, such as slips and false zeros.
+
+    Far means more than `factor` times the median deviation, which the outliers themselves hardly
+    move.
+    """
     return outliers(current_readings(Inputs(spark, data_dir)), SERIES, factor, min_readings)
 
 
@@ -62,7 +66,11 @@ def indicator_forecast(spark: SparkSession, data_dir: str, min_readings: int = 8
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each series' span, completeness and last value, and its lag behind other countries."""
+    """Report each series' span, completeness and last value, and its lag behind other countries.
+
+    `days_behind` is measured against the country whose series of the same indicator is the
+    freshest.
+    """
     offered = F.when(F.col("value").isNotNull(), F.struct("exported_at", "block_id", "value"))
     filled_date = F.when(F.col("value").isNotNull(), F.col("date"))
     spans = (
