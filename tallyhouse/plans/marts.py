@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.cubes import unpivot_blocks
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans import datasets, views
 from tallyhouse.sinks.warehouse import Warehouse
@@ -23,7 +24,7 @@ def _incidents(inputs: Inputs) -> DataFrame:
 
 
 def _cubes(inputs: Inputs) -> DataFrame:
-    return inputs.codes.attach(accepted(datasets.checked_cubes(inputs["cube_blocks"])), "country")
+    return inputs.codes.attach(accepted(unpivot_blocks(inputs["cube_blocks"])), "country")
 
 
 def _feed(inputs: Inputs) -> DataFrame:
@@ -31,7 +32,7 @@ def _feed(inputs: Inputs) -> DataFrame:
     return inputs.codes.attach(observations, "country", by="name")
 
 
-# The rows that each dataset of the warehouse would hold.
+# What stands in for each dataset of the warehouse, straight from the inputs.
 _UNLOADED: dict[str, Callable[[Inputs], DataFrame]] = {
     datasets.COUNTRIES.name: lambda inputs: inputs.codes.dimension,
     datasets.COUNTRY_ALIASES.name: lambda inputs: inputs.codes.aliases,

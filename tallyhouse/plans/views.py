@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.numbers import READING_TYPE
 from tallyhouse.functions.sql import literal_list, quoted
 from tallyhouse.operators.countries import LOOKUP_QUERY
 from tallyhouse.plans import datasets
@@ -92,6 +93,11 @@ def _listed(states: Sequence[str]) -> str:
     return literal_list(states).replace("{", "{{").replace("}", "}}")
 
 
+def whole_reading(value: str) -> str:
+    """SQL for a reading as the marts show it, whether it is stored or still a raw double."""
+    return f"double(round(CAST({value} AS {READING_TYPE})))"
+
+
 def _chosen_readings(states: Sequence[str]) -> str:
     """The region's non-missing readings of the chosen indicators, from all three cubes."""
     return f"""
@@ -119,7 +125,7 @@ def lookup_view() -> View:
 def history_view(states: Sequence[str] = GULF_STATES) -> View:
     query = f"""
         SELECT table_name, country_code, country, variable, date,
-               double(round(max(value))) AS value
+               {whole_reading("max(value)")} AS value
         FROM {_chosen_readings(states)}
         GROUP BY table_name, country_code, country, variable, date
     """
@@ -130,7 +136,7 @@ def latest_view(states: Sequence[str] = GULF_STATES) -> View:
     # The greatest struct is the undated reading if there is one, else the newest; then the largest.
     query = f"""
         SELECT table_name, country_code, country, variable, newest.date,
-               double(round(newest.value)) AS value
+               {whole_reading("newest.value")} AS value
         FROM (
             SELECT table_name, country_code, country, variable,
                    max(struct(date IS NULL AS undated, date, value)) AS newest

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.countries import CountryCodes
+from tallyhouse.operators.cubes import unpivot_blocks
 from tallyhouse.operators.latest import first_per_key
 from tallyhouse.operators.rejects import accepted
-from tallyhouse.plans.datasets import CUBES, checked_cubes
-from tallyhouse.plans.views import GULF_STATES
+from tallyhouse.plans.datasets import CUBES
+from tallyhouse.plans.views import GULF_STATES, whole_reading
 from tallyhouse.sinks.merge import fold_batch
 from tallyhouse.sinks.warehouse import EXTERNAL, Warehouse
 from tallyhouse.sources.tables import SCHEMAS
@@ -23,7 +24,8 @@ LATEST_READINGS = f"{EXTERNAL}.latest_readings"
 
 def _newest(rows: DataFrame) -> DataFrame:
     order = [F.desc_nulls_first("date"), F.desc("value")]
-    return first_per_key(rows, ["table_name", "country", "variable"], order)
+    newest = first_per_key(rows, ["table_name", "country", "variable"], order)
+    return newest.withColumn("value", F.expr(whole_reading("value")))
 
 
 def maintain_latest_readings(
@@ -46,10 +48,10 @@ def maintain_latest_readings(
             "country",
             "indicator AS variable",
             "date",
-            "double(round(value)) AS value",
+            "value",
         )
         fold_batch(warehouse, LATEST_READINGS, offered, _newest, batch_id)
 
     wanted = F.col("dataset").isin(*CUBES.expected) & F.col("country").isin(*states)
-    regional = accepted(checked_cubes(blocks)).where(wanted).where("value IS NOT NULL")
+    regional = accepted(unpivot_blocks(blocks)).where(wanted).where("value IS NOT NULL")
     return each_batch(codes.attach(regional, "country"), warehouse, LATEST_READINGS, store)
