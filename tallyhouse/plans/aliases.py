@@ -1,15 +1,19 @@
 """Jobs that keep the alias table in order: finding its gaps and conflicts, and mending them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold
+from tallyhouse.operators.columns import stack_tagged
 from tallyhouse.operators.components import nearest_targets
 from tallyhouse.operators.countries import CountryCodes
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.operators.spelling import within_edit_distance
 from tallyhouse.plans import datasets
-from tallyhouse.plans.enrichment import country_name_usage
+from tallyhouse.plans.enrichment import CODED, country_name_usage
+from tallyhouse.plans.views import GULF_STATES
 from tallyhouse.sinks.loading import MATCHED, load_and_read
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
@@ -47,6 +51,25 @@ def unmatched_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mart_omissions(
+    spark: SparkSession, data_dir: str, states: Sequence[str] = GULF_STATES
+) -> DataFrame:
+    """Count the rows about the region's states that the marts leave out for their spelling.
+
+    The marts keep rows by the exact name of a state. This lists, for each source, the other
+    spellings that the alias table gives the same code.
+    """
+    inputs = Inputs(spark, data_dir)
+    names = {"statistics": inputs["crime_stats"].select("country")}
+    for source in ("incidents", "cubes", "feed"):
+        names[source] = accepted(CODED[source].read(inputs)).select(CODED[source].country)
+    counted = stack_tagged({source: _count_names(rows) for source, rows in names.items()}, "source")
+    others = inputs.codes.attach(counted.where(~F.col("country").isin(*states)), "country")
+    region = inputs.codes.spellings().toDF("state", "country_code")
+    in_region = others.join(region.where(F.col("state").isin(*states)), "country_code")
+    return in_region.select("source", "state", "country", "row_count")
+
+
 def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ambiguous, orphaned and repeated aliases, and the incident rows each affects.
 

@@ -2,6 +2,7 @@
 
 from tallyhouse.plans.enrichment_sql import CODED_NAMES, LOOKUP, coded
 from tallyhouse.plans.loads_sql import SEED_COUNTRIES
+from tallyhouse.plans.marts_sql import STATES
 
 UNMATCHED_COUNTRY_NAMES = f"""
 SELECT source, country, count(*) AS row_count,
@@ -13,6 +14,19 @@ WHERE country IS NOT NULL AND country_code IS NULL
 GROUP BY ALL
 """
 
+_MART_NAMES = f"""
+SELECT source, country FROM ({CODED_NAMES}) WHERE source != 'rankings'
+UNION ALL SELECT 'statistics', country FROM crime_stats
+"""
+
+MART_OMISSIONS = f"""
+SELECT source, state, country, count(*) AS row_count
+FROM ({coded(_MART_NAMES)})
+JOIN ({coded(f"SELECT unnest(list_value{STATES}) AS state", "state")}) USING (country_code)
+WHERE country NOT IN {STATES}
+GROUP BY ALL
+"""
+
 ALIAS_CONFLICTS = f"""
 SELECT alias, count(*) AS lookup_rows, count(DISTINCT iso3) AS code_count,
        count(*) - count(id) AS orphan_rows,

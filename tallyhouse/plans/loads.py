@@ -142,7 +142,7 @@ def load_acronym_sheets(
     Three banner rows and the margin column are skipped. Blank cells stay empty text, and those
     beyond a row's end are null. A payload that is not a JSON object is rejected.
     """
-    terms = sheet_table(Inputs(spark, data_dir)["sheet_payloads"], datasets.ACRONYM_LAYOUT)
+    terms = sheet_table(Inputs(spark, data_dir).files("sheet_payloads"), datasets.ACRONYM_LAYOUT)
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.ACRONYMS, terms)
 
 
@@ -153,7 +153,7 @@ def load_asset_sheets(
 
     The rules are those of `load_acronym_sheets`, with one banner row.
     """
-    assets = sheet_table(Inputs(spark, data_dir)["sheet_payloads"], datasets.ASSET_LAYOUT)
+    assets = sheet_table(Inputs(spark, data_dir).files("sheet_payloads"), datasets.ASSET_LAYOUT)
     return load_and_read(warehouse or Warehouse.scratch(spark), datasets.PROJECT_ASSETS, assets)
 
 

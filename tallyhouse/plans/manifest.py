@@ -52,7 +52,7 @@ def from_files(name: str, decode: Callable[[DataFrame], DataFrame]) -> Source:
 
 
 def from_sheets(layout: SheetLayout) -> Source:
-    return lambda inputs: sheet_table(inputs["sheet_payloads"], layout)
+    return from_files("sheet_payloads", lambda payloads: sheet_table(payloads, layout))
 
 
 def standard_manifest(states: Sequence[str] = GULF_STATES, unpacked: bool = True) -> Manifest:

@@ -7,7 +7,7 @@ from tallyhouse.plans.enrichment_sql import (
     LOOKUP,
 )
 
-_STATES = "('Bahrain', 'Kuwait', 'Oman', 'Qatar', 'Saudi Arabia', 'United Arab Emirates')"
+STATES = "('Bahrain', 'Kuwait', 'Oman', 'Qatar', 'Saudi Arabia', 'United Arab Emirates')"
 
 COUNTRY_LOOKUP = LOOKUP
 
@@ -15,7 +15,7 @@ _CHOSEN_READINGS = f"""
 SELECT dataset AS table_name, country_code, country, indicator AS variable, date,
        round(value)::DOUBLE AS value
 FROM ({ENRICH_CUBES}) SEMI JOIN mart_indicators USING (dataset, indicator)
-WHERE value IS NOT NULL AND country IN {_STATES}
+WHERE value IS NOT NULL AND country IN {STATES}
 """
 
 INDICATOR_HISTORY = f"""
@@ -52,7 +52,7 @@ SELECT country_txt AS country, country_code, eventdate, region_txt AS region,
                  weaptype1_txt AS weapon_type, weapdetail AS weapon_detail,
                  nkill AS number_killed, nwound AS number_wounded)
 FROM ({ENRICH_INCIDENTS})
-WHERE country_txt IN {_STATES}
+WHERE country_txt IN {STATES}
 """
 
 FIRST_OF_YEAR = "if(year BETWEEN 1 AND 9999, try_cast(printf('%04d-01-01', year) AS DATE), NULL)"
@@ -62,12 +62,12 @@ SELECT dataset AS table_name, * EXCLUDE (dataset, received_at) REPLACE (
     {FIRST_OF_YEAR} AS year, if(isfinite(value), round(value), NULL) AS value
 )
 FROM crime_stats
-WHERE dataset IN ('homicide', 'violent_crime', 'corruption') AND country IN {_STATES}
+WHERE dataset IN ('homicide', 'violent_crime', 'corruption') AND country IN {STATES}
 """
 
 _CHOSEN_OBSERVATIONS = f"""
 SELECT * FROM ({ENRICH_FEED_BY_NAME})
-WHERE country IN {_STATES}
+WHERE country IN {STATES}
   AND metric IN (SELECT indicator FROM mart_indicators WHERE dataset = 'feed')
 """
 

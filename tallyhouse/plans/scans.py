@@ -95,7 +95,7 @@ def grid_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every spreadsheet range, to spot empty, broken and overly wide ones."""
     grid = F.col("grid")
     status = F.when(grid.isNull(), "invalid").when(F.size(grid) == 0, "empty").otherwise("ok")
-    return open_payloads(Inputs(spark, data_dir)["sheet_payloads"]).select(
+    return open_payloads(Inputs(spark, data_dir).files("sheet_payloads")).select(
         "payload_id", "range_name", status.alias("status"), *named(measure_grid(grid))
     )
 

@@ -94,10 +94,14 @@ def fold_batch(
     """Replace a summary table by the `combine` of its rows and a batch's changes.
 
     This is for tables whose size does not grow with the input. The batch id is published together
-    with the rows, so a batch that is delivered again is not counted twice.
+    with the rows, so a batch that is delivered again is not counted twice, and a stream that has
+    lost its saved progress is stopped before it does harm.
     """
     current = warehouse.current(name)
-    if current and current.notes["batch_id"] >= batch_id:
+    folded = current.notes["batch_id"] if current else -1
+    if batch_id not in (folded, folded + 1):
+        raise ValueError(f"{name} is at batch {folded} and cannot take batch {batch_id}")
+    if batch_id == folded:
         # A stream only saves its state for a batch that was read to the end.
         changes.write.format("noop").mode("append").save()
         return

@@ -5,7 +5,9 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from http import HTTPStatus
 from http.client import HTTPException
+from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
@@ -60,14 +62,20 @@ def _get(address: str, timeout_seconds: float) -> bytes:
         return stream.read()
 
 
-def _answer(service: Service, indicator_id: str, page: int) -> tuple[str | None, str | None]:
+def _may_pass(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= 500
+    return not isinstance(error, FileNotFoundError)
+
+
+def fetch_page(service: Service, indicator_id: str, page: int) -> tuple[str | None, str | None]:
     """(body, error) for one page; errors that may pass are retried with growing pauses."""
     address = service.address(indicator_id, page)
     for attempt in range(1, service.attempts + 1):
         try:
             return _get(address, service.timeout_seconds).decode("utf-8-sig", "replace"), None
         except (OSError, HTTPException) as error:
-            if attempt == service.attempts or isinstance(error, FileNotFoundError):
+            if attempt == service.attempts or not _may_pass(error):
                 return None, str(error)
             time.sleep(2**attempt)
     return None, "not requested"
@@ -78,7 +86,7 @@ def _request_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, request in enumerate(batch.select(["indicator_id", "page"]).to_pylist()):
-            body, error = (pa.array([text], pa.string()) for text in _answer(service, **request))
+            body, error = (pa.array([text], pa.string()) for text in fetch_page(service, **request))
             yield batch.slice(index, 1).append_column("body", body).append_column("error", error)
 
 

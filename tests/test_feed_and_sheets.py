@@ -1,9 +1,14 @@
+import io
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
+from urllib.error import HTTPError
+
+import pytest
 
 from tallyhouse.plans import downloads, loads, marts, scans
-from tallyhouse.sources.service import Service
+from tallyhouse.sources.service import Service, fetch_page
 from tests.helpers import assert_rows, frame, write_inputs
 
 FETCHED = datetime(2023, 1, 1)
@@ -89,6 +94,19 @@ def test_service_scan_follows_all_pages_and_reports_incomplete_ids(spark, tmp_pa
     assert_rows(failures, [("lost", 2), ("refused", 1), ("none", 1)])
 
 
+@pytest.mark.parametrize(
+    "refusals, answer", [([429, 503], "[]"), ([404], None), ([500, 500, 500], None)]
+)
+def test_only_refusals_that_may_pass_are_retried(monkeypatch, refusals, answer):
+    replies = [HTTPError("", code, "refused", None, None) for code in refusals]
+    server = Mock(side_effect=[*replies, io.BytesIO(b"[]")])
+    monkeypatch.setattr("tallyhouse.sources.service.urlopen", server)
+    monkeypatch.setattr("tallyhouse.sources.service.time", Mock())
+    text, error = fetch_page(Service("https://example.org/{indicator_id}?page={page}"), "a b", 2)
+    assert (text, error is None) == (answer, answer is not None)
+    assert server.call_args.args == ("https://example.org/a%20b?page=2",)
+
+
 def test_ragged_sheets_keep_blanks_and_pad_with_null(spark, tmp_path, warehouse):
     grid = [["", "Asset"], ["", "Gate", "", "TRUE"], [], ["", " NaN\n", "a", "b", "c", "stray"]]
     bodies = [json.dumps({"values": grid}), '{"range": "x"}', '{"values": [["a"', "[]", None]
