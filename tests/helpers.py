@@ -83,6 +83,22 @@ def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_incidents(folder: Path, rows: Iterable[dict]) -> str:
+    """Store incidents with just the columns that the analyses read; ids count up unless given."""
+    texts = "country_txt region_txt city gname summary attacktype1_txt weaptype1_txt targtype1_txt"
+    fields = [("eventid", pa.int64()), ("iyear", pa.int64()), ("received_at", pa.timestamp("us"))]
+    fields += [("nkill", pa.float64()), ("nwound", pa.float64())]
+    schema = pa.schema([*fields, *((name, pa.string()) for name in texts.split())])
+    filled = [{"eventid": n, "received_at": n, **row} for n, row in enumerate(rows)]
+    pq.write_table(pa.Table.from_pylist(filled, schema), folder / "incidents.parquet")
+    return str(folder)
+
+
+def countries(**codes: str | None) -> list[tuple]:
+    """Rows of the country dimension, from names and their codes."""
+    return [(n, "XX", name, name, code, None, 0) for n, (name, code) in enumerate(codes.items())]
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.operators.countries import CountryCodes
 from tallyhouse.operators.spelling import within_edit_distance
 from tallyhouse.plans import aliases, enrichment_sql
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, countries, frame, write_incidents, write_inputs
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -54,6 +54,20 @@ def test_suggestions_are_the_nearest_aliases(spark, data_dir, suggestions):
     assert_rows(aliases.alias_suggestions(spark, data_dir), suggestions)
 
 
+def test_ties_go_to_the_least_alias_and_codeless_ones_are_not_suggested(spark, tmp_path):
+    known = countries(Iran="IRN", Iraq="IRQ", Atlantis=None)
+    write_inputs(tmp_path, countries=known, country_aliases=[], crime_stats=[])
+    names = [" ÍRAQ\t", "Ira", "Ira", "I", "Atlantis", "Atlantiss", "Iran", None]
+    data_dir = write_incidents(tmp_path, ({"country_txt": name} for name in names))
+    expected = [
+        (" ÍRAQ\t", 1, "Iraq", "IRQ", 0),
+        ("Ira", 2, "Iran", "IRN", 1),
+        ("I", 1, None, None, None),
+        ("Atlantiss", 1, None, None, None),
+    ]
+    assert_rows(aliases.alias_suggestions(spark, data_dir), expected)
+
+
 def test_recoding_fills_in_the_codes_of_the_accepted_spellings(spark, data_dir, duck, suggestions):
     accepted = {name: code for name, _, _, code, distance in suggestions if distance == 0}
     stored = duck.sql(f"""
@@ -65,11 +79,11 @@ def test_recoding_fills_in_the_codes_of_the_accepted_spellings(spark, data_dir,
 
 
 def test_accepting_again_changes_nothing_and_spares_the_settled_rows(spark, warehouse):
-    countries, spellings, incidents = (
+    dimension, spellings, incidents = (
         f"external_data.{name}" for name in ("countries", "country_aliases", "incidents")
     )
     rows = [("Oman", "SET", 1), ("oman", None, 2), ("oman", None, 2), (None, None, 3)]
-    warehouse.replace(countries, spark.sql("SELECT 1 id, 'OM' iso, 'Oman' name, 'OMN' iso3"))
+    warehouse.replace(dimension, spark.sql("SELECT 1 id, 'OM' iso, 'Oman' name, 'OMN' iso3"))
     warehouse.replace(spellings, spark.sql("SELECT 'Gone' canonical_name, 'X' alias_name, 7L id"))
     warehouse.replace(
         incidents, frame(spark, "country_txt string, country_code string, n int", rows)
@@ -80,7 +94,7 @@ def test_accepting_again_changes_nothing_and_spares_the_settled_rows(spark, ware
     for _ in range(2):
         aliases.accept_suggestions(warehouse, suggestion)
         assert_rows(warehouse.read(incidents), [rows[0], *[("oman", "OMN", 2)] * 2, rows[3]])
-        lookup = CountryCodes(warehouse.read(countries), warehouse.read(spellings)).lookup
+        lookup = CountryCodes(warehouse.read(dimension), warehouse.read(spellings)).lookup
         assert_rows(lookup.select("alias", "iso3"), [("Oman", "OMN"), ("oman", "OMN"), ("X", None)])
         files.append(set(warehouse.read(incidents).inputFiles()))
     assert files[0] & files[1]

@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
@@ -22,7 +23,7 @@ from tallyhouse.plans import (
 )
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import Journal
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, countries, frame, write_incidents, write_inputs
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir, duck):
@@ -40,6 +41,25 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, duck):
         assert found[row[:3]] == pytest.approx(row[3:], rel=0.05, abs=2)
 
 
+def test_empty_text_is_a_distinct_value_and_null_is_not(spark, tmp_path):
+    rows = [
+        {"eventid": 1, "region_txt": "R", "iyear": 2000, "gname": ""},
+        {"eventid": 1, "region_txt": "R", "iyear": 2001, "gname": "Unknown"},
+        {"eventid": 2, "region_txt": "R", "iyear": 2001},
+        {"eventid": 3, "region_txt": "R", "city": "Undated"},
+    ]
+    expected = [("R", 2000, 1, 1, 1, 0), ("R", 2001, 2, 2, 1, 0), ("R", None, 3, 2, 2, 0)]
+    found = incidents.approx_incident_distincts(spark, write_incidents(tmp_path, rows))
+    assert_rows(found, expected)
+
+
+def test_quantiles_pass_over_missing_cells_and_keep_a_null_indicator(spark, tmp_path):
+    cells = [[float(n) for n in range(1, 11)] + [None, float("nan"), float("inf")]]
+    block = (1, "crime", datetime(2023, 1, 1), ["indicator"], [[None]] * 13, [None], cells)
+    found = series.approx_indicator_quantiles(spark, write_inputs(tmp_path, cube_blocks=[block]))
+    assert_rows(found, [("crime", None, None, 10, 1.0, 1.0, 5.0, 9.0, 10.0)])
+
+
 def test_quantiles_are_values_within_one_percent_of_their_place(spark, data_dir, duck):
     exact = duck.sql(f"""
         SELECT dataset, indicator, measure, list(value ORDER BY value)
@@ -84,6 +104,33 @@ def test_attack_types_are_learnt_and_the_saved_model_scores_blank_rows(
     assert scored.select("predicted_type").dropna().distinct().count() == 1
 
 
+def test_a_given_type_never_influences_the_prediction(spark, tmp_path):
+    def incident(year, attack_type, summary):
+        return {"iyear": year, "attacktype1_txt": attack_type, "summary": summary}
+
+    # The summaries are made up for the test.
+    examples = [incident(2000, "Arson", "A fire."), incident(2017, "Siege", "A blockade.")] * 3
+    others = [incident(2018, "Siege", "FIRE"), incident(None, "New", "blockade")]
+    rows = [*examples, examples[0], *others, incident(2000, "Unknown", None)]
+    found = models.attack_type_model(spark, write_incidents(tmp_path, rows))
+    expected = [("Siege", "Arson"), ("New", "Siege"), ("Unknown", "Arson")]
+    assert_rows(found.select("given_type", "predicted_type"), expected)
+
+
+@pytest.mark.parametrize("profiles", [1, 3, 5])
+def test_each_of_a_few_profiles_gets_a_group_of_its_own(spark, tmp_path, profiles):
+    names = [f"C{n}" for n in range(2 * profiles)]
+    write_inputs(
+        tmp_path, countries=countries(**{name: name for name in names}), country_aliases=[]
+    )
+    rows = [{"country_txt": c, "attacktype1_txt": f"T{n // 2}"} for n, c in enumerate(names)]
+    rows += [rows[0], {"country_txt": "C0", "attacktype1_txt": "Unknown"}, {"attacktype1_txt": "T"}]
+    found = sorted(models.country_peer_clusters(spark, write_incidents(tmp_path, rows)).collect())
+    clusters = [row.cluster for row in found]
+    assert clusters[::2] == clusters[1::2] and sorted(clusters[::2]) == list(range(profiles))
+    assert {row.distance for row in found} == {0.0}
+
+
 def test_peer_groups_are_settled_and_explain_the_profiles(spark, data_dir, duck):
     tallies = defaultdict(Counter)
     for code, attack_type in duck.sql(f"""

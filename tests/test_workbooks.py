@@ -120,3 +120,43 @@ def test_untyped_workbooks_get_the_types_that_fit_all_files(spark, tmp_path, war
     assert one.dtypes[3:] == [("mixed", "double"), ("n", "bigint"), ("flag", "boolean")]
     assert_rows(one.select(one.columns[3:]), [(2.0, 1, True), (2.5, None, False), (3.0, 4, None)])
     assert_rows(two, [(3, 2, "two", "NA"), (3, 3, "two", "7")])
+
+
+def test_gaps_shift_nothing_and_text_stays_text(spark, tmp_path):
+    sheet = workbook([["A", None, "C"], [], [None, "007", False, *[None] * 23, 2.5], [""]])
+    stored = [(1, "a.xlsx", "any", sheet), (2, "b.xlsx", "any", b"")]
+    expected = [
+        (1, 3, 2, None, "text", "007", None, None),
+        (1, 3, 3, "c", "boolean", None, None, False),
+        (1, 3, 27, None, "number", None, 2.5, None),
+        (1, 4, 1, "a", "text", "", None, None),
+    ]
+    assert_rows(scans.xlsx_scan(spark, write_inputs(tmp_path, workbooks=stored)), expected)
+
+
+def test_repeated_untrimmed_and_absent_headers(spark, tmp_path):
+    sheets = [[["ISO3_code", None, "Country", "country", "Sex "]], [[], ["no header"]], []]
+    stored = [(n, "a.xlsx", "homicide", workbook(rows)) for n, rows in enumerate(sheets)]
+    found = scans.schema_conform(spark, write_inputs(tmp_path, workbooks=stored)).collect()
+    present = [
+        (0, "iso3_code", 1, 1, "ok"),
+        (0, "country", 2, 3, "moved"),
+        (0, "sex ", None, 5, "extra"),
+    ]
+    assert_rows([row for row in found if row.status != "missing"], present)
+    assert len(found) == 3 * len(DECLARED) + 1
+
+
+def test_incident_cells_are_cleaned_and_impossible_dates_rejected(spark, tmp_path, warehouse):
+    rows = [
+        ["IYEAR", "imonth", "iday", "city", "nkill", "unlisted"],
+        [1970, 7, 0, "NaN", "many", "x"],
+        [1970, None, 40, "NA", 2, None],
+        [2021, 2, 30],
+        [2021, 2.5, 1],
+    ]
+    data_dir = write_inputs(tmp_path, workbooks=[(1, "a.xlsx", "incidents", workbook(rows))])
+    loaded = loads.load_incident_workbooks(spark, data_dir, warehouse)
+    expected = [(2, None, None, None, date(1970, 7, 1)), (3, "NA", 2.0, None, None)]
+    assert_rows(loaded.select("row_no", "city", "nkill", "summary", "eventdate"), expected)
+    assert warehouse.read("quarantine.incidents").count() == 2
