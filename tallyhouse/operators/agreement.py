@@ -17,6 +17,7 @@ MIN_AGREEMENT = 0.6
 MIN_POINTS = 10
 MIN_PLACES = 3
 
+# Fingerprints know a value to within this ratio, and pair each place with this many others.
 _BAND_RATIO = 1.05
 _NEIGHBOURS = 2
 _FINGERPRINTS_PER_SHARE = 1_000

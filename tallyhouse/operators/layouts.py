@@ -30,11 +30,9 @@ MIN_UNHEADED_ENTRIES = 3
 
 def _heading_columns(line: Column) -> Column:
     """The columns that a heading line names, from left to right; null for any other line."""
-    found = [
-        F.struct(F.regexp_instr(line, F.lit(f"(?i) (?:{words})(?!\\w)")).alias("at"), F.lit(role))
-        for role, words in HEADINGS.items()
-    ]
-    roles = F.sort_array(F.filter(F.array(*found), lambda heading: heading["at"] > 0))["col2"]
+    starts = [F.regexp_instr(line, F.lit(rf"(?i) (?:{word})(?!\w)")) for word in HEADINGS.values()]
+    found = F.arrays_zip(F.array(*starts).alias("start"), F.lit(list(HEADINGS)).alias("role"))
+    roles = F.sort_array(F.filter(found, lambda heading: heading["start"] > 0))["role"]
     needed = "".join(f"(?=.* (?:{HEADINGS[r]})(?!\\w))" for r in ("rank", "country", "score"))
     return F.when(line.rlike(f"(?i)\\A{needed}"), roles)
 

@@ -18,6 +18,7 @@ def write_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> DataF
     """Write Parquet files that, read in name order, hold the rows in `order`; return them.
 
     The range key ends with the input partition, so that even a flood of equal rows is split.
+    Spark pads file numbers to five digits: beyond 100,000 files, order the names numerically.
     """
     (
         rows.withColumn("_input", F.spark_partition_id())

@@ -23,6 +23,7 @@ from tallyhouse.storage import materialize
 # Joins meet in tiles this many times the search distance across. Wider tiles mean fewer copies
 # sent to neighbouring tiles, and more comparisons within each.
 TILE_WIDTH = 8
+# A tile with more points is shared between tasks, and cells that need more comparisons are halved.
 POINTS_PER_SHARE = 512
 COMPARISONS_PER_CELL_PAIR = 16_384
 

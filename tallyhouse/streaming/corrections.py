@@ -10,7 +10,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # The state is kept in pages of neighbouring ids: large enough to work on as a frame, and bounded.
-IDS_PER_PAGE = 1_024
+IDS_PER_PAGE = 4_096
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,9 @@ class _Versions:
             after = [self.newest([*after, chunk])]
         state.update(tuple(after[0][name].tolist() for name in self.columns))
         signed = [page.assign(change=-1) for page in before] + [after[0].assign(change=1)]
-        yield pd.concat(signed).drop_duplicates([self.id, self.version], keep=False)
+        changes = pd.concat(signed).drop_duplicates([self.id, self.version], keep=False)
+        # Every row that a stateful function returns is costly, so a page gives one row of arrays.
+        yield pd.DataFrame({name: [column.to_numpy()] for name, column in changes.items()})
 
 
 def signed_changes(rows: DataFrame, id_column: str, version_column: str) -> DataFrame:
@@ -47,15 +49,17 @@ def signed_changes(rows: DataFrame, id_column: str, version_column: str) -> Data
     corrected id does not flood its page.
     """
     versions = _Versions(rows.columns, id_column, version_column)
+    page = StructType([StructField(f.name, ArrayType(f.dataType)) for f in rows.schema])
     return (
         rows.mapInPandas(versions.thin_out, rows.schema)
         .withColumn("page", F.expr(f"{id_column} div {IDS_PER_PAGE}"))
         .groupBy("page")
         .applyInPandasWithState(
             versions.revise_page,
-            StructType([*rows.schema, StructField("change", LongType())]),
-            StructType([StructField(f.name, ArrayType(f.dataType)) for f in rows.schema]),
+            StructType([*page, StructField("change", ArrayType(LongType()))]),
+            page,
             "update",
             GroupStateTimeout.NoTimeout,
         )
+        .select(F.inline(F.arrays_zip(*rows.columns, "change")))
     )
