@@ -21,8 +21,10 @@ def title_case(text: Column) -> Column:
 
     def capitalize(word: Column) -> Column:
         first = F.left(word, F.lit(1))
-        # Case changes that lengthen a letter (ß to SS, İ to i and a dot) would not be repeatable.
-        head = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+        # To be repeatable, a change of case must turn one letter into one letter: not ß into SS,
+        # not İ into i and a dot, and nothing into a capital that is too new for the JVM to know.
+        repeatable = matches(F.concat(first, F.upper(first)), r"\p{L}{2}")
+        head = F.when(repeatable, F.upper(first)).otherwise(first)
         return F.concat(head, F.lower(F.translate(F.substr(word, F.lit(2)), "İ", "i")))
 
     pieces = F.regexp_extract_all(text, F.lit(r"(?s)[\p{L}\p{Nd}]+|."), 0)

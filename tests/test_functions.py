@@ -3,7 +3,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -122,6 +122,7 @@ def test_expression(spark, name):
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text(st.characters(max_codepoint=0x24F)), min_size=30))
+@example(["ßA", "AİB", "ƛA"])
 def test_title_casing_twice_changes_nothing(spark, names):
     once = text.title_case(F.col("x"))
     assert all(evaluate(spark, once == text.title_case(once), "string", names))
