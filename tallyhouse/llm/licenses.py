@@ -16,7 +16,7 @@ from tallyhouse.llm.frames import computed_once, whole_text
 # A sentence is looked up only if it holds one of these stems.
 LEGAL_STEMS = (
     "licen", "right", "permi", "distribut", "warrant", "liable", "domain", "misrepresent",
-    "advertis",
+    "advertis", "released", "gpl", "commons",
 )
 
 # A sentence that grants or restricts but is not known, and a stretch of ordinary text.
@@ -29,7 +29,7 @@ _UNDER = (
 )
 _DENIAL = rf" (?:not|never|no longer) (?:\w+ )?{_GIVEN} under "
 _UNKNOWN_TERMS = rf" licensed under | {_UNDER} license | license identifier | hereby grant"
-_VERSION = r"(?: \w+){0,9}? ?v?"
+_VERSION = "(?: [a-z]+){0,9} ?v?"
 _BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
 _GPL = "(?:gnu general public license|gpl)"

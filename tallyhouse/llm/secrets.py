@@ -59,6 +59,7 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.~!#$%^&*-]{14,}[A-Za-z0-9
 # A candidate starts on the line of its cue, at most this many characters after it.
 _CUE_REACH = 24
 _CONTEXT_CHARS = 512
+_WORD_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z])|[_.-]")
 
 # Every text with a finding matches this, and Arrow tests it without leaving native code.
 _WORTH_A_LOOK = "|".join(
@@ -81,7 +82,7 @@ class Scanner:
 
     def __init__(self, identifiers: Sequence[str] = (), min_novelty: float = 0.72):
         words = [*IDENTIFIER_WORDS, *identifiers]
-        styles = ["_".join(words).upper(), "".join(map(str.title, words)), "_".join(words)]
+        styles = ["".join(map(str.title, words)), "_".join(words), " ".join(words).lower()]
         dictionary = zstandard.ZstdCompressionDict(
             "\n".join(styles).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
         )
@@ -91,15 +92,17 @@ class Scanner:
     def novelty(self, text: str, start: int, end: int) -> float:
         """The bytes per character that a span adds to its compressed surroundings.
 
-        Repeats of the span are taken out of the surroundings, lest a secret hide behind itself.
+        The span is also tried as plain lower-case words, so that a naming style is no novelty.
+        Repeats of it are taken out of the surroundings, lest a secret hide behind itself.
         """
         value = text[start:end]
         before = text[max(0, start - _CONTEXT_CHARS) : start].replace(value, "")
         after = text[end : end + _CONTEXT_CHARS].replace(value, "")
-        known, extended = (
-            len(self._compressor.compress((after + before + tail).encode())) for tail in ("", value)
+        known, *extended = (
+            len(self._compressor.compress((after + before + tail).encode()))
+            for tail in ("", value, _WORD_JOINT.sub(" ", value).lower())
         )
-        return max(0, extended - known) / len(value)
+        return max(0, min(extended) - known) / len(value)
 
     def scan(self, text: str) -> list[Finding]:
         """The findings by start; for equal starts, in the order of `PATTERN_KINDS`, then novel."""
