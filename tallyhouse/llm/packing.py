@@ -81,7 +81,7 @@ def _tokenized(docs: DataFrame, vocabulary: Broadcast, end_id: int) -> DataFrame
     """Each document's ids, and its place in the run that its source has in its partition."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, run_sizes = Encoder(vocabulary.value), Counter()
+        encoder, run_sizes = Encoder.of(vocabulary), Counter()
         for batch in batches:
             for texts in portions(batch["text"], PORTION_BYTES):
                 rows, batch = batch[: len(texts)], batch[len(texts) :]
@@ -176,7 +176,12 @@ def _cut_at_blocks(queued: DataFrame, schedule: RoundRobin, block_tokens: int) -
 
 
 def _fill_block(
-    stretches: pa.Table, schedule: RoundRobin, window: int, block_windows: int, pad_id: int
+    stretches: pa.Table,
+    schedule: RoundRobin,
+    window: int,
+    block_windows: int,
+    pad_id: int,
+    raw: bool,
 ) -> pa.Table:
     """The windows of one block. Within a window, the tokens of each queue stand together."""
     (rows,) = stretches.sort_by([("queue", "ascending"), ("place", "ascending")]).to_batches()
@@ -198,16 +203,17 @@ def _fill_block(
     starts, lengths, targets = starts[order], lengths[order], targets[order]
 
     borders = np.arange(-(-len(ids) // window) + 1) * window
-    packed = np.full(borders[-1], pad_id, np.int32)
+    packed = np.full(borders[-1], pad_id, "<i4")
     packed[: len(ids)] = ids[np.repeat(starts - targets, lengths) + np.arange(len(ids))]
     stretch = np.searchsorted(stretch_starts, starts, "right") - 1
     pieces = {name: rows[name].take(stretch) for name in ("doc_id", "source", "doc_tokens")}
     pieces["start"] = rows["start"].to_numpy()[stretch] + starts - stretch_starts[stretch]
     pieces |= {"length": lengths, "offset": targets % window}
+    windows = cut_bytes(packed, 4 * borders).cast(pa.binary()) if raw else as_lists(packed, borders)
     return pa.table(
         {
             "sequence_id": first_window + np.arange(len(borders) - 1),
-            "input_ids": as_lists(packed, borders),
+            "input_ids": windows,
             "pieces": as_lists(
                 pa.record_batch(pieces).to_struct_array(), np.searchsorted(targets, borders)
             ),
@@ -225,12 +231,14 @@ def pack(
     end_id: int = 0,
     pad_id: int = 0,
     block_windows: int = 256,
+    raw: bool = False,
 ) -> DataFrame:
     """Pack (doc_id, source, text) rows into sequences of `window` ids; see `SEQUENCE_SCHEMA`.
 
     A document is its ids followed by `end_id`, and each of those lies in exactly one piece: the
     `length` ids from `start` in the document stand at `offset` in the sequence. Sequences are
-    numbered from 0, and only the last one is padded.
+    numbered from 0, and only the last one is padded. With `raw`, `input_ids` is binary: 32-bit
+    little-endian ids, which a trainer can map into memory as they are.
 
     `targets` gives sources their share of every window. The others divide what is left by their
     size, so without targets every window mirrors the corpus. Once a source runs out, the rest fill
@@ -249,15 +257,16 @@ def pack(
         stored.groupBy("part", "source").agg(F.sum("doc_tokens").alias("tokens")), "token_runs"
     )
     sizes = _queue_sizes(runs, list(targets), window)
+    schema = SEQUENCE_SCHEMA.replace("array<int>", "binary") if raw else SEQUENCE_SCHEMA
     if not sizes:
-        return spark.createDataFrame([], SEQUENCE_SCHEMA)
+        return spark.createDataFrame([], schema)
     schedule = RoundRobin(np.array(list(sizes.values())), window * _shares(sizes, targets), grain)
     queued = lookup_join(stored, _run_starts(runs, list(sizes)), ["part", "source"]).selectExpr(
         "doc_id", "source", "doc_tokens", "queue", "run_start + place AS place", "ids"
     )
 
     def fill(stretches: pa.Table) -> pa.Table:
-        return _fill_block(stretches.combine_chunks(), schedule, window, block_windows, pad_id)
+        return _fill_block(stretches.combine_chunks(), schedule, window, block_windows, pad_id, raw)
 
     stretches = _cut_at_blocks(queued, schedule, window * block_windows)
-    return stretches.groupBy("block").applyInArrow(fill, SEQUENCE_SCHEMA)
+    return stretches.groupBy("block").applyInArrow(fill, schema)

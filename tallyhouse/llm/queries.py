@@ -4,15 +4,10 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 `embeddings` (vec_id, embedding).
 """
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import fingerprints, language, mixing, packing, quality, search, secrets
-from tallyhouse.llm.arrays import offsets_of, owners_of
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.tokens import share_vocabulary, token_count
@@ -34,34 +29,20 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(docs).drop("text")
 
 
-def _piece_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
-        sequence = owners_of(batch["pieces"].value_lengths())
-        ids = memoryview(batch["input_ids"].flatten().to_numpy().astype("<u4"))
-        starts = offsets_of(batch["input_ids"].value_lengths())[sequence] + pieces["offset"]
-        spans = zip(starts.tolist(), (starts + pieces["length"]).tolist())
-        checksums = pa.array([zlib.crc32(ids[start:end]) for start, end in spans], pa.int64())
-        pieces = pieces.append_column("sequence_id", batch["sequence_id"].take(sequence))
-        yield pieces.append_column("ids_crc32", checksums)
-
-
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row for each piece of packed sequences, with the CRC-32 of the ids that stand there."""
-    schema = (
-        "doc_id long, source string, doc_tokens long, start long, length long, offset long,"
-        " sequence_id long, ids_crc32 long"
-    )
-    return sequences.mapInArrow(_piece_checksums, schema).select(
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies once the corpus is packed into windows of 1024 tokens.
+
+    There is one row for each piece, with the CRC-32 of the ids that its window holds at its place.
+    """
+    sequences = packing.pack(read_table(spark, data_dir, "documents"), raw=True)
+    checksum = "crc32(substring(input_ids, 4 * piece.offset + 1, 4 * piece.length))"
+    checked = f"inline(transform(pieces, piece -> struct(piece, {checksum}))) AS (piece, ids_crc32)"
+    pieces = sequences.selectExpr("sequence_id", checked).select("*", "piece.*")
+    return pieces.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document lies once the corpus is packed into windows of 1024 tokens."""
-    return piece_manifest(packing.pack(read_table(spark, data_dir, "documents")))
-
-
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding, in fixed-point steps of 1/1024."""
     vectors = read_table(spark, data_dir, "embeddings").select(

@@ -2,24 +2,28 @@
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.arrays import cut_bytes, flat_bytes, portions
+from tallyhouse.llm.arrays import as_lists, cut_bytes, flat_bytes, offsets_of, portions
 from tallyhouse.llm.frames import whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the more of its words are repeats.
-PORTION_BYTES = 36 * 1024 * 1024
+# Encoding takes about ten times the memory of the text.
+PORTION_BYTES = 12 * 1024 * 1024
 # The tokenizer needs some hundred times the size of what it is handed.
-_CALL_BYTES = 128 * 1024
+_CALL_BYTES = 16 * 1024
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 
 # Whether a UTF-8 character that starts with this byte is sure not to be white space.
 _VISIBLE = np.ones(256, bool)
@@ -49,8 +53,8 @@ def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes batches of texts, giving the ids that the tokenizer gives for each whole text.
 
-    A byte-level tokenizer never merges across words, so only the distinct words of a batch are
-    handed to it. Other tokenizers get the texts as they are. With `plain_specials`, the strings of
+    A byte-level tokenizer never merges across words, so it is handed only the words that are not
+    remembered from earlier texts. Other tokenizers get the texts as they are. With `plain_specials`, the strings of
     special tokens are encoded like ordinary text.
     """
 
@@ -68,30 +72,70 @@ class Encoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and None not in map(tokenizer.token_to_id, splitter.alphabet())
             and not any(
                 added.lstrip or added.rstrip or added.single_word or {*added.content} & {*" .,\n"}
                 for added in tokenizer.get_added_tokens_decoder().values()
             )
         )
+        self._id_lists = pa.list_(pa.from_numpy_dtype(self.id_type))
+        self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], self._id_lists)
+
+    @classmethod
+    def of(cls, vocabulary: Broadcast) -> Self:
+        """The encoder that a worker keeps, across its tasks, for as long as it has the vocabulary."""
+        if not hasattr(vocabulary, "encoder"):
+            vocabulary.encoder = cls(vocabulary.value)
+        return vocabulary.encoder
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and their offsets."""
         data, offsets = flat_bytes(texts)
         if not len(data):
             return np.empty(0, self.id_type), offsets
-        borders = _word_borders(data, offsets) if self._by_word else np.unique(offsets)
+        if not self._by_word:
+            ids = pa.concat_arrays([self._each(part) for part in portions(texts, _CALL_BYTES)])
+            return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+        borders = _word_borders(data, offsets)
         words = cut_bytes(data, borders).dictionary_encode()
-        distinct = portions(words.dictionary.cast(pa.large_string()), _CALL_BYTES)
-        ids = pa.concat_arrays([self._encode_each(part) for part in distinct]).take(words.indices)
+        ids = self._recalled(words.dictionary).take(words.indices)
         id_offsets = ids.offsets.to_numpy()[np.searchsorted(borders, offsets)]
         return ids.values.to_numpy(), id_offsets.astype(np.int64)
 
     def decode(self, ids: np.ndarray) -> str:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+    def _each(self, texts: pa.Array) -> pa.ListArray:
         found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([one.ids for one in found], pa.list_(pa.from_numpy_dtype(self.id_type)))
+        return pa.array([one.ids for one in found], self._id_lists)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token. A byte-level vocabulary writes a byte as one character."""
+        sizes = {id: len(token) for token, id in self._tokenizer.get_vocab().items()}
+        for id, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[id] = len(added.content.encode())
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        """Like `_each`, at half the cost: the words go in as one text that is already split."""
+        listed = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        (found,) = self._tokenizer.encode_batch_fast(
+            [listed], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(found.ids, self.id_type)
+        return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))
+
+    def _recalled(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The first words ever met are kept, being mostly the commonest."""
+        places, rows = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._word_ids, *map(self._together, portions(new, _CALL_BYTES))])
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(rows)
 
 
 def token_count(text: Column | str, vocabulary: Broadcast) -> Column:
@@ -99,7 +143,7 @@ def token_count(text: Column | str, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary.value)
+        encoder = Encoder.of(vocabulary)
         for texts in batches:
             counts = [np.diff(encoder.encode(part)[1]) for part in portions(texts, PORTION_BYTES)]
             yield pa.array(np.concatenate(counts))
