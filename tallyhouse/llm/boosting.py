@@ -72,7 +72,7 @@ class Boosting:
         return Forest(bias, features, thresholds, leaves)
 
     def _edges(self, column: np.ndarray) -> np.ndarray:
-        """Upper ends of bins of equal size, each halfway to the next value; the last is infinite."""
+        """Upper ends of equally full bins, each halfway to the next value or else infinite."""
         distinct = np.append(np.unique(column), np.inf)
         tops = np.quantile(column, np.arange(1, self.bins + 1) / self.bins, method="lower")
         return (tops + distinct[np.searchsorted(distinct, tops, "right")]) / 2

@@ -79,7 +79,7 @@ def differing_bits(one: Column, other: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The cosine of two documents' weighted terms, as their fingerprints estimate it, from 0 to 1."""
+    """The cosine of two documents' weighted terms as their fingerprints estimate it, 0 to 1."""
     return F.greatest(F.cos(F.pi() * differing_bits(one, other) / BITS), F.lit(0.0))
 
 
@@ -97,9 +97,9 @@ def _blocks(fixed: int, count: int) -> list[int]:
 def block_buckets(distinct: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     """Buckets of distinct fingerprints such that any two within `radius` bits share one.
 
-    Two such fingerprints agree on at least one of `radius + 1` blocks of bits, so there is one table
-    for each block, keyed by it. A bucket with over `bucket_size` fingerprints is split in the same
-    way on the bits that are left, as often as it takes; nothing is dropped.
+    Two such fingerprints agree on at least one of `radius + 1` blocks of bits, so there is one
+    table for each block, keyed by it. A bucket with over `bucket_size` fingerprints is split in the
+    same way on the bits that are left, as often as it takes; nothing is dropped.
 
     A row has the `members` of a bucket, and the blocks that were `passed` over on the way to its
     table. Of the buckets that a pair shares, it differs in all passed blocks in exactly one.

@@ -42,8 +42,7 @@ SENTENCES = {
     "RESERVED": "all rights reserved",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_KEEP": "copyright notice and this permission notice shall be included in all copies",
-    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose"
-    " with or without fee is hereby granted",
+    "ISC_GRANT": "distribute this software for any purpose with or without fee is hereby granted",
     "ISC_KEEP": "copyright notice and this permission notice appear in all copies",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification",
     "BSD_SOURCE": "redistributions of source code must retain",

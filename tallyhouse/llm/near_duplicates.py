@@ -88,9 +88,9 @@ def fingerprint_links(
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id), the last being the least doc_id that links reach.
 
-    Documents are linked if their fingerprints differ in at most `radius` bits. A text without words,
-    null included, has the fingerprint 0 and is linked like any other. Rows that share a doc_id count
-    as parts of one document, and rows without one are left out.
+    Documents are linked if their fingerprints differ in at most `radius` bits. A text without
+    words, null included, has the fingerprint 0 and is linked like any other. Rows that share a
+    doc_id count as parts of one document, and rows without one are left out.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     prints = materialize(shingle_fingerprints(identified, shingle_words), "fingerprints")

@@ -54,7 +54,8 @@ def _squares(rows: np.ndarray) -> np.ndarray:
 
 
 def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(_squares(rows)[:, None] - 2 * (rows @ pivots.T) + _squares(pivots), 0))
+    squares = _squares(rows)[:, None] - 2 * (rows @ pivots.T) + _squares(pivots)
+    return np.sqrt(np.maximum(squares, 0))
 
 
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:

@@ -54,8 +54,8 @@ class Encoder:
     """Encodes batches of texts, giving the ids that the tokenizer gives for each whole text.
 
     A byte-level tokenizer never merges across words, so it is handed only the words that are not
-    remembered from earlier texts. Other tokenizers get the texts as they are. With `plain_specials`, the strings of
-    special tokens are encoded like ordinary text.
+    remembered from earlier texts. Other tokenizers get the texts as they are. With
+    `plain_specials`, the strings of special tokens are encoded like ordinary text.
     """
 
     def __init__(self, vocabulary: str, plain_specials: bool = False):
@@ -83,7 +83,7 @@ class Encoder:
 
     @classmethod
     def of(cls, vocabulary: Broadcast) -> Self:
-        """The encoder that a worker keeps, across its tasks, for as long as it has the vocabulary."""
+        """The encoder that a worker keeps across its tasks, for as long as the vocabulary."""
         if not hasattr(vocabulary, "encoder"):
             vocabulary.encoder = cls(vocabulary.value)
         return vocabulary.encoder
@@ -124,10 +124,11 @@ class Encoder:
             [listed], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(found.ids, self.id_type)
-        return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))
+        token_starts, (_, word_starts) = offsets_of(self._token_bytes[ids]), flat_bytes(words)
+        return as_lists(ids, np.searchsorted(token_starts, word_starts))
 
     def _recalled(self, distinct: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The first words ever met are kept, being mostly the commonest."""
+        """The ids of distinct words. The first ones met are kept, being mostly the commonest."""
         places, rows = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = distinct.filter(rows < 0)

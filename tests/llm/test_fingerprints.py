@@ -26,10 +26,11 @@ def test_fingerprints_equal_a_plain_weighted_vote_and_need_no_python(spark):
 
 def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     text, other = prose(1, 2000), prose(2, 2000)
-    texts = [text.upper().replace(" ", "\t "), text[:-500] + other[:500], text[:7000] + other[7000:]]
-    prints = fingerprints.fingerprint_documents(documents(spark, enumerate([*texts, other])))
+    texts = [text.upper().replace(" ", "\t "), text[:-500] + other[:500]]
+    texts += [text[:7000] + other[7000:], other]
+    prints = fingerprints.fingerprint_documents(documents(spark, enumerate(texts)))
     likeness = fingerprints.likeness(F.col("fingerprint"), F.lit(plain_weighted_fingerprint(text)))
-    same, close, half, apart = (value for _, value in sorted(prints.select("doc_id", likeness).collect()))
+    (same,), (close,), (half,), (apart,) = prints.orderBy("doc_id").select(likeness).collect()
     assert 1 == same > close > half > apart >= 0
 
 

@@ -55,7 +55,8 @@ def unpacked(sequences: list, window: int) -> list[tuple]:
             filled += piece.length
             ids += sequence.input_ids[piece.offset : filled]
             if len(ids) == piece.doc_tokens:
-                found.append((piece.doc_id, tuple(open_documents.pop((piece.doc_id, piece.source)))))
+                found.append((piece.doc_id, tuple(ids)))
+                del open_documents[piece.doc_id, piece.source]
         assert len(sequence.input_ids) == window and not any(sequence.input_ids[filled:])
         assert filled == window or sequence is sequences[-1]
     assert not open_documents
@@ -105,7 +106,8 @@ def test_without_targets_every_window_mirrors_the_corpus(spark):
 
 def test_a_source_that_gets_no_share_is_packed_last(spark):
     rows = [(1, prose(1), "aa", "unnamed"), (2, prose(2), "aa", "wanted")]
-    found = unpacked(pack(documents(spark, rows), {"wanted": 1, "gone": 1}, window=32).collect(), 32)
+    sequences = pack(documents(spark, rows), {"wanted": 1, "gone": 1}, window=32)
+    found = unpacked(sequences.collect(), 32)
     assert [doc_id for doc_id, _ in found] == [2, 1]
 
 
@@ -114,7 +116,8 @@ def test_no_documents_give_no_sequences(spark):
 
 
 def test_the_manifest_covers_every_id_once(spark, small_data_dir):
-    ids = {d["doc_id"]: [*plain_ids(d["text"]), 0] for d in stored_rows(small_data_dir, "documents")}
+    docs = stored_rows(small_data_dir, "documents")
+    ids = {doc["doc_id"]: [*plain_ids(doc["text"]), 0] for doc in docs}
     covered = Counter()
     for piece in sorted(packed_pieces(spark, small_data_dir).collect()):
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]

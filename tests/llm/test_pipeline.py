@@ -6,7 +6,8 @@ from tests.llm.samples import ODD_TEXTS, documents, plain_ids, prose, with_clash
 
 # The token is made up for the test.
 LEAK = 'token = "' + "3f9a" * 10 + '"'
-CLEAN = [(n, prose(n, 80, lang), lang, "abbb"[n % 4]) for n, lang in enumerate(["aa", "aa", "bb"] * 40)]
+LANGUAGES = ["aa", "aa", "bb"] * 40
+CLEAN = [(n, prose(n, 80, lang), lang, "abbb"[n % 4]) for n, lang in enumerate(LANGUAGES)]
 LEAKING = [(200 + n, f"{prose(200 + n)} {LEAK}", "aa", "a") for n in range(10)]
 UNWANTED = [(300, CLEAN[0][1], "aa", "b"), (301, None, "aa", "b"), (302, "1 2 3", None, None)]
 
@@ -29,7 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     packed = {}
     for window in sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()):
         for piece in window.pieces:
-            packed.setdefault(piece.doc_id, []).extend(window.input_ids[piece.offset :][: piece.length])
+            ids = window.input_ids[piece.offset : piece.offset + piece.length]
+            packed.setdefault(piece.doc_id, []).extend(ids)
     assert packed == {doc_id: [*plain_ids(text), 0] for doc_id, text in mixed.items()}
 
 

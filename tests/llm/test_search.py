@@ -67,7 +67,9 @@ def test_odd_vectors(spark):
     assert_rows(found, by_brute_force(usable, usable, 10))
 
 
-@pytest.mark.parametrize("rows, queries", [([], [(1, [1])]), ([(1, [1])], []), ([(1, [])], [(1, [])])])
+@pytest.mark.parametrize(
+    "rows, queries", [([], [(1, [1])]), ([(1, [1])], []), ([(1, [])], [(1, [])])]
+)
 def test_nothing_to_find(spark, rows, queries):
     index = search.build_index(frame(spark, SCHEMA, rows))
     assert search.top_k(index, frame(spark, SCHEMA, queries), 3).collect() == []

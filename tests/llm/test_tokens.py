@@ -8,7 +8,8 @@ from tallyhouse.llm.tokens import Encoder, share_vocabulary, token_count
 from tests.helpers import evaluate
 from tests.llm.samples import ODD_TEXTS, plain_ids, prose, tokenizer, vocabulary_file
 
-FRAGMENTS = [*" \n\t.,'!aZ9é€\u00a0\u2003\u0085\u3000\x1f\x7f", "'s", "the", "\n\n", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'!aZ9é€\u00a0\u2003\u0085\u3000\x1f\x7f"]
+FRAGMENTS += ["'s", "the", "\n\n", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,8 @@ def test_special_strings_can_be_ordinary_text():
 
 def test_portions_hold_every_text_whole():
     texts = pa.array(["ab", "", "c", "too long", "d"])
-    assert [part.to_pylist() for part in portions(texts, 3)] == [["ab", "", "c"], ["too long"], ["d"]]
+    found = [part.to_pylist() for part in portions(texts, 3)]
+    assert found == [["ab", "", "c"], ["too long"], ["d"]]
 
 
 def test_token_counts(spark):
