@@ -15,7 +15,7 @@ from tallyhouse.plans.datasets import STATISTICS_KEY
 from tallyhouse.sinks.merge import upsert
 from tallyhouse.sinks.warehouse import EXTERNAL, Warehouse
 from tallyhouse.sources.tables import Inputs
-from tallyhouse.storage import cached, materialize
+from tallyhouse.storage import materialize
 
 CURRENT_INCIDENTS = f"{EXTERNAL}.current_incidents"
 CURRENT_FEED = f"{EXTERNAL}.current_feed"
@@ -39,8 +39,8 @@ def merge_incidents(warehouse: Warehouse, delivery: DataFrame) -> None:
 def merge_feed(warehouse: Warehouse, responses: DataFrame) -> None:
     """Merge feed responses into the table that holds the newest value of each observation."""
     keys, parsed = current.OBSERVATION, current.keyed_observations(responses)
-    with cached(parsed.select(*keys, "value", "fetched_at", "response_id")) as batch:
-        upsert(warehouse, CURRENT_FEED, batch, keys, current.OBSERVATION_PRECEDENCE)
+    batch = parsed.select(*keys, "value", "fetched_at", "response_id")
+    upsert(warehouse, CURRENT_FEED, batch, keys, current.OBSERVATION_PRECEDENCE)
 
 
 def incident_upsert(

@@ -1,36 +1,93 @@
 """Changing warehouse tables batch by batch. Every way is safe to repeat after a failure."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.latest import first_per_key
-from tallyhouse.sinks.versions import Version
+from tallyhouse.sinks.versions import Version, partition_values
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.storage import materialize
+from tallyhouse.storage import folder_bytes
 
-# A merged table is made of parts: folders that each hold what one task of one write produced.
-_PART = "part"
-_TASKS_PER_WRITE = 2**32
+_RUN = "run"
 _BATCH = "batch"
 
-SMALL_PART_ROWS = 100_000
+# Once a table, or one of its partitions, lies in more folders than this, some are combined.
+MAX_FOLDERS = 16
 
 
-def _write_parts(
-    warehouse: Warehouse, name: str, rows: DataFrame, after: Version | None, gone: Sequence[int]
+def runs_of(name: str) -> str:
+    """The table that holds the rows behind the merged table `name`."""
+    return f"{name}_runs"
+
+
+def _write_run(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    replaced: Sequence[int] = (),
 ) -> None:
-    write_no = after.notes["write_no"] + 1 if after else 0
-    part = F.spark_partition_id().cast("bigint") + write_no * _TASKS_PER_WRITE
-    parts = rows.withColumn(_PART, part)
-    warehouse.replace_partitions(name, parts, [_PART], [_PART], gone, write_no=write_no)
+    current = warehouse.current(name)
+    number = current.notes["last_run"] + 1 if current else 0
+    winners = first_per_key(rows, keys, [F.desc_nulls_last(column) for column in precedence])
+    notes = {"last_run": number, "keys": list(keys), "precedence": list(precedence)}
+    run = winners.withColumn(_RUN, F.lit(number).cast("bigint"))
+    warehouse.replace_partitions(name, run, [_RUN], emptied=replaced, **notes)
+
 
+def _run_bytes(warehouse: Warehouse, version: Version) -> dict[int, int]:
+    """The size of each run, oldest first."""
+    base = warehouse.path(version.base)
+    sizes = {int(partition_values(f)[0]): f"{base}/{f}" for f in version.folders}
+    return {run: folder_bytes(warehouse.spark, sizes[run]) for run in sorted(sizes)}
 
-def _part_numbers(rows: DataFrame) -> list[int]:
-    """The parts that rows lie in: a subset of the folders that the table's version lists."""
-    return [number for (number,) in rows.select(_PART).distinct().collect()]
+
+def _combine(warehouse: Warehouse, name: str, runs: Sequence[int]) -> None:
+    notes = warehouse.current(name).notes
+    rows = warehouse.read(name, runs).drop(_RUN)
+    _write_run(warehouse, name, rows, notes["keys"], notes["precedence"], runs)
+
+
+def add_run(
+    warehouse: Warehouse,
+    name: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+) -> None:
+    """Append each key's row of the greatest `precedence` in a batch, as a new `run` of a table.
+
+    When there are too many runs, the newest ones are combined. An older run is taken along only if
+    those after it have grown to its size, so a row is rewritten a logarithmic number of times.
+    """
+    _write_run(warehouse, name, batch, keys, precedence)
+    version = warehouse.current(name)
+    if len(version.folders) > MAX_FOLDERS:
+        runs, sizes = zip(*_run_bytes(warehouse, version).items())
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        _combine(warehouse, name, runs[next(outgrown, -2) :])
+
+
+def _show(warehouse: Warehouse, name: str, settled: bool) -> None:
+    """Publish the view of a merged table. If it is `settled`, each key is in only one run."""
+    version = warehouse.current(runs_of(name))
+
+    def listed(columns: Sequence[str], suffix: str = "") -> str:
+        return ", ".join(quoted(c).replace("{", "{{").replace("}", "}}") + suffix for c in columns)
+
+    source = f"{{{runs_of(name).split('.')[1]}}}"
+    if not settled:
+        order = listed(version.notes["precedence"], " DESC NULLS LAST")
+        place = f"row_number() OVER (PARTITION BY {listed(version.notes['keys'])} ORDER BY {order})"
+        source = f"(SELECT *, {place} AS _place FROM {source}) WHERE _place = 1"
+    shown = listed([column for column in version.columns if column != _RUN])
+    warehouse.create_view(name, f"SELECT {shown} FROM {source}", [runs_of(name)])
 
 
 def upsert(
@@ -42,46 +99,45 @@ def upsert(
 ) -> None:
     """Merge a batch into a table that holds each key's row of the greatest `precedence`.
 
-    Keys must not be null; in the precedence columns null is lowest. A late, older row never wins,
-    replaying a batch changes nothing, and the order of batches does not matter.
+    In the precedence columns null is lowest, and rows that tie in them must be copies. A late,
+    older row never wins, replaying a batch changes no row, and the order of batches does not
+    matter.
 
-    Winners are decided on the key and precedence columns alone. Only the parts that lose a row
-    are then rewritten, and their other rows are copied across without a shuffle.
+    The stored rows are neither read nor rewritten: the batch is added as a run, and `name` is a
+    view that picks the winners. That costs its readers a shuffle until the table is compacted.
     """
-    newest = first_per_key(batch, keys, [F.desc_nulls_last(column) for column in precedence])
-    current = warehouse.current(name)
-    if current is None:
-        _write_parts(warehouse, name, newest, None, [])
-        return
-
-    claim = F.struct(*precedence)
-    stored = warehouse.scan(current.showing(_PART)).select(*keys, claim.alias("_held"), _PART)
-    contests = stored.join(newest.select(*keys, claim.alias("_offered")), list(keys))
-    stored_loses = (F.col("_offered") > F.col("_held")).alias("_stored")
-    losers = materialize(contests.select(*keys, stored_loses, _PART), "losers")
-    touched = _part_numbers(losers.where("_stored"))
+    is_new = warehouse.current(runs_of(name)) is None
+    if not is_new:
+        _show(warehouse, name, settled=False)
+    add_run(warehouse, runs_of(name), batch, keys, precedence)
+    if is_new:
+        _show(warehouse, name, settled=True)
 
-    old = warehouse.scan(current.only(touched)).withColumn("_stored", F.lit(True))
-    both = old.unionByName(newest.withColumn("_stored", F.lit(False)))
-    kept = both.join(broadcast_if_small(losers), [*keys, "_stored"], "left_anti")
-    _write_parts(warehouse, name, kept.select(*batch.columns), current, touched)
 
-
-def compact(warehouse: Warehouse, name: str, min_rows: int = SMALL_PART_ROWS) -> None:
-    """Combine the small parts that many small upserts leave behind."""
-    current = warehouse.current(name)
-    sizes = warehouse.scan(current.showing(_PART)).groupBy(_PART).count()
-    small = _part_numbers(sizes.where(F.col("count") < min_rows))
-    if len(small) > 1:
-        rows = warehouse.scan(current.only(small)).hint("rebalance")
-        _write_parts(warehouse, name, rows, current, small)
+def compact(warehouse: Warehouse, name: str) -> None:
+    """Rewrite a merged table as a single run, so that reading it is a plain scan."""
+    runs = list(_run_bytes(warehouse, warehouse.current(runs_of(name))))
+    if len(runs) > 1:
+        _combine(warehouse, runs_of(name), runs)
+    _show(warehouse, name, settled=True)
 
 
-def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add rows to a table as one partition, which a replayed batch replaces; return them."""
+def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Add rows to a table as one partition, which a replayed batch replaces."""
     numbered = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
     warehouse.replace_partitions(name, numbered, [_BATCH], hidden=[_BATCH], emptied=[batch_id])
-    return warehouse.read(name, [batch_id])
+
+
+def extend_partitions(warehouse: Warehouse, name: str, rows: DataFrame, column: str) -> None:
+    """Add rows to the partitions of a working table in which repeated rows do not matter."""
+    current = warehouse.current(name)
+    added = warehouse.stage(name, rows.hint("rebalance", F.col(column)), [column])
+    folders = [*(current.folders if current else ()), *added.folders]
+    warehouse.publish(name, replace(added, folders=folders))
+    counts = Counter(partition_values(folder)[0] for folder in folders)
+    if scattered := [value for value, count in counts.items() if count > MAX_FOLDERS]:
+        gathered = warehouse.read(name, scattered).hint("rebalance", F.col(column))
+        warehouse.replace_partitions(name, gathered, [column])
 
 
 def fold_batch(

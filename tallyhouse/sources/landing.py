@@ -4,7 +4,9 @@ What a file cannot say about itself is taken from the names of its folders:
 
     workbooks/dataset=homicide/2021.xlsx
     report_files/edition=2023/pages=83_84/index.pdf
+    layout_reports/edition=2023/review.pdf
     quake_files/january.csv
+    csv_files/dataset=court_cases/march.csv
     feed_responses/indicator_id=SEC.01/fetch_id=7/page_1.json
     cube_blocks/dataset=crime/export.json            (one block per line)
     sheet_payloads/spreadsheet=project/range_name=Acronyms!A1%3AZZ/monday.json
@@ -48,10 +50,18 @@ def _report_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("table_pages", pages)
 
 
+def _layout_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return _files(spark, folder, "edition int")
+
+
 def _quake_files(spark: SparkSession, folder: str) -> DataFrame:
     return _files(spark, folder).withColumnRenamed("text", "csv_text")
 
 
+def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _files(spark, folder, "dataset string").withColumnRenamed("text", "csv_text")
+
+
 def _feed_responses(spark: SparkSession, folder: str) -> DataFrame:
     return _files(spark, folder, "indicator_id string", "fetch_id bigint").withColumnsRenamed(
         {"file_id": "response_id", "landed_at": "fetched_at", "text": "body"}
@@ -77,7 +87,9 @@ def _cube_blocks(spark: SparkSession, folder: str) -> DataFrame:
 LOOSE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "workbooks": _workbooks,
     "report_files": _report_files,
+    "layout_reports": _layout_reports,
     "quake_files": _quake_files,
+    "csv_files": _csv_files,
     "feed_responses": _feed_responses,
     "cube_blocks": _cube_blocks,
     "sheet_payloads": _sheet_payloads,

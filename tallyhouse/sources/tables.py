@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.countries import CountryCodes, country_dimension
 from tallyhouse.sources.landing import LOOSE_READERS
-from tallyhouse.storage import exists, file_count
+from tallyhouse.storage import exists
 
 Reader = Callable[[SparkSession], DataFrame]
 
@@ -47,6 +47,11 @@ SCHEMAS = {
         " body string"
     ),
     "quake_files": "file_id bigint, file_path string, landed_at timestamp_ntz, csv_text string",
+    "csv_files": "file_id bigint, file_path string, dataset string, csv_text string",
+    "layout_reports": "file_id bigint, file_path string, edition int, content binary",
+    "provider_series": (
+        "source string, indicator string, measure string, country string, year bigint, value double"
+    ),
 }
 
 
@@ -77,6 +82,11 @@ class Inputs:
             return reader.csv(folder, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
         return conform(LOOSE_READERS[name](self.spark, folder), StructType.fromDDL(SCHEMAS[name]))
 
+    def __contains__(self, name: str) -> bool:
+        """Whether an input has been delivered at all."""
+        packed = name in self._readers or exists(self.spark, self._table_path(name))
+        return packed or bool(self.loose_folder(name))
+
     def loose_folder(self, name: str) -> str | None:
         """The folder of an input that comes as loose files; None if it comes as a table."""
         folder = f"{self._folder}/{name}"
@@ -88,11 +98,10 @@ class Inputs:
         """An input whose rows are whole files, responses or blocks, spread over all cores.
 
         Spark splits a scan by bytes, but a few compressed megabytes of these are seconds of
-        decoding. An input that already has a file per core is not shuffled.
+        decoding. An input whose scan already has a task per core is not shuffled.
         """
         rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        path = self.loose_folder(name) or self._table_path(name)
-        if name in self._readers or file_count(self.spark, path) >= cores:
+        if name in self._readers or rows.rdd.getNumPartitions() >= cores:
             return rows
         return rows.repartition(cores, rows.columns[0])
 

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -81,9 +82,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def file_count(spark: SparkSession, path: str) -> int:
+def folder_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getFileCount()
+    return system.getContentSummary(location).getLength()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -108,23 +109,31 @@ class Journal:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        last = self._last_file()
-        number = int(last.getName().removesuffix(".json")) + 1 if last else 1
-        final = self._folder.suffix(f"/{number:012d}.json")
+        final = self._file(self._length() + 1)
         if not self._system.rename(draft, final):
             raise OSError(f"could not add {final.toString()}; is another writer active?")
 
     def latest(self) -> dict[str, Any]:
         """The newest record; empty if there is none."""
-        last = self._last_file()
+        last = self._length()
         if not last:
             return {}
-        stream = self._system.open(last)
+        stream = self._system.open(self._file(last))
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def _last_file(self) -> Any:
-        found = self._system.globStatus(self._folder.suffix("/*.json"))
-        return found[-1].getPath() if found else None
+    def _file(self, number: int) -> Any:
+        return self._folder.suffix(f"/{number:012d}.json")
+
+    def _length(self) -> int:
+        """Records are numbered from 1 without gaps, so their count is found without a listing."""
+
+        def absent(number: int) -> bool:
+            return not self._system.exists(self._file(number))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=absent) - 1

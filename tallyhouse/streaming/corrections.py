@@ -1,65 +1,29 @@
-"""Turning a stream of versioned rows into signed changes, so that totals can be corrected."""
+"""Turning a batch of versioned rows into signed changes, so that totals can be corrected."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
-
-# The state is kept in pages of neighbouring ids: large enough to work on as a frame, and bounded.
-IDS_PER_PAGE = 4_096
-
-
-@dataclass(frozen=True)
-class _Versions:
-    columns: list[str]
-    id: str
-    version: str
 
-    def newest(self, frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat([frame[self.columns] for frame in frames])
-        return rows.sort_values(self.version).drop_duplicates(self.id, keep="last")
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.latest import first_per_key
 
-    def thin_out(self, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            yield self.newest([chunk])
 
-    def revise_page(
-        self, _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        before = [pd.DataFrame(dict(zip(self.columns, state.get)))] if state.exists else []
-        after = before
-        for chunk in chunks:
-            after = [self.newest([*after, chunk])]
-        state.update(tuple(after[0][name].tolist() for name in self.columns))
-        signed = [page.assign(change=-1) for page in before] + [after[0].assign(change=1)]
-        changes = pd.concat(signed).drop_duplicates([self.id, self.version], keep=False)
-        # Every row that a stateful function returns is costly, so a page gives one row of arrays.
-        yield pd.DataFrame({name: [column.to_numpy()] for name, column in changes.items()})
+def signed_changes(
+    fresh: DataFrame, earlier: DataFrame, id_column: str, version_column: str
+) -> DataFrame:
+    """Add `change`: 1 for a row that becomes the newest of its id, -1 for the one it displaces.
 
-
-def signed_changes(rows: DataFrame, id_column: str, version_column: str) -> DataFrame:
-    """Add `change`: 1 when a row becomes the newest version of its id, -1 when it stops being so.
-
-    Ids and versions are whole numbers and never null. Repeats and outdated rows give nothing.
-    Tasks drop the versions that they can see are outdated before the shuffle, so a heavily
-    corrected id does not flood its page.
+    `fresh` has one row per id and should be stored; `earlier` has any versions that came before.
+    Repeats and outdated rows give nothing. As long as the batch's ids fit a broadcast, `earlier` is
+    only scanned, and just its rows of those ids are shuffled.
     """
-    versions = _Versions(rows.columns, id_column, version_column)
-    page = StructType([StructField(f.name, ArrayType(f.dataType)) for f in rows.schema])
+    concerned = earlier.join(broadcast_if_small(fresh.select(id_column)), id_column, "left_semi")
+    newest = first_per_key(concerned, [id_column], [F.desc(version_column)])
+    old, new = (
+        rows.select(id_column, F.struct(*fresh.columns, F.lit(change).alias("change")).alias(name))
+        for rows, change, name in ((newest, -1, "old"), (fresh, 1, "new"))
+    )
     return (
-        rows.mapInPandas(versions.thin_out, rows.schema)
-        .withColumn("page", F.expr(f"{id_column} div {IDS_PER_PAGE}"))
-        .groupBy("page")
-        .applyInPandasWithState(
-            versions.revise_page,
-            StructType([*page, StructField("change", ArrayType(LongType()))]),
-            page,
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-        .select(F.inline(F.arrays_zip(*rows.columns, "change")))
+        new.join(old, id_column, "left")
+        .where(f"old IS NULL OR new.{version_column} > old.{version_column}")
+        .select(F.inline(F.array_compact(F.array("old", "new"))))
     )

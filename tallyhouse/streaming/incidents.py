@@ -1,15 +1,17 @@
 """Streams over the rows of the incident sheet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import calendar_date, epoch_micros
+from tallyhouse.functions.dates import calendar_date
 from tallyhouse.operators.countries import CountryCodes
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.latest import first_per_key
 from tallyhouse.operators.timelines import spells
 from tallyhouse.plans.current import is_known, with_casualties
-from tallyhouse.sinks.merge import append_batch, fold_batch
+from tallyhouse.sinks.merge import add_run, extend_partitions, fold_batch
+from tallyhouse.sinks.versions import partition_values
 from tallyhouse.sinks.warehouse import EXTERNAL, STATE, Warehouse
 from tallyhouse.storage import materialize
 from tallyhouse.streaming.corrections import signed_changes
@@ -24,6 +26,7 @@ SCHEMA = (
 MONTHLY_TOTALS = f"{EXTERNAL}.incident_monthly"
 WAVES = f"{EXTERNAL}.incident_waves"
 _CASUALTY_TALLY = f"{STATE}.incident_monthly"
+_CONTRIBUTIONS = f"{STATE}.incident_contributions"
 _SIGHTINGS = f"{STATE}.incident_waves"
 
 
@@ -37,31 +40,32 @@ def maintain_monthly_totals(
 ) -> DataStreamWriter:
     """Keep the incidents and casualties of each country code and month, as last corrected.
 
-    A correction takes back what its incident added before. Sums of doubles cannot be taken back
-    exactly, so incidents are tallied by their casualty figures and the sums are made from that.
+    A correction takes back what its incident added before, which a narrow table remembers. Sums of
+    doubles cannot be taken back exactly, so incidents are tallied by their casualty figures and the
+    sums are made from that.
     """
     month = calendar_date(F.col("iyear"), F.col("imonth"), F.lit(1))
     rows = with_casualties(codes.attach(incidents, "country_txt")).select(
-        "eventid",
-        epoch_micros(F.col("received_at")).alias("version"),
-        "country_code",
-        month.cast("string").alias("month"),
-        "killed",
-        "wounded",
-    )
-    # A version without a month counts nowhere, but must still displace the one before it.
-    changes = signed_changes(rows, "eventid", "version").where("month IS NOT NULL")
-    changes = changes.selectExpr(
-        "country_code", "date(month) AS month", "killed", "wounded", "change AS incidents"
+        "eventid", "received_at", "country_code", month.alias("month"), "killed", "wounded"
     )
     sums = [F.sum(F.col(name) * F.col("incidents")).alias(name) for name in ("killed", "wounded")]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(warehouse, _CASUALTY_TALLY, batch, _tally, batch_id)
+        fresh = materialize(first_per_key(batch, ["eventid"], [F.desc("received_at")]), "incidents")
+        known = warehouse.current(_CONTRIBUTIONS)
+        earlier = warehouse.scan(known) if known else fresh.limit(0)
+        changes = signed_changes(fresh, earlier, "eventid", "received_at")
+        # A version without a month counts nowhere, but has still displaced the one before it.
+        changes = changes.where("month IS NOT NULL").selectExpr(
+            "country_code", "month", "killed", "wounded", "change AS incidents"
+        )
+        fold_batch(warehouse, _CASUALTY_TALLY, changes, _tally, batch_id)
+        # Remembered only now: were the batch to fail before it is counted, it must still look new.
+        add_run(warehouse, _CONTRIBUTIONS, fresh, ["eventid"], ["received_at"])
         months = warehouse.read(_CASUALTY_TALLY).groupBy("country_code", "month")
         warehouse.replace(MONTHLY_TOTALS, months.agg(F.sum("incidents").alias("incidents"), *sums))
 
-    return each_batch(changes, warehouse, MONTHLY_TOTALS, store)
+    return each_batch(rows, warehouse, MONTHLY_TOTALS, store)
 
 
 def waves_of(sightings: DataFrame, quiet_days: int) -> DataFrame:
@@ -70,12 +74,32 @@ def waves_of(sightings: DataFrame, quiet_days: int) -> DataFrame:
     return waves.withColumnRenamed("members", "incidents")
 
 
-def _reopened(waves: DataFrame, fresh: DataFrame, quiet_days: int) -> DataFrame:
-    """(gname, since): from when the waves of each group with fresh sightings can have changed."""
-    earliest = fresh.groupBy("gname").agg(F.min("date").alias("earliest"))
-    in_reach = F.datediff("earliest", "last_date") <= quiet_days
-    since = F.min(F.least("earliest", F.when(in_reach, F.col("first_date")))).alias("since")
-    return earliest.join(waves, "gname", "left").groupBy("gname").agg(since)
+def _reopened(warehouse: Warehouse, fresh: DataFrame, quiet_days: int) -> DataFrame:
+    """(gname, year, spans): the days on which waves can change, listed under each of their years.
+
+    Those are the runs of the fresh dates themselves, and the stored waves within reach of them.
+    """
+    dates = fresh.select("gname", "date", F.lit(0).alias("eventid"))
+    spans = materialize(waves_of(dates, quiet_days).drop("incidents"), "fresh_spans")
+    stored = warehouse.current(WAVES)
+    (since,) = spans.agg(F.year(F.date_sub(F.min("first_date"), quiet_days))).first()
+    if stored and since is not None:
+        years = [int(partition_values(folder)[0]) for folder in stored.folders]
+        waves = warehouse.scan(stored.only([year for year in years if year >= since]))
+        in_reach = F.expr(
+            f"gname = name AND datediff(first_date, last) <= {quiet_days}"
+            f" AND datediff(first, last_date) <= {quiet_days}"
+        )
+        reached = waves.join(spans.toDF("name", "first", "last"), in_reach, "left_semi")
+        spans = spans.unionByName(reached.drop("incidents"))
+    each_year = F.explode(F.sequence(F.year("first_date"), F.year("last_date")))
+    listed = F.collect_list(F.struct("first_date", "last_date")).alias("spans")
+    return spans.withColumn("year", each_year).groupBy("gname", "year").agg(listed)
+
+
+def _within_spans(date: str) -> Column:
+    within = F.exists("spans", lambda s: F.col(date).between(s["first_date"], s["last_date"]))
+    return within.eqNullSafe(True)
 
 
 def maintain_waves(
@@ -84,22 +108,26 @@ def maintain_waves(
     """Keep each group's waves of activity; a pause of more than `quiet_days` ends a wave.
 
     Every row counts under its own group and date. A late one can join two old waves, so the
-    sightings are kept, in a table that is only appended to. Waves that ended well before a batch's
-    dates are not counted again.
+    sightings are kept. They lie in folders by year, as do the waves by the year in which they end.
+    A batch recounts only the waves within reach of its dates, and reads and writes only their
+    years.
     """
     date = calendar_date(F.col("iyear"), F.col("imonth"), F.col("iday")).alias("date")
     sightings = incidents.where(is_known("gname")).select("gname", date, "eventid").dropna()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fresh = append_batch(warehouse, _SIGHTINGS, batch.distinct(), batch_id)
-        history = warehouse.read(_SIGHTINGS)
-        if not warehouse.current(WAVES):
-            warehouse.replace(WAVES, waves_of(history, quiet_days))
-            return
-        waves = warehouse.read(WAVES)
-        reopened = materialize(_reopened(waves, fresh, quiet_days), "reopened")
-        closed = waves.join(reopened, "gname", "left").where("(last_date >= since) IS NOT TRUE")
-        recent = lookup_join(history, reopened, ["gname"]).where("date >= since")
-        warehouse.replace(WAVES, closed.drop("since").unionByName(waves_of(recent, quiet_days)))
+        fresh = materialize(batch.distinct().withColumn("year", F.year("date")), "sightings")
+        extend_partitions(warehouse, _SIGHTINGS, fresh, "year")
+        reopened = materialize(_reopened(warehouse, fresh, quiet_days), "reopened")
+        (years,) = reopened.agg(F.collect_set("year")).first()
+        history = lookup_join(warehouse.read(_SIGHTINGS, years), reopened, ["gname", "year"])
+        waves = waves_of(history.where(_within_spans("date")), quiet_days)
+        waves = waves.withColumn("year", F.year("last_date"))
+        if warehouse.current(WAVES):
+            stored = warehouse.read(WAVES, years).withColumn("year", F.year("last_date"))
+            placed = stored.join(reopened, ["gname", "year"], "left")
+            waves = waves.unionByName(placed.where(~_within_spans("last_date")).drop("spans"))
+        by_year = waves.hint("rebalance", F.col("year"))
+        warehouse.replace_partitions(WAVES, by_year, ["year"], hidden=["year"], emptied=years)
 
     return each_batch(sightings, warehouse, WAVES, store)

@@ -10,8 +10,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyhouse.sources.tables import SCHEMAS
-
 NAN, INF = float("nan"), float("inf")
 LATE = datetime(2023, 3, 12, 2, 30, 0, 1)
 FIRST_ID = 10**12
@@ -138,7 +136,7 @@ EDGE_ROWS = {
 
 def with_edge_rows(data_dir: Path, folder: Path) -> str:
     """Copy the input tables into `folder`, with the edge rows added."""
-    for name in [*SCHEMAS, "incidents"]:
+    for name in (path.stem for path in data_dir.glob("*.parquet")):
         table = pq.read_table(data_dir / f"{name}.parquet")
         table = table.cast(pa.schema(field.with_nullable(True) for field in table.schema))
         added = pa.Table.from_pylist(EDGE_ROWS.get(name, []), table.schema)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.countries import CountryCodes
+from tallyhouse.sinks.merge import runs_of
 from tallyhouse.streaming import incidents, indicators, quakes, runner
 from tests.helpers import arrow_table, assert_rows, frame
 
@@ -25,11 +26,11 @@ def codes(spark):
 def stream(spark, tmp_path, warehouse, monkeypatch):
     """Run a job over deliveries, one batch each.
 
-    The job dies right after it has published its table for the second batch, before its progress
-    is saved. It is then started again, and so gets that batch twice.
+    The job dies right after it has published its table, or `dies_at`, for the second batch, before
+    its progress is saved. It is then started again, and so gets that batch twice.
     """
 
-    def run(job, schema, table, deliveries, *fixed):
+    def run(job, schema, table, deliveries, *fixed, dies_at=None):
         landing = tmp_path / "landing"
         landing.mkdir()
         for number, rows in enumerate(deliveries):
@@ -38,7 +39,7 @@ def stream(spark, tmp_path, warehouse, monkeypatch):
 
         def publish_and_die(name, version):
             publish(name, version)
-            if name == table and next(published) == 2:
+            if name in (dies_at or table, runs_of(table)) and next(published) == 2:
                 raise OSError("dying on purpose")
 
         def catch_up():
@@ -85,7 +86,8 @@ def test_daily_totals_count_each_earthquake_once_a_day(stream):
     assert_rows(totals, [(date(2022, 3, 1), 4, 2, 6.0, 2), (date(2022, 3, 2), 1, 1, 2.0, 0)])
 
 
-def test_corrections_take_back_what_their_incident_added(stream, codes):
+@pytest.mark.parametrize("dies_at", [None, "state.incident_monthly"])
+def test_corrections_take_back_what_their_incident_added(stream, codes, dies_at):
     deliveries = [
         [incident(1, (2020, 1, 5), killed=INF), incident(2, (2020, 1, 0), 5, killed=0.1)],
         [incident(1, (2020, 2, 5), 2, "Qatar", killed=NAN), incident(-3, (1, 3, 1))],
@@ -101,7 +103,7 @@ def test_corrections_take_back_what_their_incident_added(stream, codes):
         ("QAT", date(2020, 2, 1), 1, 0.0, 0.0),
         (None, date(1, 1, 1), 1, 1.0, 0.0),
     ]
-    assert_rows(stream(job, incidents.SCHEMA, table, deliveries, codes), expected)
+    assert_rows(stream(job, incidents.SCHEMA, table, deliveries, codes, dies_at=dies_at), expected)
 
 
 def test_a_late_row_joins_two_waves(stream):
@@ -125,6 +127,37 @@ def test_a_late_row_joins_two_waves(stream):
     )
 
 
+def test_a_batch_reads_and_writes_only_the_years_of_the_waves_in_its_reach(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    def deliver(number, *days):
+        rows = [incident(eventid, day) for eventid, day in enumerate(days)]
+        pq.write_table(arrow_table(incidents.SCHEMA, rows), landing / f"{number}.parquet")
+        arrivals = runner.arrivals(spark, str(landing), incidents.SCHEMA)
+        runner.catch_up(spark, incidents.maintain_waves(arrivals, warehouse))
+        return set(warehouse.current(incidents.WAVES).folders)
+
+    def recording(version):
+        if version.base.startswith("state."):
+            read.update(folder[-4:] for folder in version.folders)
+        return scan(version)
+
+    (landing := tmp_path / "landing").mkdir()
+    before = deliver(1, (1995, 5, 1), (2000, 12, 20), (2001, 1, 5), (2001, 8, 1), (2010, 1, 1))
+    scan, read = warehouse.scan, set()
+    monkeypatch.setattr(warehouse, "scan", recording)
+    after = deliver(2, (2001, 2, 4))
+    assert read == {"2000", "2001"} and {folder[-4:] for folder in before ^ after} == {"2001"}
+    assert deliver(3, (2001, 0, 0)) == after
+    expected = [
+        ("G", date(1995, 5, 1), date(1995, 5, 1), 1),
+        ("G", date(2000, 12, 20), date(2001, 2, 4), 3),
+        ("G", date(2001, 8, 1), date(2001, 8, 1), 1),
+        ("G", date(2010, 1, 1), date(2010, 1, 1), 1),
+    ]
+    assert_rows(warehouse.read(incidents.WAVES), expected)
+
+
 def test_older_and_missing_readings_never_displace_the_latest(spark, stream, codes):
     def block(label, oman, qatar):
         headers = [["Oman", "Theft"], ["Qatar", "Theft"], ["Oman", "Unlisted"]]
