@@ -1,4 +1,8 @@
-"""Expressions over JSON documents."""
+"""Expressions over JSON documents.
+
+A document is parsed into a variant, which is fast and keeps every digit. A variant cannot hold a
+repeated key or a very large value, so such a document is read with `read_as` instead.
+"""
 
 import re
 from collections.abc import Iterable
@@ -9,15 +13,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END = "end of document"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+
+def _sealed(body: Column) -> Column:
+    """Spark's parser ignores what follows the first value; inside a list, such junk is an error."""
+    return F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))
 
 
 def parse_document(body: Column) -> Column:
-    """Parse JSON text once, for `document_field`; null if it is not exactly one valid value.
+    """Parse JSON text once, for `document_field`; null if it is invalid or fits no variant."""
+    return F.try_parse_json(_sealed(body))
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text as the
-    first item of a two-item list makes trailing junk an error too.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+
+def read_as(text: Column, schema: str) -> Column:
+    """JSON text of any size as `schema`. A string field takes any value, as its JSON text."""
+    return F.from_json(text, schema, _STANDARD_JSON)
+
+
+def fits_no_variant(body: Column, document: Column) -> Column:
+    """Whether `body` is exactly one valid JSON value although it gave no `document`."""
+    rest = F.slice(read_as(_sealed(body), "array<string>"), 2, 2)
+    return F.when(document.isNull(), rest == F.lit([_END]))
 
 
 def document_field(document: Column, path: str, schema: str) -> Column:

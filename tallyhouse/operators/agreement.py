@@ -5,7 +5,7 @@ The input has one `value` per `series`, `place` and `period`, and each series' `
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join
@@ -16,56 +16,64 @@ TOLERANCE = 0.02
 MIN_AGREEMENT = 0.6
 MIN_POINTS = 10
 MIN_PLACES = 3
+# Flags and constants, with fewer different values than this, agree with too much by chance.
+MIN_LEVELS = 4
 
-# Fingerprints know a value to within this ratio, and pair each place with this many others.
-_BAND_RATIO = 1.05
-_NEIGHBOURS = 2
-_FINGERPRINTS_PER_SHARE = 1_000
+# Values that agree lie in the same band of their logarithm, or in neighbouring ones.
+_BAND_WIDTH = -math.log(1 - TOLERANCE) * 1.001
+_POINTS_PER_SHARE = 1_000
 
 
-def _fingerprints(values: DataFrame) -> DataFrame:
-    """One `fingerprint` for the rough values of a series in two places in one period.
-
-    One value is shared by chance too often. Places are paired off in an order that is drawn anew
-    for each period but is the same for all series, so series that overlap share many pairs.
-    """
-    magnitude = F.floor(F.log(F.abs("value")) / math.log(_BAND_RATIO))
-    mark = F.xxhash64("place", F.signum("value"), magnitude)
-    drawn = Window.partitionBy("series", "period").orderBy(F.xxhash64("place", "period"))
-    neighbours = F.array(*[F.lead(mark, step + 1).over(drawn) for step in range(_NEIGHBOURS)])
-    return (
-        values.where("value != 0")
-        .withColumn("neighbours", neighbours)
-        .withColumn("neighbour", F.explode("neighbours"))
-        .where("neighbour IS NOT NULL")
-        .select("series", "provider", F.xxhash64("period", mark, "neighbour").alias("fingerprint"))
+def _agreeing_points(values: DataFrame) -> DataFrame:
+    """(a, b, agreeing) for all series of different providers that agree on any value but zero."""
+    filled = values.where("value != 0")
+    varied = filled.groupBy("series").agg(F.count_distinct("value").alias("levels"))
+    points = materialize(
+        filled.join(varied.where(F.col("levels") >= MIN_LEVELS), "series", "left_semi").select(
+            F.struct("place", "period", (F.col("value") > 0).alias("positive")).alias("cell"),
+            F.floor(F.log(F.abs("value")) / _BAND_WIDTH).alias("band"),
+            "provider",
+            "series",
+            "value",
+        ),
+        "points",
+    )
+    # A point is sent only to the later providers that have a point nearby, never to its own.
+    present = points.groupBy("cell", "band").agg(F.collect_set("provider").alias("providers"))
+    later = F.filter("providers", lambda other: other > F.col("provider"))
+    probes = materialize(
+        points.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+        .join(present, ["cell", "band"])
+        .select("cell", "band", F.explode(later), "series", "value")
+        .toDF("cell", "band", "provider", "a", "value_a"),
+        "probes",
     )
+    keys = ["cell", "band", "provider"]
+    met = salted_join(probes, points.toDF(*keys, "b", "value_b"), keys, _POINTS_PER_SHARE)
+    one, other = F.col("value_a"), F.col("value_b")
+    agrees = F.abs(one - other) <= TOLERANCE * F.greatest(F.abs(one), F.abs(other))
+    return met.where(agrees).groupBy("a", "b").agg(F.count("*").alias("agreeing"))
 
 
 def agreeing_series(values: DataFrame) -> DataFrame:
     """(a, b, points, places, agreement) for series of different providers whose values agree.
 
-    Series that share a fingerprint are compared on all the places and periods that they have in
-    common; `agreement` is the share of those `points` at which they agree. The more points two
-    equal series share, the less likely they are to be missed. `values` is read several times.
+    `points` are the places and periods that two series have in common, except where both are zero,
+    and `agreement` is the share of those at which they agree. Series meet only through points at
+    which they nearly agree, and every pair that reaches the minimums above is found. `values` is
+    read several times.
     """
-    prints = materialize(_fingerprints(values), "fingerprints")
-    left, right = (prints.toDF(side, f"provider_{side}", "fingerprint") for side in "ab")
-    met = salted_join(left, right, ["fingerprint"], _FINGERPRINTS_PER_SHARE)
+    hopeful = _agreeing_points(values).where(F.col("agreeing") >= MIN_POINTS * MIN_AGREEMENT)
     values = values.select("series", "place", "period", "value")
-    one, other = F.col("value_a"), F.col("value_b")
-    agrees = F.abs(one - other) <= TOLERANCE * F.greatest(F.abs(one), F.abs(other))
     return (
-        met.where("provider_a < provider_b")
-        .select("a", "b")
-        .distinct()
-        .join(values.toDF("a", "place", "period", "value_a"), "a")
+        hopeful.join(values.toDF("a", "place", "period", "value_a"), "a")
         .join(values.toDF("b", "place", "period", "value_b"), ["b", "place", "period"])
+        .where("value_a != 0 OR value_b != 0")
         .groupBy("a", "b")
         .agg(
             F.count("*").alias("points"),
             F.count_distinct("place").alias("places"),
-            F.avg(agrees.cast("int")).alias("agreement"),
+            (F.max("agreeing") / F.count("*")).alias("agreement"),
         )
         .where((F.col("points") >= MIN_POINTS) & (F.col("places") >= MIN_PLACES))
         .where(F.col("agreement") >= MIN_AGREEMENT)

@@ -6,7 +6,7 @@ the calendar then bounds its length, so it is safe to sort each series in one ta
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import reading_difference
@@ -14,6 +14,9 @@ from tallyhouse.functions.numbers import reading_difference
 # A trend's level is taken from this many of the newest readings.
 LEVEL_READINGS = 7
 
+# A reading has ten decimal places.
+_FRACTIONS = 10**10
+
 
 def with_year_change(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `previous_value` from the same day a year earlier, and the `change` since then."""
@@ -46,6 +49,31 @@ def fill_missing_years(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_parts(reading: Column) -> Column:
+    """A reading as its `whole` part and the `fraction` above that, which sort like the number.
+
+    A reading may use all digits of a decimal; apart, its parts leave room for exact sums.
+    """
+    fraction = F.pmod(reading, F.lit(1)).cast("decimal(10,10)") * _FRACTIONS
+    return F.struct(F.floor(reading).alias("whole"), fraction.cast("bigint").alias("fraction"))
+
+
+def _sum(*terms: tuple[int, Column]) -> Column:
+    """The sum of (multiplier, number in parts) terms, in parts."""
+    whole, fraction = (sum(n * parts[name] for n, parts in terms) for name in ("whole", "fraction"))
+    carried = (whole + F.floor(fraction / _FRACTIONS)).cast("decimal(38,0)")
+    return F.struct(carried.alias("whole"), F.pmod(fraction, F.lit(_FRACTIONS)).alias("fraction"))
+
+
+def _size(parts: Column) -> Column:
+    return F.when(parts["whole"] < 0, _sum((-1, parts))).otherwise(parts)
+
+
+def _as_double(parts: Column) -> Column:
+    size = _size(parts)["whole"].cast("double") + _size(parts)["fraction"] / _FRACTIONS
+    return F.when(parts["whole"] < 0, -size).otherwise(size)
+
+
 def _with_doubled_median(rows: DataFrame, keys: Sequence[str], of: str, name: str) -> DataFrame:
     """Add the sum of a series' two middle values; unlike their mean, it needs no further digit."""
     ascending = Window.partitionBy(*keys).orderBy(of)
@@ -54,7 +82,9 @@ def _with_doubled_median(rows: DataFrame, keys: Sequence[str], of: str, name: st
     lower = F.max(F.when(F.col("_off_centre").isin(-1, 0), F.col(of))).over(whole)
     upper = F.max(F.when(F.col("_off_centre").isin(0, 1), F.col(of))).over(whole)
     placed = rows.withColumn("_off_centre", off_centre)
-    return placed.withColumn(name, lower + upper).drop("_off_centre")
+    middles = placed.withColumns({"_lower": lower, "_upper": upper})
+    doubled = _sum((1, F.col("_lower")), (1, F.col("_upper")))
+    return middles.withColumn(name, doubled).drop("_off_centre", "_lower", "_upper")
 
 
 def outliers(readings: DataFrame, keys: Sequence[str], factor: int, min_readings: int) -> DataFrame:
@@ -63,27 +93,27 @@ def outliers(readings: DataFrame, keys: Sequence[str], factor: int, min_readings
     Series that are too short, or whose median deviation is zero, have no outliers. The test is
     made in decimals, on twice the deviations and four times their median, so nothing is rounded.
     """
-    series, value, unit = Window.partitionBy(*keys), F.col("value"), F.col("unit")
-    # The sums need five spare digits. A series that leaves none is worked out in millions.
-    sized = readings.withColumns(
-        {
-            "readings": F.count("*").over(series),
-            "unit": F.when(F.max(F.abs(value)).over(series) < 1e22, 1).otherwise(1_000_000),
-        }
-    ).where(F.col("readings") >= min_readings)
-    in_units = F.when(unit == 1, value).otherwise(value / 1_000_000).cast("decimal(33,10)")
-    centred = _with_doubled_median(sized.withColumn("amount", in_units), keys, "amount", "median_2")
-    deviation_2 = F.abs(F.col("amount") + F.col("amount") - F.col("median_2"))
-    spread = _with_doubled_median(
-        centred.withColumn("deviation_2", deviation_2), keys, "deviation_2", "mad_4"
+    count, parts = F.count("*").over(Window.partitionBy(*keys)), _in_parts(F.col("value"))
+    sized = readings.withColumns({"readings": count, "parts": parts})
+    sized = sized.where(F.col("readings") >= min_readings)
+    median_2, deviation_2, mad_4 = map(F.col, ("median_2", "deviation_2", "mad_4"))
+    centred = (
+        _with_doubled_median(sized, keys, "parts", "median_2")
+        .withColumn("deviation_2", _sum((2, F.col("parts")), (-1, median_2)))
+        .withColumn("deviation_2", _size(deviation_2))
     )
-    mad_4 = F.col("mad_4")
-    return spread.where((mad_4 > 0) & (F.col("deviation_2") * 2 > mad_4 * factor)).select(
-        *keys,
-        "date",
-        value.cast("double"),
-        (F.col("median_2").cast("double") * unit / 2).alias("series_median"),
-        (mad_4.cast("double") * unit / 4).alias("series_mad"),
+    varies = (mad_4["whole"] > 0) | (mad_4["fraction"] > 0)
+    beyond = _sum((factor, mad_4), (-2, deviation_2))["whole"] < 0
+    return (
+        _with_doubled_median(centred, keys, "deviation_2", "mad_4")
+        .where(varies & beyond)
+        .select(
+            *keys,
+            "date",
+            F.col("value").cast("double"),
+            (_as_double(median_2) / 2).alias("series_median"),
+            (_as_double(mad_4) / 4).alias("series_mad"),
+        )
     )
 
 

@@ -144,14 +144,19 @@ def indicator_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The evidence is in the figures: the national yearly values of a proposed pair agree wherever
     both have one. `label_overlap` is the share of words that the labels have in common. A pair
-    is 'strong' if it was seen in at least five countries, else 'weak'.
+    is 'strong' if it was seen in at least five countries, else 'weak'. The figures in
+    `provider_series` take part if that input is delivered.
     """
-    national = all_observations(Inputs(spark, data_dir)).where(
-        f"country_code IS NOT NULL AND (NOT startswith(source, 'stats_') OR {NATIONAL_FIGURE})"
-    )
+    inputs = Inputs(spark, data_dir)
+    national = all_observations(inputs).withColumn("year", F.year("date"))
+    national = national.where(f"NOT startswith(source, 'stats_') OR {NATIONAL_FIGURE}")
+    if "provider_series" in inputs:
+        further = inputs["provider_series"].withColumn("value", finite_or_null(F.col("value")))
+        national = stack([national, inputs.codes.attach(further, "country")])
     labels = ("source", "indicator", "measure")
     yearly = (
-        national.withColumns({"place": F.col("country_code"), "period": F.year("date")})
+        national.withColumnsRenamed({"country_code": "place", "year": "period"})
+        .dropna(subset=["place", "period", "value"])
         .groupBy(*labels, "place", "period")
         # The median over a year's revisions and periods is not moved by single slips.
         .agg(F.percentile_approx("value", 0.5, 100).alias("value"))

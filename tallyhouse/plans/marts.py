@@ -9,12 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.documents import may_mention
 from tallyhouse.operators.cubes import unpivot_blocks
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans import datasets, views
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
-from tallyhouse.storage import materialize
+
+# Looking for more metrics than this in a response costs as much as parsing it.
+_MAX_SEARCHED_METRICS = 32
 
 
 def _incidents(inputs: Inputs) -> DataFrame:
@@ -28,8 +31,13 @@ def _cubes(inputs: Inputs) -> DataFrame:
 
 
 def _feed(inputs: Inputs) -> DataFrame:
-    observations = accepted(datasets.checked_feed(inputs.files("feed_responses")))
-    return inputs.codes.attach(observations, "country", by="name")
+    """The feed, without parsing the responses that cannot hold a chosen metric of the region."""
+    responses = inputs.files("feed_responses").where(may_mention(F.col("body"), views.GULF_STATES))
+    chosen = inputs["mart_indicators"].where("dataset = 'feed'").dropna()
+    metrics = [row.indicator for row in chosen.take(_MAX_SEARCHED_METRICS + 1)]
+    if len(metrics) <= _MAX_SEARCHED_METRICS:
+        responses = responses.where(may_mention(F.col("body"), metrics))
+    return inputs.codes.attach(accepted(datasets.checked_feed(responses)), "country", by="name")
 
 
 # What stands in for each dataset of the warehouse, straight from the inputs.
@@ -123,9 +131,4 @@ def metric_latest_year(
 
     The year is picked before missing values are considered, so a metric may show only zeros.
     """
-    view, inputs = views.metric_latest_year_view(), Inputs(spark, data_dir)
-    if warehouse:
-        return view.publish(warehouse)
-    # This view reads the feed twice, so the region's part of it is parsed once and stored.
-    regional = materialize(_feed(inputs).where(F.col("country").isin(*views.GULF_STATES)), "feed")
-    return view.publish_in_session(regional, inputs["mart_indicators"])
+    return _publish(views.metric_latest_year_view(), Inputs(spark, data_dir), warehouse)

@@ -6,12 +6,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import words
 from tallyhouse.operators.columns import named
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.current import current_incidents, is_known
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import Journal, materialize, new_folder
@@ -21,19 +25,18 @@ log = logging.getLogger(__name__)
 ATTACK_TYPE = "attacktype1_txt"
 EVIDENCE_LABELS = ("weaptype1_txt", "targtype1_txt", "country_txt")
 EVIDENCE_FEATURES = 2**16
-# Attack types are a short code list. More than this means that the column holds free text.
-MAX_ATTACK_TYPES = 1_000
+# The model has a weight per type and feature. With very many types, the words share fewer features.
+MAX_MODEL_WEIGHTS = 2**23
 
 # A grouping is good enough if it leaves at most this share of the profiles' variation.
 MAX_UNEXPLAINED = 0.6
 CLUSTERING_ATTEMPTS = 8
 
 
-def _attack_types(incidents: DataFrame) -> list[str]:
-    found = incidents.select(ATTACK_TYPE).distinct().take(MAX_ATTACK_TYPES + 1)
-    if len(found) > MAX_ATTACK_TYPES:
-        raise ValueError(f"found more than {MAX_ATTACK_TYPES} attack types")
-    return sorted(name for (name,) in found)
+def _numbered_types(incidents: DataFrame) -> DataFrame:
+    """Each attack type with its `label`, from 0 in the order of the names."""
+    types = number_rows(incidents.select(ATTACK_TYPE).distinct(), [F.col(ATTACK_TYPE)], "label")
+    return materialize(types.withColumn("label", F.col("label") - 1), "attack_types")
 
 
 def _with_evidence(incidents: DataFrame) -> DataFrame:
@@ -45,16 +48,18 @@ def _with_evidence(incidents: DataFrame) -> DataFrame:
 
 def train_attack_type_model(examples: DataFrame) -> PipelineModel:
     """Fit a naive Bayes classifier, which needs a single pass, to incidents of a known type."""
-    types = _attack_types(examples)
+    numbered = _numbered_types(examples)
+    types = [name for name, _ in sorted(numbered.collect(), key=lambda row: row.label)]
     if not types:
         raise ValueError("there are no incidents of a known type to learn from")
-    label = F.array_position(F.lit(types), F.col(ATTACK_TYPE)) - 1
+    features = min(EVIDENCE_FEATURES, MAX_MODEL_WEIGHTS // len(types) + 1)
     stages = [
-        HashingTF(inputCol="evidence", outputCol="features", numFeatures=EVIDENCE_FEATURES),
+        HashingTF(inputCol="evidence", outputCol="features", numFeatures=features),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
-    return Pipeline(stages=stages).fit(_with_evidence(examples).withColumn("label", label))
+    labelled = lookup_join(examples, numbered, [ATTACK_TYPE])
+    return Pipeline(stages=stages).fit(_with_evidence(labelled))
 
 
 def predict_attack_types(model: PipelineModel, incidents: DataFrame) -> DataFrame:
@@ -105,6 +110,34 @@ def _best_clustering(profiles: DataFrame, groups: int, variation: float) -> KMea
     return min(models, key=shortfall)
 
 
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """A vector from sorted (label, share) entries. JSON is the only way to one without Python."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": entries["label"]}
+    stored = F.struct(*named(parts), entries["share"].alias("values")).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored)), schema)["vector"]
+
+
+def _distances(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """(country_code, distance) from the mean profile of each member's `cluster`.
+
+    Only the types that a country has are visited; the others add their squared mean.
+    """
+    placed = lookup_join(shares, members.select("country_code", "cluster"), ["country_code"])
+    sums = placed.groupBy("cluster", "label").agg(F.sum("share").alias("total"))
+    means = lookup_join(sums, members.groupBy("cluster").count(), ["cluster"])
+    means = materialize(means.selectExpr("cluster", "label", "total / count AS mean"), "means")
+    squared_means = F.sum(F.col("mean") ** 2)
+    absent = F.greatest(F.round(F.col("all_types") - F.col("own_types"), 14), F.lit(0.0))
+    return (
+        placed.join(means, ["cluster", "label"])
+        .groupBy("country_code", "cluster")
+        .agg(F.expr("sum(pow(share - mean, 2)) AS apart"), squared_means.alias("own_types"))
+        .join(means.groupBy("cluster").agg(squared_means.alias("all_types")), "cluster")
+        .select("country_code", F.sqrt(F.col("apart") + absent).alias("distance"))
+    )
+
+
 def country_peer_clusters(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
     """Group the countries by their mix of attack types, with each one's distance from its group.
 
@@ -114,26 +147,22 @@ def country_peer_clusters(spark: SparkSession, data_dir: str, groups: int = 5) -
     inputs = Inputs(spark, data_dir)
     typed = current_incidents(inputs).where(is_known(ATTACK_TYPE))
     coded = inputs.codes.keep_coded(typed, "country_txt")
-    counts = materialize(coded.groupBy("country_code", ATTACK_TYPE).count(), "attack_types")
-
-    total = F.sum("count")
-    shares = {
-        f"share_{place}": F.sum(F.when(F.col(ATTACK_TYPE) == name, F.col("count")).otherwise(0))
-        / total
-        for place, name in enumerate(_attack_types(counts))
-    }
-    profiles = counts.groupBy("country_code").agg(total.alias("incidents"), *named(shares))
+    counts = materialize(coded.groupBy("country_code", ATTACK_TYPE).count(), "type_counts")
+    totals = counts.groupBy("country_code").agg(F.sum("count").alias("incidents"))
+    shares = lookup_join(counts, totals, ["country_code"])
+    shares = shares.join(_numbered_types(counts), ATTACK_TYPE)
+    shares = materialize(shares.withColumn("share", F.expr("count / incidents")), "shares")
+
+    entries = F.sort_array(F.collect_list(F.struct("label", "share"))).alias("entries")
+    profiles = shares.groupBy("country_code", "incidents").agg(entries)
     profiles = materialize(profiles.sortWithinPartitions("country_code"), "profiles")
-    spread = sum((F.var_pop(name) for name in shares), F.lit(0.0)) * F.count("*")
-    different, variation = profiles.agg(F.count_distinct(F.array(*shares)), spread).first()
+    countries, different = profiles.agg(F.count("*"), F.count_distinct("entries")).first()
+    clustered = profiles.withColumn("cluster", F.lit(0))
     if min(groups, different) > 1:
-        vectors = profiles.withColumn("features", array_to_vector(F.array(*shares)))
+        spread = F.sum(F.col("share") ** 2) - F.sum("share") ** 2 / countries
+        by_type = shares.groupBy("label").agg(spread.alias("spread"))
+        types, variation = by_type.agg(F.count("*"), F.sum("spread")).first()
+        vectors = profiles.withColumn("features", _sparse_vector(types, F.col("entries")))
         clustered = _best_clustering(vectors, min(groups, different), variation).transform(vectors)
-    else:
-        clustered = profiles.withColumn("cluster", F.lit(0))
-
-    # A window holds one row per country code at most.
-    peers = Window.partitionBy("cluster")
-    squares = sum(((F.col(name) - F.avg(name).over(peers)) ** 2 for name in shares), F.lit(0.0))
-    distance = F.sqrt(squares).alias("distance")
-    return clustered.select("country_code", "incidents", "cluster", distance)
+    members = materialize(clustered.select("country_code", "incidents", "cluster"), "members")
+    return members.join(_distances(shares, members), "country_code")

@@ -4,19 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_year
-from tallyhouse.functions.documents import document_field, number_text, parse_document
+from tallyhouse.functions.documents import (
+    document_field,
+    fits_no_variant,
+    number_text,
+    parse_document,
+    read_as,
+)
 from tallyhouse.functions.numbers import to_reading
 from tallyhouse.operators.columns import evaluated_once
 from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.operators.rejects import rejection
 from tallyhouse.storage import materialize
 
-OBSERVATIONS_SCHEMA = """array<struct<
+OBSERVATION_SCHEMA = """struct<
     indicator: struct<value: string>,
     country: struct<value: string>,
     date: string,
     value: variant
->>"""
+>"""
 
 DOWNLOAD = ("fetch_id", "indicator_id")
 
@@ -26,18 +32,27 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
 
     A response is usable if its body is valid JSON whose second element is an array.
     """
-    document, usable = F.col("_document"), F.col("usable")
+    body, document, items = F.col("body"), F.col("_document"), F.col("_items")
+    listed = read_as(F.get(items, 1), "array<string>")
+
+    def paging(name: str) -> Column:
+        stated = read_as(F.get(items, 0), f"{name} string")[name].try_cast("bigint")
+        number = F.coalesce(document_field(document, f"[0].{name}", "bigint"), stated)
+        return F.when(F.col("usable"), number)
+
+    observations = F.coalesce(
+        document_field(document, "[1]", f"array<{OBSERVATION_SCHEMA}>"),
+        F.transform(listed, lambda item: read_as(item, OBSERVATION_SCHEMA)),
+    )
+    as_texts = F.when(fits_no_variant(body, document), read_as(body, "array<string>"))
+    usable = document_field(document, "[1]", "array<boolean>").isNotNull() | listed.isNotNull()
     return (
-        responses.withColumn("_document", evaluated_once(parse_document(F.col("body"))))
-        .withColumn("usable", document_field(document, "[1]", "array<boolean>").isNotNull())
-        .withColumns(
-            {
-                "page": F.when(usable, document_field(document, "[0].page", "bigint")),
-                "pages": F.when(usable, document_field(document, "[0].pages", "bigint")),
-                "observations": document_field(document, "[1]", OBSERVATIONS_SCHEMA),
-            }
-        )
-        .drop("_document")
+        responses.withColumn("_document", evaluated_once(parse_document(body)))
+        .withColumn("_items", evaluated_once(as_texts))
+        .withColumn("usable", usable)
+        .withColumns({"page": paging("page"), "pages": paging("pages")})
+        .withColumn("observations", observations)
+        .drop("_document", "_items")
     )
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import document_field, parse_document
+from tallyhouse.functions.documents import document_field, fits_no_variant, parse_document, read_as
 from tallyhouse.operators.columns import evaluated_once
 from tallyhouse.operators.grids import grid_rows, name_cells, skip_banner
 from tallyhouse.operators.rejects import rejection
@@ -25,10 +25,13 @@ class SheetLayout:
 
 def open_payloads(payloads: DataFrame) -> DataFrame:
     """Add each payload's `grid`: null if the body is no JSON object, empty without `values`."""
-    payload = document_field(F.col("_document"), "", PAYLOAD_SCHEMA)
+    body, document = F.col("body"), F.col("_document")
+    payload = F.when(
+        fits_no_variant(body, document) & body.rlike(r"\A\s*\{"), read_as(body, PAYLOAD_SCHEMA)
+    ).otherwise(document_field(document, "", PAYLOAD_SCHEMA))
     grid = F.when(F.col("_payload").isNotNull(), F.coalesce("_payload.values", F.array()))
     return (
-        payloads.withColumn("_document", parse_document(F.col("body")))
+        payloads.withColumn("_document", parse_document(body))
         .withColumn("_payload", evaluated_once(payload))
         .withColumn("grid", grid)
         .drop("_document", "_payload")

@@ -7,7 +7,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from tallyhouse.plans import downloads, loads, marts, scans
+from tallyhouse.plans import downloads, loads, marts, quality, scans
 from tallyhouse.sources.service import Service, fetch_page
 from tests.helpers import assert_rows, frame, write_inputs
 
@@ -53,6 +53,29 @@ def test_feed_load_keeps_gaps_and_rejects_what_is_unusable(spark, tmp_path, ware
     assert_rows(reasons, [("date is not a year", 1), ("unusable response", len(broken))])
 
 
+# Each makes valid JSON that no variant can hold.
+AWKWARD_FIELDS = {"repeated key": '"x": 1, "x": 2', "long text": f'"x": "{"y" * 21_000_000}"'}
+
+
+@pytest.mark.parametrize("awkward", AWKWARD_FIELDS)
+def test_valid_json_loads_although_it_is_large_or_repeats_a_key(spark, tmp_path, awkward):
+    def widened(text: str) -> str:
+        return text.replace("{", f"{{{AWKWARD_FIELDS[awkward]}, ", 1)
+
+    feed = widened(body(("A", "2020", 1.005), ("B", None, "7"), page=2, pages=2)[:-2] + ", 5]]")
+    grid = widened('{"values": [["a", "b"], []]}')
+    data_dir = write_inputs(
+        tmp_path,
+        feed_responses=responses(feed, f"{feed}]", widened('[{"a": 1}, {}]')),
+        sheet_payloads=[(n, "s", "r", FETCHED, t) for n, t in enumerate([grid, f"[{grid}]"])],
+    )
+    expected = [("M", "A", date(2020, 1, 1), Decimal("1.005")), ("M", "B", None, None), [None] * 4]
+    assert_rows(loads.load_indicator_feed(spark, data_dir).drop("response_id"), expected)
+    assert_rows(quality.feed_paging_audit(spark, data_dir), [(1, "I", 3, 2, 2, 1, 0, False)])
+    extents = scans.grid_extent(spark, data_dir).drop("range_name")
+    assert_rows(extents, [(0, "ok", 2, 2, 1), (1, "invalid", None, None, None)])
+
+
 def test_the_two_metric_marts_treat_missing_values_differently(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path,

@@ -56,3 +56,17 @@ def test_windows_and_aggregates_share_their_shuffles(spark, small_data_dir, job,
 @pytest.mark.parametrize("job", [combined.country_year_panel, metrics.metric_world_ranks])
 def test_each_response_is_parsed_once(spark, small_data_dir, job):
     assert plan_of(job(spark, small_data_dir)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("job", [marts.metric_mart, marts.metric_latest_year])
+def test_feed_marts_read_the_stored_feed_and_sift_it_before_parsing(spark, small_data_dir, job):
+    view = job(spark, small_data_dir)
+    assert all(small_data_dir in path for path in view.inputFiles())
+    plan = plan_of(view)
+    assert re.search(r"Contains\(body#\d+, Oman\)", plan).start() < plan.index("parseJson")
+
+
+def test_an_input_with_a_task_per_core_is_not_shuffled(spark, small_data_dir, settings):
+    assert "Exchange" in plan_of(Inputs(spark, small_data_dir).files("workbooks"))
+    settings("spark.sql.files.maxPartitionBytes", "1k")
+    assert "Exchange" not in plan_of(Inputs(spark, small_data_dir).files("workbooks"))

@@ -77,9 +77,18 @@ def test_outliers_are_judged_exactly(spark):
         short=[*body[1:], 99],
         flat=[1] * 7 + [99],
         huge=[f"{n}e26" for n in (1, 2, 2, 3, 3, 4, 4, -99)],
+        tiny_beside_huge=[*(f"1.00000{n}" for n in range(9)), "1e22"],
+        last_digit=[f"-{'9' * 28}.00000000{n:02}" for n in (1, 2, 2, 3, 3, 4, 4, 10)],
+        last_digit_on_the_line=[f"-{'9' * 28}.00000000{n:02}" for n in (1, 2, 2, 3, 3, 4, 4, 9)],
     )
     found = series.outliers(readings, ["key"], factor=6, min_readings=8).drop("date")
-    assert_rows(found, [("just_over", 0.9000000001, 0.3, 0.1), ("huge", -99e26, 2.5e26, 1e26)])
+    expected = [
+        ("just_over", 0.9000000001, 0.3, 0.1),
+        ("huge", -99e26, 2.5e26, 1e26),
+        ("tiny_beside_huge", 1e22, 1.0000045, 0.0000025),
+        ("last_digit", -1e28, -1e28, 1e-10),
+    ]
+    assert_rows(found, expected)
 
 
 def test_forecast_ignores_slips_and_never_sees_the_held_out_reading(spark):
