@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tallyhouse.plans.downloads import land_indicators
 from tallyhouse.plans.exports import copy_to_database
 from tallyhouse.plans.manifest import standard_manifest
 from tallyhouse.plans.refresh import warehouse_refresh
+from tallyhouse.plans.storing import key_tables, reload_dataset
 from tallyhouse.plans.views import GULF_STATES
 from tallyhouse.session import build_session
 from tallyhouse.sinks.database import Database
@@ -59,13 +61,22 @@ def jobs() -> dict[str, Job]:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     manifest = standard_manifest(args.states, unpacked=not args.workbooks_only)
-    warehouse = Warehouse(spark, args.warehouse)
+    manifest, warehouse = replace(manifest, scripts=args.sql), Warehouse(spark, args.warehouse)
     report = warehouse_refresh(spark, args.data, warehouse, manifest, args.resume).collect()
     for table_name, row_count, status in report:
         print(f"{table_name:<24}{'' if row_count is None else row_count:>16}  {status}")
     return int(any(line.status != "ok" for line in report))
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    dataset = standard_manifest(unpacked=not args.workbooks_only).dataset(args.dataset)
+    reload_dataset(Warehouse(spark, args.warehouse), Inputs(spark, args.data), dataset)
+
+
+def _key(spark: SparkSession, args: argparse.Namespace) -> None:
+    key_tables(Warehouse(spark, args.warehouse), standard_manifest())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job, options = jobs()[args.job], {}
     if args.warehouse:
@@ -128,13 +139,20 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--resume", action="store_true", help="keep what the last refresh built")
     sub.add_argument("--states", nargs="+", default=GULF_STATES, help="the region of the marts")
     sub.add_argument("--workbooks-only", action="store_true", help="no sheets come unpacked")
+    sub.add_argument("--sql", nargs="+", default=(), help="files to run after the views, in order")
+
+    sub = command(_reload, "load, code and key one dataset again")
+    sub.add_argument("dataset", choices=[one.target.name for one in standard_manifest().datasets])
+    sub.add_argument("--workbooks-only", action="store_true", help="no sheets come unpacked")
+
+    command(_key, "give the stored tables a primary key", data=False)
 
     sub = command(_run, "run one job")
     sub.add_argument("job", choices=jobs(), metavar="job")
     sub.add_argument("--output", help="a new folder for the result; by default it is shown")
 
     command(_script, "run a SQL file against the warehouse", data=False).add_argument("file")
-    command(_compact, "combine the small files of a merged table", data=False).add_argument("table")
+    command(_compact, "rewrite a merged table for fast reading", data=False).add_argument("table")
 
     sub = command(_stream, "bring a table up to date with the files that have landed")
     sub.add_argument("table", choices=STREAMS)

@@ -1,11 +1,15 @@
-"""Ranking tables out of page text whose layout is not known in advance."""
+"""Ranking tables out of page text whose layout is not known in advance.
 
-from collections.abc import Sequence
+Lines are first brought into one form: a tab before the first cell and for every wide gap, and a
+single space for any other gap.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import strip_marker, tokenize
+from tallyhouse.functions.text import matches, strip_marker
 from tallyhouse.operators.columns import evaluated_once
 from tallyhouse.operators.rankings import STRAY_MARKER, page_lines
 
@@ -14,80 +18,165 @@ HEADINGS = {
     "rank": r"rank|ranking|position|place|no\.|#",
     "country": "country|state|nation|economy|territory",
     "score": "score|index|value|points",
-    "change": "change|difference|trend",
+    "change": "(?:score )?(?:change|difference|trend)(?: in score)?",
+}
+_NEEDED = ["rank", "country", "score"]
+_OTHER = "other"
+# A line without wide gaps is prose rather than a heading if it has more unknown words than this.
+_MAX_OTHER_WORDS = 3
+# A page that starts a ranking with fewer entries may hold a specimen or a list of contents.
+_FEW_ENTRIES = 3
+
+_RANK = r"=?\d{1,9}[.=]?"
+_FIGURE = r"[+-]?\d+(?:[.,]\d+)*%?|(?i:n/a|new)|-"
+# What a cell looks like, with the gap before it: where all cells are set apart by wide gaps, and
+# where they are not. In the second case the change may be missing.
+_PADDED_CELLS = {
+    "rank": rf"\t({_RANK})",
+    "country": r"\t(\p{L}[^\t]*)",
+    "score": rf"\t({_FIGURE})",
+    "change": rf"\t({_FIGURE})",
+    _OTHER: r"\t([^\t]+)",
 }
-# What a cell of each column looks like, with the space before it. The change may be missing.
-_FIGURE = r"[+-]?\d+(?:[.,]\d+)?|n/a|-"
-_CELLS = {
-    "rank": r" (=?\d{1,9}[.=]?)",
-    "country": r" (\p{L}[^\d=]*?)",
-    "score": f" ({_FIGURE})",
-    "change": f"(?: ({_FIGURE}))?",
+_LOOSE_CELLS = {
+    "rank": rf"\s({_RANK})",
+    "country": r"\s(\p{L}[^\d=]*?)",
+    "score": rf"\s({_FIGURE})",
+    "change": rf"(?:\s({_FIGURE}))?",
+    _OTHER: r"\s(\S+)",
 }
-# Without a heading above them, it takes this many entries on a page to make a table.
-MIN_UNHEADED_ENTRIES = 3
+_THREE_CELLS = r"(?:\t[^\t]+){3}"
+_GROUPED_BY_COMMAS = r"[+-]?[1-9]\d{0,2}(?:,\d{3})+(?:\.\d+)?%?"
+
+
+def _plain(line: Column) -> Column:
+    text = F.translate(strip_marker(line, STRAY_MARKER), "−–|", "--\t")
+    gapped = F.regexp_replace(F.concat(F.lit("\t"), text), r"(?U)\s{2,}", "\t")
+    return F.regexp_replace(F.regexp_replace(gapped, r"(?U)\s\z", ""), r"(?U)[\s&&[^\t]]", " ")
 
 
-def _heading_columns(line: Column) -> Column:
-    """The columns that a heading line names, from left to right; null for any other line."""
-    starts = [F.regexp_instr(line, F.lit(rf"(?i) (?:{word})(?!\w)")) for word in HEADINGS.values()]
-    found = F.arrays_zip(F.array(*starts).alias("start"), F.lit(list(HEADINGS)).alias("role"))
-    roles = F.sort_array(F.filter(found, lambda heading: heading["start"] > 0))["role"]
-    needed = "".join(f"(?=.* (?:{HEADINGS[r]})(?!\\w))" for r in ("rank", "country", "score"))
-    return F.when(line.rlike(f"(?i)\\A{needed}"), roles)
+def _role(name: Column) -> Column:
+    roles = [F.when(matches(name, words), role) for role, words in HEADINGS.items()]
+    return F.coalesce(*roles, name)
 
 
-def _entries(line: Column, pattern: Column) -> Column:
+def _with_heading(lines: DataFrame) -> DataFrame:
+    """Add the `heading` that a line is: its columns, or none at all if it heads no ranking.
+
+    A known column is given by its role and any other by its name. Tables that stand side by side
+    repeat their heading, which counts once.
+    """
+    line, names, columns = F.lower("line"), F.col("names"), F.col("columns")
+    padded = line.rlike(_THREE_CELLS)
+    name = F.when(padded, r"[^\t]+").otherwise(rf"(?:{HEADINGS['change']})(?!\S)|\S+")
+    worded = ~line.rlike(rf"\s(?:{_RANK}|{_FIGURE})(?:\t|\z)")
+    width = F.nullif(F.array_position(F.slice(names, 2, F.size(names)), names[0]), F.lit(0))
+    others = F.size(F.array_except(columns, F.lit(list(HEADINGS))))
+    is_ranking = (F.size(F.array_except(F.lit(_NEEDED), columns)) == 0) & (
+        padded | (others <= _MAX_OTHER_WORDS)
+    )
+    heading = F.when(is_ranking, columns).when(padded & worded, F.array())
+    roles = F.when(worded, F.transform(F.regexp_extract_all(line, name, 0), _role))
+    return (
+        lines.withColumn("names", evaluated_once(roles))
+        .withColumn("columns", F.slice(names, 1, F.coalesce(width.cast("int"), F.size(names))))
+        .withColumn("heading", heading)
+        .drop("names", "columns")
+    )
+
+
+def _pattern(cells: Mapping[str, str]) -> Column:
+    """The expression for one entry under the line's `columns`, with a group for each."""
+    by_role = F.create_map(*[F.lit(part) for item in cells.items() for part in item])
+    parts = F.transform("columns", lambda role: F.coalesce(by_role[role], F.lit(cells[_OTHER])))
+    return F.array_join(parts, "")
+
+
+def _entries(pattern: Column) -> Column:
     """The entries of a line that consists of nothing else: several if tables stand side by side."""
-    rest_fits = F.format_string("\\G%1$s(?=(?:%1$s)*\\z)", pattern)
-    return F.regexp_extract_all(line, rest_fits, 0)
+    return F.regexp_extract_all("line", F.format_string(r"\G%1$s(?=(?:%1$s)*\z)", pattern), 0)
 
 
-def _cell(role: str) -> Column:
-    group = F.array_position("columns", role).cast("int")
-    whole = F.concat(F.lit("\\A"), "pattern", F.lit("\\z"))
-    return F.when(group > 0, F.get(F.regexp_extract_all("entry", whole, group), 0))
+def _cells() -> Column:
+    """The texts of an entry by column. Of two columns with one name, the second is numbered."""
+    whole = F.concat(F.lit(r"\A"), "pattern", F.lit(r"\z"))
 
+    def cell(name: Column, place: Column) -> Column:
+        is_first = F.array_position("columns", name) == place + 1
+        label = F.when(is_first, name).otherwise(F.concat_ws("#", name, place + 1))
+        return F.struct(label, F.get(F.regexp_extract_all("entry", whole, place + 1), 0))
 
-def _figure(role: str) -> Column:
-    return F.translate(_cell(role), ",", ".").try_cast("double").alias(role)
+    return F.when(F.col("entry").isNotNull(), F.map_from_entries(F.transform("columns", cell)))
 
 
-def find_ranking_tables(pages: DataFrame, page_key: Sequence[str]) -> DataFrame:
-    """Replace `page_text` by one row per entry of the ranking tables on the page.
+def find_ranking_tables(pages: DataFrame, file_column: str) -> DataFrame:
+    """Replace `page_text` by one row per entry of the ranking in each file's numbered pages.
 
-    A heading line sets the order of the columns for the lines below it. Entries have their
-    `line_no` and `entry_no` in that line, the page's first line as `title`, and `rank`, `tied`,
-    `country`, `score` and `change`. Prose, banners and footers do not fit and are left out.
+    A heading sets the columns for the lines after it, on later pages too. Entries have their
+    `line_no` and `entry_no` in that line, `rank`, `tied`, `country`, `score`, `change`, whether
+    that is `in_percent`, and the `other_cells` by heading. A comma groups thousands, unless some
+    figure of the file shows that it marks decimals. `doubtful` entries may belong to something
+    else.
+
+    A line that looks like a table row but is no entry gives a row with a `problem`, and its `line`.
+    Prose, banners and footers are left out.
     """
-    page = Window.partitionBy(*page_key)
-    above = page.orderBy("line_no")
-    plain = F.translate(strip_marker(F.col("line"), STRAY_MARKER), "−–|", "-- ")
-    heading = F.last("heading", ignorenulls=True).over(above)
-    cells = F.create_map(*[F.lit(part) for item in _CELLS.items() for part in item])
-    each_entry = F.posexplode(_entries(F.col("line"), F.col("pattern")))
-    entries = (
-        page_lines(pages, banner_lines=0)
-        .withColumn("line", evaluated_once(F.concat_ws(" ", F.lit(""), tokenize(plain))))
-        .where(F.col("line") != "")
-        .withColumn("heading", _heading_columns(F.col("line")))
-        .withColumns({"heading": heading, "title": F.trim(F.first("line").over(above))})
-        .withColumn("columns", F.coalesce("heading", F.lit(list(HEADINGS))))
-        .withColumn("pattern", F.array_join(F.transform("columns", lambda role: cells[role]), ""))
+    file, page = Window.partitionBy(file_column), Window.partitionBy(file_column, "page_no")
+    before, heading, cells = file.orderBy("page_no", "line_no"), F.col("heading"), F.col("cells")
+    ranking_heading = F.last(F.when(F.size(heading) > 0, heading), ignorenulls=True).over(before)
+    # The page on which the table above began, if that is no ranking.
+    alien = F.when(heading.isNotNull(), F.array(F.when(F.size(heading) == 0, F.col("page_no"))))
+    in_alien_table = F.col("alien_page").eqNullSafe(F.col("page_no"))
+    padded = _pattern(_PADDED_CELLS)
+    pattern = F.when(F.size(_entries(padded)) > 0, padded).otherwise(_pattern(_LOOSE_CELLS))
+    each_entry = F.posexplode_outer(F.when(~in_alien_table, _entries(F.col("pattern"))))
+    like_a_row = F.col("line").rlike(rf"{_THREE_CELLS}|\A\t{_RANK}\s.*\d")
+    plain = evaluated_once(_plain(F.col("line")))
+    lines = page_lines(pages, banner_lines=0).withColumn("line", plain)
+    rows = (
+        _with_heading(lines.where(F.col("line") != ""))
+        .withColumns(
+            {
+                "headed": ranking_heading.isNotNull(),
+                "columns": F.coalesce(ranking_heading, F.lit(list(HEADINGS))),
+                "alien_page": F.last(alien, ignorenulls=True).over(before)[0],
+            }
+        )
+        .where(heading.isNull())
+        .withColumn("pattern", pattern)
         .select("*", each_entry.alias("place", "entry"))
-        .withColumn("entries", F.count("*").over(page))
+        .where(F.col("entry").isNotNull() | like_a_row)
+        .withColumn("cells", evaluated_once(_cells()))
+        .withColumn("rank", F.translate(cells["rank"], "=.", "").cast("int"))
     )
-    rank, count = F.translate(_cell("rank"), "=.", "").cast("int"), F.col("entries")
-    # A lone entry ends a table from the page before, unless it ranks first: that is a specimen.
-    headed = F.col("heading").isNotNull() & ((count > 1) | (rank > 1))
-    return entries.where(headed | (count >= MIN_UNHEADED_ENTRIES)).select(
+
+    def marks_decimals(text: Column) -> Column:
+        return text.contains(",") & ~matches(text, _GROUPED_BY_COMMAS)
+
+    def figure(text: Column) -> Column:
+        decimal_comma = F.bool_or(marks_decimals(cells["score"]) | marks_decimals(cells["change"]))
+        has_decimals = decimal_comma.over(file) & text.contains(",")
+        swapped = F.when(has_decimals, F.translate(text, ",.%", "."))
+        return F.coalesce(swapped, F.translate(text, ",%", "")).try_cast("double")
+
+    leaders, all_leaders = (F.count_if(F.col("rank") == 1).over(scope) for scope in (page, file))
+    short_start = (leaders > 0) & (F.count("entry").over(page) < _FEW_ENTRIES)
+    # Nothing but a number, a word and a number may as well be a line of the contents.
+    bare = ~F.col("headed") & ~F.col("line").rlike(_THREE_CELLS)
+    doubtful = short_start & (bare | (all_leaders > leaders)) | F.col("alien_page").isNotNull()
+    problem = F.when(in_alien_table, "table is no ranking").otherwise("line does not fit its table")
+    return rows.select(
         *pages.drop("page_text").columns,
         "line_no",
         (F.col("place") + 1).alias("entry_no"),
-        "title",
-        rank.alias("rank"),
-        _cell("rank").contains("=").alias("tied"),
-        _cell("country").alias("country"),
-        _figure("score"),
-        _figure("change"),
+        "rank",
+        cells["rank"].contains("=").alias("tied"),
+        F.translate(cells["country"], "\t", " ").alias("country"),
+        figure(cells["score"]).alias("score"),
+        figure(cells["change"]).alias("change"),
+        cells["change"].endswith("%").eqNullSafe(True).alias("in_percent"),
+        F.map_filter(cells, lambda name, _: ~name.isin(*HEADINGS)).alias("other_cells"),
+        doubtful.alias("doubtful"),
+        F.when(F.col("entry").isNull(), problem).alias("problem"),
+        "line",
     )

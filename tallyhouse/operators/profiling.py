@@ -9,35 +9,39 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tallyhouse.functions.numbers import TYPE_PATTERNS, parse_as
 from tallyhouse.functions.sql import quoted
+from tallyhouse.functions.text import matches
 from tallyhouse.operators.columns import MISSING_TEXTS
 from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.storage import materialize
 
-# More differently named columns than this mean that the files have no header row.
-MAX_COLUMNS = 2_000
-
 # One bit per candidate type, narrowest first.
-_BITS = {data_type: 1 << place for place, data_type in enumerate(TYPE_PATTERNS)}
+_BITS = {name: 1 << place for place, name in enumerate([*TYPE_PATTERNS, "date", "timestamp_ntz"])}
+_DATE = r"\d{4}-\d\d-\d\d"
+_TIME = r" \d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 
-def _fields(records: DataFrame) -> DataFrame:
+def fields_of(records: DataFrame) -> DataFrame:
+    """One row per field of untyped records, with its `position`, `column_name` and `text`."""
     named = records.select("*", F.posexplode("names").alias("position", "column_name"))
     return named.withColumn("text", F.get("texts", "position"))
 
 
-def _fitting_types() -> Column:
-    """An aggregate over `_fields`: the bits of the types that fit all non-empty texts."""
+def fitting_types(dates: bool = False) -> Column:
+    """An aggregate over `fields_of`: the bits of the types that fit all non-empty texts."""
     text = F.col("text")
     bits = (
         F.when(parse_as(text, "bigint").isNotNull(), _BITS["bigint"] | _BITS["double"])
         .when(parse_as(text, "double").isNotNull(), _BITS["double"])
         .when(parse_as(text, "boolean").isNotNull(), _BITS["boolean"])
-        .otherwise(0)
     )
-    return F.bit_and(F.when(text != "", bits))
+    if dates:
+        real = text.try_cast("timestamp_ntz").isNotNull()
+        bits = bits.when(matches(text, _DATE) & real, _BITS["date"] | _BITS["timestamp_ntz"])
+        bits = bits.when(matches(text, _DATE + _TIME) & real, _BITS["timestamp_ntz"])
+    return F.bit_and(F.when(text != "", bits.otherwise(0)))
 
 
-def _narrowest(fitting: Column) -> Column:
+def narrowest_type(fitting: Column) -> Column:
     candidates = [F.when(fitting.bitwiseAND(bit) > 0, name) for name, bit in _BITS.items()]
     return F.coalesce(*candidates, F.lit("string"))
 
@@ -50,45 +54,19 @@ def infer_column_types(records: DataFrame, file_column: str) -> DataFrame:
     """
     place = [file_column, "position", "column_name"]
     columns = (
-        _fields(records)
+        fields_of(records)
         .groupBy(*place)
-        .agg(F.count_if(F.col("text") != "").alias("value_count"), _fitting_types().alias("own"))
+        .agg(F.count_if(F.col("text") != "").alias("value_count"), fitting_types().alias("own"))
     )
     overall = {"overall": (F.bit_and, F.col("own"))}
     return with_group_totals(materialize(columns, "types"), ["column_name"], overall, place).select(
         *place,
         "value_count",
-        _narrowest(F.col("own")).alias("data_type"),
-        _narrowest(F.col("overall")).alias("merged_type"),
+        narrowest_type(F.col("own")).alias("data_type"),
+        narrowest_type(F.col("overall")).alias("merged_type"),
     )
 
 
-def with_inferred_columns(records: DataFrame) -> DataFrame:
-    """Replace the arrays of untyped records by one typed column per name that any record has.
-
-    Empty texts and the columns that a record lacks are null. `records` is read twice.
-    """
-    columns = (
-        _fields(records)
-        .where(F.col("column_name").isNotNull())
-        .groupBy("column_name")
-        .agg(F.min("position").alias("position"), _narrowest(_fitting_types()).alias("data_type"))
-        .orderBy("position", "column_name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"found more than {MAX_COLUMNS} column names; do the files have headers?")
-
-    def typed(name: str, data_type: str) -> Column:
-        position = (F.array_position("names", name) - 1).cast("int")
-        return F.nullif(F.get("texts", position), F.lit("")).cast(data_type).alias(name)
-
-    carried = records.drop("names", "texts").columns
-    if taken := [name for name, _, _ in columns if name in carried]:
-        raise ValueError(f"the files use the reserved column names {taken}")
-    return records.select(*carried, *[typed(name, data_type) for name, _, data_type in columns])
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its nulls, missing markers, exact distinct values and longest text.
 

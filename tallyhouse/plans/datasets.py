@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import date_from_parts, date_from_year, parse_year
 from tallyhouse.functions.numbers import PLAIN_DECIMAL, to_reading
 from tallyhouse.functions.text import matches
-from tallyhouse.operators.checks import MaxLength, NotNull, require_key, require_rules
+from tallyhouse.operators.checks import MaxLength, NotNull
 from tallyhouse.operators.columns import (
     Step,
     apply_steps,
@@ -29,7 +29,7 @@ from tallyhouse.sinks.loading import Target
 from tallyhouse.sinks.warehouse import INTERNAL, SETTINGS
 from tallyhouse.sources.delimited import read_csv_files, read_packed_csv, typed_records
 from tallyhouse.sources.feed import yearly_observations
-from tallyhouse.sources.pdf import report_pages
+from tallyhouse.sources.pdf import Decoder, decode_pages, report_pages
 from tallyhouse.sources.sheets import SheetLayout
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.sources.xlsx import bind_columns, sheet_rows
@@ -44,13 +44,7 @@ COUNTRY_RULES = (
     MaxLength("nicename", 80),
 )
 
-
-def require_valid_countries(countries: DataFrame) -> None:
-    require_rules(countries, COUNTRY_RULES)
-    require_key(countries, ["id"])
-
-
-COUNTRIES = Target("countries", check=require_valid_countries)
+COUNTRIES = Target("countries", rules=COUNTRY_RULES, key="id")
 COUNTRY_ALIASES = Target("country_aliases")
 MART_INDICATORS = Target("mart_indicators", SETTINGS)
 
@@ -220,7 +214,9 @@ def checked_statistics_workbooks(workbooks: DataFrame) -> DataFrame:
 RANKINGS = Target("ranking", split_by="edition", expected=("2022", "2023"))
 
 
-def checked_report_rankings(reports: DataFrame, accept: Sequence[str] = ("ok",)) -> DataFrame:
+def checked_report_rankings(
+    reports: DataFrame, accept: Sequence[str] = ("ok",), decoder: Decoder = decode_pages
+) -> DataFrame:
     """The ranking lines on the listed pages of PDF reports.
 
     Only lines of exactly four tokens are accepted by default; add 'multi_word' to `accept` to
@@ -228,7 +224,7 @@ def checked_report_rankings(reports: DataFrame, accept: Sequence[str] = ("ok",))
     """
     # A page that could not be read is given one line below the banner, to carry its rejection.
     text = F.coalesce("page_text", F.concat(F.lit("\n" * BANNER_LINES), "status"))
-    pages = report_pages(reports).withColumn("page_text", text).drop("status")
+    pages = report_pages(reports, decoder).withColumn("page_text", text).drop("status")
     bad_line = F.when(~F.col("status").isin(*accept), F.concat(F.lit("line is "), "status"))
     return ranking_lines(pages).select(
         "file_id",

@@ -2,23 +2,42 @@
 
 Every load replaces the dataset's tables, puts what it rejects into `quarantine.<dataset>` with a
 reason, reads the tables back and returns their rows. An empty table is reported as a failed load.
+
+Tables that had country codes and ids get them again, so the views over them keep working. Incidents
+and yearly statistics come both unpacked and as workbooks; loading one kind keeps the other's rows.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.countries import country_dimension
-from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.profiling import with_inferred_columns
+from tallyhouse.operators.numbering import number_rows, with_unique_id
 from tallyhouse.operators.rejects import rejection
+from tallyhouse.operators.untyped import lacks_header, unique_names, with_inferred_columns
 from tallyhouse.plans import datasets
-from tallyhouse.sinks.loading import Target, load_and_read, load_tables
+from tallyhouse.plans.manifest import KEY
+from tallyhouse.plans.storing import store_delivery
+from tallyhouse.session import changed_settings, side_by_side
+from tallyhouse.sinks.loading import (
+    RESERVED_COLUMNS,
+    UNSORTED_WRITES,
+    Target,
+    load_and_read,
+    publish_tables,
+    read_dataset,
+    stage_tables,
+)
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources import delimited, xlsx
+from tallyhouse.sources.pdf import Decoder, decode_pages
 from tallyhouse.sources.sheets import sheet_table
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import materialize
 
+_FROM_WORKBOOKS, _UNPACKED = "file_id IS NOT NULL", "file_id IS NULL"
+
 # The order in which the yearly statistics are numbered. It covers every column, so that rows
 # that are left tied are identical.
 STATISTICS_ORDER = (
@@ -44,9 +63,17 @@ def seed_countries(
     names keep to their lengths.
     """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    dimension = load_and_read(warehouse, datasets.COUNTRIES, country_dimension(inputs["countries"]))
-    load_tables(warehouse, datasets.COUNTRY_ALIASES, inputs["country_aliases"])
-    return dimension
+    aliases = inputs["country_aliases"]
+    stored = warehouse.current(datasets.COUNTRY_ALIASES.full_name)
+    key = KEY if stored and KEY in stored.columns else None
+    lists = [
+        (datasets.COUNTRIES, country_dimension(inputs["countries"])),
+        (datasets.COUNTRY_ALIASES, with_unique_id(aliases, key) if key else aliases, key),
+    ]
+    with changed_settings(spark, UNSORTED_WRITES):
+        dimension, spellings = side_by_side(spark, lambda one: stage_tables(warehouse, *one), lists)
+    publish_tables(warehouse, dimension | spellings)
+    return warehouse.read(datasets.COUNTRIES.full_name)
 
 
 def load_event_csv(
@@ -57,8 +84,9 @@ def load_event_csv(
     A record is rejected if it does not have ten fields, or if one is no value of its column's type.
     Only empty fields are null: the place NA stays text.
     """
-    quakes = datasets.checked_quakes(Inputs(spark, data_dir))
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.EARTHQUAKES, quakes)
+    inputs = Inputs(spark, data_dir)
+    quakes = datasets.checked_quakes(inputs)
+    return store_delivery(warehouse, inputs, datasets.EARTHQUAKES, quakes)
 
 
 def load_incidents(
@@ -69,8 +97,9 @@ def load_incidents(
     An unknown month or day, written as 0, reads as 1. Rows whose numbers make no calendar date are
     rejected. Corrections and repeats all stay; `incident_upsert` is the job that merges them.
     """
-    incidents = datasets.checked_incidents(Inputs(spark, data_dir)["incidents"])
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.INCIDENTS, incidents)
+    inputs = Inputs(spark, data_dir)
+    incidents = datasets.checked_incidents(inputs["incidents"])
+    return store_delivery(warehouse, inputs, datasets.INCIDENTS, incidents, _FROM_WORKBOOKS)
 
 
 def load_incident_workbooks(
@@ -81,8 +110,9 @@ def load_incident_workbooks(
     Columns are found by their headers in the first worksheet, and the rows are cleaned as in
     `load_incidents`. Each keeps its `file_id` and `row_no`. Unreadable files are rejected by path.
     """
-    incidents = datasets.checked_incident_workbooks(Inputs(spark, data_dir).files("workbooks"))
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.INCIDENTS, incidents)
+    inputs = Inputs(spark, data_dir)
+    incidents = datasets.checked_incident_workbooks(inputs.files("workbooks"))
+    return store_delivery(warehouse, inputs, datasets.INCIDENTS, incidents, _UNPACKED)
 
 
 def load_yearly_stats(
@@ -93,12 +123,16 @@ def load_yearly_stats(
     Columns are found by their headers, and a year is stored as its 1 January. Unreadable files are
     rejected, as are rows whose year is not four digits or whose value is not a number.
     """
-    figures = datasets.checked_statistics_workbooks(Inputs(spark, data_dir).files("workbooks"))
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.STATISTICS, figures)
+    inputs = Inputs(spark, data_dir)
+    figures = datasets.checked_statistics_workbooks(inputs.files("workbooks"))
+    return store_delivery(warehouse, inputs, datasets.STATISTICS, figures, _UNPACKED)
 
 
 def load_ranking_report(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decoder: Decoder = decode_pages,
 ) -> DataFrame:
     """Load the country rankings on the listed pages of PDF reports, into one table per edition.
 
@@ -106,8 +140,9 @@ def load_ranking_report(
     lines, absent pages and unreadable files are rejected; `report_layout_extract` is the lenient
     way.
     """
-    rankings = datasets.checked_report_rankings(Inputs(spark, data_dir).files("report_files"))
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.RANKINGS, rankings)
+    inputs = Inputs(spark, data_dir)
+    rankings = datasets.checked_report_rankings(inputs.files("report_files"), decoder=decoder)
+    return store_delivery(warehouse, inputs, datasets.RANKINGS, rankings)
 
 
 def load_indicator_feed(
@@ -118,8 +153,9 @@ def load_indicator_feed(
     Every page of every fetch counts, so repeats stay. Broken responses and error envelopes are
     rejected whole, and observations for anything but a year, such as 2020Q3, one by one.
     """
-    observations = datasets.checked_feed(Inputs(spark, data_dir).files("feed_responses"))
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.FEED, observations)
+    inputs = Inputs(spark, data_dir)
+    observations = datasets.checked_feed(inputs.files("feed_responses"))
+    return store_delivery(warehouse, inputs, datasets.FEED, observations)
 
 
 def load_series_cube(
@@ -130,8 +166,9 @@ def load_series_cube(
     There is one row per series and date of every export, missing cells included. Values have ten
     decimal places. Rows whose date is malformed are rejected.
     """
-    readings = datasets.checked_cubes(Inputs(spark, data_dir).files("cube_blocks"))
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.CUBES, readings)
+    inputs = Inputs(spark, data_dir)
+    readings = datasets.checked_cubes(inputs.files("cube_blocks"))
+    return store_delivery(warehouse, inputs, datasets.CUBES, readings)
 
 
 def load_acronym_sheets(
@@ -142,8 +179,9 @@ def load_acronym_sheets(
     Three banner rows and the margin column are skipped. Blank cells stay empty text, and those
     beyond a row's end are null. A payload that is not a JSON object is rejected.
     """
-    terms = sheet_table(Inputs(spark, data_dir).files("sheet_payloads"), datasets.ACRONYM_LAYOUT)
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.ACRONYMS, terms)
+    inputs = Inputs(spark, data_dir)
+    terms = sheet_table(inputs.files("sheet_payloads"), datasets.ACRONYM_LAYOUT)
+    return store_delivery(warehouse, inputs, datasets.ACRONYMS, terms)
 
 
 def load_asset_sheets(
@@ -153,42 +191,56 @@ def load_asset_sheets(
 
     The rules are those of `load_acronym_sheets`, with one banner row.
     """
-    assets = sheet_table(Inputs(spark, data_dir).files("sheet_payloads"), datasets.ASSET_LAYOUT)
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.PROJECT_ASSETS, assets)
+    inputs = Inputs(spark, data_dir)
+    assets = sheet_table(inputs.files("sheet_payloads"), datasets.ASSET_LAYOUT)
+    return store_delivery(warehouse, inputs, datasets.PROJECT_ASSETS, assets)
+
+
+def _load_untyped(
+    records: DataFrame, warehouse: Warehouse | None, table: str, dates: bool
+) -> DataFrame:
+    """Store untyped records, which may carry a `problem`, in one table per dataset."""
+    origin, names = ("file_id", "row_no", "dataset"), F.col("names")
+    reason = F.coalesce("problem", F.when(lacks_header(names), "no header row"))
+    checked = records.select(
+        *origin,
+        unique_names(names, [*origin, *RESERVED_COLUMNS]).alias("names"),
+        "texts",
+        rejection(reason, F.col("file_path"), F.to_json("texts")),
+    )
+    target = Target(table, split_by="dataset")
+    typed, layouts = with_inferred_columns(
+        materialize(checked, "untyped_records"), target.table_of_row(), dates
+    )
+    every = {column for layout in layouts.values() for column in layout}
+    omitted = {name: every - set(layout) for name, layout in layouts.items()}
+    target = replace(target, renames=layouts, omitted=omitted)
+    return load_and_read(warehouse or Warehouse.scratch(records.sparkSession), target, typed)
 
 
 def load_untyped_csv(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    table: str = "csv_exports",
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = "export"
 ) -> DataFrame:
-    """Load CSV exports that have no declared schema, with the types that fit all of them.
+    """Load CSV exports that have no declared schema, into one typed table per dataset.
 
-    Columns are bound by header. Records with the wrong number of fields are rejected.
+    Columns are bound by header and get the types that fit all files of their dataset. Every column
+    is kept: an empty name reads 'unnamed', and a repeated one is numbered. Quoted fields may hold
+    line breaks. Other types of file, files without a header, and records that are cut off or have
+    the wrong number of fields are rejected.
     """
-    records = delimited.untyped_records(Inputs(spark, data_dir).files("quake_files"))
-    reason = F.when(F.col("texts").isNull(), "wrong number of fields")
-    checked = records.select(
-        "file_id", "names", "texts", rejection(reason, F.col("file_path"), F.col("line"))
-    )
-    typed = with_inferred_columns(checked)
-    return load_and_read(warehouse or Warehouse.scratch(spark), Target(table), typed)
+    records = delimited.quoted_records(Inputs(spark, data_dir).files("csv_files"))
+    return _load_untyped(records, warehouse, table, dates=False)
 
 
 def load_untyped_workbooks(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = "sheet"
 ) -> DataFrame:
-    """Load workbooks that have no declared schema, with the types that fit all of them.
+    """Load workbooks that have no declared schema, into one typed table per dataset.
 
-    Every column that a header names is kept, in one table per dataset.
+    Columns are named and typed as in `load_untyped_csv`, and date cells become dates or timestamps.
     """
     records = xlsx.untyped_records(xlsx.sheet_rows(Inputs(spark, data_dir).files("workbooks")))
-    problem = rejection(F.col("problem"), F.col("file_path"), F.col("dataset"))
-    checked = records.select("file_id", "row_no", "dataset", "names", "texts", problem)
-    typed = with_inferred_columns(materialize(checked, "sheet_rows"))
-    target = Target(table, split_by="dataset", optional=tuple(typed.drop(*checked.columns).columns))
-    return load_and_read(warehouse or Warehouse.scratch(spark), target, typed)
+    return _load_untyped(records, warehouse, table, dates=True)
 
 
 def surrogate_key(
@@ -196,8 +248,16 @@ def surrogate_key(
 ) -> DataFrame:
     """Store each statistics dataset with a verified `id` from 1, the same in every run.
 
-    Ids follow `STATISTICS_ORDER`, so they do not depend on how the input is ordered or split.
+    Ids follow `STATISTICS_ORDER`, so they do not depend on how the rows are ordered or split. If
+    the warehouse holds the statistics, those tables are numbered, with all their rows and types.
+    Otherwise the unpacked delivery is, and is stored unchanged as `delivered_stats_<dataset>`.
     """
-    order = [F.asc_nulls_last(name) for name in STATISTICS_ORDER]
-    keyed = number_rows(Inputs(spark, data_dir)["crime_stats"], order, "id", within=["dataset"])
-    return load_and_read(warehouse or Warehouse.scratch(spark), datasets.STATISTICS, keyed, "id")
+    warehouse, target = warehouse or Warehouse.scratch(spark), datasets.STATISTICS
+    figures = read_dataset(warehouse, target)
+    if figures is None:
+        figures = Inputs(spark, data_dir)["crime_stats"]
+        target = replace(target, name=f"delivered_{target.name}")
+    figures = figures.drop(KEY)
+    names = dict.fromkeys([*STATISTICS_ORDER, *figures.drop("dataset").columns])
+    order = [F.asc_nulls_last(name) for name in names if name in figures.columns]
+    return load_and_read(warehouse, target, number_rows(figures, order, KEY, ["dataset"]), KEY)

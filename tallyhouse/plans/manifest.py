@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +12,14 @@ from tallyhouse.operators.countries import Match, country_dimension
 from tallyhouse.plans import datasets
 from tallyhouse.plans.views import GULF_STATES, View, standard_views
 from tallyhouse.sinks.loading import Target
+from tallyhouse.sources.pdf import Decoder, decode_pages
 from tallyhouse.sources.sheets import SheetLayout, sheet_table
 from tallyhouse.sources.tables import Inputs
 
 Source = Callable[[Inputs], DataFrame]
 
+KEY = "id"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -30,17 +35,30 @@ class Dataset:
     match: Match = "alias"
     keyed: bool = False
 
+    @property
+    def key(self) -> str | None:
+        """The primary key of the stored tables, whether it is added or delivered."""
+        return KEY if self.keyed else self.target.key
+
     def read(self, inputs: Inputs) -> DataFrame:
         return stack(source(inputs) for source in self.sources)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a refresh builds, in this order: the small `lists`, the `datasets`, the `views`."""
+    """What a refresh builds, in this order: the small `lists`, the `datasets`, the `views`.
+
+    Then the SQL files in `scripts` are run, one after the other.
+    """
 
     lists: Sequence[Dataset]
     datasets: Sequence[Dataset]
     views: Sequence[View]
+    scripts: Sequence[str | Path] = ()
+
+    def dataset(self, name: str) -> Dataset:
+        """The list or dataset whose target has this name."""
+        return {dataset.target.name: dataset for dataset in (*self.lists, *self.datasets)}[name]
 
 
 def from_table(name: str, clean: Callable[[DataFrame], DataFrame] | None = None) -> Source:
@@ -55,17 +73,21 @@ def from_sheets(layout: SheetLayout) -> Source:
     return from_files("sheet_payloads", lambda payloads: sheet_table(payloads, layout))
 
 
-def standard_manifest(states: Sequence[str] = GULF_STATES, unpacked: bool = True) -> Manifest:
+def standard_manifest(
+    states: Sequence[str] = GULF_STATES, unpacked: bool = True, decoder: Decoder = decode_pages
+) -> Manifest:
     """All datasets, and the views for a region of `states`.
 
     Incidents and yearly statistics come as workbooks and, if `unpacked`, also as ready tables.
+    `decoder` reads the PDF reports.
     """
     incidents = [from_files("workbooks", datasets.checked_incident_workbooks)]
     statistics = [from_files("workbooks", datasets.checked_statistics_workbooks)]
     if unpacked:
         incidents.insert(0, from_table("incidents", datasets.checked_incidents))
         statistics.insert(0, from_table("crime_stats", datasets.dated_statistics))
-    rankings = [from_files("report_files", datasets.checked_report_rankings)]
+    ranked = partial(datasets.checked_report_rankings, decoder=decoder)
+    rankings = [from_files("report_files", ranked)]
     feed = [from_files("feed_responses", datasets.checked_feed)]
     cubes = [from_files("cube_blocks", datasets.checked_cubes)]
     return Manifest(

@@ -5,15 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import named
+from tallyhouse.operators.columns import named, stack
 from tallyhouse.operators.cubes import DIMENSIONS, transpose_blocks
 from tallyhouse.operators.grids import measure_grid, rectangular_cells
 from tallyhouse.operators.layouts import find_ranking_tables
 from tallyhouse.operators.profiling import infer_column_types
+from tallyhouse.operators.rejects import as_record, rejection
 from tallyhouse.plans import datasets
+from tallyhouse.sinks.loading import Target, load_and_read
 from tallyhouse.sinks.warehouse import QUARANTINE, Warehouse
 from tallyhouse.sources.delimited import untyped_records
-from tallyhouse.sources.pdf import report_pages
+from tallyhouse.sources.pdf import Decoder, decode_pages, report_pages
 from tallyhouse.sources.sheets import open_payloads
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.sources.xlsx import sheet_rows, typed_cells
@@ -21,6 +23,8 @@ from tallyhouse.storage import materialize
 
 log = logging.getLogger(__name__)
 
+REPORT_INPUTS = ("report_files", "layout_reports")
+
 
 def _report_problem_files(warehouse: Warehouse, name: str, decoded: DataFrame) -> None:
     problems = decoded.where(F.col("problem").isNotNull())
@@ -41,28 +45,50 @@ def xlsx_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 
 def pdf_page_scan(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decoder: Decoder = decode_pages,
 ) -> DataFrame:
     """Extract the text of each listed page of the PDF reports, or say why there is none.
 
     Files that cannot be read are listed by path in `quarantine.report_files`.
     """
     files = Inputs(spark, data_dir).files("report_files").drop("edition")
-    pages = materialize(report_pages(files), "pages")
+    pages = materialize(report_pages(files, decoder), "pages")
     unreadable = pages.where(F.col("status") == "unreadable")
     _report_problem_files(warehouse or Warehouse.scratch(spark), "report_files", unreadable)
     listed = pages.where(F.col("page_no").isNotNull())
     return listed.select("file_id", "page_no", "status", "page_text")
 
 
-def report_layout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_layout_extract(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decoder: Decoder = decode_pages,
+) -> DataFrame:
     """Find the ranking tables on all pages of the PDF reports, whatever their layout.
 
-    No page list or banner height is needed. One row per table entry, with its page's title.
+    It reads `report_files` and `layout_reports`, and needs no page list or banner height. The
+    entries are stored as `ranking_entries`, with the cells of unknown columns as JSON; see
+    `find_ranking_tables`. Unreadable files and pages, and table rows that are no entries, go to the
+    quarantine.
     """
-    files = Inputs(spark, data_dir).files("report_files").drop("file_path")
-    pages = report_pages(files.withColumn("table_pages", F.lit(None).cast("array<int>")))
-    return find_ranking_tables(pages.drop("status", "problem"), ["file_id", "page_no"])
+    inputs, every_page = Inputs(spark, data_dir), F.lit(None).cast("array<int>")
+    delivered = [name for name in REPORT_INPUTS if name in inputs] or REPORT_INPUTS
+    files = stack(map(inputs.files, delivered)).withColumn("table_pages", every_page)
+    pages = materialize(report_pages(files, decoder).drop("status"), "pages")
+    entries = find_ranking_tables(pages.drop("problem"), "file_id")
+    found = stack([entries, pages.where("problem IS NOT NULL").drop("page_text")])
+    record = as_record("page_no", "line_no", "line")
+    verdict = rejection(F.col("problem"), F.col("file_path"), record)
+    checked = found.withColumn("other_cells", F.to_json("other_cells")).select("*", verdict)
+    return load_and_read(
+        warehouse or Warehouse.scratch(spark),
+        Target("ranking_entries"),
+        checked.drop("file_path", "problem", "line"),
+    )
 
 
 def text_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import quoted
 from tallyhouse.functions.text import as_identifier
-from tallyhouse.operators.checks import ConstraintViolation
+from tallyhouse.operators.checks import ConstraintViolation, Rule
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.rejects import REJECTION, REJECTION_FIELDS
+from tallyhouse.session import changed_settings
 from tallyhouse.sinks.versions import Version
 from tallyhouse.sinks.warehouse import EXTERNAL, QUARANTINE, Warehouse
 
@@ -22,6 +23,11 @@ log = logging.getLogger(__name__)
 MATCHED = "country_matched"
 _TABLE = "target_table"
 _REJECTED = "rejected"
+# Names that storing a table needs for itself.
+RESERVED_COLUMNS = (REJECTION, MATCHED, _TABLE, "write")
+
+# With a file open for each table, a task need not sort its rows by table before it writes them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 @dataclass(frozen=True)
@@ -30,8 +36,9 @@ class Target:
 
     With `split_by` there is one table `<name>_<value>` per value of that column; the tables of
     the `expected` values exist even without rows. `renames` gives single tables column names of
-    their own, and an `optional` column is left out of tables that have no value in it. `check`
-    sees each written table and may veto the whole load by raising.
+    their own. A table does not show the columns that `omitted` lists for it, nor an `optional`
+    column that it has no value in. A table that breaks one of the `rules`, or in which the
+    whole-number column `key` is no primary key, stops the whole load.
     """
 
     name: str
@@ -39,8 +46,10 @@ class Target:
     split_by: str | None = None
     expected: tuple[str, ...] = ()
     renames: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    omitted: Mapping[str, Collection[str]] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
-    check: Callable[[DataFrame], None] | None = None
+    rules: tuple[Rule, ...] = ()
+    key: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -62,44 +71,61 @@ class Target:
         return F.concat_ws("_", F.lit(self.name), suffix)
 
 
-def load_tables(
-    warehouse: Warehouse,
-    target: Target,
-    checked: DataFrame,
-    key: str | None = None,
-    keep: Collection[str] = (),
+def stage_tables(
+    warehouse: Warehouse, target: Target, checked: DataFrame, key: str | None = None
 ) -> dict[str, Version]:
-    """Replace the target's tables, and `quarantine.<name>` if the rows carry rejections.
+    """Write the target's tables, and `quarantine.<name>` if the rows carry rejections.
 
-    The written files are read back before anything is published. That gives each table's notes:
-    its `row_count`, its `matched_rows` and its `status`, which is 'failed' for an empty table.
-    `key` names a whole-number column that must be a primary key of each table. The tables in
-    `keep` stay as they are. Returns the published versions by table.
+    The written files are read back and verified. That gives each table's notes: its `row_count`,
+    its `matched_rows` and its `status`, which is 'failed' for an empty table. `key` overrides the
+    target's. Returns the versions by full name, for `publish_tables`.
     """
-    table = target.table_of_row()
+    table, key = target.table_of_row(), key or target.key
     if REJECTION in checked.columns:
         table = F.when(F.col(REJECTION).isNull(), table).otherwise(_REJECTED)
-    routed = checked.withColumn(_TABLE, table)
-    staged = warehouse.stage(target.full_name, routed, [_TABLE])
-    tallies = _tally(warehouse.scan(staged), target, key)
-
-    names = [name for name in [*target.tables, *tallies] if name not in (_REJECTED, *keep)]
-    versions = {name: _table_version(staged, target, name, tallies[name]) for name in names}
-    for name, version in versions.items():
-        if key and tallies[name]["keys"] != tallies[name]["row_count"]:
-            raise ConstraintViolation(f"{key} is not a primary key of {name}")
-        if target.check:
-            target.check(warehouse.scan(version))
+    with changed_settings(checked.sparkSession, UNSORTED_WRITES):
+        staged = warehouse.stage(target.full_name, checked.withColumn(_TABLE, table), [_TABLE])
+    tallies, versions = _tally(warehouse.scan(staged), target, key), {}
 
     if REJECTION in checked.columns:
         details = {part: f"{REJECTION}.{part}" for part in REJECTION_FIELDS}
-        quarantined = staged.as_table(_REJECTED, details, row_count=tallies[_REJECTED]["row_count"])
-        _publish(warehouse, f"{QUARANTINE}.{target.name}", quarantined)
-    for name, version in versions.items():
-        _publish(warehouse, f"{target.namespace}.{name}", version)
+        count = tallies.pop(_REJECTED, Counter())["row_count"]
+        rejects = staged.as_table(_REJECTED, details, row_count=count)
+        versions[f"{QUARANTINE}.{target.name}"] = rejects
+    for name in dict.fromkeys([*target.tables, *tallies]):
+        tally = tallies[name]
+        broken = [f"{r.name} on {r.column} ({tally[r]} rows)" for r in target.rules if tally[r]]
+        if broken:
+            raise ConstraintViolation(f"{name} breaks the rules {', '.join(broken)}")
+        if key and tally["keys"] != tally["row_count"]:
+            raise ConstraintViolation(f"{key} is not a primary key of {name}")
+        versions[f"{target.namespace}.{name}"] = _table_version(staged, target, name, tally)
     return versions
 
 
+def publish_tables(warehouse: Warehouse, versions: Mapping[str, Version]) -> None:
+    for name, version in versions.items():
+        warehouse.publish(name, version)
+        if version.notes.get("status") == "failed":
+            log.error("%s: load failed, the table is empty", name)
+        else:
+            log.info("%s: %s", name, version.notes)
+
+
+def load_tables(
+    warehouse: Warehouse,
+    target: Target,
+    checked: DataFrame,
+    key: str | None = None,
+    keep: Collection[str] = (),
+) -> dict[str, Version]:
+    """Stage and publish the target's tables, but for those in `keep`; return them by bare name."""
+    prefix, staged = f"{target.namespace}.", stage_tables(warehouse, target, checked, key)
+    versions = {name: staged[name] for name in staged if name.removeprefix(prefix) not in keep}
+    publish_tables(warehouse, versions)
+    return {n.removeprefix(prefix): versions[n] for n in versions if n.startswith(prefix)}
+
+
 def load_and_read(
     warehouse: Warehouse, target: Target, checked: DataFrame, key: str | None = None
 ) -> DataFrame:
@@ -109,12 +135,19 @@ def load_and_read(
     return stack([shape, *_with_common_names(warehouse, target, versions)])
 
 
+def stored_tables(warehouse: Warehouse, target: Target) -> dict[str, Version]:
+    """Every published table that a load of the target wrote, expected or not, by bare name."""
+    names = warehouse.names(f"{target.full_name}_*") if target.split_by else [target.full_name]
+    versions = {name.split(".")[1]: warehouse.current(name) for name in names}
+    return {name: v for name, v in versions.items() if v and v.base == target.full_name}
+
+
 def read_dataset(warehouse: Warehouse, target: Target) -> DataFrame | None:
-    """The rows of the target's expected tables under its common names, if all are published."""
-    versions = dict(zip(target.tables, map(warehouse.current, target.full_names)))
-    if not all(versions.values()):
-        return None
-    return stack(_with_common_names(warehouse, target, versions))
+    """The rows of all the target's stored tables under its common names; None if it has none."""
+    versions = stored_tables(warehouse, target)
+    # The widest table goes first, so that the columns keep their order.
+    widest_first = dict(sorted(versions.items(), key=lambda item: -len(item[1].columns)))
+    return stack(_with_common_names(warehouse, target, widest_first)) if versions else None
 
 
 def _with_common_names(
@@ -129,6 +162,7 @@ def _tally(stored: DataFrame, target: Target, key: str | None) -> dict[str, Coun
     """One set of counts per written table, from a single scan of a few narrow columns."""
     counts = {"row_count": F.count("*")}
     counts |= {f"{c}_values": F.count(quoted(c)) for c in target.optional if c in stored.columns}
+    counts |= {rule: F.count_if(rule.broken()) for rule in target.rules}
     if MATCHED in stored.columns:
         counts["matched_rows"] = F.count_if(MATCHED)
     if key:
@@ -136,25 +170,18 @@ def _tally(stored: DataFrame, target: Target, key: str | None) -> dict[str, Coun
         distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
         counts["keys"] = F.least(distinct, F.count(key))
         by_range = stored.groupBy(_TABLE, F.bitmap_bucket_number(key))
-        stored = by_range.agg(*[count.alias(name) for name, count in counts.items()])
-        counts = {name: F.sum(name) for name in counts}
+        stored = by_range.agg(F.array(*counts.values()).alias("counts"))
+        counts = {name: F.sum(F.col("counts")[place]) for place, name in enumerate(counts)}
     tables = stored.groupBy(_TABLE).agg(F.array(*counts.values())).collect()
     return defaultdict(Counter, {name: Counter(dict(zip(counts, found))) for name, found in tables})
 
 
 def _table_version(staged: Version, target: Target, name: str, tally: Counter) -> Version:
     unused = [column for column in target.optional if not tally[f"{column}_values"]]
+    unused += target.omitted.get(name, ())
     shown = [c for c in staged.columns if c not in (REJECTION, MATCHED, _TABLE, *unused)]
     notes = {"row_count": tally["row_count"], "status": "ok" if tally["row_count"] else "failed"}
     if MATCHED in staged.columns:
         notes["matched_rows"] = tally["matched_rows"]
     renames = target.renames.get(name, {})
     return staged.as_table(name, {renames.get(c, c): quoted(c) for c in shown}, **notes)
-
-
-def _publish(warehouse: Warehouse, name: str, version: Version) -> None:
-    warehouse.publish(name, version)
-    if version.notes.get("status") == "failed":
-        log.error("%s: load failed, the table is empty", name)
-    else:
-        log.info("%s: %s", name, version.notes)

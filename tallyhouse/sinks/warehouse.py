@@ -142,9 +142,9 @@ class Warehouse:
             self._journal(name).append({})
             self.catalog.drop_view(name)
 
-    def names(self) -> list[str]:
-        """All published tables and views."""
-        journals = glob(self.spark, f"{self.root}/*/*/versions")
+    def names(self, pattern: str = "*.*") -> list[str]:
+        """The published tables and views whose full names match a pattern."""
+        journals = glob(self.spark, f"{self.path(pattern)}/versions")
         found = [".".join(path.split("/")[-3:-1]) for path in journals]
         return [name for name in found if self._journal(name).latest()]
 

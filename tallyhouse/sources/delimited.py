@@ -1,4 +1,7 @@
-"""CSV with a header and one record per line: as loose files, or packed one file per row."""
+"""CSV with a header: as loose files, or packed one file per row.
+
+A record is one line, except in `quoted_records`.
+"""
 
 from collections.abc import Sequence
 
@@ -20,6 +23,9 @@ _OPTIONS = {
     "columnPruning": "false",
 }
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+# A quote opens a field only at its start, and one that is never closed runs to the end of the file.
+_FIELD = rf'(?:{_QUOTED_FIELD}?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_CUT_OFF = rf'\A(?:{_FIELD},)*+{_QUOTED_FIELD[:-1]}\z'
 
 
 def _text_schema(header: Sequence[str]) -> str:
@@ -100,6 +106,32 @@ def untyped_records(files: DataFrame, blank_record: bool = False) -> DataFrame:
     )
 
 
+def quoted_records(files: DataFrame) -> DataFrame:
+    """Replace `csv_text` by untyped records whose quoted fields may hold line breaks.
+
+    Each has the file's column `names`, its `texts` and its `row_no` among the non-empty records,
+    the header being 1. A record that is unusable has a `problem`. A file whose name does not end in
+    .csv gives one such record.
+    """
+    is_csv, line = F.lower("file_path").endswith(".csv"), F.col("line")
+    text = F.regexp_replace("csv_text", r"\A\uFEFF", "")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(f"{_FIELD}(?:,{_FIELD})*+"), 0), "")
+    body = F.when(is_csv, F.slice("lines", 2, F.size("lines"))).otherwise(F.array(F.lit(None)))
+    problem = (
+        F.when(line.isNull(), "unsupported file type")
+        .when(line.contains('"') & line.rlike(_CUT_OFF), "cut off inside quotes")
+        .when(F.size("texts") != F.size("names"), "wrong number of fields")
+    )
+    return (
+        files.withColumn("lines", evaluated_once(F.when(is_csv, lines)))
+        .withColumn("names", split_fields(F.get("lines", 0)))
+        .select("*", F.posexplode(body).alias("row_no", "line"))
+        .withColumn("texts", evaluated_once(split_fields(line)))
+        .withColumns({"row_no": F.col("row_no") + 2, "problem": problem})
+        .drop("csv_text", "lines", "line")
+    )
+
+
 def _parse(text: Column, field: StructField) -> Column:
     data_type = field.dataType.simpleString()
     if data_type == "string":

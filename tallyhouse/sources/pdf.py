@@ -2,7 +2,7 @@
 
 Tasks open their own files and emit positioned fragments of text; Spark puts them in reading
 order. The built-in decoder covers simple fonts in plain or deflated streams, and reports other
-files as unreadable. Pass another `decoder` to use a full PDF library.
+pages as unreadable. Pass another `decoder` to use a full PDF library.
 """
 
 import re
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Fragment = tuple[float, float, str]
-# Takes a file and the wanted zero-based pages (None for all); gives the pages that exist.
-Decoder = Callable[[bytes, Sequence[int] | None], dict[int, list[Fragment]]]
+Pages = dict[int, list[Fragment] | None]
+# Takes a file and the wanted zero-based pages (None for all). Gives the pages that exist, with None
+# for one that it cannot read.
+Decoder = Callable[[bytes, Sequence[int] | None], Pages]
 
 _PAGE_FIELDS = (
     "page_no int, status string, problem string,"
@@ -115,26 +117,42 @@ def _fragments(stream: bytes) -> Iterator[Fragment]:
             numbers, strings = [], []
 
 
-def decode_pages(content: bytes, wanted: Sequence[int] | None) -> dict[int, list[Fragment]]:
+def _page(objects: dict[int, tuple[bytes, bytes]], node: bytes) -> list[Fragment] | None:
+    """The text of a page, or None if it uses a composite font. `node` has what it inherits."""
+    stream = b"\n".join(_inflate(*objects[number]) for number in _targets(node, b"Contents"))
+
+    def linked(key: bytes) -> bytes:
+        return b"".join(objects[number][0] for number in _targets(node, key) if number in objects)
+
+    node += linked(b"Resources")
+    node += linked(b"Font")
+    fonts = set(re.findall(rb"/([^\s/]+)\s+[\d.]+\s+Tf\b", stream))
+    composite = any(b"/Type0" in linked(re.escape(font)) for font in fonts)
+    return None if composite else list(_fragments(stream))
+
+
+def decode_pages(content: bytes, wanted: Sequence[int] | None) -> Pages:
     """The built-in `Decoder`. Pages are counted in document order, not in storage order."""
     if not (content.startswith(b"%PDF-") and content.rstrip(b" \t\r\n\0").endswith(b"%%EOF")):
         raise ValueError("not a complete PDF file")
+    if _targets(content, b"Encrypt"):
+        raise ValueError("encryption needs another decoder")
     objects = _objects(content)
-    if _targets(content, b"Encrypt") or any(b"/Type0" in entry for entry, _ in objects.values()):
-        raise ValueError("encryption and composite fonts need another decoder")
     catalog, _ = objects[_targets(content, b"Root")[0]]
-    pages, pending, branches = [], _targets(catalog, b"Pages"), set()
+    pages, pending, branches = [], [(root, b"") for root in _targets(catalog, b"Pages")], set()
     while pending:
-        number = pending.pop()
+        number, inherited = pending.pop()
         node, _ = objects[number]
+        described = node if b"/Resources" in node else inherited + node
         if b"/Kids" not in node:
-            pages.append(_targets(node, b"Contents"))
+            pages.append(described)
         elif number not in branches:
             branches.add(number)
-            pending += reversed(_targets(node, b"Kids"))
+            handed_down = re.sub(rb"/Kids\s*\[[^\]]*\]", b"", described)
+            pending += [(kid, handed_down) for kid in reversed(_targets(node, b"Kids"))]
     return {
-        page_no: list(_fragments(b"\n".join(_inflate(*objects[number]) for number in streams)))
-        for page_no, streams in enumerate(pages)
+        page_no: _page(objects, node)
+        for page_no, node in enumerate(pages)
         if wanted is None or page_no in wanted
     }
 
@@ -146,7 +164,11 @@ def _page_rows(content: bytes, wanted: list[int] | None, decoder: Decoder) -> li
         problem = f"unreadable report: {error}"
         return [(page_no, "unreadable", problem, None) for page_no in wanted or [None]]
     absent = [(n, "no_page", f"absent page: {n}", None) for n in wanted or () if n not in pages]
-    return [(page_no, "ok", None, fragments) for page_no, fragments in pages.items()] + absent
+    refused = ("unreadable", "unreadable page: it needs another decoder")
+    return absent + [
+        (page_no, *(refused if fragments is None else ("ok", None)), fragments)
+        for page_no, fragments in pages.items()
+    ]
 
 
 def _decode_batches(

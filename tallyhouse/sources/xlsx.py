@@ -18,12 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import literal, quoted
+from tallyhouse.functions.sql import literal, literal_list, quoted
 from tallyhouse.operators.columns import evaluated_once
 
 # `kinds` has one letter per column: how the cell is stored, or a space if there is none.
 TEXT, NUMBER, BOOLEAN = "t", "n", "b"
 _KIND_OF_TYPE = {None: NUMBER, "n": NUMBER, "b": BOOLEAN}
+# A date is a number of days, from 1900 or from 1904, that is formatted as one.
+DATE_1900, DATE_1904 = "d", "m"
+_NUMERIC = (NUMBER, DATE_1900, DATE_1904)
+# The built-in number formats that show a date, and what shows nothing in a custom one.
+_DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 _ROW_FIELDS = "headers array<string>, problem string, row_no int, texts array<string>, kinds string"
 _TEXTS = pa.list_(pa.string())
@@ -68,6 +74,18 @@ def _rich_text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
 
 
+def _date_styles(book: zipfile.ZipFile, part: str) -> set[str]:
+    """The numbers of the cell styles that show a date."""
+    styles = ElementTree.fromstring(book.read(part))
+    formats = _DATE_FORMAT_IDS | {
+        custom.get("numFmtId")
+        for custom in styles.findall("{*}numFmts/{*}numFmt")
+        if {"d", "y"} & set(_FORMAT_LITERAL.sub("", custom.get("formatCode", "")).lower())
+    }
+    listed = enumerate(styles.findall("{*}cellXfs/{*}xf"))
+    return {str(number) for number, style in listed if style.get("numFmtId") in formats}
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789")[:3]:
@@ -80,7 +98,10 @@ def _first_sheet(content: bytes) -> Iterator[SheetRow]:
     book = zipfile.ZipFile(io.BytesIO(content))
     main = _linked_parts(book, "")["officeDocument"]
     parts = _linked_parts(book, main)
-    sheet = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
+    root = ElementTree.fromstring(book.read(main))
+    sheet = root.findall("{*}sheets/{*}sheet")[0]
+    from_1904 = any(p.get("date1904") in ("1", "true") for p in root.findall("{*}workbookPr"))
+    date_styles = _date_styles(book, parts["styles"]) if "styles" in parts else set()
     link = [value for name, value in sheet.attrib.items() if name.endswith("}id")][0]
     pool = _elements(book, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
     shared = [_rich_text(item) for item in pool]
@@ -98,7 +119,10 @@ def _first_sheet(content: bytes) -> Iterator[SheetRow]:
                 text = _rich_text(inline)
             left_out = max(_column_number(cell.get("r", "")) - len(texts) - 1, 0)
             texts += [None] * left_out + [text]
-            kinds += " " * left_out + (" " if text is None else _KIND_OF_TYPE.get(stored_as, TEXT))
+            kind = " " if text is None else _KIND_OF_TYPE.get(stored_as, TEXT)
+            if kind == NUMBER and cell.get("s") in date_styles:
+                kind = DATE_1904 if from_1904 else DATE_1900
+            kinds += " " * left_out + kind
         if kinds.strip():
             yield row_no, texts, kinds
 
@@ -152,7 +176,7 @@ def _cell(position: str, as_type: str) -> str:
     """SQL for the cell of a sheet row at a one-based position."""
     kind, text = f"substr(kinds, {position}, 1)", f"get(texts, {position} - 1)"
     if as_type == "double":
-        return f"if({kind} = '{NUMBER}', try_cast({text} AS double), NULL)"
+        return f"if({kind} IN {literal_list(_NUMERIC)}, try_cast({text} AS double), NULL)"
     return f"if({kind} = '{BOOLEAN}', upper(string(try_cast({text} AS boolean))), {text})"
 
 
@@ -181,23 +205,41 @@ def bind_columns(rows: DataFrame, texts: Sequence[str], numbers: Mapping[str, st
     )
 
 
+def _date_text(position: str) -> str:
+    """SQL for the ISO text of a date cell, without the time if that is midnight; else null."""
+    kind, days = f"substr(kinds, {position}, 1)", _cell(position, "double")
+    # The count from 1900 takes that year for a leap year.
+    shift = f"CASE {kind} WHEN '{DATE_1904}' THEN 1462 WHEN '{DATE_1900}' THEN int({days} < 61) END"
+    millis = f"bigint(round(if({days} BETWEEN 0 AND 2950000, {days} + {shift}, NULL) * 86400000))"
+    moment = f"timestampadd(MILLISECOND, {millis}, TIMESTAMP_NTZ '1899-12-30 00:00:00')"
+    return f"regexp_replace(string({moment}), ' 00:00:00$', '')"
+
+
 def untyped_records(rows: DataFrame) -> DataFrame:
-    """Like `bind_columns`, for unknown headers: each row has its column `names` and `texts`."""
-    shown = F.expr(f"transform(headers, (header, index) -> {_cell('index + 1', 'string')})")
-    records = _below_header(rows).withColumn("texts", shown)
-    return records.withColumnRenamed("headers", "names").drop("kinds")
+    """Like `bind_columns`, for unknown headers: each row has its column `names` and `texts`.
+
+    Cells beyond the last header have null names, and dates are given as ISO text.
+    """
+    is_date = f"substr(kinds, index + 1, 1) IN {literal_list([DATE_1900, DATE_1904])}"
+    text = f"if({is_date}, {_date_text('index + 1')}, {_cell('index + 1', 'string')})"
+    return (
+        _below_header(rows)
+        .withColumn("names", F.zip_with("headers", "texts", lambda header, _: header))
+        .withColumn("texts", F.expr(f"transform(names, (name, index) -> {text})"))
+        .drop("headers", "kinds")
+    )
 
 
 def typed_cells(rows: DataFrame) -> DataFrame:
     """From `sheet_rows`: one row per cell below the header, with its value under its own type."""
     text, kind = F.col("text"), F.substr("kinds", F.col("index") + 1, F.lit(1))
-    type_name = F.when(kind == TEXT, "text").when(kind == NUMBER, "number").otherwise("boolean")
+    type_name = F.when(kind == TEXT, "text").when(kind == BOOLEAN, "boolean").otherwise("number")
     described = {
         "col_no": F.col("index") + 1,
         "header": F.get("headers", "index"),
         "cell_type": type_name,
         "text_value": F.when(kind == TEXT, text),
-        "number_value": F.when(kind == NUMBER, text.try_cast("double")),
+        "number_value": F.when(kind.isin(*_NUMERIC), text.try_cast("double")),
         "bool_value": F.when(kind == BOOLEAN, text.try_cast("boolean")),
     }
     return (

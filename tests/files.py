@@ -6,11 +6,20 @@ import re
 import zipfile
 import zlib
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
 _SHEET = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+# A number with a unit, a date, and a date with its time.
+_STYLES = """
+    <numFmts>
+        <numFmt numFmtId="164" formatCode="[Red]0 &quot;days&quot;"/>
+        <numFmt numFmtId="165" formatCode="yyyy-mm-dd hh:mm"/>
+    </numFmts>
+    <cellXfs><xf numFmtId="164"/><xf numFmtId="14"/><xf numFmtId="165"/></cellXfs>
+"""
 
 
 def column_letters(number: int) -> str:
@@ -29,15 +38,18 @@ def _links(**targets: str) -> str:
     return f"<Relationships>{''.join(links)}</Relationships>"
 
 
-def workbook(rows: Sequence[Sequence], strings: str = "shared") -> bytes:
+def workbook(rows: Sequence[Sequence], strings: str = "shared", from_1904: bool = False) -> bytes:
     """A workbook whose first sheet is stored second. `strings` is shared, inline or formatted."""
     pool = []
 
     def cell(address: str, value) -> str:
         if isinstance(value, bool):
             return f'<c r="{address}" t="b"><v>{int(value)}</v></c>'
+        if isinstance(value, datetime):
+            days = (value - datetime(*(1904, 1, 1) if from_1904 else (1899, 12, 30))) / timedelta(1)
+            return f'<c r="{address}" s="{2 if days % 1 else 1}"><v>{days}</v></c>'
         if not isinstance(value, str):
-            return f'<c r="{address}"><v>{value}</v></c>'
+            return f'<c r="{address}" s="0"><v>{value}</v></c>'
         text = f"<t>{escape(value)}</t>"
         if strings == "inline":
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
@@ -54,6 +66,7 @@ def workbook(rows: Sequence[Sequence], strings: str = "shared") -> bytes:
 
     data = f"<sheetData>{''.join(line(*numbered) for numbered in enumerate(rows, 1))}</sheetData>"
     sheets = '<sheets><sheet r:id="worksheet2"/><sheet r:id="worksheet1"/></sheets>'
+    sheets = f'<workbookPr date1904="{int(from_1904)}"/>{sheets}'
     parts = {
         "_rels/.rels": _links(officeDocument="xl/workbook.xml"),
         "xl/workbook.xml": f'<workbook {_SHEET} xmlns:r="{_LINKS}">{sheets}</workbook>',
@@ -61,7 +74,9 @@ def workbook(rows: Sequence[Sequence], strings: str = "shared") -> bytes:
             worksheet1="worksheets/sheet1.xml",
             worksheet2="/xl/worksheets/sheet2.xml",
             sharedStrings="sharedStrings.xml",
+            styles="styles.xml",
         ),
+        "xl/styles.xml": f"<styleSheet {_SHEET}>{_STYLES}</styleSheet>",
         "xl/worksheets/sheet1.xml": f"<worksheet {_SHEET}><sheetData/></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {_SHEET}>{data}</worksheet>",
         "xl/sharedStrings.xml": f"<sst {_SHEET}>{''.join(pool)}</sst>",

@@ -1,4 +1,7 @@
 import csv
+import io
+from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -6,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import loads, scans, scans_sql
+from tallyhouse.operators.untyped import with_inferred_columns
+from tallyhouse.plans import loads, scans
 from tallyhouse.sources.delimited import split_fields
-from tests.helpers import assert_rows, evaluate, stored_rows, write_inputs
+from tests.helpers import assert_rows, evaluate, frame, stored_rows, write_inputs
 
 LANDED = datetime(2023, 1, 1)
 # The broken records are made up for the test.
@@ -69,16 +73,72 @@ def test_types_are_inferred_per_file_and_overall(spark, tmp_path):
     assert_rows(scans.schema_infer(spark, data_dir), expected)
 
 
-def test_untyped_load_keeps_every_field_of_the_full_records(spark, data_dir, duck):
-    loaded = loads.load_untyped_csv(spark, data_dir)
+def test_untyped_load_keeps_every_field_of_the_full_records(spark, data_dir, warehouse):
+    records = defaultdict(list)
+    for file in stored_rows(data_dir, "csv_files"):
+        text, read = io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline=""), []
+        with suppress(csv.Error):
+            read.extend(filter(None, csv.reader(text, strict=True)))
+        seen = Counter()
+        names = []
+        for name in (name.lower() or "unnamed" for header in read[:1] for name in header):
+            seen[name] += 1
+            names.append(f"{name}_{seen[name]}".removesuffix("_1"))
+        for row_no, record in enumerate(read[1:] if file["file_path"].endswith(".csv") else (), 2):
+            if len(record) == len(names):
+                records[file["dataset"]].append((file["file_id"], row_no, dict(zip(names, record))))
+
+    loaded = loads.load_untyped_csv(spark, data_dir, warehouse)
+    assert loaded.count() == sum(map(len, records.values()))
     readers = {"bigint": int, "double": float, "string": str, "boolean": lambda t: t[0] in "tT"}
-    expected = []
-    for file in stored_rows(data_dir, "quake_files"):
-        header, *records = filter(None, csv.reader(file["csv_text"].splitlines()))
-        for record in (record for record in records if len(record) == len(header)):
-            texts = {name.lower() or "unnamed": text for name, text in zip(header, record)}
-            typed = [readers[t](texts[c]) if texts.get(c) else None for c, t in loaded.dtypes[1:]]
-            expected.append((file["file_id"], *typed))
-    assert_rows(loaded, expected)
-    merged = duck.sql(f"SELECT DISTINCT column_name, merged_type FROM ({scans_sql.SCHEMA_INFER})")
-    assert_rows(loaded.dtypes[1:], merged.fetchall())
+    for dataset, own in records.items():
+        table = warehouse.read(f"external_data.export_{dataset}").drop("dataset")
+        assert set(table.columns[2:]) == {name for *_, texts in own for name in texts}
+        assert {"bigint", "boolean", "string"} <= set(dict(table.dtypes[2:]).values())
+        expected = [
+            (*place, *(readers[t](texts[c]) if texts.get(c) else None for c, t in table.dtypes[2:]))
+            for *place, texts in own
+        ]
+        assert_rows(table, expected)
+
+
+def test_untyped_load_loses_no_column_and_rejects_with_a_reason(spark, tmp_path, warehouse):
+    # The broken files are made up for the test.
+    files = [
+        ("a.csv", "one", '\ufeff,a,A,\r\n0,1,"x\r\n\n""y"",",true\r\n1,2\r\n2,3,4,"cut\n'),
+        ("b.csv", "two", "A,File_Id,a_2,a,Void\n1.5,i,j,5\",\n"),
+        ("c.csv", "one", "7,Oman,2.5,true\n8,Qatar,1,false"),
+        ("d.csv.bak", "one", "a\n1"),
+        ("e.csv", "one", ""),
+    ]
+    data_dir = write_inputs(tmp_path, csv_files=[(n, *file) for n, file in enumerate(files)])
+    assert loads.load_untyped_csv(spark, data_dir, warehouse).count() == 2
+    one, two = (warehouse.read(f"external_data.export_{n}").first() for n in ("one", "two"))
+    assert list(one.asDict().items())[3:] == [
+        ("unnamed", 0),
+        ("a", 1),
+        ("a_2", 'x\r\n\n"y",'),
+        ("unnamed_2", True),
+    ]
+    assert list(two.asDict().items())[3:] == [
+        ("a", 1.5),
+        ("file_id_2", "i"),
+        ("a_2", "j"),
+        ("a_3", '5"'),
+        ("void", None),
+    ]
+    rejections = [
+        ("a.csv", "wrong number of fields"),
+        ("a.csv", "cut off inside quotes"),
+        ("c.csv", "no header row"),
+        ("d.csv.bak", "unsupported file type"),
+    ]
+    assert_rows(warehouse.read("quarantine.export").drop("record"), rejections)
+
+
+def test_the_rarest_of_too_many_columns_are_kept_in_a_map(spark):
+    rows = [(["a", "b"], ["1", "x"], None), (["c", "a"], ["y", "2"], None)]
+    records = frame(spark, "names array<string>, texts array<string>, rejection string", rows)
+    typed, layouts = with_inferred_columns(records, F.lit("t"), dates=False, max_columns=1)
+    assert sorted(typed.drop("rejection").collect()) == [(1, {"b": "x"}), (2, {"c": "y"})]
+    assert list(layouts["t"]) == ["a", "other_columns"]

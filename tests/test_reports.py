@@ -1,4 +1,5 @@
 import re
+from itertools import batched
 
 import pytest
 
@@ -47,11 +48,67 @@ def test_load_gives_the_four_token_lines(spark, data_dir, listed_pages):
     assert_rows(loads.load_ranking_report(spark, data_dir), ranking_rows(listed_pages, r"\S+"))
 
 
-def test_layout_search_finds_the_listed_tables_and_no_specimens(spark, data_dir, listed_pages):
-    found = scans.report_layout_extract(spark, data_dir).collect()
+def padded_entries(pages: list[list[str]]) -> list[tuple]:
+    """The ranking of a report whose cells are at least two spaces apart."""
+    roles = {"position": "rank", "state": "country", "points": "score", "score change": "change"}
+    heading, texts = None, []
+    for page_no, lines in enumerate(pages):
+        for line_no, line in enumerate(() if "Annex" in lines else lines, start=1):
+            cells = re.split(" {2,}", line.replace("\xa0", " ").strip())
+            names = [roles.get(cell.lower(), cell.lower()) for cell in cells]
+            if "rank" in names:
+                heading = list(dict.fromkeys(names))
+            elif len(cells) >= 3:
+                has_change = len(cells) == 4 or len(cells) > 4 and not cells[4][0].isalpha()
+                columns = heading or ["rank", "country", "score", "change"][: 3 + has_change]
+                entries = batched(cells, len(columns))
+                texts += [(page_no, line_no, dict(zip(columns, entry))) for entry in entries]
+
+    def number(text: str) -> float | None:
+        plain = re.sub(r",(?=\d{3})|%", "", text).replace(",", ".")
+        return float(plain) if plain[-1].isdigit() else None
+
+    return [
+        (*place, int(e["rank"].lstrip("=")), e["country"])
+        + (number(e["score"]), number(e.get("change", "-")))
+        for *place, e in texts
+    ]
+
+
+def test_layout_search_finds_every_ranking_and_doubts_the_specimens(spark, data_dir, listed_pages):
+    found = scans.report_layout_extract(spark, data_dir).where("NOT doubtful").collect()
     entries = {(*row[:4], row.rank, row.country, row.score, row.change) for row in found}
     assert set(ranking_rows(listed_pages, ".+")) <= entries
-    assert all(row.title.endswith("Index") for row in found)
+    files = stored_rows(data_dir, "report_files")
+    plain = {file["file_id"]: read_report(file["content"]) for file in files}
+    assert all(plain[row[0]][row[2]][0].endswith("Index") for row in entries if row[0] in plain)
+    expected = [
+        (file["file_id"], file["edition"], *entry)
+        for file in stored_rows(data_dir, "layout_reports")
+        for entry in padded_entries(read_report(file["content"]) or [])
+    ]
+    assert_rows([row for row in entries if row[0] not in plain], expected)
+
+
+def test_only_a_font_that_a_page_uses_can_spoil_it_and_another_decoder_can_help(spark, tmp_path):
+    fonts = b"/Resources << /Font 90 0 R >> /Kids"
+    objects = (
+        b"90 0 obj << /F1 91 0 R /F10 92 0 R >> endobj 91 0 obj << /Subtype /Type1 >> endobj"
+        b" 92 0 obj << /Subtype /Type0 >> endobj\ntrailer"
+    )
+    pages = report(b"BT /F1 9 Tf (simple) Tj ET", b"BT /F10 9 Tf <0001> Tj ET")
+    content = pages.replace(b"/Kids", fonts).replace(b"trailer", objects)
+    data_dir = write_inputs(tmp_path, report_files=[(1, "a.pdf", 2022, [0, 1], content)])
+    expected = [(1, 0, "ok", "simple"), (1, 1, "unreadable", None)]
+    assert_rows(scans.pdf_page_scan(spark, data_dir), expected)
+
+    def decoder(content, wanted):
+        return {1: [(0.0, -float(n), f"{n} Oman 2.0 0.1") for n in range(4)]}
+
+    helped = scans.pdf_page_scan(spark, data_dir, decoder=decoder)
+    assert_rows(helped.select("page_no", "status"), [(0, "no_page"), (1, "ok")])
+    assert loads.load_ranking_report(spark, data_dir, decoder=decoder).count() == 1
+    assert scans.report_layout_extract(spark, data_dir, decoder=decoder).count() == 4
 
 
 def test_drawing_order_escapes_and_compression_do_not_matter(spark, tmp_path, warehouse):
@@ -87,6 +144,12 @@ def test_load_quarantines_lines_and_absent_pages(spark, tmp_path, warehouse):
     assert warehouse.current("external_data.ranking_2022").notes["status"] == "failed"
 
 
+def tables_in(spark, *files):
+    pages = [(file, *page) for file, texts in enumerate(files) for page in enumerate(texts)]
+    rows = frame(spark, "file int, page_no int, page_text string", pages)
+    return find_ranking_tables(rows, "file")
+
+
 def test_layout_search_follows_headings_and_side_by_side_tables(spark):
     pages = [
         "T\nCountry | Score | Rank\nCôte d'Or | 7,5 | 1\nOman | 7,25 | =2\nIn 2020 we saw 3",
@@ -95,17 +158,56 @@ def test_layout_search_follows_headings_and_side_by_side_tables(spark):
         "Contents\n1 Methods 4\n2 Results 9",
         None,
     ]
-    found = find_ranking_tables(
-        frame(spark, "page int, page_text string", enumerate(pages)), ["page"]
-    )
     expected = [
-        (0, 1, False, "Côte d'Or", 7.5, None),
-        (0, 2, True, "Oman", 7.25, None),
-        (1, 1, False, "Oman", 9.0, -0.5),
-        (1, 3, False, "New Land", 2.0, None),
-        (1, 2, False, "Qatar", 8.0, None),
-        (2, 1, False, "Oman", 3.0, 0.1),
-        (2, 2, False, "Qatar", 2.0, 0.1),
-        (2, 3, False, "Kuwait", 1.0, 0.1),
+        (0, 1, False, "Côte d'Or", 7.5, None, False),
+        (0, 2, True, "Oman", 7.25, None, False),
+        (1, 1, False, "Oman", 9.0, -0.5, False),
+        (1, 3, False, "New Land", 2.0, None, False),
+        (1, 2, False, "Qatar", 8.0, None, False),
+        (2, 1, False, "Oman", 3.0, 0.1, False),
+        (2, 2, False, "Qatar", 2.0, 0.1, False),
+        (2, 3, False, "Kuwait", 1.0, 0.1, False),
+        (3, 1, False, "Methods", 4.0, None, True),
+        (3, 2, False, "Results", 9.0, None, True),
+    ]
+    found = tables_in(spark, *zip(pages))
+    shown = found.select("file", "rank", "tied", "country", "score", "change", "doubtful")
+    assert_rows(shown, expected)
+
+
+@pytest.mark.parametrize("gap", [" ", "   "])
+def test_layout_search_keeps_unknown_columns_and_settles_the_number_format(spark, gap):
+    tables = [
+        "Rank;Country;Score;Deaths;Change\n1;New Land;7.5;1,200;+1%",
+        "Rank;Country;Region;Score\n1;New Land;Asia;7.5",
+        "RANK;SCORE CHANGE;POINTS;STATE\n1;new;1,234;Oman\n2;-3;900;Qatar",
+        "Rank;Country;Score\n1;Oman;1,234\n2;Qatar;0,900",
+    ]
+    found = tables_in(spark, *([table.replace(";", gap)] for table in tables)).collect()
+    assert [(r.country, r.score, r.change, r.in_percent, r.other_cells) for r in sorted(found)] == [
+        ("New Land", 7.5, 1.0, True, {"deaths": "1,200"}),
+        ("New Land", 7.5, None, False, {"region": "Asia"}),
+        ("Oman", 1234.0, None, False, {}),
+        ("Qatar", 900.0, -3.0, False, {}),
+        ("Oman", 1.234, None, False, {}),
+        ("Qatar", 0.9, None, False, {}),
+    ]
+    assert not any(row.doubtful for row in found)
+
+
+def test_a_heading_holds_on_later_pages_and_misfits_are_reported(spark):
+    pages = [
+        "Score  Country  Rank\n9  Oman  1\n8  Qatar  ?\npage 1",
+        "7  Kuwait  3\n6  Bahrain  4",
+        "Annex\nYear  Region  Incidents\n2022  Coast  43",
+    ]
+    expected = [
+        (0, 1, "Oman", False, None),
+        (0, None, None, True, "line does not fit its table"),
+        (1, 3, "Kuwait", False, None),
+        (1, 4, "Bahrain", False, None),
+        (2, None, None, True, "table is no ranking"),
     ]
-    assert_rows(found.drop("line_no", "entry_no", "title"), expected)
+    found = tables_in(spark, pages)
+    unread = found.selectExpr("page_no", "rank", "country", "entry_no IS NULL", "problem")
+    assert_rows(unread, expected)

@@ -1,5 +1,5 @@
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -122,6 +122,21 @@ def test_untyped_workbooks_get_the_types_that_fit_all_files(spark, tmp_path, war
     assert_rows(two, [(3, 2, "two", "NA"), (3, 3, "two", "7")])
 
 
+@pytest.mark.parametrize("from_1904", [False, True])
+def test_untyped_workbooks_keep_dates_and_unheaded_columns(spark, tmp_path, warehouse, from_1904):
+    day, moment = datetime(2020, 2, 29), datetime(2022, 3, 13, 2, 30, 1)
+    rows = [[None, "On", "ON"], [1, day, moment, None, "stray"], [2, None, day]]
+    stored = [(1, "a.xlsx", "one", workbook(rows, from_1904=from_1904))]
+    stored += [(2, "b.xlsx", "one", workbook([[], ["x"]]))]
+    data_dir = write_inputs(tmp_path, workbooks=stored)
+    loaded = loads.load_untyped_workbooks(spark, data_dir, warehouse).drop("file_id", "dataset")
+    assert loaded.columns == ["row_no", "unnamed", "on", "on_2", "unnamed_2", "unnamed_3"]
+    assert_rows(loaded, [(2, 1, day.date(), moment, None, "stray"), (3, 2, None, day, None, None)])
+    assert_rows(warehouse.read("quarantine.sheet").drop("record"), [("b.xlsx", "no header row")])
+    stored_as = scans.xlsx_scan(spark, data_dir).where("header = 'on'").select("cell_type")
+    assert_rows(stored_as, [("number",)] * 3)
+
+
 def test_gaps_shift_nothing_and_text_stays_text(spark, tmp_path):
     sheet = workbook([["A", None, "C"], [], [None, "007", False, *[None] * 23, 2.5], [""]])
     stored = [(1, "a.xlsx", "any", sheet), (2, "b.xlsx", "any", b"")]
