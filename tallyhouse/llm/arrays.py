@@ -44,6 +44,26 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         start = end
 
 
+def cut_at_spaces(texts: pa.Array, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces of about `max_bytes` that split no word, and each text's first piece."""
+    data, offsets = flat_bytes(texts)
+    cuts = [np.empty(0, np.int64)]
+    for long in np.flatnonzero(np.diff(offsets) > max_bytes):
+        spaces = np.flatnonzero(data[offsets[long] : offsets[long + 1]] <= ord(" "))
+        cuts.append(offsets[long] + spaces[np.diff(spaces // max_bytes, prepend=0) > 0])
+    cuts = np.concatenate(cuts)
+    pieces = cut_bytes(data, np.sort(np.append(offsets, cuts))).view(pa.large_string())
+    return pieces, np.arange(len(texts)) + np.searchsorted(cuts, offsets[:-1])
+
+
+def summed_over_words(
+    texts: pa.Array, measure: Callable[[pa.Array], np.ndarray], max_bytes: int
+) -> np.ndarray:
+    """A `measure` that adds up over words, with a row for each text, taken in small portions."""
+    pieces, firsts = cut_at_spaces(texts, max_bytes)
+    return np.add.reduceat(np.vstack([*map(measure, portions(pieces, max_bytes))]), firsts)
+
+
 def coded_characters(texts: pa.Array, code: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
     """The `code` of every character of the texts, and the offsets of the texts.
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import coded_characters, portions
+from tallyhouse.llm.arrays import coded_characters, cut_at_spaces, portions, summed_over_words
 from tallyhouse.llm.frames import computed_once, whole_text, with_fields
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.storage import materialize
@@ -40,19 +40,24 @@ class LanguageFilters:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that it has."""
+        counts = summed_over_words(texts, self._hits, _LOOKUP_BYTES)
+        rates = self.false_positive_rates
+        seen = counts[:, : len(rates)] / np.maximum(counts[:, -1:], 1)
+        return np.clip((seen - rates) / np.maximum(1 - rates, 1e-9), 0, 1)
+
+    def _hits(self, texts: pa.Array) -> np.ndarray:
+        """For each text, how many of its n-grams have each bit set; and last, how many it has."""
         slot_bits = self.masks.shape[1].bit_length() - 1
-        hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros(len(texts))
-        for grams, counts in _ngrams(texts):
+        counts = np.zeros((len(texts), 8 * len(self.masks) + 1))
+        for grams, per_text in _ngrams(texts):
             slots = _slots(grams, slot_bits)
-            cells = np.repeat(np.arange(len(texts)) * 256, counts)
+            cells = np.repeat(np.arange(len(texts)) * 256, per_text)
             for number, plane in enumerate(self.masks):
                 found = np.bitwise_and.reduce(plane.take(slots))
                 per_mask = np.bincount(cells + found, minlength=256 * len(texts))
-                hits[:, number] += per_mask.reshape(-1, 256) @ _BITS_OF_BYTE
-            totals += counts
-        rates = self.false_positive_rates
-        seen = hits.reshape(len(texts), -1)[:, : len(rates)] / np.maximum(totals, 1)[:, None]
-        return np.clip((seen - rates) / np.maximum(1 - rates, 1e-9), 0, 1)
+                counts[:, 8 * number : 8 * number + 8] += per_mask.reshape(-1, 256) @ _BITS_OF_BYTE
+            counts[:, -1] += per_text
+        return counts
 
 
 def _letter(character: str) -> int:
@@ -85,7 +90,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for portion in portions(texts, _COUNTING_BYTES):
+            for portion in portions(cut_at_spaces(texts, _LOOKUP_BYTES)[0], _COUNTING_BYTES):
                 small = portions(portion, _LOOKUP_BYTES)
                 every = np.concatenate([grams for part in small for grams, _ in _ngrams(part)])
                 grams, counts = np.unique(every, return_counts=True)
@@ -150,8 +155,7 @@ def language_of(spark: SparkSession, text: Column | str, filters: LanguageFilter
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        local = LanguageFilters(languages, masks.value, rates)
-        shares = np.vstack([local.shares(part) for part in portions(texts, _LOOKUP_BYTES)])
+        shares = LanguageFilters(languages, masks.value, rates).shares(texts)
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         names = pc.if_else(has_letter, pa.array(languages).take(shares.argmax(1)), UNDETERMINED)
         scores = pc.if_else(has_letter, shares.max(1), 0.0)

@@ -7,6 +7,7 @@ product of its factors as probability, so the texts are never shuffled.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import prod
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import coded_characters, portions
+from tallyhouse.llm.arrays import coded_characters, summed_over_words
 from tallyhouse.llm.frames import columns_of, computed_once, lot, whole_text
 from tallyhouse.storage import materialize
 
@@ -176,7 +177,7 @@ def mix(
     return draw(docs, calibrate(docs, tokens, margins, keep_share).probability, seed)
 
 
-def _vocabulary_groups(texts: pa.Array, groups: int) -> np.ndarray:
+def _stems_by_group(texts: pa.Array, groups: int) -> np.ndarray:
     letters, offsets = coded_characters(texts, lambda c: ord(c.lower()[0]) * c.isalpha())
     starts, ends = (np.flatnonzero(np.diff(letters != 0)) + 1).reshape(-1, 2).T
     starts = starts[ends - starts >= _STEM_LETTERS]
@@ -184,8 +185,7 @@ def _vocabulary_groups(texts: pa.Array, groups: int) -> np.ndarray:
     for place in range(_STEM_LETTERS):
         stems = (stems ^ letters[starts + place]) * np.uint32(0x9E3779B1)
     cells = groups * (np.searchsorted(offsets, starts, "right") - 1) + (stems >> 16) % groups
-    votes = np.bincount(cells, minlength=groups * len(texts)).reshape(-1, groups)
-    return np.where(votes.any(1), votes.argmax(1) + 1, 0)
+    return np.bincount(cells, minlength=groups * len(texts)).reshape(-1, groups)
 
 
 def vocabulary_topic(text: Column | str, topics: int = 8) -> Column:
@@ -197,7 +197,7 @@ def vocabulary_topic(text: Column | str, topics: int = 8) -> Column:
 
     @F.arrow_udf("long")
     def topic(texts: pa.Array) -> pa.Array:
-        found = [_vocabulary_groups(part, topics) for part in portions(texts, _PORTION_BYTES)]
-        return pa.array(np.concatenate(found))
+        votes = summed_over_words(texts, partial(_stems_by_group, groups=topics), _PORTION_BYTES)
+        return pa.array(np.where(votes.any(1), votes.argmax(1) + 1, 0))
 
     return topic(whole_text(text))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists, coded_characters, owners_of, portions
+from tallyhouse.llm.arrays import as_lists, coded_characters, owners_of, portions, summed_over_words
 from tallyhouse.llm.boosting import Boosting, Forest
 from tallyhouse.llm.frames import bounded_sample, whole_text
 
@@ -61,12 +61,17 @@ def _repetition(owners: np.ndarray, codes: np.ndarray, text_count: int) -> list[
     return [np.bincount(distinct, minlength=text_count) / items, top / items]
 
 
-def _portion_statistics(texts: pa.Array) -> np.ndarray:
+def _characters_by_kind(texts: pa.Array) -> np.ndarray:
     count, width = len(texts), len(_CHARACTER_KINDS)
     kinds, offsets = coded_characters(texts, _kind)
     cells = np.repeat(np.arange(count) * width, np.diff(offsets)) + kinds[:-1]
     per_kind = np.bincount(cells, minlength=count * width).reshape(count, width)
     per_kind[:, _kind("\n")] -= 1
+    return per_kind
+
+
+def _portion_statistics(texts: pa.Array) -> np.ndarray:
+    count, per_kind = len(texts), summed_over_words(texts, _characters_by_kind, _PORTION_BYTES)
     characters = per_kind.sum(1)
 
     owners, codes, lengths = _parts(pc.utf8_split_whitespace(texts))

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.arrays import portions
+from tallyhouse.llm.arrays import cut_at_spaces, portions
 from tallyhouse.llm.tokens import Encoder, share_vocabulary, token_count
 from tests.helpers import evaluate
 from tests.llm.samples import ODD_TEXTS, plain_ids, prose, tokenizer, vocabulary_file
@@ -45,6 +45,12 @@ def test_portions_hold_every_text_whole():
     assert found == [["ab", "", "c"], ["too long"], ["d"]]
 
 
+def test_long_texts_are_cut_between_words():
+    pieces, firsts = cut_at_spaces(pa.array(["", "ab cd\né f", "unbroken", "", "a b"]), 4)
+    assert pieces.to_pylist() == ["", "ab cd", "\né", " f", "unbroken", "", "a b"]
+    assert firsts.tolist() == [0, 1, 4, 5, 6]
+
+
 def test_token_counts(spark):
     texts = [*ODD_TEXTS, prose(1, 5000)]
     counts = evaluate(spark, token_count("x", share_vocabulary(spark)), "string", texts)
