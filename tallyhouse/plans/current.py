@@ -10,9 +10,14 @@ from tallyhouse.operators.latest import first_per_key, greatest_per_key
 from tallyhouse.operators.rankings import PARSED
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans import datasets
+from tallyhouse.sinks.warehouse import EXTERNAL, Warehouse
 from tallyhouse.sources.feed import yearly_observations
 from tallyhouse.sources.tables import Inputs
 
+# Where a warehouse holds these tables, they spare a job the decoding of the deliveries.
+CURRENT_READINGS = f"{EXTERNAL}.current_readings"
+CURRENT_FEED = f"{EXTERNAL}.current_feed"
+
 ANNUAL_SERIES = ("dataset", "country", "indicator", "measure")
 SERIES = (*ANNUAL_SERIES, "frequency")
 READING = (*SERIES, "date")
@@ -46,8 +51,10 @@ def exported_readings(inputs: Inputs) -> DataFrame:
     return readings.where("country IS NOT NULL AND indicator IS NOT NULL AND date IS NOT NULL")
 
 
-def current_readings(inputs: Inputs) -> DataFrame:
+def current_readings(inputs: Inputs, warehouse: Warehouse | None = None) -> DataFrame:
     """One reading per series and date: that of the newest export which has a value for it."""
+    if warehouse and warehouse.names(CURRENT_READINGS):
+        return warehouse.read(CURRENT_READINGS)
     filled = exported_readings(inputs).where("value IS NOT NULL")
     newest = greatest_per_key(filled, READING, ["exported_at", "block_id", "value"])
     return newest.select(*READING, to_reading(F.col("value")), "exported_at", "block_id")
@@ -58,18 +65,22 @@ def keyed_observations(responses: DataFrame) -> DataFrame:
     return accepted(yearly_observations(responses)).dropna(subset=list(OBSERVATION))
 
 
-def current_observations(inputs: Inputs, metric: str | None = None) -> DataFrame:
+def current_observations(
+    inputs: Inputs, metric: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The newest value per metric, country and year, unless a later null has withdrawn it.
 
     With `metric`, responses that cannot hold it are passed over without being parsed.
     """
-    responses = inputs.files("feed_responses")
-    if metric:
-        observations = keyed_observations(responses.where(may_mention(F.col("body"), [metric])))
-        observations = observations.where(F.col("metric") == metric)
+    wanted = F.col("metric") == metric if metric else F.lit(True)
+    if warehouse and warehouse.names(CURRENT_FEED):
+        newest = warehouse.read(CURRENT_FEED).where(wanted)
     else:
-        observations = keyed_observations(responses)
-    newest = greatest_per_key(observations, OBSERVATION, OBSERVATION_PRECEDENCE)
+        responses = inputs.files("feed_responses")
+        if metric:
+            responses = responses.where(may_mention(F.col("body"), [metric]))
+        observations = keyed_observations(responses).where(wanted)
+        newest = greatest_per_key(observations, OBSERVATION, OBSERVATION_PRECEDENCE)
     return newest.where("value IS NOT NULL").select(*OBSERVATION, "value")
 
 

@@ -1,10 +1,14 @@
-"""Jobs that compare countries: on the feed's metrics, and between two editions of a ranking."""
+"""Jobs that compare countries: on the feed's metrics, and between two editions of a ranking.
+
+Those that take a warehouse read the current feed from it, if `feed_revision_merge` keeps it there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.current import current_observations, ranking_entries
+from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import materialize
 
@@ -12,13 +16,17 @@ from tallyhouse.storage import materialize
 PRINTED_CHANGE_TOLERANCE = 0.0015
 
 
-def country_metrics(inputs: Inputs, metric: str | None = None) -> DataFrame:
+def country_metrics(
+    inputs: Inputs, metric: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One (metric, year, country_code, value) row; of a country's spellings the largest counts."""
-    coded = inputs.codes.keep_coded(current_observations(inputs, metric), "country")
+    coded = inputs.codes.keep_coded(current_observations(inputs, metric, warehouse), "country")
     return coded.groupBy("metric", "year", "country_code").agg(F.max("value").alias("value"))
 
 
-def metric_world_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_world_ranks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rank every country against all others, for each feed metric and year.
 
     The greatest value ranks first and ties share a rank. `percentile` is the share of the other
@@ -28,7 +36,7 @@ def metric_world_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     rising = Window.partitionBy("metric", "year").orderBy("value")
     world = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     value, countries = F.col("value").cast("double"), F.count("*").over(world)
-    return country_metrics(Inputs(spark, data_dir)).select(
+    return country_metrics(Inputs(spark, data_dir), warehouse=warehouse).select(
         "metric",
         "year",
         "country_code",
@@ -40,14 +48,16 @@ def metric_world_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def metric_correlations(spark: SparkSession, data_dir: str, min_points: int = 10) -> DataFrame:
+def metric_correlations(
+    spark: SparkSession, data_dir: str, min_points: int = 10, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Correlate each chosen feed metric with every other one, across countries and years.
 
     A value meets at most one value per chosen metric, so the work grows in line with the feed.
     """
     inputs = Inputs(spark, data_dir)
-    values = country_metrics(inputs).withColumn("value", F.col("value").cast("double"))
-    values = materialize(values, "metrics")
+    values = country_metrics(inputs, warehouse=warehouse)
+    values = materialize(values.withColumn("value", F.col("value").cast("double")), "metrics")
     listed = inputs["mart_indicators"].where("dataset = 'feed'").selectExpr("indicator AS metric")
     chosen = broadcast_if_small(values.join(listed, "metric", "left_semi"))
     others = values.withColumnsRenamed({"metric": "other_metric", "value": "other"})

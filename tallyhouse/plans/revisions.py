@@ -18,7 +18,6 @@ from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import materialize
 
 CURRENT_INCIDENTS = f"{EXTERNAL}.current_incidents"
-CURRENT_FEED = f"{EXTERNAL}.current_feed"
 CUBE_HISTORY = f"{EXTERNAL}.cube_history"
 
 INCIDENT_SUMMARY = """
@@ -40,7 +39,7 @@ def merge_feed(warehouse: Warehouse, responses: DataFrame) -> None:
     """Merge feed responses into the table that holds the newest value of each observation."""
     keys, parsed = current.OBSERVATION, current.keyed_observations(responses)
     batch = parsed.select(*keys, "value", "fetched_at", "response_id")
-    upsert(warehouse, CURRENT_FEED, batch, keys, current.OBSERVATION_PRECEDENCE)
+    upsert(warehouse, current.CURRENT_FEED, batch, keys, current.OBSERVATION_PRECEDENCE)
 
 
 def incident_upsert(
@@ -67,16 +66,19 @@ def feed_revision_merge(
     responses = Inputs(spark, data_dir).files("feed_responses")
     for fetched in arrival_batches(responses, "fetched_at", batches):
         merge_feed(warehouse, fetched)
-    return warehouse.read(CURRENT_FEED)
+    return warehouse.read(current.CURRENT_FEED)
 
 
-def cube_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def cube_current_readings(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Reduce the overlapping series exports to one current reading per series and date.
 
     The latest export wins, then the highest block, then the largest value. A missing cell never
-    erases an older reading.
+    erases an older reading. Given a warehouse, the readings are stored there for the series jobs.
     """
-    return current.current_readings(Inputs(spark, data_dir))
+    readings = current.current_readings(Inputs(spark, data_dir))
+    return warehouse.replace(current.CURRENT_READINGS, readings) if warehouse else readings
 
 
 def reading_versions(inputs: Inputs, exports_per_task: int = EXPORTS_PER_TASK) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs over the series of the cubes, for all countries and indicators."""
+"""Jobs over the series of the cubes, for all countries and indicators.
+
+Those that take a warehouse read the current readings from it, if `cube_current_readings` has stored
+them there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from tallyhouse.plans.current import (
     current_readings,
     exported_readings,
 )
+from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import materialize
 
@@ -28,9 +33,11 @@ QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def series_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_year_change(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Compare every current reading with that of the same day a year earlier, if there is one."""
-    compared = with_year_change(current_readings(Inputs(spark, data_dir)), SERIES)
+    compared = with_year_change(current_readings(Inputs(spark, data_dir), warehouse), SERIES)
     previous, change = F.col("previous_value").cast("double"), F.col("change")
     return compared.select(
         *READING,
@@ -41,27 +48,36 @@ def series_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gap_fill(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Complete the annual series with their missing years, carried forward and interpolated."""
-    readings = current_readings(Inputs(spark, data_dir))
+    readings = current_readings(Inputs(spark, data_dir), warehouse)
     annual = readings.where("frequency = 'A' AND dayofyear(date) = 1")
     return fill_missing_years(annual, ANNUAL_SERIES)
 
 
 def series_outliers(
-    spark: SparkSession, data_dir: str, factor: int = 6, min_readings: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    factor: int = 6,
+    min_readings: int = 8,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Flag the readings that lie far from their series' median, such as slips and false zeros.
 
     Far means more than `factor` times the median deviation, which the outliers themselves hardly
     move.
     """
-    return outliers(current_readings(Inputs(spark, data_dir)), SERIES, factor, min_readings)
+    readings = current_readings(Inputs(spark, data_dir), warehouse)
+    return outliers(readings, SERIES, factor, min_readings)
 
 
-def indicator_forecast(spark: SparkSession, data_dir: str, min_readings: int = 8) -> DataFrame:
+def indicator_forecast(
+    spark: SparkSession, data_dir: str, min_readings: int = 8, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimate each annual series' next value, and its newest one as a test of the method."""
-    annual = current_readings(Inputs(spark, data_dir)).where("frequency = 'A'")
+    annual = current_readings(Inputs(spark, data_dir), warehouse).where("frequency = 'A'")
     return trend_forecast(annual, ANNUAL_SERIES, min_readings)
 
 

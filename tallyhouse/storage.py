@@ -44,10 +44,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to a working folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a row checkpoint, the
-    result also has a known size and lets later steps read only the columns they need.
+    result also has a known size and lets later steps read only the columns they need. The folder
+    is made here, by a write that refuses an existing one, and goes when the application ends.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    system, made = _locate(rows.sparkSession, folder)
+    system.deleteOnExit(made)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.plans import enrichment, loads
+from tallyhouse.plans import enrichment, loads, metrics, revisions, series
 from tallyhouse.plans.manifest import Manifest, standard_manifest
 from tallyhouse.plans.refresh import refresh, refresh_report, script_step
 from tallyhouse.plans.storing import key_tables, reload_dataset
@@ -107,6 +107,21 @@ def test_codes_and_keys_reach_every_stored_table(spark, tmp_path, warehouse):
     assert labels(warehouse) == keyed
 
 
+@pytest.mark.parametrize(
+    "keeper, job",
+    [
+        (revisions.cube_current_readings, series.series_outliers),
+        (revisions.feed_revision_merge, metrics.metric_world_ranks),
+    ],
+)
+def test_analyses_read_the_stored_current_tables(spark, small_data_dir, warehouse, keeper, job):
+    from_deliveries = job(spark, small_data_dir, warehouse=warehouse).collect()
+    keeper(spark, small_data_dir, warehouse)
+    from_stored = job(spark, small_data_dir, warehouse=warehouse)
+    assert_rows(from_stored, from_deliveries)
+    assert not any("cube_blocks" in f or "feed_responses" in f for f in from_stored.inputFiles())
+
+
 def test_a_refresh_resumes_at_the_sql_file_that_failed(spark, small_data_dir, tmp_path, warehouse):
     scripts = [tmp_path / f"{number}.sql" for number in range(3)]
     manifest = Manifest(MANIFEST.lists[:1], (), (), scripts)
