@@ -1,8 +1,7 @@
 """Token ids from a `tokenizers` vocabulary file."""
 
 import os
-from collections.abc import Iterator
-from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from tallyhouse.llm.arrays import as_lists, cut_bytes, flat_bytes, offsets_of, portions
 from tallyhouse.llm.frames import whole_text
@@ -28,6 +27,14 @@ _REMEMBERED_BYTES = 32 * 1024 * 1024
 # Whether a UTF-8 character that starts with this byte is sure not to be white space.
 _VISIBLE = np.ones(256, bool)
 _VISIBLE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+_MARKS = '.,;:!?"#$%&*)'
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+
+# A word that the splitting pattern leaves whole: Latin or Cyrillic letters after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žЀ-џ]+$"
+# A byte-level vocabulary writes a printable byte as itself, and the others as characters from 256.
+_PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_SPELLING = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -37,19 +44,29 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where the byte-level splitting pattern starts a new word, whatever surrounds them."""
+    """Places where the byte-level splitting pattern starts a new word, whatever surrounds them.
+
+    They lie before the space that precedes a word, after a lone line feed, and between a Latin-1
+    letter and a punctuation mark.
+    """
     border = np.zeros(len(data) + 1, bool)
     before, here, after = data[:-2], data[1:-1], data[2:]
     border[offsets] = True
     word_follows = _VISIBLE[after] & ~border[2:-1]
-    after_letter = ((before | 0x20) - ord("a")) < 26
-    after_ascii = (before - ord("!")) < 94
     border[1:-2] |= (here == ord(" ")) & word_follows
-    border[1:-2] |= ((here == ord(".")) | (here == ord(","))) & after_letter
-    border[2:-1] |= (here == ord("\n")) & after_ascii & word_follows
+    border[2:-1] |= (here == ord("\n")) & ((before - ord("!")) < 94) & word_follows
+    is_letter = (((here | 0x20) - ord("a")) < 26) | (before == 0xC3) & ((here | 0x20) != 0xB7)
+    border[2:-1] |= is_letter & _IS_MARK[after]
     return np.flatnonzero(border)
 
 
+def _touches_words(added: AddedToken) -> bool:
+    """Whether an added token could lie inside a plain word, or reach across a border."""
+    spans_border = not {*added.content}.isdisjoint(f"{_MARKS} \n")
+    looks_around = added.lstrip or added.rstrip or added.single_word
+    return spans_border or looks_around or added.content.isalpha()
+
+
 class Encoder:
     """Encodes batches of texts, giving the ids that the tokenizer gives for each whole text.
 
@@ -72,14 +89,10 @@ class Encoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and None not in map(tokenizer.token_to_id, splitter.alphabet())
-            and not any(
-                added.lstrip or added.rstrip or added.single_word or {*added.content} & {*" .,\n"}
-                for added in tokenizer.get_added_tokens_decoder().values()
-            )
+            and not any(map(_touches_words, tokenizer.get_added_tokens_decoder().values()))
         )
         self._id_lists = pa.list_(pa.from_numpy_dtype(self.id_type))
-        self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], self._id_lists)
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], self._id_lists)
 
     @classmethod
     def of(cls, vocabulary: Broadcast) -> Self:
@@ -97,7 +110,7 @@ class Encoder:
             ids = pa.concat_arrays([self._each(part) for part in portions(texts, _CALL_BYTES)])
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         borders = _word_borders(data, offsets)
-        words = cut_bytes(data, borders).dictionary_encode()
+        words = cut_bytes(data, borders).view(pa.large_string()).dictionary_encode()
         ids = self._recalled(words.dictionary).take(words.indices)
         id_offsets = ids.offsets.to_numpy()[np.searchsorted(borders, offsets)]
         return ids.values.to_numpy(), id_offsets.astype(np.int64)
@@ -109,33 +122,29 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([one.ids for one in found], self._id_lists)
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """The length of each token. A byte-level vocabulary writes a byte as one character."""
-        sizes = {id: len(token) for token, id in self._tokenizer.get_vocab().items()}
-        for id, added in self._tokenizer.get_added_tokens_decoder().items():
-            sizes[id] = len(added.content.encode())
-        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-
-    def _together(self, words: pa.Array) -> pa.ListArray:
-        """Like `_each`, at half the cost: the words go in as one text that is already split."""
-        listed = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        (found,) = self._tokenizer.encode_batch_fast(
-            [listed], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(found.ids, self.id_type)
-        token_starts, (_, word_starts) = offsets_of(self._token_bytes[ids]), flat_bytes(words)
-        return as_lists(ids, np.searchsorted(token_starts, word_starts))
+    def _merged(self, plain_words: pa.Array) -> pa.ListArray:
+        """Like `_each` at a quarter of the cost, by going straight to the tokenizer's merges."""
+        data, offsets = flat_bytes(plain_words)
+        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        merge = self._tokenizer.model.tokenize
+        words = [merge(spelled[start:end]) for start, end in pairwise(offsets.tolist())]
+        ids = np.array([token.id for tokens in words for token in tokens], self.id_type)
+        return as_lists(ids, offsets_of([*map(len, words)]))
 
     def _recalled(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The first ones met are kept, being mostly the commonest."""
         places, rows = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._word_ids, *map(self._together, portions(new, _CALL_BYTES))])
+        unknown = np.flatnonzero(rows < 0)
+        is_plain = np.array(pc.match_substring_regex(distinct.take(unknown), _PLAIN_WORD), bool)
+        words, ids = [self._words], [self._word_ids]
+        for chosen, encode in ((unknown[is_plain], self._merged), (unknown[~is_plain], self._each)):
+            rows[chosen] = sum(map(len, words)) + np.arange(len(chosen))
+            words.append(distinct.take(chosen))
+            ids += map(encode, portions(words[-1], _CALL_BYTES))
+        ids = pa.concat_arrays(ids)
         if self._words.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), ids
+            self._words, self._word_ids = pa.concat_arrays(words), ids
         return ids.take(rows)
 
 
@@ -143,10 +152,8 @@ def token_count(text: Column | str, vocabulary: Broadcast) -> Column:
     """The number of ids of a whole text; 0 for a null one."""
 
     @F.arrow_udf("long")
-    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder.of(vocabulary)
-        for texts in batches:
-            counts = [np.diff(encoder.encode(part)[1]) for part in portions(texts, PORTION_BYTES)]
-            yield pa.array(np.concatenate(counts))
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        encoded = map(Encoder.of(vocabulary).encode, portions(texts, PORTION_BYTES))
+        return pa.array(np.concatenate([np.diff(offsets) for _, offsets in encoded]))
 
     return count_tokens(whole_text(text))
