@@ -1,6 +1,6 @@
 """Arrow batches of texts as flat NumPy arrays, for the operators that run in Python workers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,11 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, max_rows) for start in range(0, len(batch), max_rows))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and their offsets."""
     values = values.cast(pa.large_binary())

@@ -27,6 +27,8 @@ _STEP = np.uint32(0x01000193)
 # One odd multiplier for each hash function of the filters.
 _PROBES = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
+# All filters together have at most 2 ** 30 bits; with over 255 languages, each gets fewer slots.
+_TOTAL_SLOT_BITS = 30
 _COUNTING_BYTES, _LOOKUP_BYTES = 4 * 1024 * 1024, 128 * 1024
 
 
@@ -116,6 +118,7 @@ def fit_language_filters(
         "ngram_counts",
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    slot_bits = max(3, min(slot_bits, _TOTAL_SLOT_BITS - totals.count().bit_length()))
     share = F.col("count") / F.col("total")
     contained = (
         lookup_join(counts, totals, ["lang"])

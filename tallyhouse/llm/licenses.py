@@ -24,8 +24,8 @@ UNKNOWN, PROSE = "UNKNOWN", "PROSE"
 
 _GIVEN = "(?:licensed|released|distributed|available|published|provided|covered|governed)"
 _UNDER = (
-    rf"(?:{_GIVEN} (?:\w+ ){{0,3}}(?:under|by)|modify it under|subject to the terms of"
-    r"|license identifier|^ license)(?: \w+){0,9}"
+    rf"(?:{_GIVEN} (?:\w+ ){{0,3}}under|(?:covered|governed) by|modify it under"
+    r"|subject to the terms of|license identifier|^ license)(?: \w+){0,9}"
 )
 _DENIAL = rf" (?:not|never|no longer) (?:\w+ )?{_GIVEN} under "
 _UNKNOWN_TERMS = rf" licensed under | {_UNDER} license | license identifier | hereby grant"

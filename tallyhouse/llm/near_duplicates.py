@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import owners_of
+from tallyhouse.llm.arrays import in_slices, owners_of
 from tallyhouse.llm.fingerprints import block_buckets, shingles, vote
 from tallyhouse.llm.frames import columns_of, one_row_per_id, whole_text
 from tallyhouse.operators.components import connected_components
@@ -72,14 +72,11 @@ def fingerprint_links(
 ) -> DataFrame:
     """(a, b) at least once for every two distinct fingerprints within `radius` bits."""
     pivots = np.random.default_rng(0).integers(0, 2**64, pivot_count, np.uint64)
-    buckets_at_once = max(1, _TABLE_ROWS // bucket_size)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), buckets_at_once):
-                buckets = batch["members"][start : start + buckets_at_once]
-                for ends in pivot_links(buckets, pivots, radius):
-                    yield pa.record_batch(list(ends), ["a", "b"])
+        for batch in in_slices(batches, _TABLE_ROWS // bucket_size + 1):
+            for ends in pivot_links(batch["members"], pivots, radius):
+                yield pa.record_batch(list(ends), ["a", "b"])
 
     buckets = block_buckets(distinct, radius, bucket_size).select("members")
     return buckets.mapInArrow(link, "a long, b long")

@@ -8,7 +8,7 @@ windows before it left, and the tokens are shuffled once.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,15 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists, cut_bytes, flat_bytes, offsets_of, owners_of, portions
+from tallyhouse.llm.arrays import (
+    as_lists,
+    cut_bytes,
+    flat_bytes,
+    in_slices,
+    offsets_of,
+    owners_of,
+    portions,
+)
 from tallyhouse.llm.frames import whole_text
 from tallyhouse.llm.tokens import PORTION_BYTES, Encoder, share_vocabulary
 from tallyhouse.operators.joins import lookup_join
@@ -32,6 +40,8 @@ SEQUENCE_SCHEMA = """
 
 # A queue that the targets leave nothing for still has to be emptied.
 _LEAST_SHARE = 1e-6
+# Placing documents takes a table of documents by queues, which is kept to this size.
+_SCHEDULE_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +78,7 @@ class RoundRobin:
         paid = self._paid_for(rounds[:, None] * self.quanta)
         return np.minimum(paid, self.sizes).astype(np.int64)
 
-    def _last_round(self, holds, count: int) -> np.ndarray:
+    def _last_round(self, holds: Callable[[np.ndarray], np.ndarray], count: int) -> np.ndarray:
         """For each of `count` conditions, the most rounds after which it still holds."""
         enough = int(((self.sizes + self.grain) / self.quanta).max()) + 1
         rounds = np.zeros(count, np.int64)
@@ -150,7 +160,7 @@ def _cut_at_blocks(queued: DataFrame, schedule: RoundRobin, block_tokens: int) -
     """One row for each stretch of a document that falls into one block of windows."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, _SCHEDULE_CELLS // len(schedule.sizes) + 1):
             queues, begin, sizes = (batch[n].to_numpy() for n in ("queue", "place", "doc_tokens"))
             first = schedule.position(queues, begin) // block_tokens
             spans = schedule.position(queues, begin + sizes - 1) // block_tokens - first + 1

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, owners_of
+from tallyhouse.llm.arrays import in_slices, offsets_of, owners_of
 from tallyhouse.llm.frames import bounded_sample, one_row_per_id, with_fields
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage import materialize
@@ -58,6 +58,11 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _nearest(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    parts = np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1)
+    return np.concatenate([_distances(part, pivots).argmin(1) for part in parts])
+
+
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products; those beyond the range of a bigint stop at its ends."""
     if _squares(queries).max() * _squares(vectors).max() < 2.0**104:
@@ -109,7 +114,7 @@ def _choose_pivots(sample: np.ndarray, count: int, passes: int = 5) -> np.ndarra
     """A few passes of k-means. Poor pivots cost time, but never change a result."""
     pivots = np.unique(sample[:count], axis=0).astype(np.float64)
     for _ in range(passes if len(pivots) else 0):
-        nearest = _distances(sample, pivots).argmin(1)
+        nearest = _nearest(sample, pivots)
         sums, sizes = np.zeros_like(pivots), np.bincount(nearest, minlength=len(pivots))
         np.add.at(sums, nearest, sample)
         pivots = sums[sizes > 0] / sizes[sizes > 0, None]
@@ -134,7 +139,7 @@ def build_index(
     @F.arrow_udf("pivot long, distance double, length double")
     def key(column: pa.Array) -> pa.Array:
         matrix = _matrix(column, shared.value.shape[1])
-        nearest = _distances(matrix, shared.value).argmin(1)
+        nearest = _nearest(matrix, shared.value)
         lengths = [np.sqrt(_squares(part)) for part in (matrix - shared.value[nearest], matrix)]
         return pa.StructArray.from_arrays([nearest, *lengths], ["pivot", "distance", "length"])
 
@@ -233,13 +238,12 @@ def _routed(queries: DataFrame, index: PivotIndex, at_home: bool) -> DataFrame:
         return query[shard != home[query]], shard[shard != home[query]]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at_once = max(1, min(_ROWS_AT_ONCE, _ROWS_AT_ONCE**2 * size // (last[-1] + 1)))
-        for batch in batches:
-            for block in pa.table(batch).to_batches(at_once):
-                query, shard = shards_of(block)
-                for start in range(0, len(query), _ROWS_AT_ONCE):
-                    part = slice(start, start + _ROWS_AT_ONCE)
-                    yield block.take(query[part]).append_column("shard", pa.array(shard[part]))
+        shard_count = last[-1] // size + 1
+        for block in in_slices(batches, _ROWS_AT_ONCE**2 // (shard_count + len(first)) + 1):
+            query, shard = shards_of(block)
+            for start in range(0, len(query), _ROWS_AT_ONCE):
+                part = slice(start, start + _ROWS_AT_ONCE)
+                yield block.take(query[part]).append_column("shard", pa.array(shard[part]))
 
     return queries.select("id", "vector", "floor").mapInArrow(
         route, "id long, vector array<long>, floor long, shard long"
