@@ -61,7 +61,8 @@ def salted_join(
     def with_share(rows: DataFrame, share: Column) -> DataFrame:
         return rows.join(crowded, keys, "left").withColumn("_share", share).drop("_crowd")
 
-    cut = with_share(left, F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), shares))
+    lot = F.xxhash64(*map(quoted, left.columns), F.spark_partition_id())
+    cut = with_share(left, F.pmod(lot, shares))
     copied = with_share(right, F.explode(F.sequence(F.lit(0), shares - 1)))
     return cut.hint("merge").join(copied, [*keys, "_share"], how).drop("_share")
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.storage import new_folder
 
+# Spark pads file numbers to five digits, so the names of more files would not sort like them.
+_MAX_SORTED_FILES = 100_000
+
 
 def with_unique_id(rows: DataFrame, name: str = "id") -> DataFrame:
     """Add an id that is unique but has gaps. It costs no shuffle and is fixed once written."""
@@ -18,11 +21,12 @@ def write_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> DataF
     """Write Parquet files that, read in name order, hold the rows in `order`; return them.
 
     The range key ends with the input partition, so that even a flood of equal rows is split.
-    Spark pads file numbers to five digits: beyond 100,000 files, order the names numerically.
     """
+    too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_FILES
+    limit = [_MAX_SORTED_FILES] if too_many else []
     (
         rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*order, "_input")
+        .repartitionByRange(*limit, *order, "_input")
         .drop("_input")
         .sortWithinPartitions(*order)
         .write.parquet(folder)
