@@ -1,7 +1,8 @@
 """Conversations as prefix trees, so that turns which many of them open with are trained on once.
 
-Sorting the conversations by their turns puts them in the depth-first order of their tree. The sort
-is by ranges, so a system prompt that most conversations share is spread over many tasks.
+Sorting the conversations by the hashes of their turns puts them in the depth-first order of their
+tree. Neighbours in that order are sent to the tasks in small bundles, so a system prompt that most
+conversations share is spread over all of them.
 
 A tree is one training sequence, and each of its `nodes` is a turn: the tokens from `start` up to
 `end`. A token attends to the earlier tokens of its node and to the node's `ancestors` intervals.
@@ -15,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.chat_template import parse, render_turn, unescape
 from tallyhouse.llm.frames import whole_text
 from tallyhouse.llm.tokens import Encoder, share_vocabulary
-from tallyhouse.operators.joins import broadcast_if_small, crowded_keys
+from tallyhouse.operators.joins import broadcast_if_small, crowded_keys, lookup_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage import materialize
 
@@ -40,6 +41,7 @@ CONVERSATION_SCHEMA = """
 """
 
 _CONVERSATIONS_AT_ONCE = 2000
+_TREES_AT_ONCE = 500
 
 
 class _Turn(NamedTuple):
@@ -59,32 +61,36 @@ def _visible(node: dict) -> list[tuple[int, int]]:
 class _Tree:
     """A tree that conversations are added to in sorted order."""
 
-    def __init__(self):
-        self.size, self.members = 0, []
-        self._turns, self._nodes, self._positions = [], [], []
+    def __init__(self, bundle: int):
+        self.bundle, self._size = bundle, 0
+        self._turns, self._nodes, self._positions, self._members = [], [], [], []
         self._branch: list[int] = []
 
-    def shared_turns(self, turns: list[_Turn]) -> int:
+    def _shared_turns(self, turns: list[_Turn]) -> int:
         for depth, (node, turn) in enumerate(zip(self._branch, turns)):
             if self._turns[node].content != turn.content:
                 return depth
         return min(len(self._branch), len(turns))
 
+    def takes(self, turns: list[_Turn], max_tokens: int) -> bool:
+        added = sum(len(turn.ids) for turn in turns[self._shared_turns(turns) :])
+        return not added or self._size + added <= max_tokens
+
     def add(self, conv_id: int | None, part: int, turns: list[_Turn]) -> None:
-        del self._branch[self.shared_turns(turns) :]
+        del self._branch[self._shared_turns(turns) :]
         for turn in turns[len(self._branch) :]:
             ancestors = _visible(self._nodes[self._branch[-1]]) if self._branch else []
-            depth, start = sum(end - start for start, end in ancestors), self.size
-            self.size += len(turn.ids)
+            depth, start = sum(end - start for start, end in ancestors), self._size
+            self._size += len(turn.ids)
             self._branch.append(len(self._nodes))
             self._turns.append(turn)
             self._positions.append(np.arange(depth, depth + len(turn.ids), dtype=np.int32))
             self._nodes.append(
-                {"start": start, "end": self.size, "ancestors": ancestors, "weight": 0}
+                {"start": start, "end": self._size, "ancestors": ancestors, "weight": 0}
             )
         for node in self._branch:
             self._nodes[node]["weight"] += 1
-        self.members.append((conv_id, part, self._branch[-1]))
+        self._members.append((conv_id, part, self._branch[-1]))
 
     def row(self) -> dict:
         return {
@@ -92,7 +98,7 @@ class _Tree:
             "position_ids": np.concatenate(self._positions),
             "loss_mask": np.concatenate([turn.loss_mask for turn in self._turns]),
             "nodes": self._nodes,
-            "conversations": self.members,
+            "conversations": self._members,
         }
 
 
@@ -112,8 +118,8 @@ def _encoded(conversations: list[dict], encoder: Encoder, learn_end: bool) -> It
         yield turns
 
 
-def _gathered(rows: DataFrame, max_turns: int) -> DataFrame:
-    """(conv_id, part, turns). Only conversations that need several parts are numbered."""
+def _entries(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Each row's `conversation` (conv_id, part), and its `entry`, which sorts like its turn."""
     rows = rows.select(
         F.col("conv_id").cast("long"),
         F.struct(
@@ -134,15 +140,36 @@ def _gathered(rows: DataFrame, max_turns: int) -> DataFrame:
         parted = parted.join(long, is_long, "left_anti").union(
             numbered.selectExpr("conv_id", "entry", f"(place - 1) div {max_turns} + 1")
         )
-    entries = F.sort_array(F.collect_list("entry"))
-    turns = F.transform(entries, lambda entry: entry.dropFields("unnumbered", "turn"))
-    return parted.groupBy("conv_id", "part").agg(turns.alias("turns"))
+    return parted.select(F.struct("conv_id", "part").alias("conversation"), "entry")
+
+
+def _turn_hash(turn: Column) -> Column:
+    return F.xxhash64(turn["role"], turn["text"])
+
+
+def _bundled(entries: DataFrame, size: int) -> DataFrame:
+    """Add a `bundle`, which up to `size` conversations with the longest common openings share.
+
+    It is worked out on hashes, and only for conversations that open like some other one.
+    """
+    entry = F.col("entry")
+    hashed = entry.dropFields("text").withField("hash", _turn_hash(entry))
+    path = F.sort_array(F.collect_list(hashed))["hash"]
+    paths = materialize(
+        entries.groupBy("conversation").agg(path.alias("path"), path[0].alias("opening")), "paths"
+    )
+    sharing = paths.join(crowded_keys(paths, ["opening"], 1), "opening", "left_semi")
+    placed = number_rows(sharing, [F.col("path"), F.col("conversation")], "place", ["opening"])
+    bundles = placed.selectExpr("conversation", f"xxhash64(opening, (place - 1) div {size}) bundle")
+    joined = lookup_join(entries, materialize(bundles, "bundles"), ["conversation"], "left")
+    return joined.withColumn("bundle", F.coalesce("bundle", F.xxhash64("conversation")))
 
 
 def prefix_trees(
     rows: DataFrame,
     *,
     max_tokens: int = 8192,
+    max_conversations: int = 32,
     max_turns: int = 2000,
     learn_end: bool = False,
     vocabulary_file: str | None = None,
@@ -150,9 +177,9 @@ def prefix_trees(
     """Format (conv_id, turn, role, text) rows as trees; see `TREE_SCHEMA`.
 
     The loss mask covers the texts of the role "assistant", and with `learn_end` their end markers.
-    A tree is closed before it outgrows `max_tokens` tokens or as many conversations, but a longer
-    conversation is not cut. One of over `max_turns` rows is formatted in consecutive parts,
-    numbered from 1; a whole one is part 0.
+    A tree holds up to `max_conversations` and is closed before it outgrows `max_tokens`, but a
+    longer conversation is not cut. One of over `max_turns` rows is formatted in consecutive parts,
+    numbered from 1; a whole one is part 0. The trees do not depend on how the rows are partitioned.
 
     Null roles and texts are empty, and the rows without a conv_id form one conversation. Rows
     without a turn number come last, ties go by role and text, and repeated rows all stay.
@@ -160,30 +187,33 @@ def prefix_trees(
     vocabulary = share_vocabulary(rows.sparkSession, vocabulary_file)
     schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tree]:
+        encoder, tree = Encoder.of(vocabulary, plain_specials=True), None
+        for part in (p for b in batches for p in pa.table(b).to_batches(_CONVERSATIONS_AT_ONCE)):
+            conversations = part.to_pylist()
+            for one, turns in zip(conversations, _encoded(conversations, encoder, learn_end)):
+                if tree and not (tree.bundle == one["bundle"] and tree.takes(turns, max_tokens)):
+                    yield tree
+                    tree = None
+                tree = tree or _Tree(one["bundle"])
+                tree.add(one["conv_id"], one["part"], turns)
+        if tree:
+            yield tree
+
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tree = Encoder(vocabulary.value, plain_specials=True), _Tree()
-        for batch in batches:
-            for start in range(0, len(batch), _CONVERSATIONS_AT_ONCE):
-                conversations, closed = batch.slice(start, _CONVERSATIONS_AT_ONCE).to_pylist(), []
-                for one, turns in zip(conversations, _encoded(conversations, encoder, learn_end)):
-                    shared = tree.shared_turns(turns)
-                    added = sum(len(turn.ids) for turn in turns[shared:])
-                    fits = not added or tree.size + added <= max_tokens
-                    if tree.members and not (shared and fits and len(tree.members) < max_tokens):
-                        closed.append(tree.row())
-                        tree = _Tree()
-                    tree.add(one["conv_id"], one["part"], turns)
-                yield pa.RecordBatch.from_pylist(closed, schema)
-        if tree.members:
-            yield pa.RecordBatch.from_pylist([tree.row()], schema)
-
-    order = ["path", "conv_id", "part"]
+        for some in batched(map(_Tree.row, trees(batches)), _TREES_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    entries = F.sort_array(F.collect_list("entry"))
+    turns = F.transform(entries, lambda entry: entry.dropFields("unnumbered", "turn"))
     return (
-        _gathered(rows, max_turns)
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .drop("path")
+        _bundled(_entries(rows, max_turns), max_conversations)
+        .repartition("bundle")
+        .groupBy("bundle", "conversation")
+        .agg(turns.alias("turns"))
+        .withColumn("path", F.transform("turns", _turn_hash))
+        .sortWithinPartitions("bundle", "path", "conversation")
+        .select("bundle", "conversation.*", "turns")
         .mapInArrow(grow, TREE_SCHEMA)
     )
 
@@ -211,7 +241,7 @@ def read_back(trees: DataFrame, vocabulary_file: str | None = None) -> DataFrame
             }
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = Encoder.of(vocabulary)
         every = (tree for batch in batches for tree in batch.to_struct_array())
         found = (one for tree in every for one in conversations(tree, encoder))
         for some in batched(found, _CONVERSATIONS_AT_ONCE):

@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` vocabulary file."""
 
 import os
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
@@ -95,11 +96,12 @@ class Encoder:
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], self._id_lists)
 
     @classmethod
-    def of(cls, vocabulary: Broadcast) -> Self:
+    def of(cls, vocabulary: Broadcast, plain_specials: bool = False) -> Self:
         """The encoder that a worker keeps across its tasks, for as long as the vocabulary."""
-        if not hasattr(vocabulary, "encoder"):
-            vocabulary.encoder = cls(vocabulary.value)
-        return vocabulary.encoder
+        kept = vars(vocabulary).setdefault("encoders", {})
+        if plain_specials not in kept:
+            kept[plain_specials] = cls(vocabulary.value, plain_specials)
+        return kept[plain_specials]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and their offsets."""
@@ -116,7 +118,17 @@ class Encoder:
         return ids.values.to_numpy(), id_offsets.astype(np.int64)
 
     def decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        if not self._by_word:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(map(self._token_bytes.get, ids.tolist())).decode(errors="replace")
+
+    @cached_property
+    def _token_bytes(self) -> dict[int, bytes]:
+        unspell = dict(zip(_SPELLING.tolist(), range(256)))
+        merged = self._tokenizer.get_vocab(with_added_tokens=False)
+        added = self._tokenizer.get_added_tokens_decoder()
+        known = {id: token.translate(unspell).encode("latin-1") for token, id in merged.items()}
+        return known | {id: token.content.encode() for id, token in added.items()}
 
     def _each(self, texts: pa.Array) -> pa.ListArray:
         found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)

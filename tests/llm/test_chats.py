@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.chat_template import CONTROL_STRINGS, escape, parse, render_turn
 from tallyhouse.llm.chats import prefix_trees, read_back
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.helpers import frame
 from tests.llm.samples import plain_ids, prose, tokenizer, with_clashing_columns
 
@@ -39,8 +40,9 @@ def test_no_text_can_forge_or_end_a_turn(turns):
 
 
 def test_shared_turns_are_emitted_once_and_each_branch_sees_only_its_own(spark, settings):
-    settings("spark.sql.shuffle.partitions", "1")
-    trees = prefix_trees(frame(spark, SCHEMA, rows_of(BRANCHING))).collect()
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings(BROADCAST_LIMIT_SETTING, "0")
+    trees = prefix_trees(frame(spark, SCHEMA, rows_of(BRANCHING)).repartition(3)).collect()
     members = sorted(sorted(member.conv_id for member in tree.conversations) for tree in trees)
     assert members == [[1, 2, 3, 4, 5], [6]]
     prefixes = {tuple(turns[: n + 1]) for turns in BRANCHING.values() for n in range(len(turns))}
@@ -63,7 +65,7 @@ def test_shared_turns_are_emitted_once_and_each_branch_sees_only_its_own(spark,
 def test_a_common_opening_is_spread_over_bounded_trees(spark, answer):
     conversations = {n: [SYSTEM, ASK, ("assistant", answer(n))] for n in range(600)}
     trees = prefix_trees(frame(spark, SCHEMA, rows_of(conversations)), max_tokens=120)
-    assert trees.where("size(input_ids) > 120 OR size(conversations) > 120").isEmpty()
+    assert trees.where("size(input_ids) > 120 OR size(conversations) > 32").isEmpty()
     assert {row.conv_id: row.turns for row in read_back(trees).collect()} == conversations
 
 

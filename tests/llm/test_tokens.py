@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from tallyhouse.llm.tokens import Encoder, share_vocabulary, token_count
 from tests.helpers import evaluate
 from tests.llm.samples import ODD_TEXTS, plain_ids, prose, tokenizer, vocabulary_file
 
-FRAGMENTS = [*" \n\t.,'!aZ9é€\u00a0\u2003\u0085\u3000\x1f\x7f"]
+FRAGMENTS = [*" \n\t.,'!aZ9éßÿ×÷ждž*€\u00a0\u2003\u0085\u3000\x1f\x7f"]
 FRAGMENTS += ["'s", "the", "\n\n", "<|endoftext|>"]
 
 
@@ -26,6 +27,7 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
 def test_encoding_by_distinct_words_gives_the_ids_of_the_whole_texts(encoder, texts):
     assert encoded(encoder, texts) == list(map(plain_ids, texts))
+    assert [encoder.decode(np.array(plain_ids(text), int)) for text in texts] == texts
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
