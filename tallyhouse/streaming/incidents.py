@@ -79,8 +79,9 @@ def _reopened(warehouse: Warehouse, fresh: DataFrame, quiet_days: int) -> DataFr
 
     Those are the runs of the fresh dates themselves, and the stored waves within reach of them.
     """
-    dates = fresh.select("gname", "date", F.lit(0).alias("eventid"))
-    spans = materialize(waves_of(dates, quiet_days).drop("incidents"), "fresh_spans")
+    dates = fresh.select("gname", "date").distinct().repartition("gname")
+    runs = waves_of(dates.withColumn("eventid", F.lit(0)), quiet_days)
+    spans = materialize(runs.drop("incidents"), "fresh_spans")
     stored = warehouse.current(WAVES)
     (since,) = spans.agg(F.year(F.date_sub(F.min("first_date"), quiet_days))).first()
     if stored and since is not None:
