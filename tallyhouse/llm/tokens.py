@@ -20,7 +20,7 @@ from tallyhouse.llm.frames import whole_text
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # Encoding takes about ten times the memory of the text.
-PORTION_BYTES = 12 * 1024 * 1024
+PORTION_BYTES = 6 * 1024 * 1024
 # The tokenizer needs some hundred times the size of what it is handed.
 _CALL_BYTES = 16 * 1024
 _REMEMBERED_BYTES = 32 * 1024 * 1024
