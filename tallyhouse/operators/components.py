@@ -15,7 +15,7 @@ from tallyhouse.storage import materialize
 _BATCHES_AT_ONCE = 200
 
 
-def _roots(ends: np.ndarray, node_count: int) -> np.ndarray:
+def least_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
     """The least node connected to each node, for links given as two rows of node numbers."""
     parent = np.arange(node_count)
     while (parent[ends[0]] != parent[ends[1]]).any():
@@ -34,7 +34,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lots = np.empty(len(nodes.dictionary), np.int64)
         lots[nodes.indices] = np.concatenate([links["lot_a"], links["lot_b"]])
         by_lot = np.argsort(lots)
-        roots = _roots(np.argsort(by_lot)[nodes.indices].reshape(2, -1), len(lots))
+        roots = least_connected(np.argsort(by_lot)[nodes.indices].reshape(2, -1), len(lots))
         names = nodes.dictionary.take(by_lot)
         yield pa.record_batch([names, names.take(roots)], ["node", "root"])
 
