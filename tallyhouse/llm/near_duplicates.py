@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import in_slices, owners_of
 from tallyhouse.llm.fingerprints import block_buckets, shingles, vote
 from tallyhouse.llm.frames import columns_of, one_row_per_id, whole_text
-from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.components import connected_components, least_connected
 from tallyhouse.operators.joins import ROWS_PER_SHARE, broadcast_if_small, salted_join
 from tallyhouse.storage import materialize
 
@@ -67,16 +67,28 @@ def pivot_links(
             yield one[near].view(np.int64), other[near].view(np.int64)
 
 
+def _spanning_links(buckets: pa.ListArray, pivots: np.ndarray, radius: int) -> pa.RecordBatch:
+    """At most one link per fingerprint, which together connect what all near pairs connect."""
+    prints = np.unique(buckets.flatten())
+    roots = np.arange(len(prints))
+    for ends in pivot_links(buckets, pivots, radius):
+        roots = least_connected(roots[np.searchsorted(prints, ends)], len(prints))[roots]
+    linked = prints[roots] != prints
+    return pa.record_batch([prints[linked], prints[roots[linked]]], ["a", "b"])
+
+
 def fingerprint_links(
     distinct: DataFrame, radius: int, pivot_count: int = 32, bucket_size: int = 1024
 ) -> DataFrame:
-    """(a, b) at least once for every two distinct fingerprints within `radius` bits."""
+    """Links (a, b) that connect just those fingerprints which steps of `radius` bits connect.
+
+    Each task merges the pairs that it finds, so a dense group gives links in step with its size.
+    """
     pivots = np.random.default_rng(0).integers(0, 2**64, pivot_count, np.uint64)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _TABLE_ROWS // bucket_size + 1):
-            for ends in pivot_links(batch["members"], pivots, radius):
-                yield pa.record_batch(list(ends), ["a", "b"])
+            yield _spanning_links(batch["members"], pivots, radius)
 
     buckets = block_buckets(distinct, radius, bucket_size).select("members")
     return buckets.mapInArrow(link, "a long, b long")

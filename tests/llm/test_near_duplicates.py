@@ -44,7 +44,12 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
     prints = clustered_fingerprints()
     distinct = frame(spark, "fingerprint long", zip(prints))
     links = near_duplicates.fingerprint_links(distinct, 2, bucket_size=16)
-    assert set(map(frozenset, links.collect())) == near_pairs(prints, 2)
+    assert groups_by_search(links.collect()) == groups_by_search(near_pairs(prints, 2))
+
+
+def test_a_dense_group_is_not_expanded_into_its_pairs(spark):
+    links = near_duplicates.fingerprint_links(spark.range(1024).toDF("fingerprint"), 2).collect()
+    assert groups_by_search(links) == [list(range(1024))] and len(links) < 3 * 1024
 
 
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
