@@ -4,7 +4,7 @@ Every source has a queue of tokens, and the queues are served by deficit round-r
 a queue earns its share of a window as credit, gives as many tokens as the credit pays for, and
 carries the rest as its deficit. What a queue has given after any number of rounds follows from that
 number alone. So a task can take up the schedule at any window, with exactly the deficits that the
-windows before it left, and the tokens are shuffled once.
+windows before it left.
 """
 
 from collections import Counter
@@ -255,8 +255,9 @@ def pack(
     its place in their own proportions. A larger `grain` makes longer pieces; a window then misses
     a share by up to that many tokens, and later windows make up for it.
 
-    A null text is empty, and a null source is the source "". Every row is packed, also one that is
-    repeated or has no id, and a queue keeps the order in which its rows were read.
+    A null text is empty, and a null source is the source "". The string of a special token gets
+    that token's id. Every row is packed, also one that is repeated or has no id, and a queue keeps
+    the order in which its rows were read.
     """
     spark, targets = docs.sparkSession, targets or {}
     if min(window, grain, block_windows) < 1 or any(share < 0 for share in targets.values()):

@@ -120,22 +120,23 @@ class Encoder:
     def decode(self, ids: np.ndarray) -> str:
         if not self._by_word:
             return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        return b"".join(map(self._token_bytes.get, ids.tolist())).decode(errors="replace")
+        return flat_bytes(self._token_bytes.take(ids))[0].tobytes().decode(errors="replace")
 
     @cached_property
-    def _token_bytes(self) -> dict[int, bytes]:
+    def _token_bytes(self) -> pa.Array:
         unspell = dict(zip(_SPELLING.tolist(), range(256)))
         merged = self._tokenizer.get_vocab(with_added_tokens=False)
         added = self._tokenizer.get_added_tokens_decoder()
         known = {id: token.translate(unspell).encode("latin-1") for token, id in merged.items()}
-        return known | {id: token.content.encode() for id, token in added.items()}
+        known |= {id: token.content.encode() for id, token in added.items()}
+        return pa.array([known.get(id, b"") for id in range(max(known) + 1)], pa.large_binary())
 
     def _each(self, texts: pa.Array) -> pa.ListArray:
         found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([one.ids for one in found], self._id_lists)
 
     def _merged(self, plain_words: pa.Array) -> pa.ListArray:
-        """Like `_each` at a quarter of the cost, by going straight to the tokenizer's merges."""
+        """Like `_each` at a third of the cost, by going straight to the tokenizer's merges."""
         data, offsets = flat_bytes(plain_words)
         spelled = _SPELLING[data].tobytes().decode("utf-16-le")
         merge = self._tokenizer.model.tokenize
