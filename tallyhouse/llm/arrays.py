@@ -5,6 +5,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+# After work on this much text, Arrow is made to give back the memory that NumPy cannot reuse.
+_LARGE_PORTION_BYTES = 1024 * 1024
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
@@ -47,6 +50,8 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         end = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
         yield texts[start:end]
         start = end
+        if max_bytes >= _LARGE_PORTION_BYTES:
+            pa.default_memory_pool().release_unused()
 
 
 def cut_at_spaces(texts: pa.Array, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
