@@ -55,9 +55,23 @@ _CUE = re.compile(
     rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:{_CUE_WORDS})s?(?![a-z])(?!(?<=[A-Z])[A-Z])"
     rf"|(?<![\w-])(?={_TOKEN_PREFIXES})|{_URL_USER}(?=[^\s/@]{{1,256}}@)"
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.~!#$%^&*-]{14,}[A-Za-z0-9+/_-]={0,2}")
+# The letter of an escaped line break or tab is no part of the string after it.
+_CANDIDATE = re.compile(
+    r"[A-Za-z0-9+/_-](?<!\\[nrt])[A-Za-z0-9+/_.~!#$%^&*-]{14,}[A-Za-z0-9+/_-]={0,2}"
+)
 # A candidate starts on the line of its cue, at most this many characters after it.
 _CUE_REACH = 24
+# Or it opens the next line, if the cue's line ends in an assignment that has no value yet.
+_CARRIED_OVER = re.compile(r"""["']?[ \t]*+[:=(][ \t(\\|>-]*+\r?\n[ \t]*+["']?""")
+# The body of a private key is one candidate, also where code holds its lines as quoted strings.
+_BASE64, _LINE_JOINT = "[A-Za-z0-9+/=]", r"""(?: \+\s|\\[nr]|[\s"',])*+"""
+_KEY_BODY = re.compile(
+    rf"BEGIN [A-Z ]{{0,16}}PRIVATE KEY(?: BLOCK)?-----(?:\s++[\w-]++: .*+)*+{_LINE_JOINT}"
+    rf"((?:{_LINE_JOINT}{_BASE64}{{16,}}+)++"
+    rf"(?:(?:{_LINE_JOINT}{_BASE64}++){{1,2}}(?={_LINE_JOINT}-----END))?)"
+)
+# No name adds this many bytes, so such a string is novel even if it repeats parts of itself.
+_NOVEL_BYTES = 64
 _CONTEXT_CHARS = 512
 _WORD_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z])|[_.-]")
 
@@ -121,7 +135,8 @@ class Scanner:
         for start, end in _candidates(text):
             if not covered[start:end].all():
                 novelty = self.novelty(text, start, end)
-                if novelty >= self._min_novelty:
+                if novelty >= min(self._min_novelty, _NOVEL_BYTES / (end - start)):
+                    covered[start:end] = True
                     found.append(Finding(NOVEL, start, end, start, novelty))
         return sorted(found, key=lambda finding: finding.start)
 
@@ -135,11 +150,14 @@ class Scanner:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of long unbroken strings that closely follow a cue."""
+    """The spans of private keys, then those of long unbroken strings that closely follow a cue."""
+    yield from (key.span(1) for key in _KEY_BODY.finditer(text))
     sensitive = np.zeros(len(text) + 1, bool)
     for cue in _CUE.finditer(text):
         rest_of_line = text[cue.end() : cue.end() + _CUE_REACH].partition("\n")[0]
         sensitive[cue.end() : cue.end() + len(rest_of_line) + 1] = True
+        if carried := _CARRIED_OVER.match(text, cue.end()):
+            sensitive[carried.end()] = True
     if sensitive.any():
         yield from (match.span() for match in _CANDIDATE.finditer(text) if sensitive[match.start()])
 

@@ -3,6 +3,8 @@
 import random
 import re
 import string
+import textwrap
+from base64 import b64encode
 from hashlib import sha256
 
 import pytest
@@ -53,6 +55,8 @@ def test_the_patterns_at_their_limits(text, expected):
         "DB_PASS => {}",
         "see ghp_{} there",
         "url = 'db://admin:{}@host/name'",
+        "password: >-\r\n    {}",
+        'API_KEY = (\n    "{}"\n)',
     ],
 )
 def test_random_strings_in_a_sensitive_context_are_novel(surroundings, line):
@@ -73,12 +77,30 @@ def test_random_strings_in_a_sensitive_context_are_novel(surroundings, line):
         f"checksum {random_key(1)}",
         f"a monkey {random_key(1)} and the author {random_key(2)}",
         f"the key\n{random_key(1)}",
+        f"key:\n\n{random_key(1)}",
+        "signing_key = (\n    default_connection_settings\n)",
+        f"-----BEGIN PRIVATE KEY-----\n{'X' * 64}\n{'X' * 64}\n-----END PRIVATE KEY-----",
+        f"-----BEGIN PUBLIC KEY-----\n{random_key(1, 64)}\n-----END PUBLIC KEY-----",
     ],
 )
 def test_names_placeholders_and_strings_out_of_context_are_left_alone(line):
     assert found_in(CODE.replace("LINE", line)) == []
 
 
+@pytest.mark.parametrize("joint", ["\n", "\r\n  ", "\\n", '\\n" +\n    "'])
+@pytest.mark.parametrize("size, repeats", [(48, 1), (100, 1), (80, 3), (2400, 1)])
+def test_the_whole_body_of_a_private_key_is_one_finding(joint, size, repeats):
+    lines = textwrap.wrap(b64encode(random.Random(size).randbytes(size) * repeats).decode(), 64)
+    block = joint.join(["-----BEGIN EC PRIVATE KEY-----", *lines, "-----END EC PRIVATE KEY-----"])
+    assert found_in(CODE.replace("LINE", block)) == [("novel", joint.join(lines))]
+
+
+def test_a_private_key_may_have_headers_and_be_cut_off():
+    body = f"{random_key(1, 64)}\n{random_key(2, 64)}"
+    text = f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1\n\n{body}\nThe rest is lost."
+    assert found_in(text) == [("novel", body)]
+
+
 def test_a_secret_does_not_hide_behind_its_own_repeats():
     assert found_in(f"Bearer {random_key(1)}\n" * 3) == [("novel", random_key(1))] * 3
 
