@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import title_case
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import configured_rows_per_share, fits_broadcast, salted_join
 
 Match = Literal["alias", "name"]
 
@@ -32,7 +32,11 @@ class CountryCodes:
     def __init__(self, dimension: DataFrame, aliases: DataFrame):
         self.dimension = dimension
         self.aliases = aliases
-        self._sized: dict[Match, DataFrame] = {}
+
+    @cached_property
+    def _small(self) -> bool:
+        """Whether both lists together fit a broadcast; their spellings take less room."""
+        return fits_broadcast(stack([self.dimension, self.aliases]))
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -52,12 +56,21 @@ class CountryCodes:
         """Append `country_code` for the names in `column`; no row is added or lost.
 
         `matched` names an extra flag for known spellings, some of which have no code. The rows
-        are not shuffled as long as the two lists are small enough to broadcast.
+        are not shuffled as long as the two lists are small enough to broadcast. Beyond that they
+        are read twice, to split frequent names between tasks; only a stream, whose batches are of
+        bounded size, is joined as it is.
         """
-        if by not in self._sized:
-            both_lists = stack([self.dimension, self.aliases])
-            self._sized[by] = broadcast_if_small(self.spellings(by), bound=both_lists)
-        coded = rows.join(self._sized[by], F.col(column) == F.col("spelling"), "left")
+        known = F.broadcast(self.spellings(by)) if self._small else self.spellings(by)
+        if self._small or rows.isStreaming:
+            coded = rows.join(known, F.col(column) == F.col("spelling"), "left")
+        else:
+            coded = salted_join(
+                rows.withColumn("_name", F.col(column)),
+                known.withColumn("_name", F.col("spelling")),
+                ["_name"],
+                configured_rows_per_share(rows.sparkSession),
+                "left",
+            ).drop("_name")
         if matched:
             coded = coded.withColumn(matched, F.col("spelling").isNotNull())
         return coded.drop("spelling")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
@@ -42,19 +42,17 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return counted.where(F.col("row_count") > limit)
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: list[str], rows_per_share: int, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which a task gets about `rows_per_share` left rows of a key at most.
+def configured_rows_per_share(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SHARE_SETTING, str(ROWS_PER_SHARE)))
 
-    The left rows of a more frequent key are hashed into shares, and its right rows are sent to
-    every share. Adaptive execution is no substitute: it judges by bytes, which say little about a
-    key that is frequent on both sides, and it leaves a join alone if the next step relies on its
-    partitioning. `left` is read twice.
-    """
+
+def _in_shares(
+    left: DataFrame, right: DataFrame, keys: list[str], rows_per_share: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of a salted join, and its keys; these gain `_share` if any key is crowded."""
     crowded = materialize(crowded_keys(left, keys, rows_per_share), "crowded_keys")
     if crowded.isEmpty():
-        return left.join(right, keys, how)
+        return left, right, keys
     crowded = broadcast_if_small(crowded.withColumnRenamed("row_count", "_crowd"))
     shares = F.ceil(F.coalesce("_crowd", F.lit(1)) / rows_per_share)
 
@@ -64,7 +62,21 @@ def salted_join(
     lot = F.xxhash64(*map(quoted, left.columns), F.spark_partition_id())
     cut = with_share(left, F.pmod(lot, shares))
     copied = with_share(right, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return cut.hint("merge").join(copied, [*keys, "_share"], how).drop("_share")
+    return cut.hint("merge"), copied, [*keys, "_share"]
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], rows_per_share: int, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which a task gets about `rows_per_share` left rows of a key at most.
+
+    The left rows of a more frequent key are hashed into shares, and its right rows are sent to
+    every share. Adaptive execution is no substitute: it judges by bytes, which say little about a
+    key that is frequent on both sides, and it leaves a join alone if the next step relies on its
+    partitioning. `left` is read twice.
+    """
+    left, right, keys = _in_shares(left, right, keys, rows_per_share)
+    return left.join(right, keys, how).drop("_share")
 
 
 def lookup_join(
@@ -76,8 +88,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    rows_per_share = rows.sparkSession.conf.get(ROWS_PER_SHARE_SETTING, str(ROWS_PER_SHARE))
-    return salted_join(rows, lookup, keys, int(rows_per_share), how)
+    return salted_join(rows, lookup, keys, configured_rows_per_share(rows.sparkSession), how)
 
 
 def with_group_totals(
@@ -110,14 +121,21 @@ def join_as_of(facts: DataFrame, timeline: DataFrame, key: str, at: str, start:
     """Attach to each fact the timeline row of its key with the greatest `start` not after `at`.
 
     The timeline has one row per key and start. It is turned into periods that do not overlap, so
-    the facts are neither sorted nor repeated; a fact without a period gets nulls.
+    the facts are neither sorted by time nor repeated; a fact without a period gets nulls. If the
+    periods are too many to broadcast, the join is salted and the facts are read twice.
     """
-    periods = timeline.withColumn(
-        "_end", F.lead(start).over(Window.partitionBy(key).orderBy(start))
-    ).withColumnRenamed(key, "_key")
-    in_force = (
-        (F.col(key) == F.col("_key"))
-        & (F.col(at) >= F.col(start))
-        & (F.col("_end").isNull() | (F.col(at) < F.col("_end")))
-    )
-    return facts.join(broadcast_if_small(periods), in_force, "left").drop("_key", "_end")
+    columns = [quoted(name) for name in (*facts.columns, *timeline.drop(key).columns)]
+    end = F.lead(start).over(Window.partitionBy(key).orderBy(start))
+    periods, keys = timeline.withColumn("_end", end), [key]
+    if fits_broadcast(periods):
+        periods = F.broadcast(periods)
+    else:
+        rows_per_share = configured_rows_per_share(facts.sparkSession)
+        facts, periods, keys = _in_shares(facts, periods, keys, rows_per_share)
+    renamed = {name: f"_period_{name}" for name in keys}
+    in_force = [
+        *(F.col(name) == F.col(other) for name, other in renamed.items()),
+        F.col(at) >= F.col(start),
+        F.col("_end").isNull() | (F.col(at) < F.col("_end")),
+    ]
+    return facts.join(periods.withColumnsRenamed(renamed), in_force, "left").select(*columns)

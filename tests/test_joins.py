@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,36 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings):
     assert_rows(shuffled, [("Alfa", "AAA")])
 
 
+@pytest.fixture
+def no_broadcasts(settings):
+    settings(joins.BROADCAST_LIMIT_SETTING, 0)
+    settings(joins.ROWS_PER_SHARE_SETTING, 5)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", False)
+
+
+def assert_spread_over_tasks(found, expected) -> None:
+    rows = found.select("*", F.spark_partition_id()).collect()
+    assert_rows([row[:-1] for row in rows], expected)
+    assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 2
+
+
+def test_a_frequent_country_is_split_if_the_lookup_is_large(spark, no_broadcasts):
+    expected = [(n, "Alfa", "AAA", True) for n in range(300)]
+    expected += [(300, "B", None, True), (301, None, None, False)]
+    facts = frame(spark, "id int, country string", [row[:2] for row in expected])
+    coded = country_codes(spark).attach(facts, "country", matched="matched")
+    assert_spread_over_tasks(coded, expected)
+
+
+def test_a_frequent_key_is_split_if_the_timeline_is_large(spark, no_broadcasts):
+    timeline = frame(spark, "key string, start int, value int", [("a", 0, 1), ("a", 150, 2)])
+    expected = [(n, "a", n // 150 * 150, n // 150 + 1) for n in range(300)]
+    expected += [(-1, "a", None, None), (5, "b", None, None), (5, None, None, None)]
+    facts = frame(spark, "year int, key string", [row[:2] for row in expected])
+    assert_spread_over_tasks(joins.join_as_of(facts, timeline, "key", "year", "start"), expected)
+
+
 def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     left = spark.range(90).selectExpr("if(id < 60, 0, id) AS key", "id AS a")
