@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.storage import new_folder
+from tallyhouse.storage import materialize
 
 # Spark pads file numbers to five digits, so the names of more files would not sort like them.
 _MAX_SORTED_FILES = 100_000
@@ -17,20 +17,21 @@ def with_unique_id(rows: DataFrame, name: str = "id") -> DataFrame:
     return rows.withColumn(name, F.monotonically_increasing_id() + 1)
 
 
-def write_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> DataFrame:
-    """Write Parquet files that, read in name order, hold the rows in `order`; return them.
-
-    The range key ends with the input partition, so that even a flood of equal rows is split.
-    """
+def _in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The range key ends with the input partition, so that even a flood of equal rows is split."""
     too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_FILES
     limit = [_MAX_SORTED_FILES] if too_many else []
-    (
+    return (
         rows.withColumn("_input", F.spark_partition_id())
         .repartitionByRange(*limit, *order, "_input")
         .drop("_input")
         .sortWithinPartitions(*order)
-        .write.parquet(folder)
     )
+
+
+def write_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> DataFrame:
+    """Write Parquet files that, read in name order, hold the rows in `order`; return them."""
+    _in_order(rows, order).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -64,5 +65,5 @@ def number_rows(
     `order` covers all columns, the result does not depend on how the input was split.
     """
     full_order = [*map(F.asc_nulls_last, within), *order]
-    stored = write_sorted(rows, full_order, new_folder(rows.sparkSession, "sorted"))
+    stored = materialize(_in_order(rows, full_order), "sorted")
     return number_sorted_files(stored, name, within)
