@@ -17,6 +17,7 @@ from tallyhouse.sinks.loading import (
     load_and_read,
     load_tables,
     read_dataset,
+    read_rejected,
     stored_tables,
 )
 from tallyhouse.sinks.warehouse import Warehouse
@@ -65,7 +66,7 @@ def store_delivery(
     """Replace a dataset by checked rows, with codes and ids if it has them now; return its rows.
 
     A dataset may also hold another kind of delivery. Its rows, which meet the SQL condition
-    `others`, stay.
+    `others`, stay, and so do its rejects.
     """
     stored = read_dataset(warehouse, target) if warehouse else None
     if stored is None:
@@ -77,7 +78,8 @@ def store_delivery(
         keyed=dataset.keyed and KEY in stored.columns,
     )
     if others:
-        widened = stack([stored.drop("country_code", KEY), checked.limit(0)])
+        earlier = stack(filter(None, [stored, read_rejected(warehouse, target)]))
+        widened = stack([earlier.drop("country_code", MATCHED, KEY), checked.limit(0)])
         checked = stack([widened.where(others), checked])
     codes = current_codes(warehouse, inputs) if dataset.country else None
     return load_and_read(warehouse, target, _finished(dataset, checked, codes), dataset.key)

@@ -3,7 +3,7 @@
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,6 +150,15 @@ def read_dataset(warehouse: Warehouse, target: Target) -> DataFrame | None:
     return stack(_with_common_names(warehouse, target, widest_first)) if versions else None
 
 
+def read_rejected(warehouse: Warehouse, target: Target) -> DataFrame | None:
+    """The checked rows behind the target's quarantine, with all their columns; or else None."""
+    version = warehouse.current(f"{QUARANTINE}.{target.name}")
+    if version is None:
+        return None
+    written = [column["name"] for column in version.schema["fields"]]
+    return warehouse.scan(replace(version, columns={name: quoted(name) for name in written}))
+
+
 def _with_common_names(
     warehouse: Warehouse, target: Target, versions: Mapping[str, Version]
 ) -> Iterator[DataFrame]:

@@ -61,6 +61,8 @@ def test_a_job_on_unchanged_inputs_changes_no_row_type_or_view(
     spark, small_data_dir, refreshed, job, dataset
 ):
     (warehouse, shown), tables = refreshed, MANIFEST.dataset(dataset).target.full_names
+    if job.__module__ == loads.__name__:
+        tables += warehouse.names(f"quarantine.{dataset}")
     before = [contents(warehouse, table) for table in tables]
     job(spark, small_data_dir, warehouse)
     assert [contents(warehouse, name) for name in [*tables, *VIEWS]] == [*before, *shown]
