@@ -3,6 +3,7 @@
 A text is cut into sentences, and each is normalised and replaced by the identifiers of the known
 licence sentences that it matches. Ordered rules over that sequence then name the licences. So the
 BSD family is told apart by which clauses follow the grant, and merely naming a licence is no grant.
+A long licence is known by a few landmark sentences from its start to its end.
 """
 
 from collections.abc import Callable
@@ -25,7 +26,8 @@ UNKNOWN, PROSE = "UNKNOWN", "PROSE"
 _GIVEN = "(?:licensed|released|distributed|available|published|provided|covered|governed)"
 _UNDER = (
     rf"(?:{_GIVEN} (?:\w+ ){{0,3}}under|(?:covered|governed) by|modify it under"
-    r"|subject to the terms of|license identifier|^ license)(?: \w+){0,9}"
+    r"|licenses this file to you under|subject to the terms of|license identifier|^ license)"
+    r"(?: \w+){0,9}"
 )
 _DENIAL = rf" (?:not|never|no longer) (?:\w+ )?{_GIVEN} under "
 _UNKNOWN_TERMS = rf" licensed under | {_UNDER} license | license identifier | hereby grant"
@@ -38,7 +40,7 @@ _LGPL = "(?:(?:lesser|library) general public license|lgpl)"
 # Wording of licences and of their notices, in normalised form: lower case, with one space for
 # everything but letters and digits. A pattern matches whole words anywhere in a sentence.
 SENTENCES = {
-    "COPYRIGHT": r"copyright (?:c )?\d{4}",
+    "COPYRIGHT": r"copyright (?:c|\d{4})",
     "RESERVED": "all rights reserved",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_KEEP": "copyright notice and this permission notice shall be included in all copies",
@@ -55,6 +57,23 @@ SENTENCES = {
     "DEDICATED": r"(?:released|placed|dedicated) (?:\w+ ){0,2}(?:in|into|to) the public domain",
     "AS_IS": r"provided (?:\w+ ){0,8}as is|on an as is basis|without any warranty",
     "NO_LIABILITY": r"in no event (?:\w+ ){1,12}liable",
+    "APACHE_WORK": "work shall mean the work of authorship whether in source or object form",
+    "APACHE_GRANT": "worldwide non exclusive no charge royalty free irrevocable copyright license",
+    "APACHE_PATENT": "royalty free irrevocable except as stated in this section patent license",
+    "APACHE_SUPPORT": "offer and charge a fee for acceptance of support warranty indemnity",
+    "MPL_2_TITLE": "^ mozilla public license version 2 0",
+    "MPL_GRANT": "each contributor hereby grants you a world wide royalty free non exclusive",
+    "MPL_EXHIBIT": "the notice described in exhibit b of this license must be attached",
+    "AGPL_3_TITLE": "gnu affero general public license version 3 19 november 2007",
+    "LGPL_2_TITLE": "gnu library general public license version 2 june 1991",
+    "LGPL_21_TITLE": "gnu lesser general public license version 2 1 february 1999",
+    "LGPL_3_TITLE": "gnu lesser general public license version 3 29 june 2007",
+    "GPL_2_TITLE": "gnu general public license version 2 june 1991",
+    "GPL_3_TITLE": "gnu general public license version 3 29 june 2007",
+    "GNU_VERBATIM": "permitted to copy and distribute verbatim copies of this license document",
+    "GNU_REVISED": "the free software foundation may publish revised and or new versions",
+    "GNU_APPENDIX": "it is safest to attach them to the start of each source file",
+    "CC0_FALLBACK": "affirmer hereby grants to each affected person",
     "MIT": f"{_UNDER} mit",
     "ISC": f"{_UNDER} isc",
     "APACHE_2": f"{_UNDER} apache (?:software )?(?:license )?(?:version |v ?)?2",
@@ -63,6 +82,7 @@ SENTENCES = {
     "MPL_2": f"{_UNDER} (?:mozilla public license|mpl) (?:version |v ?)?2",
     "EPL_2": f"{_UNDER} (?:eclipse public license|epl) (?:version |v ?)?2",
     "AGPL_3": f"{_UNDER} (?:affero general public license|agpl){_VERSION}3",
+    "LGPL_2": f"{_UNDER} {_LGPL}{_VERSION}2(?! 1 )",
     "LGPL_21": f"{_UNDER} {_LGPL}{_VERSION}2 1",
     "LGPL_3": f"{_UNDER} {_LGPL}{_VERSION}3",
     "GPL_2": f"{_UNDER} {_GPL}{_VERSION}2",
@@ -77,6 +97,9 @@ SENTENCES = {
     "CC_4": rf"{_BY} (?:\w+ ){{0,4}}4 0",
 }
 
+# What may stand between the landmarks of a long licence. Another licence may not.
+GENERAL_CLAUSES = (PROSE, UNKNOWN, "COPYRIGHT", "AS_IS", "NO_LIABILITY", "OR_LATER")
+
 # From the least restrictive to the most.
 CATEGORIES = (
     "none", "public_domain", "permissive", "weak_copyleft", "copyleft", "unknown", "restricted",
@@ -85,7 +108,10 @@ CATEGORIES = (
 
 
 class Rule(NamedTuple):
-    """`sentences` are identifiers in the order in which they must stand; `?` makes one optional."""
+    """`sentences` are identifiers in the order in which they must stand.
+
+    `?` makes one optional, and `...` stands for any number of the `GENERAL_CLAUSES`.
+    """
 
     license: str
     category: str
@@ -93,7 +119,14 @@ class Rule(NamedTuple):
 
 
 def _gnu_rules(name: str, category: str, notice: str) -> list[Rule]:
-    return [Rule(f"{name}-or-later", category, f"{notice} OR_LATER"), Rule(name, category, notice)]
+    """The whole text uses up the notice in its appendix, which is only a sample."""
+    text = f"{notice}_TITLE ... GNU_VERBATIM ... GNU_REVISED"
+    return [
+        Rule(name, category, f"{text} ... GNU_APPENDIX ... {notice}"),
+        Rule(name, category, text),
+        Rule(f"{name}-or-later", category, f"{notice} OR_LATER"),
+        Rule(name, category, notice),
+    ]
 
 
 def _creative_commons_rules(category: str, *terms: str) -> list[Rule]:
@@ -103,6 +136,7 @@ def _creative_commons_rules(category: str, *terms: str) -> list[Rule]:
 
 
 _BSD = "RESERVED? BSD_GRANT BSD_SOURCE BSD_BINARY"
+_APACHE = "APACHE_WORK ... APACHE_GRANT ... APACHE_PATENT ... APACHE_SUPPORT"
 
 # An earlier rule uses up its sentences, so the longer forms of a licence stand first.
 RULES = (
@@ -115,6 +149,9 @@ RULES = (
     Rule("0BSD", "permissive", "RESERVED? ISC_GRANT AS_IS"),
     Rule("Zlib", "permissive", "RESERVED? AS_IS NO_LIABILITY ZLIB_GRANT ZLIB_ORIGIN"),
     Rule("Unlicense", "public_domain", "UNLICENSE DEDICATED"),
+    Rule("Apache-2.0", "permissive", _APACHE),
+    Rule("MPL-2.0", "weak_copyleft", "MPL_2_TITLE ... MPL_GRANT ... MPL_EXHIBIT"),
+    Rule("CC0-1.0", "public_domain", "CC0 ... CC0_FALLBACK"),
     Rule("CC0-1.0", "public_domain", "DEDICATED? CC0"),
     Rule("Public-Domain", "public_domain", "DEDICATED"),
     Rule("MIT", "permissive", "MIT"),
@@ -125,6 +162,7 @@ RULES = (
     Rule("MPL-2.0", "weak_copyleft", "MPL_2"),
     Rule("EPL-2.0", "weak_copyleft", "EPL_2"),
     *_gnu_rules("AGPL-3.0", "copyleft", "AGPL_3"),
+    *_gnu_rules("LGPL-2.0", "weak_copyleft", "LGPL_2"),
     *_gnu_rules("LGPL-2.1", "weak_copyleft", "LGPL_21"),
     *_gnu_rules("LGPL-3.0", "weak_copyleft", "LGPL_3"),
     *_gnu_rules("GPL-2.0", "copyleft", "GPL_2"),
@@ -136,10 +174,15 @@ RULES = (
     *_creative_commons_rules("copyleft", "SA"),
     *_creative_commons_rules("permissive"),
     Rule("All-Rights-Reserved", "proprietary", "RESERVED"),
-    *(
-        Rule("Unknown", "unknown", grant)
-        for grant in (UNKNOWN, "MIT_GRANT", "ISC_GRANT", "BSD_GRANT", "ZLIB_GRANT")
-    ),
+    *(Rule("Unknown", "unknown", name) for name in SENTENCES if name.endswith("_GRANT")),
+    *(Rule("Unknown", "unknown", name) for name in (UNKNOWN, "APACHE_PATENT", "CC0_FALLBACK")),
+)
+
+# In the copyright lines that stand directly above a known licence, reserving all rights is a
+# formality.
+_RESERVED = "<All-Rights-Reserved>"
+_COPYRIGHT_LINES = (
+    f"(?<!COPYRIGHT|{_RESERVED}) COPYRIGHT(?: COPYRIGHT| {_RESERVED})*+(?= <(?!Unknown))"
 )
 
 # A sentence ends at a full stop, unless that abbreviates a word, or at a line without words.
@@ -188,14 +231,19 @@ def sentence_sequence(text: Column | str) -> Column:
     return _using(F.lower(whole_text(text)), of_lowered)
 
 
+def _step(name: str) -> str:
+    if name == "...":
+        return f"(?: (?:{'|'.join(GENERAL_CLAUSES)})(?= ))*+"
+    return f"(?: {name.rstrip('?')}(?= )){'?' * name.endswith('?')}"
+
+
 def apply_rules(sequence: Column) -> Column:
     """The distinct licences that a sequence of identifiers holds, in the order of the text."""
     rest = F.concat(F.lit(" "), sequence, F.lit(" "))
     for rule in RULES:
-        steps = [
-            f"(?: {name.rstrip('?')}){'?' * name.endswith('?')}" for name in rule.sentences.split()
-        ]
-        rest = F.regexp_replace(rest, "".join(steps) + "(?= )", f" <{rule.license}>")
+        pattern = "".join(map(_step, rule.sentences.split()))
+        rest = F.regexp_replace(rest, pattern, f" <{rule.license}>")
+    rest = F.regexp_replace(rest, _COPYRIGHT_LINES, "")
     found = F.array_distinct(F.regexp_extract_all(rest, F.lit("<([^>]+)>")))
     return F.when(sequence != "", found).otherwise(F.array().cast("array<string>"))
 
@@ -213,7 +261,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     `licenses` lists them, by SPDX name where there is one; a grant that fits no rule is "Unknown".
     `license_category` is the strictest of their `CATEGORIES`, and `license_sentences` the sequence
     that the rules saw. A null or silent text gets no licences and the category "none". Columns of
-    these three names are replaced.
+    these three names are replaced. Changes between the landmarks of a long licence go unnoticed.
     """
     sequenced, sequence = computed_once(docs, sentence_sequence("text"))
     ruled, licenses = computed_once(sequenced, apply_rules(sequence))
