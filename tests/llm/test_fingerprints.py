@@ -58,3 +58,10 @@ def test_neighbours_include_copies(spark):
     rows = frame(spark, "neighbours int, fingerprint long", [(9, one) for one in prints])
     assert_rows(fingerprints.count_neighbours(rows), zip(prints, [3, 3, 3, 4, 1, 0, None]))
     assert fingerprints.count_neighbours(rows.limit(0)).collect() == []
+
+
+def test_neighbours_equal_brute_force(spark):
+    prints = [one for n, one in enumerate(clustered_fingerprints()) for _ in range(1 + n % 3)]
+    expected = [(a, sum(bits_apart(a, b) <= 3 for b in prints) - 1) for a in prints]
+    rows = frame(spark, "fingerprint long", zip(prints))
+    assert_rows(fingerprints.count_neighbours(rows), expected)
