@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import computed_once, whole_text
 
-# A sentence is looked up only if it holds one of these stems.
-LEGAL_STEMS = (
-    "licen", "right", "permi", "distribut", "warrant", "liable", "domain", "misrepresent",
-    "advertis", "released", "gpl", "commons",
-)
-
 # A sentence that grants or restricts but is not known, and a stretch of ordinary text.
 UNKNOWN, PROSE = "UNKNOWN", "PROSE"
 
@@ -87,7 +81,7 @@ SENTENCES = {
     "LGPL_3": f"{_UNDER} {_LGPL}{_VERSION}3",
     "GPL_2": f"{_UNDER} {_GPL}{_VERSION}2",
     "GPL_3": f"{_UNDER} {_GPL}{_VERSION}3",
-    "OR_LATER": r"v?\d or later|any later version",
+    "OR_LATER": r"^(?=.*(?:licen|gpl)).* (?:v?\d or later|any later version)",
     "CC0": f"{_UNDER} (?:cc0|creative commons zero)",
     "CC_BY": f"{_UNDER} {_BY}",
     "NC": f"{_BY} {_NC}",
@@ -97,6 +91,11 @@ SENTENCES = {
     "CC_4": rf"{_BY} (?:\w+ ){{0,4}}4 0",
 }
 
+# Every sentence that gets an identifier matches this, so prose is set aside by a single search.
+# The opening that all notices share stands in for them.
+_OPENINGS = dict.fromkeys(_UNDER if p.startswith(_UNDER) else p for p in SENTENCES.values())
+_WORTH_A_LOOK = rf"(?<!\w)(?:{'|'.join(_OPENINGS)}) |{_UNKNOWN_TERMS}"
+
 # What may stand between the landmarks of a long licence. Another licence may not.
 GENERAL_CLAUSES = (PROSE, UNKNOWN, "COPYRIGHT", "AS_IS", "NO_LIABILITY", "OR_LATER")
 
@@ -194,10 +193,6 @@ def _using(value: Column, result: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), result)[0]
 
 
-def _has_legal_stem(lowered: Column) -> Column:
-    return F.exists(F.lit(list(LEGAL_STEMS)), lambda stem: lowered.contains(stem))
-
-
 def _normalised(sentence: Column) -> Column:
     spaced = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
     return F.replace(spaced, F.lit("licence"), F.lit("license"))
@@ -209,26 +204,20 @@ def _identifiers(sentence: Column) -> Column:
         F.when(sentence.rlike(rf"(?<!\w)(?:{pattern}) "), name)
         for name, pattern in SENTENCES.items()
     ]
-    otherwise = F.when(sentence.rlike(_UNKNOWN_TERMS), UNKNOWN).otherwise(PROSE)
+    prose = F.when(F.length(sentence) > 5, PROSE)
+    otherwise = F.when(sentence.rlike(_UNKNOWN_TERMS), UNKNOWN).otherwise(prose)
     known = _using(
         F.concat_ws(" ", *matched), lambda names: F.when(names != "", names).otherwise(otherwise)
     )
-    return F.when(_has_legal_stem(sentence) & ~sentence.rlike(_DENIAL), known).when(
-        F.length(sentence) > 5, PROSE
-    )
+    return F.when(sentence.rlike(_WORTH_A_LOOK) & ~sentence.rlike(_DENIAL), known).otherwise(prose)
 
 
 def sentence_sequence(text: Column | str) -> Column:
     """The identifiers of a text's sentences, joined by spaces, without prose at either end."""
-
-    def of_lowered(lowered: Column) -> Column:
-        sentences = F.transform(F.split(lowered, _SENTENCE_END), _normalised)
-        sequence = F.array_join(F.transform(sentences, _identifiers), " ")
-        merged = F.regexp_replace(sequence, f"{PROSE} (?={PROSE})", "")
-        trimmed = F.regexp_replace(merged, f"^{PROSE} ?| {PROSE}$", "")
-        return F.when(_has_legal_stem(lowered), trimmed).otherwise("")
-
-    return _using(F.lower(whole_text(text)), of_lowered)
+    sentences = F.transform(F.split(F.lower(whole_text(text)), _SENTENCE_END), _normalised)
+    sequence = F.array_join(F.transform(sentences, _identifiers), " ")
+    merged = F.regexp_replace(sequence, f"{PROSE} (?={PROSE})", "")
+    return F.regexp_replace(merged, f"^{PROSE} ?| {PROSE}$", "")
 
 
 def _step(name: str) -> str:
