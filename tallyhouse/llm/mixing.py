@@ -2,12 +2,13 @@
 
 Tokens are totalled for each combination of, say, source, language and topic. Iterative proportional
 fitting (raking) then finds one factor for each value of each dimension. A document is kept with the
-product of its factors as probability, so the texts are never shuffled.
+product of its factors as probability. The texts are shuffled only if a dimension has too many values
+for its factors to be broadcast.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import prod
 
 import numpy as np
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import coded_characters, summed_over_words
 from tallyhouse.llm.frames import columns_of, computed_once, lot, whole_text
-from tallyhouse.storage import materialize
+from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.storage import materialize, unique_name
 
 _STEM_LETTERS = 8
 _PORTION_BYTES = 256 * 1024
 _MAX_FACTOR = 1e9
+_MAX_SWEEPS = 1000
+_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -30,14 +34,12 @@ class Margin:
 
     `weights` gives the values their relative shares, and values that it does not name get none.
     Without it, a value's share is its token count to the power `exponent`: 1 keeps the corpus as it
-    is, and 0 makes all values equal. Values with under `min_share` of the tokens are then steered
-    together, as if they were one, which also bounds the table that is fitted. Null is the value "".
+    is, and 0 makes all values equal. Null is the value "".
     """
 
     value: Column
     weights: Mapping[str, float] | None = None
     exponent: float = 0.5
-    min_share: float = 1e-3
 
     @property
     def label(self) -> Column:
@@ -46,27 +48,46 @@ class Margin:
 
 @dataclass(frozen=True)
 class Calibration:
-    """For each margin, the values that are steered by themselves, and the factors.
-
-    The first factor of a margin is that of all other values.
-    """
+    """For each margin, a table with the `factor` of every `value` that the corpus has."""
 
     margins: Sequence[Margin]
-    values: list[list[str]]
-    factors: list[np.ndarray]
+    factors: Sequence[DataFrame]
+
+    def rated(self, docs: DataFrame, name: str = "probability") -> DataFrame:
+        """The rows, with the probability of being kept in the column `name`."""
+        keys = [f"value_{unique_name()}" for _ in self.margins]
+        labelled = docs.select("*", *(m.label.alias(key) for m, key in zip(self.margins, keys)))
+        joined, factors = _with_factors(labelled, keys, self.factors)
+        probability = self._product([F.col(key) for key in keys], factors)
+        return joined.withColumn(name, probability).select(*columns_of(docs.drop(name)), name)
 
     @property
     def probability(self) -> Column:
-        """The probability with which a row is kept."""
-        factors = [
-            F.get(F.lit(factors.tolist()), _number(margin.label, values))
-            for margin, values, factors in zip(self.margins, self.values, self.factors)
-        ]
-        return F.least(prod(factors), F.lit(1.0))
-
-
-def _number(label: Column, values: list[str]) -> Column:
-    return F.array_position(F.lit(values).cast("array<string>"), label).cast("int")
+        """What `rated` adds, as one expression. It holds every factor, so it suits few values."""
+        labels, factors = [margin.label for margin in self.margins], []
+        for label, table in zip(labels, self.factors):
+            known = table.toArrow().to_pydict()
+            factor_of = F.map_from_arrays(F.lit(known["value"]), F.lit(known["factor"]))
+            factors.append(F.try_element_at(factor_of, label))
+        return self._product(labels, factors)
+
+    def _product(self, labels: list[Column], factors: list[Column]) -> Column:
+        product = F.lit(1.0)
+        for margin, label, factor in zip(self.margins, labels, factors):
+            product *= F.coalesce(factor, F.lit(1.0))
+            if margin.weights is not None:
+                product *= label.isin(list(margin.weights)).cast("double")
+        return F.least(product, F.lit(1.0))
+
+
+def _with_factors(
+    rows: DataFrame, keys: Sequence[str], tables: Sequence[DataFrame]
+) -> tuple[DataFrame, list[Column]]:
+    """The rows joined to the table of each key, and the columns that hold their factors."""
+    for key, table in zip(keys, tables):
+        lookup = table.select("value", "factor").toDF(key, f"{key}_factor")
+        rows = lookup_join(rows, lookup, [key], "left")
+    return rows, [F.col(f"{key}_factor") for key in keys]
 
 
 def reachable_targets(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
@@ -85,8 +106,8 @@ def rake(
     cells: Sequence[np.ndarray],
     tokens: np.ndarray,
     targets: Sequence[np.ndarray],
-    max_sweeps: int = 1000,
-    tolerance: float = 1e-9,
+    max_sweeps: int = _MAX_SWEEPS,
+    tolerance: float = _TOLERANCE,
 ) -> list[np.ndarray]:
     """Factors whose products, cut off at 1, thin the cells' tokens out to the targets.
 
@@ -107,13 +128,84 @@ def rake(
     return factors
 
 
+def _fit_in_memory(cells: DataFrame, margins: Sequence[Margin], budget: float) -> list[DataFrame]:
+    table = cells.toArrow().sort_by([(name, "ascending") for name in cells.columns[:-1]])
+    labels = [column.combine_chunks().dictionary_encode() for column in table.columns[:-1]]
+    places, sizes = [label.indices.to_numpy() for label in labels], table["tokens"].to_numpy()
+
+    targets = []
+    for margin, label, place in zip(margins, labels, places):
+        supply = np.bincount(place, sizes)
+        if margin.weights is None:
+            weights = np.power(supply, margin.exponent, out=np.zeros(len(supply)), where=supply > 0)
+        else:
+            weights = np.array([margin.weights.get(v, 0.0) for v in label.dictionary.to_pylist()])
+        targets.append((weights, supply))
+    budget = min(budget, *(supply[weights > 0].sum() for weights, supply in targets))
+    factors = rake(places, sizes, [reachable_targets(*target, budget) for target in targets])
+    return [
+        cells.sparkSession.createDataFrame(pa.table({"value": label.dictionary, "factor": factor}))
+        for label, factor in zip(labels, factors)
+    ]
+
+
+def _weighted_values(cells: DataFrame, name: str, margin: Margin) -> DataFrame:
+    values = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").alias("supply"))
+    if margin.weights is None:
+        weight = F.when(F.col("supply") > 0, F.col("supply") ** margin.exponent)
+        values = values.withColumn("weight", weight)
+    else:
+        named = [(value, float(weight)) for value, weight in margin.weights.items()]
+        weights = cells.sparkSession.createDataFrame(named, "value string, weight double")
+        values = values.join(weights, "value", "left")
+    return materialize(values.fillna(0.0, ["weight"]), "mixture_values")
+
+
+def _with_targets(values: DataFrame, budget: float) -> DataFrame:
+    """`reachable_targets` for a table: the tokens per weight rise until the budget is spent."""
+    supply, weight, rate = F.col("supply"), F.col("weight"), 0.0
+    while True:
+        exhausted = rate * weight > supply
+        spent, open_weight = values.agg(
+            F.sum(F.when(exhausted, supply).otherwise(0.0)), F.sum(F.when(~exhausted, weight))
+        ).first()
+        if not open_weight or (budget - spent) / open_weight <= rate:
+            return values.select("value", F.least(supply, rate * weight).alias("target"))
+        rate = (budget - spent) / open_weight
+
+
+def _fit_in_tasks(
+    cells: DataFrame, margins: Sequence[Margin], budget: float, total: float
+) -> list[DataFrame]:
+    """The same targets and sweeps as in memory, by joins. Only totals are collected."""
+    names, target, reached = cells.columns[:-1], F.col("target"), F.col("reached")
+    values = [_weighted_values(cells, name, margin) for name, margin in zip(names, margins)]
+    supplies = [own.where("weight > 0").agg(F.sum("supply")).first()[0] or 0.0 for own in values]
+    budget = min(budget, *supplies)
+    tables = [_with_targets(own, budget).withColumn("factor", F.lit(1.0)) for own in values]
+    corrected = F.col("factor") * F.when(reached > 0, target / reached).otherwise(1.0)
+    for _ in range(_MAX_SWEEPS):
+        for number, name in reversed(list(enumerate(names))):
+            joined, factors = _with_factors(cells, names, tables)
+            kept = F.col("tokens") * F.least(prod(factors), F.lit(1.0))
+            sums = joined.groupBy(F.col(name).alias("value")).agg(F.sum(kept).alias("reached"))
+            fitted = tables[number].drop("reached").join(sums, "value")
+            tables[number] = materialize(fitted.withColumn("factor", corrected), "mixture_factors")
+        every = reduce(DataFrame.unionByName, tables)
+        miss, largest = every.agg(F.max(F.abs(reached - target)), F.max("factor")).first()
+        if miss <= _TOLERANCE * total or largest > _MAX_FACTOR:
+            break
+    return [table.select("value", "factor") for table in tables]
+
+
 def calibrate(
     docs: DataFrame, tokens: Column, margins: Sequence[Margin], keep_share: float = 0.5
 ) -> Calibration:
     """Fit probabilities that keep `keep_share` of all tokens, in the margins' proportions.
 
     No document is repeated: a value that has too few tokens for its share is kept whole, and the
-    others make up for it. Null and negative token counts are 0.
+    others make up for it. Null and negative token counts are 0. Every value, however rare, has its
+    own target and factor. Combinations that are too many to broadcast are fitted in Spark's tasks.
     """
     if not 0 < keep_share <= 1 or not margins:
         raise ValueError("keep_share must be in (0, 1], and there must be a margin")
@@ -126,31 +218,11 @@ def calibrate(
         "mixture_cells",
     )
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
-
-    def steered(name: str, margin: Margin) -> list[str]:
-        if margin.weights is not None:
-            return list(margin.weights)
-        sizes = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
-        large = sizes.where(F.col("tokens") > margin.min_share * total)
-        return sorted(value for value, _ in large.collect())
-
-    values = [steered(name, margin) for name, margin in zip(names, margins)]
-    numbers = [_number(F.col(name), own).alias(name) for name, own in zip(names, values)]
-    table = cells.groupBy(*numbers).agg(F.sum("tokens").alias("tokens")).toArrow()
-    table = table.sort_by([(name, "ascending") for name in names])
-    *places, sizes = (column.to_numpy() for column in table.columns)
-
-    targets = []
-    for margin, own, place in zip(margins, values, places):
-        supply = np.bincount(place, sizes, len(own) + 1)
-        if margin.weights is None:
-            weights = np.where(supply > 0, supply**margin.exponent, 0)
-        else:
-            weights = np.array([0.0, *margin.weights.values()])
-        targets.append((weights, supply))
-    budget = min(keep_share * total, *(supply[weights > 0].sum() for weights, supply in targets))
-    factors = rake(places, sizes, [reachable_targets(*target, budget) for target in targets])
-    return Calibration(margins, values, factors)
+    if not total:
+        return Calibration([], [])
+    if fits_broadcast(cells):
+        return Calibration(margins, _fit_in_memory(cells, margins, keep_share * total))
+    return Calibration(margins, _fit_in_tasks(cells, margins, keep_share * total, total))
 
 
 def draw(docs: DataFrame, probability: Column, seed: int = 0) -> DataFrame:
@@ -172,9 +244,12 @@ def mix(
 ) -> DataFrame:
     """A calibrated sample of the rows, with their columns unchanged; see `calibrate` and `draw`.
 
-    `docs` is read twice. A corpus without any tokens is kept whole.
+    `docs` is read twice, and again for each margin whose factors are too many to broadcast. A
+    corpus without any tokens is kept whole.
     """
-    return draw(docs, calibrate(docs, tokens, margins, keep_share).probability, seed)
+    name = f"probability_{unique_name()}"
+    rated = calibrate(docs, tokens, margins, keep_share).rated(docs, name)
+    return draw(rated, F.col(name), seed).drop(name)
 
 
 def _stems_by_group(texts: pa.Array, groups: int) -> np.ndarray:

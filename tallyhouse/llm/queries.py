@@ -122,5 +122,4 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         "document_profiles",
     )
     calibration = mixing.calibrate(profiles, F.col("tokens"), flattened_margins(F.col("topic")))
-    rated = profiles.withColumn("probability", calibration.probability)
-    return mixing.draw(rated, F.col("probability"))
+    return mixing.draw(calibration.rated(profiles), F.col("probability"))

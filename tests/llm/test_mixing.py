@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import Margin, calibrate, mix, reachable_targets, vocabulary_topic
 from tallyhouse.llm.queries import mixed_sample
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.helpers import assert_rows, evaluate, frame, stored_rows
 from tests.llm.samples import ODD_TEXTS, plain_ids, prose, with_clashing_columns
 
@@ -58,11 +59,35 @@ def test_what_a_value_cannot_supply_goes_to_the_others():
     assert targets.tolist() == [5, 30, 65, 0]
 
 
-def test_rare_values_are_steered_together(corpus):
-    host = F.when(F.col("doc_id") % 5 > 0, "large").otherwise(F.col("doc_id").cast("string"))
-    calibration = calibrate(corpus, F.lit(1), [Margin(host)], 0.3)
-    assert calibration.values == [["large"]]
-    assert calibration.factors[0] == pytest.approx([0.1 / 0.2, 0.2 / 0.8])
+def test_a_long_tail_of_sources_gets_its_square_root_share(spark):
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "if(id < 10000, -1, id % 2000) AS source")
+    sample = mix(rows, F.lit(1), [Margin(F.col("source"))])
+    hot_share = sample.where("source = -1").count() / sample.count()
+    assert hot_share == pytest.approx(100 / (100 + 2000 * 10**0.5), abs=0.003)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "10000000"])
+def test_every_rare_value_is_steered_by_itself(spark, settings, broadcast_limit):
+    settings(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    sizes = np.array([100_000, *(1 + n % 200 for n in range(2000))])
+    rows = frame(spark, SCHEMA, [(n, str(n), "aa", size) for n, size in enumerate(sizes.tolist())])
+    rated = calibrate(rows, F.col("size"), [Margin(F.col("source"))]).rated(rows)
+    expected = reachable_targets(sizes**0.5, sizes, sizes.sum() / 2) / sizes
+    assert [row.probability for row in sorted(rated.collect())] == pytest.approx(expected.tolist())
+
+
+def test_fitting_in_tasks_equals_fitting_in_memory(spark, settings):
+    cells = [("a", "x", 900), ("a", None, 301), ("b", "x", 300), ("b", None, 100), ("c", "y", 0)]
+    rows = frame(spark, SCHEMA, [(n, *cell) for n, cell in enumerate(cells)])
+    margins = [Margin(F.col("source"), {"a": 2, "b": 1}), Margin(F.col("lang"))]
+
+    def probabilities() -> list[float]:
+        rated = calibrate(rows, F.col("size"), margins, 0.3).rated(rows)
+        return [row.probability for row in sorted(rated.collect())]
+
+    in_memory = probabilities()
+    settings(BROADCAST_LIMIT_SETTING, "100")
+    assert probabilities() == pytest.approx(in_memory, rel=1e-9) and in_memory[-1] == 0
 
 
 def test_margins_that_contradict_each_other_favour_the_first(spark):
