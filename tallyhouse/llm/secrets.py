@@ -63,6 +63,15 @@ _CANDIDATE = re.compile(
 _CUE_REACH = 24
 # Or it opens the next line, if the cue's line ends in an assignment that has no value yet.
 _CARRIED_OVER = re.compile(r"""["']?[ \t]*+[:=(][ \t(\\|>-]*+\r?\n[ \t]*+["']?""")
+# A value that is assigned to a cue, or follows a URL's user name, may be as short as the patterns
+# allow. One that is called, indexed or spelled like a variable is code.
+_ASSIGNMENT = re.compile(
+    r"""["']?\]?[ \t]*+(?:(?:=>|:=|[:=])[ \t]*+["']?|\(["'])(?:Bearer |Basic )?"""
+)
+_SHORT_VALUE = re.compile(
+    rf"(?>[A-Za-z0-9+/_.~!#$%^&*-]{{{_MIN_ASSIGNED},}}(?<!\.)={{0,2}})(?![(\[])"
+)
+_VARIABLE = re.compile(r"[a-z]*+(?:[_.]++(?:[a-z]{2,}+|\d++))++")
 # The body of a private key is one candidate, also where code holds its lines as quoted strings.
 _BASE64, _LINE_JOINT = "[A-Za-z0-9+/=]", r"""(?: \+\s|\\[nr]|[\s"',])*+"""
 _KEY_BODY = re.compile(
@@ -72,6 +81,10 @@ _KEY_BODY = re.compile(
 )
 # No name adds this many bytes, so such a string is novel even if it repeats parts of itself.
 _NOVEL_BYTES = 64
+# Below this length the few bytes that the surroundings save by chance can hide a random string, so
+# one that is not spelled like words is also measured alone.
+_SHORT_CHARS = 16
+_WORDS = re.compile(r"(?:[_./-]|[A-Z]?[a-z]{3,}+|[A-Z]{3,}+(?![a-z])|\d++(?![A-Za-z]))++")
 _CONTEXT_CHARS = 512
 _WORD_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z])|[_.-]")
 
@@ -135,6 +148,8 @@ class Scanner:
         for start, end in _candidates(text):
             if not covered[start:end].all():
                 novelty = self.novelty(text, start, end)
+                if end - start < _SHORT_CHARS and not _WORDS.fullmatch(text, start, end):
+                    novelty = max(novelty, self.novelty(text[start:end], 0, end - start))
                 if novelty >= min(self._min_novelty, _NOVEL_BYTES / (end - start)):
                     covered[start:end] = True
                     found.append(Finding(NOVEL, start, end, start, novelty))
@@ -150,16 +165,25 @@ class Scanner:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of private keys, then those of long unbroken strings that closely follow a cue."""
+    """The spans of private keys, of long strings that closely follow a cue, and of short values."""
     yield from (key.span(1) for key in _KEY_BODY.finditer(text))
-    sensitive = np.zeros(len(text) + 1, bool)
+    sensitive, value_starts = np.zeros(len(text) + 1, bool), []
     for cue in _CUE.finditer(text):
         rest_of_line = text[cue.end() : cue.end() + _CUE_REACH].partition("\n")[0]
         sensitive[cue.end() : cue.end() + len(rest_of_line) + 1] = True
         if carried := _CARRIED_OVER.match(text, cue.end()):
             sensitive[carried.end()] = True
+        if cue[0].startswith("://"):
+            value_starts.append(cue.end())
+        elif assignment := carried or _ASSIGNMENT.match(text, cue.end()):
+            value_starts.append(assignment.end())
     if sensitive.any():
         yield from (match.span() for match in _CANDIDATE.finditer(text) if sensitive[match.start()])
+    for start in value_starts:
+        if (value := _SHORT_VALUE.match(text, start)) and not _VARIABLE.fullmatch(value[0]):
+            long = _CANDIDATE.search(text, *value.span())
+            if not (long and sensitive[long.start()]):
+                yield value.span()
 
 
 def _without(text: str, findings: list[Finding]) -> str:

@@ -66,9 +66,24 @@ def test_random_strings_in_a_sensitive_context_are_novel(surroundings, line):
         assert [kind for kind, span in found if span.endswith(key)] == ["novel"]
 
 
+@pytest.mark.parametrize("surroundings", ["LINE", CODE])
+@pytest.mark.parametrize(
+    "line", ["db://admin:{}@host", 'password = "{}"', "DB_PASS => {}", "secret:\n    {}"]
+)
+def test_short_passwords_are_found_after_an_assignment_or_a_user_name(surroundings, line):
+    # The passwords are made up for the test.
+    passwords = ["Xk9mQ2vL7pRt", "Xk9#mQ2$vL7pZ", "#k9mQ2vL7pR!"]
+    for password in passwords + [random_key(seed, 12 + seed % 4) for seed in range(40)]:
+        found = found_in(surroundings.replace("LINE", line.format(password)))
+        assert len(found) == 1 and found[0][1].endswith(password)
+
+
 @pytest.mark.parametrize(
     "line",
     [
+        "db://admin:your_password@host",
+        "key = branch_office",
+        "key = zlib.adler32(branch_office)",
         "Authorization: Bearer YOUR_ACCESS_TOKEN_GOES_HERE",
         "signing_key = default_connection_settings",
         "auth(self.registry.lookup_ledger)",
