@@ -8,6 +8,10 @@ A tree is one training sequence, and each of its `nodes` is a turn: the tokens f
 `end`. A token attends to the earlier tokens of its node and to the node's `ancestors` intervals.
 Its position id is the one it would have in its conversation alone, and the node's `weight` is the
 number of conversations that pass through it.
+
+A later part of a very long conversation is a tree of its own, which names the part that it
+`continues`. Its positions go on from there, and the `tokens` tokens of all earlier parts are
+ancestors of each of its nodes, in addition to the intervals inside the tree.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,11 +34,12 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage import materialize
 
 TREE_SCHEMA = """
-    input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    input_ids array<int>, position_ids array<long>, loss_mask array<boolean>,
     nodes array<struct<
         start: int, end: int, ancestors: array<struct<start: int, end: int>>, weight: int
     >>,
-    conversations array<struct<conv_id: long, part: long, last_node: int>>
+    conversations array<struct<conv_id: long, part: long, last_node: int>>,
+    continues struct<conv_id: long, part: long, tokens: long>
 """
 CONVERSATION_SCHEMA = """
     conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string,
@@ -61,8 +67,8 @@ def _visible(node: dict) -> list[tuple[int, int]]:
 class _Tree:
     """A tree that conversations are added to in sorted order."""
 
-    def __init__(self, bundle: int):
-        self.bundle, self._size = bundle, 0
+    def __init__(self, bundle: int, continues: dict | None):
+        self.key, self._continues, self._size = (bundle, continues), continues, 0
         self._turns, self._nodes, self._positions, self._members = [], [], [], []
         self._branch: list[int] = []
 
@@ -84,7 +90,7 @@ class _Tree:
             self._size += len(turn.ids)
             self._branch.append(len(self._nodes))
             self._turns.append(turn)
-            self._positions.append(np.arange(depth, depth + len(turn.ids), dtype=np.int32))
+            self._positions.append(np.arange(depth, depth + len(turn.ids), dtype=np.int64))
             self._nodes.append(
                 {"start": start, "end": self._size, "ancestors": ancestors, "weight": 0}
             )
@@ -93,12 +99,14 @@ class _Tree:
         self._members.append((conv_id, part, self._branch[-1]))
 
     def row(self) -> dict:
+        offset = self._continues["tokens"] if self._continues else 0
         return {
             "input_ids": np.concatenate([turn.ids for turn in self._turns], dtype=np.int32),
-            "position_ids": np.concatenate(self._positions),
+            "position_ids": np.concatenate(self._positions) + offset,
             "loss_mask": np.concatenate([turn.loss_mask for turn in self._turns]),
             "nodes": self._nodes,
             "conversations": self._members,
+            "continues": self._continues,
         }
 
 
@@ -118,8 +126,27 @@ def _encoded(conversations: list[dict], encoder: Encoder, learn_end: bool) -> It
         yield turns
 
 
-def _entries(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Each row's `conversation` (conv_id, part), and its `entry`, which sorts like its turn."""
+def _links(entries: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """For each later part, the part that it `continues` and the tokens up to that one's end."""
+
+    @F.arrow_udf("long")
+    def count_tokens(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        turns = map(render_turn, roles.to_pylist(), texts.to_pylist())
+        sections = pa.array([section for turn in turns for section in turn], pa.large_string())
+        _, offsets = Encoder.of(vocabulary, plain_specials=True).encode(sections)
+        return pa.array(np.diff(offsets[::3]), pa.int64())
+
+    conv_id, part = F.col("conversation.conv_id"), F.col("conversation.part")
+    counted = entries.withColumn("tokens", count_tokens("entry.role", "entry.text"))
+    sizes = counted.groupBy("conversation").agg(F.sum("tokens").alias("tokens"))
+    earlier = Window.partitionBy(conv_id).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    tokens = F.sum("tokens").over(earlier)
+    link = F.struct(conv_id, (part - 1).alias("part"), tokens.alias("tokens"))
+    return sizes.select("conversation", link.alias("continues")).where(part > 1)
+
+
+def _entries(rows: DataFrame, max_turns: int, vocabulary: Broadcast) -> DataFrame:
+    """Each row's `conversation` (conv_id, part), what that `continues`, and a sortable `entry`."""
     rows = rows.select(
         F.col("conv_id").cast("long"),
         F.struct(
@@ -130,17 +157,22 @@ def _entries(rows: DataFrame, max_turns: int) -> DataFrame:
         ).alias("entry"),
     )
     long = materialize(crowded_keys(rows, ["conv_id"], max_turns), "long_conversations")
-    parted = rows.withColumn("part", F.lit(0).cast("long"))
-    if not long.isEmpty():
-        long = broadcast_if_small(long.select(F.col("conv_id").alias("long_id")))
-        is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-        numbered = number_rows(
-            rows.join(long, is_long, "left_semi"), [F.col("entry")], "place", ["conv_id"]
-        )
-        parted = parted.join(long, is_long, "left_anti").union(
-            numbered.selectExpr("conv_id", "entry", f"(place - 1) div {max_turns} + 1")
-        )
-    return parted.select(F.struct("conv_id", "part").alias("conversation"), "entry")
+
+    def in_part(some: DataFrame, part: str) -> DataFrame:
+        return some.selectExpr(f"struct(conv_id, {part} AS part) AS conversation", "entry")
+
+    if long.isEmpty():
+        return in_part(rows, "0L").withColumn("continues", F.lit(None))
+    long = broadcast_if_small(long.select(F.col("conv_id").alias("long_id")))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    numbered = number_rows(
+        rows.join(long, is_long, "left_semi"), [F.col("entry")], "place", ["conv_id"]
+    )
+    parts = in_part(numbered, f"(place - 1) div {max_turns} + 1")
+    links = materialize(_links(parts, vocabulary), "part_links")
+    return in_part(rows.join(long, is_long, "left_anti"), "0L").unionByName(
+        lookup_join(parts, links, ["conversation"], "left"), allowMissingColumns=True
+    )
 
 
 def _turn_hash(turn: Column) -> Column:
@@ -150,13 +182,15 @@ def _turn_hash(turn: Column) -> Column:
 def _bundled(entries: DataFrame, size: int) -> DataFrame:
     """Add a `bundle`, which up to `size` conversations with the longest common openings share.
 
-    It is worked out on hashes, and only for conversations that open like some other one.
+    It is worked out on hashes, and only for conversations that open like some other one. A later
+    part has a past of its own, so it shares nothing.
     """
     entry = F.col("entry")
     hashed = entry.dropFields("text").withField("hash", _turn_hash(entry))
     path = F.sort_array(F.collect_list(hashed))["hash"]
+    firsts = entries.where("conversation.part <= 1")
     paths = materialize(
-        entries.groupBy("conversation").agg(path.alias("path"), path[0].alias("opening")), "paths"
+        firsts.groupBy("conversation").agg(path.alias("path"), path[0].alias("opening")), "paths"
     )
     sharing = paths.join(crowded_keys(paths, ["opening"], 1), "opening", "left_semi")
     placed = number_rows(sharing, [F.col("path"), F.col("conversation")], "place", ["opening"])
@@ -192,10 +226,11 @@ def prefix_trees(
         for part in (p for b in batches for p in pa.table(b).to_batches(_CONVERSATIONS_AT_ONCE)):
             conversations = part.to_pylist()
             for one, turns in zip(conversations, _encoded(conversations, encoder, learn_end)):
-                if tree and not (tree.bundle == one["bundle"] and tree.takes(turns, max_tokens)):
+                key = one["bundle"], one["continues"]
+                if tree and not (tree.key == key and tree.takes(turns, max_tokens)):
                     yield tree
                     tree = None
-                tree = tree or _Tree(one["bundle"])
+                tree = tree or _Tree(*key)
                 tree.add(one["conv_id"], one["part"], turns)
         if tree:
             yield tree
@@ -207,13 +242,13 @@ def prefix_trees(
     entries = F.sort_array(F.collect_list("entry"))
     turns = F.transform(entries, lambda entry: entry.dropFields("unnumbered", "turn"))
     return (
-        _bundled(_entries(rows, max_turns), max_conversations)
+        _bundled(_entries(rows, max_turns, vocabulary), max_conversations)
         .repartition("bundle")
-        .groupBy("bundle", "conversation")
+        .groupBy("bundle", "conversation", "continues")
         .agg(turns.alias("turns"))
         .withColumn("path", F.transform("turns", _turn_hash))
         .sortWithinPartitions("bundle", "path", "conversation")
-        .select("bundle", "conversation.*", "turns")
+        .select("bundle", "conversation.*", "continues", "turns")
         .mapInArrow(grow, TREE_SCHEMA)
     )
 

@@ -93,6 +93,23 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert {(row.conv_id, row.part): row.turns for row in found} == parts | {(1, 0): endless[:3]}
 
 
+def test_positions_and_ancestors_continue_from_part_to_part(spark):
+    # Made up for the test: conversations that end alike after different openings.
+    ending = [("assistant", f"</s> {n}") for n in range(5)]
+    conversations = {None: [SYSTEM, ASK, *ending], 1: [ASK, ASK, *ending], 2: ending[:2]}
+    trees = prefix_trees(frame(spark, SCHEMA, rows_of(conversations)), max_turns=2).collect()
+    parts = {(m.conv_id, m.part): (t, t.nodes[m.last_node]) for t in trees for m in t.conversations}
+
+    def seen_from(conv_id: int | None, part: int) -> list[tuple]:
+        tree, last = parts[conv_id, part]
+        seen = [at for span in [*last.ancestors, last] for at in range(span.start, span.end)]
+        earlier = seen_from(*tree.continues[:2]) if tree.continues else []
+        return earlier + [(tree.position_ids[at], tree.input_ids[at]) for at in seen]
+
+    for conv_id, last_part in [(None, 4), (1, 4), (2, 0)]:
+        assert seen_from(conv_id, last_part) == list(enumerate(alone(conversations[conv_id])))
+
+
 def test_the_end_marker_can_be_learned(spark):
     trees = prefix_trees(frame(spark, SCHEMA, rows_of({1: BRANCHING[6]})), learn_end=True)
     assert read_back(trees).first().loss_text == "Green.</s>"
