@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # After work on this much text, Arrow is made to give back the memory that NumPy cannot reuse.
 _LARGE_PORTION_BYTES = 1024 * 1024
@@ -86,3 +87,23 @@ def coded_characters(texts: pa.Array, code: Callable[[str], int]) -> tuple[np.nd
     table = np.zeros(present[-1] + 1, np.uint32)
     table[present] = [code(chr(point)) for point in present]
     return table.take(points), offsets_of([len(string) + 1 for string in strings])
+
+
+class Numbering:
+    """Numbers values from 0 in the order in which they are first met, over many batches."""
+
+    def __init__(self, data_type: pa.DataType):
+        self.values = pa.array([], data_type)
+
+    def __len__(self) -> int:
+        return len(self.values)
+
+    def numbers_of(self, values: pa.Array) -> np.ndarray:
+        coded = values.cast(self.values.type).dictionary_encode()
+        places = pc.index_in(self.values, coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self) + np.arange(len(new))
+        self.values = pa.concat_arrays([self.values, coded.dictionary.take(new)])
+        return numbers[coded.indices.to_numpy()]
