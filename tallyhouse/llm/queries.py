@@ -4,15 +4,21 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 `embeddings` (vec_id, embedding).
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import fingerprints, language, mixing, packing, quality, search, secrets
+from tallyhouse.llm.bpe import encode_documents
+from tallyhouse.llm.collocations import mine_collocations
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.tokens import share_vocabulary, token_count
 from tallyhouse.storage import materialize
 
+WORD_VOCABULARY = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -123,3 +129,25 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     calibration = mixing.calibrate(profiles, F.col("tokens"), flattened_margins(F.col("topic")))
     return mixing.draw(calibration.rated(profiles), F.col("probability"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words.
+
+    `a` counts the phrase, `l` and `r` its parts at the weakest cut, and `n` the language's words.
+    """
+    found = mine_collocations(read_table(spark, data_dir, "documents"))
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    return found.withColumn("rank", F.col("rank").cast("long")).withColumnsRenamed(short_names)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of what they decode to."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, share_vocabulary(spark, path), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -35,7 +35,7 @@ _IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žЀ-џ]+$"
 # A byte-level vocabulary writes a printable byte as itself, and the others as characters from 256.
 _PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
-_SPELLING = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+BYTE_SPELLING = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -44,7 +44,7 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level splitting pattern starts a new word, whatever surrounds them.
 
     They lie before the space that precedes a word, after a lone line feed, and between a Latin-1
@@ -61,7 +61,7 @@ def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(border)
 
 
-def _touches_words(added: AddedToken) -> bool:
+def touches_words(added: AddedToken) -> bool:
     """Whether an added token could lie inside a plain word, or reach across a border."""
     spans_border = not {*added.content}.isdisjoint(f"{_MARKS} \n")
     looks_around = added.lstrip or added.rstrip or added.single_word
@@ -90,7 +90,7 @@ class Encoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(map(_touches_words, tokenizer.get_added_tokens_decoder().values()))
+            and not any(map(touches_words, tokenizer.get_added_tokens_decoder().values()))
         )
         self._id_lists = pa.list_(pa.from_numpy_dtype(self.id_type))
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], self._id_lists)
@@ -111,7 +111,7 @@ class Encoder:
         if not self._by_word:
             ids = pa.concat_arrays([self._each(part) for part in portions(texts, _CALL_BYTES)])
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        borders = _word_borders(data, offsets)
+        borders = word_borders(data, offsets)
         words = cut_bytes(data, borders).view(pa.large_string()).dictionary_encode()
         ids = self._recalled(words.dictionary).take(words.indices)
         id_offsets = ids.offsets.to_numpy()[np.searchsorted(borders, offsets)]
@@ -124,7 +124,7 @@ class Encoder:
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
-        unspell = dict(zip(_SPELLING.tolist(), range(256)))
+        unspell = dict(zip(BYTE_SPELLING.tolist(), range(256)))
         merged = self._tokenizer.get_vocab(with_added_tokens=False)
         added = self._tokenizer.get_added_tokens_decoder()
         known = {id: token.translate(unspell).encode("latin-1") for token, id in merged.items()}
@@ -138,7 +138,7 @@ class Encoder:
     def _merged(self, plain_words: pa.Array) -> pa.ListArray:
         """Like `_each` at a third of the cost, by going straight to the tokenizer's merges."""
         data, offsets = flat_bytes(plain_words)
-        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        spelled = BYTE_SPELLING[data].tobytes().decode("utf-16-le")
         merge = self._tokenizer.model.tokenize
         words = [merge(spelled[start:end]) for start, end in pairwise(offsets.tolist())]
         ids = np.array([token.id for tokens in words for token in tokens], self.id_type)
