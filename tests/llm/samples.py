@@ -5,6 +5,8 @@ import random
 import re
 from collections.abc import Iterable
 from functools import cache
+from itertools import groupby
+from operator import eq
 from pathlib import Path
 
 import xxhash
@@ -97,3 +99,26 @@ def clustered_fingerprints(count: int = 600) -> list[int]:
         walker ^= sum(1 << bit for bit in chance.sample(range(64), 1 + step % 4))
         found |= {walker, chance.getrandbits(64)}
     return sorted(map(signed, found))
+
+
+def plain_runs(words: list, min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    """(start, length, period) by start and period, from trying every period at every word."""
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for same, stretch in groupby(map(eq, words, words[period:])):
+            matches = len([*stretch])
+            if same and matches + period >= max(min_words, min_repeats * period):
+                periods.setdefault((start, matches + period), period)
+            start += matches
+    runs = [(start, length, period) for (start, length), period in periods.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def plain_collapsed(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {at for start, size, period in runs for at in range(start + period, start + size)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
