@@ -1,7 +1,8 @@
 """Expressions over JSON documents.
 
-A document is parsed into a variant, which is fast and keeps every digit. A variant cannot hold a
-repeated key or a very large value, so such a document is read with `read_as` instead.
+A document is parsed into a variant, which is fast. A variant cannot hold a repeated key or a very
+large value, so such a document is cut into the texts of its elements with `read_as` instead. Either
+parser passes some numbers through doubles; `with_literal_numbers` keeps their digits out of reach.
 """
 
 import re
@@ -13,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END = "end of document"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Opens a string that stands for a number. Unicode sets its first character aside for internal use.
+_LITERAL = "\ufdd0#"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,9 +54,29 @@ def document_field(document: Column, path: str, schema: str) -> Column:
     return F.when(complete, F.try_variant_get(document, f"$[0]{path}", schema))
 
 
+def with_literal_numbers(body: Column, key: str) -> Column:
+    """JSON text in which each number under a `key` of letters has become a string of its digits.
+
+    A quote between a letter and a colon can only end a key, so nothing inside a string is touched,
+    and the text stays exactly as valid as it was.
+    """
+    spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return F.regexp_replace(body, rf'("{spelled}"\s*+:\s*+)({_NUMBER})', f'$1"{_LITERAL}$2"')
+
+
+def with_plain_numbers(text: Column) -> Column:
+    """The reverse of `with_literal_numbers`."""
+    return F.regexp_replace(text, f'"{_LITERAL}({_NUMBER})"', "$1")
+
+
 def number_text(value: Column) -> Column:
-    """The JSON text of a variant. A string keeps its quotes, so only numbers cast to numbers."""
-    return F.to_json(value)
+    """Of a field read as text after `with_literal_numbers`: its number as written, or null."""
+    return F.when(value.startswith(_LITERAL), F.substr(value, F.lit(len(_LITERAL) + 1)))
+
+
+def any_text(value: Column) -> Column:
+    """Like `number_text`, but a field that is no number stays as it is."""
+    return F.coalesce(number_text(value), value)
 
 
 def may_mention(body: Column, texts: Iterable[str]) -> Column:

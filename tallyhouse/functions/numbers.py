@@ -49,6 +49,13 @@ def to_reading(number: Column) -> Column:
     return number.try_cast(READING_TYPE)
 
 
+def parse_reading(text: Column) -> Column:
+    """`to_reading` for a number that is written with any count of digits and any exponent."""
+    # To round 1e-999999999, Spark would first write out all its zeros.
+    vanishes = F.abs(text.try_cast("double")) < 1 / _READING_LIMIT
+    return to_reading(F.when(vanishes, "0").otherwise(text))
+
+
 def reading_difference(later: Column, earlier: Column) -> Column:
     """`later - earlier` as a double, free of the noise of binary subtraction.
 

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_year
 from tallyhouse.functions.documents import (
+    any_text,
     document_field,
     fits_no_variant,
     number_text,
     parse_document,
     read_as,
+    with_literal_numbers,
+    with_plain_numbers,
 )
-from tallyhouse.functions.numbers import to_reading
+from tallyhouse.functions.numbers import parse_reading
 from tallyhouse.operators.columns import evaluated_once
 from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.operators.rejects import rejection
@@ -21,7 +24,7 @@ OBSERVATION_SCHEMA = """struct<
     indicator: struct<value: string>,
     country: struct<value: string>,
     date: string,
-    value: variant
+    value: string
 >"""
 
 DOWNLOAD = ("fetch_id", "indicator_id")
@@ -30,9 +33,11 @@ DOWNLOAD = ("fetch_id", "indicator_id")
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Add `usable` and, for usable responses, their `page`, `pages` and `observations`.
 
-    A response is usable if its body is valid JSON whose second element is an array.
+    A response is usable if its body is valid JSON whose second element is an array. Values keep
+    every digit, whatever the body's size. Of a repeated key the last one counts.
     """
-    body, document, items = F.col("body"), F.col("_document"), F.col("_items")
+    body = with_literal_numbers(F.col("body"), "value")
+    document, items = F.col("_document"), F.col("_items")
     listed = read_as(F.get(items, 1), "array<string>")
 
     def paging(name: str) -> Column:
@@ -57,10 +62,10 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
 
 
 def observation_fields(observation: Column) -> dict[str, Column]:
-    """An observation's nested fields as flat text; `number` casts only if it is a JSON number."""
+    """An observation's nested fields as flat text; `number` is null unless JSON has one there."""
     return {
-        "metric": observation["indicator"]["value"],
-        "country": observation["country"]["value"],
+        "metric": any_text(observation["indicator"]["value"]),
+        "country": any_text(observation["country"]["value"]),
         "date_label": observation["date"],
         "number": number_text(observation["value"]),
     }
@@ -78,14 +83,15 @@ def yearly_observations(responses: DataFrame) -> DataFrame:
     reason = F.when(~F.col("usable"), "unusable response").when(
         F.col("date_label").isNotNull() & F.col("year").isNull(), "date is not a year"
     )
+    record = F.coalesce("body", with_plain_numbers(F.to_json("observation")))
     return observations.select(
         "response_id",
         "metric",
         "country",
         "year",
-        to_reading(F.col("number")).alias("value"),
+        parse_reading(F.col("number")).alias("value"),
         "fetched_at",
-        rejection(reason, F.col("response_id"), F.coalesce("body", F.to_json("observation"))),
+        rejection(reason, F.col("response_id"), record),
     )
 
 

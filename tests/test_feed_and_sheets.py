@@ -1,7 +1,8 @@
 import io
 import json
+import random
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 from unittest.mock import Mock
 from urllib.error import HTTPError
 
@@ -76,6 +77,50 @@ def test_valid_json_loads_although_it_is_large_or_repeats_a_key(spark, tmp_path,
     assert_rows(extents, [(0, "ok", 2, 2, 1), (1, "invalid", None, None, None)])
 
 
+def written_numbers() -> list[str]:
+    chance = random.Random(5)
+
+    def number() -> str:
+        whole = chance.randrange(-(10 ** chance.randint(1, 30)), 10 ** chance.randint(1, 30))
+        fraction = "".join(chance.choices("0123456789", k=chance.randint(1, 45)))
+        return f"{whole}.{fraction}{chance.choice(['', '', 'e3', 'E-7', 'e+12'])}"
+
+    hard = ["1234567890.1234567891", "12345678.0049999999", "12345678901234567891", "2e23", "-0"]
+    extreme = ["1e28", "1e400", "1e-999999999", "0.00000000005", f"0.{'3' * 2000}"]
+    return [*hard, *extreme, *(number() for _ in range(300))]
+
+
+@pytest.mark.parametrize("awkward", [None, *AWKWARD_FIELDS])
+def test_every_digit_counts_whatever_the_body_is_like(spark, tmp_path, warehouse, awkward):
+    def rounded(text: str) -> Decimal | None:
+        if Decimal(text).copy_abs() >= 10**28:
+            return None
+        return Context(38, ROUND_HALF_UP).quantize(Decimal(text), Decimal("1e-10"))
+
+    numbers, long = written_numbers(), "1234567890.1234567891"
+    items = [f'{{"country": {{"value": {text}}}, "value" :\n{text}}}' for text in numbers]
+    items += [
+        f'{{{AWKWARD_FIELDS.get(awkward, '"x": 0')}, "va\\u006Cue": {long}}}',
+        json.dumps({"country": {"value": 'says "value": 5'}, "value": long}),
+        f'{{"date": "2020Q3", "value": {long}}}',
+    ]
+    # The second body is made up to be invalid: a JSON number has no leading zero.
+    stored = responses(f"[{{}}, [{', '.join(items)}]]", '[{}, [{"value": 01}]]')
+    data_dir = write_inputs(tmp_path, feed_responses=stored)
+    loaded = loads.load_indicator_feed(spark, data_dir, warehouse).select("country", "value")
+    expected = [(text, rounded(text)) for text in numbers]
+    assert_rows(loaded, [*expected, (None, Decimal(long)), ('says "value": 5', None)])
+    records = [(f'{{"date":"2020Q3","value":{long}}}',), (stored[1][-1],)]
+    assert_rows(warehouse.read("quarantine.indicator_feed").select("record"), records)
+
+
+def test_the_last_of_repeated_values_counts(spark, tmp_path):
+    items = '{"value": 1.5, "value": null}, {"value": "x", "value": 12345678.0049999999}'
+    data_dir = write_inputs(tmp_path, feed_responses=responses(f"[{{}}, [{items}]]"))
+    values = loads.load_indicator_feed(spark, data_dir).select("value")
+    assert_rows(values, [(None,), (Decimal("12345678.0049999999"),)])
+
+
 def test_the_two_metric_marts_treat_missing_values_differently(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path,
