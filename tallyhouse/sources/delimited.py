@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse.functions.dates import parse_utc_time
 from tallyhouse.functions.numbers import parse_as
 from tallyhouse.functions.sql import quoted
-from tallyhouse.operators.columns import evaluated_once
+from tallyhouse.operators.columns import Step, apply_steps, evaluated_once
 from tallyhouse.operators.rejects import rejection
 
 _MISFIT = "_misfit"
@@ -106,29 +106,45 @@ def untyped_records(files: DataFrame, blank_record: bool = False) -> DataFrame:
     )
 
 
-def quoted_records(files: DataFrame) -> DataFrame:
-    """Replace `csv_text` by untyped records whose quoted fields may hold line breaks.
+def is_csv_name(path: Column) -> Column:
+    return F.lower(path).endswith(".csv")
 
-    Each has the file's column `names`, its `texts` and its `row_no` among the non-empty records,
-    the header being 1. A record that is unusable has a `problem`. A file whose name does not end in
-    .csv gives one such record.
-    """
-    is_csv, line = F.lower("file_path").endswith(".csv"), F.col("line")
-    text = F.regexp_replace("csv_text", r"\A\uFEFF", "")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(f"{_FIELD}(?:,{_FIELD})*+"), 0), "")
-    body = F.when(is_csv, F.slice("lines", 2, F.size("lines"))).otherwise(F.array(F.lit(None)))
+
+def record_lines(text: Column) -> Column:
+    """The non-empty records of CSV text, as they are written. Quoted fields may span lines."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(f"{_FIELD}(?:,{_FIELD})*+"), 0), "")
+
+
+def with_texts(lines: DataFrame) -> DataFrame:
+    """Replace each `line` by its `texts`, with a `problem` if it does not fit its `names`."""
+    line = F.col("line")
     problem = (
         F.when(line.isNull(), "unsupported file type")
         .when(line.contains('"') & line.rlike(_CUT_OFF), "cut off inside quotes")
         .when(F.size("texts") != F.size("names"), "wrong number of fields")
     )
+    split = lines.withColumn("texts", evaluated_once(split_fields(line)))
+    return split.withColumn("problem", problem).drop("line")
+
+
+def quoted_records(files: DataFrame, header_steps: Sequence[Step] = ()) -> DataFrame:
+    """Replace `csv_text` by untyped records whose quoted fields may hold line breaks.
+
+    Each has the file's column `names`, its `texts` and its `row_no` among the non-empty records,
+    the header being 1. A record that is unusable has a `problem`. A file whose name does not end in
+    .csv gives one such record. `header_steps` work on the `names` while there is one row per file.
+    """
+    is_csv = is_csv_name(F.col("file_path"))
+    lines = record_lines(F.regexp_replace("csv_text", r"\A\uFEFF", ""))
+    body = F.when(is_csv, F.slice("lines", 2, F.size("lines"))).otherwise(F.array(F.lit(None)))
     return (
         files.withColumn("lines", evaluated_once(F.when(is_csv, lines)))
         .withColumn("names", split_fields(F.get("lines", 0)))
+        .transform(apply_steps, header_steps)
         .select("*", F.posexplode(body).alias("row_no", "line"))
-        .withColumn("texts", evaluated_once(split_fields(line)))
-        .withColumns({"row_no": F.col("row_no") + 2, "problem": problem})
-        .drop("csv_text", "lines", "line")
+        .withColumn("row_no", F.col("row_no").cast("bigint") + 2)
+        .drop("csv_text", "lines")
+        .transform(with_texts)
     )
 
 

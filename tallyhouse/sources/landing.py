@@ -28,7 +28,8 @@ _BLOCK = (
 )
 
 
-def _files(spark: SparkSession, folder: str, *folder_levels: str) -> DataFrame:
+def loose_files(spark: SparkSession, folder: str, *folder_levels: str) -> DataFrame:
+    """One row per file. It is only opened if its `content` or `text` is asked for."""
     files = spark.read.format("binaryFile").schema(", ".join([_FILE, *folder_levels])).load(folder)
     return files.withColumns(
         {
@@ -41,35 +42,36 @@ def _files(spark: SparkSession, folder: str, *folder_levels: str) -> DataFrame:
 
 
 def _workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return _files(spark, folder, "dataset string")
+    return loose_files(spark, folder, "dataset string")
 
 
 def _report_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = _files(spark, folder, "edition int", "pages string")
+    files = loose_files(spark, folder, "edition int", "pages string")
     pages = F.regexp_extract_all("pages", F.lit(r"\d+"), 0).cast("array<int>")
     return files.withColumn("table_pages", pages)
 
 
 def _layout_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return _files(spark, folder, "edition int")
+    return loose_files(spark, folder, "edition int")
 
 
 def _quake_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _files(spark, folder).withColumnRenamed("text", "csv_text")
+    return loose_files(spark, folder).withColumnRenamed("text", "csv_text")
 
 
 def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _files(spark, folder, "dataset string").withColumnRenamed("text", "csv_text")
+    return loose_files(spark, folder, "dataset string").withColumnRenamed("text", "csv_text")
 
 
 def _feed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return _files(spark, folder, "indicator_id string", "fetch_id bigint").withColumnsRenamed(
+    return loose_files(spark, folder, "indicator_id string", "fetch_id bigint").withColumnsRenamed(
         {"file_id": "response_id", "landed_at": "fetched_at", "text": "body"}
     )
 
 
 def _sheet_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return _files(spark, folder, "spreadsheet string", "range_name string").withColumnsRenamed(
+    files = loose_files(spark, folder, "spreadsheet string", "range_name string")
+    return files.withColumnsRenamed(
         {"file_id": "payload_id", "landed_at": "fetched_at", "text": "body"}
     )
 

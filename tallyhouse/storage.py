@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
@@ -40,15 +40,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}_{unique_name()}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to a working folder and read them back.
+def materialize(
+    rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write `rows` to a working folder, with any Parquet `options`, and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a row checkpoint, the
     result also has a known size and lets later steps read only the columns they need. The folder
     is made here, by a write that refuses an existing one, and goes when the application ends.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.options(**(options or {})).parquet(folder, mode="errorifexists")
     system, made = _locate(rows.sparkSession, folder)
     system.deleteOnExit(made)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
