@@ -16,6 +16,7 @@ from tallyhouse.storage import materialize
 
 # One bit per candidate type, narrowest first.
 _BITS = {name: 1 << place for place, name in enumerate([*TYPE_PATTERNS, "date", "timestamp_ntz"])}
+INFERRED_TYPES = (*_BITS, "string")
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r" \d\d:\d\d:\d\d(?:\.\d{1,6})?"
 

@@ -1,4 +1,9 @@
-"""Typed tables out of untyped records: rows with arrays of column `names` and of their `texts`."""
+"""Typed tables out of untyped records: rows with arrays of column `names` and of their `texts`.
+
+A table may have any number of columns, and each gets the type that fits all its values. Parquet and
+Spark's planner cope with some thousands, so only the commonest become columns of the files. The
+values of the others lie in the map `other_columns`, as variants of their columns' types.
+"""
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -9,14 +14,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import TYPE_PATTERNS
 from tallyhouse.functions.sql import literal, literal_list, quoted
 from tallyhouse.functions.text import matches
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.latest import top_per_key
-from tallyhouse.operators.profiling import fields_of, fitting_types, narrowest_type
+from tallyhouse.operators.profiling import INFERRED_TYPES, fields_of, fitting_types, narrowest_type
 from tallyhouse.operators.rejects import REJECTION, accepted
+from tallyhouse.storage import materialize
 
-# A table has at most this many typed columns. Its rarest others are kept as texts in a map.
-MAX_TYPED_COLUMNS = 2_000
+PLAIN_COLUMNS = 2_000
 OTHER_COLUMNS = "other_columns"
 
+_COLUMN = ["table_name", "column_name"]
 # A cell that is hardly the name of a column. A year may well be one.
 _VALUE = rf"(?!\d{{4}}\z)(?:{TYPE_PATTERNS['double']})|{TYPE_PATTERNS['boolean']}"
 
@@ -31,58 +38,114 @@ def lacks_header(names: Column) -> Column:
 def unique_names(names: Column, reserved: Sequence[str]) -> Column:
     """Lower-cased names, with 'unnamed' for a blank one and a number after one that is taken."""
     taken = F.lit([*reserved, OTHER_COLUMNS])
+    plain = F.transform(names, lambda name: F.when(name != "", F.lower(name)).otherwise("unnamed"))
 
-    def add(so_far: Column, given: Column) -> Column:
-        name = F.when(given != "", F.lower(given)).otherwise("unnamed")
+    def add(so_far: Column, name: Column) -> Column:
         numbers = F.sequence(F.lit(2), F.size(so_far) + 1)
         free = F.array_except(F.transform(numbers, lambda n: F.concat_ws("_", name, n)), so_far)
         is_taken = F.array_contains(so_far, name)
         return F.array_append(so_far, F.when(is_taken, free[0]).otherwise(name))
 
-    return F.slice(F.aggregate(names, taken, add), len(reserved) + 2, F.size(names))
+    numbered = F.slice(F.aggregate(plain, taken, add), len(reserved) + 2, F.size(names))
+    return F.when(F.size(F.array_except(plain, taken)) == F.size(names), plain).otherwise(numbered)
 
 
-def with_inferred_columns(
-    checked: DataFrame, table: Column, dates: bool, max_columns: int = MAX_TYPED_COLUMNS
-) -> tuple[DataFrame, dict[str, dict[str, str]]]:
-    """Replace the arrays of checked records by columns with the types that fit each `table`.
+def infer_columns(
+    checked: DataFrame, table: Column, dates: bool, plain_columns: int = PLAIN_COLUMNS
+) -> DataFrame:
+    """One row for every column of the accepted records of each `table`.
 
-    Also returns, for each table, its columns in the result and what it calls them: the two differ
-    where tables have one name with different types. Empty texts and the columns that a record lacks
-    are null. Names must be unique within a record, and `checked` is read twice.
+    It has the `table_name`, `column_name`, least `position`, `data_type` and `value_count`, and
+    `is_plain` for the `plain_columns` that most records have.
     """
-    columns = (
+    columns = materialize(
         fields_of(accepted(checked))
-        .groupBy(table.alias("table"), "column_name")
+        .groupBy(table.alias("table_name"), "column_name")
         .agg(
-            narrowest_type(fitting_types(dates)).alias("data_type"),
             F.min("position").alias("position"),
+            narrowest_type(fitting_types(dates)).alias("data_type"),
+            F.count_if(F.col("text") != "").alias("value_count"),
             F.count("*").alias("uses"),
-        )
+        ),
+        "columns",
     )
     commonest = [F.desc("uses"), F.col("position"), F.col("column_name")]
-    found = top_per_key(columns, ["table"], commonest, max_columns + 1, "place").collect()
+    plain = top_per_key(columns, ["table_name"], commonest, plain_columns, "place")
+    placed = columns.join(plain.select(*_COLUMN, "place"), _COLUMN, "left")
+    return placed.withColumn("is_plain", F.col("place").isNotNull()).drop("uses", "place")
+
+
+def _stored_columns(columns: DataFrame) -> dict[tuple[str, str], list[str]]:
+    """The (name, type) of each column of the files, in their order, and the tables that have it."""
+    stored = columns.selectExpr(
+        "NOT is_plain",
+        "if(is_plain, position, 0)",
+        f"if(is_plain, column_name, '{OTHER_COLUMNS}')",
+        "if(is_plain, data_type, 'map')",
+        "table_name",
+    )
     users = defaultdict(list)
-    for column in sorted(found, key=lambda column: (column.position, column.column_name)):
-        if column.place <= max_columns:
-            users[column.column_name, column.data_type].append(column.table)
+    for *_, name, data_type, table in sorted(stored.distinct().collect()):
+        users[name, data_type].append(table)
+    return users
+
+
+def _other_fields(headers: DataFrame, columns: DataFrame) -> DataFrame:
+    """For each `_header`, the index, name and type of its columns that are not plain."""
+    named = headers.selectExpr("table_name", "_header", "posexplode(names) AS (at, column_name)")
+    typed = lookup_join(named, columns.where("NOT is_plain"), _COLUMN)
+    fields = F.sort_array(F.collect_list(F.struct("at", "column_name", "data_type")))
+    return typed.groupBy("_header").agg(fields.alias("_others"))
 
+
+def _other_values() -> str:
+    """SQL for the map of a record's filled `_others`."""
+    text = "texts[field.at]"
+    cases = [f"WHEN '{name}' THEN {text}::{name}::variant" for name in INFERRED_TYPES]
+    entry = f"struct(field.column_name, CASE field.data_type {' '.join(cases)} END)"
+    filled = f"filter(coalesce(_others, array()), field -> {text} != '')"
+    return f"map_from_entries(transform({filled}, field -> {entry}))"
+
+
+def with_typed_columns(
+    checked: DataFrame, table: Column, columns: DataFrame
+) -> tuple[DataFrame, dict[str, dict[str, str]]]:
+    """Replace the arrays of checked records by the `columns` that `infer_columns` found.
+
+    Also returns, for each table, its columns in the result and what it calls them: the two differ
+    where tables have one name with different types. Empty texts and the columns that a record lacks
+    are null. Names must be unique within a record; they are looked up once per distinct header.
+    Both frames are read more than once.
+    """
+    users = _stored_columns(columns)
     types_of, layouts, typed = Counter(name for name, _ in users), defaultdict(dict), []
-    for (name, data_type), tables in users.items():
+    for slot, ((name, data_type), tables) in enumerate(users.items()):
         stored = name if types_of[name] == 1 else f"{name} as {data_type}"
-        text = f"nullif(get(texts, int(array_position(names, {literal(name)})) - 1), '')"
-        value = f"CAST(if(_table IN {literal_list(tables)}, {text}, NULL) AS {data_type})"
-        typed.append(f"{value} AS {quoted(stored)}")
+        value = f"CAST(nullif(get(texts, _places[{slot}]), '') AS {data_type})"
+        value = _other_values() if name == OTHER_COLUMNS else value
+        typed.append(f"if(table_name IN {literal_list(tables)}, {value}, NULL) AS {quoted(stored)}")
         for user in tables:
             layouts[user][stored] = name
 
-    leftovers = []
-    for wide in (column.table for column in found if column.place > max_columns):
-        is_other = f"(name, text) -> name NOT IN {literal_list(layouts[wide].values())}"
-        others = f"map_filter(map_from_arrays(names, texts), {is_other})"
-        leftovers.append(f"WHEN {literal(wide)} THEN {others}")
-        layouts[wide][OTHER_COLUMNS] = OTHER_COLUMNS
-    if leftovers:
-        typed.append(f"CASE _table {' '.join(leftovers)} END AS {OTHER_COLUMNS}")
-    routed = checked.withColumn("_table", F.when(F.col(REJECTION).isNull(), table))
-    return routed.selectExpr(*checked.drop("names", "texts").columns, *typed), dict(layouts)
+    routed = checked.withColumn("table_name", F.when(F.col(REJECTION).isNull(), table))
+    routed = routed.withColumn("_header", F.sha2(F.to_json(F.struct("table_name", "names")), 256))
+    headers = routed.select("table_name", "_header", "names").dropna().distinct()
+    if (OTHER_COLUMNS, "map") in users:
+        headers = materialize(headers, "headers")
+        headers = headers.join(_other_fields(headers, columns), "_header", "left")
+    wanted = F.expr(f"CAST(array{literal_list(name for name, _ in users)} AS array<string>)")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    headers = headers.withColumn("_places", places).drop("table_name", "names")
+    placed = lookup_join(routed, materialize(headers, "headers"), ["_header"], "left")
+    return placed.selectExpr(*checked.drop("names", "texts").columns, *typed), dict(layouts)
+
+
+def select_columns(table: DataFrame, columns: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Columns of a typed table, each with its type, wherever they lie; `columns` lists its own."""
+    others = [name for name in names if name not in table.columns]
+    listed = columns.where(F.col("column_name").isin(others)).select("column_name", "data_type")
+    types = dict(listed.collect())
+    if absent := [name for name in others if name not in types]:
+        raise LookupError(f"the table has no columns named {absent}")
+    in_map = {name: f"CAST({OTHER_COLUMNS}[{literal(name)}] AS {types[name]})" for name in others}
+    return table.selectExpr(*[f"{in_map.get(n, quoted(n))} AS {quoted(n)}" for n in names])

@@ -14,27 +14,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.countries import country_dimension
 from tallyhouse.operators.numbering import number_rows, with_unique_id
-from tallyhouse.operators.rejects import rejection
-from tallyhouse.operators.untyped import lacks_header, unique_names, with_inferred_columns
 from tallyhouse.plans import datasets
 from tallyhouse.plans.manifest import KEY
 from tallyhouse.plans.storing import store_delivery
 from tallyhouse.session import changed_settings, side_by_side
 from tallyhouse.sinks.loading import (
-    RESERVED_COLUMNS,
     UNSORTED_WRITES,
-    Target,
     load_and_read,
     publish_tables,
     read_dataset,
     stage_tables,
 )
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources import delimited, xlsx
 from tallyhouse.sources.pdf import Decoder, decode_pages
 from tallyhouse.sources.sheets import sheet_table
 from tallyhouse.sources.tables import Inputs
-from tallyhouse.storage import materialize
 
 _FROM_WORKBOOKS, _UNPACKED = "file_id IS NOT NULL", "file_id IS NULL"
 
@@ -196,53 +190,6 @@ def load_asset_sheets(
     return store_delivery(warehouse, inputs, datasets.PROJECT_ASSETS, assets)
 
 
-def _load_untyped(
-    records: DataFrame, warehouse: Warehouse | None, table: str, dates: bool
-) -> DataFrame:
-    """Store untyped records, which may carry a `problem`, in one table per dataset."""
-    origin, names = ("file_id", "row_no", "dataset"), F.col("names")
-    reason = F.coalesce("problem", F.when(lacks_header(names), "no header row"))
-    checked = records.select(
-        *origin,
-        unique_names(names, [*origin, *RESERVED_COLUMNS]).alias("names"),
-        "texts",
-        rejection(reason, F.col("file_path"), F.to_json("texts")),
-    )
-    target = Target(table, split_by="dataset")
-    typed, layouts = with_inferred_columns(
-        materialize(checked, "untyped_records"), target.table_of_row(), dates
-    )
-    every = {column for layout in layouts.values() for column in layout}
-    omitted = {name: every - set(layout) for name, layout in layouts.items()}
-    target = replace(target, renames=layouts, omitted=omitted)
-    return load_and_read(warehouse or Warehouse.scratch(records.sparkSession), target, typed)
-
-
-def load_untyped_csv(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = "export"
-) -> DataFrame:
-    """Load CSV exports that have no declared schema, into one typed table per dataset.
-
-    Columns are bound by header and get the types that fit all files of their dataset. Every column
-    is kept: an empty name reads 'unnamed', and a repeated one is numbered. Quoted fields may hold
-    line breaks. Other types of file, files without a header, and records that are cut off or have
-    the wrong number of fields are rejected.
-    """
-    records = delimited.quoted_records(Inputs(spark, data_dir).files("csv_files"))
-    return _load_untyped(records, warehouse, table, dates=False)
-
-
-def load_untyped_workbooks(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = "sheet"
-) -> DataFrame:
-    """Load workbooks that have no declared schema, into one typed table per dataset.
-
-    Columns are named and typed as in `load_untyped_csv`, and date cells become dates or timestamps.
-    """
-    records = xlsx.untyped_records(xlsx.sheet_rows(Inputs(spark, data_dir).files("workbooks")))
-    return _load_untyped(records, warehouse, table, dates=True)
-
-
 def surrogate_key(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -9,10 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.untyped import with_inferred_columns
-from tallyhouse.plans import loads, scans
+from tallyhouse.plans import loads, scans, undeclared
 from tallyhouse.sources.delimited import split_fields
-from tests.helpers import assert_rows, evaluate, frame, stored_rows, write_inputs
+from tests.helpers import assert_rows, evaluate, stored_rows, write_inputs
 
 LANDED = datetime(2023, 1, 1)
 # The broken records are made up for the test.
@@ -88,7 +87,7 @@ def test_untyped_load_keeps_every_field_of_the_full_records(spark, data_dir, war
             if len(record) == len(names):
                 records[file["dataset"]].append((file["file_id"], row_no, dict(zip(names, record))))
 
-    loaded = loads.load_untyped_csv(spark, data_dir, warehouse)
+    loaded = undeclared.load_untyped_csv(spark, data_dir, warehouse)
     assert loaded.count() == sum(map(len, records.values()))
     readers = {"bigint": int, "double": float, "string": str, "boolean": lambda t: t[0] in "tT"}
     for dataset, own in records.items():
@@ -112,7 +111,7 @@ def test_untyped_load_loses_no_column_and_rejects_with_a_reason(spark, tmp_path,
         ("e.csv", "one", ""),
     ]
     data_dir = write_inputs(tmp_path, csv_files=[(n, *file) for n, file in enumerate(files)])
-    assert loads.load_untyped_csv(spark, data_dir, warehouse).count() == 2
+    assert undeclared.load_untyped_csv(spark, data_dir, warehouse, guess_header=True).count() == 2
     one, two = (warehouse.read(f"external_data.export_{n}").first() for n in ("one", "two"))
     assert list(one.asDict().items())[3:] == [
         ("unnamed", 0),
@@ -134,11 +133,3 @@ def test_untyped_load_loses_no_column_and_rejects_with_a_reason(spark, tmp_path,
         ("d.csv.bak", "unsupported file type"),
     ]
     assert_rows(warehouse.read("quarantine.export").drop("record"), rejections)
-
-
-def test_the_rarest_of_too_many_columns_are_kept_in_a_map(spark):
-    rows = [(["a", "b"], ["1", "x"], None), (["c", "a"], ["y", "2"], None)]
-    records = frame(spark, "names array<string>, texts array<string>, rejection string", rows)
-    typed, layouts = with_inferred_columns(records, F.lit("t"), dates=False, max_columns=1)
-    assert sorted(typed.drop("rejection").collect()) == [(1, {"b": "x"}), (2, {"c": "y"})]
-    assert list(layouts["t"]) == ["a", "other_columns"]

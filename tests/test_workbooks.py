@@ -3,7 +3,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.plans import datasets, loads, scans
+from tallyhouse.plans import datasets, loads, scans, undeclared
 from tests.files import read_workbook, workbook
 from tests.helpers import assert_rows, stored_rows, write_inputs
 
@@ -115,7 +115,7 @@ def test_untyped_workbooks_get_the_types_that_fit_all_files(spark, tmp_path, war
         (2, "b.xlsx", "one", workbook([["Mixed", "N"], [3, 4]])),
         (3, "c.xlsx", "two", workbook([["Place, or town"], ["NA"], [7]])),
     ]
-    loads.load_untyped_workbooks(spark, write_inputs(tmp_path, workbooks=stored), warehouse)
+    undeclared.load_untyped_workbooks(spark, write_inputs(tmp_path, workbooks=stored), warehouse)
     one, two = (warehouse.read(f"external_data.sheet_{name}") for name in ("one", "two"))
     assert one.dtypes[3:] == [("mixed", "double"), ("n", "bigint"), ("flag", "boolean")]
     assert_rows(one.select(one.columns[3:]), [(2.0, 1, True), (2.5, None, False), (3.0, 4, None)])
@@ -129,7 +129,8 @@ def test_untyped_workbooks_keep_dates_and_unheaded_columns(spark, tmp_path, ware
     stored = [(1, "a.xlsx", "one", workbook(rows, from_1904=from_1904))]
     stored += [(2, "b.xlsx", "one", workbook([[], ["x"]]))]
     data_dir = write_inputs(tmp_path, workbooks=stored)
-    loaded = loads.load_untyped_workbooks(spark, data_dir, warehouse).drop("file_id", "dataset")
+    loaded = undeclared.load_untyped_workbooks(spark, data_dir, warehouse, guess_header=True)
+    loaded = loaded.drop("file_id", "dataset")
     assert loaded.columns == ["row_no", "unnamed", "on", "on_2", "unnamed_2", "unnamed_3"]
     assert_rows(loaded, [(2, 1, day.date(), moment, None, "stray"), (3, 2, None, day, None, None)])
     assert_rows(warehouse.read("quarantine.sheet").drop("record"), [("b.xlsx", "no header row")])
