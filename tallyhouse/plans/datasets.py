@@ -83,7 +83,7 @@ def checked_quakes(inputs: Inputs) -> DataFrame:
 
 # Incidents
 
-INCIDENTS = Target("incidents")
+INCIDENTS = Target("incidents", cluster_by="country_txt")
 
 # The sheet's id, approximate date and end date, which are dropped by their zero-based position.
 UNUSED_POSITIONS = {0: "eventid", 4: "approxdate", 6: "resolution"}
@@ -156,7 +156,10 @@ def checked_incident_workbooks(workbooks: DataFrame) -> DataFrame:
 # Yearly statistics
 
 STATISTICS = Target(
-    "stats", split_by="dataset", expected=("homicide", "violent_crime", "corruption")
+    "stats",
+    split_by="dataset",
+    expected=("homicide", "violent_crime", "corruption"),
+    cluster_by="country",
 )
 
 STATISTICS_COLUMNS = (
@@ -260,7 +263,7 @@ def checked_page_rankings(pages: DataFrame) -> DataFrame:
 
 # Indicator feed
 
-FEED = Target("indicator_feed")
+FEED = Target("indicator_feed", cluster_by="country")
 
 
 def checked_feed(responses: DataFrame) -> DataFrame:
@@ -275,6 +278,7 @@ CUBES = Target(
     expected=("burglary", "crime", "homicide"),
     renames={"cube_burglary": {"country": "location", "indicator": "variable"}},
     optional=("measure",),
+    cluster_by="country",
 )
 
 

@@ -2,12 +2,14 @@
 
 from threading import RLock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.sinks.versions import Version, partition_values
-from tallyhouse.storage import make_folder
+from tallyhouse.storage import make_folder, unique_name
+
+_WRITE = "write"
 
 
 class Catalog:
@@ -42,14 +44,17 @@ class Catalog:
     def show_table(self, name: str, version: Version, base_path: str) -> None:
         if self._shown.get(name) == version.label:
             return
-        external = self._external_table(name, version)
-        location = literal(self._location(version, base_path))
-        columns = StructType.fromJson(version.schema).toDDL()
-        levels = ", ".join(map(quoted, version.partition_by))
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {external} ({columns}) USING parquet LOCATION {location}"
-            + (f" PARTITIONED BY ({levels})" if levels else "")
-        )
+        external, levels = self._external_table(name, version), _levels(version)
+        columns = StructType.fromJson(version.schema)
+        clauses = [f"USING parquet LOCATION {literal(self._location(version, base_path))}"]
+        if levels:
+            columns = columns if version.partition_by else columns.add(_WRITE, "string")
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, levels))})")
+        if version.buckets:
+            keys = f"({', '.join(map(quoted, version.sorted_by))})"
+            clauses.append(f"CLUSTERED BY {keys} SORTED BY {keys} INTO {version.buckets} BUCKETS")
+        definition = f"{external} ({columns.toDDL()}) {' '.join(clauses)}"
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
         if levels and version.folders:
             partitions = " ".join(_partition(version, f, base_path) for f in version.folders)
             self._spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {partitions}")
@@ -65,6 +70,12 @@ class Catalog:
                 self._spark.sql(f"{verb} VIEW {view} AS {query}")
                 self._shown[name] = label
 
+    def write_bucketed(self, name: str, writer: DataFrameWriter, folder: str) -> None:
+        """Spark only writes buckets into a table, so an external one is made for the moment."""
+        table = self.name_of(f"{name}__{unique_name()}")
+        writer.option("path", folder).saveAsTable(table)
+        self._spark.sql(f"DROP TABLE {table}")
+
     def drop_view(self, name: str) -> None:
         self._spark.sql(f"DROP VIEW IF EXISTS {self.name_of(name)}")
 
@@ -73,7 +84,7 @@ class Catalog:
 
     def _location(self, version: Version, base_path: str) -> str:
         """The version's only folder, or an empty one if it has none or lists its partitions."""
-        if version.folders and not version.partition_by:
+        if version.folders and not _levels(version):
             return f"{base_path}/{version.folders[0]}"
         make_folder(self._spark, f"{base_path}/no_files")
         return f"{base_path}/no_files"
@@ -82,7 +93,13 @@ class Catalog:
         return self.name_of(f"{name}__{version.label}")
 
 
+def _levels(version: Version) -> list[str]:
+    """The partition columns. A plain table of several writes has a partition for each."""
+    return version.partition_by or ([_WRITE] if len(version.folders) > 1 else [])
+
+
 def _partition(version: Version, folder: str, base_path: str) -> str:
-    levels = zip(version.partition_by, partition_values(folder))
+    own = partition_values(folder) if version.partition_by else [folder.split("/")[0].split("=")[1]]
+    levels = zip(_levels(version), own)
     values = ", ".join(f"{quoted(column)} = {literal(value)}" for column, value in levels)
     return f"PARTITION ({values}) LOCATION {literal(f'{base_path}/{folder}')}"

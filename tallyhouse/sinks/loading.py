@@ -14,6 +14,7 @@ from tallyhouse.operators.checks import ConstraintViolation, Rule
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.rejects import REJECTION, REJECTION_FIELDS
 from tallyhouse.session import changed_settings
+from tallyhouse.sinks.layout import Layout
 from tallyhouse.sinks.versions import Version
 from tallyhouse.sinks.warehouse import EXTERNAL, QUARANTINE, Warehouse
 
@@ -38,7 +39,8 @@ class Target:
     the `expected` values exist even without rows. `renames` gives single tables column names of
     their own. A table does not show the columns that `omitted` lists for it, nor an `optional`
     column that it has no value in. A table that breaks one of the `rules`, or in which the
-    whole-number column `key` is no primary key, stops the whole load.
+    whole-number column `key` is no primary key, stops the whole load. Files are sorted by the
+    column `cluster_by`, so that a filter on it skips most of their row groups and pages.
     """
 
     name: str
@@ -50,6 +52,7 @@ class Target:
     optional: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
     key: str | None = None
+    cluster_by: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -83,8 +86,10 @@ def stage_tables(
     table, key = target.table_of_row(), key or target.key
     if REJECTION in checked.columns:
         table = F.when(F.col(REJECTION).isNull(), table).otherwise(_REJECTED)
+    routed = checked.withColumn(_TABLE, table)
+    layout = Layout([target.cluster_by] if target.cluster_by else [])
     with changed_settings(checked.sparkSession, UNSORTED_WRITES):
-        staged = warehouse.stage(target.full_name, checked.withColumn(_TABLE, table), [_TABLE])
+        staged = warehouse.stage(target.full_name, routed, [_TABLE], layout=layout)
     tallies, versions = _tally(warehouse.scan(staged), target, key), {}
 
     if REJECTION in checked.columns:

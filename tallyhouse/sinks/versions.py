@@ -20,7 +20,8 @@ class Version:
 
     `folders` lie under the folder of table `base` and are named `write=<id>`, followed by one
     level per partition column. `columns` maps each visible column to its expression over the
-    stored `schema`. `notes` are the writer's own, such as its row count.
+    stored `schema`. `notes` are the writer's own, such as its row count. A table with `buckets` is
+    bucketed by the columns that its files are `sorted_by`.
     """
 
     base: str
@@ -30,6 +31,8 @@ class Version:
     columns: dict[str, str]
     notes: dict[str, Any] = field(default_factory=dict)
     label: str = field(default_factory=unique_name)
+    sorted_by: list[str] = field(default_factory=list)
+    buckets: int = 0
 
     def only(self, partitions: Collection[Any]) -> Self:
         """The part of the table in some of its top-level partitions."""
@@ -51,5 +54,10 @@ class Version:
             notes=notes,
         )
 
+    def extended(self, more: Self, **notes: Any) -> Self:
+        """The table with the folders of another write of the same columns."""
+        folders = [*self.folders, *more.folders]
+        return replace(self, folders=folders, notes=self.notes | notes, label=unique_name())
+
     def select_list(self) -> list[str]:
         return [f"{expression} AS {quoted(name)}" for name, expression in self.columns.items()]

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import quoted
 from tallyhouse.sinks.catalog import Catalog
+from tallyhouse.sinks.layout import Layout
 from tallyhouse.sinks.versions import Version, partition_values
 from tallyhouse.storage import Journal, glob, new_folder, qualify, unique_name
 
@@ -51,6 +52,7 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         hidden: Collection[str] = (),
+        layout: Layout = Layout(),
     ) -> Version:
         """Write rows to a new folder that no table shows yet.
 
@@ -59,7 +61,11 @@ class Warehouse:
         if "write" in rows.columns:
             raise ValueError(f"{name} cannot have a column 'write', which names its folders")
         base, write = self.path(name), f"write={unique_name()}"
-        rows.write.partitionBy(*partition_by).parquet(f"{base}/{write}")
+        writer = layout.writer(rows, partition_by).format("parquet")
+        if layout.buckets:
+            self.catalog.write_bucketed(name, writer, f"{base}/{write}")
+        else:
+            writer.save(f"{base}/{write}")
         levels = "".join(f"/{column}=*" for column in partition_by)
         written = glob(self.spark, f"{base}/{write}{levels}")
         return Version(
@@ -68,6 +74,8 @@ class Warehouse:
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=list(partition_by),
             columns={column: quoted(column) for column in rows.columns if column not in hidden},
+            sorted_by=list(layout.keys),
+            buckets=layout.buckets,
         )
 
     def scan(self, version: Version) -> DataFrame:
@@ -108,10 +116,11 @@ class Warehouse:
         partition_by: Sequence[str],
         hidden: Collection[str] = (),
         emptied: Collection[Any] = (),
+        layout: Layout = Layout(),
         **notes: Any,
     ) -> None:
         """Replace the top-level partitions found in `rows` or listed in `emptied`, and no other."""
-        version = self.stage(name, rows, partition_by, hidden)
+        version = self.stage(name, rows, partition_by, hidden, layout)
         folders = set(version.folders)
         if current := self.current(name):
             replaced = [*emptied, *(partition_values(folder)[0] for folder in folders)]

@@ -105,6 +105,14 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a frame that needs no shuffle, and count the rows that Parquet could not skip."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    scans = execution.executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def groups_of(labelled: Iterable[Sequence]) -> list[list]:
     """The members of each label, from (member, label) rows."""
     members = defaultdict(list)
