@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.latest import first_per_key
+from tallyhouse.session import changed_settings
+from tallyhouse.sinks.layout import Layout
 from tallyhouse.sinks.versions import Version, partition_values
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.storage import folder_bytes
@@ -18,6 +20,13 @@ _BATCH = "batch"
 
 # Once a table, or one of its partitions, lies in more folders than this, some are combined.
 MAX_FOLDERS = 16
+# One task reads a bucket of all runs. The most buckets is what Spark allows.
+MAX_BUCKET_BYTES = 1024**3
+_MAX_BUCKETS = 100_000
+_SHUFFLE_WIDTHS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def runs_of(name: str) -> str:
@@ -29,16 +38,19 @@ def _write_run(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    keys: Sequence[str],
+    layout: Layout,
     precedence: Sequence[str],
     replaced: Sequence[int] = (),
 ) -> None:
     current = warehouse.current(name)
     number = current.notes["last_run"] + 1 if current else 0
-    winners = first_per_key(rows, keys, [F.desc_nulls_last(column) for column in precedence])
-    notes = {"last_run": number, "keys": list(keys), "precedence": list(precedence)}
+    winners = first_per_key(rows, layout.keys, [F.desc_nulls_last(column) for column in precedence])
+    notes = {"last_run": number, "keys": list(layout.keys), "precedence": list(precedence)}
     run = winners.withColumn(_RUN, F.lit(number).cast("bigint"))
-    warehouse.replace_partitions(name, run, [_RUN], emptied=replaced, **notes)
+    # The shuffle that finds the winners then makes the buckets too, and each becomes one file.
+    settings = dict.fromkeys(_SHUFFLE_WIDTHS if layout.buckets else (), str(layout.buckets))
+    with changed_settings(rows.sparkSession, settings):
+        warehouse.replace_partitions(name, run, [_RUN], emptied=replaced, layout=layout, **notes)
 
 
 def _run_bytes(warehouse: Warehouse, version: Version) -> dict[int, int]:
@@ -48,10 +60,14 @@ def _run_bytes(warehouse: Warehouse, version: Version) -> dict[int, int]:
     return {run: folder_bytes(warehouse.spark, sizes[run]) for run in sorted(sizes)}
 
 
-def _combine(warehouse: Warehouse, name: str, runs: Sequence[int]) -> None:
-    notes = warehouse.current(name).notes
-    rows = warehouse.read(name, runs).drop(_RUN)
-    _write_run(warehouse, name, rows, notes["keys"], notes["precedence"], runs)
+def _combine(warehouse: Warehouse, name: str, runs: Sequence[int], buckets: int) -> None:
+    version = warehouse.current(name)
+    # Only the catalog knows of the buckets.
+    stored = warehouse.spark.table(warehouse.register(name)) if buckets else warehouse.scan(version)
+    rows, notes = stored.where(F.col(_RUN).isin(*runs)).drop(_RUN), version.notes
+    if buckets != version.buckets:
+        rows = rows.repartition(buckets, *notes["keys"])
+    _write_run(warehouse, name, rows, Layout(notes["keys"], buckets), notes["precedence"], runs)
 
 
 def add_run(
@@ -60,18 +76,27 @@ def add_run(
     batch: DataFrame,
     keys: Sequence[str],
     precedence: Sequence[str],
+    buckets: int = 0,
 ) -> None:
     """Append each key's row of the greatest `precedence` in a batch, as a new `run` of a table.
 
-    When there are too many runs, the newest ones are combined. An older run is taken along only if
-    those after it have grown to its size, so a row is rewritten a logarithmic number of times.
+    Runs are sorted by their keys. When there are too many, the newest ones are combined. An older
+    run is taken along only if those after it have grown to its size, so a row is rewritten a
+    logarithmic number of times. `buckets` is what a new table starts with; one that outgrows them
+    is rewritten with at least four times as many.
     """
-    _write_run(warehouse, name, batch, keys, precedence)
-    version = warehouse.current(name)
-    if len(version.folders) > MAX_FOLDERS:
-        runs, sizes = zip(*_run_bytes(warehouse, version).items())
+    if current := warehouse.current(name):
+        if current.notes["keys"] != list(keys):
+            raise ValueError(f"{name} is merged by {current.notes['keys']}, not by {list(keys)}")
+        buckets = current.buckets
+    _write_run(warehouse, name, batch, Layout(keys, buckets), precedence)
+    stored = _run_bytes(warehouse, warehouse.current(name))
+    runs, sizes = list(stored), list(stored.values())
+    if buckets and sum(sizes) > buckets * MAX_BUCKET_BYTES and buckets < _MAX_BUCKETS:
+        _combine(warehouse, name, runs, min(4 * sum(sizes) // MAX_BUCKET_BYTES, _MAX_BUCKETS))
+    elif len(runs) > MAX_FOLDERS:
         outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        _combine(warehouse, name, runs[next(outgrown, -2) :])
+        _combine(warehouse, name, runs[next(outgrown, -2) :], buckets)
 
 
 def _show(warehouse: Warehouse, name: str, settled: bool) -> None:
@@ -96,6 +121,7 @@ def upsert(
     batch: DataFrame,
     keys: Sequence[str],
     precedence: Sequence[str],
+    buckets: int | None = None,
 ) -> None:
     """Merge a batch into a table that holds each key's row of the greatest `precedence`.
 
@@ -104,21 +130,24 @@ def upsert(
     matter.
 
     The stored rows are neither read nor rewritten: the batch is added as a run, and `name` is a
-    view that picks the winners. That costs its readers a shuffle until the table is compacted.
+    view that picks the winners. All runs are bucketed alike, so reading it takes no shuffle, and
+    looking up one key opens one bucket. A new table gets `buckets`, by default one per core.
     """
     is_new = warehouse.current(runs_of(name)) is None
     if not is_new:
         _show(warehouse, name, settled=False)
-    add_run(warehouse, runs_of(name), batch, keys, precedence)
+    buckets = buckets or warehouse.spark.sparkContext.defaultParallelism
+    add_run(warehouse, runs_of(name), batch, keys, precedence, buckets)
     if is_new:
         _show(warehouse, name, settled=True)
 
 
 def compact(warehouse: Warehouse, name: str) -> None:
     """Rewrite a merged table as a single run, so that reading it is a plain scan."""
-    runs = list(_run_bytes(warehouse, warehouse.current(runs_of(name))))
-    if len(runs) > 1:
-        _combine(warehouse, runs_of(name), runs)
+    version = warehouse.current(runs_of(name))
+    if len(version.folders) > 1:
+        buckets = version.buckets or warehouse.spark.sparkContext.defaultParallelism
+        _combine(warehouse, runs_of(name), list(_run_bytes(warehouse, version)), buckets)
     _show(warehouse, name, settled=True)
 
 
