@@ -6,6 +6,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Any
 
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made inside the innermost `working_tables` block.
+_MADE: ContextVar[list | None] = ContextVar("made", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -47,15 +51,31 @@ def materialize(
 
     This cuts the lineage in a way that survives lost executors. Unlike a row checkpoint, the
     result also has a known size and lets later steps read only the columns they need. The folder
-    is made here, by a write that refuses an existing one, and goes when the application ends.
+    is made here, by a write that refuses an existing one, and goes when the application ends,
+    or with the `working_tables` block around it.
     """
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.options(**(options or {})).parquet(folder, mode="errorifexists")
     system, made = _locate(rows.sparkSession, folder)
     system.deleteOnExit(made)
+    if (in_block := _MADE.get()) is not None:
+        in_block.append((system, made))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Free what this thread stores with `materialize` inside the block, as soon as that ends."""
+    token = _MADE.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE.reset(token)
+        for system, folder in made:
+            system.cancelDeleteOnExit(folder)
+            system.delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""

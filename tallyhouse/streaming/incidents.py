@@ -10,6 +10,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.latest import first_per_key
 from tallyhouse.operators.timelines import spells
 from tallyhouse.plans.current import is_known, with_casualties
+from tallyhouse.sinks.layout import covering_ranges
 from tallyhouse.sinks.merge import add_run, extend_partitions, fold_batch
 from tallyhouse.sinks.versions import partition_values
 from tallyhouse.sinks.warehouse import EXTERNAL, STATE, Warehouse
@@ -35,6 +36,14 @@ def _tally(rows: DataFrame) -> DataFrame:
     return alike.agg(F.sum("incidents").alias("incidents")).where("incidents != 0")
 
 
+def _earlier(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
+    """The stored contributions around the fresh ids. Being sorted by id, the rest is not read."""
+    known = warehouse.current(_CONTRIBUTIONS)
+    if not known:
+        return fresh.limit(0)
+    return warehouse.scan(known).where(covering_ranges(fresh, "eventid"))
+
+
 def maintain_monthly_totals(
     incidents: DataFrame, warehouse: Warehouse, codes: CountryCodes
 ) -> DataStreamWriter:
@@ -52,9 +61,7 @@ def maintain_monthly_totals(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(first_per_key(batch, ["eventid"], [F.desc("received_at")]), "incidents")
-        known = warehouse.current(_CONTRIBUTIONS)
-        earlier = warehouse.scan(known) if known else fresh.limit(0)
-        changes = signed_changes(fresh, earlier, "eventid", "received_at")
+        changes = signed_changes(fresh, _earlier(warehouse, fresh), "eventid", "received_at")
         # A version without a month counts nowhere, but has still displaced the one before it.
         changes = changes.where("month IS NOT NULL").selectExpr(
             "country_code", "month", "killed", "wounded", "change AS incidents"

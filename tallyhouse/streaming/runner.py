@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import changed_settings
 from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.storage import working_tables
 
 BYTES_PER_BATCH = 64 * 1024**3
 # How many partitions the state of a new stream gets, for good: one per core unless this is set.
@@ -32,9 +33,9 @@ def each_batch(
     """A writer that hands each batch's new or changed rows to `store`.
 
     Progress is saved beside `table`. After a failure `store` gets the same batch and id again, so
-    it must be safe to repeat.
+    it must be safe to repeat. Its working tables are freed after every batch.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    writer = rows.writeStream.outputMode("update").foreachBatch(working_tables()(store))
     return writer.option("checkpointLocation", f"{warehouse.path(table)}/progress")
 
 

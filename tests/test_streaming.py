@@ -4,11 +4,13 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.countries import CountryCodes
 from tallyhouse.sinks.merge import runs_of
 from tallyhouse.streaming import incidents, indicators, quakes, runner
-from tests.helpers import arrow_table, assert_rows, frame
+from tallyhouse.streaming.corrections import signed_changes
+from tests.helpers import arrow_table, assert_rows, frame, rows_scanned
 
 NAN, INF = float("nan"), float("inf")
 
@@ -106,6 +108,29 @@ def test_corrections_take_back_what_their_incident_added(stream, codes, dies_at)
     assert_rows(stream(job, incidents.SCHEMA, table, deliveries, codes, dies_at=dies_at), expected)
 
 
+def test_a_small_batch_reads_few_contributions_and_leaves_no_working_folder(
+    spark, tmp_path, warehouse, codes, monkeypatch
+):
+    def measuring(fresh, earlier, *columns):
+        scanned.append(rows_scanned(earlier))
+        return signed_changes(fresh, earlier, *columns)
+
+    landing, shared, scanned = str(tmp_path / "landing"), tmp_path / "shared", []
+    monkeypatch.setattr(incidents, "signed_changes", measuring)
+    monkeypatch.setattr("tallyhouse.storage.shared_root", lambda spark: str(shared))
+    one = frame(spark, incidents.SCHEMA, [incident(0, (2020, 1, 1))])
+    history = one.withColumn("eventid", F.expr("explode(sequence(1L, 1000000L))"))
+    corrections = [incident(eventid, (2020, 2, 1), 2) for eventid in (5, 500_000, 2_000_000)]
+    for delivery in (history, frame(spark, incidents.SCHEMA, corrections)):
+        delivery.write.parquet(landing, mode="append")
+        arrivals = runner.arrivals(spark, landing, incidents.SCHEMA)
+        runner.catch_up(spark, incidents.maintain_monthly_totals(arrivals, warehouse, codes))
+
+    assert 2 <= scanned[1] < 50_000
+    assert_rows(warehouse.read(incidents.MONTHLY_TOTALS).select("incidents"), [(999_998,), (3,)])
+    assert not any(shared.iterdir())
+
+
 def test_a_late_row_joins_two_waves(stream):
     deliveries = [
         [incident(1, (2020, 1, 1)), incident(1, (2020, 3, 1), 2), incident(9, (2010, 1, 1))],
