@@ -56,11 +56,15 @@ def _union_of_tables(source: Target) -> str:
 
 @dataclass(frozen=True)
 class View:
-    """A named query in which `{name}` stands for all expected tables of one of its `sources`."""
+    """A named query in which `{name}` stands for all expected tables of one of its `sources`.
+
+    `states` is the region that it reports on, if any.
+    """
 
     name: str
     sources: tuple[Target, ...]
     query: str
+    states: Sequence[str] = ()
 
     @property
     def relations(self) -> list[str]:
@@ -129,7 +133,7 @@ def history_view(states: Sequence[str] = GULF_STATES) -> View:
         FROM {_chosen_readings(states)}
         GROUP BY table_name, country_code, country, variable, date
     """
-    return View("indicator_history", (datasets.CUBES, datasets.MART_INDICATORS), query)
+    return View("indicator_history", (datasets.CUBES, datasets.MART_INDICATORS), query, states)
 
 
 def latest_view(states: Sequence[str] = GULF_STATES) -> View:
@@ -144,7 +148,7 @@ def latest_view(states: Sequence[str] = GULF_STATES) -> View:
             GROUP BY table_name, country_code, country, variable
         )
     """
-    return View("indicator_latest", (datasets.CUBES, datasets.MART_INDICATORS), query)
+    return View("indicator_latest", (datasets.CUBES, datasets.MART_INDICATORS), query, states)
 
 
 def scorecard_view(states: Sequence[str] = GULF_STATES) -> View:
@@ -160,13 +164,13 @@ def scorecard_view(states: Sequence[str] = GULF_STATES) -> View:
         FROM ({history.query})
         GROUP BY table_name, variable, date
     """
-    return View("indicator_scorecard", history.sources, query)
+    return View("indicator_scorecard", history.sources, query, states)
 
 
 def incident_view(states: Sequence[str] = GULF_STATES) -> View:
     columns = ", ".join(f"{STORED_INCIDENT_NAMES.get(c, c)} AS {c}" for c in INCIDENT_MART_COLUMNS)
     query = f"SELECT {columns} FROM {{incidents}} WHERE country_txt IN {_listed(states)}"
-    return View("incident_mart", (datasets.INCIDENTS,), query)
+    return View("incident_mart", (datasets.INCIDENTS,), query, states)
 
 
 def statistics_view(states: Sequence[str] = GULF_STATES) -> View:
@@ -177,7 +181,7 @@ def statistics_view(states: Sequence[str] = GULF_STATES) -> View:
         FROM {{stats}}
         WHERE country IN {_listed(states)}
     """
-    return View("crime_stats_mart", (datasets.STATISTICS,), query)
+    return View("crime_stats_mart", (datasets.STATISTICS,), query, states)
 
 
 def metric_view(states: Sequence[str] = GULF_STATES) -> View:
@@ -185,7 +189,7 @@ def metric_view(states: Sequence[str] = GULF_STATES) -> View:
         SELECT country_code, country, metric, year, double(round(value, 2)) AS value
         FROM {_chosen_observations(states)} AND round(value, 2) != 0
     """
-    return View("metric_mart", (datasets.FEED, datasets.MART_INDICATORS), query)
+    return View("metric_mart", (datasets.FEED, datasets.MART_INDICATORS), query, states)
 
 
 def metric_latest_year_view(states: Sequence[str] = GULF_STATES) -> View:
@@ -195,7 +199,7 @@ def metric_latest_year_view(states: Sequence[str] = GULF_STATES) -> View:
         FROM kept
         WHERE (metric, year) IN (SELECT metric, max(year) FROM kept GROUP BY metric)
     """
-    return View("metric_latest_year", (datasets.FEED, datasets.MART_INDICATORS), query)
+    return View("metric_latest_year", (datasets.FEED, datasets.MART_INDICATORS), query, states)
 
 
 def standard_views(states: Sequence[str] = GULF_STATES) -> tuple[View, ...]:
