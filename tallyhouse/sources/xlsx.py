@@ -2,163 +2,167 @@
 
 Tasks unzip their own files and emit raw sheet rows. Binding cells to columns, typing them and
 judging them is left to Spark expressions.
+
+A cell usually holds only the number of its text, in the workbook's pool of shared strings. A small
+workbook is put together in its task. A large one is streamed into a table, where its cells are
+joined to its strings, so that no task holds its pool or its sheet.
 """
 
-import io
-import posixpath
-import re
-import zipfile
-import zlib
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
-from xml.etree import ElementTree
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tallyhouse.functions.sql import literal, literal_list, quoted
-from tallyhouse.operators.columns import evaluated_once
+from tallyhouse.operators.columns import evaluated_once, stack
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.sources.workbook import (
+    BOOLEAN,
+    DATE_1900,
+    DATE_1904,
+    DECODING_ERRORS,
+    NUMBER,
+    SHARED,
+    TEXT,
+    Workbook,
+    unpacked_bytes,
+)
+from tallyhouse.storage import materialize
+
+# A workbook is large if it unpacks to more bytes than this.
+LARGE_BYTES_SETTING = "spark.tallyhouse.largeWorkbookBytes"
+LARGE_BYTES = 64 * 1024 * 1024
+# Deflate never shrinks anything by more than this factor.
+_BEST_COMPRESSION = 1032
 
-# `kinds` has one letter per column: how the cell is stored, or a space if there is none.
-TEXT, NUMBER, BOOLEAN = "t", "n", "b"
-_KIND_OF_TYPE = {None: NUMBER, "n": NUMBER, "b": BOOLEAN}
-# A date is a number of days, from 1900 or from 1904, that is formatted as one.
-DATE_1900, DATE_1904 = "d", "m"
 _NUMERIC = (NUMBER, DATE_1900, DATE_1904)
-# The built-in number formats that show a date, and what shows nothing in a custom one.
-_DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
-_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+_UNSUPPORTED, _UNREADABLE = "unsupported file type", "unreadable workbook: {}"
 
-_ROW_FIELDS = "headers array<string>, problem string, row_no int, texts array<string>, kinds string"
+_CELLS = "row_no int, texts array<string>, kinds string"
+_NO_CELLS = [(None, None, None)]
 _TEXTS = pa.list_(pa.string())
 _ROWS_PER_BATCH = 5_000
-_ESCAPED_CHARACTER = re.compile("_x00([0-9A-F]{2})_")
-_DECODING_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    ValueError,
-    RuntimeError,
-)
 
-SheetRow = tuple[int, list[str | None], str]
 
+def _batch(rows: Sequence[tuple], constants: Mapping[str, pa.Scalar]) -> pa.RecordBatch:
+    """Sheet rows behind columns that are the same for all of them."""
+    cells = [pa.array(*column) for column in zip(zip(*rows), (pa.int32(), _TEXTS, pa.string()))]
+    repeated = [pa.repeat(constant, len(rows)) for constant in constants.values()]
+    return pa.record_batch(repeated + cells, [*constants, "row_no", "texts", "kinds"])
+
+
+def _each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.Scalar], bytes]]:
+    for batch in batches:
+        for index in range(len(batch)):
+            carried = {name: batch[name][index] for name in batch.column_names}
+            yield carried, carried.pop("content").as_py()
 
-def _linked_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """The parts that `part` points to, both by relationship id and by kind."""
-    folder, name = posixpath.split(part)
-    links = {}
-    for link in ElementTree.fromstring(book.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
-        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        links[link.attrib["Id"]] = links[link.attrib["Type"].rpartition("/")[2]] = target
-    return links
 
+def _decoded(carried: dict[str, pa.Scalar], content: bytes) -> list[pa.RecordBatch]:
+    """All rows of a small file. One that fails midway gives none of them."""
 
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
-    with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+    def about(headers: list | None, problem: str | None = None) -> dict[str, pa.Scalar]:
+        found = {"headers": pa.scalar(headers, _TEXTS), "problem": pa.scalar(problem, pa.string())}
+        return carried | found
 
+    if not carried["file_path"].as_py().endswith(".xlsx"):
+        return [_batch(_NO_CELLS, about(None, _UNSUPPORTED))]
+    headers, found = [], []
+    try:
+        book = Workbook(content)
+        for rows in batched(book.rows([*book.shared_strings()]), _ROWS_PER_BATCH):
+            if not found and rows[0][0] == 1:
+                headers = [text.lower() if text else None for text in rows[0][1]]
+            found.append(_batch(rows, about(headers)))
+    except DECODING_ERRORS as error:
+        return [_batch(_NO_CELLS, about(None, _UNREADABLE.format(error)))]
+    return found or [_batch(_NO_CELLS, about(headers))]
 
-def _rich_text(item: ElementTree.Element) -> str:
-    plain = len(item) == 1 and item[0].tag.endswith("}t")
-    pieces = item if plain else [*item.findall("{*}t"), *item.findall("{*}r/{*}t")]
-    text = "".join(piece.text or "" for piece in pieces)
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
 
+def streamed_parts(carried: dict[str, pa.Scalar], content: bytes) -> Iterator[pa.RecordBatch]:
+    """A large file as one row for each `part`, numbered by `place`, a few thousand at a time.
 
-def _date_styles(book: zipfile.ZipFile, part: str) -> set[str]:
-    """The numbers of the cell styles that show a date."""
-    styles = ElementTree.fromstring(book.read(part))
-    formats = _DATE_FORMAT_IDS | {
-        custom.get("numFmtId")
-        for custom in styles.findall("{*}numFmts/{*}numFmt")
-        if {"d", "y"} & set(_FORMAT_LITERAL.sub("", custom.get("formatCode", "")).lower())
-    }
-    listed = enumerate(styles.findall("{*}cellXfs/{*}xf"))
-    return {str(number) for number, style in listed if style.get("numFmtId") in formats}
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789")[:3]:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _first_sheet(content: bytes) -> Iterator[SheetRow]:
-    """The rows that hold a value, each with one text and one kind per column."""
-    book = zipfile.ZipFile(io.BytesIO(content))
-    main = _linked_parts(book, "")["officeDocument"]
-    parts = _linked_parts(book, main)
-    root = ElementTree.fromstring(book.read(main))
-    sheet = root.findall("{*}sheets/{*}sheet")[0]
-    from_1904 = any(p.get("date1904") in ("1", "true") for p in root.findall("{*}workbookPr"))
-    date_styles = _date_styles(book, parts["styles"]) if "styles" in parts else set()
-    link = [value for name, value in sheet.attrib.items() if name.endswith("}id")][0]
-    pool = _elements(book, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-    shared = [_rich_text(item) for item in pool]
-    row_no = 0
-    for row in _elements(book, parts[link], "row"):
-        row_no = int(row.get("r", row_no + 1))
-        namespace = row.tag.removesuffix("row")
-        texts, kinds = [], ""
-        for cell in row.iter(namespace + "c"):
-            stored_as = cell.get("t")
-            text = cell.findtext(namespace + "v") or None
-            if stored_as == "s" and text:
-                text = shared[int(text)]
-            elif (inline := cell.find(namespace + "is")) is not None:
-                text = _rich_text(inline)
-            left_out = max(_column_number(cell.get("r", "")) - len(texts) - 1, 0)
-            texts += [None] * left_out + [text]
-            kind = " " if text is None else _KIND_OF_TYPE.get(stored_as, TEXT)
-            if kind == NUMBER and cell.get("s") in date_styles:
-                kind = DATE_1904 if from_1904 else DATE_1900
-            kinds += " " * left_out + kind
-        if kinds.strip():
-            yield row_no, texts, kinds
-
-
-def _columnar(rows: Sequence[tuple]) -> list[pa.Array]:
-    return [pa.array(*column) for column in zip(zip(*rows), (pa.int32(), _TEXTS, pa.string()))]
-
-
-def _decode(path: str, content: bytes) -> tuple[list | None, str | None, list[list[pa.Array]]]:
-    """(headers, problem, chunks of rows). A file that fails midway yields none of its rows."""
-    no_rows = [_columnar([(None, None, None)])]
-    if not path.endswith(".xlsx"):
-        return None, "unsupported file type", no_rows
-    headers, chunks = [], []
+    The parts are each 'string', each sheet 'row', and last the 'file', whose place is its number of
+    rows and which has any `problem`.
+    """
+
+    def placed(part: str, first: int, rows: Sequence, problem: str | None = None) -> pa.RecordBatch:
+        about = {"part": pa.scalar(part), "problem": pa.scalar(problem, pa.string())}
+        places = pa.array(range(first, first + len(rows)), pa.int64())
+        return _batch(rows, carried | about).append_column("place", places)
+
+    string_count = row_count = 0
     try:
-        rows = _first_sheet(content)
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            if chunk[0][0] == 1:
-                headers = [text.lower() if text else None for text in chunk[0][1]]
-            chunks.append(_columnar(chunk))
-    except _DECODING_ERRORS as error:
-        return None, f"unreadable workbook: {error}", no_rows
-    return headers, None, chunks or no_rows
+        book = Workbook(content)
+        for strings in batched(book.shared_strings(), _ROWS_PER_BATCH):
+            yield placed("string", string_count, [(None, [text], None) for text in strings])
+            string_count += len(strings)
+        for rows in batched(book.rows(range(string_count)), _ROWS_PER_BATCH):
+            yield placed("row", row_count, rows)
+            row_count += len(rows)
+        yield placed("file", row_count, _NO_CELLS)
+    except DECODING_ERRORS as error:
+        yield placed("file", 0, _NO_CELLS, _UNREADABLE.format(error))
+
+
+def _for_each_file(workbooks: DataFrame, decode: Callable, added: str) -> DataFrame:
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _each_file(batches):
+            yield from decode(*file)
+
+    fields = [*workbooks.drop("content").schema, *StructType.fromDDL(added)]
+    return workbooks.mapInArrow(decode_all, StructType(fields))
+
+
+def _with_shared_strings(parts: DataFrame) -> DataFrame:
+    """The sheet rows among streamed parts, with their strings. A frequent string is salted."""
+    strings = parts.where("part = 'string'").selectExpr("_book", "place AS number", "texts[0] text")
+    cells = (
+        parts.where("part = 'row'")
+        .selectExpr("_book", "place", "row_no", "kinds", "posexplode(texts) AS (index, text)")
+        .withColumn("kinds", F.expr("substr(kinds, index + 1, 1)"))
+    )
+    is_shared = F.col("kinds") == SHARED
+    wanted = cells.where(is_shared).withColumn("number", F.col("text").try_cast("bigint"))
+    found = lookup_join(wanted.drop("text"), strings, ["_book", "number"]).drop("number")
+    return (
+        stack([cells.where(~is_shared), found.withColumn("kinds", F.lit(TEXT))])
+        .groupBy("_book", "place", "row_no")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "text", "kinds"))).alias("cells"))
+        .selectExpr("* EXCEPT (cells)", "cells.text texts", "array_join(cells.kinds, '') kinds")
+    )
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        carried = batch.drop_columns("content")
-        names = [*carried.schema.names, "headers", "problem", "row_no", "texts", "kinds"]
-        for index, (path, content) in enumerate(zip(batch["file_path"], batch["content"])):
-            headers, problem, chunks = _decode(path.as_py(), content.as_py())
-            constants = [column[index] for column in carried.columns]
-            constants += [pa.scalar(headers, _TEXTS), pa.scalar(problem, pa.string())]
-            for chunk in chunks:
-                repeated = [pa.repeat(constant, len(chunk[0])) for constant in constants]
-                yield pa.RecordBatch.from_arrays(repeated + chunk, names)
+def _rows_of_large(workbooks: DataFrame) -> DataFrame:
+    numbered = workbooks.withColumn("_book", F.monotonically_increasing_id())
+    added = f"part string, problem string, {_CELLS}, place bigint"
+    parts = materialize(_for_each_file(numbered, streamed_parts, added), "workbook_parts")
+    rows = materialize(_with_shared_strings(parts), "sheet_rows")
+    headers = rows.where("place = 0 AND row_no = 1").selectExpr(
+        "_book", "transform(texts, text -> lower(nullif(text, ''))) AS headers"
+    )
+    files = (
+        parts.where("part = 'file'")
+        .drop("part", "row_no", "texts", "kinds")
+        .join(headers, "_book", "left")
+        .withColumn("headers", F.expr("if(problem IS NULL, coalesce(headers, array()), NULL)"))
+    )
+    filled = lookup_join(rows.drop("place"), files.where("place > 0"), ["_book"])
+    return stack([filled, files.where("place = 0")]).drop("_book", "place")
+
+
+def _is_large(limit: int) -> Column:
+    def measure(contents: pa.Array) -> pa.Array:
+        return pa.array([unpacked_bytes(content.as_py()) for content in contents], pa.int64())
+
+    return (
+        F.col("file_path").endswith(".xlsx")
+        & (F.length("content") >= limit // _BEST_COMPRESSION)
+        & (F.arrow_udf(measure, LongType())("content") > limit)
+    )
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -166,10 +170,14 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
 
     Each row has the file's lower-cased `headers`, its `row_no`, and the `texts` and `kinds` of
     its cells. A file without rows gives one row with a null `row_no`, and with a `problem` if
-    it is unreadable or not a workbook.
+    it is unreadable or not a workbook. The files are first searched for large ones.
     """
-    fields = [*workbooks.drop("content").schema, *StructType.fromDDL(_ROW_FIELDS)]
-    return workbooks.mapInArrow(_decode_batches, StructType(fields))
+    limit = int(workbooks.sparkSession.conf.get(LARGE_BYTES_SETTING, str(LARGE_BYTES)))
+    added, large = f"headers array<string>, problem string, {_CELLS}", _is_large(limit)
+    if not workbooks.where(large).count():
+        return _for_each_file(workbooks, _decoded, added)
+    small = _for_each_file(workbooks.where(~large), _decoded, added)
+    return stack([small, _rows_of_large(workbooks.where(large))])
 
 
 def _cell(position: str, as_type: str) -> str:

@@ -1,11 +1,18 @@
+import io
 import re
+import tracemalloc
+import zipfile
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SHARE_SETTING
 from tallyhouse.plans import datasets, loads, scans, undeclared
+from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.xlsx import LARGE_BYTES_SETTING, sheet_rows, streamed_parts
 from tests.files import read_workbook, workbook
-from tests.helpers import assert_rows, stored_rows, write_inputs
+from tests.helpers import assert_rows, frame, stored_rows, write_inputs
 
 STATISTICS = ("homicide", "violent_crime", "corruption")
 DECLARED = "iso3_code country indicator dimension category sex year measurement value".split()
@@ -176,3 +183,46 @@ def test_incident_cells_are_cleaned_and_impossible_dates_rejected(spark, tmp_pat
     expected = [(2, None, None, None, date(1970, 7, 1)), (3, "NA", 2.0, None, None)]
     assert_rows(loaded.select("row_no", "city", "nkill", "summary", "eventdate"), expected)
     assert warehouse.read("quarantine.incidents").count() == 2
+
+
+def with_part_changed(content: bytes, part: str, old: bytes, new: bytes) -> bytes:
+    original, packed = zipfile.ZipFile(io.BytesIO(content)), io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as book:
+        for name in original.namelist():
+            book.writestr(name, original.read(name).replace(old, new if part in name else old))
+    return packed.getvalue()
+
+
+def test_joined_strings_give_the_same_rows_as_a_pool_in_the_task(spark, small_data_dir, settings):
+    sheet = workbook([["É", None, ""], *[["Total", n, f"text {n}"] for n in range(6_000)]])
+    # The last two are made up to be broken: a string that is not in the pool, and a cut-off sheet.
+    made = [workbook([]), workbook([[], ["no header"]]), sheet]
+    made.append(with_part_changed(sheet, "sheet2", b"<v>12001</v>", b"<v>99999</v>"))
+    made.append(with_part_changed(sheet, "sheet2", b"</sheetData>", b""))
+    stored = [tuple(row.values()) for row in stored_rows(small_data_dir, "workbooks")]
+    stored += [(-number, "a.xlsx", "any", content) for number, content in enumerate(made, 1)]
+
+    def read() -> list:
+        rows = sheet_rows(frame(spark, SCHEMAS["workbooks"], stored))
+        return rows.select("problem", F.to_json(F.struct("*"))).collect()
+
+    in_tasks = read()
+    assert sum(bool(row.problem) for row in in_tasks) >= 2
+    settings(LARGE_BYTES_SETTING, "0")
+    settings(BROADCAST_LIMIT_SETTING, "0")
+    settings(ROWS_PER_SHARE_SETTING, "20")
+    assert_rows(read(), in_tasks)
+
+
+def test_the_memory_of_a_task_does_not_grow_with_the_string_pool():
+    def peak_bytes(strings: int) -> int:
+        pool = b"".join(b"<si><t>%0200d</t></si>" % number for number in range(strings))
+        content = with_part_changed(workbook([["a"]]), "shared", b"</sst>", pool + b"</sst>")
+        tracemalloc.start()
+        try:
+            assert sum(map(len, streamed_parts({}, content))) == strings + 3
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.2 * min(peak_bytes(15_000), peak_bytes(15_000)) > peak_bytes(120_000)
