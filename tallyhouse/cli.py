@@ -16,6 +16,7 @@ from tallyhouse import plans
 from tallyhouse.plans.downloads import land_indicators
 from tallyhouse.plans.exports import copy_to_database
 from tallyhouse.plans.manifest import standard_manifest
+from tallyhouse.plans.quarantine import replay_all
 from tallyhouse.plans.refresh import warehouse_refresh
 from tallyhouse.plans.storing import key_tables, reload_dataset
 from tallyhouse.plans.views import GULF_STATES
@@ -77,6 +78,11 @@ def _key(spark: SparkSession, args: argparse.Namespace) -> None:
     key_tables(Warehouse(spark, args.warehouse), standard_manifest())
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    for name, recovered in replay_all(Warehouse(spark, args.warehouse)).items():
+        print(f"{name:<24}{recovered:>16}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job, options = jobs()[args.job], {}
     if args.warehouse:
@@ -146,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--workbooks-only", action="store_true", help="no sheets come unpacked")
 
     command(_key, "give the stored tables a primary key", data=False)
+    command(_replay, "recover quarantined rows under relaxed rules", data=False)
 
     sub = command(_run, "run one job")
     sub.add_argument("job", choices=jobs(), metavar="job")

@@ -71,6 +71,13 @@ def read_packed_csv(files: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
+def rejected_fields(record: Column, header: Sequence[str]) -> Column:
+    """The `fields` of a record that `typed_records` rejected and kept as a line or as JSON."""
+    listed = F.from_json(record, "array<string>")
+    parsed = _fields(F.from_csv(record, _text_schema(header), _OPTIONS), header)
+    return F.when(F.size(listed) == len(header), listed).otherwise(parsed)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line, however many; Spark's own parser must be told their number."""
 
