@@ -1,4 +1,4 @@
-"""Jobs about where things happened: double reports, hotspots and earthquake sequences."""
+"""Jobs about where things happened: double reports, hotspots, sequences and nearest places."""
 
 from datetime import timedelta
 
@@ -9,8 +9,11 @@ from tallyhouse.functions.dates import epoch_micros
 from tallyhouse.functions.geo import cartesian, on_globe
 from tallyhouse.operators.columns import named
 from tallyhouse.operators.joins import with_group_totals
+from tallyhouse.operators.nearest import nearest_places
 from tallyhouse.operators.proximity import linked_groups, nearby_pairs
+from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans.current import current_incidents, current_quakes
+from tallyhouse.plans.datasets import checked_incidents
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import materialize
 
@@ -94,3 +97,22 @@ def quake_sequences(
         .otherwise("after")
         .alias("role"),
     )
+
+
+def quake_nearest_place(spark: SparkSession, data_dir: str, radius_km: float = 100) -> DataFrame:
+    """Give each earthquake the nearest known city and its country, to join it to the other data.
+
+    Known are the positions of all incidents that have a city and a country code. Distances count in
+    whole metres, and ties go by code and then city. An earthquake without a valid position, or with
+    no place within the radius, gets nulls.
+    """
+    inputs, shown = Inputs(spark, data_dir), ["event_code", "datetime", "magnitude"]
+    quakes = materialize(current_quakes(inputs).select(*shown, "latitude", "longitude"), "quakes")
+    incidents = accepted(checked_incidents(inputs["incidents"])).where("city IS NOT NULL")
+    places = _located(inputs.codes.keep_coded(incidents, "country_txt"))
+    nearest = nearest_places(
+        _located(quakes).select("event_code", "x", "y", "z"),
+        places.withColumn("label", F.struct("country_code", "city")),
+        radius_km,
+    )
+    return quakes.join(nearest, "event_code", "left").select(*shown, "label.*", "distance_km")

@@ -1,6 +1,7 @@
 """The results of the jobs about places, in DuckDB's SQL and by brute force."""
 
 from tallyhouse.plans.current_sql import CURRENT_INCIDENTS, CURRENT_QUAKES
+from tallyhouse.plans.enrichment_sql import ENRICH_INCIDENTS
 
 _ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
@@ -57,3 +58,21 @@ FROM quake
 JOIN (SELECT event_code, min(origin) AS origin FROM reached GROUP BY ALL) USING (event_code)
 WINDOW strongest AS (PARTITION BY origin ORDER BY magnitude DESC NULLS LAST, datetime, event_code)
 """
+
+QUAKE_NEAREST_PLACE = f"""
+WITH quake AS MATERIALIZED ({CURRENT_QUAKES}),
+place AS MATERIALIZED (
+    SELECT DISTINCT latitude, longitude, country_code, city FROM ({ENRICH_INCIDENTS})
+    WHERE country_code IS NOT NULL AND city IS NOT NULL AND {_ON_GLOBE}
+),
+nearest AS (
+    SELECT DISTINCT ON (event_code) event_code, country_code, city,
+           round({_HAVERSINE_KM}, 3) AS distance_km
+    FROM (FROM quake WHERE {_ON_GLOBE}) a
+    JOIN place b ON b.latitude BETWEEN a.latitude - 1 AND a.latitude + 1
+    WHERE distance_km <= 100
+    ORDER BY distance_km, country_code, city
+)
+SELECT event_code, datetime, magnitude, country_code, city, distance_km
+FROM quake LEFT JOIN nearest USING (event_code)
+"""

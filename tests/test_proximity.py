@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import cartesian
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SHARE_SETTING
+from tallyhouse.operators.nearest import nearest_places
 from tallyhouse.operators.proximity import linked_groups, nearby_pairs
-from tests.helpers import frame, groups_by_search, groups_of
+from tests.helpers import assert_rows, frame, groups_by_search, groups_of
 
 HOUR = 3_600_000_000
 # The equator at Greenwich, the date line, and both poles.
@@ -73,3 +75,29 @@ def test_dense_swarms_are_grouped_without_comparing_their_points(spark):
     points = points.withColumns(cartesian(F.col("latitude"), F.col("longitude")))
     sizes = linked_groups(points, 25, timedelta(hours=48)).groupBy("group").count()
     assert [size for _, size in sizes.collect()] == [50_000, 50_000]
+
+
+@pytest.mark.parametrize("leaf_places, broadcast_limit", [(2, 2**25), (200, 0)])
+def test_nearest_places_equal_brute_force(spark, settings, leaf_places, broadcast_limit):
+    def around(count: int, degrees: float) -> list[tuple]:
+        centres = chance.choices(AWKWARD_PLACES, k=count)
+        spots = [[value + chance.uniform(-degrees, degrees) for value in c] for c in centres]
+        return [(max(-90.0, min(90.0, north)), (east + 180) % 360 - 180) for north, east in spots]
+
+    def located(name: str, rows: list[tuple]):
+        stored = frame(spark, f"{name} int, north double, east double", rows)
+        return stored.withColumns(cartesian(F.col("north"), F.col("east"))).drop("north", "east")
+
+    settings(BROADCAST_LIMIT_SETTING, str(broadcast_limit))
+    settings(ROWS_PER_SHARE_SETTING, "40")
+    chance = random.Random(7)
+    # A third of the places lie within a few metres of each other, where rounding makes ties.
+    spots = [*around(500, 1), *around(500, 0.02), *around(500, 0.00002)]
+    places = [(chance.randrange(1000), *spot) for spot in spots + spots[::5]]
+    points = [(number, *spot) for number, spot in enumerate(around(150, 3) + around(100, 0.001))]
+    nearest = [(p[0], *min((round(haversine_km(p, q), 3), q[0]) for q in places)) for p in points]
+    expected = [row for row in nearest if row[1] <= 100]
+    assert 100 < len(expected) < len(points)
+    found = nearest_places(located("id", points), located("label", places), 100, 3, leaf_places)
+    assert_rows(found.drop("x", "y", "z"), expected)
+    assert nearest_places(located("id", points), located("label", []), 100).isEmpty()
