@@ -2,20 +2,17 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import words
+from tallyhouse.operators.bayes import fit_bayes, predict_bayes
 from tallyhouse.operators.columns import named
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.numbering import number_rows, with_unique_id
 from tallyhouse.plans.current import current_incidents, is_known
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import Journal, materialize, new_folder
@@ -24,9 +21,6 @@ log = logging.getLogger(__name__)
 
 ATTACK_TYPE = "attacktype1_txt"
 EVIDENCE_LABELS = ("weaptype1_txt", "targtype1_txt", "country_txt")
-EVIDENCE_FEATURES = 2**16
-# The model has a weight per type and feature. With very many types, the words share fewer features.
-MAX_MODEL_WEIGHTS = 2**23
 
 # A grouping is good enough if it leaves at most this share of the profiles' variation.
 MAX_UNEXPLAINED = 0.6
@@ -39,37 +33,28 @@ def _numbered_types(incidents: DataFrame) -> DataFrame:
     return materialize(types.withColumn("label", F.col("label") - 1), "attack_types")
 
 
-def _with_evidence(incidents: DataFrame) -> DataFrame:
-    """Add `evidence`: the words of the summary, and one term for each label."""
+def _evidence() -> Column:
+    """The words of an incident's summary, and one term for each of its labels."""
     summary = F.array_distinct(words(F.coalesce("summary", F.lit(""))))
-    labels = [F.concat_ws("=", F.lit(name), name) for name in EVIDENCE_LABELS]
-    return incidents.withColumn("evidence", F.concat(summary, F.array(*labels)))
-
-
-def train_attack_type_model(examples: DataFrame) -> PipelineModel:
-    """Fit a naive Bayes classifier, which needs a single pass, to incidents of a known type."""
-    numbered = _numbered_types(examples)
-    types = [name for name, _ in sorted(numbered.collect(), key=lambda row: row.label)]
-    if not types:
-        raise ValueError("there are no incidents of a known type to learn from")
-    features = min(EVIDENCE_FEATURES, MAX_MODEL_WEIGHTS // len(types) + 1)
-    stages = [
-        HashingTF(inputCol="evidence", outputCol="features", numFeatures=features),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-    ]
-    labelled = lookup_join(examples, numbered, [ATTACK_TYPE])
-    return Pipeline(stages=stages).fit(_with_evidence(labelled))
-
-
-def predict_attack_types(model: PipelineModel, incidents: DataFrame) -> DataFrame:
-    """Score raw incidents with a trained model, or with one that `PipelineModel.load` has read."""
-    return model.transform(_with_evidence(incidents)).select(
-        "eventid",
-        F.col(ATTACK_TYPE).alias("given_type"),
-        "predicted_type",
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    labels = [F.concat_ws("", F.lit(f"{name}="), name) for name in EVIDENCE_LABELS]
+    return F.concat(summary, F.array(*labels)).alias("terms")
+
+
+def train_attack_type_model(examples: DataFrame) -> DataFrame:
+    """The table of a naive Bayes classifier, from incidents of a known type."""
+    return fit_bayes(examples.select(F.col(ATTACK_TYPE).alias("label"), _evidence()))
+
+
+def load_attack_type_model(spark: SparkSession, model_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{model_dir}/weights")
+
+
+def predict_attack_types(model: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Score every row of raw incidents with a saved model."""
+    given = F.col(ATTACK_TYPE).alias("given_type")
+    rows = materialize(with_unique_id(incidents.select("eventid", given, _evidence())), "evidence")
+    found = predict_bayes(model, rows, ["id"]).withColumnRenamed("label", "predicted_type")
+    return rows.join(found, "id").select("eventid", "given_type", "predicted_type", "confidence")
 
 
 def attack_type_model(
@@ -83,9 +68,9 @@ def attack_type_model(
     columns = ["eventid", "iyear", ATTACK_TYPE, "summary", *EVIDENCE_LABELS]
     incidents = materialize(current_incidents(Inputs(spark, data_dir)).select(columns), "incidents")
     is_example = (is_known(ATTACK_TYPE) & (F.col("iyear") < train_before)).eqNullSafe(True)
-    model = train_attack_type_model(incidents.where(is_example))
     model_dir = model_dir or new_folder(spark, "attack_type_model")
-    model.save(model_dir)
+    train_attack_type_model(incidents.where(is_example)).write.parquet(f"{model_dir}/weights")
+    model = load_attack_type_model(spark, model_dir)
 
     scored = materialize(predict_attack_types(model, incidents.where(~is_example)), "predictions")
     hit = (F.col("predicted_type") == F.col("given_type")).cast("int")

@@ -8,10 +8,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.agreement import agreeing_series
+from tallyhouse.operators.bayes import fit_bayes, predict_bayes
 from tallyhouse.plans import (
     combined,
     combined_sql,
@@ -101,10 +101,42 @@ def test_attack_types_are_learnt_and_the_saved_model_scores_blank_rows(
 
     blank = dict.fromkeys(["summary", *models.EVIDENCE_LABELS], F.lit(None).cast("string"))
     delivery = Inputs(spark, data_dir)["incidents"].withColumns(blank)
-    scored = models.predict_attack_types(PipelineModel.load(model_dir), delivery)
+    scored = models.predict_attack_types(models.load_attack_type_model(spark, model_dir), delivery)
     assert scored.select("predicted_type").dropna().distinct().count() == 1
 
 
+def test_scoring_by_a_join_equals_scoring_every_label(spark):
+    chance, blend = random.Random(4), 0.3
+    examples = [
+        (f"L{label}", [f"w{label + chance.randrange(6)}" for _ in range(chance.randint(0, 5))])
+        for label in chance.choices(range(40), range(1, 41), k=400)
+    ]
+    rows = [*enumerate(terms for _, terms in examples[:60]), (-1, ["unseen"]), (-2, ["w9"] * 900)]
+    priors, overall = Counter(label for label, _ in examples), Counter()
+    own = defaultdict(Counter)
+    for label, terms in examples:
+        own[label].update(terms)
+        overall.update(terms)
+
+    def score(label: str, terms: list[str]) -> float:
+        shares = [
+            (1 - blend) * own[label][term] / max(own[label].total(), 1)
+            + blend * overall[term] / overall.total()
+            for term in terms
+            if term in overall
+        ]
+        return np.log([priors[label], *shares]).sum()
+
+    expected = []
+    for number, terms in rows:
+        scores = np.round([score(label, terms) for label in sorted(priors)], 9)
+        confidence = 1 / np.exp(scores - scores.max()).sum()
+        expected.append((number, sorted(priors)[scores.argmax()], pytest.approx(confidence)))
+    model = fit_bayes(frame(spark, "label string, terms array<string>", examples), blend)
+    found = predict_bayes(model, frame(spark, "id int, terms array<string>", rows), ["id"])
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_a_given_type_never_influences_the_prediction(spark, tmp_path):
     def incident(year, attack_type, summary):
         return {"iyear": year, "attacktype1_txt": attack_type, "summary": summary}
