@@ -18,18 +18,45 @@ from tallyhouse.llm.frames import computed_once, whole_text
 UNKNOWN, PROSE = "UNKNOWN", "PROSE"
 
 _GIVEN = "(?:licensed|released|distributed|available|published|provided|covered|governed)"
-_UNDER = (
-    rf"(?:{_GIVEN} (?:\w+ ){{0,3}}under|(?:covered|governed) by|modify it under"
+# The words that may stand between a notice's "under" and the name of one of its licences.
+_LICENSE_WORDS = """
+    the a an this either both and or of at your option choice terms conditions following same
+    license licenses version versions any later only open source free software standard permissive
+    new modified revised simplified clause style gnu general lesser library affero public gpl lgpl
+    agpl mit expat isc bsd apache mozilla mpl eclipse epl artistic zlib unlicense creative commons
+    attribution zero cc0 cc by nc sa nd international
+""".split()
+_LICENSE_WORD = rf"(?:{'|'.join(_LICENSE_WORDS)}|(?:[al]?gpl)?v?\d+)"
+_OPENING = (
+    rf"(?:{_GIVEN} (?:\w+ ){{0,3}}under|(?:covered|governed) by|(?:modify it|but) under"
     r"|licenses this file to you under|subject to the terms of|license identifier|^ license)"
-    r"(?: \w+){0,9}"
 )
-_DENIAL = rf" (?:not|never|no longer) (?:\w+ )?{_GIVEN} under "
-_UNKNOWN_TERMS = rf" licensed under | {_UNDER} license | license identifier | hereby grant"
+_UNDER = rf"{_OPENING}(?: {_LICENSE_WORD}){{0,24}}"
+# A denied notice, up to the end of the names in it. The rest of its sentence still counts.
+_DENIAL = (
+    r"(?<= )(?:not|never|no longer|neither|nor|cannot|\w+n t|formerly|previously)"
+    r"(?: (?:be|been|being|yet|ever|currently|actually|necessarily)){0,3}"
+    rf"(?: (?:{_GIVEN}|placed|dedicated|subject) (?:under|by|in|into|to)"
+    rf"(?: {_LICENSE_WORD}){{0,24}}|(?: {_LICENSE_WORD}){{1,6}} licensed) "
+)
+_UNKNOWN_TERMS = (
+    rf" licensed under | {_OPENING}(?: \w+){{0,9}} license | license identifier | hereby grant"
+)
 _VERSION = "(?: [a-z]+){0,9} ?v?"
 _BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
-_GPL = "(?:gnu general public license|gpl)"
-_LGPL = "(?:(?:lesser|library) general public license|lgpl)"
+_GPL = "(?:gnu general public license|(?<!lesser |library |affero )gpl)"
+_LGPL = "(?:(?:lesser|library) (?:general public license|gpl)|lgpl)"
+_AGPL = "(?:affero (?:general public license|gpl)|agpl)"
+_APACHE_2 = "apache (?:software )?(?:license )?(?:version |v ?)?2"
+_MPL, _EPL = "(?:mozilla public license|mpl)", "(?:eclipse public license|epl)"
+_FORBIDDEN = r"(?:is|are) (?:\w+ly )?(?:prohibited|forbidden|not permitted|not allowed)"
+
+
+def _notice(name: str) -> str:
+    """A sentence that puts a work under the licence `name`, or says that it is so licensed."""
+    return rf"{_UNDER} (?:{name})|(?:is|are) (?:{_LICENSE_WORD} ){{0,6}}(?:{name})(?: 0)? licensed"
+
 
 # Wording of licences and of their notices, in normalised form: lower case, with one space for
 # everything but letters and digits. A pattern matches whole words anywhere in a sentence.
@@ -68,36 +95,57 @@ SENTENCES = {
     "GNU_REVISED": "the free software foundation may publish revised and or new versions",
     "GNU_APPENDIX": "it is safest to attach them to the start of each source file",
     "CC0_FALLBACK": "affirmer hereby grants to each affected person",
-    "MIT": f"{_UNDER} mit",
-    "ISC": f"{_UNDER} isc",
-    "APACHE_2": f"{_UNDER} apache (?:software )?(?:license )?(?:version |v ?)?2",
-    "BSD_2": f"{_UNDER} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "BSD_3": f"{_UNDER} (?:bsd 3 clause|3 clause bsd|new bsd)",
-    "MPL_2": f"{_UNDER} (?:mozilla public license|mpl) (?:version |v ?)?2",
-    "EPL_2": f"{_UNDER} (?:eclipse public license|epl) (?:version |v ?)?2",
-    "AGPL_3": f"{_UNDER} (?:affero general public license|agpl){_VERSION}3",
-    "LGPL_2": f"{_UNDER} {_LGPL}{_VERSION}2(?! 1 )",
-    "LGPL_21": f"{_UNDER} {_LGPL}{_VERSION}2 1",
-    "LGPL_3": f"{_UNDER} {_LGPL}{_VERSION}3",
-    "GPL_2": f"{_UNDER} {_GPL}{_VERSION}2",
-    "GPL_3": f"{_UNDER} {_GPL}{_VERSION}3",
+    "MIT": _notice("mit(?! press | media | professor)"),
+    "ISC": _notice("isc"),
+    "APACHE_2": _notice(_APACHE_2),
+    "APACHE": _notice(f"(?!{_APACHE_2})apache(?= software | license| $)"),
+    "BSD_2": _notice("bsd 2 clause|2 clause bsd|simplified bsd"),
+    "BSD_3": _notice("bsd 3 clause|3 clause bsd|new bsd"),
+    "BSD": _notice("(?<![23] clause |simplified |new )bsd(?! [23] clause)"),
+    "MPL_2": _notice(f"{_MPL} (?:version |v ?)?2"),
+    "MPL": _notice(f"{_MPL}(?! (?:version |v ?)?2 )"),
+    "EPL_2": _notice(f"{_EPL} (?:version |v ?)?2"),
+    "EPL": _notice(f"{_EPL}(?! (?:version |v ?)?2 )"),
+    "AGPL_3": _notice(f"{_AGPL}{_VERSION}3"),
+    "LGPL_2": _notice(f"{_LGPL}{_VERSION}2(?! 1 )"),
+    "LGPL_21": _notice(f"{_LGPL}{_VERSION}2 1"),
+    "LGPL_3": _notice(f"{_LGPL}{_VERSION}3"),
+    "GPL_2": _notice(f"{_GPL}{_VERSION}2"),
+    "GPL_3": _notice(f"{_GPL}{_VERSION}3"),
     "OR_LATER": r"^(?=.*(?:licen|gpl)).* (?:v?\d or later|any later version)",
-    "CC0": f"{_UNDER} (?:cc0|creative commons zero)",
-    "CC_BY": f"{_UNDER} {_BY}",
+    "AGPL": _notice(f"{_AGPL}(?!{_VERSION}3 )"),
+    "LGPL": _notice(f"{_LGPL}(?!{_VERSION}[23] )"),
+    "GPL": _notice(f"{_GPL}(?!{_VERSION}[23] )"),
+    "PROPRIETARY": _notice("proprietary|commercial license"),
+    "CC0": _notice("cc0|creative commons zero"),
+    # A credit line names the licence without a verb.
+    "CC_BY": rf"{_notice(_BY)}|{_BY} (?:{_NC}|{_SA}|{_ND}|\d \d)",
     "NC": f"{_BY} {_NC}",
     "SA": f"{_BY} (?:{_NC} )?{_SA}",
     "ND": f"{_BY} (?:{_NC} )?{_ND}",
     "CC_3": rf"{_BY} (?:\w+ ){{0,4}}3 0",
     "CC_4": rf"{_BY} (?:\w+ ){{0,4}}4 0",
+    "CONFIDENTIAL": "proprietary and confidential|confidential and proprietary",
+    "NO_COMMERCE": (
+        rf"commercial (?:use|usage|purposes?) (?:\w+ ){{0,4}}{_FORBIDDEN}|no commercial use"
+        r"|not (?:\w+ ){0,4}for (?:any )?commercial (?:use|purposes?)"
+        r"|non ?commercial (?:\w+ ){0,2}(?:use|purposes?) only"
+    ),
+    "NO_COPIES": (
+        rf"(?:copying|redistribution|reproduction) (?:\w+ ){{0,9}}{_FORBIDDEN}"
+        "|(?:may|must) not be (?:copied|redistributed|reproduced)"
+    ),
 }
 
 # Every sentence that gets an identifier matches this, so prose is set aside by a single search.
-# The opening that all notices share stands in for them.
-_OPENINGS = dict.fromkeys(_UNDER if p.startswith(_UNDER) else p for p in SENTENCES.values())
-_WORTH_A_LOOK = rf"(?<!\w)(?:{'|'.join(_OPENINGS)}) |{_UNKNOWN_TERMS}"
+# The words that notices share stand in for them.
+_CLAUSES = [pattern for pattern in SENTENCES.values() if not pattern.startswith(_UNDER)]
+_WORTH_A_LOOK = rf"(?<!\w)(?:{'|'.join([_OPENING, 'licensed', _BY, *_CLAUSES])}) | hereby grant"
 
 # What may stand between the landmarks of a long licence. Another licence may not.
 GENERAL_CLAUSES = (PROSE, UNKNOWN, "COPYRIGHT", "AS_IS", "NO_LIABILITY", "OR_LATER")
+# The GNU licences also speak of each other.
+GAPS = {"...": GENERAL_CLAUSES, "...GNU": (*GENERAL_CLAUSES, "GPL", "LGPL", "AGPL")}
 
 # From the least restrictive to the most.
 CATEGORIES = (
@@ -109,7 +157,7 @@ CATEGORIES = (
 class Rule(NamedTuple):
     """`sentences` are identifiers in the order in which they must stand.
 
-    `?` makes one optional, and `...` stands for any number of the `GENERAL_CLAUSES`.
+    `?` makes one optional, and one of the `GAPS` stands for any number of its identifiers.
     """
 
     license: str
@@ -119,7 +167,7 @@ class Rule(NamedTuple):
 
 def _gnu_rules(name: str, category: str, notice: str) -> list[Rule]:
     """The whole text uses up the notice in its appendix, which is only a sample."""
-    text = f"{notice}_TITLE ... GNU_VERBATIM ... GNU_REVISED"
+    text = f"{notice}_TITLE ... GNU_VERBATIM ...GNU GNU_REVISED"
     return [
         Rule(name, category, f"{text} ... GNU_APPENDIX ... {notice}"),
         Rule(name, category, text),
@@ -166,12 +214,18 @@ RULES = (
     *_gnu_rules("LGPL-3.0", "weak_copyleft", "LGPL_3"),
     *_gnu_rules("GPL-2.0", "copyleft", "GPL_2"),
     *_gnu_rules("GPL-3.0", "copyleft", "GPL_3"),
+    *(Rule(name, "permissive", name.upper()) for name in ("Apache", "BSD")),
+    *(Rule(name, "weak_copyleft", name) for name in ("MPL", "EPL", "LGPL")),
+    *(Rule(name, "copyleft", name) for name in ("GPL", "AGPL")),
     *_creative_commons_rules("restricted", "NC", "SA"),
     *_creative_commons_rules("restricted", "NC", "ND"),
     *_creative_commons_rules("restricted", "NC"),
     *_creative_commons_rules("restricted", "ND"),
     *_creative_commons_rules("copyleft", "SA"),
     *_creative_commons_rules("permissive"),
+    Rule("Non-Commercial", "restricted", "NO_COMMERCE"),
+    Rule("No-Redistribution", "proprietary", "NO_COPIES"),
+    *(Rule("Proprietary", "proprietary", name) for name in ("PROPRIETARY", "CONFIDENTIAL")),
     Rule("All-Rights-Reserved", "proprietary", "RESERVED"),
     *(Rule("Unknown", "unknown", name) for name in SENTENCES if name.endswith("_GRANT")),
     *(Rule("Unknown", "unknown", name) for name in (UNKNOWN, "APACHE_PATENT", "CC0_FALLBACK")),
@@ -181,11 +235,15 @@ RULES = (
 # formality.
 _RESERVED = "<All-Rights-Reserved>"
 _COPYRIGHT_LINES = (
-    f"(?<!COPYRIGHT|{_RESERVED}) COPYRIGHT(?: COPYRIGHT| {_RESERVED})*+(?= <(?!Unknown))"
+    f"(?<!COPYRIGHT|{_RESERVED}) COPYRIGHT(?: COPYRIGHT| {_RESERVED})*+(?= <(?!Unknown|Non-))"
 )
 
-# A sentence ends at a full stop, unless that abbreviates a word, or at a line without words.
-_SENTENCE_END = r"\.(?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[\t\r #*/;-]*+\n"
+# A sentence ends at a full stop, unless that abbreviates a word, at a line without words, or before
+# a line that is a licence field.
+_SENTENCE_END = (
+    r"\.(?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s"
+    r'|\n[\t\r #*/;-]*+(?:\n|(?="?licen[cs]e"? ?[:=]))'
+)
 
 
 def _using(value: Column, result: Callable[[Column], Column]) -> Column:
@@ -200,16 +258,19 @@ def _normalised(sentence: Column) -> Column:
 
 def _identifiers(sentence: Column) -> Column:
     """The identifiers of a normalised sentence; null for a list number or other mere scrap."""
-    matched = [
-        F.when(sentence.rlike(rf"(?<!\w)(?:{pattern}) "), name)
-        for name, pattern in SENTENCES.items()
-    ]
     prose = F.when(F.length(sentence) > 5, PROSE)
-    otherwise = F.when(sentence.rlike(_UNKNOWN_TERMS), UNKNOWN).otherwise(prose)
-    known = _using(
-        F.concat_ws(" ", *matched), lambda names: F.when(names != "", names).otherwise(otherwise)
-    )
-    return F.when(sentence.rlike(_WORTH_A_LOOK) & ~sentence.rlike(_DENIAL), known).otherwise(prose)
+
+    def look_up(affirmed: Column) -> Column:
+        matched = [
+            F.when(affirmed.rlike(rf"(?<!\w)(?:{pattern}) "), name)
+            for name, pattern in SENTENCES.items()
+        ]
+        otherwise = F.when(affirmed.rlike(_UNKNOWN_TERMS), UNKNOWN).otherwise(prose)
+        names = F.concat_ws(" ", *matched)
+        return _using(names, lambda found: F.when(found != "", found).otherwise(otherwise))
+
+    known = _using(F.regexp_replace(sentence, _DENIAL, ""), look_up)
+    return F.when(sentence.rlike(_WORTH_A_LOOK), known).otherwise(prose)
 
 
 def sentence_sequence(text: Column | str) -> Column:
@@ -221,8 +282,8 @@ def sentence_sequence(text: Column | str) -> Column:
 
 
 def _step(name: str) -> str:
-    if name == "...":
-        return f"(?: (?:{'|'.join(GENERAL_CLAUSES)})(?= ))*+"
+    if name in GAPS:
+        return f"(?: (?:{'|'.join(GAPS[name])})(?= ))*+"
     return f"(?: {name.rstrip('?')}(?= )){'?' * name.endswith('?')}"
 
 
@@ -251,6 +312,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     `license_category` is the strictest of their `CATEGORIES`, and `license_sentences` the sequence
     that the rules saw. A null or silent text gets no licences and the category "none". Columns of
     these three names are replaced. Changes between the landmarks of a long licence go unnoticed.
+
+    Repeated rows stay, and an empty table gives no rows. A very long text takes a few times its
+    size in memory.
     """
     sequenced, sequence = computed_once(docs, sentence_sequence("text"))
     ruled, licenses = computed_once(sequenced, apply_rules(sequence))
