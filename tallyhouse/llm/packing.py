@@ -5,6 +5,10 @@ a queue earns its share of a window as credit, gives as many tokens as the credi
 carries the rest as its deficit. What a queue has given after any number of rounds follows from that
 number alone. So a task can take up the schedule at any window, with exactly the deficits that the
 windows before it left.
+
+Sources that earn less than a token per window can be millions, too many for a task's table. They
+are served by a second round-robin, which Spark works out by sorting their packets, and whose output
+is one queue of the first. Every source thus has a deficit of its own.
 """
 
 from collections import Counter
@@ -26,7 +30,7 @@ from tallyhouse.llm.arrays import (
     owners_of,
     portions,
 )
-from tallyhouse.llm.frames import whole_text
+from tallyhouse.llm.frames import lot, whole_text
 from tallyhouse.llm.tokens import PORTION_BYTES, Encoder, share_vocabulary
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.storage import materialize
@@ -42,6 +46,8 @@ SEQUENCE_SCHEMA = """
 _LEAST_SHARE = 1e-6
 # Placing documents takes a table of documents by queues, which is kept to this size.
 _SCHEDULE_CELLS = 1_000_000
+# The packets of the small sources are sorted in stretches of about this many tokens.
+_SORTED_TOKENS = 2**22
 
 
 @dataclass(frozen=True)
@@ -140,20 +146,58 @@ def _shares(sizes: Mapping[str | None, int], targets: Mapping[str, float]) -> np
 
 
 def _run_starts(runs: DataFrame, queues: list[str | None]) -> DataFrame:
-    """(part, source, queue, run_start): the runs of a queue follow each other by partition."""
+    """Each run's `queue`, its `run_start` in its source, and that source's `source_tokens`."""
     own = F.array_position(F.lit(queues).cast("array<string>"), F.col("source"))
-    queued = runs.withColumn("queue", F.when(own > 0, own - 1).otherwise(len(queues) - 1))
-    in_part = Window.partitionBy("queue", "part").orderBy("source")
-    in_queue = Window.partitionBy("queue").orderBy("part")
-    parts = (
-        queued.groupBy("queue", "part")
-        .agg(F.sum("tokens").alias("size"))
-        .withColumn("part_start", F.sum("size").over(in_queue) - F.col("size"))
+    in_source = Window.partitionBy("source")
+    return runs.select(
+        "part",
+        "source",
+        F.when(own > 0, own - 1).otherwise(len(queues) - 1).alias("queue"),
+        (F.sum("tokens").over(in_source.orderBy("part")) - F.col("tokens")).alias("run_start"),
+        F.sum("tokens").over(in_source).alias("source_tokens"),
+    )
+
+
+def _interleaved(pooled: DataFrame, tokens: int, grain: int) -> DataFrame:
+    """The small sources' documents cut into packets, each with its `place` in their one queue.
+
+    A source earns credit by its size, so its packets fall `due` at even steps between the first
+    round (0) and the last (1). Each starts with a deficit of its own, so that equal sources do not
+    all fall due together.
+    """
+    packets = F.ceil(F.col("source_tokens") / grain)
+    first = F.greatest(F.col("packet") * grain - F.col("place"), F.lit(0))
+    end = F.least((F.col("packet") + 1) * grain - F.col("place"), F.col("doc_tokens"))
+    reached = f"explode(sequence(place div {grain}, (place + doc_tokens - 1) div {grain}))"
+    id_bytes = F.expr("octet_length(ids) div doc_tokens")
+    cut = (
+        pooled.withColumn("packet", F.expr(reached))
+        .withColumns({"start": first, "length": end - first})
+        .withColumn("ids", F.substr("ids", first * id_bytes + 1, F.col("length") * id_bytes))
+        .withColumn("due", (F.col("packet") + lot("source", 0)) / packets)
+        .withColumn("stretch", F.floor(F.col("due") * (tokens // _SORTED_TOKENS + 1)))
     )
-    start = F.col("part_start") + F.sum("tokens").over(in_part) - F.col("tokens")
-    return queued.join(parts, ["queue", "part"]).select(
-        "part", "source", "queue", start.alias("run_start")
+    stretches = cut.groupBy("stretch").agg(F.sum("length").alias("size"))
+    before = F.sum("size").over(Window.orderBy("stretch")) - F.col("size")
+    starts = materialize(stretches.select("stretch", before.alias("before")), "stretches")
+    as_due = Window.partitionBy("stretch").orderBy("due", "source", "place")
+    place = F.col("before") + F.sum("length").over(as_due) - F.col("length")
+    return lookup_join(cut, starts, ["stretch"]).withColumn("place", place).select(*pooled.columns)
+
+
+def _queued(
+    stored: DataFrame, runs: DataFrame, sizes: Mapping[str | None, int], grain: int
+) -> DataFrame:
+    """The `length` ids from `start` of each document, with their `place` in their `queue`."""
+    whole = {"start": F.lit(0).cast("long"), "length": F.col("doc_tokens")}
+    placed = lookup_join(stored, _run_starts(runs, list(sizes)), ["part", "source"]).withColumns(
+        {"place": F.col("run_start") + F.col("place"), **whole}
     )
+    if None in sizes:
+        is_pooled = F.col("queue") == len(sizes) - 1
+        pool = _interleaved(placed.where(is_pooled), sizes[None], grain)
+        placed = placed.where(~is_pooled).unionByName(pool)
+    return placed.drop("part", "run_start", "source_tokens")
 
 
 def _cut_at_blocks(queued: DataFrame, schedule: RoundRobin, block_tokens: int) -> DataFrame:
@@ -161,7 +205,7 @@ def _cut_at_blocks(queued: DataFrame, schedule: RoundRobin, block_tokens: int) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _SCHEDULE_CELLS // len(schedule.sizes) + 1):
-            queues, begin, sizes = (batch[n].to_numpy() for n in ("queue", "place", "doc_tokens"))
+            queues, begin, sizes = (batch[n].to_numpy() for n in ("queue", "place", "length"))
             first = schedule.position(queues, begin) // block_tokens
             spans = schedule.position(queues, begin + sizes - 1) // block_tokens - first + 1
             doc = owners_of(spans)
@@ -173,6 +217,7 @@ def _cut_at_blocks(queued: DataFrame, schedule: RoundRobin, block_tokens: int) -
             id_bytes = len(data) // sizes.sum()
             offsets = np.append((offsets_of(sizes)[doc] + start) * id_bytes, len(data))
             rows = batch.select(["doc_id", "source", "doc_tokens", "queue", "place"]).take(doc)
+            start += batch["start"].to_numpy()[doc]
             stretches = [block, start, cut_bytes(data, offsets).cast(pa.binary())]
             yield pa.record_batch(
                 [*rows.columns, *stretches], [*rows.column_names, "block", "start", "ids"]
@@ -236,7 +281,7 @@ def pack(
     targets: Mapping[str, float] | None = None,
     *,
     window: int = 1024,
-    grain: int = 1,
+    grain: int = 64,
     vocabulary_file: str | None = None,
     end_id: int = 0,
     pad_id: int = 0,
@@ -252,12 +297,13 @@ def pack(
 
     `targets` gives sources their share of every window. The others divide what is left by their
     size, so without targets every window mirrors the corpus. Once a source runs out, the rest fill
-    its place in their own proportions. A larger `grain` makes longer pieces; a window then misses
-    a share by up to that many tokens, and later windows make up for it.
+    its place in their own proportions. A source gives `grain` tokens at a time, however many there
+    are; a window misses a share by up to that many tokens, and later windows make up for it.
 
     A null text is empty, and a null source is the source "". The string of a special token gets
     that token's id. Every row is packed, also one that is repeated or has no id, and a queue keeps
-    the order in which its rows were read.
+    the order in which its rows were read. An empty table gives no sequences. A very long text takes
+    about ten times its size in memory.
     """
     spark, targets = docs.sparkSession, targets or {}
     if min(window, grain, block_windows) < 1 or any(share < 0 for share in targets.values()):
@@ -272,9 +318,7 @@ def pack(
     if not sizes:
         return spark.createDataFrame([], schema)
     schedule = RoundRobin(np.array(list(sizes.values())), window * _shares(sizes, targets), grain)
-    queued = lookup_join(stored, _run_starts(runs, list(sizes)), ["part", "source"]).selectExpr(
-        "doc_id", "source", "doc_tokens", "queue", "run_start + place AS place", "ids"
-    )
+    queued = _queued(stored, runs, sizes, grain)
 
     def fill(stretches: pa.Table) -> pa.Table:
         return _fill_block(stretches.combine_chunks(), schedule, window, block_windows, pad_id, raw)

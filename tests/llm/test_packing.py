@@ -99,11 +99,25 @@ def test_windows_keep_to_the_targets_across_blocks_until_a_source_runs_out(spark
 
 def test_without_targets_every_window_mirrors_the_corpus(spark):
     rows = [(n, prose(n), "aa", "aab"[n // 20]) for n in range(60)]
-    counts = list(map(tokens_by_source, sorted(pack(documents(spark, rows), window=128).collect())))
+    sequences = pack(documents(spark, rows), window=128, grain=1)
+    counts = list(map(tokens_by_source, sorted(sequences.collect())))
     total = sum(counts, Counter())
     assert all(abs(count["b"] - 128 * total["b"] / total.total()) < 2 for count in counts[:-1])
 
 
+@pytest.mark.parametrize("sources", [1000, 1100])
+def test_any_number_of_sources_keep_their_shares_in_long_pieces(spark, monkeypatch, sources):
+    monkeypatch.setattr("tallyhouse.llm.packing._SORTED_TOKENS", 50_000)
+    rows = [(n, "a" + " a" * 318, "aa", f"host {n % sources}") for n in range(2 * sources)]
+    sequences = sorted(pack(documents(spark, rows).repartition(3)).collect())
+    assert len(unpacked(sequences, 1024)) == len(rows)
+    assert {piece.length for sequence in sequences for piece in sequence.pieces} == {64}
+    so_far = Counter(dict.fromkeys((row[-1] for row in rows), 0))
+    for sequence in sequences[:-1]:
+        so_far.update(in_window := tokens_by_source(sequence))
+        assert len(in_window) == 16 and max(so_far.values()) - min(so_far.values()) <= 64
+
+
 def test_a_source_that_gets_no_share_is_packed_last(spark):
     rows = [(1, prose(1), "aa", "unnamed"), (2, prose(2), "aa", "wanted")]
     sequences = pack(documents(spark, rows), {"wanted": 1, "gone": 1}, window=32)
