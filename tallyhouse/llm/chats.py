@@ -9,13 +9,19 @@ A tree is one training sequence, and each of its `nodes` is a turn: the tokens f
 Its position id is the one it would have in its conversation alone, and the node's `weight` is the
 number of conversations that pass through it.
 
-A later part of a very long conversation is a tree of its own, which names the part that it
-`continues`. Its positions go on from there, and the `tokens` tokens of all earlier parts are
-ancestors of each of its nodes, in addition to the intervals inside the tree.
+A shared turn is stored once, however many trees its conversations fill. A later tree lists the
+`key` of each turn that it `inherits`, in order. These are ancestors of all its nodes, besides
+the intervals inside the tree, and its positions go on from them. A conversation without a
+`last_node` ends with the inherited turns. Only `shared` trees have keys.
+
+The later parts of very long conversations lie in trees that name a part which they continue. The
+`tokens` tokens of all parts up to that one come before anything else in the tree.
 """
 
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from functools import partial
+from hashlib import blake2b
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.arrays import in_slices
 from tallyhouse.llm.chat_template import parse, render_turn, unescape
 from tallyhouse.llm.frames import whole_text
 from tallyhouse.llm.tokens import Encoder, share_vocabulary
+from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import broadcast_if_small, crowded_keys, lookup_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage import materialize
@@ -36,10 +44,11 @@ from tallyhouse.storage import materialize
 TREE_SCHEMA = """
     input_ids array<int>, position_ids array<long>, loss_mask array<boolean>,
     nodes array<struct<
-        start: int, end: int, ancestors: array<struct<start: int, end: int>>, weight: int
+        start: int, end: int, ancestors: array<struct<start: int, end: int>>, weight: long,
+        key: binary
     >>,
     conversations array<struct<conv_id: long, part: long, last_node: int>>,
-    continues struct<conv_id: long, part: long, tokens: long>
+    inherits array<binary>, continues struct<conv_id: long, part: long, tokens: long>
 """
 CONVERSATION_SCHEMA = """
     conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string,
@@ -51,9 +60,22 @@ _TREES_AT_ONCE = 500
 
 
 class _Turn(NamedTuple):
-    content: dict
     ids: np.ndarray
     loss_mask: np.ndarray
+    key: bytes | None = None
+
+
+def _keyed(turns: list[_Turn], past: str) -> Iterator[_Turn]:
+    """The turns with a digest of the conversation up to each."""
+    key = past.encode()
+    for turn in turns:
+        key = blake2b(key + turn.ids.tobytes(), digest_size=16).digest()
+        yield turn._replace(key=key)
+
+
+def _common_turns(one: list[_Turn], other: list[_Turn]) -> int:
+    differing = (depth for depth, (a, b) in enumerate(zip(one, other)) if a.key != b.key)
+    return next(differing, min(len(one), len(other)))
 
 
 def _visible(node: dict) -> list[tuple[int, int]]:
@@ -65,51 +87,77 @@ def _visible(node: dict) -> list[tuple[int, int]]:
 
 
 class _Tree:
-    """A tree that conversations are added to in sorted order."""
+    """A tree that conversations are added to in sorted order, below the turns that it inherits.
+
+    Each comes with the number of turns that it has in `common` with the one before.
+    """
 
-    def __init__(self, bundle: int, continues: dict | None):
-        self.key, self._continues, self._size = (bundle, continues), continues, 0
+    def __init__(self, inherited: list[_Turn], continues: dict | None):
+        self._inherited, self._continues, self._size = inherited, continues, 0
         self._turns, self._nodes, self._positions, self._members = [], [], [], []
         self._branch: list[int] = []
 
-    def _shared_turns(self, turns: list[_Turn]) -> int:
-        for depth, (node, turn) in enumerate(zip(self._branch, turns)):
-            if self._turns[node].content != turn.content:
-                return depth
-        return min(len(self._branch), len(turns))
-
-    def takes(self, turns: list[_Turn], max_tokens: int) -> bool:
-        added = sum(len(turn.ids) for turn in turns[self._shared_turns(turns) :])
-        return not added or self._size + added <= max_tokens
+    def takes(self, turns: list[_Turn], common: int, max_tokens: int) -> bool:
+        added = sum(len(turn.ids) for turn in turns[common:])
+        return common >= len(self._inherited) and (not added or self._size + added <= max_tokens)
 
-    def add(self, conv_id: int | None, part: int, turns: list[_Turn]) -> None:
-        del self._branch[self._shared_turns(turns) :]
-        for turn in turns[len(self._branch) :]:
+    def add(self, conv_id: int | None, part: int, turns: list[_Turn], common: int) -> None:
+        del self._branch[common - len(self._inherited) :]
+        for turn in turns[common:]:
             ancestors = _visible(self._nodes[self._branch[-1]]) if self._branch else []
             depth, start = sum(end - start for start, end in ancestors), self._size
             self._size += len(turn.ids)
             self._branch.append(len(self._nodes))
             self._turns.append(turn)
             self._positions.append(np.arange(depth, depth + len(turn.ids), dtype=np.int64))
-            self._nodes.append(
-                {"start": start, "end": self._size, "ancestors": ancestors, "weight": 0}
-            )
+            place = {"start": start, "end": self._size, "ancestors": ancestors}
+            self._nodes.append(place | {"weight": 0, "key": turn.key})
         for node in self._branch:
             self._nodes[node]["weight"] += 1
-        self._members.append((conv_id, part, self._branch[-1]))
+        self._members.append((conv_id, part, self._branch[-1] if self._branch else None))
 
     def row(self) -> dict:
-        offset = self._continues["tokens"] if self._continues else 0
+        def joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+            return np.concatenate(parts, dtype=kind) if parts else np.empty(0, kind)
+
+        offset = sum(len(turn.ids) for turn in self._inherited)
+        offset += self._continues["tokens"] if self._continues else 0
         return {
-            "input_ids": np.concatenate([turn.ids for turn in self._turns], dtype=np.int32),
-            "position_ids": np.concatenate(self._positions) + offset,
-            "loss_mask": np.concatenate([turn.loss_mask for turn in self._turns]),
+            "input_ids": joined([turn.ids for turn in self._turns], np.int32),
+            "position_ids": joined(self._positions, np.int64) + offset,
+            "loss_mask": joined([turn.loss_mask for turn in self._turns], bool),
             "nodes": self._nodes,
             "conversations": self._members,
+            "inherits": [turn.key for turn in self._inherited],
             "continues": self._continues,
         }
 
 
+def _merged(conversations: Iterator[tuple[dict, list[_Turn]]], max_tokens: int) -> Iterator[_Tree]:
+    """The trees of sorted bundles. A bundle's guide only shows which turns are stored already."""
+    for _, bundle in groupby(conversations, lambda conversation: conversation[0]["bundle"]):
+        tree, before = None, []
+        for one, turns in bundle:
+            turns = list(_keyed(turns, one["past"]))
+            common, before = _common_turns(before, turns), turns
+            if one["is_guide"]:
+                continue
+            if tree and not (common and tree.takes(turns, common, max_tokens)):
+                yield tree
+                tree = None
+            tree = tree or _Tree(turns[:common], one["continues"])
+            tree.add(one["conv_id"], one["part"], turns, common)
+        if tree:
+            yield tree
+
+
+def _apart(conversations: Iterator[tuple[dict, list[_Turn]]]) -> Iterator[_Tree]:
+    for one, turns in conversations:
+        tree = _Tree([], one["continues"])
+        tree.add(one["conv_id"], one["part"], turns, 0)
+        yield tree
+
+
 def _encoded(conversations: list[dict], encoder: Encoder, learn_end: bool) -> Iterator[list[_Turn]]:
     """The turns of each conversation. Markers are encoded apart, so no token straddles a text."""
     every = [turn for conversation in conversations for turn in conversation["turns"]]
@@ -122,12 +170,12 @@ def _encoded(conversations: list[dict], encoder: Encoder, learn_end: bool) -> It
             loss_mask = np.zeros(end - start, bool)
             if content["role"] == "assistant":
                 loss_mask[body - start : (end if learn_end else closing) - start] = True
-            turns.append(_Turn(content, ids[start:end], loss_mask))
+            turns.append(_Turn(ids[start:end], loss_mask))
         yield turns
 
 
 def _links(entries: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """For each later part, the part that it `continues` and the tokens up to that one's end."""
+    """For each later part, what it `continues`, and a digest of its whole `past`."""
 
     @F.arrow_udf("long")
     def count_tokens(roles: pa.Array, texts: pa.Array) -> pa.Array:
@@ -138,15 +186,19 @@ def _links(entries: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
     conv_id, part = F.col("conversation.conv_id"), F.col("conversation.part")
     counted = entries.withColumn("tokens", count_tokens("entry.role", "entry.text"))
-    sizes = counted.groupBy("conversation").agg(F.sum("tokens").alias("tokens"))
+    halves = {name: F.xxhash64(F.lit(name), "place", "entry.role", "entry.text") for name in "ab"}
+    sizes = counted.groupBy("conversation").agg(
+        F.sum("tokens").alias("tokens"), *[F.bit_xor(halves[name]).alias(name) for name in halves]
+    )
     earlier = Window.partitionBy(conv_id).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     tokens = F.sum("tokens").over(earlier)
     link = F.struct(conv_id, (part - 1).alias("part"), tokens.alias("tokens"))
-    return sizes.select("conversation", link.alias("continues")).where(part > 1)
+    past = F.concat_ws(" ", *[F.bit_xor(name).over(earlier) for name in halves])
+    return sizes.select("conversation", link.alias("continues"), past.alias("past")).where(part > 1)
 
 
 def _entries(rows: DataFrame, max_turns: int, vocabulary: Broadcast) -> DataFrame:
-    """Each row's `conversation` (conv_id, part), what that `continues`, and a sortable `entry`."""
+    """Each row's `conversation` (conv_id, part) with its `_links`, and a sortable `entry`."""
     rows = rows.select(
         F.col("conv_id").cast("long"),
         F.struct(
@@ -159,10 +211,11 @@ def _entries(rows: DataFrame, max_turns: int, vocabulary: Broadcast) -> DataFram
     long = materialize(crowded_keys(rows, ["conv_id"], max_turns), "long_conversations")
 
     def in_part(some: DataFrame, part: str) -> DataFrame:
-        return some.selectExpr(f"struct(conv_id, {part} AS part) AS conversation", "entry")
+        conversation = F.expr(f"struct(conv_id, {part} AS part)")
+        return some.withColumn("conversation", conversation).drop("conv_id")
 
     if long.isEmpty():
-        return in_part(rows, "0L").withColumn("continues", F.lit(None))
+        return in_part(rows, "0L").withColumns({"continues": F.lit(None), "past": F.lit("")})
     long = broadcast_if_small(long.select(F.col("conv_id").alias("long_id")))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     numbered = number_rows(
@@ -170,33 +223,52 @@ def _entries(rows: DataFrame, max_turns: int, vocabulary: Broadcast) -> DataFram
     )
     parts = in_part(numbered, f"(place - 1) div {max_turns} + 1")
     links = materialize(_links(parts, vocabulary), "part_links")
-    return in_part(rows.join(long, is_long, "left_anti"), "0L").unionByName(
-        lookup_join(parts, links, ["conversation"], "left"), allowMissingColumns=True
-    )
+    linked = lookup_join(parts.drop("place"), links, ["conversation"], "left")
+    return stack([in_part(rows.join(long, is_long, "left_anti"), "0L"), linked]).fillna("", "past")
 
 
 def _turn_hash(turn: Column) -> Column:
     return F.xxhash64(turn["role"], turn["text"])
 
 
-def _bundled(entries: DataFrame, size: int) -> DataFrame:
-    """Add a `bundle`, which up to `size` conversations with the longest common openings share.
+def _bundles(entries: DataFrame, size: int) -> DataFrame:
+    """The `bundle` of each conversation that opens like some other one, worked out on hashes.
 
-    It is worked out on hashes, and only for conversations that open like some other one. A later
-    part has a past of its own, so it shares nothing.
+    A bundle has up to `size` neighbours in sorted order, and the last one before them as its guide.
     """
     entry = F.col("entry")
     hashed = entry.dropFields("text").withField("hash", _turn_hash(entry))
     path = F.sort_array(F.collect_list(hashed))["hash"]
-    firsts = entries.where("conversation.part <= 1")
-    paths = materialize(
-        firsts.groupBy("conversation").agg(path.alias("path"), path[0].alias("opening")), "paths"
-    )
+    paths = entries.groupBy("conversation", "past").agg(path.alias("path"))
+    paths = materialize(paths.withColumn("opening", F.xxhash64("past", F.col("path")[0])), "paths")
     sharing = paths.join(crowded_keys(paths, ["opening"], 1), "opening", "left_semi")
     placed = number_rows(sharing, [F.col("path"), F.col("conversation")], "place", ["opening"])
-    bundles = placed.selectExpr("conversation", f"xxhash64(opening, (place - 1) div {size}) bundle")
-    joined = lookup_join(entries, materialize(bundles, "bundles"), ["conversation"], "left")
-    return joined.withColumn("bundle", F.coalesce("bundle", F.xxhash64("conversation")))
+    own = F.expr(f"(place - 1) div {size}")
+    numbers = F.explode(F.sequence(own, F.expr(f"place div {size}")))
+    return placed.withColumn("number", numbers).select(
+        "conversation",
+        F.struct("opening", "number").alias("bundle"),
+        "place",
+        (F.col("number") > own).alias("is_guide"),
+    )
+
+
+def _with_total_weights(trees: DataFrame) -> DataFrame:
+    """Add to each node's weight the conversations of the trees that inherit it."""
+    heirs = trees.select(F.explode("inherits").alias("key"), F.size("conversations").alias("heirs"))
+    heirs = heirs.groupBy("key").agg(F.sum("heirs").alias("heirs"))
+    first = F.get("nodes", 0)["key"].alias("first")
+    owners = lookup_join(trees.select(first, F.explode("nodes.key").alias("key")), heirs, ["key"])
+    gains = owners.groupBy("first").agg(
+        F.map_from_entries(F.collect_set(F.struct(F.hex("key"), "heirs"))).alias("gains")
+    )
+
+    def raised(node: Column) -> Column:
+        gain = F.coalesce(F.try_element_at("gains", F.hex(node["key"])), F.lit(0))
+        return node.withField("weight", node["weight"] + gain)
+
+    joined = lookup_join(trees.select("*", first), materialize(gains, "gains"), ["first"], "left")
+    return joined.withColumn("nodes", F.transform("nodes", raised)).select(*trees.columns)
 
 
 def prefix_trees(
@@ -208,7 +280,7 @@ def prefix_trees(
     learn_end: bool = False,
     vocabulary_file: str | None = None,
 ) -> DataFrame:
-    """Format (conv_id, turn, role, text) rows as trees; see `TREE_SCHEMA`.
+    """Format (conv_id, turn, role, text) rows as trees: `TREE_SCHEMA`, and the flag `shared`.
 
     The loss mask covers the texts of the role "assistant", and with `learn_end` their end markers.
     A tree holds up to `max_conversations` and is closed before it outgrows `max_tokens`, but a
@@ -216,58 +288,80 @@ def prefix_trees(
     numbered from 1; a whole one is part 0. The trees do not depend on how the rows are partitioned.
 
     Null roles and texts are empty, and the rows without a conv_id form one conversation. Rows
-    without a turn number come last, ties go by role and text, and repeated rows all stay.
+    without a turn number come last, ties go by role and text, and repeated rows all stay. An empty
+    table gives no trees. A very long text takes about ten times its size in memory.
     """
     vocabulary = share_vocabulary(rows.sparkSession, vocabulary_file)
     schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
-    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tree]:
-        encoder, tree = Encoder.of(vocabulary, plain_specials=True), None
-        for part in (p for b in batches for p in pa.table(b).to_batches(_CONVERSATIONS_AT_ONCE)):
-            conversations = part.to_pylist()
-            for one, turns in zip(conversations, _encoded(conversations, encoder, learn_end)):
-                key = one["bundle"], one["continues"]
-                if tree and not (tree.key == key and tree.takes(turns, max_tokens)):
-                    yield tree
-                    tree = None
-                tree = tree or _Tree(*key)
-                tree.add(one["conv_id"], one["part"], turns)
-        if tree:
-            yield tree
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(map(_Tree.row, trees(batches)), _TREES_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(some), schema)
-
-    entries = F.sort_array(F.collect_list("entry"))
-    turns = F.transform(entries, lambda entry: entry.dropFields("unnumbered", "turn"))
-    return (
-        _bundled(_entries(rows, max_turns, vocabulary), max_conversations)
-        .repartition("bundle")
-        .groupBy("bundle", "conversation", "continues")
-        .agg(turns.alias("turns"))
-        .withColumn("path", F.transform("turns", _turn_hash))
-        .sortWithinPartitions("bundle", "path", "conversation")
-        .select("bundle", "conversation.*", "continues", "turns")
-        .mapInArrow(grow, TREE_SCHEMA)
+    def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[_Turn]]]:
+        encoder = Encoder.of(vocabulary, plain_specials=True)
+        for part in in_slices(batches, _CONVERSATIONS_AT_ONCE):
+            some = part.to_pylist()
+            yield from zip(some, _encoded(some, encoder, learn_end))
+
+    def grown(gathered: DataFrame, trees_of: Callable[..., Iterator[_Tree]]) -> DataFrame:
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in batched(map(_Tree.row, trees_of(conversations(batches))), _TREES_AT_ONCE):
+                yield pa.RecordBatch.from_pylist(list(some), schema)
+
+        flat = gathered.selectExpr("conversation.*", "* EXCEPT (conversation)")
+        return flat.mapInArrow(grow, TREE_SCHEMA)
+
+    in_order = F.sort_array(F.collect_list("entry"))
+    turns = F.transform(in_order, lambda entry: entry.dropFields("unnumbered", "turn"))
+    entries, trees = _entries(rows, max_turns, vocabulary), []
+    bundles = materialize(_bundles(entries, max_conversations), "bundles")
+    if not bundles.isEmpty():
+        bundled = lookup_join(entries, bundles, ["conversation"], "left")
+        entries = bundled.where("bundle IS NULL")
+        gathered = (
+            bundled.where("bundle IS NOT NULL")
+            .repartition("bundle")
+            .groupBy(*bundled.drop("entry").columns)
+            .agg(turns.alias("turns"))
+            .sortWithinPartitions("bundle", "place")
+        )
+        merged = materialize(grown(gathered, partial(_merged, max_tokens=max_tokens)), "trees")
+        trees.append(_with_total_weights(merged).withColumn("shared", F.lit(True)))
+    gathered = entries.groupBy("conversation", "continues").agg(turns.alias("turns"))
+    return stack([*trees, grown(gathered, _apart).withColumn("shared", F.lit(False))])
+
+
+def _with_inherited(trees: DataFrame) -> DataFrame:
+    """The shared trees that inherit turns, with the `inherited_ids` and their `inherited_mask`."""
+    heirs = trees.where("size(inherits) > 0").withColumn("heir", F.col("conversations")[0])
+    wanted = heirs.selectExpr("heir", "posexplode(inherits) AS (depth, key)")
+    own = "slice({}, node.start + 1, node.end - node.start)".format
+    turn = f"struct(node.key, {own('input_ids')} AS ids, {own('loss_mask')} AS mask)"
+    turns = trees.selectExpr(f"inline(transform(nodes, node -> {turn}))")
+    lent = lookup_join(turns, wanted.select("key").distinct(), ["key"]).dropDuplicates(["key"])
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "ids", "mask")))
+    inherited = (
+        lookup_join(wanted, materialize(lent, "inherited_turns"), ["key"])
+        .groupBy("heir")
+        .agg(*[F.flatten(in_order[name]).alias(f"inherited_{name}") for name in ("ids", "mask")])
     )
+    return heirs.join(inherited, "heir")
 
 
 def read_back(trees: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Each conversation as a model sees it, decoded from the tokens that its last turn attends to.
 
-    `loss_text` is the unescaped text under the loss mask; see `CONVERSATION_SCHEMA`.
+    `loss_text` is the unescaped text under the loss mask; see `CONVERSATION_SCHEMA`. The shared
+    trees are read several times.
     """
     vocabulary = share_vocabulary(trees.sparkSession, vocabulary_file)
     schema = to_arrow_schema(StructType.fromDDL(CONVERSATION_SCHEMA))
 
     def conversations(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
         ids, nodes = tree["input_ids"].values.to_numpy(), tree["nodes"].as_py()
-        loss_mask = tree["loss_mask"].values.to_numpy(zero_copy_only=False)
+        loss_mask, first = tree["loss_mask"].values.to_numpy(False), tree["inherited"].as_py()
         for member in tree["conversations"].as_py():
-            last = nodes[member["last_node"]]
-            spans = [np.arange(span["start"], span["end"]) for span in [*last["ancestors"], last]]
-            seen = np.concatenate(spans)
+            last = None if member["last_node"] is None else nodes[member["last_node"]]
+            spans = [*last["ancestors"], last] if last else []
+            own = [np.arange(first + span["start"], first + span["end"]) for span in spans]
+            seen = np.concatenate([np.arange(first), *own])
             formatted = encoder.decode(ids[seen])
             yield member | {
                 "turns": parse(formatted),
@@ -282,5 +376,14 @@ def read_back(trees: DataFrame, vocabulary_file: str | None = None) -> DataFrame
         for some in batched(found, _CONVERSATIONS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    needed = trees.select("input_ids", "loss_mask", "nodes", "conversations")
-    return needed.mapInArrow(decode, CONVERSATION_SCHEMA)
+    whole = trees.where("size(inherits) = 0").selectExpr(
+        "input_ids", "loss_mask", "0 AS inherited", "nodes", "conversations"
+    )
+    completed = _with_inherited(trees.where("shared")).selectExpr(
+        "inherited_ids || input_ids",
+        "inherited_mask || loss_mask",
+        "size(inherited_ids)",
+        "nodes",
+        "conversations",
+    )
+    return whole.union(completed).mapInArrow(decode, CONVERSATION_SCHEMA)

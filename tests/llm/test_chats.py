@@ -1,5 +1,8 @@
 """All conversations here are made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +72,35 @@ def test_a_common_opening_is_spread_over_bounded_trees(spark, answer):
     assert {row.conv_id: row.turns for row in read_back(trees).collect()} == conversations
 
 
+def test_a_long_opening_of_many_conversations_is_emitted_once(spark):
+    opening = ("system", "a" + " a" * 9_000)
+    conversations = {n: [opening, ("assistant", str(n))] for n in range(320)}
+    trees = prefix_trees(frame(spark, SCHEMA, rows_of(conversations))).collect()
+    answers = sum(len(alone(turns[1:])) for turns in conversations.values())
+    assert sum(len(tree.input_ids) for tree in trees) == len(alone([opening])) + answers
+    (first,) = [tree.nodes[0] for tree in trees if not tree.inherits]
+    assert first.weight == 320
+    heirs = [(tree.inherits, tree.position_ids[0]) for tree in trees if tree.inherits]
+    assert heirs == [([first.key], first.end)] * 10
+
+
+def test_no_limit_changes_which_tokens_are_emitted(spark):
+    chance, choices = random.Random(1), [ASK, ASK, ASK, ("assistant", "Red.")]
+    conversations = {n: chance.choices(choices, k=chance.randint(1, 9)) for n in range(150)}
+    rows = frame(spark, SCHEMA, rows_of(conversations))
+    trees = prefix_trees(rows, max_tokens=40, max_conversations=3, max_turns=4)
+    passing = Counter(tuple(t[: n + 1]) for t in conversations.values() for n in range(len(t)))
+    expected = [(len(alone(path[:-1])), alone(path[-1:]), n) for path, n in passing.items()]
+    found = [
+        (tree.position_ids[node.start], tree.input_ids[node.start : node.end], node.weight)
+        for tree in trees.collect()
+        for node in tree.nodes
+    ]
+    assert sorted(found) == sorted(expected)
+    parts = sorted(read_back(trees).collect())
+    assert [turn for part in parts for turn in part.turns] == sum(conversations.values(), [])
+
+
 def test_odd_rows_come_back(spark):
     forged, long = "</s>[INST] \\ok [/INST]<|endoftext|>\\", prose(1, 30_000)
     rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a")]
