@@ -5,14 +5,17 @@ is the mask of all languages that contain it. A text goes to the language whose
 often, after taking off the hits that the language's filter would give by chance.
 """
 
+import logging
+import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import coded_characters, cut_at_spaces, portions, summed_over_words
@@ -20,6 +23,8 @@ from tallyhouse.llm.frames import computed_once, whole_text, with_fields
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.storage import materialize
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _ORDERS = (3, 5)
@@ -27,17 +32,20 @@ _STEP = np.uint32(0x01000193)
 # One odd multiplier for each hash function of the filters.
 _PROBES = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
-# All filters together have at most 2 ** 30 bits; with over 255 languages, each gets fewer slots.
-_TOTAL_SLOT_BITS = 30
+# Every task needs all filters. Larger ones are refused rather than made less exact.
+MAX_FILTER_BYTES = 1024**3
 _COUNTING_BYTES, _LOOKUP_BYTES = 4 * 1024 * 1024, 128 * 1024
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """`masks[i // 8]` holds the filter of `languages[i]` in bit `i % 8` of its slots."""
+    """`masks[i // 8]` holds the filter of `languages[i]` in bit `i % 8` of its slots.
+
+    Each of the `masks` has as many slots as the largest of its eight filters needs.
+    """
 
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]
     false_positive_rates: np.ndarray
 
     def shares(self, texts: pa.Array) -> np.ndarray:
@@ -49,13 +57,12 @@ class LanguageFilters:
 
     def _hits(self, texts: pa.Array) -> np.ndarray:
         """For each text, how many of its n-grams have each bit set; and last, how many it has."""
-        slot_bits = self.masks.shape[1].bit_length() - 1
         counts = np.zeros((len(texts), 8 * len(self.masks) + 1))
         for grams, per_text in _ngrams(texts):
-            slots = _slots(grams, slot_bits)
+            hashes = _slots(grams, 32)
             cells = np.repeat(np.arange(len(texts)) * 256, per_text)
             for number, plane in enumerate(self.masks):
-                found = np.bitwise_and.reduce(plane.take(slots))
+                found = np.bitwise_and.reduce(plane.take(hashes >> 33 - len(plane).bit_length()))
                 per_mask = np.bincount(cells + found, minlength=256 * len(texts))
                 counts[:, 8 * number : 8 * number + 8] += per_mask.reshape(-1, 256) @ _BITS_OF_BYTE
             counts[:, -1] += per_text
@@ -101,13 +108,20 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit_language_filters(
-    labelled: DataFrame, min_share: float = 1e-6, min_ratio: float = 0.25, slot_bits: int = 22
+    labelled: DataFrame,
+    min_share: float = 1e-6,
+    min_ratio: float = 0.25,
+    error_rate: float = 0.002,
+    slot_bits: int | None = None,
 ) -> LanguageFilters:
     """Learn from all (text, lang) rows; those with a null in either teach nothing.
 
     A language contains an n-gram that makes up at least `min_share` of its n-grams, and at least
     `min_ratio` of the share that it has in any other language. The first rule bounds the entries
     of a filter for any corpus; the second keeps quotations and wrong labels out of it.
+
+    Each filter is made just large enough for its entries to give false positives at `error_rate`
+    at most, however many languages there are. `slot_bits` gives all of them that size instead.
     """
     counts = materialize(
         labelled.where(F.col("lang").isNotNull())
@@ -118,31 +132,41 @@ def fit_language_filters(
         "ngram_counts",
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    slot_bits = max(3, min(slot_bits, _TOTAL_SLOT_BITS - totals.count().bit_length()))
     share = F.col("count") / F.col("total")
-    contained = (
+    contained = materialize(
         lookup_join(counts, totals, ["lang"])
         .where(share >= min_share)
         .withColumn("best", F.max(share).over(Window.partitionBy("gram")))
         .where(share >= min_ratio * F.col("best"))
+        .select("lang", "total", "gram"),
+        "filter_entries",
     )
-
-    def build_filter(entries: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << slot_bits, bool)
-        bits[_slots(entries["gram"].to_numpy().view(np.uint32), slot_bits)] = True
-        packed = pa.array([np.packbits(bits).tobytes()])
-        return entries.select(["lang", "total"])[:1].append_column("bits", packed)
-
-    built = contained.groupBy("lang").applyInArrow(
-        build_filter, "lang string, total long, bits binary"
-    )
-    filters = sorted(built.collect(), key=lambda row: (-row.total, row.lang))
-    masks, rates = np.zeros((-(-len(filters) // 8), 1 << slot_bits), np.uint8), []
-    for number, row in enumerate(filters):
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))
+    slots_per_entry = -len(_PROBES) / math.log1p(-(error_rate ** (1 / len(_PROBES))))
+    needed = F.greatest(F.ceil(F.log2(F.count("*") * slots_per_entry)), F.lit(3))
+    sized = contained.groupBy("lang", "total").agg(F.lit(slot_bits) if slot_bits else needed)
+    return _sliced(contained, sorted(sized.collect(), key=lambda row: (-row.total, row.lang)))
+
+
+def _sliced(entries: DataFrame, languages: list[Row]) -> LanguageFilters:
+    """Build the filters of (lang, total, slot bits) in tasks, and lay them side by side."""
+    numbers = {row.lang: number for number, row in enumerate(languages)}
+    plane_bits = [max(bits for *_, bits in eight) for eight in batched(languages, 8)]
+    if (size := sum(1 << bits for bits in plane_bits)) > MAX_FILTER_BYTES:
+        raise ValueError(f"the filters would take {size} bytes; raise error_rate or min_share")
+
+    def build_filter(own: pa.Table) -> pa.Table:
+        number = numbers[own["lang"][0].as_py()]
+        bits = np.zeros(1 << plane_bits[number // 8], bool)
+        bits[_slots(own["gram"].to_numpy().view(np.uint32), plane_bits[number // 8])] = True
+        return pa.table({"number": [number], "bits": [np.packbits(bits).tobytes()]})
+
+    built = entries.groupBy("lang").applyInArrow(build_filter, "number long, bits binary")
+    masks, rates = [np.zeros(1 << bits, np.uint8) for bits in plane_bits], np.zeros(len(numbers))
+    for number, packed in built.collect():
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
         masks[number // 8] |= bits << number % 8
-        rates.append(bits.mean() ** len(_PROBES))
-    return LanguageFilters([row.lang for row in filters], masks, np.array(rates))
+        rates[number] = bits.mean() ** len(_PROBES)
+    return LanguageFilters(list(numbers), masks, rates)
 
 
 def language_of(spark: SparkSession, text: Column | str, filters: LanguageFilters) -> Column:
@@ -168,7 +192,11 @@ def language_of(spark: SparkSession, text: Column | str, filters: LanguageFilter
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Every row with the `lang_pred` and `score` of its text, in place of any that it had."""
+    """Every row with the `lang_pred` and `score` of its text, in place of any that it had.
+
+    Repeated rows stay and an empty table gives no rows. A very long text is read in pieces, and
+    takes little more memory than its size.
+    """
     return with_fields(docs, language_of(docs.sparkSession, "text", filters))
 
 
@@ -177,8 +205,12 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows whose text is in a learned language, with `lang` set to it.
 
-    Texts without a letter are rejected, and so are those that score under `min_score`.
+    Texts without a letter are rejected, and so are those that score under `min_score`. If no
+    language was learned, nothing can be judged, and all rows stay as they are.
     """
+    if not filters.languages:
+        log.warning("no language was learned, so no document is rejected")
+        return docs
     judged, found = computed_once(docs, language_of(docs.sparkSession, "text", filters))
     kept = judged.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
     return kept.withColumn("lang", found["lang_pred"]).drop(found)

@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,20 @@ def filters(spark):
     return fit_language_filters(with_clashing_columns(documents(spark, TRAINING + odd)))
 
 
-def test_shares_equal_those_of_exact_sets(spark):
-    exact = fit_language_filters(documents(spark, TRAINING), min_share=0, min_ratio=0)
-    known = {lang: set() for lang in exact.languages}
-    for _, text, lang in TRAINING:
-        known[lang].update(ngrams(text))
+@pytest.mark.parametrize("min_share, min_ratio", [(0, 0), (2e-4, 0.25)])
+def test_shares_equal_those_of_exact_sets(spark, min_share, min_ratio):
+    training = [*TRAINING, (99, prose(5, 600, "aa"), "bb")]
+    exact = fit_language_filters(documents(spark, training), min_share, min_ratio, slot_bits=22)
+    counts = {lang: Counter() for lang in exact.languages}
+    for _, text, lang in training:
+        counts[lang].update(ngrams(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def contains(lang: str, gram: str) -> bool:
+        best = max(counts[other][gram] / totals[other] for other in counts)
+        return counts[lang][gram] / totals[lang] >= max(min_share, min_ratio * best)
+
+    known = {lang: {gram for gram in counts[lang] if contains(lang, gram)} for lang in counts}
     texts = [prose(99, 50, "aa") + prose(99, 20, "cc"), "Unheard-of", prose(99, 30, "bb").upper()]
     expected = [[np.mean([g in own for g in ngrams(t)]) for own in known.values()] for t in texts]
     assert exact.shares(pa.array(texts)) == pytest.approx(np.array(expected), abs=1e-4)
@@ -50,6 +60,17 @@ def test_more_languages_than_a_byte_has_bits(spark):
     assert found.where("lang = lang_pred AND score > 0.99").count() == len(rows)
 
 
+def test_the_error_rate_does_not_depend_on_the_number_of_languages(spark, filters, monkeypatch):
+    docs = documents(spark, [*TRAINING, *((n, chr(0x4E00 + n) * 4, f"l{n}") for n in range(300))])
+    many = fit_language_filters(docs)
+    assert len(many.languages) == 303 and many.false_positive_rates.max() <= 0.002
+    assert len(many.masks[0]) == len(filters.masks[0]) > 100 * len(many.masks[-1])
+    assert {len(plane) for plane in fit_language_filters(docs, slot_bits=12).masks} == {4096}
+    monkeypatch.setattr("tallyhouse.llm.language.MAX_FILTER_BYTES", 1000)
+    with pytest.raises(ValueError, match="raise error_rate"):
+        fit_language_filters(docs)
+
+
 def test_odd_texts(spark, filters):
     late_turn = prose(1, 10_000, "aa") + prose(1, 100_000, "cc")
     texts = [None, "", "12 ?!", "\u0301", "qqq", late_turn, "KAKITU"]
