@@ -71,6 +71,10 @@ _ASSIGNMENT = re.compile(
 _SHORT_VALUE = re.compile(
     rf"(?>[A-Za-z0-9+/_.~!#$%^&*-]{{{_MIN_ASSIGNED},}}(?<!\.)={{0,2}})(?![(\[])"
 )
+# A value in quotes runs to the closing one, whatever signs it holds, unless it is a template.
+_QUOTED_VALUE = re.compile(
+    rf"""(?<=(["']))(?!\$?\{{|%\(|<)(?:\\.|(?!\1)[^\\\r\n]){{{_MIN_ASSIGNED},}}+(?=\1)"""
+)
 _VARIABLE = re.compile(r"[a-z]*+(?:[_.]++(?:[a-z]{2,}+|\d++))++")
 # The body of a private key is one candidate, also where code holds its lines as quoted strings.
 _BASE64, _LINE_JOINT = "[A-Za-z0-9+/=]", r"""(?: \+\s|\\[nr]|[\s"',])*+"""
@@ -95,13 +99,18 @@ _WORTH_A_LOOK = "|".join(
 
 
 class Finding(NamedTuple):
-    """A span in code points. The secret itself runs from `value_start` to `end`."""
+    """A span in code points. The secret itself runs from `value_start` to `end`.
+
+    Only a novel finding has its `novelty` measured. A run of hex digits is not `sensitive` unless a
+    cue stands before it, since most are numbers, checksums or commit hashes.
+    """
 
     kind: str
     start: int
     end: int
     value_start: int
-    novelty: float
+    novelty: float | None = None
+    sensitive: bool = True
 
 
 class Scanner:
@@ -133,24 +142,27 @@ class Scanner:
 
     def scan(self, text: str) -> list[Finding]:
         """The findings by start; for equal starts, in the order of `PATTERN_KINDS`, then novel."""
-        spans = [
-            ("assign", *match.span(), match.start(2))
+        sensitive, value_starts = _contexts(text)
+        found = [
+            Finding("assign", *match.span(), match.start(2))
             for match in _ASSIGNED.finditer(text)
             if len(match[2]) >= _MIN_ASSIGNED
         ]
+        assigned = {finding.value_start for finding in found}
         for kind, pattern in _STANDALONE.items():
-            spans += [(kind, *match.span(), match.start()) for match in pattern.finditer(text)]
-        found = [Finding(*span, self.novelty(text, span[3], span[2])) for span in spans]
+            for start, end in map(re.Match.span, pattern.finditer(text)):
+                in_context = kind != "hex" or bool(sensitive[start])
+                found.append(Finding(kind, start, end, start, sensitive=in_context))
 
         covered = np.zeros(len(text), bool)
         for finding in found:
-            covered[finding.start : finding.end] = True
-        for start, end in _candidates(text):
+            covered[finding.start : finding.end] |= finding.sensitive
+        for start, end, certain in _candidates(text, sensitive, value_starts, assigned):
             if not covered[start:end].all():
                 novelty = self.novelty(text, start, end)
                 if end - start < _SHORT_CHARS and not _WORDS.fullmatch(text, start, end):
                     novelty = max(novelty, self.novelty(text[start:end], 0, end - start))
-                if novelty >= min(self._min_novelty, _NOVEL_BYTES / (end - start)):
+                if certain or novelty >= min(self._min_novelty, _NOVEL_BYTES / (end - start)):
                     covered[start:end] = True
                     found.append(Finding(NOVEL, start, end, start, novelty))
         return sorted(found, key=lambda finding: finding.start)
@@ -164,9 +176,8 @@ class Scanner:
                 yield row, text, findings
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of private keys, of long strings that closely follow a cue, and of short values."""
-    yield from (key.span(1) for key in _KEY_BODY.finditer(text))
+def _contexts(text: str) -> tuple[np.ndarray, list[int]]:
+    """Which places closely follow a cue, and where the values start that are given to one."""
     sensitive, value_starts = np.zeros(len(text) + 1, bool), []
     for cue in _CUE.finditer(text):
         rest_of_line = text[cue.end() : cue.end() + _CUE_REACH].partition("\n")[0]
@@ -177,18 +188,34 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
             value_starts.append(cue.end())
         elif assignment := carried or _ASSIGNMENT.match(text, cue.end()):
             value_starts.append(assignment.end())
-    if sensitive.any():
-        yield from (match.span() for match in _CANDIDATE.finditer(text) if sensitive[match.start()])
+    return sensitive, value_starts
+
+
+def _candidates(
+    text: str, sensitive: np.ndarray, value_starts: list[int], assigned: set[int]
+) -> Iterator[tuple[int, int, bool]]:
+    """The spans of private keys, quoted values, long strings after a cue, and short values.
+
+    A span is certain to be a secret if it is a quoted value whose start a pattern found `assigned`.
+    """
+    yield from ((*key.span(1), False) for key in _KEY_BODY.finditer(text))
+    for start in sorted({*value_starts, *assigned}):
+        if value := _QUOTED_VALUE.match(text, start):
+            if start in assigned or not (" " in value[0] or _VARIABLE.fullmatch(value[0])):
+                yield *value.span(), start in assigned
+    for match in _CANDIDATE.finditer(text) if sensitive.any() else ():
+        if sensitive[match.start()]:
+            yield *match.span(), False
     for start in value_starts:
         if (value := _SHORT_VALUE.match(text, start)) and not _VARIABLE.fullmatch(value[0]):
             long = _CANDIDATE.search(text, *value.span())
             if not (long and sensitive[long.start()]):
-                yield value.span()
+                yield *value.span(), False
 
 
 def _without(text: str, findings: list[Finding]) -> str:
     kept, done = [], 0
-    for start, end in sorted((finding.value_start, finding.end) for finding in findings):
+    for start, end in sorted((one.value_start, one.end) for one in findings if one.sensitive):
         if start >= done:
             kept += [text[done:start], PLACEHOLDER]
         done = max(done, end)
@@ -201,16 +228,20 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), **options: fl
     The array is empty for a null or clean text, and replaces any column of its name. Findings of
     different kinds may overlap. `identifiers` adds a code base's own words to the dictionary, and
     `options` are those of `Scanner`.
+
+    Repeated rows stay and an empty table gives no rows. A very long text takes a few times its size
+    in memory.
     """
 
     @F.arrow_udf(
-        "array<struct<kind: string, start: long, end: long, value_start: long, novelty: double>>"
+        "array<struct<kind: string, start: long, end: long, value_start: long, novelty: double,"
+        " sensitive: boolean>>"
     )
     def scan(texts: pa.Array) -> pa.Array:
         found = [[]] * len(texts)
         for row, _, findings in Scanner(identifiers, **options).scan_batch(texts):
             found[row] = findings
-        types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+        types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_()]
         return pa.array(found, pa.list_(pa.struct(zip(Finding._fields, types))))
 
     return docs.withColumn("secrets", scan(whole_text("text")))
@@ -219,14 +250,16 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = (), **options: fl
 def redact_secrets(docs: DataFrame, identifiers: Sequence[str] = (), **options: float) -> DataFrame:
     """Every row, with `PLACEHOLDER` for each secret in its text, and `n_chars` to match if present.
 
-    Rows without a secret, those with a null text included, are not changed.
+    Rows without a secret, those with a null text included, are not changed. Findings that are not
+    `sensitive` stay in the text.
     """
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
         changed = [None] * len(texts)
         for row, text, findings in Scanner(identifiers, **options).scan_batch(texts):
-            changed[row] = _without(text, findings)
+            if any(finding.sensitive for finding in findings):
+                changed[row] = _without(text, findings)
         return pa.array(changed, pa.string())
 
     scanned, redacted = computed_once(docs, redact(whole_text("text")))

@@ -8,9 +8,10 @@ from base64 import b64encode
 from hashlib import sha256
 
 import pytest
+import zstandard
 
 from tallyhouse.llm.queries import secret_scan
-from tallyhouse.llm.secrets import Scanner, find_secrets, redact_secrets
+from tallyhouse.llm.secrets import IDENTIFIER_WORDS, Scanner, find_secrets, redact_secrets
 from tests.helpers import assert_rows, stored_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -130,18 +131,49 @@ def test_redaction_removes_each_secret_and_nothing_else(spark):
     changes = {
         f'é token = "{"0a" * 20}" é': 'é token = "[SECRET]" é',
         f"{long} Bearer {random_key(1)}": f"{long} Bearer [SECRET]",
-        f"{'1' * 16} and {'1' * 16}": "[SECRET] and [SECRET]",
+        f"key {'1' * 16} and key {'1' * 16}": "key [SECRET] and key [SECRET]",
+        'password = "Xk9mQ2vL7pRtab@r4TwZq81"': 'password = "[SECRET]"',
+        'password = "Xk9@mQ2?vL7pZ(r4Tw", x = "y"': 'password = "[SECRET]", x = "y"',
+        r"mysecret: 'aaaaaaaaaaaa b\'c'": "mysecret: '[SECRET]'",
     }
-    texts = [*changes, *changes, *ODD_TEXTS, "The key is under the mat."]
+    harmless = ["3.14159265358979323846", f"commit {sha256().hexdigest()}", 'key = "${Zq_Xv9_Wk}"']
+    texts = [*changes, *changes, *ODD_TEXTS, "The key is under the mat.", *harmless]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     redacted = redact_secrets(docs)
     expected = documents(spark, [(None, changes.get(text, text)) for text in texts])
     assert redacted.dtypes == docs.dtypes
     assert_rows(redacted, with_clashing_columns(expected).collect())
-    assert find_secrets(redacted).where("size(secrets) = 0").count() == len(texts)
+    left = find_secrets(redacted).selectExpr("inline(secrets)").select("kind", "sensitive")
+    assert_rows(left, [("hex", False)] * 2)
     assert find_secrets(docs.limit(0)).collect() == []
 
 
+def test_a_commit_log_is_not_compressed(monkeypatch):
+    monkeypatch.delattr(Scanner, "novelty")
+    log = "".join(f"commit {sha256(bytes(n)).hexdigest()[:40]}\n\n    Fix\n\n" for n in range(50))
+    assert [kind for kind, _ in found_in(log)] == ["hex"] * 50
+
+
+def test_the_query_reports_what_plain_compression_finds_novel(spark, tmp_path):
+    def added_bytes(text: str, value: str) -> int:
+        known = " ".join([*IDENTIFIER_WORDS, text.replace(value, "")])
+        sizes = [len(zstandard.compress((known + t).encode(), 15)) for t in ("", value)]
+        return sizes[1] - sizes[0]
+
+    values = [random_key(seed, 20 + seed) for seed in range(20)]
+    values += ["".join(IDENTIFIER_WORDS[first : first + 4]) for first in range(0, 80, 4)]
+    texts = [CODE.replace("LINE", f"Bearer {value}") for value in values]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, f"novel:{text.index(value)}:{text.index(value) + len(value)}")
+        for doc_id, (text, value) in enumerate(zip(texts, values))
+        if added_bytes(text, value) >= 0.72 * len(value)
+    ]
+    assert len(expected) == 20
+    found = secret_scan(spark, str(tmp_path)).where("n_novel > 0")
+    assert_rows(found.select("doc_id", "spans"), expected)
+
+
 def test_the_query_equals_the_plain_patterns(spark, data_dir):
     value = r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
