@@ -6,21 +6,25 @@ an annulus can reach. A query expands the annuli from the best bound down and st
 falls below its k-th best score.
 
 The sorted index is cut into shards of equal size, so a crowded pivot spans many. A query first
-searches the shard where its own key lies, and then only the shards that may still beat the result.
+searches the shard where its own key lies, which gives it a score to beat. The queries then go to
+the stored index in blocks of bounded size, so neither side is copied for each part of the other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import in_slices, offsets_of, owners_of
+from tallyhouse.llm.arrays import in_slices
 from tallyhouse.llm.frames import bounded_sample, one_row_per_id, with_fields
+from tallyhouse.operators.columns import stack
+from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES
+from tallyhouse.operators.latest import top_per_key
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage import materialize
 
@@ -31,6 +35,9 @@ _ANNULUS_ROWS = 128
 # Distances are rounded doubles, so bounds are widened by this share of the squared lengths.
 _SLACK = 1e-6
 
+_KEYED = ["id", "vector", "pivot", "distance", "length"]
+_MATCHES = "query_id long, id long, score long"
+
 
 def quantized(vector: Column, scale: int) -> Column:
     """floor(scale * x) for each component; null if one of them is null or not finite."""
@@ -182,9 +189,9 @@ class _Best:
         return pa.table(columns, ["query_id", "id", "score"])
 
 
-def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
-    """The k best rows of a shard for each (id, vector, floor) query, none under its floor."""
-    shard = shard.sort_by("place")
+def _expand(blocks: list[tuple[np.ndarray, _Best]], shard: pa.Table, pivots: np.ndarray) -> None:
+    """Offer each query of the blocks the annuli of some rows, until none can improve its best."""
+    shard = shard.sort_by([("pivot", "ascending"), ("distance", "ascending")])
     ids, pivot, distance, length = (
         shard[name].to_numpy() for name in ("id", "pivot", "distance", "length")
     )
@@ -196,10 +203,7 @@ def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int)
         pivot[starts], distance[starts], distance[ends - 1], np.maximum.reduceat(length, starts)
     )
 
-    found = []
-    for block in queries.to_batches(_ROWS_AT_ONCE):
-        asked = _matrix(block["vector"], pivots.shape[1])
-        best = _Best(block["id"].to_numpy(), block["floor"].to_numpy(), k)
+    for asked, best in blocks:
         bounds = annuli.bounds(asked, pivots)
         turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
         done = 0
@@ -211,87 +215,100 @@ def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int)
                     rows = slice(starts[annulus], ends[annulus])
                     best.offer(hopeful, _scores(asked[hopeful], vectors[rows]), ids[rows])
             done = 4 * done + 1
-        found.append(best.table())
-    return pa.concat_tables(found)
 
 
-def _routed(queries: DataFrame, index: PivotIndex, at_home: bool) -> DataFrame:
-    """Each query with its home shard, or else once for every other shard within reach."""
+def search_shards(
+    queries: pa.Table, shards: Iterable[pa.Table], pivots: np.ndarray, k: int
+) -> pa.Table:
+    """The k best rows of all shards for each (id, vector, floor) query, none under its floor."""
+    blocks = []
+    for block in queries.to_batches(_ROWS_AT_ONCE):
+        best = _Best(block["id"].to_numpy(), block["floor"].to_numpy(), k)
+        blocks.append((_matrix(block["vector"], pivots.shape[1]), best))
+    for shard in shards:
+        _expand(blocks, shard, pivots)
+    return pa.concat_tables(best.table() for _, best in blocks)
+
+
+def _with_home(queries: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each query with the `shard` where its own key would lie."""
     shared = queries.sparkSession.sparkContext.broadcast(index.pivots)
     cells, first, last, size = index.cells, index.first_place, index.last_place, index.shard_rows
 
-    def shards_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        asked = _matrix(block["vector"], shared.value.shape[1])
-        away = _distances(asked, shared.value[cells.pivot])
-        cell = away.argmin(1)
-        depth = (away.min(1) - cells.inner[cell]) / (cells.outer - cells.inner + 1e-9)[cell]
-        home = (first[cell] + np.clip(depth, 0, 1) * (last - first)[cell]).astype(np.int64) // size
-        if at_home:
-            return np.arange(len(asked)), home
-        floors = block["floor"].to_numpy()
-        query, cell = np.nonzero(cells.bounds(asked, shared.value) >= floors[:, None])
-        # Neighbouring cells share a shard, which the earlier of them brings in.
-        low, high = first[cell] // size, last[cell] // size
-        low[1:] += (query[1:] == query[:-1]) & (low[1:] == high[:-1])
-        run = owners_of(high - low + 1)
-        query, shard = query[run], low[run] + np.arange(len(run)) - offsets_of(high - low + 1)[run]
-        return query[shard != home[query]], shard[shard != home[query]]
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard_count = last[-1] // size + 1
-        for block in in_slices(batches, _ROWS_AT_ONCE**2 // (shard_count + len(first)) + 1):
-            query, shard = shards_of(block)
-            for start in range(0, len(query), _ROWS_AT_ONCE):
-                part = slice(start, start + _ROWS_AT_ONCE)
-                yield block.take(query[part]).append_column("shard", pa.array(shard[part]))
-
-    return queries.select("id", "vector", "floor").mapInArrow(
-        route, "id long, vector array<long>, floor long, shard long"
-    )
+        for block in in_slices(batches, _ROWS_AT_ONCE):
+            asked = _matrix(block["vector"], shared.value.shape[1])
+            away = _distances(asked, shared.value[cells.pivot])
+            cell = away.argmin(1)
+            depth = (away.min(1) - cells.inner[cell]) / (cells.outer - cells.inner + 1e-9)[cell]
+            place = first[cell] + np.clip(depth, 0, 1) * (last - first)[cell]
+            yield block.append_column("shard", pa.array(place.astype(np.int64) // size))
+
+    return queries.mapInArrow(route, "id long, vector array<long>, shard long")
 
 
-def _probe(routed: DataFrame, index: PivotIndex, k: int, block_queries: int) -> DataFrame:
-    """Search each shard for its queries, which are split into blocks if there are many."""
-    routed = materialize(routed, "routed_queries")
+def _floors(routed: DataFrame, index: PivotIndex, k: int, block_queries: int) -> DataFrame:
+    """Each query's k-th best score in its own shard. A shard's queries are split if many."""
     demand = routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
     blocks = routed.join(demand, "shard").selectExpr(
-        "struct(shard, pmod(xxhash64(id), blocks) AS block) AS visit", "id", "vector", "floor"
+        "struct(shard, pmod(xxhash64(id), blocks) AS block) AS visit", "id", "vector"
     )
     visits = "transform(sequence(0, blocks - 1), block -> struct(shard, block))"
-    shards = index.rows.join(demand, "shard").selectExpr(
-        f"explode({visits}) AS visit", "id", "vector", "pivot", "distance", "length", "place"
-    )
+    shards = index.rows.join(demand, "shard").selectExpr(f"explode({visits}) AS visit", *_KEYED)
     shared = routed.sparkSession.sparkContext.broadcast(index.pivots)
 
     def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
-        return search_shard(queries, shard, shared.value, k)
+        unbounded = queries.append_column("floor", pa.repeat(_LOWEST, len(queries)))
+        return search_shards(unbounded, [shard], shared.value, k)
+
+    near = blocks.groupBy("visit").cogroup(shards.groupBy("visit")).applyInArrow(search, _MATCHES)
+    floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    return near.groupBy(F.col("query_id").alias("id")).agg(floor)
+
+
+def _answer_block(queries: pa.Table, index: PivotIndex, k: int) -> DataFrame:
+    """Scan the cells that one of the queries can reach. Each task keeps its running best."""
+    reached = set()
+    for block in queries.to_batches(_ROWS_AT_ONCE):
+        bounds = index.cells.bounds(_matrix(block["vector"], index.pivots.shape[1]), index.pivots)
+        reached.update(index.cells.pivot[(bounds.T >= block["floor"].to_numpy()).any(1)].tolist())
+    shared = index.rows.sparkSession.sparkContext.broadcast((queries, index.pivots))
 
-    paired = blocks.groupBy("visit").cogroup(shards.groupBy("visit"))
-    return paired.applyInArrow(search, "query_id long, id long, score long")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, pivots = shared.value
+        yield from search_shards(asked, map(pa.table, batches), pivots, k).to_batches()
+
+    rows = index.rows.where(F.col("pivot").isin(reached)).select(*_KEYED)
+    order = [F.desc("score"), F.col("id")]
+    ranked = top_per_key(rows.mapInArrow(search, _MATCHES), ["query_id"], order, k, "rank")
+    answers = materialize(ranked.select("query_id", "rank", "id", "score"), "matches")
+    shared.destroy()
+    return answers
 
 
 def top_k(index: PivotIndex, queries: DataFrame, k: int, block_queries: int = 32_768) -> DataFrame:
     """(query_id, rank, id, score): the k highest inner products of each (id, vector) query.
 
     Ties go to the smaller id, and a query never finds the row with its own id. Queries are cleaned
-    like the indexed rows. Scores beyond the range of a bigint stop at its ends.
+    like the indexed rows, and without either there are no rows. Scores beyond the range of a bigint
+    stop at its ends.
+
+    One block of neighbouring queries is broadcast at a time: at most `block_queries`, and no more
+    than fit the broadcast limit. The index is scanned for each block, and shuffled only once.
     """
     if k < 1:
         raise ValueError("k must be positive")
+    none = queries.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
     if not len(index.pivots):
-        return queries.sparkSession.createDataFrame(
-            [], "query_id long, rank int, id long, score long"
-        )
-    asked = _usable(queries)
-    unbounded = asked.withColumn("floor", F.lit(_LOWEST))
-    near = materialize(_probe(_routed(unbounded, index, True), index, k, block_queries), "near")
-    floors = near.groupBy(F.col("query_id").alias("id")).agg(
-        F.when(F.count("*") == k, F.min("score")).alias("floor")
-    )
-    bounded = asked.join(floors, "id", "left").withColumn(
-        "floor", F.coalesce("floor", F.lit(_LOWEST))
-    )
-    far = _probe(_routed(bounded, index, False), index, k, block_queries)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = near.union(far).select("query_id", rank.alias("rank"), "id", "score")
-    return ranked.where(F.col("rank") <= k)
+        return none
+    width = index.pivots.shape[1]
+    size = max(min(block_queries, BROADCAST_LIMIT_BYTES // (8 * width + 24)), 1)
+    asked = _usable(queries).withColumn("vector", F.slice("vector", 1, width))
+    routed = materialize(_with_home(asked, index), "queries")
+    bounded = materialize(routed.join(_floors(routed, index, k, size), "id", "left"), "queries")
+    numbered = number_rows(bounded, [F.col("shard"), F.col("id")], "place")
+    numbered, answers = numbered.withColumn("floor", F.coalesce("floor", F.lit(_LOWEST))), []
+    for first in range(0, bounded.count(), size):
+        block = numbered.where(F.col("place").between(first + 1, first + size))
+        answers.append(_answer_block(block.select("id", "vector", "floor").toArrow(), index, k))
+    return stack(answers or [none])

@@ -52,12 +52,26 @@ def test_most_annuli_of_clustered_vectors_are_never_opened(spark, monkeypatch):
     monkeypatch.setattr(search, "_scores", counting)
     ids, vectors = zip(*rows[:30])
     queries = pa.table({"id": ids, "vector": vectors, "floor": [-(2**63)] * 30})
-    found = search.search_shard(queries, index.rows.toArrow(), index.pivots, 5)
+    found = search.search_shards(queries, [index.rows.toArrow()], index.pivots, 5)
     expected = [(query, id, score) for query, _, id, score in by_brute_force(rows, rows[:30], 5)]
     assert_rows(zip(*found.to_pydict().values()), expected)
     assert sum(compared) < 0.2 * 30 * len(rows)
 
 
+def test_no_query_is_stored_once_for_each_shard(spark, monkeypatch):
+    def counting(rows, purpose):
+        stored = materialize(rows, purpose)
+        sizes.append(stored.count())
+        return stored
+
+    rows, sizes, materialize = clusters(600, 2000), [], search.materialize
+    index = search.build_index(frame(spark, SCHEMA, rows), max_shard_rows=20)
+    monkeypatch.setattr(search, "materialize", counting)
+    found = search.top_k(index, frame(spark, SCHEMA, rows[:50]), 1)
+    assert_rows(found, by_brute_force(rows, rows[:50], 1))
+    assert max(sizes) == 50
+
+
 def test_odd_vectors(spark):
     usable = [(1, [3, -4]), (2, []), (3, [1]), (4, [2**62, 2**62]), (5, [-(2**62), 1, 5])]
     usable += [(6, [2**30 + 1, 2**30 + 3]), (7, [2**30 + 5, 2**30 + 7])]
