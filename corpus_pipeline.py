@@ -5,40 +5,59 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of inputs.
 All but the last return the columns that they were given. Every result is written to the shared
 folder before the next stage reads it, so a lost executor costs part of one stage at most.
+Every stage reads whole texts, however long, and turns an empty table into an empty one.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import language, mixing, near_duplicates, packing, queries, secrets
+from tallyhouse.llm import language, mixing, near_duplicates, packing, queries, secrets, topics
 from tallyhouse.session import build_session
-from tallyhouse.storage import materialize
+from tallyhouse.storage import materialize, unique_name
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, drop texts that are in none of them, and correct `lang`."""
+    """Learn the labelled languages, drop texts that are in none of them, and correct `lang`.
+
+    Null texts and those without a letter go too. A corpus without any label is kept as it is.
+    """
     return language.keep_known_languages(docs, language.fit_language_filters(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked by two bits or fewer."""
+    """Keep the first document of each group whose fingerprints are linked by two bits or fewer.
+
+    Null and blank texts are one group. Of rows with one doc_id one stays; those without all do.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. No document is dropped."""
+    """Replace every secret by a placeholder. No row is dropped, and a null text stays null.
+
+    Long numbers and hashes stay, unless a word such as "key" or "token" leads up to them.
+    """
     return secrets.redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, in favour of the smaller sources, languages and topics."""
-    margins = queries.flattened_margins(mixing.vocabulary_topic("text"))
-    return mixing.mix(docs, queries.training_tokens(spark), margins)
+    """Sample half of the tokens, in favour of the smaller sources, languages and learned topics.
+
+    A null source or language is a value like any other, and rows with one doc_id draw one lot.
+    """
+    vectors = docs.select("lang", topics.stem_vector("text").alias("vector"))
+    topic = f"topic_{unique_name()}"
+    labelled = topics.fit_topics(materialize(vectors, "stem_vectors")).label(docs, topic)
+    margins = queries.flattened_margins(labelled[topic])
+    return mixing.mix(labelled, queries.training_tokens(spark), margins).drop(topic)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Windows of 1024 token ids that each hold the sample's mixture of sources."""
+    """Windows of 1024 token ids that keep to the sample's mixture of sources.
+
+    Every row is packed, repeated or not, and a null text is just its end marker.
+    """
     return packing.pack(docs)
 
 

@@ -2,13 +2,14 @@
 
 Tokens are totalled for each combination of, say, source, language and topic. Iterative proportional
 fitting (raking) then finds one factor for each value of each dimension. A document is kept with the
-product of its factors as probability. The texts are shuffled only if a dimension has too many values
-for its factors to be broadcast.
+product of its factors as probability. The texts are shuffled only if a dimension has too many
+values for its factors to be broadcast.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from math import prod
 
 import numpy as np
@@ -16,16 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import coded_characters, summed_over_words
-from tallyhouse.llm.frames import columns_of, computed_once, lot, whole_text
+from tallyhouse.llm.frames import columns_of, computed_once, lot
 from tallyhouse.operators.joins import fits_broadcast, lookup_join
-from tallyhouse.storage import materialize, unique_name
+from tallyhouse.storage import cached, materialize, unique_name
 
-_STEM_LETTERS = 8
-_PORTION_BYTES = 256 * 1024
+log = logging.getLogger(__name__)
+
+# A fit is done when no value misses its target by more than this share of all tokens.
+TOLERANCE = 1e-7
 _MAX_FACTOR = 1e9
-_MAX_SWEEPS = 1000
-_TOLERANCE = 1e-9
+_MAX_SWEEPS = 200
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,20 @@ class Margin:
 
 @dataclass(frozen=True)
 class Calibration:
-    """For each margin, a table with the `factor` of every `value` that the corpus has."""
+    """For each margin, a table with the `factor` of every `value` that the corpus has.
+
+    `miss` is the most by which a value missed its target in the last of the `sweeps`, as a share of
+    all tokens.
+    """
 
     margins: Sequence[Margin]
     factors: Sequence[DataFrame]
+    sweeps: int = 0
+    miss: float = 0.0
+
+    @property
+    def converged(self) -> bool:
+        return self.miss <= TOLERANCE
 
     def rated(self, docs: DataFrame, name: str = "probability") -> DataFrame:
         """The rows, with the probability of being kept in the column `name`."""
@@ -61,16 +72,6 @@ class Calibration:
         probability = self._product([F.col(key) for key in keys], factors)
         return joined.withColumn(name, probability).select(*columns_of(docs.drop(name)), name)
 
-    @property
-    def probability(self) -> Column:
-        """What `rated` adds, as one expression. It holds every factor, so it suits few values."""
-        labels, factors = [margin.label for margin in self.margins], []
-        for label, table in zip(labels, self.factors):
-            known = table.toArrow().to_pydict()
-            factor_of = F.map_from_arrays(F.lit(known["value"]), F.lit(known["factor"]))
-            factors.append(F.try_element_at(factor_of, label))
-        return self._product(labels, factors)
-
     def _product(self, labels: list[Column], factors: list[Column]) -> Column:
         product = F.lit(1.0)
         for margin, label, factor in zip(self.margins, labels, factors):
@@ -103,32 +104,33 @@ def reachable_targets(weights: np.ndarray, supply: np.ndarray, budget: float) ->
 
 
 def rake(
-    cells: Sequence[np.ndarray],
-    tokens: np.ndarray,
-    targets: Sequence[np.ndarray],
-    max_sweeps: int = _MAX_SWEEPS,
-    tolerance: float = _TOLERANCE,
-) -> list[np.ndarray]:
+    cells: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray]
+) -> tuple[list[np.ndarray], int, float]:
     """Factors whose products, cut off at 1, thin the cells' tokens out to the targets.
 
     `cells` has, for each margin, the number of every cell's value. The first margin is fitted last
-    in each sweep, so it comes closest if the margins contradict each other.
+    in each sweep, so it comes closest if the margins contradict each other. Cells that are kept
+    whole cannot give more, so a value that falls short raises its factor by what its `thinned`
+    cells must make up. Also returns the sweeps and the miss of a `Calibration`.
     """
     factors = [np.ones(len(target)) for target in targets]
-    for _ in range(max_sweeps):
+    for sweeps in range(1, _MAX_SWEEPS + 1):
         miss = 0.0
         for cell, target, factor in reversed(list(zip(cells, targets, factors))):
-            kept = tokens * np.minimum(1, prod(f[c] for f, c in zip(factors, cells)))
-            reached = np.bincount(cell, kept, len(target))
-            factor *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
-            miss = max(miss, np.abs(reached - target).max())
+            product = prod(f[c] for f, c in zip(factors, cells))
+            reached = np.bincount(cell, tokens * np.minimum(1, product), len(target))
+            thinned = np.bincount(cell, tokens * product * (product < 1), len(target))
+            yielding = np.where(reached < target, thinned, reached)
+            step = np.divide(target - reached, yielding, out=0.0 * target, where=yielding > 0)
+            factor *= 1 + step
+            miss = max(miss, np.abs(reached - target).max() / tokens.sum())
         # Factors that run away show targets that cannot all be met; more sweeps would not help.
-        if miss <= tolerance * tokens.sum() or max(f.max() for f in factors) > _MAX_FACTOR:
+        if miss <= TOLERANCE or max(f.max() for f in factors) > _MAX_FACTOR:
             break
-    return factors
+    return factors, sweeps, float(miss)
 
 
-def _fit_in_memory(cells: DataFrame, margins: Sequence[Margin], budget: float) -> list[DataFrame]:
+def _fit_in_memory(cells: DataFrame, margins: Sequence[Margin], budget: float) -> Calibration:
     table = cells.toArrow().sort_by([(name, "ascending") for name in cells.columns[:-1]])
     labels = [column.combine_chunks().dictionary_encode() for column in table.columns[:-1]]
     places, sizes = [label.indices.to_numpy() for label in labels], table["tokens"].to_numpy()
@@ -142,11 +144,12 @@ def _fit_in_memory(cells: DataFrame, margins: Sequence[Margin], budget: float) -
             weights = np.array([margin.weights.get(v, 0.0) for v in label.dictionary.to_pylist()])
         targets.append((weights, supply))
     budget = min(budget, *(supply[weights > 0].sum() for weights, supply in targets))
-    factors = rake(places, sizes, [reachable_targets(*target, budget) for target in targets])
-    return [
+    factors, *fit = rake(places, sizes, [reachable_targets(*target, budget) for target in targets])
+    tables = [
         cells.sparkSession.createDataFrame(pa.table({"value": label.dictionary, "factor": factor}))
         for label, factor in zip(labels, factors)
     ]
+    return Calibration(margins, tables, *fit)
 
 
 def _weighted_values(cells: DataFrame, name: str, margin: Margin) -> DataFrame:
@@ -176,26 +179,30 @@ def _with_targets(values: DataFrame, budget: float) -> DataFrame:
 
 def _fit_in_tasks(
     cells: DataFrame, margins: Sequence[Margin], budget: float, total: float
-) -> list[DataFrame]:
+) -> Calibration:
     """The same targets and sweeps as in memory, by joins. Only totals are collected."""
     names, target, reached = cells.columns[:-1], F.col("target"), F.col("reached")
     values = [_weighted_values(cells, name, margin) for name, margin in zip(names, margins)]
     supplies = [own.where("weight > 0").agg(F.sum("supply")).first()[0] or 0.0 for own in values]
     budget = min(budget, *supplies)
     tables = [_with_targets(own, budget).withColumn("factor", F.lit(1.0)) for own in values]
-    corrected = F.col("factor") * F.when(reached > 0, target / reached).otherwise(1.0)
-    for _ in range(_MAX_SWEEPS):
+    yielding = F.when(reached < target, F.col("thinned")).otherwise(reached)
+    corrected = F.col("factor") * (1 + F.zeroifnull(F.try_divide(target - reached, yielding)))
+    for sweeps in range(1, _MAX_SWEEPS + 1):
         for number, name in reversed(list(enumerate(names))):
             joined, factors = _with_factors(cells, names, tables)
             kept = F.col("tokens") * F.least(prod(factors), F.lit(1.0))
-            sums = joined.groupBy(F.col(name).alias("value")).agg(F.sum(kept).alias("reached"))
-            fitted = tables[number].drop("reached").join(sums, "value")
+            sums = joined.groupBy(F.col(name).alias("value")).agg(
+                F.sum(kept).alias("reached"),
+                F.sum(F.when(prod(factors) < 1, kept)).alias("thinned"),
+            )
+            fitted = tables[number].select("value", "target", "factor").join(sums, "value")
             tables[number] = materialize(fitted.withColumn("factor", corrected), "mixture_factors")
         every = reduce(DataFrame.unionByName, tables)
-        miss, largest = every.agg(F.max(F.abs(reached - target)), F.max("factor")).first()
-        if miss <= _TOLERANCE * total or largest > _MAX_FACTOR:
+        miss, largest = every.agg(F.max(F.abs(reached - target)) / total, F.max("factor")).first()
+        if miss <= TOLERANCE or largest > _MAX_FACTOR:
             break
-    return [table.select("value", "factor") for table in tables]
+    return Calibration(margins, [table.select("value", "factor") for table in tables], sweeps, miss)
 
 
 def calibrate(
@@ -206,6 +213,7 @@ def calibrate(
     No document is repeated: a value that has too few tokens for its share is kept whole, and the
     others make up for it. Null and negative token counts are 0. Every value, however rare, has its
     own target and factor. Combinations that are too many to broadcast are fitted in Spark's tasks.
+    If the margins cannot all be met, that is logged and the result is not `converged`.
     """
     if not 0 < keep_share <= 1 or not margins:
         raise ValueError("keep_share must be in (0, 1], and there must be a margin")
@@ -221,8 +229,13 @@ def calibrate(
     if not total:
         return Calibration([], [])
     if fits_broadcast(cells):
-        return Calibration(margins, _fit_in_memory(cells, margins, keep_share * total))
-    return Calibration(margins, _fit_in_tasks(cells, margins, keep_share * total, total))
+        fit = _fit_in_memory(cells, margins, keep_share * total)
+    else:
+        with cached(cells):
+            fit = _fit_in_tasks(cells, margins, keep_share * total, total)
+    if not fit.converged:
+        log.warning("after %d sweeps a margin is %.2g of all tokens off", fit.sweeps, fit.miss)
+    return fit
 
 
 def draw(docs: DataFrame, probability: Column, seed: int = 0) -> DataFrame:
@@ -245,34 +258,8 @@ def mix(
     """A calibrated sample of the rows, with their columns unchanged; see `calibrate` and `draw`.
 
     `docs` is read twice, and again for each margin whose factors are too many to broadcast. A
-    corpus without any tokens is kept whole.
+    corpus without any tokens is kept whole, and an empty table gives no rows.
     """
     name = f"probability_{unique_name()}"
     rated = calibrate(docs, tokens, margins, keep_share).rated(docs, name)
     return draw(rated, F.col(name), seed).drop(name)
-
-
-def _stems_by_group(texts: pa.Array, groups: int) -> np.ndarray:
-    letters, offsets = coded_characters(texts, lambda c: ord(c.lower()[0]) * c.isalpha())
-    starts, ends = (np.flatnonzero(np.diff(letters != 0)) + 1).reshape(-1, 2).T
-    starts = starts[ends - starts >= _STEM_LETTERS]
-    stems = np.zeros(len(starts), np.uint32)
-    for place in range(_STEM_LETTERS):
-        stems = (stems ^ letters[starts + place]) * np.uint32(0x9E3779B1)
-    cells = groups * (np.searchsorted(offsets, starts, "right") - 1) + (stems >> 16) % groups
-    return np.bincount(cells, minlength=groups * len(texts)).reshape(-1, groups)
-
-
-def vocabulary_topic(text: Column | str, topics: int = 8) -> Column:
-    """A stand-in for a topic label, from 1 to `topics`, for corpora that have none.
-
-    The stems of long words are hashed into groups, and a text belongs to the group that it uses
-    most, so texts that dwell on the same words agree. A text without long words gets 0.
-    """
-
-    @F.arrow_udf("long")
-    def topic(texts: pa.Array) -> pa.Array:
-        votes = summed_over_words(texts, partial(_stems_by_group, groups=topics), _PORTION_BYTES)
-        return pa.array(np.where(votes.any(1), votes.argmax(1) + 1, 0))
-
-    return topic(whole_text(text))

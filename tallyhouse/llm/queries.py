@@ -15,6 +15,7 @@ from tallyhouse.llm.collocations import mine_collocations
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.tokens import share_vocabulary, token_count
+from tallyhouse.llm.topics import fit_topics, stem_vector
 from tallyhouse.storage import materialize
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -122,11 +123,13 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
             "doc_id",
             "source",
             "lang",
-            mixing.vocabulary_topic("text").alias("topic"),
+            stem_vector("text").alias("vector"),
             training_tokens(spark).alias("tokens"),
         ),
         "document_profiles",
     )
+    labelled = fit_topics(profiles).label(profiles, vector="vector")
+    profiles = materialize(labelled.select("doc_id", "source", "lang", "topic", "tokens"), "topics")
     calibration = mixing.calibrate(profiles, F.col("tokens"), flattened_margins(F.col("topic")))
     return mixing.draw(calibration.rated(profiles), F.col("probability"))
 

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.mixing import Margin, calibrate, mix, reachable_targets, vocabulary_topic
+from tallyhouse.llm.mixing import Margin, calibrate, mix, reachable_targets
 from tallyhouse.llm.queries import mixed_sample
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.helpers import assert_rows, evaluate, frame, stored_rows
-from tests.llm.samples import ODD_TEXTS, plain_ids, prose, with_clashing_columns
+from tests.helpers import assert_rows, frame, stored_rows
+from tests.llm.samples import plain_ids, with_clashing_columns
 
 SCHEMA = "doc_id long, source string, lang string, size long"
 TARGETS = {
@@ -38,15 +38,35 @@ def token_shares(rows, name: str, tokens) -> dict[str, float]:
 
 def test_all_margins_are_met_in_expectation_and_by_the_sample(corpus):
     margins, size = [Margin(F.col(n), weights) for n, weights in TARGETS.items()], F.col("size")
-    probability = calibrate(corpus, size, margins, 0.6).probability
+    rated, probability = calibrate(corpus, size, margins, 0.6).rated(corpus), F.col("probability")
     sample = mix(corpus, size, margins, 0.6)
     for name, weights in TARGETS.items():
-        assert token_shares(corpus, name, size * probability) == pytest.approx(weights, abs=1e-6)
+        assert token_shares(rated, name, size * probability) == pytest.approx(weights, abs=1e-6)
         assert token_shares(sample, name, size) == pytest.approx(weights, abs=0.01)
-    kept, most = corpus.agg(F.sum(size * probability) / F.sum(size), F.max(probability)).first()
+    kept, most = rated.agg(F.sum(size * probability) / F.sum(size), F.max(probability)).first()
     assert (kept, most) == pytest.approx((0.6, 1.0))
 
 
+def test_the_fit_equals_textbook_raking_in_fewer_sweeps(corpus):
+    cells = Counter()
+    for *values, size in corpus.groupBy(*TARGETS).sum("size").collect():
+        cells[tuple("" if value is None else str(value) for value in values)] = size
+    weights, budget, sweeps, miss = dict.fromkeys(cells, 1.0), 0.6 * cells.total(), 0, 1.0
+    while miss > 1e-7:
+        sweeps, miss = sweeps + 1, 0.0
+        for place, shares in enumerate(TARGETS.values()):
+            for value, share in shares.items():
+                own = [cell for cell in cells if cell[place] == value]
+                reached = sum(cells[cell] * min(1, weights[cell]) for cell in own)
+                weights |= {cell: weights[cell] * share * budget / reached for cell in own}
+                miss = max(miss, abs(reached - share * budget) / cells.total())
+
+    fit = calibrate(corpus, F.col("size"), [Margin(F.col(n), w) for n, w in TARGETS.items()], 0.6)
+    assert fit.converged and fit.sweeps < sweeps
+    for source, lang, theme, p in fit.rated(corpus).drop("doc_id", "size").distinct().collect():
+        assert p == pytest.approx(min(1, weights[source, lang or "", str(theme)]), abs=1e-4)
+
+
 def test_the_sample_depends_on_the_seed_and_not_on_the_partitions(corpus):
     def sampled(rows, seed):
         return sorted(mix(rows, F.col("size"), [Margin(F.col("source"))], 0.01, seed).collect())
@@ -90,11 +110,12 @@ def test_fitting_in_tasks_equals_fitting_in_memory(spark, settings):
     assert probabilities() == pytest.approx(in_memory, rel=1e-9) and in_memory[-1] == 0
 
 
-def test_margins_that_contradict_each_other_favour_the_first(spark):
+def test_margins_that_contradict_each_other_favour_the_first_and_are_reported(spark, caplog):
     rows = frame(spark, SCHEMA, [(1, "a", "x", 10), (2, "b", "y", 10)])
     margins = [Margin(F.col("source"), {"a": 3, "b": 1}), Margin(F.col("lang"), {"x": 1, "y": 3})]
-    probability = calibrate(rows, F.col("size"), margins).probability
-    assert_rows(rows.select("doc_id", probability), [(1, 0.75), (2, 0.25)])
+    fit = calibrate(rows, F.col("size"), margins)
+    assert_rows(fit.rated(rows).select("doc_id", "probability"), [(1, 0.75), (2, 0.25)])
+    assert not fit.converged and "0.25 of all tokens off" in caplog.text
 
 
 def test_odd_rows(spark):
@@ -107,14 +128,6 @@ def test_odd_rows(spark):
     assert mix(rows, F.lit(0), margins).count() == 5
 
 
-def test_texts_about_the_same_words_share_a_topic(spark):
-    texts = ["Telescopes, telescopic!", "a TELESCOPE and it", *ODD_TEXTS]
-    texts += [prose(seed) for seed in range(100)] + [prose(1, 100_000)]
-    first, second, *rest = evaluate(spark, vocabulary_topic("x", 4), "string", texts)
-    assert first == second > 0 and not any(rest[: len(ODD_TEXTS)])
-    assert set(rest[len(ODD_TEXTS) :]) == {1, 2, 3, 4}
-
-
 def test_the_query_keeps_about_half_and_favours_small_languages(spark, data_dir):
     docs = stored_rows(data_dir, "documents")
     tokens = {doc["doc_id"]: len(plain_ids(doc["text"])) + 1 for doc in docs}

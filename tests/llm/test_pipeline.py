@@ -43,3 +43,8 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     result = materialize(stage(spark, docs, ""), name)
     assert result.count() and (name == "packing" or result.dtypes == docs.dtypes)
     assert stage(spark, materialize(docs.limit(0), "nothing"), "").collect() == []
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark):
+    docs = documents(spark, [(doc_id, text, None) for doc_id, text, *_ in CLEAN])
+    assert corpus_pipeline.identify_language(spark, docs, "").collect() == docs.collect()
