@@ -63,7 +63,8 @@ def fingerprint_documents(
     inverse document frequency while keeping fingerprints of different corpora comparable.
 
     A null or blank text has the fingerprint 0. Rows with equal keys, null included, count as parts
-    of one document, so repeating a row changes nothing.
+    of one document, so repeating a row changes nothing. An empty table gives no rows. A very long
+    text takes about ten times its size in memory.
     """
     words = F.array_remove(F.split(F.lower(whole_text("text")), r"(?U)\s"), "")
     terms = shingles(docs, keys, words, words_per_term)

@@ -99,7 +99,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Documents are linked if their fingerprints differ in at most `radius` bits. A text without
     words, null included, has the fingerprint 0 and is linked like any other. Rows that share a
-    doc_id count as parts of one document, and rows without one are left out.
+    doc_id count as parts of one document, and rows without one are left out. An empty table gives
+    no rows. A very long text takes about ten times its size in memory.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     prints = materialize(shingle_fingerprints(identified, shingle_words), "fingerprints")

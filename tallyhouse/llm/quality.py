@@ -139,7 +139,10 @@ def fit_quality_model(
 
 
 def quality_score(text: Column | str, model: Forest) -> Column:
-    """The probability that a whole text is good. A null text is scored as an empty one."""
+    """The probability that a whole text is good. A null text is scored as an empty one.
+
+    A very long text takes some tens of times its size in memory.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

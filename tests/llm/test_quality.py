@@ -31,6 +31,26 @@ def test_trees_learn_a_rule_that_no_single_feature_shows():
     assert scores[:50] == pytest.approx([walked(forest, row) for row in values[3000:3050]])
 
 
+def test_each_split_is_the_best_of_all_possible_ones():
+    def gain(rows: np.ndarray, feature: int, threshold: float) -> float:
+        def worth(some: np.ndarray) -> float:
+            return (labels[some] - guess).sum() ** 2 / (some.sum() * guess * (1 - guess) + 1)
+
+        right = values[:, feature] > threshold
+        return worth(rows & right) + worth(rows & ~right) - worth(rows)
+
+    chance = np.random.default_rng(1)
+    values = chance.integers(0, 12, (600, 4)).astype(float)
+    labels = (values @ [1, -2, 0, 1.5] + chance.normal(0, 6, 600) > 3).astype(float)
+    forest = Boosting(trees=1, depth=3, min_gain=0).fit(values, labels)
+    guess, members = 1 / (1 + np.exp(-forest.bias)), [np.ones(600, bool)]
+    for rows, feature, threshold in zip(members, forest.features[0], forest.thresholds[0]):
+        best = max(gain(rows, other, cut) for other in range(4) for cut in range(12))
+        assert gain(rows, feature, threshold) == pytest.approx(best)
+        right = values[:, feature] > threshold
+        members += [rows & ~right, rows & right]
+
+
 def test_statistics_worked_by_hand(spark):
     texts = ["Aa b! Aa b!\n\n7 é#.\n7 é#.", None, ""]
     found, *blank = evaluate(spark, text_statistics("x"), "string", texts)
