@@ -28,7 +28,8 @@ _MAX_OTHER_WORDS = 3
 _FEW_ENTRIES = 3
 
 _RANK = r"=?\d{1,9}[.=]?"
-_FIGURE = r"[+-]?\d+(?:[.,]\d+)*%?|(?i:n/a|new)|-"
+_NUMBER = r"[+-]?\d+(?:[.,]\d+)*%?"
+_FIGURE = rf"{_NUMBER}|(?i:n/a|new)|-"
 # What a cell looks like, with the gap before it: where all cells are set apart by wide gaps, and
 # where they are not. In the second case the change may be missing.
 _PADDED_CELLS = {
@@ -38,6 +39,8 @@ _PADDED_CELLS = {
     "change": rf"\t({_FIGURE})",
     _OTHER: r"\t([^\t]+)",
 }
+# Under a heading, a cell is a score or a change by its place, whatever it holds.
+_HEADED_CELLS = _PADDED_CELLS | dict.fromkeys(["score", "change"], _PADDED_CELLS[_OTHER])
 _LOOSE_CELLS = {
     "rank": rf"\s({_RANK})",
     "country": r"\s(\p{L}[^\d=]*?)",
@@ -109,25 +112,27 @@ def _cells() -> Column:
     return F.when(F.col("entry").isNotNull(), F.map_from_entries(F.transform("columns", cell)))
 
 
-def find_ranking_tables(pages: DataFrame, file_column: str) -> DataFrame:
+def find_ranking_tables(pages: DataFrame, *file_key: str, settle_commas: bool = False) -> DataFrame:
     """Replace `page_text` by one row per entry of the ranking in each file's numbered pages.
 
-    A heading sets the columns for the lines after it, on later pages too. Entries have their
-    `line_no` and `entry_no` in that line, `rank`, `tied`, `country`, `score`, `change`, whether
-    that is `in_percent`, and the `other_cells` by heading. A comma groups thousands, unless some
-    figure of the file shows that it marks decimals. `doubtful` entries may belong to something
-    else.
+    A heading sets the columns for the lines after it, on later pages too; the lines above it on its
+    page hold no entries. Entries have their `line_no`, the `table_no` from the left, `rank`,
+    `tied`, `country`, `score`, `change`, `change_in_percent`, and the `other_cells` by heading.
+    `doubtful` entries may belong to something else.
+
+    A comma before exactly three digits groups thousands, and any other marks decimals. With
+    `settle_commas`, one figure that can only have a decimal comma decides for its whole file.
 
     A line that looks like a table row but is no entry gives a row with a `problem`, and its `line`.
     Prose, banners and footers are left out.
     """
-    file, page = Window.partitionBy(file_column), Window.partitionBy(file_column, "page_no")
+    file, page = Window.partitionBy(*file_key), Window.partitionBy(*file_key, "page_no")
     before, heading, cells = file.orderBy("page_no", "line_no"), F.col("heading"), F.col("cells")
     ranking_heading = F.last(F.when(F.size(heading) > 0, heading), ignorenulls=True).over(before)
     # The page on which the table above began, if that is no ranking.
     alien = F.when(heading.isNotNull(), F.array(F.when(F.size(heading) == 0, F.col("page_no"))))
     in_alien_table = F.col("alien_page").eqNullSafe(F.col("page_no"))
-    padded = _pattern(_PADDED_CELLS)
+    padded = F.when(F.col("headed"), _pattern(_HEADED_CELLS)).otherwise(_pattern(_PADDED_CELLS))
     pattern = F.when(F.size(_entries(padded)) > 0, padded).otherwise(_pattern(_LOOSE_CELLS))
     each_entry = F.posexplode_outer(F.when(~in_alien_table, _entries(F.col("pattern"))))
     like_a_row = F.col("line").rlike(rf"{_THREE_CELLS}|\A\t{_RANK}\s.*\d")
@@ -140,9 +145,10 @@ def find_ranking_tables(pages: DataFrame, file_column: str) -> DataFrame:
                 "headed": ranking_heading.isNotNull(),
                 "columns": F.coalesce(ranking_heading, F.lit(list(HEADINGS))),
                 "alien_page": F.last(alien, ignorenulls=True).over(before)[0],
+                "heading_line": F.min(F.when(F.size(heading) > 0, F.col("line_no"))).over(page),
             }
         )
-        .where(heading.isNull())
+        .where(heading.isNull() & (F.col("line_no") > F.zeroifnull("heading_line")))
         .withColumn("pattern", pattern)
         .select("*", each_entry.alias("place", "entry"))
         .where(F.col("entry").isNotNull() | like_a_row)
@@ -155,9 +161,11 @@ def find_ranking_tables(pages: DataFrame, file_column: str) -> DataFrame:
 
     def figure(text: Column) -> Column:
         decimal_comma = F.bool_or(marks_decimals(cells["score"]) | marks_decimals(cells["change"]))
-        has_decimals = decimal_comma.over(file) & text.contains(",")
-        swapped = F.when(has_decimals, F.translate(text, ",.%", "."))
-        return F.coalesce(swapped, F.translate(text, ",%", "")).try_cast("double")
+        digits = F.translate(F.regexp_replace(text, r",(?=\d{3}(?!\d))", ""), ",%=", ".")
+        if settle_commas:
+            has_decimals = decimal_comma.over(file) & text.contains(",")
+            digits = F.when(has_decimals, F.translate(text, ",.%=", ".")).otherwise(digits)
+        return F.when(matches(text, f"=?{_NUMBER}"), digits.try_cast("double"))
 
     leaders, all_leaders = (F.count_if(F.col("rank") == 1).over(scope) for scope in (page, file))
     short_start = (leaders > 0) & (F.count("entry").over(page) < _FEW_ENTRIES)
@@ -168,13 +176,13 @@ def find_ranking_tables(pages: DataFrame, file_column: str) -> DataFrame:
     return rows.select(
         *pages.drop("page_text").columns,
         "line_no",
-        (F.col("place") + 1).alias("entry_no"),
+        (F.col("place") + 1).alias("table_no"),
         "rank",
         cells["rank"].contains("=").alias("tied"),
         F.translate(cells["country"], "\t", " ").alias("country"),
         figure(cells["score"]).alias("score"),
         figure(cells["change"]).alias("change"),
-        cells["change"].endswith("%").eqNullSafe(True).alias("in_percent"),
+        cells["change"].endswith("%").eqNullSafe(True).alias("change_in_percent"),
         F.map_filter(cells, lambda name, _: ~name.isin(*HEADINGS)).alias("other_cells"),
         doubtful.alias("doubtful"),
         F.when(F.col("entry").isNull(), problem).alias("problem"),

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import named, stack
+from tallyhouse.operators.columns import named, stack, stack_tagged
 from tallyhouse.operators.cubes import DIMENSIONS, transpose_blocks
 from tallyhouse.operators.grids import measure_grid, rectangular_cells
 from tallyhouse.operators.layouts import find_ranking_tables
@@ -24,6 +24,10 @@ from tallyhouse.storage import materialize
 log = logging.getLogger(__name__)
 
 REPORT_INPUTS = ("report_files", "layout_reports")
+ENTRY_COLUMNS = """
+    source file_id edition page_no line_no table_no rank country score change change_in_percent
+    doubtful
+""".split()
 
 
 def _report_problem_files(warehouse: Warehouse, name: str, decoded: DataFrame) -> None:
@@ -77,18 +81,20 @@ def report_layout_extract(
     """
     inputs, every_page = Inputs(spark, data_dir), F.lit(None).cast("array<int>")
     delivered = [name for name in REPORT_INPUTS if name in inputs] or REPORT_INPUTS
-    files = stack(map(inputs.files, delivered)).withColumn("table_pages", every_page)
+    files = stack_tagged({name: inputs.files(name) for name in delivered}, "source")
+    files = files.withColumn("table_pages", every_page)
     pages = materialize(report_pages(files, decoder).drop("status"), "pages")
-    entries = find_ranking_tables(pages.drop("problem"), "file_id")
+    entries = find_ranking_tables(pages.drop("problem"), "source", "file_id")
     found = stack([entries, pages.where("problem IS NOT NULL").drop("page_text")])
     record = as_record("page_no", "line_no", "line")
     verdict = rejection(F.col("problem"), F.col("file_path"), record)
     checked = found.withColumn("other_cells", F.to_json("other_cells")).select("*", verdict)
-    return load_and_read(
+    stored = load_and_read(
         warehouse or Warehouse.scratch(spark),
         Target("ranking_entries"),
         checked.drop("file_path", "problem", "line"),
     )
+    return stored.select(*ENTRY_COLUMNS)
 
 
 def text_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def padded_entries(pages: list[list[str]]) -> list[tuple]:
 
 def test_layout_search_finds_every_ranking_and_doubts_the_specimens(spark, data_dir, listed_pages):
     found = scans.report_layout_extract(spark, data_dir).where("NOT doubtful").collect()
-    entries = {(*row[:4], row.rank, row.country, row.score, row.change) for row in found}
+    entries = {(*row[1:5], row.rank, row.country, row.score, row.change) for row in found}
     assert set(ranking_rows(listed_pages, ".+")) <= entries
     files = stored_rows(data_dir, "report_files")
     plain = {file["file_id"]: read_report(file["content"]) for file in files}
@@ -144,10 +144,10 @@ def test_load_quarantines_lines_and_absent_pages(spark, tmp_path, warehouse):
     assert warehouse.current("external_data.ranking_2022").notes["status"] == "failed"
 
 
-def tables_in(spark, *files):
+def tables_in(spark, *files, **options):
     pages = [(file, *page) for file, texts in enumerate(files) for page in enumerate(texts)]
     rows = frame(spark, "file int, page_no int, page_text string", pages)
-    return find_ranking_tables(rows, "file")
+    return find_ranking_tables(rows, "file", **options)
 
 
 def test_layout_search_follows_headings_and_side_by_side_tables(spark):
@@ -183,8 +183,9 @@ def test_layout_search_keeps_unknown_columns_and_settles_the_number_format(spark
         "RANK;SCORE CHANGE;POINTS;STATE\n1;new;1,234;Oman\n2;-3;900;Qatar",
         "Rank;Country;Score\n1;Oman;1,234\n2;Qatar;0,900",
     ]
-    found = tables_in(spark, *([table.replace(";", gap)] for table in tables)).collect()
-    assert [(r.country, r.score, r.change, r.in_percent, r.other_cells) for r in sorted(found)] == [
+    files = [[table.replace(";", gap)] for table in tables]
+    found = sorted(tables_in(spark, *files, settle_commas=True).collect())
+    assert [(r.country, r.score, r.change, r.change_in_percent, r.other_cells) for r in found] == [
         ("New Land", 7.5, 1.0, True, {"deaths": "1,200"}),
         ("New Land", 7.5, None, False, {"region": "Asia"}),
         ("Oman", 1234.0, None, False, {}),
@@ -209,5 +210,21 @@ def test_a_heading_holds_on_later_pages_and_misfits_are_reported(spark):
         (2, None, None, True, "table is no ranking"),
     ]
     found = tables_in(spark, pages)
-    unread = found.selectExpr("page_no", "rank", "country", "entry_no IS NULL", "problem")
+    unread = found.selectExpr("page_no", "rank", "country", "table_no IS NULL", "problem")
     assert_rows(unread, expected)
+
+
+def test_files_of_both_inputs_stay_apart_and_each_figure_is_read_by_itself(spark, tmp_path):
+    lines = ["9  Top  1", "Score  State  Rank  Change", "0,900  Oman  =1  1,5%", "NaN  Qatar  2  x"]
+    data_dir = write_inputs(
+        tmp_path,
+        layout_reports=[(1, "a.pdf", 2022, report(page_stream(*lines)))],
+        report_files=[(1, "b.pdf", 2023, [], report(b"", page_stream("3  Oman  7  4  Qatar  6")))],
+    )
+    expected = [
+        ("layout_reports", 1, 2022, 0, 3, 1, 1, "Oman", 900.0, 1.5, True),
+        ("layout_reports", 1, 2022, 0, 4, 1, 2, "Qatar", None, None, False),
+        ("report_files", 1, 2023, 1, 1, 1, 3, "Oman", 7.0, None, False),
+        ("report_files", 1, 2023, 1, 1, 2, 4, "Qatar", 6.0, None, False),
+    ]
+    assert_rows(scans.report_layout_extract(spark, data_dir).drop("doubtful"), expected)
