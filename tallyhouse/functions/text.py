@@ -51,12 +51,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def word_overlap(one: Column, other: Column) -> Column:
-    """The share of their distinct words that two texts have in common, a plural s aside."""
-    sets = [words(F.regexp_replace(text, r"s\b", "")) for text in (one, other)]
-    return F.try_divide(F.size(F.array_intersect(*sets)), F.size(F.array_union(*sets)))
-
-
 def as_identifier(text: Column) -> Column:
     """A form that is safe in table and folder names; different texts stay different."""
     stem = F.left(F.regexp_replace(text, "[^a-z0-9]+", "_"), F.lit(40))

@@ -4,32 +4,29 @@ The input has one `value` per `series`, `place` and `period`, and each series' `
 """
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.storage import materialize
 
-# Two values agree within this share of the larger, which allows for different rounding.
-TOLERANCE = 0.02
-MIN_AGREEMENT = 0.6
-MIN_POINTS = 10
-MIN_PLACES = 3
-# Flags and constants, with fewer different values than this, agree with too much by chance.
-MIN_LEVELS = 4
+# Two values agree within one part in this many of the larger, which allows for different rounding.
+PARTS = 100
+# Two series agree if this many of their shared points do, and this fraction of them.
+MIN_AGREEING = 4
+MIN_AGREEMENT = Fraction(3, 5)
 
 # Values that agree lie in the same band of their logarithm, or in neighbouring ones.
-_BAND_WIDTH = -math.log(1 - TOLERANCE) * 1.001
+_BAND_WIDTH = -math.log(1 - 1 / PARTS) * 1.001
 _POINTS_PER_SHARE = 1_000
 
 
 def _agreeing_points(values: DataFrame) -> DataFrame:
-    """(a, b, agreeing) for all series of different providers that agree on any value but zero."""
-    filled = values.where("value != 0")
-    varied = filled.groupBy("series").agg(F.count_distinct("value").alias("levels"))
+    """(a, b, agreeing) for all series of different providers that agree on any value."""
     points = materialize(
-        filled.join(varied.where(F.col("levels") >= MIN_LEVELS), "series", "left_semi").select(
+        values.select(
             F.struct("place", "period", (F.col("value") > 0).alias("positive")).alias("cell"),
             F.floor(F.log(F.abs("value")) / _BAND_WIDTH).alias("band"),
             "provider",
@@ -51,30 +48,31 @@ def _agreeing_points(values: DataFrame) -> DataFrame:
     keys = ["cell", "band", "provider"]
     met = salted_join(probes, points.toDF(*keys, "b", "value_b"), keys, _POINTS_PER_SHARE)
     one, other = F.col("value_a"), F.col("value_b")
-    agrees = F.abs(one - other) <= TOLERANCE * F.greatest(F.abs(one), F.abs(other))
+    agrees = PARTS * F.abs(one - other) <= F.greatest(F.abs(one), F.abs(other))
     return met.where(agrees).groupBy("a", "b").agg(F.count("*").alias("agreeing"))
 
 
 def agreeing_series(values: DataFrame) -> DataFrame:
-    """(a, b, points, places, agreement) for series of different providers whose values agree.
+    """(a, b, shared, agreeing) for the series of different providers whose values agree.
 
-    `points` are the places and periods that two series have in common, except where both are zero,
-    and `agreement` is the share of those at which they agree. Series meet only through points at
-    which they nearly agree, and every pair that reaches the minimums above is found. `values` is
-    read several times.
+    `shared` counts the places and periods at which both have a value other than zero, and
+    `agreeing` those at which these agree. Series meet only through points at which they nearly
+    agree, and every pair that reaches the minimums above is found. The shared points are then
+    counted from the shorter series of each pair. `values` is read several times.
     """
-    hopeful = _agreeing_points(values).where(F.col("agreeing") >= MIN_POINTS * MIN_AGREEMENT)
-    values = values.select("series", "place", "period", "value")
+    values = values.where("value != 0")
+    sizes = materialize(values.groupBy("series").count(), "series_sizes")
+    pairs = materialize(_agreeing_points(values).where(F.col("agreeing") >= MIN_AGREEING), "pairs")
+    for side in "ab":
+        pairs = lookup_join(pairs, sizes.toDF(side, f"size_{side}"), [side])
+    pairs = pairs.selectExpr("*", "if(size_a <= size_b, a, b) AS series")
+    cells = values.select("series", "place", "period")
+    visits = salted_join(pairs, cells, ["series"], _POINTS_PER_SHARE)
+    visits = visits.withColumn("series", F.expr("if(series = a, b, a)"))
+    agreeing, shared = F.col("agreeing"), F.col("shared")
     return (
-        hopeful.join(values.toDF("a", "place", "period", "value_a"), "a")
-        .join(values.toDF("b", "place", "period", "value_b"), ["b", "place", "period"])
-        .where("value_a != 0 OR value_b != 0")
+        visits.join(cells, cells.columns, "left_semi")
         .groupBy("a", "b")
-        .agg(
-            F.count("*").alias("points"),
-            F.count_distinct("place").alias("places"),
-            (F.max("agreeing") / F.count("*")).alias("agreement"),
-        )
-        .where((F.col("points") >= MIN_POINTS) & (F.col("places") >= MIN_PLACES))
-        .where(F.col("agreement") >= MIN_AGREEMENT)
+        .agg(F.count("*").alias("shared"), F.max(agreeing).alias("agreeing"))
+        .where(agreeing * MIN_AGREEMENT.denominator >= shared * MIN_AGREEMENT.numerator)
     )

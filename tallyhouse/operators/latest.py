@@ -30,3 +30,14 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     """
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_winner"))
     return winners.select(*keys, "_winner.*")
+
+
+def median_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each key with the exact median of a column without nulls; of two middle values the lower.
+
+    Equal values are counted before the shuffle, so only a key's distinct values are sorted.
+    """
+    group, count = Window.partitionBy(*keys), F.col("count")
+    surplus = 2 * F.sum(count).over(group.orderBy(column)) - F.sum(count).over(group)
+    counted = rows.groupBy(*keys, column).count().withColumn("_surplus", surplus)
+    return counted.where(F.col("_surplus").between(0, 2 * count - 1)).select(*keys, column)

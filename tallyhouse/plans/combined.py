@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite_or_null
-from tallyhouse.functions.text import word_overlap
 from tallyhouse.operators.agreement import agreeing_series
 from tallyhouse.operators.columns import stack
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.latest import median_per_key
 from tallyhouse.operators.rejects import accepted
 from tallyhouse.plans import current, datasets
 from tallyhouse.sinks.warehouse import EXTERNAL, Warehouse
@@ -142,36 +143,34 @@ def homicide_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 def indicator_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose which differently labelled indicators of different providers measure the same thing.
 
-    The evidence is in the figures: the national yearly values of a proposed pair agree wherever
-    both have one. `label_overlap` is the share of words that the labels have in common. A pair
-    is 'strong' if it was seen in at least five countries, else 'weak'. The figures in
+    The evidence is in the national annual figures other than zero. Of the countries and years that
+    a proposed pair has in common, at least four, and three in five, agree within 1%. The figures in
     `provider_series` take part if that input is delivered.
     """
-    inputs = Inputs(spark, data_dir)
-    national = all_observations(inputs).withColumn("year", F.year("date"))
+    inputs, labels = Inputs(spark, data_dir), ("source", "indicator", "measure")
+    national = all_observations(inputs).where("frequency = 'A'").withColumn("year", F.year("date"))
     national = national.where(f"NOT startswith(source, 'stats_') OR {NATIONAL_FIGURE}")
     if "provider_series" in inputs:
-        further = inputs["provider_series"].withColumn("value", finite_or_null(F.col("value")))
-        national = stack([national, inputs.codes.attach(further, "country")])
-    labels = ("source", "indicator", "measure")
-    yearly = (
+        national = stack([national, inputs.codes.attach(inputs["provider_series"], "country")])
+    figures = (
         national.withColumnsRenamed({"country_code": "place", "year": "period"})
-        .dropna(subset=["place", "period", "value"])
-        .groupBy(*labels, "place", "period")
-        # The median over a year's revisions and periods is not moved by single slips.
-        .agg(F.percentile_approx("value", 0.5, 100).alias("value"))
+        .dropna(subset=["indicator", "place", "period"])
+        .where(finite_or_null(F.col("value")) != 0)
+    )
+    # The median over a year's revisions is not moved by single slips.
+    yearly = materialize(
+        median_per_key(figures, [*labels, "place", "period"], "value")
         .withColumn("series", F.xxhash64(*labels))
-        .withColumn("provider", F.substring_index("source", "_", 1))
+        .withColumn("provider", F.substring_index("source", "_", 1)),
+        "yearly",
     )
-    yearly = materialize(yearly, "yearly")
-    pairs, names = agreeing_series(yearly), yearly.select("series", *labels).distinct()
+    pairs = materialize(agreeing_series(yearly), "agreeing")
+    names = yearly.select("series", F.struct(*labels)).distinct()
     for side in "ab":
-        pairs = pairs.join(names.toDF(side, *[f"{label}_{side}" for label in labels]), side)
-    return pairs.where("indicator_a != indicator_b").select(
-        *[f"{label}_{side}" for side in "ab" for label in labels],
-        "points",
-        F.col("places").alias("countries"),
-        "agreement",
-        word_overlap(F.col("indicator_a"), F.col("indicator_b")).alias("label_overlap"),
-        F.when(F.col("places") >= 5, "strong").otherwise("weak").alias("evidence"),
+        pairs = lookup_join(pairs, names.toDF(side, f"name_{side}"), [side])
+    ends = {"a": F.least("name_a", "name_b"), "b": F.greatest("name_a", "name_b")}
+    return pairs.select(
+        *[ends[side][label].alias(f"{label}_{side}") for side in ends for label in labels],
+        F.col("shared").alias("shared_points"),
+        F.col("agreeing").alias("agreeing_points"),
     )

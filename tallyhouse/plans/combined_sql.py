@@ -81,3 +81,30 @@ SELECT country_code, year, feed.mean AS feed_rate, cubes.mean AS cube_rate, valu
 FROM feed FULL JOIN cubes USING (country_code, year) FULL JOIN stats USING (country_code, year)
 WHERE sources >= 2
 """
+
+INDICATOR_LABEL_MATCHING = f"""
+WITH figure AS MATERIALIZED (
+    SELECT source, indicator, measure, country_code, year, quantile_disc(value, 0.5) AS value
+    FROM (
+        SELECT *, year(date) AS year FROM ({UNIFIED_OBSERVATIONS})
+        WHERE frequency = 'A' AND (
+            NOT starts_with(source, 'stats_')
+            OR dimension = 'Total' AND category = 'Total' AND sex = 'Total'
+        )
+        UNION ALL BY NAME
+        {coded("FROM provider_series")}
+    )
+    WHERE indicator IS NOT NULL AND isfinite(value) AND value != 0
+    GROUP BY ALL
+)
+SELECT a.source AS source_a, a.indicator AS indicator_a, a.measure AS measure_a,
+       b.source AS source_b, b.indicator AS indicator_b, b.measure AS measure_b,
+       count(*) AS shared_points,
+       count(*) FILTER (100 * abs(a.value - b.value) <= greatest(abs(a.value), abs(b.value)))
+           AS agreeing_points
+FROM figure a JOIN figure b USING (country_code, year)
+WHERE a.source < b.source AND split_part(a.source, '_', 1) != split_part(b.source, '_', 1)
+    AND a.indicator != b.indicator
+GROUP BY ALL
+HAVING agreeing_points >= 4 AND 5 * agreeing_points >= 3 * shared_points
+"""

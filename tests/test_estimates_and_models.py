@@ -18,7 +18,6 @@ from tallyhouse.plans import (
     current_sql,
     incidents,
     loads_sql,
-    marts_sql,
     models,
     series,
 )
@@ -206,7 +205,7 @@ def test_series_that_agree_are_found_among_unrelated_ones(spark):
     rows += [(f"other {n}", *cell, chance.uniform(-20, 50)) for n in range(30) for cell in cells]
     values = frame(spark, "series string, place string, period int, value double", rows)
     found = agreeing_series(values.withColumn("provider", F.col("series")))
-    assert_rows(found.select("a", "b", "points"), [("exact", "sparse", 70)])
+    assert_rows(found.select("a", "b", "shared"), [("exact", "sparse", 70)])
 
 
 def test_no_pair_is_missed_whatever_the_coverage(spark):
@@ -215,51 +214,17 @@ def test_no_pair_is_missed_whatever_the_coverage(spark):
         truth = {(f"p{p}", year): chance.uniform(1, 9) for p in range(200) for year in range(5)}
         rows += [("wide", pair, *cell, value) for cell, value in truth.items()]
         few = [(f"p{p}", year) for p in chance.sample(range(200), 6) for year in range(5)]
-        factors = [0.9801] * 18 + [0.979 if pair % 2 else 1] * 12
+        factors = [0.9901] * 18 + [0.9899 if pair % 2 else 1] * 12
         rows += [("narrow", 100 + pair, *cell, truth[cell] * f) for cell, f in zip(few, factors)]
     rows += [("xy"[n], n, f"p{place}", 0, 1.0) for n in (-1, -2) for place in range(20)]
     schema = "provider string, series int, place string, period int, value double"
     values = frame(spark, schema, rows)
-    expected = [(100 + pair, pair, 30, 6, 0.6 if pair % 2 else 1.0) for pair in range(40)]
-    assert_rows(agreeing_series(values), expected)
-
-
-@pytest.fixture(scope="module")
-def proposed(spark, data_dir):
-    return combined.indicator_label_matching(spark, data_dir).collect()
-
-
-def test_proposals_among_the_further_series_equal_those_of_comparing_all_with_all(proposed, duck):
-    expected = duck.sql(f"""
-        WITH codes AS (
-            SELECT alias, min(iso3) AS code FROM ({marts_sql.COUNTRY_LOOKUP}) GROUP BY ALL
-        ),
-        points AS (
-            SELECT (source, indicator, measure) AS series, split_part(source, '_', 1) AS provider,
-                   indicator, code, year, quantile_disc(value, 0.5) AS value
-            FROM provider_series JOIN codes ON alias = country
-            WHERE isfinite(value) AND code IS NOT NULL AND year IS NOT NULL GROUP BY ALL
-        ),
-        varied AS (
-            FROM points QUALIFY count(DISTINCT nullif(value, 0)) OVER (PARTITION BY series) >= 4
-        )
-        SELECT a.indicator, b.indicator, count(*)
-        FROM varied a JOIN varied b USING (code, year)
-        WHERE a.provider < b.provider AND a.indicator != b.indicator
-            AND (a.value, b.value) != (0, 0)
-        GROUP BY a.series, b.series, a.indicator, b.indicator
-        HAVING count(*) >= 10 AND count(DISTINCT code) >= 3 AND
-            avg((abs(a.value - b.value) <= 0.02 * greatest(abs(a.value), abs(b.value)))::INT) >= 0.6
-    """).fetchall()
-    further = {name for (name,) in duck.sql("SELECT indicator FROM provider_series").fetchall()}
-    found = [(row.indicator_a, row.indicator_b, row.points) for row in proposed]
-    assert expected
-    assert_rows([row for row in found if further.issuperset(row[:2])], expected)
+    expected = [(100 + pair, pair, 30, 18 if pair % 2 else 30) for pair in range(40)]
+    assert_rows(agreeing_series(values), [*expected, (-2, -1, 20, 20)])
 
 
-def test_the_providers_homicide_rates_are_proposed_as_one(proposed, duck):
-    further = {name for (name,) in duck.sql("SELECT indicator FROM provider_series").fetchall()}
-    found = [row for row in proposed if not further >= {row.indicator_a, row.indicator_b}]
+def test_the_providers_homicide_rates_are_proposed_as_one(spark, data_dir, duck):
+    found = combined.indicator_label_matching(spark, data_dir).collect()
     same = ("Homicide rate", combined.FEED_HOMICIDE_RATE, "Homicide victims")
     shared = duck.sql(f"""
         SELECT count(cube_rate + feed_rate), count(cube_rate + stats_rate),
@@ -268,6 +233,3 @@ def test_the_providers_homicide_rates_are_proposed_as_one(proposed, duck):
     """).fetchall()[0]
     comparable = {pair for pair, points in zip(combinations(same, 2), shared) if points >= 20}
     assert comparable and comparable <= {(row.indicator_a, row.indicator_b) for row in found}
-    strong = {(row.indicator_a, row.indicator_b) for row in found if row.evidence == "strong"}
-    assert strong <= set(combinations(same, 2))
-    assert all((row.evidence == "strong") == (row.countries >= 5) for row in found)
