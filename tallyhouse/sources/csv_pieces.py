@@ -9,6 +9,8 @@ a shuffle.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,9 @@ from tallyhouse.sources.landing import loose_files
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import materialize
 
-# A loose file of more bytes than this is read in pieces, which are no larger but for a last line.
+# A loose file of more bytes than this is read in pieces, which are no larger but for one line.
 PIECE_BYTES_SETTING = "spark.tallyhouse.csvPieceBytes"
-PIECE_BYTES = 16 * 1024 * 1024
+PIECE_BYTES = 8 * 1024 * 1024
 
 # Spark reads thousands of stored rows at a time, but never those of two row groups.
 _ONE_PIECE_AT_A_TIME = {"parquet.block.row.count.limit": "1"}
@@ -39,15 +41,26 @@ _FILE = ["file_id", "file_path", "dataset"]
 _PIECE = ["file_id", "split", "line_no"]
 
 
-def _glued(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive lines of one split into texts of about `size` bytes."""
+def _stretches(
+    batches: Iterator[pa.RecordBatch], size: int
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The batches, cut where a split ends and every `size` bytes; each part with its label."""
+    passed = 0
     for batch in batches:
-        widths = pc.binary_length(batch["text"]).to_numpy()
-        labels = [batch["file_id"], batch["split"], (np.cumsum(widths) - widths) // size]
-        firsts = np.flatnonzero(np.append(True, np.diff(labels).any(axis=0)))
-        lines = pa.ListArray.from_arrays(np.append(firsts, len(batch)), batch["text"])
-        pieces = batch.drop_columns("text").take(firsts)
-        yield pieces.append_column("text", pc.binary_join(lines, ""))
+        ends = passed + np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        labels = np.array([batch["file_id"], batch["split"], ends // size])
+        cuts = np.flatnonzero(np.diff(labels).any(axis=0)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield tuple(labels[:, start]), batch[start:end]
+        passed = ends[-1]
+
+
+def _glued(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join lines into texts of about `size` bytes, each with the other columns of its first."""
+    for _, stretches in groupby(_stretches(batches, size), itemgetter(0)):
+        lines = pa.concat_batches(map(itemgetter(1), stretches))
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines["text"]), "")
+        yield lines[:1].drop_columns("text").append_column("text", text)
 
 
 def read_pieces(spark: SparkSession, folder: str, size: int) -> DataFrame:
