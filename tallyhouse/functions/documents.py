@@ -5,6 +5,7 @@ large value, so such a document is cut into the texts of its elements with `read
 parser passes some numbers through doubles; `with_literal_numbers` keeps their digits out of reach.
 """
 
+import json
 import re
 from collections.abc import Iterable
 from functools import reduce
@@ -60,8 +61,15 @@ def with_literal_numbers(body: Column, key: str) -> Column:
     A quote between a letter and a colon can only end a key, so nothing inside a string is touched,
     and the text stays exactly as valid as it was.
     """
+
+    def marked(name: str) -> Column:
+        return F.regexp_replace(body, rf'"{name}"\s*+:\s*+({_NUMBER})', f'"{key}":"{opening}$1"')
+
+    # Java is much faster on text that stays ASCII, and with a pattern that starts literally.
+    opening = json.dumps(_LITERAL)[1:-1].replace("\\", "\\\\")
     spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
-    return F.regexp_replace(body, rf'("{spelled}"\s*+:\s*+)({_NUMBER})', f'$1"{_LITERAL}$2"')
+    escapes = sorted({f"\\u{ord(letter) >> 4:03x}" for letter in key})
+    return F.when(reduce(or_, map(body.contains, escapes)), marked(spelled)).otherwise(marked(key))
 
 
 def with_plain_numbers(text: Column) -> Column:
