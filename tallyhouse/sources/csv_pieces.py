@@ -26,12 +26,13 @@ from tallyhouse.sources.delimited import (
     record_lines,
     split_fields,
     with_texts,
+    without_order_mark,
 )
 from tallyhouse.sources.landing import loose_files
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import materialize
 
-# A loose file of more bytes than this is read in pieces, which are no larger but for one line.
+# A file of more bytes than this is read in pieces, which are no larger but for one line.
 PIECE_BYTES_SETTING = "spark.tallyhouse.csvPieceBytes"
 PIECE_BYTES = 8 * 1024 * 1024
 
@@ -82,6 +83,17 @@ def read_pieces(spark: SparkSession, folder: str, size: int) -> DataFrame:
     return lines.mapInArrow(partial(_glued, size=size), lines.schema)
 
 
+def cut_pieces(files: DataFrame, size: int) -> DataFrame:
+    """Like `read_pieces` for rows that hold a whole file in `csv_text`."""
+    text = F.concat(without_order_mark(F.col("csv_text")), F.lit("\n"))
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{0,{size}}}[^\n]*+\n"), 0)
+    return (
+        files.select(*_FILE, F.posexplode(pieces).alias("line_no", "text"))
+        .withColumn("split", F.lit(0))
+        .repartition(files.sparkSession.sparkContext.defaultParallelism, *_PIECE)
+    )
+
+
 def _lines_from(inside: Column) -> Column:
     """The records of a piece. If it starts `inside` quotes, the first is the rest of another."""
     return record_lines(F.concat(F.when(inside, '"').otherwise(""), "text"))
@@ -153,16 +165,18 @@ def records_of_pieces(pieces: DataFrame, header_steps: Sequence[Step] = ()) -> D
 
 
 def csv_records(inputs: Inputs, name: str, header_steps: Sequence[Step] = ()) -> DataFrame:
-    """`quoted_records` of an input, whose large loose files are split between tasks."""
+    """`quoted_records` of an input, whose large files are split between tasks."""
     spark, folder = inputs.spark, inputs.loose_folder(name)
-    if not folder:
-        return quoted_records(inputs.files(name), header_steps)
     size = int(spark.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))
-    files, is_csv = loose_files(spark, folder, "dataset string"), is_csv_name(F.col("file_path"))
-    small = files.where(F.col("length") <= size).selectExpr(*_FILE, "text AS csv_text")
-    large = files.where(F.col("length") > size).select(*_FILE)
+    if folder:
+        files = loose_files(spark, folder, "dataset string").withColumnRenamed("text", "csv_text")
+    else:
+        files = inputs.files(name).withColumn("length", F.zeroifnull(F.octet_length("csv_text")))
+    small = files.where(F.col("length") <= size).select(*_FILE, "csv_text")
+    large, is_csv = files.where(F.col("length") > size), is_csv_name(F.col("file_path"))
     # A large file of another type is rejected by its name, without being read.
-    whole = quoted_records(stack([small, large.where(~is_csv)]), header_steps)
+    whole = quoted_records(stack([small, large.where(~is_csv).select(*_FILE)]), header_steps)
     if large.where(is_csv).isEmpty():
         return whole
-    return stack([whole, records_of_pieces(read_pieces(spark, folder, size), header_steps)])
+    pieces = read_pieces(spark, folder, size) if folder else cut_pieces(large.where(is_csv), size)
+    return stack([whole, records_of_pieces(pieces, header_steps)])

@@ -117,6 +117,10 @@ def is_csv_name(path: Column) -> Column:
     return F.lower(path).endswith(".csv")
 
 
+def without_order_mark(text: Column) -> Column:
+    return F.regexp_replace(text, r"\A\uFEFF", "")
+
+
 def record_lines(text: Column) -> Column:
     """The non-empty records of CSV text, as they are written. Quoted fields may span lines."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(f"{_FIELD}(?:,{_FIELD})*+"), 0), "")
@@ -142,7 +146,7 @@ def quoted_records(files: DataFrame, header_steps: Sequence[Step] = ()) -> DataF
     .csv gives one such record. `header_steps` work on the `names` while there is one row per file.
     """
     is_csv = is_csv_name(F.col("file_path"))
-    lines = record_lines(F.regexp_replace("csv_text", r"\A\uFEFF", ""))
+    lines = record_lines(without_order_mark(F.col("csv_text")))
     body = F.when(is_csv, F.slice("lines", 2, F.size("lines"))).otherwise(F.array(F.lit(None)))
     return (
         files.withColumn("lines", evaluated_once(F.when(is_csv, lines)))

@@ -60,14 +60,19 @@ def test_a_large_file_with_quoted_line_breaks_loads_in_many_tasks(
     assert_rows(loaded, [(row_no, *row) for row_no, row in enumerate(rows, 2)])
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 25])
-def test_pieces_give_the_records_of_whole_files(spark, tmp_path, landing, settings, piece_bytes):
+@pytest.mark.parametrize("piece_bytes, packed", [(1, False), (25, False), (10, True)])
+def test_pieces_give_the_records_of_whole_files(
+    spark, tmp_path, landing, settings, piece_bytes, packed
+):
     # The files are random signs, made up to put stray and unclosed quotes at every cut.
     chance, signs = random.Random(2), [*'""",,,aé\n\n\n', "\r\n", "\r", '5"']
-    for number in range(60):
-        text = "".join(chance.choices(signs, k=chance.randint(0, 150)))
-        (landing / f"a {number}+.csv").write_bytes(f"{text}\n".encode())
-    (landing / "other.txt").write_text("a,b\n" * 20)
+    texts = ["".join(chance.choices(signs, k=chance.randint(0, 150))) for _ in range(60)]
+    files = {f"a {n}+.csv": f"{'\ufeff' * (n % 2)}{text}\n" for n, text in enumerate(texts)}
+    files["other.txt"] = "a,b\n" * 20
+    for name, text in files.items():
+        (landing / name).write_bytes(text.encode())
+    if packed:
+        write_inputs(tmp_path, csv_files=[(n, f, "one", files[f]) for n, f in enumerate(files)])
 
     def read() -> list:
         records = csv_records(Inputs(spark, str(tmp_path)), "csv_files")
