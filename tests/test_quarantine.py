@@ -1,18 +1,21 @@
 """Recovering quarantined rows. The faulty records are made up for the tests."""
 
+import re
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
-from itertools import count
+from itertools import batched, count
 
 import pytest
 
 from tallyhouse.plans.loads import surrogate_key
+from tallyhouse.plans.loads_sql import LOAD_EVENT_CSV
 from tallyhouse.plans.manifest import standard_manifest
 from tallyhouse.plans.quarantine import RELAXED_RULES, quarantine_replay, replay_all
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.sources.tables import Inputs
-from tests.files import page_stream, report, workbook
-from tests.helpers import assert_rows, countries, write_inputs
+from tests.files import page_stream, read_report, read_workbook, report, workbook
+from tests.helpers import assert_rows, countries, stored_rows, write_inputs
 
 QUAKES = """header
 0,2022-03-01 10:00:00,good,1,2,3,4,5,true,x
@@ -96,3 +99,32 @@ def test_an_interrupted_recovery_loses_and_doubles_no_row(spark, warehouse, load
         rows = warehouse.read(f"external_data.stats_{table}")
         assert_rows(rows.selectExpr("value", "id = 1"), [(1.0, True), (None, False)])
     assert warehouse.read("quarantine.stats").count() == 5
+
+
+def test_the_sample_gains_just_the_rows_that_the_rules_now_allow(spark, data_dir, duck):
+    gains = Counter()
+    for file in stored_rows(data_dir, "report_files"):
+        pages = dict(enumerate(read_report(file["content"]) or []))
+        lines = [line for page in set(file["table_pages"]) for line in pages.get(page, [])[3:]]
+        plain = (" ".join(line.replace("GTI", "").split()) for line in lines)
+        several_words = re.compile(r"\d+( \S+){2,}( [+-]?\d+(\.\d+)?){2}").fullmatch
+        gains[f"ranking_{file['edition']}"] += len([*filter(several_words, plain)])
+    for file in stored_rows(data_dir, "workbooks"):
+        rows = read_workbook(file["file_path"], file["content"]) or {}
+        column = {name.lower(): place for place, name in reversed(rows.pop(1, {}).items())}
+        for cells in rows.values():
+            year, value = (cells.get(column.get(name), "") for name in ("year", "value"))
+            dated = re.fullmatch(r"(\d{4}(\.0)?)?", str(year))
+            gains[f"stats_{file['dataset']}"] += bool(dated and value in ("n/a", ".."))
+    text = "replace(csv_text, ',n/a,', ',,')"
+    blanked = f"SELECT * REPLACE ({text} AS csv_text) FROM main.quake_files"
+    relaxed = duck.sql(f"WITH quake_files AS ({blanked}) FROM ({LOAD_EVENT_CSV})")
+    gains["earthquakes"] = len(relaxed) - len(duck.sql(LOAD_EVENT_CSV))
+
+    before, after, again = batched(sorted(quarantine_replay(spark, data_dir).collect()), 6)
+    assert [row[1:] for row in after] == [row[1:] for row in again]
+    for old, new in zip(before, after):
+        gained = new.row_count - old.row_count
+        assert gained == old.quarantined - new.quarantined == gains[new.table_name]
+        assert new.distinct_ids == (None if new.table_name == "earthquakes" else new.row_count)
+    assert len(+gains) >= 4
