@@ -11,8 +11,9 @@ from tallyhouse.storage import materialize
 COLUMNS = ("lang", "rank", "phrase", "count", "left_count", "right_count", "lang_words", "score")
 SCORE_SCALE = 1_000_000
 
-# Spark limits a ranking in the map tasks only up to rank 1000, so a language is ranked in shares.
-_RANKED_SHARES = 128
+# Spark limits a ranking in the map tasks only up to rank 1000, so a language is dealt into shares,
+# of which this many leaders are needed each.
+_LEADERS_PER_SHARE = 250
 
 # Every way to cut a phrase in two, as its first and its second parts.
 _PARTS = """inline(flatten(transform(sequence(1, n_words - 1), cut -> array(
@@ -58,18 +59,33 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """Little more than each language's `top` rows by `standing`, and all of those.
+
+    The leaders of all shares make up `top` rows, so nothing behind the last of them can count.
+    """
+    shares = -(-top // _LEADERS_PER_SHARE)
+    dealt = scored.select("lang", "standing", F.pmod(F.xxhash64("phrase"), shares).alias("share"))
+    cutoffs = (
+        top_per_key(dealt, ["lang", "share"], [F.col("standing")], _LEADERS_PER_SHARE, "rank")
+        .groupBy("lang")
+        .agg(F.when(F.count("*") >= top, F.max("standing")).alias("cutoff"))
+    )
+    judged = lookup_join(scored, materialize(cutoffs, "cutoffs"), ["lang"])
+    return judged.where("cutoff IS NULL OR standing <= cutoff")
+
+
 def rank_collocations(
     counts: DataFrame, max_words: int = 3, nested_percent: int = 50, top: int = 2000
 ) -> DataFrame:
     """`mine_collocations` for the stored result of `count_phrases`."""
     candidates = materialize(_standing_alone(counts, nested_percent), "candidates")
     scored = _weakest_cuts(candidates, counts.where(F.col("n_words").between(1, max_words - 1)))
-    order = [F.desc("score"), F.desc("count"), F.col("phrase")]
-    shares = scored.withColumn("share", F.pmod(F.xxhash64("phrase"), _RANKED_SHARES))
-    leaders = top_per_key(shares, ["lang", "share"], order, top, "rank")
+    standing = F.expr("named_struct('score', -score, 'count', -count, 'phrase', phrase)")
+    scored = materialize(scored, "scored_phrases").withColumn("standing", standing)
     totals = counts.where("n_words = 0").groupBy("lang").agg(F.sum("count").alias("lang_words"))
     return (
-        top_per_key(leaders, ["lang"], order, top, "rank")
+        top_per_key(_contenders(scored, top), ["lang"], [F.col("standing")], top, "rank")
         .join(broadcast_if_small(totals), "lang")
         .select(*COLUMNS)
     )
