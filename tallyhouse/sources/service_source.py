@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.service import Service, fetch_page
 from tallyhouse.storage import materialize
+
 FORMAT = "indicator_service"
 
 _PAGES = pa.schema({"indicator_id": "string", "page": "int32", "body": "string", "error": "string"})
