@@ -345,6 +345,14 @@ def _with_inherited(trees: DataFrame) -> DataFrame:
     return heirs.join(inherited, "heir")
 
 
+def _with_bounds(member: Column) -> Column:
+    """A conversation with the starts and ends of what it sees, `inherited` tokens first."""
+    last, first = F.get("nodes", member["last_node"]), F.col("inherited")
+    spans = F.array_append(last["ancestors"], last.dropFields("ancestors", "weight", "key"))
+    own = F.flatten(F.transform(spans, lambda s: F.array(first + s["start"], first + s["end"])))
+    return member.withField("bounds", F.concat(F.array(F.lit(0), first), F.ifnull(own, F.array())))
+
+
 def read_back(trees: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Each conversation as a model sees it, decoded from the tokens that its last turn attends to.
 
@@ -355,13 +363,9 @@ def read_back(trees: DataFrame, vocabulary_file: str | None = None) -> DataFrame
     schema = to_arrow_schema(StructType.fromDDL(CONVERSATION_SCHEMA))
 
     def conversations(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
-        ids, nodes = tree["input_ids"].values.to_numpy(), tree["nodes"].as_py()
-        loss_mask, first = tree["loss_mask"].values.to_numpy(False), tree["inherited"].as_py()
-        for member in tree["conversations"].as_py():
-            last = None if member["last_node"] is None else nodes[member["last_node"]]
-            spans = [*last["ancestors"], last] if last else []
-            own = [np.arange(first + span["start"], first + span["end"]) for span in spans]
-            seen = np.concatenate([np.arange(first), *own])
+        ids, loss_mask = (tree[name].values.to_numpy(False) for name in ("input_ids", "loss_mask"))
+        for member in tree["members"].as_py():
+            seen = np.concatenate([np.arange(*span) for span in batched(member["bounds"], 2)])
             formatted = encoder.decode(ids[seen])
             yield member | {
                 "turns": parse(formatted),
@@ -386,4 +390,6 @@ def read_back(trees: DataFrame, vocabulary_file: str | None = None) -> DataFrame
         "nodes",
         "conversations",
     )
-    return whole.union(completed).mapInArrow(decode, CONVERSATION_SCHEMA)
+    members = F.transform("conversations", _with_bounds).alias("members")
+    needed = whole.union(completed).select("input_ids", "loss_mask", members)
+    return needed.mapInArrow(decode, CONVERSATION_SCHEMA)
