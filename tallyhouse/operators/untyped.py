@@ -16,6 +16,7 @@ from tallyhouse.functions.sql import literal, literal_list, quoted
 from tallyhouse.functions.text import matches
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.latest import top_per_key
+from tallyhouse.operators.numbering import with_unique_id
 from tallyhouse.operators.profiling import INFERRED_TYPES, fields_of, fitting_types, narrowest_type
 from tallyhouse.operators.rejects import REJECTION, accepted
 from tallyhouse.storage import materialize
@@ -23,7 +24,7 @@ from tallyhouse.storage import materialize
 PLAIN_COLUMNS = 2_000
 OTHER_COLUMNS = "other_columns"
 
-_COLUMN = ["table_name", "column_name"]
+_COLUMN, _HEADER = ["table_name", "column_name"], ["table_name", "names"]
 # A cell that is hardly the name of a column. A year may well be one.
 _VALUE = rf"(?!\d{{4}}\z)(?:{TYPE_PATTERNS['double']})|{TYPE_PATTERNS['boolean']}"
 
@@ -90,12 +91,14 @@ def _stored_columns(columns: DataFrame) -> dict[tuple[str, str], list[str]]:
     return users
 
 
-def _other_fields(headers: DataFrame, columns: DataFrame) -> DataFrame:
-    """For each `_header`, the index, name and type of its columns that are not plain."""
-    named = headers.selectExpr("table_name", "_header", "posexplode(names) AS (at, column_name)")
+def _with_others(headers: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add `_others`: the index, name and type of a header's columns that are not plain."""
+    headers = materialize(with_unique_id(headers, "header"), "headers")
+    named = headers.selectExpr("table_name", "header", "posexplode(names) AS (at, column_name)")
     typed = lookup_join(named, columns.where("NOT is_plain"), _COLUMN)
     fields = F.sort_array(F.collect_list(F.struct("at", "column_name", "data_type")))
-    return typed.groupBy("_header").agg(fields.alias("_others"))
+    others = typed.groupBy("header").agg(fields.alias("_others"))
+    return headers.join(others, "header", "left").drop("header")
 
 
 def _other_values() -> str:
@@ -128,15 +131,13 @@ def with_typed_columns(
             layouts[user][stored] = name
 
     routed = checked.withColumn("table_name", F.when(F.col(REJECTION).isNull(), table))
-    routed = routed.withColumn("_header", F.sha2(F.to_json(F.struct("table_name", "names")), 256))
-    headers = routed.select("table_name", "_header", "names").dropna().distinct()
+    headers = routed.select(*_HEADER).dropna().distinct()
     if (OTHER_COLUMNS, "map") in users:
-        headers = materialize(headers, "headers")
-        headers = headers.join(_other_fields(headers, columns), "_header", "left")
+        headers = _with_others(headers, columns)
     wanted = F.expr(f"CAST(array{literal_list(name for name, _ in users)} AS array<string>)")
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    headers = headers.withColumn("_places", places).drop("table_name", "names")
-    placed = lookup_join(routed, materialize(headers, "headers"), ["_header"], "left")
+    headers = materialize(headers.withColumn("_places", places), "headers")
+    placed = lookup_join(routed, headers, _HEADER, "left")
     return placed.selectExpr(*checked.drop("names", "texts").columns, *typed), dict(layouts)
 
 
