@@ -36,7 +36,7 @@ _FOLDED = bytes.maketrans(
 _GAP = re.compile(f"[ \t{_BREAKS}]".encode())
 _NOTHING, _SPACE = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
 
-_RUNS = "partition long, lang string, depths binary, words binary, counts binary"
+_RUNS = "partition int, lang string, depths binary, words binary, counts binary"
 _COUNTS = "lang string, phrase string, n_words int, count long"
 
 # Ranges are drawn from a sample of this much text for each, and from one phrase in so many.
@@ -211,7 +211,7 @@ class _Tally:
         cuts = nodes_before[np.append(opens, True)]
         return pa.record_batch(
             {
-                "partition": partitions[opens],
+                "partition": partitions[opens].astype(np.int32),
                 "lang": self._languages.values.take(languages[opens]),
                 "depths": cut_bytes(depths.astype(np.uint8), cuts).cast(pa.binary()),
                 "words": cut_bytes(letters, word_offsets[cuts]).cast(pa.binary()),
@@ -315,4 +315,7 @@ def count_phrases(
         pa.default_memory_pool().release_unused()
         return _merge_partition(runs, min_count)
 
-    return sorted_runs(docs, max_words, limits).groupBy("partition").applyInArrow(merge, _COUNTS)
+    # The partitions are dealt out in turn; hashing so few would give some tasks several times more.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = sorted_runs(docs, max_words, limits).repartitionById(tasks, "partition")
+    return runs.groupBy("partition").applyInArrow(merge, _COUNTS)
