@@ -5,8 +5,6 @@ pays for one shuffle to also give each file a narrow range of countries.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.columns import stack_tagged
 from tallyhouse.plans.manifest import KEY, standard_manifest
-from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.storing import reload_dataset
 from tallyhouse.plans.views import GULF_STATES
-from tallyhouse.session import changed_settings, side_by_side
-from tallyhouse.sinks.loading import (
-    UNSORTED_WRITES,
-    Target,
-    load_tables,
-    read_dataset,
-    stored_tables,
-)
+from tallyhouse.sinks.loading import Target, load_tables, read_dataset, stored_tables
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
 
@@ -71,14 +62,12 @@ def cluster_by_country(
 
     Run it after large loads. Without a `warehouse`, the tables are built from the inputs first.
     """
-    manifest = standard_manifest()
-    facts = [dataset for dataset in manifest.datasets if dataset.target.cluster_by]
-    if warehouse is None:
-        warehouse = Warehouse.scratch(spark)
-        refresh(warehouse, Inputs(spark, data_dir), replace(manifest, datasets=facts, views=()))
-    targets, reach = [dataset.target for dataset in facts], {}
-    with changed_settings(spark, UNSORTED_WRITES):
-        side_by_side(spark, partial(cluster_dataset, warehouse), targets)
-    for target in targets:
-        reach |= region_reach(warehouse, target, states)
+    inputs = None if warehouse else Inputs(spark, data_dir)
+    warehouse, reach = warehouse or Warehouse.scratch(spark), {}
+    for dataset in standard_manifest().datasets:
+        if dataset.target.cluster_by:
+            if inputs:
+                reload_dataset(warehouse, inputs, dataset)
+            cluster_dataset(warehouse, dataset.target)
+            reach |= region_reach(warehouse, dataset.target, states)
     return stack_tagged(reach, "table_name")
