@@ -12,9 +12,10 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.geo import AXES, chord_km, great_circle_km
-from tallyhouse.operators.columns import stack
+from tallyhouse.functions.geo import AXES, chord_km, great_circle_km, squared_chord
+from tallyhouse.operators.columns import named, stack
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.storage import materialize
 
@@ -42,20 +43,28 @@ def _parts(places: DataFrame, side: float, finest: bool) -> DataFrame:
 
 def _narrowed(searching: DataFrame, parts: DataFrame, decimals: int, leaf_places: int) -> DataFrame:
     """Each point with its `best` (distance, label) so far, and the parts that are still `open`."""
-    point = F.col("point")
+    # A visit takes few bytes and much work, so Spark must not size its tasks by bytes.
+    tasks = int(searching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searching, point = searching.repartition(tasks, "point"), F.col("point")
 
     def standing(position: Column) -> Column:
         steps = F.floor(great_circle_km(point, position) * 10**decimals + 0.5)
         return F.struct((steps / 10**decimals).alias("distance_km"), F.col("first.label"))
 
-    in_box = [F.least(F.greatest(point[a], f"low.{a}"), f"high.{a}").alias(a) for a in AXES]
+    in_box = {a: F.least(F.greatest(point[a], f"low.{a}"), f"high.{a}") for a in AXES}
+    # Plain arithmetic first rules out the parts that cannot even tie, which are nearly all.
+    nearest = F.sqrt(F.min(squared_chord(point, F.col("first"))))
+    limits = lookup_join(searching, parts, ["cell"]).groupBy("point")
+    limits = limits.agg(((nearest + 2 * 10**-decimals) ** 2).alias("limit"))
+    limited = searching.join(limits, "point")
     is_leaf = (F.col("places") <= leaf_places).alias("is_leaf")
-    bound = standing(F.struct(*in_box)).alias("bound")
+    bound = standing(F.struct(*named(in_box))).alias("bound")
     hope = F.struct(bound, F.col("part").alias("cell"), is_leaf)
     best = F.min(F.least("best", standing(F.col("first"))))
     hopes = F.collect_list(F.when(F.col("places") > 1, hope))
     return (
-        lookup_join(searching, parts, ["cell"])
+        lookup_join(limited, parts, ["cell"])
+        .where(squared_chord(point, F.struct(*named(in_box))) <= F.col("limit"))
         .groupBy("point")
         .agg(best.alias("best"), hopes.alias("open"))
         .withColumn("open", F.filter("open", lambda part: part["bound"] < F.col("best")))
@@ -76,10 +85,11 @@ def nearest_places(
     """
     reach = chord_km(radius_km + 10**-decimals)
     # A power of two, so that the parts of a cell fill it exactly.
-    side = 2.0 ** math.ceil(math.log2(reach))
+    side = 2.0 ** math.ceil(math.log2(2 * reach))
     places = materialize(places.groupBy(*AXES).agg(F.min("label").alias("label")), "places")
     places = places.withColumns({"cell": _cell(side), "is_leaf": F.lit(False)})
-    searching = points.select(F.struct("*").alias("point"), F.lit(None).alias("best"))
+    standing = StructType().add("distance_km", "double").add(places.schema["label"])
+    searching = points.select(F.struct("*"), F.lit(None).cast(standing)).toDF("point", "best")
     for axis in AXES:
         ends = [F.floor((F.col("point")[axis] + way * reach) / side) for way in (-1, 1)]
         searching = searching.withColumn(axis, F.explode(F.sequence(*ends)))
