@@ -37,6 +37,9 @@ class RunDetector:
 
     At most two catchers of each size are set at a time, and a catcher sleeps until the last word of
     its block comes again. A word of ordinary prose therefore costs about one look-up.
+
+    So does a word of a long loop. A block that shares a whole period with an open run can only
+    recur as a part of that run, so its catcher is taken down until the run ends.
     """
 
     def __init__(self, min_repeats: int = 4, min_words: int = 6):
@@ -53,17 +56,21 @@ class RunDetector:
         words, hashes, catchers = self._words, self._prefix_hashes, self._catchers
         squares, running, ended = self._open, hashes[-1], []
         for count, word in enumerate(more, len(words) + 1):
-            if squares:
-                ended += self._close([period for period in squares if words[-period] != word])
+            if squares and (broken := [period for period in squares if words[-period] != word]):
+                ended += self._close(broken)
+            root, since = min(squares.items()) if squares else (count, 0)
             words.append(word)
             hashes.append(running := (running * _BASE + hash(word)) % _MODULUS)
             still_set = [count]
             for end in catchers.get(word, ()):
+                period = count - end
                 # The largest block at `end` has twice the size of the lowest bit of `end`.
-                if count - end <= 2 * (end & -end):
+                if period <= 2 * (end & -end) and (period < root or end < since + root):
                     still_set.append(end)
-                    if count - end == 1 or words[end - 2] == words[-2]:
-                        self._catch(end, count - end)
+                    # The word before an open run is the likeliest to tell two blocks apart.
+                    probe = since - 1 if end < since else count - 2
+                    if period == 1 or words[probe - period] == words[probe]:
+                        self._catch(end, period)
             catchers[word] = still_set
         return ended
 
@@ -93,8 +100,19 @@ class RunDetector:
             length = len(self._words) - start
             if length >= max(self._min_words, self._min_repeats * period):
                 runs.append(Run(start, length, period))
+            self._set_catchers(start + period, len(self._words) - period)
         return runs
 
+    def _set_catchers(self, first: int, last: int) -> None:
+        """Set the unexpired catchers again whose blocks were completed from `first` to `last`."""
+        count, size = len(self._words), 1
+        while last - last % size >= first:
+            end = count - (count - size) % (2 * size)
+            if first <= end <= last:
+                word = self._words[end - 1]
+                self._catchers[word] = sorted({end, *self._catchers[word]}, reverse=True)
+            size *= 2
+
 
 def _without_repeats(words: list[bytes], runs: list[Run]) -> list[bytes]:
     kept, place = [], 0

@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,23 @@ def test_long_runs_that_nearly_match_each_other_take_no_quadratic_time():
     assert caught(words) == [inner[0], (0, len(words), 20_001), *inner[1:]]
 
 
+@pytest.mark.parametrize("unit", ["a", "abc", "the cat and the dog".split()])
+def test_a_longer_loop_takes_no_more_block_comparisons(monkeypatch, unit):
+    def comparisons(repeats: int) -> int:
+        detector = RunDetector()
+        monkeypatch.setattr(detector, "_catch", catch := Mock(wraps=detector._catch))
+        assert detector.extend([*unit * repeats, "end"]) == [(0, len(unit) * repeats, len(unit))]
+        return catch.call_count
+
+    assert comparisons(5_000) == comparisons(50)
+
+
+def test_a_run_is_caught_although_its_blocks_end_inside_inner_runs():
+    for inner, repeats, start in product(["a", "ab", "aab"], range(2, 12), range(33)):
+        words = [*range(start), *(inner * repeats + "c") * 4]
+        assert caught(words) == plain_runs(words)
+
+
 def test_fewer_than_four_repeats_are_refused(spark):
     with pytest.raises(ValueError, match="four periods"):
         find_periodic_runs(documents(spark, []), min_repeats=3)
