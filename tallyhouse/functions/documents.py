@@ -1,7 +1,7 @@
 """Expressions over JSON documents.
 
 A document is parsed into a variant, which is fast. A variant cannot hold a repeated key or a very
-large value, so such a document is cut into the texts of its elements with `read_as` instead. Either
+large value, so such a document is cut into its `element_texts`, which are read one by one. Either
 parser passes some numbers through doubles; `with_literal_numbers` keeps their digits out of reach.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _END = "end of document"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Opens a string that stands for a number. Unicode sets its first character aside for internal use.
 _LITERAL = "\ufdd0#"
 _STANDARD_JSON = {
@@ -40,6 +41,22 @@ def read_as(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
+def element_texts(array: Column) -> Column:
+    """The JSON text of each element of an array of any size; null for a string or a null.
+
+    `read_as` gives a string without its quotes, so one that holds JSON would pass for that JSON.
+    Strings are told from the rest in a copy of the array in which they are all empty.
+    """
+    emptied = read_as(F.regexp_replace(array, _STRING, '""'), "array<string>")
+    return F.zip_with(read_as(array, "array<string>"), emptied, lambda a, b: F.when(b != "", a))
+
+
+def read_element(text: Column, schema: str) -> Column:
+    """An object among the `element_texts` as a struct, converted as in a small document."""
+    as_variant = F.try_variant_get(F.try_parse_json(text), "$", schema)
+    return F.when(text.startswith("{"), F.coalesce(as_variant, read_as(text, schema)))
+
+
 def fits_no_variant(body: Column, document: Column) -> Column:
     """Whether `body` is exactly one valid JSON value although it gave no `document`."""
     rest = F.slice(read_as(_sealed(body), "array<string>"), 2, 2)

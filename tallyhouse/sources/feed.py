@@ -7,10 +7,11 @@ from tallyhouse.functions.dates import parse_year
 from tallyhouse.functions.documents import (
     any_text,
     document_field,
+    element_texts,
     fits_no_variant,
     number_text,
     parse_document,
-    read_as,
+    read_element,
     with_literal_numbers,
     with_plain_numbers,
 )
@@ -37,27 +38,30 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     every digit, whatever the body's size. Of a repeated key the last one counts.
     """
     body = with_literal_numbers(F.col("body"), "value")
-    document, items = F.col("_document"), F.col("_items")
-    listed = read_as(F.get(items, 1), "array<string>")
+    document, items, listed = F.col("_document"), F.col("_items"), F.col("_listed")
 
     def paging(name: str) -> Column:
-        stated = read_as(F.get(items, 0), f"{name} string")[name].try_cast("bigint")
-        number = F.coalesce(document_field(document, f"[0].{name}", "bigint"), stated)
+        number = F.coalesce(
+            document_field(document, f"[0].{name}", "bigint"),
+            read_element(F.get(items, 0), f"struct<{name}: bigint>")[name],
+            read_element(F.get(items, 0), f"struct<{name}: string>")[name].try_cast("bigint"),
+        )
         return F.when(F.col("usable"), number)
 
     observations = F.coalesce(
         document_field(document, "[1]", f"array<{OBSERVATION_SCHEMA}>"),
-        F.transform(listed, lambda item: read_as(item, OBSERVATION_SCHEMA)),
+        F.transform(listed, lambda item: read_element(item, OBSERVATION_SCHEMA)),
     )
-    as_texts = F.when(fits_no_variant(body, document), read_as(body, "array<string>"))
+    as_texts = F.when(fits_no_variant(body, document), element_texts(body))
     usable = document_field(document, "[1]", "array<boolean>").isNotNull() | listed.isNotNull()
     return (
         responses.withColumn("_document", evaluated_once(parse_document(body)))
         .withColumn("_items", evaluated_once(as_texts))
+        .withColumn("_listed", evaluated_once(element_texts(F.get(items, 1))))
         .withColumn("usable", usable)
         .withColumns({"page": paging("page"), "pages": paging("pages")})
         .withColumn("observations", observations)
-        .drop("_document", "_items")
+        .drop("_document", "_items", "_listed")
     )
 
 

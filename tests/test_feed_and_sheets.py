@@ -9,6 +9,7 @@ from urllib.error import HTTPError
 import pytest
 
 from tallyhouse.plans import downloads, loads, marts, quality, scans
+from tallyhouse.sources.feed import open_envelopes
 from tallyhouse.sources.service import Service, fetch_page
 from tests.helpers import assert_rows, frame, write_inputs
 
@@ -114,6 +115,21 @@ def test_every_digit_counts_whatever_the_body_is_like(spark, tmp_path, warehouse
     assert_rows(warehouse.read("quarantine.indicator_feed").select("record"), records)
 
 
+def test_a_repeated_key_elsewhere_changes_nothing_of_a_misshapen_body(spark):
+    # The elements are made up: every kind of JSON value, also as text, where an object belongs.
+    fields = ["2020", "2020.0", '"2020"', "4.5", "true", "null", "[1, 2]", '{"value": "a\\"{"}']
+    objects = [f'{{"{key}": {f}}}' for key in ("date", "value", "country", "pages") for f in fields]
+    elements = [*fields, *objects, *map(json.dumps, objects), f"[{objects[0]}]"]
+    starts = [f"[{element}, [{element}]" for element in elements]
+    starts += [f"[{{}}, {json.dumps(f'[{objects[0]}]')}", "[{}, null", "[{}, []"]
+
+    def opened(ending: str) -> list:
+        bodies = frame(spark, "n int, body string", enumerate(start + ending for start in starts))
+        return sorted(open_envelopes(bodies).drop("body").collect())
+
+    assert opened(', {"x": 1, "x": 2}]') == opened("]")
+
+
 def test_the_last_of_repeated_values_counts(spark, tmp_path):
     items = '{"value": 1.5, "value": null}, {"value": "x", "value": 12345678.0049999999}'
     data_dir = write_inputs(tmp_path, feed_responses=responses(f"[{{}}, [{items}]]"))
