@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.encodings import decoded_line, decoded_text
 from tallyhouse.operators.columns import Step, apply_steps, evaluated_once, stack
 from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.sources.delimited import (
+    header_columns,
     is_csv_name,
     quoted_records,
     record_lines,
-    split_fields,
     with_texts,
     without_order_mark,
 )
@@ -64,7 +65,9 @@ def _glued(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         yield lines[:1].drop_columns("text").append_column("text", text)
 
 
-def read_pieces(spark: SparkSession, folder: str, size: int) -> DataFrame:
+def read_pieces(
+    spark: SparkSession, folder: str, size: int, code_page: str | None = None
+) -> DataFrame:
     """The CSV files of over `size` bytes in a landing folder, as rows of whole lines in `text`.
 
     Within a file, the pieces are ordered by `split` and `line_no`.
@@ -78,7 +81,7 @@ def read_pieces(spark: SparkSession, folder: str, size: int) -> DataFrame:
         "dataset",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
+        F.concat(decoded_line(F.col("value"), code_page), F.lit("\n")).alias("text"),
     )
     return lines.mapInArrow(partial(_glued, size=size), lines.schema)
 
@@ -158,25 +161,36 @@ def records_of_pieces(pieces: DataFrame, header_steps: Sequence[Step] = ()) -> D
         .withColumn("line", F.concat_ws("", "line", "rest"))
     )
     headers = lines.where("before = 0 AND row_no = 1")
-    headers = headers.select("file_id", split_fields(F.col("line")).alias("names"))
-    headers = materialize(apply_steps(headers, header_steps), "csv_headers")
+    headers = headers.select("file_id", "line").withColumns(header_columns(F.col("line")))
+    headers = materialize(apply_steps(headers.drop("line"), header_steps), "csv_headers")
     body = lines.where("row_no > 1").drop("before", "rest")
     return with_texts(lookup_join(body, headers, ["file_id"]))
 
 
-def csv_records(inputs: Inputs, name: str, header_steps: Sequence[Step] = ()) -> DataFrame:
-    """`quoted_records` of an input, whose large files are split between tasks."""
+def csv_records(
+    inputs: Inputs, name: str, header_steps: Sequence[Step] = (), code_page: str | None = None
+) -> DataFrame:
+    """`quoted_records` of an input, whose large files are split between tasks.
+
+    Lines that are not UTF-8 are read in `code_page`; without one, their records have a problem.
+    """
     spark, folder = inputs.spark, inputs.loose_folder(name)
     size = int(spark.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))
     if folder:
-        files = loose_files(spark, folder, "dataset string").withColumnRenamed("text", "csv_text")
+        files = loose_files(spark, folder, "dataset string")
+        raw = F.col("content")
     else:
         files = inputs.files(name).withColumn("length", F.zeroifnull(F.octet_length("csv_text")))
+        raw = F.col("csv_text")
+    files = files.withColumn("csv_text", decoded_text(raw, code_page))
     small = files.where(F.col("length") <= size).select(*_FILE, "csv_text")
     large, is_csv = files.where(F.col("length") > size), is_csv_name(F.col("file_path"))
     # A large file of another type is rejected by its name, without being read.
     whole = quoted_records(stack([small, large.where(~is_csv).select(*_FILE)]), header_steps)
     if large.where(is_csv).isEmpty():
         return whole
-    pieces = read_pieces(spark, folder, size) if folder else cut_pieces(large.where(is_csv), size)
+    if folder:
+        pieces = read_pieces(spark, folder, size, code_page)
+    else:
+        pieces = cut_pieces(large.where(is_csv), size)
     return stack([whole, records_of_pieces(pieces, header_steps)])

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.dates import parse_utc_time
+from tallyhouse.functions.encodings import UNDECODED
 from tallyhouse.functions.numbers import parse_as
 from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.columns import Step, apply_steps, evaluated_once
 from tallyhouse.operators.rejects import rejection
 
 _MISFIT = "_misfit"
+_WRONG_WIDTH = "wrong number of fields"
 _OPTIONS = {
     "escape": '"',
     "columnNameOfCorruptRecord": _MISFIT,
@@ -24,7 +26,7 @@ _OPTIONS = {
 }
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 # A quote opens a field only at its start, and one that is never closed runs to the end of the file.
-_FIELD = rf'(?:{_QUOTED_FIELD}?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf'(?:{_QUOTED_FIELD}?)?+[^,\r\n]*+'
 _CUT_OFF = rf'\A(?:{_FIELD},)*+{_QUOTED_FIELD[:-1]}\z'
 
 
@@ -79,13 +81,19 @@ def rejected_fields(record: Column, header: Sequence[str]) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, however many; Spark's own parser must be told their number."""
+    """The fields of one CSV line, however many; Spark's own parser must be told their number.
+
+    Text after a closing quote still belongs to its field: `"a,b"c` is `a,bc`.
+    """
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)
+        opening = rf'\A"({_QUOTED_FIELD[1:-1]})"'
+        inner = F.replace(F.regexp_extract(field, opening, 1), F.lit('""'), F.lit('"'))
+        whole = F.concat(inner, F.regexp_replace(field, opening, ""))
+        return F.when(field.startswith('"'), whole).otherwise(field)
 
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"), 1)
+    one_field = F.lit(f"((?:{_QUOTED_FIELD})?+[^,]*+),")
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), one_field, 1)
     return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, ","))
 
 
@@ -122,20 +130,39 @@ def without_order_mark(text: Column) -> Column:
 
 
 def record_lines(text: Column) -> Column:
-    """The non-empty records of CSV text, as they are written. Quoted fields may span lines."""
+    """The non-empty records of CSV text, as they are written.
+
+    A record ends at LF, CRLF or a lone CR, unless that is inside a quoted field.
+    """
     return F.array_remove(F.regexp_extract_all(text, F.lit(f"{_FIELD}(?:,{_FIELD})*+"), 0), "")
 
 
+def header_columns(line: Column) -> dict[str, Column]:
+    """A header's `names`, and whether it is `garbled`. Zero bytes are the sign of UTF-16."""
+    return {"names": split_fields(line), "garbled": line.contains(UNDECODED) | line.contains("\0")}
+
+
 def with_texts(lines: DataFrame) -> DataFrame:
-    """Replace each `line` by its `texts`, with a `problem` if it does not fit its `names`."""
+    """Replace each `line` by its `texts`, with a `problem` if it does not fit `header_columns`."""
     line = F.col("line")
     problem = (
         F.when(line.isNull(), "unsupported file type")
+        .when(F.col("garbled") | line.contains(UNDECODED), "unknown encoding")
         .when(line.contains('"') & line.rlike(_CUT_OFF), "cut off inside quotes")
-        .when(F.size("texts") != F.size("names"), "wrong number of fields")
+        .when(F.size("texts") != F.size("names"), _WRONG_WIDTH)
     )
     split = lines.withColumn("texts", evaluated_once(split_fields(line)))
-    return split.withColumn("problem", problem).drop("line")
+    return split.withColumn("problem", problem).drop("line", "garbled")
+
+
+def pad_short_records(records: DataFrame) -> DataFrame:
+    """Accept the `quoted_records` that merely end early, with empty texts for the fields left."""
+    lacking = F.size("names") - F.size("texts")
+    short = (F.col("problem") == _WRONG_WIDTH) & (lacking > 0)
+    padded = F.when(short, F.concat("texts", F.array_repeat(F.lit(""), lacking)))
+    return records.withColumns(
+        {"texts": F.coalesce(padded, "texts"), "problem": F.when(~short, F.col("problem"))}
+    )
 
 
 def quoted_records(files: DataFrame, header_steps: Sequence[Step] = ()) -> DataFrame:
@@ -150,7 +177,7 @@ def quoted_records(files: DataFrame, header_steps: Sequence[Step] = ()) -> DataF
     body = F.when(is_csv, F.slice("lines", 2, F.size("lines"))).otherwise(F.array(F.lit(None)))
     return (
         files.withColumn("lines", evaluated_once(F.when(is_csv, lines)))
-        .withColumn("names", split_fields(F.get("lines", 0)))
+        .withColumns(header_columns(F.get("lines", 0)))
         .transform(apply_steps, header_steps)
         .select("*", F.posexplode(body).alias("row_no", "line"))
         .withColumn("row_no", F.col("row_no").cast("bigint") + 2)
@@ -174,7 +201,7 @@ def typed_records(records: DataFrame, schema: StructType, skipped_fields: int =
     """
     texts = {f.name: F.get("fields", index) for index, f in enumerate(schema, skipped_fields)}
     values = F.struct(*[_parse(texts[field.name], field).alias(field.name) for field in schema])
-    reason = F.when(F.col("fields").isNull(), "wrong number of fields")
+    reason = F.when(F.col("fields").isNull(), _WRONG_WIDTH)
     for name, text in texts.items():
         reason = reason.when((text != "") & F.col("_values")[name].isNull(), f"invalid {name}")
     return records.withColumn("_values", evaluated_once(values)).select(
