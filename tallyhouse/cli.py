@@ -84,7 +84,9 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job, options = jobs()[args.job], {}
+    job, options = jobs()[args.job], dict(args.options)
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} has no option {', '.join(sorted(unknown))}")
     if args.warehouse:
         if "warehouse" not in inspect.signature(job).parameters:
             raise SystemExit(f"{args.job} does not use a warehouse")
@@ -157,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_run, "run one job")
     sub.add_argument("job", choices=jobs(), metavar="job")
     sub.add_argument("--output", help="a new folder for the result; by default it is shown")
+    sub.add_argument("--options", type=json.loads, default={}, help="its parameters, in JSON")
 
     command(_script, "run a SQL file against the warehouse", data=False).add_argument("file")
     command(_compact, "rewrite a merged table for fast reading", data=False).add_argument("table")

@@ -3,6 +3,8 @@
 Untyped records are rows with two arrays of equal length: the column `names` and their `texts`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
@@ -11,7 +13,7 @@ from tallyhouse.functions.numbers import TYPE_PATTERNS, parse_as
 from tallyhouse.functions.sql import quoted
 from tallyhouse.functions.text import matches
 from tallyhouse.operators.columns import MISSING_TEXTS
-from tallyhouse.operators.joins import with_group_totals
+from tallyhouse.operators.joins import lookup_join, with_group_totals
 from tallyhouse.storage import materialize
 
 # One bit per candidate type, narrowest first.
@@ -27,8 +29,11 @@ def fields_of(records: DataFrame) -> DataFrame:
     return named.withColumn("text", F.get("texts", "position"))
 
 
-def fitting_types(dates: bool = False) -> Column:
-    """An aggregate over `fields_of`: the bits of the types that fit all non-empty texts."""
+def fitting_types(dates: bool = False, missing: Sequence[str] = ()) -> Column:
+    """An aggregate over `fields_of`: the bits of the types that fit all non-empty texts.
+
+    The `missing` markers fit every type.
+    """
     text = F.col("text")
     bits = (
         F.when(parse_as(text, "bigint").isNotNull(), _BITS["bigint"] | _BITS["double"])
@@ -39,7 +44,7 @@ def fitting_types(dates: bool = False) -> Column:
         real = text.try_cast("timestamp_ntz").isNotNull()
         bits = bits.when(matches(text, _DATE) & real, _BITS["date"] | _BITS["timestamp_ntz"])
         bits = bits.when(matches(text, _DATE + _TIME) & real, _BITS["timestamp_ntz"])
-    return F.bit_and(F.when(text != "", bits.otherwise(0)))
+    return F.bit_and(F.when(~text.isin("", *missing), bits.otherwise(0)))
 
 
 def narrowest_type(fitting: Column) -> Column:
@@ -68,6 +73,41 @@ def infer_column_types(records: DataFrame, file_column: str) -> DataFrame:
     )
 
 
+def stray_values(records: DataFrame, group: str, origin: Sequence[str]) -> DataFrame:
+    """The other texts in each `group`'s columns that mostly hold numbers, or mostly booleans.
+
+    A row has the column's `usual_kind` and how many `usual_values` it has, one stray `text`, its
+    `occurrences`, and the least `origin` among them. `records` is read twice: the columns are
+    judged first, so that the texts of prose columns are never shuffled.
+    """
+    text = F.col("text")
+    kind = (
+        F.when(parse_as(text, "double").isNotNull(), "number")
+        .when(parse_as(text, "boolean").isNotNull(), "boolean")
+        .otherwise("text")
+    )
+    column = F.struct(group, "column_name")
+    fields = fields_of(records).where(text != "").withColumns({"column": column, "kind": kind})
+    mixed = (
+        fields.groupBy("column", "kind")
+        .count()
+        .groupBy("column")
+        .agg(
+            F.max_by("kind", "count").alias("usual_kind"),
+            F.max("count").alias("usual_values"),
+            (F.sum("count") - F.max("count")).alias("strays"),
+        )
+        .where("usual_kind != 'text' AND strays > 0 AND strays < usual_values")
+    )
+    return (
+        lookup_join(fields.drop("names", "texts"), materialize(mixed, "mixed_columns"), ["column"])
+        .where("kind != usual_kind")
+        .groupBy("column", "usual_kind", "usual_values", "text")
+        .agg(F.count("*").alias("occurrences"), F.min(F.struct(*origin)).alias("first"))
+        .select("column.*", "usual_kind", "usual_values", "text", "occurrences", "first.*")
+    )
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its nulls, missing markers, exact distinct values and longest text.
 

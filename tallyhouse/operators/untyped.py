@@ -52,20 +52,28 @@ def unique_names(names: Column, reserved: Sequence[str]) -> Column:
 
 
 def infer_columns(
-    checked: DataFrame, table: Column, dates: bool, plain_columns: int = PLAIN_COLUMNS
+    checked: DataFrame,
+    table: Column,
+    dates: bool,
+    plain_columns: int = PLAIN_COLUMNS,
+    missing: Sequence[str] = (),
 ) -> DataFrame:
     """One row for every column of the accepted records of each `table`.
 
     It has the `table_name`, `column_name`, least `position`, `data_type` and `value_count`, and
-    `is_plain` for the `plain_columns` that most records have.
+    `is_plain` for the `plain_columns` that most records have. The `missing` markers have no say in
+    a column's type, and count as values only if that is string.
     """
+    text, data_type = F.col("text"), narrowest_type(fitting_types(dates, missing))
+    values = F.count_if(~text.isin("", *missing))
+    values = F.when(data_type == "string", F.count_if(text != "")).otherwise(values)
     columns = materialize(
         fields_of(accepted(checked))
         .groupBy(table.alias("table_name"), "column_name")
         .agg(
             F.min("position").alias("position"),
-            narrowest_type(fitting_types(dates)).alias("data_type"),
-            F.count_if(F.col("text") != "").alias("value_count"),
+            data_type.alias("data_type"),
+            values.alias("value_count"),
             F.count("*").alias("uses"),
         ),
         "columns",
@@ -101,31 +109,41 @@ def _with_others(headers: DataFrame, columns: DataFrame) -> DataFrame:
     return headers.join(others, "header", "left").drop("header")
 
 
-def _other_values() -> str:
+def _plain_value(slot: int, data_type: str, missing: Sequence[str]) -> str:
+    """SQL for a record's value of the column whose place it has in `_places[slot]`."""
+    text = f"get(texts, _places[{slot}])"
+    for marker in ["", *(() if data_type == "string" else missing)]:
+        text = f"nullif({text}, {literal(marker)})"
+    return f"CAST({text} AS {data_type})"
+
+
+def _other_values(missing: Sequence[str]) -> str:
     """SQL for the map of a record's filled `_others`."""
     text = "texts[field.at]"
     cases = [f"WHEN '{name}' THEN {text}::{name}::variant" for name in INFERRED_TYPES]
     entry = f"struct(field.column_name, CASE field.data_type {' '.join(cases)} END)"
-    filled = f"filter(coalesce(_others, array()), field -> {text} != '')"
+    absent = literal_list(["", *missing])
+    is_value = f"if(field.data_type = 'string', {text} != '', {text} NOT IN {absent})"
+    filled = f"filter(coalesce(_others, array()), field -> {is_value})"
     return f"map_from_entries(transform({filled}, field -> {entry}))"
 
 
 def with_typed_columns(
-    checked: DataFrame, table: Column, columns: DataFrame
+    checked: DataFrame, table: Column, columns: DataFrame, missing: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, dict[str, str]]]:
     """Replace the arrays of checked records by the `columns` that `infer_columns` found.
 
     Also returns, for each table, its columns in the result and what it calls them: the two differ
     where tables have one name with different types. Empty texts and the columns that a record lacks
-    are null. Names must be unique within a record; they are looked up once per distinct header.
-    Both frames are read more than once.
+    are null, as are `missing` markers outside string columns. Names must be unique within a record;
+    they are looked up once per distinct header. Both frames are read more than once.
     """
     users = _stored_columns(columns)
     types_of, layouts, typed = Counter(name for name, _ in users), defaultdict(dict), []
     for slot, ((name, data_type), tables) in enumerate(users.items()):
         stored = name if types_of[name] == 1 else f"{name} as {data_type}"
-        value = f"CAST(nullif(get(texts, _places[{slot}]), '') AS {data_type})"
-        value = _other_values() if name == OTHER_COLUMNS else value
+        is_plain = name != OTHER_COLUMNS
+        value = _plain_value(slot, data_type, missing) if is_plain else _other_values(missing)
         typed.append(f"if(table_name IN {literal_list(tables)}, {value}, NULL) AS {quoted(stored)}")
         for user in tables:
             layouts[user][stored] = name

@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rejects import rejection
+from tallyhouse.operators.profiling import stray_values
+from tallyhouse.operators.rejects import accepted, rejection
 from tallyhouse.operators.untyped import (
     PLAIN_COLUMNS,
     infer_columns,
@@ -23,6 +24,7 @@ from tallyhouse.sinks.loading import RESERVED_COLUMNS, Target, load_and_read
 from tallyhouse.sinks.warehouse import SETTINGS, Warehouse
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.csv_pieces import csv_records
+from tallyhouse.sources.delimited import pad_short_records
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.storage import materialize
 
@@ -45,18 +47,28 @@ def _checked(records: DataFrame) -> DataFrame:
     return materialize(records.select(*_ORIGIN, "names", "texts", verdict), "untyped_records")
 
 
-def _checked_csv(inputs: Inputs, guess_header: bool) -> DataFrame:
-    return _checked(csv_records(inputs, "csv_files", [partial(_named, guess_header=guess_header)]))
+def _checked_csv(
+    inputs: Inputs, code_page: str | None, pad_short: bool, guess_header: bool = False
+) -> DataFrame:
+    naming = partial(_named, guess_header=guess_header)
+    records = csv_records(inputs, "csv_files", [naming], code_page)
+    return _checked(pad_short_records(records) if pad_short else records)
 
 
 def _load(
-    checked: DataFrame, warehouse: Warehouse | None, table: str, dates: bool, plain_columns: int
+    checked: DataFrame,
+    warehouse: Warehouse | None,
+    table: str,
+    plain_columns: int,
+    missing: Sequence[str],
+    dates: bool,
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(checked.sparkSession)
     target = Target(table, split_by="dataset")
-    columns = infer_columns(checked, target.table_of_row(), dates, plain_columns)
+    columns = infer_columns(checked, target.table_of_row(), dates, plain_columns, missing)
     listed = warehouse.stage(_column_list(table), columns)
-    typed, layouts = with_typed_columns(checked, target.table_of_row(), warehouse.scan(listed))
+    columns = warehouse.scan(listed)
+    typed, layouts = with_typed_columns(checked, target.table_of_row(), columns, missing)
     every = {column for layout in layouts.values() for column in layout}
     omitted = {name: every - set(layout) for name, layout in layouts.items()}
     loaded = load_and_read(warehouse, replace(target, renames=layouts, omitted=omitted), typed)
@@ -71,6 +83,9 @@ def load_untyped_csv(
     table: str = "export",
     guess_header: bool = False,
     plain_columns: int = PLAIN_COLUMNS,
+    missing: Sequence[str] = (),
+    code_page: str | None = None,
+    pad_short: bool = False,
 ) -> DataFrame:
     """Load CSV exports that have no declared schema, into one typed table per dataset.
 
@@ -79,11 +94,16 @@ def load_untyped_csv(
     dataset. Every column is kept: an empty name reads 'unnamed', a repeated one is numbered, and
     those beyond the `plain_columns` of a table are read with `read_columns`.
 
+    `missing` lists markers such as 'NA', which are null among numbers and booleans. In a column of
+    text they stay, as NA is also Namibia's code. `csv_stray_values` finds the markers in use.
+
     Quoted fields may hold line breaks, and large loose files are split between tasks. Other types
-    of file, and records that are cut off or have the wrong number of fields, are rejected.
+    of file are rejected, as are records that are cut off, have the wrong number of fields or are
+    not UTF-8. `pad_short` accepts those with too few fields, and a single-byte `code_page`, such as
+    cp1252 or cp1256, reads the lines that are not UTF-8.
     """
-    checked = _checked_csv(Inputs(spark, data_dir), guess_header)
-    return _load(checked, warehouse, table, dates=False, plain_columns=plain_columns)
+    checked = _checked_csv(Inputs(spark, data_dir), code_page, pad_short, guess_header)
+    return _load(checked, warehouse, table, plain_columns, missing, dates=False)
 
 
 def load_untyped_workbooks(
@@ -93,6 +113,7 @@ def load_untyped_workbooks(
     table: str = "sheet",
     guess_header: bool = False,
     plain_columns: int = PLAIN_COLUMNS,
+    missing: Sequence[str] = (),
 ) -> DataFrame:
     """Load workbooks that have no declared schema, into one typed table per dataset.
 
@@ -100,20 +121,39 @@ def load_untyped_workbooks(
     """
     records = xlsx.untyped_records(xlsx.sheet_rows(Inputs(spark, data_dir).files("workbooks")))
     checked = _checked(_named(records, guess_header))
-    return _load(checked, warehouse, table, dates=True, plain_columns=plain_columns)
+    return _load(checked, warehouse, table, plain_columns, missing, dates=True)
 
 
-def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_column_types(
+    spark: SparkSession,
+    data_dir: str,
+    missing: Sequence[str] = (),
+    code_page: str | None = None,
+    pad_short: bool = False,
+) -> DataFrame:
     """List each column of the undeclared CSV exports with the type that a load would give it.
 
     A data team reads this before loading, to find the columns that one stray value turns to text
     and those that are never filled. `position` is the least that a column has in any file, from 0.
     """
-    checked = _checked_csv(Inputs(spark, data_dir), guess_header=False)
-    columns = infer_columns(checked, F.col("dataset"), dates=False)
+    checked = _checked_csv(Inputs(spark, data_dir), code_page, pad_short)
+    columns = infer_columns(checked, F.col("dataset"), dates=False, missing=missing)
     return columns.withColumnRenamed("table_name", "dataset").drop("is_plain")
 
 
+def csv_stray_values(
+    spark: SparkSession, data_dir: str, code_page: str | None = None, pad_short: bool = False
+) -> DataFrame:
+    """List the values that turn a column of numbers or booleans in the CSV exports into text.
+
+    Over half of such a column's filled fields are of its `usual_kind`. Each other `text` comes with
+    its `occurrences` and the first file and row that has it, so that it can be taken up with the
+    provider or named as `missing` in the load.
+    """
+    checked = _checked_csv(Inputs(spark, data_dir), code_page, pad_short)
+    return stray_values(accepted(checked), "dataset", ["file_id", "row_no"])
+
+
 def read_columns(warehouse: Warehouse, name: str, names: Sequence[str]) -> DataFrame:
     """Any columns of a table that one of these loads published, each with its inferred type."""
     table, load = warehouse.read(name), warehouse.current(name).base.split(".")[1]

@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.cli import jobs, main
 from tallyhouse.sinks.warehouse import Warehouse
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, write_inputs
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -39,6 +39,15 @@ def test_a_stream_catches_up_and_leaves_the_session_as_it_was(spark, small_data_
     assert spark.conf.getAll == before
 
 
+def test_a_job_takes_its_own_options_and_no_others(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, csv_files=[(1, "a.csv", "one", "n\n1\nNA")])
+    command = ["run", "csv_column_types", "--data", data_dir, "--output", f"{tmp_path}/result"]
+    main([*command, "--options", '{"missing": ["NA"]}'])
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [("one", "n", 0, "bigint", 1)])
+    with pytest.raises(SystemExit, match="has no option absent"):
+        main([*command, "--options", '{"absent": 1}'])
+
+
 def test_a_warehouse_is_refused_by_a_job_that_has_no_use_for_it(spark, small_data_dir, tmp_path):
     with pytest.raises(SystemExit, match="does not use a warehouse"):
         main(["run", "grid_extent", "--data", small_data_dir, "--warehouse", str(tmp_path)])

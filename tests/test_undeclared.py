@@ -1,13 +1,19 @@
 """Loads without a declared schema: any header, any width and any size of file."""
 
 import csv
+import io
 import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.undeclared import load_untyped_csv, load_untyped_workbooks, read_columns
+from tallyhouse.plans.undeclared import (
+    csv_stray_values,
+    load_untyped_csv,
+    load_untyped_workbooks,
+    read_columns,
+)
 from tallyhouse.sources.csv_pieces import PIECE_BYTES_SETTING, csv_records
 from tallyhouse.sources.tables import Inputs
 from tests.files import workbook
@@ -86,6 +92,84 @@ def test_pieces_give_the_records_of_whole_files(
     assert_rows(read(), whole)
 
 
+def test_records_are_those_of_the_standard_library(spark, tmp_path):
+    # The files are random signs, made up to mix all line ends with stray and misplaced quotes.
+    chance, signs = random.Random(3), [*'""",,,abé \n', "\r\n", "\r"]
+    texts = ["".join(chance.choices(signs, k=chance.randint(0, 80))) for _ in range(500)]
+    write_inputs(tmp_path, csv_files=[(n, "a.csv", "one", text) for n, text in enumerate(texts)])
+    expected = {}
+    for file_id, text in enumerate(texts):
+        read = [*filter(None, csv.reader(io.StringIO(text, newline="")))]
+        expected |= {(file_id, n): (read[0], record) for n, record in enumerate(read[1:], 2)}
+
+    found = csv_records(Inputs(spark, str(tmp_path)), "csv_files").collect()
+    assert sorted((row.file_id, row.row_no) for row in found) == sorted(expected)
+    for row in found:
+        if row.problem != "cut off inside quotes":
+            assert (row.names, row.texts) == expected[row.file_id, row.row_no]
+
+
+@pytest.mark.parametrize("piece_bytes", [5, 1000])
+def test_other_encodings_are_rejected_unless_a_code_page_reads_them(
+    spark, tmp_path, landing, settings, piece_bytes
+):
+    # The files are made up: one has lines in two encodings, and two are in UTF-16.
+    mixed = "n,name\n1,قطر\ufffd\n".encode() + '2,"a\nعمان"\n'.encode("cp1256")
+    (landing / "mixed.csv").write_bytes(mixed)
+    for encoding in ("utf-16", "utf-16-le"):
+        (landing / f"{encoding}.csv").write_text("n,name\n3,x", encoding)
+    settings(PIECE_BYTES_SETTING, str(piece_bytes))
+
+    def read(code_page: str | None):
+        records = csv_records(Inputs(spark, str(tmp_path)), "csv_files", code_page=code_page)
+        return records.selectExpr("coalesce(problem, texts[1])")
+
+    assert_rows(read(None), [("قطر\ufffd",), *[("unknown encoding",)] * 3])
+    assert_rows(read("cp1256"), [("قطر\ufffd",), ("a\nعمان",), *[("unknown encoding",)] * 2])
+    with pytest.raises(ValueError, match="extends ASCII"):
+        read("utf-16")
+
+
+def test_short_records_can_be_padded_but_not_long_or_cut_ones(spark, tmp_path, landing, warehouse):
+    # The broken records are made up for the test.
+    (landing / "a.csv").write_bytes('a,b,c\r1,Côte\r2,x,3\r4,x,5,6\r7,"cut'.encode("cp1252"))
+    loaded = load_untyped_csv(spark, str(tmp_path), warehouse, code_page="cp1252", pad_short=True)
+    assert_rows(loaded.select(*"abc"), [(1, "Côte", None), (2, "x", 3)])
+    reasons = warehouse.read("quarantine.export").select("reason")
+    assert_rows(reasons, [("wrong number of fields",), ("cut off inside quotes",)])
+
+
+@pytest.mark.parametrize("load, plain", [(load_untyped_csv, 9), (load_untyped_workbooks, 1)])
+def test_missing_markers_are_null_except_among_texts(spark, tmp_path, warehouse, load, plain):
+    text = "n,share,flag,iso,only\n1,NA,true,NA,NA\n-999,2.5,NA,OM,NA"
+    names, *rows = (line.split(",") for line in text.splitlines())
+    data_dir = write_inputs(
+        tmp_path,
+        csv_files=[(1, "a.csv", "one", text)],
+        workbooks=[(1, "a.xlsx", "one", workbook([names, *rows]))],
+    )
+    load(spark, data_dir, warehouse, "marked", plain_columns=plain, missing=["NA", "-999"])
+    found = read_columns(warehouse, "external_data.marked_one", names)
+    assert found.dtypes == [*zip(names, ["bigint", "double", "boolean", "string", "string"])]
+    assert_rows(found, [(1, None, True, "NA", "NA"), (None, 2.5, None, "OM", "NA")])
+    listed = warehouse.read("settings.marked_columns").select("column_name", "value_count")
+    assert_rows(listed, zip(names, [1, 1, 1, 2, 2]))
+
+
+def test_stray_values_are_those_outside_a_majority_of_numbers_or_booleans(spark, tmp_path):
+    files = [
+        (5, "a.csv", "one", "n,flag,tied,name,clean\n1,true,1,a,1\nNA,1,x,2,2\n2.5,FALSE,,b,"),
+        (4, "b.csv", "one", "N\n3\n4\nNA\ntrue\nx,rejected"),
+        (6, "c.csv", "two", "n\nNA"),
+    ]
+    expected = [
+        ("one", "n", "number", 4, "NA", 2, 4, 4),
+        ("one", "n", "number", 4, "true", 1, 4, 5),
+        ("one", "flag", "boolean", 2, "1", 1, 5, 3),
+    ]
+    assert_rows(csv_stray_values(spark, write_inputs(tmp_path, csv_files=files)), expected)
+
+
 def test_column_2001_reads_back_with_its_type(spark, tmp_path, warehouse):
     rows = [[f"c{n}" for n in range(1, 2004)], ["1"] * 2000 + ["9007199254740993", "2.5", "true"]]
     text = "\n".join(map(",".join, rows))
@@ -128,3 +212,4 @@ def test_columns_read_alike_wherever_they_are_stored(spark, tmp_path, warehouse)
 
 def test_no_files_give_no_rows(spark, tmp_path):
     assert load_untyped_csv(spark, write_inputs(tmp_path, csv_files=[])).collect() == []
+    assert csv_stray_values(spark, str(tmp_path)).collect() == []
