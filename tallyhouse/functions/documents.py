@@ -51,12 +51,6 @@ def element_texts(array: Column) -> Column:
     return F.zip_with(read_as(array, "array<string>"), emptied, lambda a, b: F.when(b != "", a))
 
 
-def read_element(text: Column, schema: str) -> Column:
-    """An object among the `element_texts` as a struct, converted as in a small document."""
-    as_variant = F.try_variant_get(F.try_parse_json(text), "$", schema)
-    return F.when(text.startswith("{"), F.coalesce(as_variant, read_as(text, schema)))
-
-
 def fits_no_variant(body: Column, document: Column) -> Column:
     """Whether `body` is exactly one valid JSON value although it gave no `document`."""
     rest = F.slice(read_as(_sealed(body), "array<string>"), 2, 2)
