@@ -45,9 +45,12 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
         number = F.coalesce(document_field(document, f"[0].{name}", "bigint"), stated)
         return F.when(F.col("usable"), number)
 
+    def observation(item: Column) -> Column:
+        return F.when(item.startswith("{"), read_as(item, OBSERVATION_SCHEMA))
+
     observations = F.coalesce(
         document_field(document, "[1]", f"array<{OBSERVATION_SCHEMA}>"),
-        F.transform(listed, lambda item: read_as(item, OBSERVATION_SCHEMA)),
+        F.transform(listed, observation),
     )
     as_texts = F.when(fits_no_variant(body, document), element_texts(body))
     usable = document_field(document, "[1]", "array<boolean>").isNotNull() | listed.isNotNull()
