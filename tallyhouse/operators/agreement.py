@@ -1,15 +1,24 @@
 """Finding series that report the same figures, without comparing every series with every other.
 
 The input has one `value` per `series`, `place` and `period`, and each series' `provider`.
+
+Chance agreements grow with the square of the number of series, so they are never shuffled. Whole
+series are packed into blocks, and the task that gets two blocks settles all pairs between them.
 """
 
-import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, salted_join
+from tallyhouse.functions.numbers import finite_or_null
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage import materialize
 
 # Two values agree within one part in this many of the larger, which allows for different rounding.
@@ -18,61 +27,150 @@ PARTS = 100
 MIN_AGREEING = 4
 MIN_AGREEMENT = Fraction(3, 5)
 
-# Values that agree lie in the same band of their logarithm, or in neighbouring ones.
-_BAND_WIDTH = -math.log(1 - 1 / PARTS) * 1.001
-_POINTS_PER_SHARE = 1_000
-
-
-def _agreeing_points(values: DataFrame) -> DataFrame:
-    """(a, b, agreeing) for all series of different providers that agree on any value."""
-    points = materialize(
-        values.select(
-            F.struct("place", "period", (F.col("value") > 0).alias("positive")).alias("cell"),
-            F.floor(F.log(F.abs("value")) / _BAND_WIDTH).alias("band"),
-            "provider",
-            "series",
-            "value",
-        ),
-        "points",
-    )
-    # A point is sent only to the later providers that have a point nearby, never to its own.
-    present = points.groupBy("cell", "band").agg(F.collect_set("provider").alias("providers"))
-    later = F.filter("providers", lambda other: other > F.col("provider"))
-    probes = materialize(
-        points.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
-        .join(present, ["cell", "band"])
-        .select("cell", "band", F.explode(later), "series", "value")
-        .toDF("cell", "band", "provider", "a", "value_a"),
-        "probes",
+POINTS_PER_BLOCK = 2**20
+
+# Of two values that agree, the smaller is more than this fraction of the larger.
+_NEAR = 1 - 1.001 / PARTS
+_COMPARISONS_AT_ONCE = 2**18
+_LOW_HALF = 2**32 - 1
+# A scan holds one block at a time, and a file's size is that of its block in memory.
+_BLOCK_FILES = {"maxRecordsPerFile": "1", "compression": "none"}
+
+
+class _Block(NamedTuple):
+    """Whole series, numbered from 0. A cell is the number of a place and period."""
+
+    # The points, ordered by cell, sign and size, and their positions series by series.
+    cells: np.ndarray
+    values: np.ndarray
+    owners: np.ndarray
+    by_series: np.ndarray
+    # The cells that the series cover: a bitmap for each series and word of 64 cells that it uses.
+    words: np.ndarray
+    bitmaps: np.ndarray
+
+
+_STORED_AS = _Block(np.int32, np.float64, np.int32, np.int32, np.int64, np.uint64)
+
+
+def _keys(cells: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The cell, followed by the leading bits of the value, which sort by sign and size."""
+    return cells.astype(np.uint64) << 32 | values.view(np.uint64) >> 32
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _packed(points: pa.Table) -> pa.Table:
+    series = points["series"].combine_chunks().dictionary_encode()
+    cells, values = points["cell"].to_numpy(), points["value"].to_numpy()
+    order = np.argsort(_keys(cells, values))
+    cells, values, owners = cells[order], values[order], series.indices.to_numpy()[order]
+    by_series = np.argsort(owners, kind="stable")
+    words = (owners.astype(np.int64) << 32 | cells // 64)[by_series]
+    firsts = np.flatnonzero(np.diff(words, prepend=-1))
+    bitmaps = np.bitwise_or.reduceat(1 << (cells[by_series] % 64).astype(np.uint64), firsts)
+    block = _Block(cells, values, owners, by_series, words[firsts], bitmaps)
+    return pa.table(
+        {
+            "provider": points["provider"][:1],
+            "series": pa.ListArray.from_arrays([0, len(series.dictionary)], series.dictionary),
+            "block": [[part.astype(kind).tobytes() for part, kind in zip(block, _STORED_AS)]],
+        }
     )
-    keys = ["cell", "band", "provider"]
-    met = salted_join(probes, points.toDF(*keys, "b", "value_b"), keys, _POINTS_PER_SHARE)
-    one, other = F.col("value_a"), F.col("value_b")
-    agrees = PARTS * F.abs(one - other) <= F.greatest(F.abs(one), F.abs(other))
-    return met.where(agrees).groupBy("a", "b").agg(F.count("*").alias("agreeing"))
 
 
-def agreeing_series(values: DataFrame) -> DataFrame:
+def _unpacked(parts: pa.ListScalar) -> _Block:
+    return _Block(*(np.frombuffer(part.as_py(), kind) for part, kind in zip(parts, _STORED_AS)))
+
+
+def _agreeing_points(one: _Block, other: _Block) -> Iterator[tuple[np.ndarray, ...]]:
+    """(a, b, agreeing) of the series that agree often enough, for a few of `one`'s at a time."""
+    keys = _keys(other.cells, other.values)
+    with np.errstate(over="ignore"):
+        starts = np.searchsorted(keys, _keys(one.cells, one.values * _NEAR))
+        near = np.searchsorted(keys, _keys(one.cells, one.values / _NEAR), "right") - starts
+    probes = one.by_series[near[one.by_series] > 0]
+    owners = one.owners[probes].astype(np.int64)
+    turns = (np.cumsum(np.bincount(one.owners, near)) // _COMPARISONS_AT_ONCE)[owners]
+    for first, end in pairwise([*np.flatnonzero(np.diff(turns, prepend=-1)), len(probes)]):
+        here = probes[first:end]
+        met = _ranges(starts[here], lengths := near[here])
+        ours, theirs = np.repeat(np.abs(one.values[here]), lengths), np.abs(other.values[met])
+        agrees = PARTS * np.abs(ours - theirs) <= np.maximum(ours, theirs)
+        pairs = np.repeat(owners[first:end] << 32, lengths) | other.owners[met]
+        pairs, agreeing = np.unique(pairs[agrees], return_counts=True)
+        enough = np.flatnonzero(agreeing >= MIN_AGREEING)
+        yield pairs[enough] >> 32, pairs[enough] & _LOW_HALF, agreeing[enough]
+
+
+def _shared_points(
+    one: _Block, a: np.ndarray, other: _Block, b: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """The cells that each series `a` shares with its `b`; counting stops once beyond `most`."""
+    starts, ends = np.searchsorted(one.words, [a << 32, (a + 1) << 32])
+    shared, undecided, step = np.zeros(len(a), np.int64), np.arange(len(a)), 1
+    while len(undecided):
+        step = min(2 * step, 1 + _COMPARISONS_AT_ONCE // len(undecided))
+        lengths = np.minimum(ends[undecided] - starts[undecided], step)
+        ours = _ranges(starts[undecided], lengths)
+        wanted = np.repeat(b[undecided] << 32, lengths) | one.words[ours] & _LOW_HALF
+        theirs = np.searchsorted(other.words[:-1], wanted)
+        common = np.bitwise_count(one.bitmaps[ours] & other.bitmaps[theirs])
+        common *= other.words[theirs] == wanted
+        shared[undecided] += np.add.reduceat(common, np.cumsum(lengths) - lengths, dtype=np.int64)
+        starts[undecided] += lengths
+        undecided = undecided[((starts < ends) & (shared <= most))[undecided]]
+    return shared
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for series_a, block_a, series_b, block_b in zip(*batch.columns):
+            one, other = _unpacked(block_a), _unpacked(block_b)
+            for a, b, agreeing in _agreeing_points(one, other):
+                most = agreeing * MIN_AGREEMENT.denominator // MIN_AGREEMENT.numerator
+                shared = _shared_points(one, a, other, b, most)
+                if len(kept := np.flatnonzero(shared <= most)):
+                    yield pa.record_batch(
+                        {
+                            "a": series_a.values.take(a[kept]),
+                            "b": series_b.values.take(b[kept]),
+                            "shared": shared[kept],
+                            "agreeing": agreeing[kept],
+                        }
+                    )
+
+
+def agreeing_series(values: DataFrame, points_per_block: int = POINTS_PER_BLOCK) -> DataFrame:
     """(a, b, shared, agreeing) for the series of different providers whose values agree.
 
-    `shared` counts the places and periods at which both have a value other than zero, and
+    `shared` counts the places and periods at which both have a finite value other than zero, and
     `agreeing` those at which these agree. Series meet only through points at which they nearly
-    agree, and every pair that reaches the minimums above is found. The shared points are then
-    counted from the shorter series of each pair. `values` is read several times.
+    agree, and every pair that reaches the minimums above is found.
+
+    Each point is shuffled and stored once, in a block of about `points_per_block`. A block is then
+    read once for every block of another provider. `values` is read several times.
     """
-    values = values.where("value != 0")
-    sizes = materialize(values.groupBy("series").count(), "series_sizes")
-    pairs = materialize(_agreeing_points(values).where(F.col("agreeing") >= MIN_AGREEING), "pairs")
-    for side in "ab":
-        pairs = lookup_join(pairs, sizes.toDF(side, f"size_{side}"), [side])
-    pairs = pairs.selectExpr("*", "if(size_a <= size_b, a, b) AS series")
-    cells = values.select("series", "place", "period")
-    visits = salted_join(pairs, cells, ["series"], _POINTS_PER_SHARE)
-    visits = visits.withColumn("series", F.expr("if(series = a, b, a)"))
-    agreeing, shared = F.col("agreeing"), F.col("shared")
+    values = values.where(finite_or_null(F.col("value")) != 0)
+    cell, kind = ["place", "period"], values.schema["series"].dataType.simpleString()
+    cells = number_rows(values.select(*cell).distinct(), [*map(F.col, cell)], "cell")
+    wanted = values.groupBy("provider").agg(F.ceil(F.count("*") / points_per_block).alias("blocks"))
+    points = lookup_join(values, materialize(cells, "cells"), cell)
+    points = lookup_join(points, materialize(wanted, "block_counts"), ["provider"])
+    lot = F.pmod(F.xxhash64("series"), F.col("blocks")).alias("lot")
+    packed = (
+        points.select("provider", lot, "series", "cell", F.col("value").cast("double"))
+        .groupBy("provider", "lot")
+        .applyInArrow(_packed, f"provider string, series array<{kind}>, block array<binary>")
+    )
+    blocks = materialize(packed, "series_blocks", _BLOCK_FILES)
+    one, other = (blocks.toDF(*(f"{name}_{side}" for name in blocks.columns)) for side in "ab")
     return (
-        visits.join(cells, cells.columns, "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"), F.max(agreeing).alias("agreeing"))
-        .where(agreeing * MIN_AGREEMENT.denominator >= shared * MIN_AGREEMENT.numerator)
+        one.hint("shuffle_replicate_nl")
+        .join(other, F.col("provider_a") < F.col("provider_b"))
+        .select("series_a", "block_a", "series_b", "block_b")
+        .mapInArrow(_compared, f"a {kind}, b {kind}, shared long, agreeing long")
     )

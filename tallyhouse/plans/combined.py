@@ -165,11 +165,12 @@ def indicator_label_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         "yearly",
     )
     pairs = materialize(agreeing_series(yearly), "agreeing")
-    names = yearly.select("series", F.struct(*labels)).distinct()
+    names = materialize(yearly.select("series", *labels).distinct(), "series_names")
+    names = names.select("series", F.struct(*labels))
     for side in "ab":
         pairs = lookup_join(pairs, names.toDF(side, f"name_{side}"), [side])
     ends = {"a": F.least("name_a", "name_b"), "b": F.greatest("name_a", "name_b")}
-    return pairs.select(
+    return pairs.where("name_a.indicator != name_b.indicator").select(
         *[ends[side][label].alias(f"{label}_{side}") for side in ends for label in labels],
         F.col("shared").alias("shared_points"),
         F.col("agreeing").alias("agreeing_points"),
