@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.phrase_counts import Limits, count_phrases
+from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.operators.latest import top_per_key
 from tallyhouse.storage import materialize
@@ -15,11 +16,6 @@ SCORE_SCALE = 1_000_000
 # of which this many leaders are needed each.
 _LEADERS_PER_SHARE = 250
 
-# Every way to cut a phrase in two, as its first and its second parts.
-_PARTS = """inline(flatten(transform(sequence(1, n_words - 1), cut -> array(
-    named_struct('cut', cut, 'is_first', true, 'part', substring_index(phrase, ' ', cut)),
-    named_struct('cut', cut, 'is_first', false, 'part', substring_index(phrase, ' ', cut - n_words))
-))))"""
 # Every shorter stretch of two words or more.
 _INNER_PHRASES = """explode(flatten(transform(sequence(2, n_words - 1), size ->
     transform(sequence(size, n_words), last ->
@@ -40,23 +36,26 @@ def _standing_alone(counts: DataFrame, nested_percent: int) -> DataFrame:
     return phrases.where(free).drop("longer")
 
 
-def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each candidate with its least score, and the first cut that has it."""
-    parts = candidates.select("lang", "phrase", "count", F.expr(_PARTS))
-    known = counts.selectExpr("lang", "phrase AS part", "count AS part_count")
+def _weakest_cuts(candidates: DataFrame, counts: DataFrame, n_words: int) -> DataFrame:
+    """Each candidate of `n_words` with its least score, and the first cut that has it.
+
+    A candidate stays one row throughout, and gains the count of each part as a column.
+    """
+    phrases, cuts = candidates.where(F.col("n_words") == n_words), []
     together = f"CAST(count AS decimal(19)) * count * {SCORE_SCALE}"
-    score = f"({together}) div (CAST(left_count AS decimal(19)) * right_count)"
-    return (
-        lookup_join(parts, known, ["lang", "part"])
-        .repartition("lang", "phrase")
-        .groupBy("lang", "phrase", "count", "cut")
-        .agg(
-            F.max(F.when(F.col("is_first"), F.col("part_count"))).alias("left_count"),
-            F.max(F.when(~F.col("is_first"), F.col("part_count"))).alias("right_count"),
-        )
-        .withColumn("score", F.expr(score))
-        .transform(top_per_key, ["lang", "phrase"], [F.col("score"), F.col("cut")], 1, "rank")
-    )
+    # A positive size stands for so many first words, a negative one for so many last words.
+    sizes = [side * size for size in range(1, n_words) for side in (1, -1)]
+    for size in sizes:
+        known = counts.where(F.col("n_words") == abs(size))
+        known = known.selectExpr("lang", "phrase AS part", f"count AS `part {size}`")
+        parts = phrases.withColumn("part", F.substring_index("phrase", " ", size))
+        phrases = lookup_join(parts, known, ["lang", "part"])
+    for cut in range(1, n_words):
+        left, right = f"`part {cut}`", f"`part {cut - n_words}`"
+        score = f"({together}) div (CAST({left} AS decimal(19)) * {right}) AS score"
+        cuts.append(f"struct({score}, {cut} AS cut, {left} AS left_count, {right} AS right_count)")
+    weakest = F.array_min(F.array(*map(F.expr, cuts)))
+    return phrases.withColumn("weakest", weakest).select("lang", "phrase", "count", "weakest.*")
 
 
 def _contenders(scored: DataFrame, top: int) -> DataFrame:
@@ -80,7 +79,8 @@ def rank_collocations(
 ) -> DataFrame:
     """`mine_collocations` for the stored result of `count_phrases`."""
     candidates = materialize(_standing_alone(counts, nested_percent), "candidates")
-    scored = _weakest_cuts(candidates, counts.where(F.col("n_words").between(1, max_words - 1)))
+    lengths = range(2, max(max_words, 2) + 1)
+    scored = stack(_weakest_cuts(candidates, counts, n_words) for n_words in lengths)
     standing = F.expr("named_struct('score', -score, 'count', -count, 'phrase', phrase)")
     scored = materialize(scored, "scored_phrases").withColumn("standing", standing)
     totals = counts.where("n_words = 0").groupBy("lang").agg(F.sum("count").alias("lang_words"))
