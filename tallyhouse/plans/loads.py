@@ -161,7 +161,7 @@ def load_series_cube(
     decimal places. Rows whose date is malformed are rejected.
     """
     inputs = Inputs(spark, data_dir)
-    readings = datasets.checked_cubes(inputs.files("cube_blocks"))
+    readings = datasets.storable_cubes(inputs.files("cube_blocks"))
     return store_delivery(warehouse, inputs, datasets.CUBES, readings)
 
 
