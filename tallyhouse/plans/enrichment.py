@@ -23,7 +23,7 @@ CODED = {
         datasets.RANKINGS, [from_table("report_pages", datasets.checked_page_rankings)], "country"
     ),
     "cubes": Dataset(
-        datasets.CUBES, [from_files("cube_blocks", datasets.checked_cubes)], "country"
+        datasets.CUBES, [from_files("cube_blocks", datasets.storable_cubes)], "country"
     ),
     "feed": Dataset(
         datasets.FEED, [from_files("feed_responses", datasets.checked_feed)], "country", "name"

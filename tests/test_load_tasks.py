@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cubes import CELLS_PER_TASK_SETTING
+from tallyhouse.plans.enrichment import enrich_cubes
 from tallyhouse.plans.loads import load_series_cube
 from tests.helpers import countries, write_inputs
 
@@ -39,3 +40,9 @@ def assert_loaded_in_small_tasks(warehouse) -> None:
 def test_a_cube_load_has_as_many_tasks_as_its_cells_need(spark, warehouse, blocks_dir):
     load_series_cube(spark, blocks_dir, warehouse)
     assert_loaded_in_small_tasks(warehouse)
+
+
+def test_coding_spreads_the_cubes_by_their_cells(spark, warehouse, blocks_dir):
+    coded = enrich_cubes(spark, blocks_dir, warehouse)
+    assert coded.where("country_code = 'OMN'").count() == 40_000
+    assert_loaded_in_small_tasks(warehouse)
