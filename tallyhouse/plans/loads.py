@@ -19,7 +19,7 @@ from tallyhouse.plans.manifest import KEY
 from tallyhouse.plans.storing import store_delivery
 from tallyhouse.session import changed_settings, side_by_side
 from tallyhouse.sinks.loading import (
-    UNSORTED_WRITES,
+    LOAD_SETTINGS,
     load_and_read,
     publish_tables,
     read_dataset,
@@ -64,7 +64,7 @@ def seed_countries(
         (datasets.COUNTRIES, country_dimension(inputs["countries"])),
         (datasets.COUNTRY_ALIASES, with_unique_id(aliases, key) if key else aliases, key),
     ]
-    with changed_settings(spark, UNSORTED_WRITES):
+    with changed_settings(spark, LOAD_SETTINGS):
         dimension, spellings = side_by_side(spark, lambda one: stage_tables(warehouse, *one), lists)
     publish_tables(warehouse, dimension | spellings)
     return warehouse.read(datasets.COUNTRIES.full_name)

@@ -15,7 +15,7 @@ from tallyhouse.plans.manifest import KEY, Dataset, standard_manifest
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.storing import LOOKUP_TABLES
 from tallyhouse.session import changed_settings, side_by_side
-from tallyhouse.sinks.loading import MATCHED, UNSORTED_WRITES, Target, read_dataset, read_rejected
+from tallyhouse.sinks.loading import LOAD_SETTINGS, MATCHED, Target, read_dataset, read_rejected
 from tallyhouse.sinks.recovery import recover_rows
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.delimited import rejected_fields, typed_records
@@ -92,7 +92,7 @@ def replay_all(warehouse: Warehouse, rules: Mapping[str, Step] = RELAXED_RULES)
     def replay(name: str) -> int:
         return replay_dataset(warehouse, standard_manifest().dataset(name), rules[name])
 
-    with changed_settings(warehouse.spark, UNSORTED_WRITES):
+    with changed_settings(warehouse.spark, LOAD_SETTINGS):
         return dict(zip(rules, side_by_side(warehouse.spark, replay, rules)))
 
 

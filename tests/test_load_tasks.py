@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cubes import CELLS_PER_TASK_SETTING
 from tallyhouse.plans.enrichment import enrich_cubes
 from tallyhouse.plans.loads import load_series_cube
+from tallyhouse.plans.manifest import Manifest, standard_manifest
+from tallyhouse.plans.refresh import refresh
+from tallyhouse.sources.tables import Inputs
 from tests.helpers import countries, write_inputs
 
 CUBE = "external_data.cube_crime"
@@ -42,6 +45,12 @@ def test_a_cube_load_has_as_many_tasks_as_its_cells_need(spark, warehouse, block
     assert_loaded_in_small_tasks(warehouse)
 
 
+def test_a_refresh_spreads_the_cubes_by_their_cells(spark, warehouse, blocks_dir):
+    manifest = Manifest([], [standard_manifest().dataset("cube")], [])
+    refresh(warehouse, Inputs(spark, blocks_dir), manifest)
+    assert_loaded_in_small_tasks(warehouse)
+
+
 def test_coding_spreads_the_cubes_by_their_cells(spark, warehouse, blocks_dir):
     coded = enrich_cubes(spark, blocks_dir, warehouse)
     assert coded.where("country_code = 'OMN'").count() == 40_000
