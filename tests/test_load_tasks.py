@@ -55,3 +55,15 @@ def test_coding_spreads_the_cubes_by_their_cells(spark, warehouse, blocks_dir):
     coded = enrich_cubes(spark, blocks_dir, warehouse)
     assert coded.where("country_code = 'OMN'").count() == 40_000
     assert_loaded_in_small_tasks(warehouse)
+
+
+def test_a_sql_step_sees_every_cell_of_a_spread_load(spark, warehouse, blocks_dir, tmp_path):
+    script = tmp_path / "total.sql"
+    script.write_text(
+        "CREATE VIEW ${external_data}.total AS"
+        " SELECT sum(value) AS total FROM ${external_data}.cube_crime;"
+    )
+    manifest = Manifest([], [standard_manifest().dataset("cube")], [], [script])
+    refresh(warehouse, Inputs(spark, blocks_dir), manifest)
+    assert spark.table(warehouse.catalog.name_of("external_data.total")).first().total == 40_000
+    assert_loaded_in_small_tasks(warehouse)
