@@ -4,19 +4,45 @@ A load sorts the rows of each file by country, which lets a view skip most of ev
 pays for one shuffle to also give each file a narrow range of countries.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.columns import stack_tagged
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.manifest import KEY, standard_manifest
 from tallyhouse.plans.storing import reload_dataset
 from tallyhouse.plans.views import GULF_STATES
 from tallyhouse.sinks.loading import Target, load_tables, read_dataset, stored_tables
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import Inputs
+from tallyhouse.storage import materialize
+
+# Rows times columns.
+VALUES_PER_FILE = 16_000_000
+
+
+def _in_counted_ranges(
+    rows: DataFrame, keys: Sequence[str], spread: Column, row_count: int, files: int
+) -> DataFrame:
+    """The rows in equal ranges of `keys`, which have few values, such as a country's spellings.
+
+    The bounds come from counting just the keys. Spark's sampling would decode every column.
+    """
+    grouped, size = rows.withColumn("_group", F.struct(*keys)), F.col("_size")
+    spans = grouped.groupBy("_group").agg(F.count("*").alias("_size"))
+    spans = spans.withColumn("_start", F.sum(size).over(Window.orderBy("_group")) - size)
+    place = F.col("_start") + F.pmod(spread, size)
+    return (
+        lookup_join(grouped, materialize(spans, "country_spans"), ["_group"])
+        .select(*map(quoted, rows.columns), (place * files / row_count).cast("int").alias("_file"))
+        .repartitionById(files, "_file")
+        .drop("_file")
+    )
 
 
 def cluster_dataset(warehouse: Warehouse, target: Target) -> None:
@@ -25,10 +51,18 @@ def cluster_dataset(warehouse: Warehouse, target: Target) -> None:
     The ranges end with a hash of the row, so a country with many rows fills many files.
     """
     rows = read_dataset(warehouse, target)
-    if rows is not None:
-        spread = F.xxhash64(*map(quoted, [KEY] if KEY in rows.columns else rows.columns))
-        order = [*filter(None, [target.split_by]), target.cluster_by, spread]
-        load_tables(warehouse, target, rows.repartitionByRange(*order))
+    if rows is None:
+        return
+    spread = F.xxhash64(*map(quoted, [KEY] if KEY in rows.columns else rows.columns))
+    keys, row_count = [*filter(None, [target.split_by]), target.cluster_by], rows.count()
+    files = row_count * len(rows.columns) / VALUES_PER_FILE
+    if files <= 1:
+        # Spark merges ranges of its own that turn out tiny.
+        rows = rows.repartitionByRange(*keys, spread)
+    else:
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        rows = _in_counted_ranges(rows, keys, spread, row_count, cores * math.ceil(files / cores))
+    load_tables(warehouse, target, rows)
 
 
 def region_reach(
@@ -67,7 +101,9 @@ def cluster_by_country(
     for dataset in standard_manifest().datasets:
         if dataset.target.cluster_by:
             if inputs:
-                reload_dataset(warehouse, inputs, dataset)
+                # Clustering sorts the rows, so the load before it need not.
+                unsorted = replace(dataset.target, cluster_by=None)
+                reload_dataset(warehouse, inputs, replace(dataset, target=unsorted))
             cluster_dataset(warehouse, dataset.target)
             reach |= region_reach(warehouse, dataset.target, states)
     return stack_tagged(reach, "table_name")

@@ -62,6 +62,27 @@ def test_clustering_leaves_the_region_in_few_files_and_changes_no_row(
     assert sizes.agg(F.max("count")).first()[0] < 10_000
 
 
+def test_a_large_table_is_clustered_into_even_files_by_its_size(
+    spark, warehouse, figures, monkeypatch
+):
+    def checksum() -> tuple:
+        return warehouse.read(TABLE).selectExpr("count(*)", "sum(hash(*))").first()
+
+    some_unnamed = F.when(F.col("id") % 10 != 1, F.col("country"))
+    rows = figures.where("id < 60000").withColumn("country", some_unnamed)
+    load_tables(warehouse, STATISTICS, rows)
+    before, columns = checksum(), warehouse.read(TABLE).columns
+    monkeypatch.setattr("tallyhouse.plans.clustering.VALUES_PER_FILE", 3_000 * len(columns))
+    cluster_by_country(spark, "unused", warehouse)
+
+    assert checksum() == before and warehouse.read(TABLE).columns == columns
+    by_file = warehouse.read(TABLE).fillna("", "country").groupBy(F.input_file_name())
+    files = sorted(by_file.agg(F.min("country"), F.max("country"), F.count("*")).collect())
+    assert len(files) == 20 and all(2_700 < file[3] < 3_300 for file in files)
+    ends = [country for file in files for country in file[1:3]]
+    assert ends == sorted(ends)
+
+
 @pytest.mark.parametrize(
     "keys", [[], [None], [7, None], [-(2**63), 0, 2**63 - 1], [n**3 for n in range(-500, 500)]]
 )
