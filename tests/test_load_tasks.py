@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cubes import CELLS_PER_TASK_SETTING
 from tallyhouse.plans.enrichment import enrich_cubes
 from tallyhouse.plans.loads import load_series_cube
-from tallyhouse.plans.manifest import Manifest, standard_manifest
+from tallyhouse.plans.manifest import Dataset, Manifest, standard_manifest
 from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.storing import key_tables
+from tallyhouse.sinks.loading import Target, load_tables
 from tallyhouse.sources.tables import Inputs
 from tests.helpers import countries, write_inputs
 
@@ -57,6 +59,15 @@ def test_coding_spreads_the_cubes_by_their_cells(spark, warehouse, blocks_dir):
     assert_loaded_in_small_tasks(warehouse)
 
 
+def test_keying_does_not_gather_many_stored_files_in_one_task(spark, warehouse):
+    target = Target("readings", cluster_by="country")
+    rows = spark.range(40_000, numPartitions=40).selectExpr("string(id % 7) AS country")
+    load_tables(warehouse, target, rows)
+    key_tables(warehouse, Manifest([], [Dataset(target, [], keyed=True)], []))
+    sizes = file_sizes(warehouse, target.full_name)
+    assert sum(sizes) == 40_000 and max(sizes) <= 4_000
+
+
 def test_a_sql_step_sees_every_cell_of_a_spread_load(spark, warehouse, blocks_dir, tmp_path):
     script = tmp_path / "total.sql"
     script.write_text(
