@@ -34,7 +34,7 @@ CODED = {
 def _store_coded(dataset: Dataset, inputs: Inputs, warehouse: Warehouse | None) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(inputs.spark)
     stored = read_dataset(warehouse, dataset.target)
-    rows = dataset.read(inputs) if stored is None else stored.drop("country_code")
+    rows = dataset.read_for_load(inputs) if stored is None else stored.drop("country_code")
     coded = inputs.codes.attach(rows, dataset.country, dataset.match, MATCHED)
     if stored is not None:
         coded = coded.select(*dict.fromkeys([*stored.columns, *coded.columns]))

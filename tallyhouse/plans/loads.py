@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.countries import country_dimension
 from tallyhouse.operators.numbering import number_rows, with_unique_id
 from tallyhouse.plans import datasets
-from tallyhouse.plans.manifest import KEY
+from tallyhouse.plans.manifest import KEY, sortable
 from tallyhouse.plans.storing import store_delivery
 from tallyhouse.session import changed_settings, side_by_side
 from tallyhouse.sinks.loading import (
@@ -92,7 +92,7 @@ def load_incidents(
     rejected. Corrections and repeats all stay; `incident_upsert` is the job that merges them.
     """
     inputs = Inputs(spark, data_dir)
-    incidents = datasets.checked_incidents(inputs["incidents"])
+    incidents = datasets.checked_incidents(sortable(inputs)["incidents"])
     return store_delivery(warehouse, inputs, datasets.INCIDENTS, incidents, _FROM_WORKBOOKS)
 
 
@@ -105,7 +105,7 @@ def load_incident_workbooks(
     `load_incidents`. Each keeps its `file_id` and `row_no`. Unreadable files are rejected by path.
     """
     inputs = Inputs(spark, data_dir)
-    incidents = datasets.checked_incident_workbooks(inputs.files("workbooks"))
+    incidents = datasets.checked_incident_workbooks(sortable(inputs).files("workbooks"))
     return store_delivery(warehouse, inputs, datasets.INCIDENTS, incidents, _UNPACKED)
 
 
@@ -118,7 +118,7 @@ def load_yearly_stats(
     rejected, as are rows whose year is not four digits or whose value is not a number.
     """
     inputs = Inputs(spark, data_dir)
-    figures = datasets.checked_statistics_workbooks(inputs.files("workbooks"))
+    figures = datasets.checked_statistics_workbooks(sortable(inputs).files("workbooks"))
     return store_delivery(warehouse, inputs, datasets.STATISTICS, figures, _UNPACKED)
 
 
@@ -148,7 +148,7 @@ def load_indicator_feed(
     rejected whole, and observations for anything but a year, such as 2020Q3, one by one.
     """
     inputs = Inputs(spark, data_dir)
-    observations = datasets.checked_feed(inputs.files("feed_responses"))
+    observations = datasets.checked_feed(sortable(inputs).files("feed_responses"))
     return store_delivery(warehouse, inputs, datasets.FEED, observations)
 
 

@@ -1,19 +1,29 @@
 """A load sorts the rows of each task, so no task may get more of them as the input grows."""
 
+import json
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cubes import CELLS_PER_TASK_SETTING
-from tallyhouse.plans.enrichment import enrich_cubes
-from tallyhouse.plans.loads import load_series_cube
+from tallyhouse.plans import datasets
+from tallyhouse.plans.enrichment import enrich_cubes, enrich_feed_by_name, enrich_incidents
+from tallyhouse.plans.loads import (
+    load_incidents,
+    load_indicator_feed,
+    load_series_cube,
+    load_yearly_stats,
+)
 from tallyhouse.plans.manifest import Dataset, Manifest, standard_manifest
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.storing import key_tables
-from tallyhouse.sinks.loading import Target, load_tables
+from tallyhouse.sinks.loading import BYTES_PER_TASK_SETTING, Target, in_small_tasks, load_tables
 from tallyhouse.sources.tables import Inputs
-from tests.helpers import countries, write_inputs
+from tests.files import workbook
+from tests.helpers import assert_rows, countries, plan_of, write_inputs
 
 CUBE = "external_data.cube_crime"
 
@@ -78,3 +88,68 @@ def test_a_sql_step_sees_every_cell_of_a_spread_load(spark, warehouse, blocks_di
     refresh(warehouse, Inputs(spark, blocks_dir), manifest)
     assert spark.table(warehouse.catalog.name_of("external_data.total")).first().total == 40_000
     assert_loaded_in_small_tasks(warehouse)
+
+
+def refresh_incidents(spark, folder: str, warehouse) -> None:
+    manifest = Manifest([], [standard_manifest().dataset("incidents")], [])
+    refresh(warehouse, Inputs(spark, folder), manifest)
+
+
+@pytest.mark.parametrize("job", [refresh_incidents, load_incidents, enrich_incidents])
+def test_tasks_share_a_large_row_group_of_incidents(spark, warehouse, tmp_path, settings, job):
+    settings(BYTES_PER_TASK_SETTING, "1000000")
+    names = ["eventid", *datasets.DATE_PARTS, "approxdate", "extended", "resolution"]
+    names = dict.fromkeys([*names, *datasets.INCIDENT_COLUMNS, *datasets.UNUSED_CODES])
+    row = {**dict.fromkeys(names, 1), "iyear": 2020}
+    row |= dict.fromkeys({*datasets.INCIDENT_COLUMNS} - {*datasets.INCIDENT_NUMBERS}, "Oman")
+    sheet = pa.Table.from_pylist([{**row, "eventid": n, "nkill": n} for n in range(4_000)])
+    pq.write_table(sheet, tmp_path / "incidents.parquet")
+    lists = {"countries": countries(Oman="OMN"), "country_aliases": []}
+
+    job(spark, write_inputs(tmp_path, workbooks=[], **lists), warehouse)
+    table = datasets.INCIDENTS.full_name
+    assert_rows(warehouse.read(table).select("nkill"), [(n,) for n in range(4_000)])
+    assert max(file_sizes(warehouse, table)) <= 1_800
+
+
+@pytest.mark.parametrize("job", [load_indicator_feed, enrich_feed_by_name])
+def test_tasks_share_a_large_row_group_of_responses(spark, warehouse, tmp_path, settings, job):
+    settings(BYTES_PER_TASK_SETTING, "100000")
+    body = json.dumps([{}, [{"country": {"value": "Oman"}, "date": "2020", "value": 1}] * 10])
+    responses = [(n, 1, "A", datetime(2020, 1, 1), body) for n in range(400)]
+    lists = {"countries": countries(Oman="OMN"), "country_aliases": []}
+
+    job(spark, write_inputs(tmp_path, feed_responses=responses, **lists), warehouse)
+    sizes = file_sizes(warehouse, datasets.FEED.full_name)
+    assert sum(sizes) == 4_000 and max(sizes) <= 1_600
+
+
+def test_workbooks_are_shared_out_by_their_unpacked_size(spark, warehouse, tmp_path, settings):
+    figure = ["OMN", "Oman", "Victims", "Total", "Total", "Total", 2020, "Count", 1]
+    content = workbook([datasets.STATISTICS_COLUMNS, figure])
+    settings(BYTES_PER_TASK_SETTING, str(200 * len(content)))
+    books = [(n, f"{n}.xlsx", "homicide", content) for n in range(200)]
+
+    load_yearly_stats(spark, write_inputs(tmp_path, workbooks=books), warehouse)
+    sizes = file_sizes(warehouse, "external_data.stats_homicide")
+    assert sum(sizes) == 200 and max(sizes) <= 20
+
+
+@pytest.mark.parametrize(
+    "row_count, different, shuffled",
+    [(0, 1, False), (100, 100, False), (3_000, 999, False), (3_000, 1, False), (9_999, 999, True)],
+)
+def test_small_tasks_keep_every_row_and_shuffle_only_if_they_must(
+    spark, warehouse, settings, row_count, different, shuffled
+):
+    settings(BYTES_PER_TASK_SETTING, "32000")
+    rows = spark.range(row_count, numPartitions=1).selectExpr(
+        f"nullif(id % {different}, 0) AS `a.b`", "string(NULL) AS text", "map(1, 2) AS extra"
+    )
+    stored = warehouse.replace("external_data.packed", rows)
+    spread = in_small_tasks(stored)
+
+    assert spread.schema == stored.schema and ("Exchange" in plan_of(spread)) == shuffled
+    assert_rows(spread.drop("extra"), rows.drop("extra").collect())
+    tasks = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert all(size <= 1_000 for _, size in tasks)
